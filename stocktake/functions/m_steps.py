@@ -46,8 +46,7 @@ WORDS = {
     "List.Average": "avg",
     "List.Min": "min",
     "List.Max": "max",
-    "Table.RowCount": "count",
-    "_": "*",
+    "Table.RowCount(_)": "count(*)",
     **{word: word.upper() for word in "and or not null true false < <= > >= + - * / ( ) ,".split()},
 }
 SOURCES = r"(?:Sql|Oracle|PostgreSQL|MySQL)\.Databases?|Csv\.Document|Excel\.Workbook|OData\.Feed"
@@ -63,6 +62,7 @@ _ITEM = rf"\s*+((?:\s*+(?:{_STRING}|{_GROUP}|[^,\s]))++)"
 _NAME = rf"#{_STRING}|[\w.]++"
 _FIELD = rf"\[(?:#{_STRING}|(?:[^\[\]]++|\[[^\[\]]*+\])++)\]"
 _NUMBER = r"[0-9]++(?:\.[0-9]++)?"
+_WORD = rf"{_STRING}|{_FIELD}|[\w.]++(?: *\( *_ *\))?|<>|<=|>=|\S"
 
 
 def _join(*parts: Column | str) -> Column:
@@ -121,13 +121,12 @@ def _word(word: Column) -> Column:
         _join("'", F.regexp_replace(_text(word), r"['\\]", r"\\$0"), "'"),
         _name(F.when(word.startswith("["), _whole(word, r"\[(.+)\]"))),
         _whole(word, f"({_NUMBER})"),
-        _lookup(WORDS, word),
+        _lookup(WORDS, F.replace(word, F.lit(" "))),
     )
 
 
 def _formula(text: Column) -> Column:
-    words = F.regexp_extract_all(text, F.lit(rf"{_STRING}|{_FIELD}|[\w.]++|<>|<=|>=|\S"), 0)
-    return _each(words, _word, " ")
+    return _each(F.regexp_extract_all(text, F.lit(_WORD), 0), _word, " ")
 
 
 def _row_formula(text: Column) -> Column:

@@ -21,6 +21,9 @@ from stocktake.sources.scratch import checkpoint, materialize
 
 TASK_LINKS = 200_000
 
+_HOPS = "node string, hops int"
+_GROUPS = "node string, group_name string, group_size bigint"
+
 
 def marks(rows: DataFrame, graph: str, node: Column | str) -> DataFrame:
     """The links that mark the given nodes."""
@@ -40,30 +43,33 @@ def _solve(
         return in_task.solve(links, small, columns)
     large_graphs = materialize(_large_graphs(links), "large-graphs")
     in_tasks = in_task.solve(links.join(large_graphs, "graph", "left_anti"), small, columns)
-    return in_tasks.unionByName(large(checkpoint(links.join(large_graphs, "graph", "left_semi"))))
+    return in_tasks.unionByName(large(materialize(links.join(large_graphs, "graph", "left_semi"))))
 
 
 def hops_from_any(links: DataFrame) -> DataFrame:
     """Each `node` that the marked nodes reach, with the least `hops` from any of them."""
-    return _solve(links, "node string, hops int", in_task.hops_from_any, by_joins.hops_from_any)
+    return _solve(links, _HOPS, in_task.hops_from_any, by_joins.hops_from_any)
 
 
 def hops_from_each(links: DataFrame) -> DataFrame:
     """For each marked `start`, each `node` that it reaches (itself too) with the least `hops`."""
-    columns = "start string, node string, hops int"
-    return _solve(links, columns, in_task.hops_from_each, by_joins.hops_from_each)
+    return _solve(links, f"start string, {_HOPS}", in_task.hops_from_each, by_joins.hops_from_each)
 
 
 def islands(links: DataFrame) -> DataFrame:
     """Each `node` with the smallest name and the size of its group, ignoring directions."""
-    columns = "node string, group_name string, group_size bigint"
-    return _solve(links, columns, in_task.islands, by_joins.islands)
+    return _solve(links, _GROUPS, in_task.islands, by_joins.islands)
 
 
 def cycles(links: DataFrame) -> DataFrame:
     """Each `node` on a cycle, with the smallest name and size of its strongly connected group."""
-    columns = "node string, group_name string, group_size bigint"
-    return _solve(links, columns, in_task.cycles, by_joins.cycles)
+
+    def trim_first(large: DataFrame) -> DataFrame:
+        """As long as trimming pays, measure again: what is left usually fits a task."""
+        core = by_joins.trimmed(large)
+        return cycles(core) if core.count() < 0.9 * large.count() else by_joins.cycles(core)
+
+    return _solve(links, _GROUPS, in_task.cycles, trim_first)
 
 
 def levels(links: DataFrame) -> DataFrame:
@@ -72,35 +78,40 @@ def levels(links: DataFrame) -> DataFrame:
 
 
 def reachable_across(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """The `node` values reached from `starts` where equal names in all graphs are one node.
+    """The `node` values, with repeats, that `starts` reach where equal names are one node.
 
-    That makes one huge graph, but most paths still stay inside the graph they began in. So graphs
-    are packed into blocks of bounded size, each pass follows the paths to their ends within every
-    block, and only the newly reached names are exchanged between passes.
+    That makes one huge graph, but most paths still stay inside the graph they began in, and among
+    similar names. So the edges are cut, in that order, into blocks of about `TASK_LINKS`. Each pass
+    follows the paths to their ends within every block, and passes exchange the new names.
     """
-    edges, blocks = _into_blocks(edges)
-    reached = frontier = starts.select("node").distinct()
+    reached = frontier = starts.select("node")
+    edges = checkpoint(_not_into(edges.select("graph", "source", "target").distinct(), reached))
+    blocks = max(ceil(edges.count() / TASK_LINKS), 1)
+    edges = edges.repartitionByRange(blocks, "graph", "source", "target").selectExpr(
+        "string(spark_partition_id()) AS graph", "source", "target"
+    )
+    if blocks == 1:
+        return reached.union(_follow_within_blocks(edges, _entries(edges, frontier)))
+
+    edges = materialize(edges, "blocks")
     for step in count(1):
-        entered = edges.join(frontier.withColumnRenamed("node", "source"), "source", "left_semi")
-        entries = marks(entered, "graph", "source").distinct()
-        links = edges.join(entries, "graph", "left_semi") if step > 1 else edges
-        found = in_task.solve(links.union(entries), in_task.hops_from_any, "node string, hops int")
-        frontier = found.select("node").distinct().join(reached, "node", "left_anti")
-        if blocks == 1:
-            return reached.union(frontier)
-        frontier = materialize(frontier, "frontier")
+        entries = _entries(edges, frontier)
+        entered = _not_into(edges.join(entries.select("graph").distinct(), "graph"), reached)
+        frontier = materialize(_follow_within_blocks(entered, entries).distinct())
         if frontier.isEmpty():
             return reached
         reached = by_joins.extended(reached, frontier, step)
 
 
-def _into_blocks(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Replace `graph` by a block of about `TASK_LINKS` edges at most; large graphs are split."""
-    edges = checkpoint(edges.select("graph", "source", "target").distinct())
-    blocks = max(ceil(edges.count() / TASK_LINKS), 1)
-    shared = f"string(pmod(xxhash64(graph), {blocks}))"
-    if blocks == 1:
-        return edges.withColumn("graph", F.expr(shared)), blocks
-    own = f"concat(graph, '/', pmod(xxhash64(source, target), ceil(count / {TASK_LINKS})))"
-    sized = edges.join(materialize(_large_graphs(edges), "large-graphs"), "graph", "left")
-    return checkpoint(sized.selectExpr(f"coalesce({own}, {shared}) AS graph", "source", "target")), blocks
+def _not_into(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    return edges.join(nodes.withColumnRenamed("node", "target"), "target", "left_anti")
+
+
+def _entries(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    leaving = edges.join(nodes.withColumnRenamed("node", "source"), "source", "left_semi")
+    return marks(leaving, "graph", "source").distinct()
+
+
+def _follow_within_blocks(edges: DataFrame, entries: DataFrame) -> DataFrame:
+    found = in_task.solve(edges.unionByName(entries), in_task.hops_from_any, _HOPS)
+    return found.where("hops > 0").select("node")

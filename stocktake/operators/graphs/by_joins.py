@@ -1,6 +1,7 @@
 """The graph algorithms as repeated joins, for graphs that are too large for one task.
 
-Every loop runs to its fixed point, without a limit on the steps, and checkpoints each step.
+Every loop runs to its fixed point, without a limit on the steps, and writes each step as a table.
+A checkpoint would not do: it inherits its plan's size estimate, which a join squares at every step.
 """
 
 from itertools import count
@@ -9,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.operators.common import salted_join
-from stocktake.sources.scratch import checkpoint
+from stocktake.sources.scratch import materialize
 
-# A growing result is a union of checkpoints; fold it into one after this many steps.
+# A growing result is a union of tables; fold it into one after this many steps.
 _STEPS_PER_FOLD = 8
 
 _NODE = ["graph", "node"]
@@ -42,7 +43,7 @@ def _named_groups(labelled: DataFrame) -> DataFrame:
 def extended(result: DataFrame, rows: DataFrame, step: int) -> DataFrame:
     """Add one step's rows to the result of a loop, keeping its plan short."""
     result = result.unionByName(rows)
-    return result if step % _STEPS_PER_FOLD else checkpoint(result.hint("rebalance"))
+    return result if step % _STEPS_PER_FOLD else materialize(result.hint("rebalance"))
 
 
 def _search(links: DataFrame, frontier: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def _search(links: DataFrame, frontier: DataFrame) -> DataFrame:
     reached = frontier.withColumn("hops", F.lit(0))
     for hops in count(1):
         ahead = frontier.join(edges, _NODE).withColumn("node", F.col("target")).select(*state)
-        frontier = checkpoint(ahead.distinct().join(reached, state, "left_anti"))
+        frontier = materialize(ahead.distinct().join(reached, state, "left_anti"))
         if frontier.isEmpty():
             return reached
         reached = extended(reached, frontier.withColumn("hops", F.lit(hops)), hops)
@@ -77,14 +78,14 @@ def islands(links: DataFrame) -> DataFrame:
         if edges.isEmpty():
             return _named_groups(labelled)
         best = f"least({_ticket('source', step)}, {_ticket('target', step)}) AS best"
-        leaders = checkpoint(
+        leaders = materialize(
             edges.selectExpr("graph", "explode(array(source, target)) AS member", best)
             .groupBy("graph", "member")
             .agg(F.min("best")["node"].alias("leader"))
         )
-        labelled = checkpoint(_to_leader(labelled, "label", leaders))
+        labelled = materialize(_to_leader(labelled, "label", leaders))
         contracted = _to_leader(_to_leader(edges, "source", leaders), "target", leaders)
-        edges = checkpoint(contracted.where("source <> target").distinct())
+        edges = materialize(contracted.where("source <> target").distinct())
 
 
 def _to_leader(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def _best_tickets(edges: DataFrame, step: int) -> DataFrame:
             .groupBy("graph", "forward", F.expr("next AS node"))
             .agg(F.min("ticket").alias("offer"))
         )
-        tickets = checkpoint(
+        tickets = materialize(
             tickets.join(offers, state, "left").selectExpr(
                 *state, "least(ticket, offer) AS ticket", "offer < ticket AS changed"
             )
@@ -125,6 +126,14 @@ def _best_tickets(edges: DataFrame, step: int) -> DataFrame:
     )
 
 
+def trimmed(links: DataFrame) -> DataFrame:
+    """Drop the edges that nothing leads to or that lead nowhere; they lie on no cycle."""
+    entered = links.selectExpr("graph", "target AS source")
+    left = links.selectExpr("graph", "source AS target")
+    inner = links.join(entered, entered.columns, "left_semi").join(left, left.columns, "left_semi")
+    return materialize(inner)
+
+
 def cycles(links: DataFrame) -> DataFrame:
     """Forward-backward colouring.
 
@@ -137,10 +146,10 @@ def cycles(links: DataFrame) -> DataFrame:
         if edges.isEmpty():
             groups = _named_groups(settled).where("group_size > 1")
             return groups.unionByName(_named_groups(loops.join(groups, _NODE, "left_anti")))
-        colours = checkpoint(_best_tickets(edges, step))
+        colours = materialize(_best_tickets(edges, step))
         settled = extended(settled, colours.where("label = back").drop("back"), step)
         unsettled = colours.where("label <> back")
-        edges = checkpoint(
+        edges = materialize(
             edges.join(unsettled.withColumnRenamed("node", "source"), ["graph", "source"])
             .join(unsettled.withColumnRenamed("node", "target"), ["graph", "target", "label", "back"])
             .select("graph", "source", "target")
@@ -150,13 +159,13 @@ def cycles(links: DataFrame) -> DataFrame:
 def levels(links: DataFrame) -> DataFrame:
     """Peel off, level by level, the nodes that have no edge left."""
     edges = _edges(links).selectExpr("graph", "source AS node", "target")
-    remaining = checkpoint(_nodes(links))
+    remaining = materialize(_nodes(links))
     placed = remaining.limit(0).withColumn("level", F.lit(0))
     for level in count():
-        ready = checkpoint(remaining.join(edges, _NODE, "left_anti"))
+        ready = materialize(remaining.join(edges, _NODE, "left_anti"))
         if ready.isEmpty():
             return placed.unionByName(remaining, allowMissingColumns=True)
         placed = extended(placed, ready.withColumn("level", F.lit(level)), level + 1)
         remaining = edges.select(*_NODE).distinct()
         met = ready.withColumnRenamed("node", "target")
-        edges = checkpoint(edges.join(met, ["graph", "target"], "left_anti"))
+        edges = materialize(edges.join(met, ["graph", "target"], "left_anti"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stocktake.operators.estate import catalog, datasources, features, report_usage, scores, usage
 from stocktake.plans.running import run_time, side_by_side, warn_of
+from stocktake.sources.paths import make_folder
 from stocktake.sources.scratch import checkpoint
 from stocktake.sources.sinks import OutputFolder
 from stocktake.sources.tables import read_table, spread
@@ -142,6 +143,7 @@ def save_results(
 ) -> dict[str, DataFrame]:
     """Replace result tables, stamping their rows with one `analysis_date`; return what is saved."""
     stamp = run_time()
+    make_folder(output.spark, output.root)
 
     def save(name: str, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("analysis_date", stamp)

@@ -11,6 +11,7 @@ from stocktake.operators.migration import ddl, load_queries, selection, specs
 from stocktake.operators.migration.scripts import SCRIPT_FOLDER, SCRIPT_SUFFIX
 from stocktake.plans.estate_analysis import RESULT_TABLES
 from stocktake.plans.running import id_table, log_totals, run_time, side_by_side
+from stocktake.sources.paths import exists
 from stocktake.sources.scratch import checkpoint
 from stocktake.sources.sinks import OutputFolder
 from stocktake.sources.tables import SCHEMAS, spread
@@ -36,6 +37,8 @@ _SAVED = {
 
 
 def _saved(analysis: OutputFolder, result: str, ids: DataFrame | None) -> DataFrame:
+    if not exists(analysis.spark, analysis.root):
+        raise FileNotFoundError(f"No estate analysis has been saved in {analysis.root}")
     rows = analysis.read(RESULT_TABLES[result], _SAVED[result])
     return rows if ids is None else within(rows, ids)
 

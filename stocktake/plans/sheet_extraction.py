@@ -56,6 +56,11 @@ def newest_sheets(assessed: DataFrame) -> SheetLayout:
     return SheetLayout(split_cells(chosen), [output.section for output in OUTPUTS])
 
 
+def newest_cells(downloads: DataFrame) -> DataFrame:
+    """The same sheets as a table like `sheet_cells`, for the jobs and operators that take one."""
+    return newest_sheets(sheet_downloads.assess(downloads)).cells
+
+
 def download_status(assessed: DataFrame, layout: SheetLayout, as_of: date) -> DataFrame:
     """Per city: its attempts, the download chosen, and whether it is "ready" or why it is not."""
     dates = layout.dates(Period.until(as_of))

@@ -1,4 +1,4 @@
-"""Questions about paths, answered by the same file systems that Spark reads and writes with."""
+"""Paths, handled by the same file systems that Spark reads and writes with."""
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Return the full URI of a path, so that it means the same on every machine."""
     file_system, location = _resolve(spark, path)

@@ -31,7 +31,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """Like `checkpoint`, but as a Parquet table.
 
     Its readers skip the columns that they do not need, and Spark knows its true size when it

@@ -1,12 +1,12 @@
 """Download the published sheet of every city, trying again after rate limits and timeouts."""
 
 import json
-import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import reduce
+from time import sleep
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,7 +83,7 @@ def fetch_sheets(
         pending = waves[-1].where(_WORTH_RETRYING).select(*locations.columns)
         if attempt == attempts or pending.isEmpty():
             break
-        time.sleep(retry_seconds)
+        sleep(retry_seconds)
     return reduce(DataFrame.unionByName, waves).selectExpr(
         "download_id",
         "city",

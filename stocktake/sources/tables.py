@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktake.sources.paths import exists
+
 SCHEMAS = {
     "sheet_cells": "city string, row_idx bigint, col_idx bigint, cell_text string",
     "sheet_downloads": """
@@ -53,6 +55,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 64 * 2**30
 ) -> DataFrame:
     """Read the same table as a stream of the files that land in it."""
+    if not exists(spark, f"{folder}/{name}.parquet"):
+        raise FileNotFoundError(f"{folder}/{name}.parquet")
     # The braces make the path a pattern; a plain path would have to be a folder.
     return (
         spark.readStream.schema(SCHEMAS[name])
