@@ -100,7 +100,9 @@ def fetch_sheets(spark: SparkSession, options: Options) -> DataFrame:
 def extract_sheets(spark: SparkSession, options: Options) -> DataFrame:
     """Write six tidy CSV outputs from the newest readable sheet of every city."""
     as_of = options.as_of or date.today()
-    return sheet_extraction.run_extraction(_downloads(spark, options), _output(spark, options), as_of)
+    return sheet_extraction.run_extraction(
+        _downloads(spark, options), _output(spark, options), as_of
+    )
 
 
 @_command("--data", "--csv")

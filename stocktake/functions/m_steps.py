@@ -168,14 +168,20 @@ def _step_rules(source: Column, arguments: Column) -> dict[str, tuple[int, Colum
 
     def replaced(literal: Column) -> Column:
         column, old, new = _column(literal), _word(second), _word(third)
-        value = F.when(fourth == "Replacer.ReplaceText", _join("replace(", column, ", ", old, ", ", new, ")"))
+        value = F.when(
+            fourth == "Replacer.ReplaceText", _join("replace(", column, ", ", old, ", ", new, ")")
+        )
         value = value.when(
-            fourth == "Replacer.ReplaceValue", _join("if(", column, " <=> ", old, ", ", new, ", ", column, ")")
+            fourth == "Replacer.ReplaceValue",
+            _join("if(", column, " <=> ", old, ", ", new, ", ", column, ")")
         )
         return _join(value, " AS ", column)
 
     def aggregation(item: Column) -> Column:
-        return bind(_list(item), lambda pair: _join(_row_formula(F.get(pair, 1)), " AS ", _column(F.get(pair, 0))))
+        return bind(
+            _list(item),
+            lambda pair: _join(_row_formula(F.get(pair, 1)), " AS ", _column(F.get(pair, 0))),
+        )
 
     numbered = select("*, row_number() OVER (PARTITION BY ", named, " ORDER BY struct(*)) AS _copy")
     return {
@@ -186,11 +192,15 @@ def _step_rules(source: Column, arguments: Column) -> dict[str, tuple[int, Colum
         "RenameColumns": (2, changing(lambda old, new: _join(old, " AS ", _column(new)))),
         "TransformColumnTypes": (
             2,
-            changing(lambda name, to: _join("try_cast(", name, " AS ", _lookup(TYPES, to), ") AS ", name)),
+            changing(
+                lambda name, to: _join("try_cast(", name, " AS ", _lookup(TYPES, to), ") AS ", name)
+            ),
         ),
         "ReplaceValue": (
             5,
-            select("* EXCEPT (", _each(_list(fifth), _column), "), ", _each(_list(fifth), replaced)),
+            select(
+                "* EXCEPT (", _each(_list(fifth), _column), "), ", _each(_list(fifth), replaced)
+            ),
         ),
         "Distinct": (
             2,
@@ -198,7 +208,10 @@ def _step_rules(source: Column, arguments: Column) -> dict[str, tuple[int, Colum
                 _join("SELECT * EXCEPT (_copy) FROM (", numbered, ") WHERE _copy = 1")
             ),
         ),
-        "Group": (3, _join(select(named, ", ", _each(_list(third), aggregation)), " GROUP BY ", named)),
+        "Group": (
+            3,
+            _join(select(named, ", ", _each(_list(third), aggregation)), " GROUP BY ", named),
+        ),
     }
 
 
@@ -206,7 +219,10 @@ def _table_step(function: Column, arguments: Column) -> Column:
     source = _name(_whole(F.get(arguments, 0), f"({_NAME})"))
     rules = _step_rules(source, arguments).items()
     return F.coalesce(
-        *[F.when((function == name) & (F.size(arguments) <= most), sql) for name, (most, sql) in rules]
+        *[
+            F.when((function == name) & (F.size(arguments) <= most), sql)
+            for name, (most, sql) in rules
+        ]
     )
 
 
@@ -240,4 +256,6 @@ def m_to_sql(m_code: Column | str, staging_table: Column) -> Column:
             _join("SELECT ", parameter, " AS parameter_value"),
         )
 
-    return bind(F.regexp_replace(m_code, rf"({_STRING}|{_FIELD})|//.*+|(?s:/\*.*?\*/)", "$1"), translate)
+    return bind(
+        F.regexp_replace(m_code, rf"({_STRING}|{_FIELD})|//.*+|(?s:/\*.*?\*/)", "$1"), translate
+    )

@@ -18,10 +18,15 @@ CONTEXT = ["dataset_id", "dataset_name", "workspace_id", "workspace_name"]
 FIELD_TYPE = "if(is_measure, 'Measure', 'Column')"
 
 
+def scanned_workspaces(workspaces: DataFrame) -> DataFrame:
+    """The id and name of the workspaces that the analysis covers."""
+    in_scope = workspaces.where(f"workspace_type IS DISTINCT FROM '{SKIPPED_WORKSPACE_TYPE}'")
+    return in_scope.select("workspace_id", "workspace_name")
+
+
 def scanned(items: DataFrame, workspaces: DataFrame) -> DataFrame:
     """Keep the datasets or reports of scanned workspaces, adding `workspace_name`."""
-    in_scope = workspaces.where(f"workspace_type IS DISTINCT FROM '{SKIPPED_WORKSPACE_TYPE}'")
-    return items.join(in_scope.select("workspace_id", "workspace_name"), "workspace_id")
+    return items.join(scanned_workspaces(workspaces), "workspace_id")
 
 
 def analysed_reports(reports: DataFrame, workspaces: DataFrame) -> DataFrame:

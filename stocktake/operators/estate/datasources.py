@@ -91,7 +91,10 @@ def type_counts(sources: DataFrame) -> DataFrame:
     counts = (
         sources.where("has_datasource AND datasource_type IS NOT NULL")
         .groupBy("datasource_type")
-        .agg(F.count("*").alias("source_count"), F.count_distinct("dataset_id").alias("dataset_count"))
+        .agg(
+            F.count("*").alias("source_count"),
+            F.count_distinct("dataset_id").alias("dataset_count"),
+        )
     )
     # Ranks come from the histogram of the counts, which has at most sqrt(2 * sources) entries.
     histogram = (

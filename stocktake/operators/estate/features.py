@@ -46,7 +46,9 @@ def table_context(tables: DataFrame, fields: DataFrame, relationships: DataFrame
     )
 
 
-def count_mentions(fields: DataFrame, relationships: DataFrame, dependencies: DataFrame) -> DataFrame:
+def count_mentions(
+    fields: DataFrame, relationships: DataFrame, dependencies: DataFrame
+) -> DataFrame:
     """Add to each field its `full_name`, what refers to it directly, and its `usage_score`."""
     by_formulas = dependencies.groupBy(
         "dataset_id", F.expr("referenced_full_object_name AS full_name")

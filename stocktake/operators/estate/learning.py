@@ -64,8 +64,13 @@ def _linear_term(
     )
     if not training.selectExpr("min(label) < max(label)").first()[0]:
         return None
-    model = estimator.fit(VectorAssembler(inputCols=list(values), outputCol="features").transform(training))
-    terms = [f"{weight:.17e} * {sql}" for weight, sql in zip(model.coefficients.toArray(), values.values())]
+    model = estimator.fit(
+        VectorAssembler(inputCols=list(values), outputCol="features").transform(training)
+    )
+    terms = [
+        f"{weight:.17e} * {sql}"
+        for weight, sql in zip(model.coefficients.toArray(), values.values())
+    ]
     return F.expr(" + ".join([f"{model.intercept:.17e}", *terms]))
 
 
@@ -81,14 +86,21 @@ def predict_unused_fields(features: DataFrame, holdout: str = HOLDOUT) -> DataFr
     odds = _linear_term(estimator, rows, _FIELD_INPUTS, "is_unused")
     chance = _training_mean(rows, "is_unused", 0.5) if odds is None else 1 / (1 + F.exp(-odds))
     return rows.select(
-        "dataset_id", "table_name", "object_name", "is_holdout", "is_unused", chance.alias("p_unused")
+        "dataset_id",
+        "table_name",
+        "object_name",
+        "is_holdout",
+        "is_unused",
+        chance.alias("p_unused")
     )
 
 
 def predict_scores(context: DataFrame, holdout: str = HOLDOUT) -> DataFrame:
     """Estimate each dataset's optimization score from plain counts, by ridge regression."""
     rows, label = context.selectExpr("*", f"{holdout} AS is_holdout"), "optimization_score"
-    score = _linear_term(LinearRegression(regParam=0.1, solver="normal"), rows, _DATASET_INPUTS, label)
+    score = _linear_term(
+        LinearRegression(regParam=0.1, solver="normal"), rows, _DATASET_INPUTS, label
+    )
     score = _training_mean(rows, label, 50.0) if score is None else score
     return rows.select("dataset_id", "is_holdout", label, score.alias("predicted_score"))
 
@@ -114,7 +126,9 @@ def improvement_advice(context: DataFrame, features: DataFrame) -> DataFrame:
     `expected_gain` is the points won by getting there, `full_gain` those for fixing everything.
     `start_with_table` is the table with the most fields that the action concerns.
     """
-    cases = ", ".join(f"'{action}', {', '.join(map(str, rule))}" for action, rule in _ACTIONS.items())
+    cases = ", ".join(
+        f"'{action}', {', '.join(map(str, rule))}" for action, rule in _ACTIONS.items()
+    )
     flaws = (
         context.selectExpr(
             "dataset_id",

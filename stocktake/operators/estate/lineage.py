@@ -44,7 +44,9 @@ def measure_lineage(fields: DataFrame, dependencies: DataFrame) -> DataFrame:
     )
 
 
-def change_impact(fields: DataFrame, dependencies: DataFrame, report_objects: DataFrame) -> DataFrame:
+def change_impact(
+    fields: DataFrame, dependencies: DataFrame, report_objects: DataFrame
+) -> DataFrame:
     """For every column, how many formulas and reports would break if it were dropped."""
     columns = fields.where("NOT is_measure")
     backwards = _formula_edges(dependencies).toDF("graph", "target", "source")
@@ -55,18 +57,24 @@ def change_impact(fields: DataFrame, dependencies: DataFrame, report_objects: Da
         )
     )
     column = ["graph", "start"]
+    # Paths can far outnumber the edges from which Spark estimates them, so never broadcast them.
     reports = (
-        dependants.join(shown, ["graph", "node"])
+        dependants.hint("merge")
+        .join(shown, ["graph", "node"])
         .unionByName(shown.withColumn("start", F.col("node")))
         .groupBy(*column, "report_id")
         .agg(F.expr("bool_or(node = start) AS is_direct"))
         .groupBy(*column)
-        .agg(F.count("*").alias("report_count"), F.count_if("is_direct").alias("direct_report_count"))
+        .agg(
+            F.count("*").alias("report_count"), F.count_if("is_direct").alias("direct_report_count")
+        )
     )
     counts = ["dependant_count", "report_count", "direct_report_count"]
     return (
         _field_nodes(columns, "start")
-        .join(dependants.groupBy(*column).agg(F.count("*").alias("dependant_count")), column, "left")
+        .join(
+            dependants.groupBy(*column).agg(F.count("*").alias("dependant_count")), column, "left"
+        )
         .join(reports, column, "left")
         .selectExpr("graph AS dataset_id", "table_name", "field_name", *counts)
         .fillna(0, counts)

@@ -54,7 +54,8 @@ def _decode_container(container: Column) -> Column:
     def with_config(config: Column) -> Column:
         visual, default_name = config["singleVisual"], F.lit("Visual_")
         return container.withField(
-            "visual_name", F.coalesce(config["name"], F.concat(default_name, container["visual_no"]))
+            "visual_name",
+            F.coalesce(config["name"], F.concat(default_name, container["visual_no"]))
         ).withField("visual", F.when(is_filled_object(visual), decode_json(visual, _VISUAL)))
 
     return bind(decode_json(container["config"], _CONFIG), with_config)
@@ -206,7 +207,9 @@ def query_tables(reports: DataFrame) -> DataFrame:
     """The tables that each report's visuals name, and where they name them."""
     return (
         decode_layouts(reports)
-        .select("report_id", tables_in_from().alias("queried"), tables_in_projections().alias("shown"))
+        .select(
+            "report_id", tables_in_from().alias("queried"), tables_in_projections().alias("shown")
+        )
         .selectExpr(
             "report_id",
             """stack(3, array_intersect(queried, shown), true, true,

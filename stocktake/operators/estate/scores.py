@@ -24,14 +24,18 @@ def _rounded(numerator: str, denominator: str, digits: int) -> str:
 
 
 def _scores() -> list[str]:
-    tables, columns = (f"cast(greatest(total_{kind}, 1) AS decimal(14, 0))" for kind in ("tables", "columns"))
+    tables, columns = (
+        f"cast(greatest(total_{kind}, 1) AS decimal(14, 0))" for kind in ("tables", "columns")
+    )
     used_columns = f"({columns} - unused_columns)"
     table_points = f"""
         ({CONNECTED_TABLE_POINTS + NOT_ISOLATED_POINTS} * connected_tables
          - if(total_tables = 0, {CONNECTED_TABLE_POINTS} * connected_tables, 0)
          + {USED_TABLE_POINTS} * ({tables} - unused_tables))"""
     points = f"{table_points} * {columns} + {USED_COLUMN_POINTS} * {used_columns} * {tables}"
-    complexity = _rounded("total_relationships + total_measures", f"{FULL_COMPLEXITY} * {tables}", 3)
+    complexity = _rounded(
+        "total_relationships + total_measures", f"{FULL_COMPLEXITY} * {tables}", 3
+    )
     return [
         f"if(total_tables = 0, 0, {_rounded('connected_tables', tables, 3)}) AS relationship_health",
         f"{_rounded(used_columns, columns, 3)} AS usage_efficiency",

@@ -74,10 +74,14 @@ def dataset_closure(uses: DataFrame, dependencies: DataFrame) -> DataFrame:
     """What each dataset uses on its own, and how many `hops` from a direct use it lies."""
     needs, is_field = _needs(dependencies), "object_type <> 'Table'"
     starts = graphs.marks(uses.where(is_field), "dataset_id", "full_name")
-    used_fields = graphs.hops_from_any(needs.where(is_field).drop("object_type").unionByName(starts))
+    used_fields = graphs.hops_from_any(
+        needs.where(is_field).drop("object_type").unionByName(starts)
+    )
     needed = needs.join(used_fields.withColumnRenamed("node", "source"), ["graph", "source"])
     return (
-        needed.selectExpr("graph AS dataset_id", "object_type", "target AS full_name", "hops + 1 AS hops")
+        needed.selectExpr(
+            "graph AS dataset_id", "object_type", "target AS full_name", "hops + 1 AS hops"
+        )
         .unionByName(uses.selectExpr("dataset_id", *NAME, "0 AS hops"))
         .groupBy("dataset_id", *NAME)
         .agg(F.min("hops").alias("hops"))
@@ -87,7 +91,9 @@ def dataset_closure(uses: DataFrame, dependencies: DataFrame) -> DataFrame:
 def flag_used(objects: DataFrame, closure: DataFrame) -> DataFrame:
     """Add `is_used` to rows that have an `object_type` and a `full_name`."""
     used = closure.selectExpr(*NAME, "true AS is_used")
-    return objects.join(used, NAME, "left").selectExpr(*objects.columns, "is_used IS TRUE AS is_used")
+    return objects.join(used, NAME, "left").selectExpr(
+        *objects.columns, "is_used IS TRUE AS is_used"
+    )
 
 
 def usage_flags(tables: DataFrame, fields: DataFrame, closure: DataFrame) -> DataFrame:

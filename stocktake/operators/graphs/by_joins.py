@@ -53,7 +53,11 @@ def _search(links: DataFrame, frontier: DataFrame) -> DataFrame:
     reached = frontier.withColumn("hops", F.lit(0))
     for hops in count(1):
         ahead = frontier.join(edges, _NODE).withColumn("node", F.col("target")).select(*state)
-        frontier = materialize(ahead.distinct().join(reached, state, "left_anti"))
+        # Most searches end early, and what they found need not be shuffled again.
+        known = (
+            reached.join(frontier, ["graph", "start"], "left_semi") if "start" in state else reached
+        )
+        frontier = materialize(ahead.distinct().join(known, state, "left_anti"))
         if frontier.isEmpty():
             return reached
         reached = extended(reached, frontier.withColumn("hops", F.lit(hops)), hops)
@@ -151,7 +155,9 @@ def cycles(links: DataFrame) -> DataFrame:
         unsettled = colours.where("label <> back")
         edges = materialize(
             edges.join(unsettled.withColumnRenamed("node", "source"), ["graph", "source"])
-            .join(unsettled.withColumnRenamed("node", "target"), ["graph", "target", "label", "back"])
+            .join(
+                unsettled.withColumnRenamed("node", "target"), ["graph", "target", "label", "back"]
+            )
             .select("graph", "source", "target")
         )
 

@@ -35,7 +35,9 @@ def _statement(lines: Column | str, description: Column | None = None) -> Column
         "\n",
         F.concat(F.lit("-- Table: "), one_line("table_name")),
         *([] if description is None else [F.concat(F.lit("-- "), description)]),
-        F.format_string("-- Usage: %d measures, %d relationships", "measures_count", "relationships_count"),
+        F.format_string(
+            "-- Usage: %d measures, %d relationships", "measures_count", "relationships_count"
+        ),
         F.concat(F.lit("CREATE TABLE "), bracketed("table_name"), F.lit(" (")),
         F.concat(F.lit("    "), F.array_join(lines, ",\n    ")),
         F.lit(");"),
@@ -46,7 +48,10 @@ def _migrated(tables: DataFrame) -> DataFrame:
     return (
         tables.where("is_used")
         .withColumnsRenamed(
-            {"table_measure_count": "measures_count", "table_relationship_count": "relationships_count"}
+            {
+                "table_measure_count": "measures_count",
+                "table_relationship_count": "relationships_count",
+            }
         )
         .withColumn("column_definitions", _definitions())
     )
@@ -83,7 +88,11 @@ def ask_model(connect: Callable[[], Client], connections: int = 4, pause: float
     """
 
     def describe(subjects: DataFrame) -> DataFrame:
-        prompts = subjects.select("facts").distinct().withColumn("prompt", F.concat(F.lit(_REQUEST), "facts"))
+        prompts = (
+            subjects.select("facts")
+            .distinct()
+            .withColumn("prompt", F.concat(F.lit(_REQUEST), "facts"))
+        )
         answers = call_each(prompts, ["prompt"], connect, connections, pause).select(
             "facts", F.coalesce(non_empty(strip("response")), "facts").alias("description")
         )
@@ -110,8 +119,16 @@ def documented_statements(tables: DataFrame, describe: Describer = restate_facts
     comments = (
         describe(subjects)
         .groupBy(*TABLE)
-        .agg(F.sort_array(F.collect_list(F.struct("position", comment.alias("text"))))["text"].alias("texts"))
-        .selectExpr(*TABLE, "texts[0] AS table_description", "slice(texts, 2, size(texts)) AS column_descriptions")
+        .agg(
+            F.sort_array(
+                F.collect_list(F.struct("position", comment.alias("text")))
+            )["text"].alias("texts")
+        )
+        .selectExpr(
+            *TABLE,
+            "texts[0] AS table_description",
+            "slice(texts, 2, size(texts)) AS column_descriptions",
+        )
     )
     lines = F.expr(r"""zip_with(column_descriptions, column_definitions,
                                 (text, line) -> concat_ws('\n    ', '-- ' || text, line))""")

@@ -73,7 +73,9 @@ def by_rules(queries: DataFrame) -> DataFrame:
     return with_costly_column(queries, "generated_sql", m_to_sql("m_code", F.col("target_table")))
 
 
-def ask_model(connect: Callable[[], Client], connections: int = 4, pause: float = 1.0) -> Translator:
+def ask_model(
+    connect: Callable[[], Client], connections: int = 4, pause: float = 1.0
+) -> Translator:
     """The translator that sends each distinct query once to `client(prompt)`, asking for T-SQL."""
 
     def translator(queries: DataFrame) -> DataFrame:
@@ -126,7 +128,11 @@ def script_files(translations: DataFrame, generated_at: Column) -> DataFrame:
     lines = [F.concat(F.lit(f"-- {title}: "), one_line(value)) for title, value in header.items()]
     files = (
         translations.where("status = 'success'")
-        .select("dataset_id", "file_name", F.concat_ws("\n", *lines, F.lit(""), "generated_sql").alias("body"))
+        .select(
+            "dataset_id",
+            "file_name",
+            F.concat_ws("\n", *lines, F.lit(""), "generated_sql").alias("body"),
+        )
         .distinct()
     )
     name = ["dataset_id", "file_name"]
@@ -136,6 +142,8 @@ def script_files(translations: DataFrame, generated_at: Column) -> DataFrame:
            concat(left(file_name, length(file_name) - 4), '.', left(sha2(body, 256), 16), '.sql'))""")
     stamp = F.date_format(generated_at, "yyyy-MM-dd HH:mm:ss")
     return salted_join(files, contested, name, spread_by=["body"], how="left").select(
-        F.concat_ws("/", path_part("dataset_id"), F.lit("m_to_sql"), path_part(unique_name)).alias("file_path"),
+        F.concat_ws(
+            "/", path_part("dataset_id"), F.lit("m_to_sql"), path_part(unique_name)
+        ).alias("file_path"),
         F.format_string("-- Generated: %s\n%s\n", stamp, "body").alias("file_text"),
     )

@@ -41,9 +41,15 @@ def split_statements(scripts: DataFrame) -> DataFrame:
     unnamed = F.expr("concat('Statement ', statement_no)")
     return (
         scripts.select("dataset_id", found.alias("position", "lines"))
-        .select("dataset_id", F.expr("position + 1 AS statement_no"), strip("lines").alias("statement_text"))
+        .select(
+            "dataset_id",
+            F.expr("position + 1 AS statement_no"),
+            strip("lines").alias("statement_text"),
+        )
         .withColumn("log_name", F.coalesce(first_match("statement_text", _LOG_NAME), unnamed))
-        .withColumn("table_name", F.coalesce(first_match("statement_text", _TABLE_NAME), "log_name"))
+        .withColumn(
+            "table_name", F.coalesce(first_match("statement_text", _TABLE_NAME), "log_name")
+        )
         .withColumn("snippet", snippet("statement_text"))
     )
 
@@ -55,11 +61,15 @@ def check_statements(statements: DataFrame) -> DataFrame:
     before. Those before it count as "executed", those after it are "skipped".
     """
     same_table = Window.partitionBy("dataset_id", F.lower("table_name")).orderBy("statement_no")
-    unpaired = F.expr("length(replace(statement_text, '(')) <> length(replace(statement_text, ')'))")
+    unpaired = F.expr(
+        "length(replace(statement_text, '(')) <> length(replace(statement_text, ')'))"
+    )
     fault = F.when(unpaired, "Unbalanced parentheses").when(
         F.row_number().over(same_table) > 1, "The script creates this table twice"
     )
-    first_fault = F.expr("min(if(fault IS NULL, NULL, statement_no)) OVER (PARTITION BY dataset_id)")
+    first_fault = F.expr(
+        "min(if(fault IS NULL, NULL, statement_no)) OVER (PARTITION BY dataset_id)"
+    )
     return (
         statements.repartition("dataset_id")
         .withColumn("fault", fault)
@@ -126,7 +136,10 @@ def spec_drift(scripts: DataFrame, migrated_columns: DataFrame) -> DataFrame:
     names, types = (F.regexp_extract_all("statement_text", F.lit(_COLUMN), part) for part in (1, 2))
     scripted = (
         split_statements(scripts)
-        .select("*", F.posexplode(F.arrays_zip(names.alias("name"), types.alias("type"))).alias("at", "one"))
+        .select(
+            "*",
+            F.posexplode(F.arrays_zip(names.alias("name"), types.alias("type"))).alias("at", "one"),
+        )
         .groupBy("dataset_id", "table_name", F.expr("replace(one.name, ']]', ']') AS column_name"))
         .agg(F.expr("min_by(one.type, struct(statement_no, at)) AS script_type"))
     )

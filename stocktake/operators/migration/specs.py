@@ -23,11 +23,15 @@ def dataset_specs(
 ) -> DataFrame:
     """One nested spec per dataset, also an empty one; `tables` is `tables_with_columns`."""
     links = (
-        relationships.selectExpr("*", "posexplode(array(from_table, to_table)) AS (side, table_name)")
+        relationships.selectExpr(
+            "*", "posexplode(array(from_table, to_table)) AS (side, table_name)"
+        )
         .groupBy(*TABLE)
         .agg(
             *[
-                F.expr(f"sort_array(collect_list({_RELATIONSHIP}) FILTER (WHERE side = {side}))").alias(name)
+                F.expr(
+                    f"sort_array(collect_list({_RELATIONSHIP}) FILTER (WHERE side = {side}))"
+                ).alias(name)
                 for side, name in enumerate(["relationships_from", "relationships_to"])
             ]
         )

@@ -1,7 +1,7 @@
 """Read the daily figures of product rows, in long or in wide form.
 
 Figures travel as strips: the cells of one row within a run of `STRIP_COLUMNS` columns, packed into
-a map before the shuffle. Shuffles thus move one record per strip instead of one per cell, and a
+an array before the shuffle. Shuffles thus move one record per strip instead of one per cell, and a
 record stays small however wide a sheet is. Strips are unpacked as the last step.
 """
 
@@ -15,7 +15,7 @@ from stocktake.operators.common import salted_join
 from stocktake.operators.sheets.layout import SheetLayout
 from stocktake.operators.sheets.sections import FIRST_DAY_COLUMN, Section
 
-STRIP_COLUMNS = 32
+STRIP_COLUMNS = 16
 
 
 def rightmost_per_date(dates: DataFrame) -> DataFrame:
@@ -24,33 +24,45 @@ def rightmost_per_date(dates: DataFrame) -> DataFrame:
     return dates.groupBy(*same_day).agg(F.max("col_idx").alias("col_idx"))
 
 
-def strips(layout: SheetLayout, sections: Sequence[Section], dates: DataFrame) -> DataFrame:
-    """One record per product row and strip, with its date columns `days` and their `amounts`."""
-    key, rows = layout.key, layout.rows(*sections)
-    strip = F.expr(f"col_idx div {STRIP_COLUMNS} AS strip")
-    days = dates.groupBy(*key, strip).agg(
-        F.expr("collect_list(struct(sheet_date, col_idx)) AS days")
+def _pack(cells: DataFrame, row: Sequence[str], value: str, name: str) -> DataFrame:
+    """Pivot a value into strips. Unlike collecting a list, this needs no sort."""
+    slots = [f"max({value}) FILTER (WHERE slot = {slot})" for slot in range(STRIP_COLUMNS)]
+    return (
+        cells.withColumn("slot", F.expr(f"col_idx % {STRIP_COLUMNS}"))
+        .groupBy(*row, F.expr(f"col_idx div {STRIP_COLUMNS} AS strip"))
+        .agg(F.expr(f"array({', '.join(slots)}) AS {name}"))
     )
-    amounts = (
-        layout.cells.where(f"col_idx >= {FIRST_DAY_COLUMN} AND cell_text IS NOT NULL")
-        .join(rows, [*key, "row_idx"], "left_semi")
+
+
+def strips(layout: SheetLayout, sections: Sequence[Section], dates: DataFrame) -> DataFrame:
+    """One record per product row and strip, with the `days` and `amounts` of its columns."""
+    rows, row = layout.rows(*sections), [*layout.key, "row_idx"]
+    # Cells of other rows are dropped early, by a hash; the last join compares the real keys.
+    row_hash = F.xxhash64(*row).alias("row_hash")
+    figures = (
+        layout.cells.where(f"col_idx >= {FIRST_DAY_COLUMN}")
+        .select("*", row_hash)
+        .join(rows.select(row_hash), "row_hash", "left_semi")
         .withColumn("amount", cell_number("cell_text"))
-        .groupBy(*key, "row_idx", strip)
-        .agg(F.expr("map_from_entries(collect_list(struct(col_idx, amount))) AS amounts"))
     )
+    days = _pack(dates, layout.key, "sheet_date", "days")
     # Cells compress so well that their file size is no ground for broadcasting them.
-    return salted_join(rows, days, key, spread_by=["row_idx"]).join(
-        amounts.hint("merge"), [*key, "row_idx", "strip"], "left"
+    amounts = _pack(figures, row, "amount", "amounts").hint("merge")
+    return salted_join(rows, days, layout.key, ["row_idx"]).join(amounts, [*row, "strip"], "left")
+
+
+def _by_day(packed: DataFrame, figure: str, *packed_columns: str) -> DataFrame:
+    others = [name for name in packed.columns if name not in ("strip", "days", *packed_columns)]
+    return (
+        packed.selectExpr("*", "posexplode(days) AS (slot, sheet_date)")
+        .where("sheet_date IS NOT NULL")
+        .selectExpr(*others, f"strip * {STRIP_COLUMNS} + slot AS col_idx", "sheet_date", figure)
     )
 
 
 def unpack(packed: DataFrame) -> DataFrame:
     """Turn strips into one row per date column; `amount` is null where there is no number."""
-    return (
-        packed.selectExpr("*", "inline(days)")
-        .withColumn("amount", F.expr("amounts[col_idx]"))
-        .drop("strip", "days", "amounts")
-    )
+    return _by_day(packed, "amounts[slot] AS amount", "amounts")
 
 
 def long_figures(layout: SheetLayout, sections: Sequence[Section], dates: DataFrame) -> DataFrame:
@@ -68,24 +80,16 @@ def site_strips(layout: SheetLayout, sections: Sequence[Section], dates: DataFra
 
 def wide_figures(layout: SheetLayout, sections: Sequence[Section], dates: DataFrame) -> DataFrame:
     """One row per section, product and date column; `amounts` lists its `tank_count` tanks."""
-    product = [*layout.key, "site", "section_name", "product"]
-    return (
+    products = (
         strips(layout, sections, dates)
-        .groupBy(*product, "strip")
+        .groupBy(*layout.key, "site", "section_name", "product", "strip")
         .agg(
             F.expr("any_value(days) AS days"),
-            F.expr("""array_sort(collect_list(struct(tank_number, amounts)),
-                                 (a, b) -> a.tank_number - b.tank_number).amounts AS tanks"""),
-        )
-        .selectExpr(*product, "tanks", "inline(days)")
-        .selectExpr(
-            *product,
-            "col_idx",
-            "sheet_date",
-            "size(tanks) AS tank_count",
-            "transform(tanks, tank -> tank[col_idx]) AS amounts",
+            F.expr("int(count(*)) AS tank_count"),
+            F.expr("sort_array(collect_list(struct(tank_number, amounts))).amounts AS tanks"),
         )
     )
+    return _by_day(products, "transform(tanks, tank -> tank[slot]) AS amounts", "tanks")
 
 
 def tank_columns(tanks: int, title: str) -> list[Column]:

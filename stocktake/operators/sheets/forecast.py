@@ -54,7 +54,7 @@ def forecast_sales(ledger: DataFrame, cutoff: date, horizon: int = 14) -> DataFr
     return models.selectExpr("*", "posexplode(actuals) AS (offset, actual)").selectExpr(
         *SERIES,
         f"DATE '{cutoff}' + (offset + 1) AS forecast_date",
-        "greatest(coalesce(level * week[(offset + 1) % 7], baseline), 0) AS forecast",
+        "round(greatest(coalesce(level * week[(offset + 1) % 7], baseline), 0), 3) AS forecast",
         "baseline",
         "actual",
     )

@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 from stocktake.functions import products
 from stocktake.functions.parsing import cell_number
 from stocktake.functions.text import strip
-from stocktake.operators.common import salted_join
+from stocktake.operators.common import salted_join, with_costly_column
 from stocktake.operators.sheets.cells import Period, date_axis
 from stocktake.operators.sheets.sections import HEADER_ROW, LABEL_COLUMNS, Section
-from stocktake.operators.sheets.sites import (
-    CITY,
-    find_sites,
-    label_cells,
-    label_rows,
-    one_row_per_section,
-)
+from stocktake.operators.sheets.sites import CITY, find_sites, one_row_per_section
 from stocktake.sources.scratch import checkpoint, materialize
 
 
@@ -44,11 +38,16 @@ class SheetLayout:
     def rows(self, *sections: Section) -> DataFrame:
         """The product rows of the sections.
 
-        Columns: the sheet key, site, section_name, product, is_total, tank_number, tank_count,
-        row_idx (the row with the daily figures) and setting (the number in column 1).
+        Columns: the sheet key, site, section_name, product, is_total, tank_number, tank_count and
+        row_idx, which is the row with the figures.
         """
         return self._resolved_for(sections).where("row_idx IS NOT NULL")
 
+    def rows_with_setting(self, *sections: Section) -> DataFrame:
+        """The same rows with their `setting`: the number in column 1, if there is one."""
+        rows = self._with_label(self.rows(*sections), "setting")
+        return with_costly_column(rows, "setting", cell_number("setting"))
+
     def sites_without(self, section: Section) -> DataFrame:
         """The sites for which the anchor of the section was not found."""
         return self._resolved_for([section]).where("row_idx IS NULL").select(*self.key, "site")
@@ -85,7 +84,6 @@ class SheetLayout:
             "tank_number",
             "tank_count",
             F.expr(f"row_idx + {self._rule('figures_below')} AS row_idx"),
-            cell_number("setting").alias("setting"),
         )
         return materialize(kept, "sheet-layout")
 
@@ -99,10 +97,16 @@ class SheetLayout:
         candidates = bounds.where(f"anchor_row IS NULL OR {first} <= {last}").selectExpr(
             *self.key, "site", "section_name", f"explode_outer(sequence({first}, {last})) AS row_idx"
         )
-        labels = label_rows(label_cells(self.frame), self.key).withColumn(
-            "product", strip("product")
+        return (
+            self._with_label(candidates, "product")
+            .withColumn("product", strip("product"))
+            .where(self._is_accepted())
         )
-        return candidates.join(labels, [*self.key, "row_idx"], "left").where(self._is_accepted())
+
+    def _with_label(self, rows: DataFrame, name: str) -> DataFrame:
+        labels = self.frame.where(f"col_idx = {LABEL_COLUMNS[name]}")
+        row = [*self.key, "row_idx"]
+        return rows.join(labels.selectExpr(*row, f"cell_text AS {name}"), row, "left")
 
     def _cut_at_sheet_end(self, bounds: DataFrame) -> DataFrame:
         lengths = self.cells.groupBy(*self.key).agg(F.expr("max(row_idx) + 1 AS sheet_rows"))

@@ -23,7 +23,8 @@ def _numbered(layout: SheetLayout, rows: DataFrame) -> DataFrame:
 
 def tank_settings(layout: SheetLayout, *sections: Section) -> DataFrame:
     """One `setting` per section and tank. A product with only totals counts as a single tank."""
-    rows = layout.rows(*sections).withColumn("product", products.base_product(F.col("product")))
+    product = products.base_product(F.col("product"))
+    rows = layout.rows_with_setting(*sections).withColumn("product", product)
     return (
         _numbered(layout, rows)
         .where("NOT is_total OR (tank_count = 0 AND row_idx = last_row)")
@@ -45,7 +46,8 @@ def named_settings(layout: SheetLayout, section: Section, name: str) -> DataFram
 
 def main_fuel_settings(layout: SheetLayout, *sections: Section) -> DataFrame:
     """One `setting` per sheet row of a main fuel; totals stay next to their tanks, as tank 0."""
-    rows = layout.rows(*sections).withColumn("product", products.main_fuel(F.col("product")))
+    product = products.main_fuel(F.col("product"))
+    rows = layout.rows_with_setting(*sections).withColumn("product", product)
     return _numbered(layout, rows).selectExpr(
         *layout.key,
         "site",

@@ -32,12 +32,12 @@ def clean_site_name(text: Column | str) -> Column:
     return F.regexp_replace(F.rtrim(unnumbered, F.lit(WHITE_SPACE + "|-")), r"(?U)\s+", " ")
 
 
-def label_cells(cells: DataFrame) -> DataFrame:
+def _label_cells(cells: DataFrame) -> DataFrame:
     """Keep the filled cells of the label columns."""
     return cells.where(f"col_idx IN {tuple(LABEL_COLUMNS.values())} AND cell_text IS NOT NULL")
 
 
-def label_rows(labels: DataFrame, key: Sequence[str]) -> DataFrame:
+def _label_rows(labels: DataFrame, key: Sequence[str]) -> DataFrame:
     """Put the label cells of each sheet row side by side."""
     return labels.groupBy(*key, "row_idx").agg(
         *[
@@ -103,13 +103,15 @@ def find_sites(
     row after it) and `default_end`, or null where the site has no such section.
     """
     reach = max((section.reach for section in sections), default=1)
-    rows = label_rows(_into_bands(label_cells(cells), key, reach), [*key, "band"])
+    rows = _label_rows(_into_bands(_label_cells(cells), key, reach), [*key, "band"])
 
     # A section's column holds the nearest closing row first, then the nearest whole section.
     rows = rows.selectExpr(
         "*",
         f"{_nearest('row_idx', SITE_MARKER, key, own_row=False)} AS marker_row",
-        *[f"{_nearest('row_idx', s.closing, key, s.closes_at_anchor)} AS {s.name}" for s in sections],
+        *[
+            f"{_nearest('row_idx', s.closing, key, s.closes_at_anchor)} AS {s.name}" for s in sections
+        ],
     )
     carried = [*key, "band", "row_idx", *LABEL_COLUMNS, "marker_row"]
     rows = rows.selectExpr(
@@ -178,7 +180,9 @@ def validate_sites(cells: DataFrame) -> DataFrame:
     flags = [title.name for title in _REQUIRED_TITLES]
     return (
         find_sites(cells, _REQUIRED_TITLES)
-        .selectExpr("city", "site", "site_row", *[f"{flag} IS NOT NULL AS {flag}" for flag in flags])
+        .selectExpr(
+            "city", "site", "site_row", *[f"{flag} IS NOT NULL AS {flag}" for flag in flags]
+        )
         .selectExpr("*", " AND ".join(flags) + " AS is_complete")
     )
 

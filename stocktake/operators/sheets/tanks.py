@@ -40,14 +40,15 @@ def check_ullage(cells: DataFrame, period: Period, allowance: float = 1.0) -> Da
 def reorder_needs(cells: DataFrame, period: Period) -> DataFrame:
     """How full each tank was at its latest reading, and the gallons up to its desired level."""
     layout = SheetLayout(cells, [READINGS, TANK_SIZES, DESIRED_LEVELS])
-    latest_in_strip = "array_max(filter(days, day -> amounts[day.col_idx] IS NOT NULL))"
+    latest_in_strip = """array_max(transform(days, (day, slot) ->
+        if(day IS NULL OR amounts[slot] IS NULL, NULL,
+           struct(day AS reading_date, strip, slot, amounts[slot] AS reading))))"""
     latest = (
         strips(layout, [READINGS], layout.dates(period))
         .where("NOT is_total")
-        .withColumn("day", F.expr(latest_in_strip))
         .groupBy(*TANK)
-        .agg(F.expr("max(struct(day, amounts[day.col_idx] AS reading)) AS latest"))
-        .selectExpr(*TANK, "latest.day.sheet_date AS reading_date", "latest.reading")
+        .agg(F.expr(f"max({latest_in_strip}) AS latest"))
+        .selectExpr(*TANK, "latest.reading_date", "latest.reading")
         .where("reading IS NOT NULL")
     )
     return (

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, StructType
 from stocktake.functions.names import safe_column_name
 from stocktake.functions.nested import decode_json, is_json
 from stocktake.functions.text import error_brief
-from stocktake.operators.estate.catalog import ANALYSED_REPORT_TYPE, SKIPPED_WORKSPACE_TYPE
+from stocktake.operators.estate.catalog import ANALYSED_REPORT_TYPE, scanned_workspaces
 from stocktake.plans.running import side_by_side, warn_of
 from stocktake.sources.remote import Client, call_each
 from stocktake.sources.scratch import materialize
@@ -43,7 +43,9 @@ _MODEL_LISTINGS = {
 _DOCUMENTS = ("datasources", "report_objects", "report_layout")
 
 
-def through_client(connect: Callable[[], Client], connections: int = 8, pause: float = 0.0) -> Service:
+def through_client(
+    connect: Callable[[], Client], connections: int = 8, pause: float = 0.0
+) -> Service:
     """The service that asks `client(call_name, workspace_id, item_id)` on the executors."""
     return partial(call_each, arguments=CALL, connect=connect, connections=connections, pause=pause)
 
@@ -62,7 +64,11 @@ def _ask(service: Service, calls: DataFrame) -> DataFrame:
 
 def _records(answers: DataFrame, table: str, *call_names: str) -> DataFrame:
     """Unpack listings into the plain columns of a table; the call supplies what they leave out."""
-    implied = {"workspace_id": "workspace_id", "dataset_id": "item_id", "is_measure": "call_name = 'measures'"}
+    implied = {
+        "workspace_id": "workspace_id",
+        "dataset_id": "item_id",
+        "is_measure": "call_name = 'measures'",
+    }
     records = (
         answers.where(F.col("call_name").isin(*call_names) & F.isnull("error_text"))
         .withColumn("record", F.explode(decode_json("response", "array<map<string, string>>")))
@@ -89,8 +95,7 @@ def harvest_catalog(service: Service, output: OutputFolder) -> DataFrame:
     estate = _ask(service, first_call.toDF(*CALL))
     workspaces = _records(estate, "workspaces", "workspaces")
 
-    scanned = workspaces.where(f"workspace_type IS DISTINCT FROM '{SKIPPED_WORKSPACE_TYPE}'")
-    scanned = scanned.withColumn("no_item", F.lit(None).cast("string"))
+    scanned = scanned_workspaces(workspaces).withColumn("no_item", F.lit(None).cast("string"))
     items = _ask(service, _calls(scanned, "no_item", "datasets", "reports"))
     datasets, reports = (_records(items, name, name) for name in ("datasets", "reports"))
 

@@ -28,9 +28,20 @@ class Estate:
         """The estate whose listings have landed as Parquet tables in a folder."""
         return cls(partial(read_table, spark, folder))
 
+    def scanned(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows that belong to scanned datasets."""
+        return catalog.within(rows, self._scanned_ids)
+
     def scanned_listing(self, name: str) -> DataFrame:
-        """The rows of one of the `model_` listings that belong to scanned datasets."""
-        return catalog.within(self.listing(name), self.datasets)
+        """The same for one of the `model_` listings."""
+        return self.scanned(self.listing(name))
+
+    @cached_property
+    def _scanned_ids(self) -> DataFrame:
+        """A semi-join, whose size Spark can tell in advance and so may spare a shuffle."""
+        workspaces = catalog.scanned_workspaces(self.listing("workspaces"))
+        datasets = self.listing("datasets").select("dataset_id", "workspace_id")
+        return datasets.join(workspaces, "workspace_id", "left_semi")
 
     @cached_property
     def datasets(self) -> DataFrame:
@@ -45,8 +56,12 @@ class Estate:
     @cached_property
     def extracted_reports(self) -> DataFrame:
         """The analysed reports, each with the objects that it uses."""
-        reports = catalog.analysed_reports(spread(self.listing("reports")), self.listing("workspaces"))
-        return checkpoint(report_usage.extract_reports(reports))
+        reports, workspaces = spread(self.listing("reports")), self.listing("workspaces")
+        return report_usage.extract_reports(catalog.analysed_reports(reports, workspaces))
+
+    def keep_extracted_reports(self) -> None:
+        """Parse the reports now, for a run that needs them for more than the closure."""
+        self.extracted_reports = checkpoint(self.extracted_reports)
 
     @property
     def report_objects(self) -> DataFrame:
@@ -74,7 +89,9 @@ class Estate:
     def context(self) -> DataFrame:
         """The counts and scores of every scanned dataset."""
         relationships = self.listing("model_relationships")
-        return checkpoint(scores.dataset_context(self.datasets, self.flags, relationships, self.reports))
+        return checkpoint(
+            scores.dataset_context(self.datasets, self.flags, relationships, self.reports)
+        )
 
     @property
     def profiles(self) -> DataFrame:
@@ -158,6 +175,7 @@ def run_analysis(estate: Estate, output: OutputFolder) -> DataFrame:
 
     A failed catalog call or a broken report is logged and never stops the run.
     """
+    estate.keep_extracted_reports()
     saved = save_results(estate, output)
     warn_of(output.save("analysis_errors", estate.errors), "calls or reports failed")
 
@@ -175,7 +193,9 @@ def run_analysis(estate: Estate, output: OutputFolder) -> DataFrame:
             (f"unused_{kind}", f"unused_{kind}"),
         )
     }
-    totals = saved["context"].agg(*[F.expr(f"coalesce(sum({sql}), 0)").alias(m) for m, sql in sums.items()])
+    totals = saved["context"].agg(
+        *[F.expr(f"coalesce(sum({sql}), 0)").alias(m) for m, sql in sums.items()]
+    )
     summary = totals.unpivot([], None, "metric", "total")
     for metric, rows in counted.items():
         summary = summary.union(rows.agg(F.lit(metric), F.count("*")))

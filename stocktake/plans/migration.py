@@ -95,7 +95,9 @@ def run_migration(
     )
     # The log comes last, so it never claims files that a stopped run did not write.
     requested = prepared if ids is None else ids.join(prepared, "dataset_id", "left")
-    results = output.save("migration_results", _results(requested).withColumn("timestamp", run_time()))
+    results = output.save(
+        "migration_results", _results(requested).withColumn("timestamp", run_time())
+    )
     log_totals(
         results,
         "Migration",

@@ -26,7 +26,9 @@ def run_time() -> Column:
     return F.lit(datetime.now(UTC))
 
 
-def id_table(spark: SparkSession, dataset_ids: Sequence[str] | DataFrame | None) -> DataFrame | None:
+def id_table(
+    spark: SparkSession, dataset_ids: Sequence[str] | DataFrame | None
+) -> DataFrame | None:
     """The distinct `dataset_id` values of a list or table; None if there is no list or it is empty."""
     if not isinstance(dataset_ids, DataFrame):
         if not dataset_ids:

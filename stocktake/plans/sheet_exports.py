@@ -33,7 +33,9 @@ def save_wide_readings(cells: DataFrame, output: OutputFolder, period: Period) -
     """Save the table `tank_readings_wide`; return it with its tank columns as `readings`."""
     records, tanks = _wide(SheetLayout(cells, [sections.READINGS]), period)
     columns = [*_RECORD, "tank_count"]
-    saved = output.save("tank_readings_wide", records.select(*columns, *tank_columns(tanks, "Reading")))
+    saved = output.save(
+        "tank_readings_wide", records.select(*columns, *tank_columns(tanks, "Reading"))
+    )
     readings = F.array(*saved.columns[len(columns) :]).cast("array<double>")
     return saved.select(*columns, readings.alias("readings"))
 
@@ -74,9 +76,12 @@ def _wide(layout: SheetLayout, period: Period) -> tuple[DataFrame, int]:
     return wide_figures(layout, layout.sections, dates), tanks or 0
 
 
-def _warn_of_missing(layout: SheetLayout) -> None:
-    for section in layout.sections:
-        warn_of(layout.sites_without(section), f"sites have no {section.name} section")
+def _report_missing(layout: SheetLayout, output: OutputFolder, name: str) -> None:
+    """Warn of the sites that lack the section, and list them all next to the export."""
+    (section,) = layout.sections
+    skipped = layout.sites_without(section)
+    warn_of(skipped, f"sites have no {section.name} section")
+    output.export_csv(f"{name}_skipped_sites", skipped.toDF("City", "Site"))
 
 
 def _export_month(
@@ -97,7 +102,7 @@ def _export_month(
     side_by_side(
         output.spark,
         lambda: output.export_csv(name, export, order),
-        lambda: _warn_of_missing(layout),
+        lambda: _report_missing(layout, output, name),
         preview,
     )
     return records.select(*_RECORD, padded_amounts(tanks).alias(column))
@@ -120,6 +125,6 @@ def _export_settings(layout: SheetLayout, output: OutputFolder, name: str, title
         output.spark,
         lambda: output.export_csv(name, export, ["Site", "Product", "Tank_Number", "City"]),
         lambda: output.export_csv(f"{name}_summary", summary, product),
-        lambda: _warn_of_missing(layout),
+        lambda: _report_missing(layout, output, name),
     )
     return rows.withColumnRenamed("setting", title.lower())

@@ -84,7 +84,9 @@ def run_extraction(downloads: DataFrame, output: OutputFolder, as_of: date) -> D
         F.count("*").alias("records"), F.max(F.size("amounts")).alias("tanks")
     )
     found = {row.output_name: (row.records, row.tanks) for row in totals.take(len(OUTPUTS))}
-    exports = [partial(_export, records, one, *found.get(one.name, (0, 0)), output) for one in OUTPUTS]
+    exports = [
+        partial(_export, records, one, *found.get(one.name, (0, 0)), output) for one in OUTPUTS
+    ]
     side_by_side(output.spark, report_cities, *exports)
     return _summary(records)
 
@@ -121,7 +123,9 @@ def _export(records: DataFrame, one: Output, count: int, tanks: int, output: Out
 
 def _summary(records: DataFrame) -> DataFrame:
     return (
-        records.selectExpr("output_name", "City AS city", "Date", "posexplode(amounts) (tank, amount)")
+        records.selectExpr(
+            "output_name", "City AS city", "Date", "posexplode(amounts) (tank, amount)"
+        )
         .groupBy("output_name", "city")
         .agg(
             F.expr("count_if(tank = 0) AS record_count"),

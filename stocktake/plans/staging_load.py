@@ -38,7 +38,11 @@ REGION_MOBILITY = (
     },
     {"step": "filter", "condition": "sub_region_1 <> ''"},
     {"step": "replace", "column": "sub_region_1", "old": " Province", "new": ""},
-    {"step": "add", "column": "area_label", "expression": "country_region || ' / ' || sub_region_1"},
+    {
+        "step": "add",
+        "column": "area_label",
+        "expression": "country_region || ' / ' || sub_region_1",
+    },
     {"step": "rename", "names": {"country_region": "country", "sub_region_1": "region_name"}},
     {
         "step": "convert",

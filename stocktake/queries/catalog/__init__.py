@@ -55,8 +55,7 @@ def datasource_reach(spark: SparkSession, folder: str) -> DataFrame:
 def table_context(spark: SparkSession, folder: str) -> DataFrame:
     """The columns, measures and relationships of every table, counted."""
     listings = read_tables(spark, folder, "model_tables", "model_fields", "model_relationships")
-    datasets = Estate.from_folder(spark, folder).datasets
-    return catalog.within(features.table_context(*listings), datasets)
+    return Estate.from_folder(spark, folder).scanned(features.table_context(*listings))
 
 
 def field_reference_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +69,9 @@ def field_reference_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def measure_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """All the columns that each measure is computed from, through any number of formulas."""
-    return lineage.measure_lineage(*read_tables(spark, folder, "model_fields", "model_dependencies"))
+    return lineage.measure_lineage(
+        *read_tables(spark, folder, "model_fields", "model_dependencies")
+    )
 
 
 def dependency_cycles(spark: SparkSession, folder: str) -> DataFrame:

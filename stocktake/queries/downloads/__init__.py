@@ -29,7 +29,9 @@ def sheet_csv_cells(spark: SparkSession, folder: str) -> DataFrame:
 def sheet_download_status(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Whether each city's sheet can be extracted and from which download, or why not."""
     assessed = checkpoint(assess(_downloads(spark, folder)))
-    return sheet_extraction.download_status(assessed, sheet_extraction.newest_sheets(assessed), as_of)
+    return sheet_extraction.download_status(
+        assessed, sheet_extraction.newest_sheets(assessed), as_of
+    )
 
 
 def sheet_fetch_with_retry(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktake.operators.estate.catalog import with_context, within
+from stocktake.operators.estate.catalog import with_context
 from stocktake.operators.estate.features import TABLE, TABLE_FIGURES
 from stocktake.operators.migration import ddl, load_queries, scripts, selection, specs
 from stocktake.operators.migration.staging import Step, apply_steps
@@ -18,7 +18,7 @@ from stocktake.sources.tables import read_table, spread
 
 def _analysed(estate: Estate) -> tuple[DataFrame, DataFrame]:
     """The features and relationships of the scanned datasets, without saving them."""
-    features = checkpoint(within(estate.flagged_profiles, estate.datasets))
+    features = checkpoint(estate.scanned(estate.flagged_profiles))
     return features, estate.scanned_listing("model_relationships")
 
 
@@ -133,7 +133,7 @@ def script_statements(spark: SparkSession, folder: str) -> DataFrame:
 def script_spec_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The columns in which the stored scripts differ from the migration spec."""
     estate = Estate.from_folder(spark, folder)
-    scanned = within(script_file_scan(spark, folder), estate.datasets)
+    scanned = estate.scanned(script_file_scan(spark, folder))
     return scripts.spec_drift(scanned, selection.migrated_columns(*_analysed(estate)))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktake.operators.estate import catalog, learning, lineage, scores, usage
+from stocktake.operators.estate import learning, lineage, scores, usage
 from stocktake.plans.estate_analysis import Estate, run_analysis
 from stocktake.queries.defaults import fresh_output
 from stocktake.sources.scratch import checkpoint
@@ -21,13 +21,13 @@ def used_object_closure(spark: SparkSession, folder: str) -> DataFrame:
 def object_usage_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every scanned table, column and measure, marked as used or unused."""
     estate = Estate.from_folder(spark, folder)
-    return catalog.within(estate.flags, estate.datasets)
+    return estate.scanned(estate.flags)
 
 
 def dataset_usage_closure(spark: SparkSession, folder: str) -> DataFrame:
     """What each dataset uses on its own, and how many steps from direct use it lies."""
     estate = Estate.from_folder(spark, folder)
-    uses = checkpoint(catalog.within(estate.direct_uses, estate.datasets))
+    uses = checkpoint(estate.scanned(estate.direct_uses))
     return usage.dataset_closure(uses, estate.listing("model_dependencies"))
 
 
@@ -35,7 +35,9 @@ def column_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How many formulas and reports would break if a column were dropped."""
     estate = Estate.from_folder(spark, folder)
     fields = estate.scanned_listing("model_fields")
-    return lineage.change_impact(fields, estate.listing("model_dependencies"), estate.report_objects)
+    return lineage.change_impact(
+        fields, estate.listing("model_dependencies"), estate.report_objects
+    )
 
 
 def dataset_context(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def holds_other_files(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is anything at the path but a folder of Spark's part and marker files."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return False
+    written_by_spark = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_*,.*.crc}")
+    return len(file_system.listStatus(location)) > len(
+        file_system.listStatus(location, written_by_spark)
+    )
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it exists."""
     file_system, location = _resolve(spark, path)

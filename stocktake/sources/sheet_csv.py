@@ -24,14 +24,16 @@ _OPENING_QUOTE = r'"(?<![^,\r\n]")'
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files `<city>.csv` below a folder as downloads made at their modification time."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    files = spark.read.text(
+        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
+    )
     return files.selectExpr(
         "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS download_id",
         r"url_decode(replace(regexp_replace(_metadata.file_name, r'\.csv\z', ''), '+', '%2B')) city",
         "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time),"
         " TIMESTAMP_NTZ '1970-01-01') AS fetched_at",
         "200 AS http_status",
-        r"regexp_replace(value, r'\A﻿', '') AS csv_text",
+        r"regexp_replace(value, r'\A\ufeff', '') AS csv_text",
     )
 
 

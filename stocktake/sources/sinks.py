@@ -1,12 +1,13 @@
 """Writers for tables and CSV exports. Each replaces only the one named output that it is given."""
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktake.sources.paths import exists
+from stocktake.sources.paths import exists, holds_other_files
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ class OutputFolder:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table and return a reader of what was written."""
-        writer = rows.write.mode("overwrite").format("parquet").option("path", self.path(name))
+        writer = rows.write.mode("overwrite").format("parquet").option("path", self._target(name))
         if self.database:
             writer.saveAsTable(f"{self.database}.{name}")
         else:
@@ -55,7 +56,7 @@ class OutputFolder:
     def export_csv(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Replace a CSV export. Its part files each have a header and, read by name, are sorted."""
         (rows.orderBy(*order) if order else rows).write.csv(
-            self.path(name),
+            self._target(name),
             mode="overwrite",
             header=True,
             escape='"',
@@ -63,6 +64,14 @@ class OutputFolder:
             ignoreTrailingWhiteSpace=False,
         )
 
+    def _target(self, name: str) -> str:
+        """The path to write to, provided that it holds nothing but an earlier output."""
+        if not re.fullmatch(r"\w[\w.-]*", name):
+            raise ValueError(f"Not a name for an output: {name!r}")
+        if holds_other_files(self.spark, self.path(name)):
+            raise FileExistsError(f"{self.path(name)} is not an earlier output; it was left alone")
+        return self.path(name)
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""

@@ -71,7 +71,9 @@ def deploy(
         statements.selectExpr("*", f"{sql} AS sql", digest)
         .repartition(connections, "dataset_id")
         .groupBy("dataset_id")
-        .applyInArrow(lambda script: _run_script(connect, script), StructType([*statements.schema, *added]))
+        .applyInArrow(
+            lambda script: _run_script(connect, script), StructType([*statements.schema, *added])
+        )
     )
 
 

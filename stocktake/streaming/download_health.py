@@ -21,7 +21,9 @@ def table(output: OutputFolder) -> MergedTable:
     return MergedTable(output.spark, path, _SCHEMA, ["period_start"], ["attempts"])
 
 
-def start(downloads: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamingQuery:
+def start(
+    downloads: DataFrame, output: OutputFolder, interval: str | None = None
+) -> StreamingQuery:
     """Start the stream.
 
     There is deliberately no watermark: a repeat counts once and a late row counts in its own

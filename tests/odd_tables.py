@@ -11,7 +11,7 @@ from random import Random
 
 SITE_NAMES = [
     "12b Oak Mart | ", "Oak  Mart", "oak mart", "9th Depot", "76 Station", "7 a b", "٣٤ Souk -",
-    "\xa0Elm Stop\n", " | ", " ", None, "42", "Ünï 🚚", 'Say "hi", Al', "inv setting", "5 5x y",
+    "\xa0Elm\u2003Stop\n", " | ", " ", None, "42", "Ünï 🚚", 'Say "hi", Al', "inv setting", "5 5x y",
 ]
 PRODUCTS = [
     "87", "87", "87", " 87\xa0", "91", "91", "dsl", "dsl", "DSL", "88", "87 total", "87 Total",
@@ -24,7 +24,7 @@ HEADINGS = [
 ]
 TITLES = ["TANK SIZE", "tank size", "SALES (actual)", "Sales", "SALES (projected)", "carrier"]
 FIGURES = [
-    "0", "-5", "+7", "12.", ".5", "4.5e3", " 1,250 ", "\xa09　", "1,,2", "(120)", "12d", "1_000",
+    "0", "-5", "+7", "12.", ".5", "4.5e3", " 1,250 ", "\xa09\u3000", "1,,2", "(120)", "12d", "1_000",
     "inf", "NaN", "1e999", "#REF!", ".", ",", "", "1 2", "٣", "0x1p3", "5\n", None,
 ]
 HEADERS = [
@@ -53,7 +53,9 @@ def _grid(draw: Random, sites: int) -> dict[tuple[int, int], str | None]:
             for column in range(5, 4 + len(headers)):
                 if draw.random() < 0.9:
                     odd = draw.random() < 0.2
-                    grid[row, column] = draw.choice(FIGURES) if odd else f"{draw.randint(0, 9000):,}"
+                    grid[row, column] = (
+                        draw.choice(FIGURES) if odd else f"{draw.randint(0, 9000):,}"
+                    )
         row += draw.choice([1, 1, 1, 5, 170])
     if draw.random() < 0.5:
         grid[row, 8] = None
@@ -82,7 +84,15 @@ def csv_text(grid: dict[tuple[int, int], str | None], line_end: str = "\n") -> s
 
 
 def _sheet_downloads(draw: Random) -> list[tuple]:
-    bodies = [None, "", " \n\t\r\n", "<html>\n<p>Busy, sorry</p>", 'a,"b\n', "a,b\n\n,\n", "just words"]
+    bodies = [
+        None,
+        "",
+        " \n\t\r\n",
+        "<html>\n<p>Busy, sorry</p>",
+        'a,"b\n',
+        "a,b\n\n,\n",
+        "just words",
+    ]
     ids, downloads = iter(draw.sample(range(1000), 200)), []
     for city in ["Ash", "ash", "Birch", "Cedar", "Never"]:
         grid = _grid(draw, sites=4)
@@ -90,15 +100,39 @@ def _sheet_downloads(draw: Random) -> list[tuple]:
             for place in draw.sample(sorted(grid), len(grid) // 25):
                 grid[place] = draw.choice(["9000", "9,000", "#N/A", "700", None])
             body = csv_text(grid, draw.choice(["\n", "\r\n"]))
-            when = datetime(2025, 10, 5) + timedelta(minutes=draw.choice([0, 130, 150, 359, 360, 2000]))
+            when = datetime(2025, 10, 5) + timedelta(
+                minutes=draw.choice([0, 130, 150, 359, 360, 2000])
+            )
             status = 429 if city == "Never" else draw.choice([200] * 9 + [None, 500])
             download = (next(ids), city, when, status, draw.choice([body] * 20 + bodies))
             downloads += [download] * draw.choice([1, 1, 2])
     return downloads
 
 
-TABLES = ["Sales", "sales", "Calendar", "Bob's", "Dim.Date", "Größe", "Odd]One", "t", "Temp", "😀x", "ｚz"]
-FIELDS = ["Key", "Amount ($)", "amount_", "Amount ", "% of Plan", "It's", "Weight [kg]", "a.b", "Ünit²"]
+TABLES = [
+    "Sales",
+    "sales",
+    "Calendar",
+    "Bob's",
+    "Dim.Date",
+    "Größe",
+    "Odd]One",
+    "t",
+    "Temp",
+    "😀x",
+    "ｚz",
+]
+FIELDS = [
+    "Key",
+    "Amount ($)",
+    "amount_",
+    "Amount ",
+    "% of Plan",
+    "It's",
+    "Weight [kg]",
+    "a.b",
+    "Ünit²",
+]
 DATA_TYPES = [
     "Int64", " String\xa0", "Double", "NUMERIC", "Numeric", "Large Text", "Point", "timedate",
     "Dated", "float32", "BOOL", "Decimal Number", "Guid", "", None,
@@ -114,14 +148,20 @@ def _field_node(draw: Random) -> dict:
     table, field = draw.choice([*TABLES, "SRC", ""]), draw.choice([*FIELDS, ""])
     source = draw.choice([{"Entity": table}, {"Source": table}, {"Source": "xx", "Entity": table}])
     body = _some(draw, Expression=_some(draw, SourceRef=source), Property=field)
-    node = draw.choice([{"Column": body}] * 4 + [{"Measure": body}, {"Measure": body, "Column": {}}])
-    return node | draw.choice([{}, {}, {"Name": "plain"}, {"Name": f"{draw.choice(TABLES)}.{field}"}])
+    node = draw.choice(
+        [{"Column": body}] * 4 + [{"Measure": body}, {"Measure": body, "Column": {}}]
+    )
+    return node | draw.choice(
+        [{}, {}, {"Name": "plain"}, {"Name": f"{draw.choice(TABLES)}.{field}"}]
+    )
 
 
 def _nested(draw: Random, depth: int) -> dict:
     node = _field_node(draw)
     for _ in range(depth):
-        node = draw.choice([{"a": node}, {"b": [1, node, None]}, {"c": node, "d": [[_field_node(draw)]]}])
+        node = draw.choice(
+            [{"a": node}, {"b": [1, node, None]}, {"c": node, "d": [[_field_node(draw)]]}]
+        )
     return node
 
 
@@ -139,7 +179,9 @@ def _layout(draw: Random) -> str | None:
     def one_filter():
         tested = {"In": _some(draw, Expressions=several(lambda: _field_node(draw)))}
         where = several(lambda: _some(draw, Condition=draw.choice([tested, {"Not": tested}])), 2)
-        definition = draw.choice([{}, {"Version": 2}, *[_some(draw, From=sources(), Where=where)] * 3])
+        definition = draw.choice(
+            [{}, {"Version": 2}, *[_some(draw, From=sources(), Where=where)] * 3]
+        )
         expression = draw.choice([{}, _field_node(draw)])
         return _some(draw, name=draw.choice(["f", ""]), expression=expression, filter=definition)
 
@@ -151,7 +193,9 @@ def _layout(draw: Random) -> str | None:
             draw,
             visualType="card",
             projections=roles,
-            prototypeQuery=draw.choice([{}, {"Version": 2}, _some(draw, From=sources(), Select=select)]),
+            prototypeQuery=draw.choice(
+                [{}, {"Version": 2}, _some(draw, From=sources(), Select=select)]
+            ),
             objects=_nested(draw, draw.choice([0, 2, 60])),
         )
         visual = draw.choice([visual] * 5 + [{}, {"other": None}, {"VisualType": "pie"}])
@@ -161,16 +205,24 @@ def _layout(draw: Random) -> str | None:
     def page():
         filters = packed(several(one_filter, 1))
         name = draw.choice(["Overview", ""])
-        return _some(draw, displayName=name, filters=filters, visualContainers=several(container, 2))
+        return _some(
+            draw, displayName=name, filters=filters, visualContainers=several(container, 2)
+        )
 
-    text = json.dumps(_some(draw, sections=several(page, 2), filters="{"), indent=draw.choice([None, 1]))
-    return draw.choice([text] * 30 + [None, "", "{}", "[1]", "null", text[:-1], text + "}", f" {text} "])
+    text = json.dumps(
+        _some(draw, sections=several(page, 2), filters="{"), indent=draw.choice([None, 1])
+    )
+    return draw.choice(
+        [text] * 30 + [None, "", "{}", "[1]", "null", text[:-1], text + "}", f" {text} "]
+    )
 
 
 def _datasource_json(draw: Random) -> str | None:
     def source():
         names = "server database loginServer classInfo path url emailAddress kind account domain"
-        details = _some(draw, **{name: draw.choice([name, name, "", None]) for name in names.split()})
+        details = _some(
+            draw, **{name: draw.choice([name, name, "", None]) for name in names.split()}
+        )
         kinds = "Sql sql Oracle Salesforce File OData Exchange Extension AzureBlobs ODBC".split()
         element = _some(
             draw,
@@ -182,17 +234,23 @@ def _datasource_json(draw: Random) -> str | None:
         return draw.choice([element] * 40 + [None, 7, "{}", [element], {}])
 
     text = json.dumps([source() for _ in range(draw.randint(1, 6))])
-    return draw.choice([text] * 12 + [None, "", " ", "[]", "null", "3", text[:-2], json.dumps(source())])
+    return draw.choice(
+        [text] * 12 + [None, "", " ", "[]", "null", "3", text[:-2], json.dumps(source())]
+    )
 
 
 def _script(draw: Random) -> str:
     lines = [
         "```sql", "```sql -- x", "```", "``` \t", "```SQL", "Here you are:", "", "\xa0", "-- note;",
         ");", ") ; ", "(", "CREATE TABLE", "CREATE TABLEAU", "CREATE", "create\ttable[Sales](",
-        "CREATE TABLE plain ([a] INT);", "x CREATE TABLE [hidden] (", "-- " + "long " * 50,
+        "CREATE TABLE plain ([a] INT);", "x\u2028CREATE TABLE [hidden] (", "-- " + "long " * 50,
         *[f"  CREATE TABLE [{table}] (\n[Key] BIGINT\n);" for table in TABLES[:7]],
         *[f"CREATE  TABLE [{table}] (" for table in TABLES[:4]],
-        *[f"[{field.replace(']', ']]')}] {kind}," for field in FIELDS for kind in ("INT", "numeric(18, 2)")],
+        *[
+            f"[{field.replace(']', ']]')}] {kind},"
+            for field in FIELDS
+            for kind in ("INT", "numeric(18, 2)")
+        ],
     ]
     return draw.choice(["\n", "\r\n", "\r"]).join(draw.choices(lines, k=draw.choice([0, 2, 8, 30])))
 
@@ -215,7 +273,11 @@ def _estate(draw: Random) -> dict[str, list[tuple]]:
 
     def listing():
         entries = [
-            (draw.choice([*TABLES, None]), draw.choice([*FIELDS, None]), draw.choice(["Column", "Measure", "column", None]))
+            (
+                draw.choice([*TABLES, None]),
+                draw.choice([*FIELDS, None]),
+                draw.choice(["Column", "Measure", "column", None]),
+            )
             for _ in range(4)
         ]
         return draw.choice([None, [], [None], entries, entries * 2])
@@ -228,7 +290,9 @@ def _estate(draw: Random) -> dict[str, list[tuple]]:
         for field in draw.sample([*FIELDS, "Step 0", "Step 25", "Spare"], draw.randint(1, 9))
     ]
     original = [row[1:] for row in fields if row[0] == fields[len(fields) // 2][0]]
-    fields += [(one, *row) for one, cut in zip(ids[20:26], [0, 0, 0, 1, 2, 6]) for row in original[cut:]]
+    fields += [
+        (one, *row) for one, cut in zip(ids[20:26], [0, 0, 0, 1, 2, 6]) for row in original[cut:]
+    ]
     targets = ["Table", "Column", "Column", "Measure", "Measure", "Calc Column", "measure", None]
     dependencies = [
         (one, draw.choice(["Measure", "Calc Column", None]), draw.choice([*FIELDS, None]), name(),
@@ -237,13 +301,25 @@ def _estate(draw: Random) -> dict[str, list[tuple]]:
         for _ in range(draw.choice([0, 10, 220]))
     ]
     chain = [
-        (one, "Measure", "Step", f"'Sales'[Step {step}]", "Measure", "Sales", f"'Sales'[Step {step + 1}]")
+        (
+            one,
+            "Measure",
+            "Step",
+            f"'Sales'[Step {step}]",
+            "Measure",
+            "Sales",
+            f"'Sales'[Step {step + 1}]",
+        )
         for one in ids[:4]
         for step in range(25)
     ]
     code = [None, "", "Table.Group (x) Table.Group(y) table.Skip(", '"p" meta [a=1]', "😀" * 201]
     paths = [f"sql_scripts/{one}/{one}_create_tables.sql" for one in filled]
-    paths += ["sql_scripts//_create_tables.sql", "sql_scripts/d25/d26_create_tables.sql", f"x/{paths[0]}"]
+    paths += [
+        "sql_scripts//_create_tables.sql",
+        "sql_scripts/d25/d26_create_tables.sql",
+        f"x/{paths[0]}",
+    ]
     return {
         "workspaces": workspaces,
         "datasets": [
@@ -257,10 +333,19 @@ def _estate(draw: Random) -> dict[str, list[tuple]]:
              draw.choice(["PBIR", "PBIR-Legacy", None]), listing(), _layout(draw))
             for number in range(70)
         ],
-        "model_tables": [(one, table, None) for one in filled for table in draw.sample(TABLES, draw.choice([0, 3, 8]))],
+        "model_tables": [
+            (one, table, None)
+            for one in filled
+            for table in draw.sample(TABLES, draw.choice([0, 3, 8]))
+        ],
         "model_fields": fields,
         "model_relationships": [
-            (number, draw.choice(filled[:12]), *[draw.choice(names) for names in (TABLES[:8], FIELDS[:3]) * 2], None)
+            (
+                number,
+                draw.choice(filled[:12]),
+                *[draw.choice(names) for names in (TABLES[:8], FIELDS[:3]) * 2],
+                None,
+            )
             for number in draw.sample(range(999), 80)
         ],
         "model_dependencies": dependencies + dependencies[:50] + chain,

@@ -78,7 +78,10 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns and rows; doubles may differ by the order of summation."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, (
+        actual.column_names,
+        expected.column_names,
+    )
     ours, theirs = Counter(rows_of(actual)), Counter(rows_of(expected))
 
     def exact_columns_first(row: tuple) -> str:
@@ -86,6 +89,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
     extra = sorted((ours - theirs).elements(), key=exact_columns_first)
     missing = sorted((theirs - ours).elements(), key=exact_columns_first)
-    assert len(extra) == len(missing), f"{len(extra)} extra {extra[:3]}, {len(missing)} missing {missing[:3]}"
+    assert len(extra) == len(
+        missing
+    ), f"{len(extra)} extra {extra[:3]}, {len(missing)} missing {missing[:3]}"
     different = [pair for pair in zip(extra, missing) if not _close(*pair)]
     assert not different, f"{len(different)} rows differ: {different[:3]}"

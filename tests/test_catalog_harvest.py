@@ -16,13 +16,20 @@ def test_listings_land_and_failed_calls_are_logged(spark, output):
         ],
         ("datasets", "w"): [{"Dataset ID": "d", " Dataset Name ": "Sales", "Extra": [1]}],
         ("reports", "w"): [
-            {"report_id": "r", "report_name": "R", "report_type": "PowerBIReport", "dataset_id": "d"},
+            {
+                "report_id": "r",
+                "report_name": "R",
+                "report_type": "PowerBIReport",
+                "dataset_id": "d",
+            },
             {"report_id": "p", "report_name": "P", "report_type": "PaginatedReport"},
         ],
         ("columns", "d"): [{"Table Name": "T", "Field Name": "c", "Is Hidden": True}],
         ("measures", "d"): [{"Table Name": "T", "Field Name": "m", "Formula": "1"}],
         ("datasources", "d"): [{"datasourceType": "File"}],
-        ("report_objects", "r"): [{"table_name": "T", "object_name": "m", "object_type": "Measure"}],
+        ("report_objects", "r"): [
+            {"table_name": "T", "object_name": "m", "object_type": "Measure"}
+        ],
         ("report_layout", "r"): {"sections": []},
     }
 
@@ -50,10 +57,14 @@ def test_listings_land_and_failed_calls_are_logged(spark, output):
         [("d", "T", "c", False, True, None), ("d", "T", "m", True, None, "1")],
     )
     assert_rows(
-        read_table(spark, output.root, "datasets").selectExpr("* EXCEPT (scan_errors)", "scan_errors.call_name"),
+        read_table(spark, output.root, "datasets").selectExpr(
+            "* EXCEPT (scan_errors)", "scan_errors.call_name"
+        ),
         [("d", "Sales", "w", '[{"datasourceType": "File"}]', ("expressions", "tables"))],
     )
     assert_rows(
-        read_table(spark, output.root, "reports").select("dataset_id", "listed_objects", "layout_json"),
+        read_table(spark, output.root, "reports").select(
+            "dataset_id", "listed_objects", "layout_json"
+        ),
         [("d", (("T", "m", "Measure"),), '{"sections": []}'), (None, None, None)],
     )

@@ -27,7 +27,19 @@ def test_a_step_list_comes_from_a_file(spark, odd_folder, tmp_path, output):
     steps.write_text(json.dumps([{"step": "select", "columns": ["place_id"]}]))
     source = f"{odd_folder}/stg_mobility.parquet"
 
-    main(["load-staging", "--source", source, "--steps", str(steps), "--table", "t", "--output", output.root])
+    main(
+        [
+            "load-staging",
+            "--source",
+            source,
+            "--steps",
+            str(steps),
+            "--table",
+            "t",
+            "--output",
+            output.root,
+        ]
+    )
     assert spark.read.parquet(output.path("t")).columns == ["place_id"]
 
 

@@ -29,7 +29,9 @@ def test_fields_are_found_at_any_depth_but_not_in_nested_lists(spark):
         deep = {"rule": [deep]}
     select = [column("s", "Old") | {"Name": "Sales.New.Name"}, column("s", "Aliased")]
     objects = {"deep": deep, "skipped": [[column("Sales", "Hidden")]]}
-    reports = table(spark, "reports", [report({"prototypeQuery": {"Select": select}, "objects": objects})])
+    reports = table(
+        spark, "reports", [report({"prototypeQuery": {"Select": select}, "objects": objects})]
+    )
 
     assert_rows(
         report_layouts.field_refs(reports),
@@ -68,7 +70,9 @@ def test_scores_round_exact_ties_up_and_allow_for_empty_datasets(spark):
     flags = table(
         spark,
         "dataset_id string, object_type string, is_used boolean",
-        [("ties", "Table", True)] * 16 + [("ties", "Column", number < 201) for number in range(400)],
+        [("ties", "Table", True)] * 16 + [
+            ("ties", "Column", number < 201) for number in range(400)
+        ],
     )
     links = [(1, "ties", "t", "a", "t", "b"), (2, "unlisted", "t", "a", "u", "a")]
     relationships, reports = table(spark, "model_relationships", links), table(spark, "reports", [])
@@ -83,13 +87,18 @@ def test_scores_round_exact_ties_up_and_allow_for_empty_datasets(spark):
 
 def test_a_broken_source_drops_itself_and_those_after_it(spark, tmp_path):
     sources = [
-        {"datasourceType": "AzureBlobs", "connectionDetails": {"account": "acme", "domain": "example"}},
+        {
+            "datasourceType": "AzureBlobs",
+            "connectionDetails": {"account": "acme", "domain": "example"},
+        },
         {"gatewayId": None, "connectionDetails": None},
         {"datasourceType": "Sql", "connectionDetails": None},
         {"datasourceType": "File"},
     ]
     texts = {"a": json.dumps(sources), "b": "[{", "c": "[]", "d": ""}
-    folder = land(tmp_path, workspaces=WORKSPACES, datasets=[(k, "D", "w", v) for k, v in texts.items()])
+    folder = land(
+        tmp_path, workspaces=WORKSPACES, datasets=[(k, "D", "w", v) for k, v in texts.items()]
+    )
 
     assert_rows(
         catalog.normalized_datasources(spark, folder).select(

@@ -62,13 +62,17 @@ def test_forecast_beats_the_baseline(spark, sample_folder):
     rows = sheets.sales_forecast(spark, sample_folder).toPandas()
     sales = sql_result("daily_fuel_ledger", sample_folder).to_pandas()
     recent = sales[sales.sheet_date.between(CUTOFF - timedelta(20), CUTOFF)]
-    recent = recent.groupby(["city", "site", "fuel"]).sold.agg(["mean", "count"]).query("count >= 14")
+    recent = (
+        recent.groupby(["city", "site", "fuel"]).sold.agg(["mean", "count"]).query("count >= 14")
+    )
     series, known = rows.groupby(["city", "site", "fuel"]), rows.dropna(subset="actual")
 
     assert series.baseline.first().to_dict() == pytest.approx(recent["mean"].to_dict())
     assert (series.forecast_date.nunique() == 14).all() and len(known) >= 1000
     assert np.isfinite(rows.forecast).all() and (rows.forecast >= 0).all()
-    assert (known.forecast - known.actual).abs().sum() <= 0.9 * (known.baseline - known.actual).abs().sum()
+    assert (known.forecast - known.actual).abs().sum() <= 0.9 * (
+        known.baseline - known.actual
+    ).abs().sum()
 
 
 def test_forecast_learns_the_week_and_ignores_typos_and_the_future(spark):
@@ -117,7 +121,9 @@ def test_scores_are_predicted_without_held_out_labels(estate):
     held_out, mean = rows[rows.is_holdout], rows[~rows.is_holdout].optimization_score.mean()
     error = (held_out.predicted_score - held_out.optimization_score).abs().mean()
 
-    assert len(held_out) >= 100 and error <= 0.85 * (held_out.optimization_score - mean).abs().mean()
+    assert len(held_out) >= 100 and error <= 0.85 * (
+        held_out.optimization_score - mean
+    ).abs().mean()
     blind = learning.predict_scores(estate.context.withColumn("optimization_score", hidden))
     assert_same_rows(*[one.drop("optimization_score").toArrow() for one in (blind, predictions)])
 

@@ -17,7 +17,7 @@ CASES = {
         "12.": 12.0,
         "-.5": -0.5,
         "4.5e3": 4500.0,
-        "\xa08　": 8.0,
+        "\xa08\u3000": 8.0,
         **dict.fromkeys(["(120)", "12d", "1_000", "inf", "NaN", "1e999", ".", "", "1 2", None]),
         "9" * 50_000 + "x": None,
     },
@@ -52,7 +52,11 @@ CASES = {
     products.is_fuel: {"87": True, "reduced": True, "DSL": False, "3 WK AVG": False},
     products.main_fuel: {"91/87": "87", "Red 91": "91", "DSL total": "dsl", "88": None},
     products.base_product: {"Red Total": "red", "Red": "Red", "total 87 TOTAL": "87"},
-    names.safe_column_name: {"Amount ($)": "amount_", "% of Plan": "_of_plan", " Größe_2 ": "größe_2"},
+    names.safe_column_name: {
+        "Amount ($)": "amount_",
+        "% of Plan": "_of_plan",
+        " Größe_2 ": "größe_2",
+    },
     names.safe_file_part: {" P&L / Lines ": "PL__Lines", "../a-b": "a-b"},
     names.is_real_table: {"Sales": True, "d1": True, "d": False, "😀": False, "SRC": False},
     names.table_of: {"'Sales'[Key]": "Sales", "'Bob's'[Key]": "Bob", "[Key]": None},

@@ -46,7 +46,9 @@ def brute_force(name: str, links: list[tuple]) -> list[tuple]:
         def level(node):
             if any((node, other) in paths and (other, other) in hops for other in nodes):
                 return None
-            return max((level(target) + 1 for _, source, target in links if source == node), default=0)
+            return max(
+                (level(target) + 1 for _, source, target in links if source == node), default=0
+            )
 
         return [(node, level(node)) for node in nodes]
     if name == "islands":

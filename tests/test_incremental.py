@@ -65,7 +65,9 @@ def test_upsert_survives_a_stop_and_late_downloads(spark, odd_folder, output, mo
         ("stream_object_popularity", "reports", object_popularity),
     ],
 )
-def test_stream_resumes_after_a_crash(spark, odd_folder, output, tmp_path, monkeypatch, name, source, job):
+def test_stream_resumes_after_a_crash(
+    spark, odd_folder, output, tmp_path, monkeypatch, name, source, job
+):
     rows = pq.read_table(Path(odd_folder, f"{source}.parquet"))
     rows = rows.take(Random(5).sample(range(rows.num_rows), rows.num_rows))
     landing = tmp_path / f"{source}.parquet"

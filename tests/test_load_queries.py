@@ -56,7 +56,9 @@ WITHOUT_RULE = [
 
 
 def translated(spark, codes, **options) -> dict[str, str]:
-    expressions = table(spark, "model_expressions", [("d", "T", None, None, code) for code in codes])
+    expressions = table(
+        spark, "model_expressions", [("d", "T", None, None, code) for code in codes]
+    )
     translations = load_queries.translate(expressions, **options)
     return dict(translations.select("m_code", "generated_sql").collect())
 
@@ -66,7 +68,9 @@ def query(steps: str) -> str:
 
 
 def test_translations_compute_what_the_steps_say(spark):
-    table(spark, "Name string, `Qty [kg]` string, Day string", STAGED).createOrReplaceTempView("stg_T")
+    table(
+        spark, "Name string, `Qty [kg]` string, Day string", STAGED
+    ).createOrReplaceTempView("stg_T")
     parameter = '"it\'s" meta [IsParameterQuery=true, Type="Text"]'
     sql = translated(spark, [*map(query, QUERIES), parameter])
 

@@ -46,7 +46,15 @@ def analysis(spark, tmp_path_factory):
             ("hidden", "Hidden", "admin"),
         ],
         reports=[
-            ("r1", "Good", "PowerBIReport", "w", "sales", "PBIR", [("Net Sales", "Total", "Measure")]),
+            (
+                "r1",
+                "Good",
+                "PowerBIReport",
+                "w",
+                "sales",
+                "PBIR",
+                [("Net Sales", "Total", "Measure")],
+            ),
             ("r2", "Cut", "PowerBIReport", "w", "sales", None, None, '{"sections": ['),
         ],
         model_tables=[("sales", "Net Sales"), ("sales", "Days"), ("sales", "Spare")],
@@ -112,7 +120,10 @@ def test_migration_writes_specs_and_scripts_that_run(spark, analysis, output):
 
     found = script_run.discover_scripts(spark, output.root)
     run = script_run.run_scripts(found, output, ["sales", "empty"], warehouse.rehearse)
-    assert_rows(run.select("dataset_id", "status", "executed"), [("sales", "success", 2), ("empty", "missing", 0)])
+    assert_rows(
+        run.select("dataset_id", "status", "executed"),
+        [("sales", "success", 2), ("empty", "missing", 0)],
+    )
 
 
 def test_migration_needs_datasets_and_an_analysis(analysis, output):

@@ -31,7 +31,9 @@ def settings(spark, values: dict[str, str]):
 
 
 def test_a_hot_key_is_split_beyond_its_salts(spark):
-    facts = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "id")
+    facts = spark.range(300_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 5000) AS key", "id"
+    )
     as_on_large_data = {
         "spark.sql.shuffle.partitions": "200",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -47,11 +49,12 @@ def test_a_hot_key_is_split_beyond_its_salts(spark):
 
 
 @pytest.mark.parametrize(
-    "query", [sheets.stock_reconciliation, sheets.sales_forecast, sheets.reading_gaps, sheets.tank_readings]
+    "query",
+    [sheets.stock_reconciliation, sheets.sales_forecast, sheets.reading_gaps, sheets.tank_readings]
 )
 def test_daily_figures_are_only_shuffled_packed(spark, sample_folder, query):
     plan = final_plan(query(spark, sample_folder))
-    after_unpacking, _ = plan.split("Generate inline(days")
+    after_unpacking, _ = plan.split("Generate posexplode(days")
 
     assert "Exchange" not in after_unpacking
     assert len(re.findall(r"FileScan parquet \[[^\]]*cell_text", plan)) == 1
@@ -64,7 +67,9 @@ def test_reports_are_read_without_a_shuffle_and_with_one_python_step(spark, samp
 
 
 def test_weakest_datasets_are_cut_before_the_shuffle(spark, sample_folder):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(usage.weakest_datasets(spark, sample_folder)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", final_plan(usage.weakest_datasets(spark, sample_folder))
+    )
 
 
 def test_steps_reach_the_scan(spark, sample_folder):

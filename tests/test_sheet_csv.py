@@ -34,14 +34,16 @@ def read_slowly(text: str) -> list[list[str]] | None:
 
 def test_cells_agree_with_the_slow_reader(spark):
     draw = Random(3)
-    pieces = [*',,,,""\n\r \tab\\é', '""', "\r\n", "NA", "#N/A", " ", "\x85"]
+    pieces = [*',,,,""\n\r \tab\\é', '""', "\r\n", "NA", "#N/A", "\u2028", "\x85"]
     texts = [
         draw.choice(["", ",,,,,,\n"]) + "".join(draw.choices(pieces, k=draw.randint(0, 14)))
         for _ in range(3000)
     ]
     texts += [",".join(['"1,0"'] * 30_000), '"' + 'x""\n' * 50_000 + '"']
     when = datetime(2025, 10, 1)
-    downloads = table(spark, "sheet_downloads", [(n, "Ash", when, 200, t) for n, t in enumerate(texts)])
+    downloads = table(
+        spark, "sheet_downloads", [(n, "Ash", when, 200, t) for n, t in enumerate(texts)]
+    )
     parsed = {number: read_slowly(text) for number, text in enumerate(texts)}
 
     found = readable(assess(downloads))
@@ -60,7 +62,7 @@ def test_cells_agree_with_the_slow_reader(spark):
 
 def test_files_are_read_as_downloads(spark, tmp_path):
     path = tmp_path / "São Tomé + 5%.csv"
-    path.write_bytes('﻿a,"b\r\nc"\r\n'.encode())
+    path.write_bytes('\ufeffa,"b\r\nc"\r\n'.encode())
     os.utime(path, (86_400, 86_400))
     (tmp_path / "notes.txt").write_text("ignored")
 

@@ -51,7 +51,9 @@ def test_executors_fetch_and_a_failure_spares_the_other_cities(spark):
 
     places = [("Ash", "https://sheets.example/ash"), ("Elm", "https://slow.example")]
     locations = table(spark, "city string, url string", places)
-    attempts = sheet_fetch.fetch_sheets(locations, sheet_fetch.over_http(2, get), 2, retry_seconds=0)
+    attempts = sheet_fetch.fetch_sheets(
+        locations, sheet_fetch.over_http(2, get), 2, retry_seconds=0
+    )
 
     assert attempts.select("download_id").distinct().count() == 3
     assert_rows(
@@ -67,7 +69,7 @@ def test_http_answers_are_described(monkeypatch):
     def urlopen(url, timeout):
         if "busy" in url:
             raise urllib.error.HTTPError(url, 429, "Too many requests", None, None)
-        return Answer("﻿é,b".encode())
+        return Answer("\ufeffé,b".encode())
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     assert json.loads(sheet_fetch.http_get("https://ok.example"))["csv_text"] == "é,b"

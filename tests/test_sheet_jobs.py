@@ -23,7 +23,9 @@ MONDAY, TUESDAY = datetime(2025, 10, 27), datetime(2025, 10, 28)
 
 def exported(output, name: str) -> list[str]:
     """The header and the records of an export, its part files taken in the order of their names."""
-    parts = [part.read_text().splitlines() for part in sorted(Path(output.path(name)).glob("*.csv"))]
+    parts = [
+        part.read_text().splitlines() for part in sorted(Path(output.path(name)).glob("*.csv"))
+    ]
     return [parts[0][0], *[line for part in parts for line in part[1:]]]
 
 
@@ -85,7 +87,9 @@ def test_extraction_writes_six_outputs_and_reports_skipped_cities(spark, output,
 
 def test_empty_outputs_are_skipped_but_never_leave_old_rows(spark, output):
     def run(text):
-        run_extraction(table(spark, "sheet_downloads", [(1, "Ash", MONDAY, 200, text)]), output, AS_OF)
+        run_extraction(
+            table(spark, "sheet_downloads", [(1, "Ash", MONDAY, 200, text)]), output, AS_OF
+        )
 
     run(sample_sheet.TEXT.replace("3 WK AVG", ""))
     assert not output.has("three_week_avg") and len(exported(output, "fuel_loads")) == 3
@@ -105,6 +109,7 @@ def test_monthly_export_warns_and_previews(cells, output, caplog):
         "2025-09-30,Oak Mart,87,Ash,5700.0,7100.0",
     ]
     assert "1 sites have no tank_ullage section: Ash / Elm Stop" in caplog.text
+    assert exported(output, "ullages_2025_09_skipped_sites") == ["City,Site", "Ash,Elm Stop"]
     assert "2 records, starting with" in caplog.text
 
 

@@ -13,7 +13,9 @@ from tests.support import assert_rows, table
 
 def test_text_files_round_trip_and_outdated_ones_are_emptied(spark, output):
     def write(files, **options):
-        return write_text_files(table(spark, "script_files", files.items()), output.path("tree"), **options)
+        return write_text_files(
+            table(spark, "script_files", files.items()), output.path("tree"), **options
+        )
 
     def assert_stored(files):
         found = read_text_files(spark, output.root, "tree", "*.sql").where("file_text <> ''")
@@ -38,14 +40,33 @@ def test_names_from_the_data_cannot_leave_their_folder(spark):
     found = [row[0] for row in parts.select(path_part("name")).collect()]
 
     assert len(set(found)) == len(found) and found.pop() == "Größe 1.sql"
-    assert all(part[0].isalnum() and part.isascii() and "/" not in part and len(part) < 100 for part in found)
+    assert all(
+        part[0].isalnum() and part.isascii() and "/" not in part and len(part) < 100
+        for part in found
+    )
 
 
 def test_saved_tables_can_be_registered_in_the_catalog(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path), database="default")
     for rows in (3, 2):
         output.save("numbers", spark.range(rows))
-    assert spark.table("default.numbers").count() == output.read("numbers", "id bigint").count() == 2
+    assert spark.table("default.numbers").count() == output.read(
+        "numbers", "id bigint"
+    ).count() == 2
+
+
+def test_only_earlier_outputs_are_replaced(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path))
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "mine.txt").write_text("by hand")
+    (tmp_path / "table.parquet").write_text("by hand")
+
+    for name in ("notes", "table.parquet"):
+        with pytest.raises(FileExistsError):
+            output.export_csv(name, spark.range(1))
+    with pytest.raises(ValueError):
+        output.save("..", spark.range(1))
+    assert (tmp_path / "notes" / "mine.txt").exists()
 
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
