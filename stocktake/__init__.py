@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few functions that run inside tasks travel with them, so executors need no copy of the package.
+# The few functions that run inside tasks travel with them, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,6 +11,7 @@ staging table's columns are not known, which is why a changed column moves to th
 
 from collections.abc import Callable
 from functools import reduce
+from inspect import signature
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,6 +52,7 @@ WORDS = {
 }
 SOURCES = r"(?:Sql|Oracle|PostgreSQL|MySQL)\.Databases?|Csv\.Document|Excel\.Workbook|OData\.Feed"
 
+# A string; anything in brackets of any kind; the text up to a comma outside these.
 _MAX_NESTING = 8
 _STRING = r'"(?:[^"]++|"")*+"'
 _GROUP = reduce(
@@ -71,6 +73,7 @@ def _join(*parts: Column | str) -> Column:
 
 
 def _whole(text: Column, pattern: str) -> Column:
+    """Group 1 of the pattern, if that matches all of the text."""
     return first_match(text, rf"(?sU)\A\s*+{pattern}\s*+\z")
 
 
@@ -112,11 +115,16 @@ def _column(literal: Column) -> Column:
     return _quoted(_text(literal))
 
 
+def _columns(literals: Column) -> Column:
+    return _each(_list(literals), _column)
+
+
 def _name(name: Column) -> Column:
     return _quoted(F.coalesce(_text(name), name))
 
 
 def _word(word: Column) -> Column:
+    """Translate a string, a field, a number or one of `WORDS`."""
     return F.coalesce(
         _join("'", F.regexp_replace(_text(word), r"['\\]", r"\\$0"), "'"),
         _name(F.when(word.startswith("["), _whole(word, r"\[(.+)\]"))),
@@ -125,105 +133,111 @@ def _word(word: Column) -> Column:
     )
 
 
-def _formula(text: Column) -> Column:
-    return _each(F.regexp_extract_all(text, F.lit(_WORD), 0), _word, " ")
-
-
 def _row_formula(text: Column) -> Column:
-    return _formula(_whole(text, r"each\b(.*)"))
+    """Translate `each <formula>` word by word."""
+    return _each(F.regexp_extract_all(_whole(text, r"each\b(.*)"), F.lit(_WORD), 0), _word, " ")
 
 
-def _pairs(text: Column) -> Column:
-    """A list of lists that each start with a column; of several for one column the last counts."""
-    return bind(
-        F.transform(_list(text), lambda item: _list(item)),
-        lambda pairs: F.filter(
-            pairs,
-            lambda pair, at: ~F.exists(
-                F.slice(pairs, at + 2, F.size(pairs)),
-                lambda later: F.get(later, 0).eqNullSafe(F.get(pair, 0)),
-            ),
-        ),
-    )
+def _select(source: Column, *columns: Column | str) -> Column:
+    return _join("SELECT ", *columns, " FROM ", source)
+
 
+def _changing(source: Column, changes: Column, render: Callable[..., Column]) -> Column:
+    """Replace columns as a list of {column, setting} says; of several for one, the last counts."""
 
-def _step_rules(source: Column, arguments: Column) -> dict[str, tuple[int, Column]]:
-    """Per table function: the most arguments that its rule covers, and its SELECT."""
-    second, third, fourth, fifth = (F.get(arguments, at) for at in range(1, 5))
-    named = _each(_list(second), _column)
+    def select(pairs: Column) -> Column:
+        columns = F.transform(pairs, lambda pair: _column(F.get(pair, 0)))
+        settings = F.transform(pairs, lambda pair: F.get(pair, 1))
 
-    def select(*columns: Column | str) -> Column:
-        return _join("SELECT ", *columns, " FROM ", source)
+        def changed(column: Column) -> Column:
+            return render(
+                column, F.get(settings, F.array_position(columns, column).cast("int") - 1)
+            )
 
-    def changing(render: Callable[[Column, Column], Column]) -> Column:
-        return bind(
-            _pairs(second),
-            lambda pairs: select(
-                "* EXCEPT (",
-                _each(pairs, lambda pair: _column(F.get(pair, 0))),
-                "), ",
-                _each(pairs, lambda pair: render(_column(F.get(pair, 0)), F.get(pair, 1))),
-            ),
+        names = F.array_distinct(F.reverse(columns))
+        return _select(
+            source, "* EXCEPT (", F.array_join(names, ", "), "), ", _each(names, changed)
         )
 
+    return bind(F.reverse(F.transform(_list(changes), _list)), select)
+
+
+def _select_columns(source: Column, columns: Column) -> Column:
+    return _select(source, _columns(columns))
+
+
+def _remove_columns(source: Column, columns: Column) -> Column:
+    return _select(source, "* EXCEPT (", _columns(columns), ")")
+
+
+def _select_rows(source: Column, condition: Column) -> Column:
+    return _join(_select(source, "*"), " WHERE ", _row_formula(condition))
+
+
+def _add_column(source: Column, name: Column, formula: Column, _stated_type: Column) -> Column:
+    return _select(source, "*, ", _row_formula(formula), " AS ", _column(name))
+
+
+def _rename_columns(source: Column, names: Column) -> Column:
+    return _changing(source, names, lambda old, new: _join(old, " AS ", _column(new)))
+
+
+def _convert_columns(source: Column, types: Column) -> Column:
+    def converted(column: Column, m_type: Column) -> Column:
+        return _join("try_cast(", column, " AS ", _lookup(TYPES, m_type), ") AS ", column)
+
+    return _changing(source, types, converted)
+
+
+def _replace_value(
+    source: Column, old: Column, new: Column, how: Column, columns: Column
+) -> Column:
     def replaced(literal: Column) -> Column:
-        column, old, new = _column(literal), _word(second), _word(third)
-        value = F.when(
-            fourth == "Replacer.ReplaceText", _join("replace(", column, ", ", old, ", ", new, ")")
-        )
-        value = value.when(
-            fourth == "Replacer.ReplaceValue",
-            _join("if(", column, " <=> ", old, ", ", new, ", ", column, ")")
-        )
-        return _join(value, " AS ", column)
+        column, before, after = _column(literal), _word(old), _word(new)
+        in_text = _join("replace(", column, ", ", before, ", ", after, ")")
+        as_whole = _join("if(", column, " <=> ", before, ", ", after, ", ", column, ")")
+        value = F.when(how == "Replacer.ReplaceText", in_text)
+        return _join(value.when(how == "Replacer.ReplaceValue", as_whole), " AS ", column)
 
-    def aggregation(item: Column) -> Column:
-        return bind(
-            _list(item),
-            lambda pair: _join(_row_formula(F.get(pair, 1)), " AS ", _column(F.get(pair, 0))),
-        )
+    return _select(source, "* EXCEPT (", _columns(columns), "), ", _each(_list(columns), replaced))
 
-    numbered = select("*, row_number() OVER (PARTITION BY ", named, " ORDER BY struct(*)) AS _copy")
-    return {
-        "SelectColumns": (2, select(named)),
-        "RemoveColumns": (2, select("* EXCEPT (", named, ")")),
-        "SelectRows": (2, _join(select("*"), " WHERE ", _row_formula(second))),
-        "AddColumn": (4, select("*, ", _row_formula(third), " AS ", _column(second))),
-        "RenameColumns": (2, changing(lambda old, new: _join(old, " AS ", _column(new)))),
-        "TransformColumnTypes": (
-            2,
-            changing(
-                lambda name, to: _join("try_cast(", name, " AS ", _lookup(TYPES, to), ") AS ", name)
-            ),
-        ),
-        "ReplaceValue": (
-            5,
-            select(
-                "* EXCEPT (", _each(_list(fifth), _column), "), ", _each(_list(fifth), replaced)
-            ),
-        ),
-        "Distinct": (
-            2,
-            F.when(second.isNull(), select("DISTINCT *")).otherwise(
-                _join("SELECT * EXCEPT (_copy) FROM (", numbered, ") WHERE _copy = 1")
-            ),
-        ),
-        "Group": (
-            3,
-            _join(select(named, ", ", _each(_list(third), aggregation)), " GROUP BY ", named),
-        ),
-    }
+
+def _distinct(source: Column, keys: Column) -> Column:
+    copy = _join("row_number() OVER (PARTITION BY ", _columns(keys), " ORDER BY struct(*))")
+    numbered = _select(source, "*, ", copy, " AS _copy")
+    by_keys = _join("SELECT * EXCEPT (_copy) FROM (", numbered, ") WHERE _copy = 1")
+    return F.when(keys.isNull(), _select(source, "DISTINCT *")).otherwise(by_keys)
+
+
+def _group(source: Column, keys: Column, aggregates: Column) -> Column:
+    def aggregate(pair: Column) -> Column:
+        return _join(_row_formula(F.get(pair, 1)), " AS ", _column(F.get(pair, 0)))
+
+    values = _each(F.transform(_list(aggregates), _list), aggregate)
+    return _join(_select(source, _columns(keys), ", ", values), " GROUP BY ", _columns(keys))
+
+
+# The rule for each `Table.` function. A call with more arguments than its rule takes has none.
+RULES = {
+    "SelectColumns": _select_columns,
+    "RemoveColumns": _remove_columns,
+    "SelectRows": _select_rows,
+    "AddColumn": _add_column,
+    "RenameColumns": _rename_columns,
+    "TransformColumnTypes": _convert_columns,
+    "ReplaceValue": _replace_value,
+    "Distinct": _distinct,
+    "Group": _group,
+}
 
 
 def _table_step(function: Column, arguments: Column) -> Column:
-    source = _name(_whole(F.get(arguments, 0), f"({_NAME})"))
-    rules = _step_rules(source, arguments).items()
-    return F.coalesce(
-        *[
-            F.when((function == name) & (F.size(arguments) <= most), sql)
-            for name, (most, sql) in rules
-        ]
-    )
+    source, cases = _name(_whole(F.get(arguments, 0), f"({_NAME})")), []
+    for name, rule in RULES.items():
+        taken = len(signature(rule).parameters)
+        sql = rule(source, *[F.get(arguments, place) for place in range(1, taken)])
+        cases.append(F.when((function == name) & (F.size(arguments) <= taken), sql))
+    return F.coalesce(*cases)
 
 
 def _step(step: Column, staging_table: Column) -> Column:

@@ -15,7 +15,7 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Join many facts to a much smaller lookup (inner or left) without piling up a hot key.
+    """Join many facts to a much smaller lookup (inner, left or semi), splitting hot keys.
 
     The facts of each key are dealt into `SALTS` shares by the `spread_by` columns, and each share
     meets its own copy of the lookup. The salt also gives both sides a shuffle of their own. That
@@ -23,7 +23,9 @@ def salted_join(
     aggregate on the join key.
     """
     shares = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    # Unlike `explode`, `unpivot` counts towards the size by which Spark decides on a broadcast.
+    salts = [F.expr(f"{salt} AS salt_{salt}") for salt in range(SALTS)]
+    copies = lookup.unpivot(lookup.columns, salts, "_name", "_salt").drop("_name")
     return shares.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -17,6 +17,9 @@ FIELD_TYPES = ("Column", "Calc Column", "Measure")
 CONTEXT = ["dataset_id", "dataset_name", "workspace_id", "workspace_name"]
 FIELD_TYPE = "if(is_measure, 'Measure', 'Column')"
 
+# The columns that tell the rows of one dataset apart, by which a large dataset is spread.
+_ROW_NAMES = ("table_name", "field_name", "full_name", "full_object_name", "relationship_id")
+
 
 def scanned_workspaces(workspaces: DataFrame) -> DataFrame:
     """The id and name of the workspaces that the analysis covers."""
@@ -26,7 +29,8 @@ def scanned_workspaces(workspaces: DataFrame) -> DataFrame:
 
 def scanned(items: DataFrame, workspaces: DataFrame) -> DataFrame:
     """Keep the datasets or reports of scanned workspaces, adding `workspace_name`."""
-    return items.join(scanned_workspaces(workspaces), "workspace_id")
+    item_id = "report_id" if "report_id" in items.columns else "dataset_id"
+    return salted_join(items, scanned_workspaces(workspaces), ["workspace_id"], [item_id])
 
 
 def analysed_reports(reports: DataFrame, workspaces: DataFrame) -> DataFrame:
@@ -34,14 +38,21 @@ def analysed_reports(reports: DataFrame, workspaces: DataFrame) -> DataFrame:
     return scanned(reports.where(f"report_type = '{ANALYSED_REPORT_TYPE}'"), workspaces)
 
 
+def _join_datasets(listing: DataFrame, datasets: DataFrame, how: str) -> DataFrame:
+    spread_by = [name for name in _ROW_NAMES if name in listing.columns]
+    if not spread_by:
+        return listing.join(datasets, "dataset_id", how)
+    return salted_join(listing, datasets, ["dataset_id"], spread_by, how)
+
+
 def within(listing: DataFrame, datasets: DataFrame) -> DataFrame:
     """Keep the rows of a listing that belong to the given datasets."""
-    return listing.join(datasets, "dataset_id", "left_semi")
+    return _join_datasets(listing, datasets.select("dataset_id"), "left_semi")
 
 
 def with_context(listing: DataFrame, datasets: DataFrame) -> DataFrame:
     """Like `within`, adding the dataset's name and workspace."""
-    return listing.join(datasets.select(*CONTEXT), "dataset_id")
+    return _join_datasets(listing, datasets.select(*CONTEXT), "inner")
 
 
 def with_end_names(relationships: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ ENDPOINTS = {
 
 SOURCE = ["datasource_type", "server_name", "source_name"]
 
+_MEMBERS = "map<string, string>"
+
 # An element that is no object, or lacks the details that its type needs, ends the list.
 _IS_BROKEN = f"""
     source IS NULL OR coalesce(
@@ -58,20 +60,20 @@ def normalize(datasets: DataFrame) -> DataFrame:
     as_list = F.when(text.rlike(r"\A\s*\["), text).otherwise(F.format_string("[%s]", text))
     # Read as variants, the elements keep their JSON type; as text, an object could be a string.
     elements = F.when(is_json(text), decode_json(as_list, "array<variant>"))
-    members = """transform(elements, element -> from_json(to_json(element), 'map<string, string>'))"""
-    first_broken = f"array_position(transform(sources, source -> {_IS_BROKEN}), true)"
+    as_maps = F.transform("elements", lambda one: decode_json(F.to_json(one), _MEMBERS))
+    broken = f"array_append(transform(sources, source -> {_IS_BROKEN}), true)"
+    intact = f"slice(sources, 1, int(array_position({broken}, true)) - 1)"
     return (
         with_costly_column(datasets, "elements", elements)
-        .withColumn("sources", F.expr(members))
+        .withColumn("sources", as_maps)
         .selectExpr(
             *CONTEXT,
             "datasource_json <> '' AND sources IS NULL AS is_invalid",
             "sources IS NULL AS has_no_list",
-            f"""posexplode_outer(slice(sources, 1, coalesce(int(nullif({first_broken}, 0)) - 1,
-                                                           size(sources)))) AS (position, source)""",
+            f"posexplode_outer({intact}) AS (position, source)",
         )
         .where("has_no_list OR position IS NOT NULL")
-        .withColumn("details", decode_json("source.connectionDetails", "map<string, string>"))
+        .withColumn("details", decode_json("source.connectionDetails", _MEMBERS))
         .selectExpr(
             "dataset_id",
             "coalesce(position, 0) AS source_no",
@@ -102,7 +104,8 @@ def type_counts(sources: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("types"))
         .agg(F.collect_list(F.struct("sources", "types")))
     )
-    ahead = "aggregate(histogram, 0L, (sum, bar) -> sum + if(bar.sources > source_count, bar.types, 0))"
+    greater = "filter(histogram, bar -> bar.sources > source_count).types"
+    ahead = f"aggregate({greater}, 0L, (sum, types) -> sum + types)"
     return (
         counts.withColumn("histogram", histogram.scalar())
         .selectExpr(*counts.columns, f"int(1 + {ahead}) AS frequency_rank")

@@ -82,7 +82,10 @@ def similar_pairs(fields: DataFrame, threshold: float = 0.8) -> DataFrame:
         f"shared_fields * {ratio.denominator} >= all_fields * {ratio.numerator}"
     )
     identical = originals.where("copies > 1").selectExpr(
-        "dataset_id AS a", "dataset_id AS b", "field_count AS shared_fields", "field_count AS all_fields"
+        "dataset_id AS a",
+        "dataset_id AS b",
+        "field_count AS shared_fields",
+        "field_count AS all_fields",
     )
     return _spread_to_copies(alike.unionByName(identical), members)
 
@@ -112,7 +115,11 @@ def _rarest_fields(sets: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _candidates(rarest: DataFrame, ratio: Fraction) -> DataFrame:
-    """Pairs that meet in a rare field with enough fields left, on both sides, to be similar."""
+    """Pairs that meet in a rare field with enough fields left, on both sides, to be similar.
+
+    The smaller set `a` has to pass this test even against one of its own size (Xiao et al., 2008).
+    That is checked before the join, so datasets that merely share a template are never paired up.
+    """
     blocks = f"ceil(holders / {BLOCK_MEMBERS})"
 
     def side(name: str, block: str) -> DataFrame:
@@ -124,11 +131,15 @@ def _candidates(rarest: DataFrame, ratio: Fraction) -> DataFrame:
             f"from_here_on AS left_{name}",
         )
 
+    def suffices(overlap: str, sizes: str) -> str:
+        return f"{overlap} * {ratio.numerator + ratio.denominator} >= ({sizes}) * {ratio.numerator}"
+
     return (
         side("a", f"pmod(hash(dataset_id), {blocks})")
+        .where(suffices("left_a", "size_a + size_a"))
         .join(side("b", f"explode(sequence(0, {blocks} - 1))"), [*FIELD, "block"])
-        .where(f"""a < b AND least(left_a, left_b) * {ratio.numerator + ratio.denominator}
-                             >= (size_a + size_b) * {ratio.numerator}""")
+        .where("size_a < size_b OR (size_a = size_b AND a < b)")
+        .where(suffices("least(left_a, left_b)", "size_a + size_b"))
         .selectExpr("a", "b", "size_a + size_b AS both_sizes")
         .distinct()
     )

@@ -4,14 +4,13 @@ Rows marked `is_holdout` are scored but never trained on, so they show how well
 datasets that it has not seen. Training reads its input repeatedly: pass a stored table.
 """
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.operators.estate import scores
-
 # Sets aside about a quarter of the datasets, with all their fields.
 HOLDOUT = "right(dataset_id, 1) IN ('0', '1', '2', '3')"
 
@@ -54,24 +53,20 @@ _DATASET_INPUTS = [
 ]
 
 
-def _linear_term(
-    estimator: LogisticRegression | LinearRegression, rows: DataFrame, inputs: list[str], label: str
+def _fit_linear(
+    estimator: Estimator, rows: DataFrame, inputs: list[str], label: str
 ) -> Column | None:
-    """Fit on the training rows; return the model as an expression, or None if labels do not vary."""
-    values = {f"x{i}": f"coalesce(double({sql}), 0)" for i, sql in enumerate(inputs)}
+    """Fit on the training rows and return the linear term; None if their labels do not vary."""
+    values = {f"x{place}": f"coalesce(double({sql}), 0)" for place, sql in enumerate(inputs)}
     training = rows.where("NOT is_holdout").selectExpr(
         f"double({label}) AS label", *[f"{sql} AS {name}" for name, sql in values.items()]
     )
     if not training.selectExpr("min(label) < max(label)").first()[0]:
         return None
-    model = estimator.fit(
-        VectorAssembler(inputCols=list(values), outputCol="features").transform(training)
-    )
-    terms = [
-        f"{weight:.17e} * {sql}"
-        for weight, sql in zip(model.coefficients.toArray(), values.values())
-    ]
-    return F.expr(" + ".join([f"{model.intercept:.17e}", *terms]))
+    assembler = VectorAssembler(inputCols=list(values), outputCol="features")
+    model = estimator.fit(assembler.transform(training))
+    weighted = zip([model.intercept, *model.coefficients.toArray()], ["1", *values.values()])
+    return F.expr(" + ".join(f"{weight:.17e} * {sql}" for weight, sql in weighted))
 
 
 def _training_mean(rows: DataFrame, label: str, default: float) -> Column:
@@ -83,100 +78,16 @@ def predict_unused_fields(features: DataFrame, holdout: str = HOLDOUT) -> DataFr
     """The probability that each column and measure is unused, by logistic regression."""
     rows = features.selectExpr("*", f"{holdout} AS is_holdout", "NOT is_used AS is_unused")
     estimator = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-5)
-    odds = _linear_term(estimator, rows, _FIELD_INPUTS, "is_unused")
+    odds = _fit_linear(estimator, rows, _FIELD_INPUTS, "is_unused")
     chance = _training_mean(rows, "is_unused", 0.5) if odds is None else 1 / (1 + F.exp(-odds))
-    return rows.select(
-        "dataset_id",
-        "table_name",
-        "object_name",
-        "is_holdout",
-        "is_unused",
-        chance.alias("p_unused")
-    )
+    field = ["dataset_id", "table_name", "object_name"]
+    return rows.select(*field, "is_holdout", "is_unused", chance.alias("p_unused"))
 
 
 def predict_scores(context: DataFrame, holdout: str = HOLDOUT) -> DataFrame:
     """Estimate each dataset's optimization score from plain counts, by ridge regression."""
     rows, label = context.selectExpr("*", f"{holdout} AS is_holdout"), "optimization_score"
-    score = _linear_term(
-        LinearRegression(regParam=0.1, solver="normal"), rows, _DATASET_INPUTS, label
-    )
+    estimator = LinearRegression(regParam=0.1, solver="normal")
+    score = _fit_linear(estimator, rows, _DATASET_INPUTS, label)
     score = _training_mean(rows, label, 50.0) if score is None else score
     return rows.select("dataset_id", "is_holdout", label, score.alias("predicted_score"))
-
-
-# Per action: the objects that it concerns, out of how many, and the points at stake.
-_ACTIONS = {
-    "connect_isolated_tables": (
-        "greatest(isolated_tables, 0)",
-        "total_tables",
-        scores.CONNECTED_TABLE_POINTS + scores.NOT_ISOLATED_POINTS,
-    ),
-    "remove_unused_columns": ("unused_columns", "total_columns", scores.USED_COLUMN_POINTS),
-    "remove_unused_tables": ("unused_tables", "total_tables", scores.USED_TABLE_POINTS),
-    "remove_unused_measures": ("unused_measures", "total_measures", 0),
-}
-
-
-def improvement_advice(context: DataFrame, features: DataFrame) -> DataFrame:
-    """Rank, for each dataset, the changes that would raise its score most.
-
-    No real model is flawless, so what can be attained is learned from the estate: `peer_share` is
-    the share of flawed objects that the best quarter of datasets of similar size stay within.
-    `expected_gain` is the points won by getting there, `full_gain` those for fixing everything.
-    `start_with_table` is the table with the most fields that the action concerns.
-    """
-    cases = ", ".join(
-        f"'{action}', {', '.join(map(str, rule))}" for action, rule in _ACTIONS.items()
-    )
-    flaws = (
-        context.selectExpr(
-            "dataset_id",
-            "optimization_score",
-            "int(log2(1 + total_columns + total_measures)) AS size_class",
-            f"stack({len(_ACTIONS)}, {cases}) AS (action, affected_objects, objects, points)",
-        )
-        .where("objects > 0")
-        .withColumn("share", F.expr("affected_objects / objects"))
-    )
-    # At most 64 size classes times four actions, whatever the size of the estate.
-    peers = flaws.groupBy("size_class", "action").agg(
-        F.percentile_approx("share", 0.25).alias("peer_share")
-    )
-    best_first = Window.partitionBy("dataset_id").orderBy(
-        F.desc("expected_gain"), F.desc("full_gain"), "action"
-    )
-    return (
-        flaws.where("affected_objects > 0")
-        .join(F.broadcast(peers), ["size_class", "action"])
-        .join(_worst_tables(features), ["dataset_id", "action"], "left")
-        .withColumn("expected_gain", F.expr("points * greatest(share - peer_share, 0)"))
-        .withColumn("full_gain", F.expr("points * share"))
-        .select(
-            "dataset_id",
-            F.row_number().over(best_first).alias("advice_rank"),
-            "action",
-            "affected_objects",
-            "share",
-            "peer_share",
-            "expected_gain",
-            "full_gain",
-            "start_with_table",
-            "optimization_score",
-        )
-    )
-
-
-def _worst_tables(features: DataFrame) -> DataFrame:
-    tables = features.groupBy("dataset_id", "table_name").agg(
-        F.expr("count_if(table_is_isolated) AS connect_isolated_tables"),
-        F.expr("count_if(NOT is_used AND object_type <> 'measure') AS remove_unused_columns"),
-        F.expr("if(bool_or(is_used), 0, count(*)) AS remove_unused_tables"),
-        F.expr("count_if(NOT is_used AND object_type = 'measure') AS remove_unused_measures"),
-    )
-    return (
-        tables.unpivot(["dataset_id", "table_name"], list(_ACTIONS), "action", "fields")
-        .where("fields > 0")
-        .groupBy("dataset_id", "action")
-        .agg(F.expr("min(struct(-fields, table_name)).table_name AS start_with_table"))
-    )

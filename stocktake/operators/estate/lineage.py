@@ -69,12 +69,11 @@ def change_impact(
             F.count("*").alias("report_count"), F.count_if("is_direct").alias("direct_report_count")
         )
     )
+    formulas = dependants.groupBy(*column).agg(F.count("*").alias("dependant_count"))
     counts = ["dependant_count", "report_count", "direct_report_count"]
     return (
         _field_nodes(columns, "start")
-        .join(
-            dependants.groupBy(*column).agg(F.count("*").alias("dependant_count")), column, "left"
-        )
+        .join(formulas, column, "left")
         .join(reports, column, "left")
         .selectExpr("graph AS dataset_id", "table_name", "field_name", *counts)
         .fillna(0, counts)

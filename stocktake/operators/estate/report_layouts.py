@@ -24,8 +24,8 @@ _VISUAL = """
     prototypeQuery map<string, string>, objects string"""
 _FROM = "array<struct<Entity: string>>"
 _FILTER_HEADS = "array<struct<name: string, expression: string, filter: string>>"
-_COLUMN = """
-    struct<Column: struct<Expression: struct<SourceRef: struct<Entity: string>>, Property: string>>"""
+_SOURCE = "struct<SourceRef: struct<Entity: string>>"
+_COLUMN = f"struct<Column: struct<Expression: {_SOURCE}, Property: string>>"
 _FILTERS = f"""
     array<struct<
         expression: {_COLUMN},
@@ -52,11 +52,10 @@ def _is_broken(container: Column) -> Column:
 
 def _decode_container(container: Column) -> Column:
     def with_config(config: Column) -> Column:
-        visual, default_name = config["singleVisual"], F.lit("Visual_")
-        return container.withField(
-            "visual_name",
-            F.coalesce(config["name"], F.concat(default_name, container["visual_no"]))
-        ).withField("visual", F.when(is_filled_object(visual), decode_json(visual, _VISUAL)))
+        name = F.coalesce(config["name"], F.concat(F.lit("Visual_"), container["visual_no"]))
+        text = config["singleVisual"]
+        visual = F.when(is_filled_object(text), decode_json(text, _VISUAL))
+        return container.withField("visual_name", name).withField("visual", visual)
 
     return bind(decode_json(container["config"], _CONFIG), with_config)
 
@@ -136,7 +135,7 @@ def _resolve(mention: Column) -> Column:
 
 def fields_in_visuals() -> Column:
     """The fields in the queries and formatting rules of a report's visuals, with repeats."""
-    documents = F.expr(r"""
+    documents = F.expr("""
         flatten(transform(containers.visual, visual -> array(
             visual.prototypeQuery['Select'], visual.objects)))""")
     fields = F.transform(field_mentions(documents), _resolve)

@@ -24,22 +24,21 @@ def _rounded(numerator: str, denominator: str, digits: int) -> str:
 
 
 def _scores() -> list[str]:
-    tables, columns = (
-        f"cast(greatest(total_{kind}, 1) AS decimal(14, 0))" for kind in ("tables", "columns")
-    )
+    """The four scores. The last adds its shares over a common denominator, so as to stay exact."""
+    tables = "cast(greatest(total_tables, 1) AS decimal(14, 0))"
+    columns = "cast(greatest(total_columns, 1) AS decimal(14, 0))"
+    connected = "if(total_tables = 0, 0, connected_tables)"
     used_columns = f"({columns} - unused_columns)"
-    table_points = f"""
-        ({CONNECTED_TABLE_POINTS + NOT_ISOLATED_POINTS} * connected_tables
-         - if(total_tables = 0, {CONNECTED_TABLE_POINTS} * connected_tables, 0)
-         + {USED_TABLE_POINTS} * ({tables} - unused_tables))"""
-    points = f"{table_points} * {columns} + {USED_COLUMN_POINTS} * {used_columns} * {tables}"
-    complexity = _rounded(
-        "total_relationships + total_measures", f"{FULL_COMPLEXITY} * {tables}", 3
-    )
+    points = f"""
+        ({CONNECTED_TABLE_POINTS} * {connected}
+         + {NOT_ISOLATED_POINTS} * connected_tables
+         + {USED_TABLE_POINTS} * ({tables} - unused_tables)) * {columns}
+        + {USED_COLUMN_POINTS} * {used_columns} * {tables}"""
+    logic, most_logic = "total_relationships + total_measures", f"{FULL_COMPLEXITY} * {tables}"
     return [
-        f"if(total_tables = 0, 0, {_rounded('connected_tables', tables, 3)}) AS relationship_health",
+        f"{_rounded(connected, tables, 3)} AS relationship_health",
         f"{_rounded(used_columns, columns, 3)} AS usage_efficiency",
-        f"least({complexity}, 1) AS model_complexity",
+        f"least({_rounded(logic, most_logic, 3)}, 1) AS model_complexity",
         f"{_rounded(points, f'{tables} * {columns}', 2)} AS optimization_score",
     ]
 
@@ -90,6 +89,18 @@ def dataset_context(
     )
 
 
+def object_totals(context: DataFrame) -> DataFrame:
+    """How many tables, columns and measures there are in all, used and unused: (metric, total)."""
+    sums = []
+    for kind in _KINDS.values():
+        sums += [
+            f"sum(total_{kind}) AS {kind}",
+            f"sum(total_{kind} - unused_{kind}) AS used_{kind}",
+            f"sum(unused_{kind}) AS unused_{kind}",
+        ]
+    return context.selectExpr(*sums).fillna(0).unpivot([], None, "metric", "total")
+
+
 def weakest_datasets(context: DataFrame, per_workspace: int = 3) -> DataFrame:
     """The datasets with the lowest scores in each workspace, next to the workspace's mean.
 

@@ -108,8 +108,8 @@ def _not_into(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _entries(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    leaving = edges.join(nodes.withColumnRenamed("node", "source"), "source", "left_semi")
-    return marks(leaving, "graph", "source").distinct()
+    sources = marks(edges, "graph", "source").distinct()
+    return sources.join(nodes.withColumnRenamed("node", "target"), "target", "left_semi")
 
 
 def _follow_within_blocks(edges: DataFrame, entries: DataFrame) -> DataFrame:

@@ -53,10 +53,10 @@ def _search(links: DataFrame, frontier: DataFrame) -> DataFrame:
     reached = frontier.withColumn("hops", F.lit(0))
     for hops in count(1):
         ahead = frontier.join(edges, _NODE).withColumn("node", F.col("target")).select(*state)
-        # Most searches end early, and what they found need not be shuffled again.
-        known = (
-            reached.join(frontier, ["graph", "start"], "left_semi") if "start" in state else reached
-        )
+        known = reached
+        if "start" in state:
+            # Most searches end early, and what they found need not be shuffled again.
+            known = reached.join(frontier, ["graph", "start"], "left_semi")
         frontier = materialize(ahead.distinct().join(known, state, "left_anti"))
         if frontier.isEmpty():
             return reached
@@ -88,7 +88,9 @@ def islands(links: DataFrame) -> DataFrame:
             .agg(F.min("best")["node"].alias("leader"))
         )
         labelled = materialize(_to_leader(labelled, "label", leaders))
-        contracted = _to_leader(_to_leader(edges, "source", leaders), "target", leaders)
+        contracted = _to_leader(_to_leader(edges, "source", leaders), "target", leaders).selectExpr(
+            "graph", "least(source, target) AS source", "greatest(source, target) AS target"
+        )
         edges = materialize(contracted.where("source <> target").distinct())
 
 
@@ -152,12 +154,13 @@ def cycles(links: DataFrame) -> DataFrame:
             return groups.unionByName(_named_groups(loops.join(groups, _NODE, "left_anti")))
         colours = materialize(_best_tickets(edges, step))
         settled = extended(settled, colours.where("label = back").drop("back"), step)
-        unsettled = colours.where("label <> back")
+        sources, targets = (
+            colours.where("label <> back").withColumnRenamed("node", end)
+            for end in ("source", "target")
+        )
         edges = materialize(
-            edges.join(unsettled.withColumnRenamed("node", "source"), ["graph", "source"])
-            .join(
-                unsettled.withColumnRenamed("node", "target"), ["graph", "target", "label", "back"]
-            )
+            edges.join(sources, ["graph", "source"])
+            .join(targets, ["graph", "target", "label", "back"])
             .select("graph", "source", "target")
         )
 

@@ -22,6 +22,18 @@ Describer = Callable[[DataFrame], DataFrame]
 
 _REQUEST = "Describe this part of a data warehouse for its users, in one plain sentence. "
 
+# What the catalog knows about a table, followed by the same for each of its columns.
+_FACTS = """
+    array_prepend(
+        transform(columns, one -> concat(
+            'Column ', one.column_name, ' of table ', table_name,
+            ' holds ', coalesce(nullif(one.data_type, ''), 'untyped'), ' values',
+            if(one.is_foreign_key,
+               concat(' that refer to ', one.referenced_column, ' in ', one.referenced_table), ''),
+            '.')),
+        concat('Table ', table_name, ' keeps ', size(columns), ' of its ', table_column_count,
+               ' columns. Its fields are mentioned ', dependencies, ' times in the model.'))"""
+
 
 def _definitions() -> Column:
     defined = F.transform(
@@ -104,30 +116,18 @@ def ask_model(connect: Callable[[], Client], connections: int = 4, pause: float
 def documented_statements(tables: DataFrame, describe: Describer = restate_facts) -> DataFrame:
     """The same statements, with a comment that describes the table and one above each column."""
     migrated = _migrated(tables)
-    facts = """
-        array_prepend(
-            transform(columns, one -> concat(
-                'Column ', one.column_name, ' of table ', table_name, ' holds ',
-                coalesce(nullif(one.data_type, ''), 'untyped'), ' values',
-                coalesce(' that refer to ' || one.referenced_column || ' in ' || one.referenced_table, ''),
-                '.')),
-            concat('Table ', table_name, ' keeps ', size(columns), ' of its ', table_column_count,
-                   ' columns, and its fields are mentioned ', dependencies, ' times in the model.'))"""
-    subjects = migrated.selectExpr(*TABLE, f"posexplode({facts}) AS (position, facts)")
+    subjects = migrated.selectExpr(*TABLE, f"posexplode({_FACTS}) AS (position, facts)")
     # Without this punctuation, no comment can be taken for part of a statement or for its end.
     comment = strip(F.translate(one_line("description"), ";()[]", ","))
     comments = (
         describe(subjects)
+        .withColumn("comment", comment)
         .groupBy(*TABLE)
-        .agg(
-            F.sort_array(
-                F.collect_list(F.struct("position", comment.alias("text")))
-            )["text"].alias("texts")
-        )
+        .agg(F.expr("sort_array(collect_list(struct(position, comment))).comment AS comments"))
         .selectExpr(
             *TABLE,
-            "texts[0] AS table_description",
-            "slice(texts, 2, size(texts)) AS column_descriptions",
+            "comments[0] AS table_description",
+            "slice(comments, 2, size(comments)) AS column_descriptions",
         )
     )
     lines = F.expr(r"""zip_with(column_descriptions, column_definitions,

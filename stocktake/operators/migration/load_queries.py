@@ -137,13 +137,11 @@ def script_files(translations: DataFrame, generated_at: Column) -> DataFrame:
     )
     name = ["dataset_id", "file_name"]
     contested = files.groupBy(*name).count().where("count > 1")
-    unique_name = F.expr("""
-        if(count IS NULL, file_name,
-           concat(left(file_name, length(file_name) - 4), '.', left(sha2(body, 256), 16), '.sql'))""")
-    stamp = F.date_format(generated_at, "yyyy-MM-dd HH:mm:ss")
+    digest = "concat('.', left(sha2(body, 256), 16), '.sql')"
+    unique_name = F.expr(f"if(count IS NULL, file_name, replace(file_name, '.sql', {digest}))")
+    path = F.concat_ws("/", path_part("dataset_id"), F.lit("m_to_sql"), path_part(unique_name))
+    stamp = F.date_format(generated_at, "yyyy-MM-dd HH:mm:ssXXX")
     return salted_join(files, contested, name, spread_by=["body"], how="left").select(
-        F.concat_ws(
-            "/", path_part("dataset_id"), F.lit("m_to_sql"), path_part(unique_name)
-        ).alias("file_path"),
+        path.alias("file_path"),
         F.format_string("-- Generated: %s\n%s\n", stamp, "body").alias("file_text"),
     )

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions.text import first_match, snippet, strip
+from stocktake.operators.estate.catalog import within
 
 SCRIPT_FOLDER = "sql_scripts"
 SCRIPT_SUFFIX = "_create_tables.sql"
 
 # A statement takes the lines after its opening line, through the first that ends with a semicolon.
 _OPENING = r"[^\S\n]*+CREATE[^\S\n]++TABLE"
-_STATEMENT = rf"(?dimU)^{_OPENING}.*+(?:\n(?!{_OPENING}|.*;[^\S\n]*+$).*+)*+(?:\n(?!{_OPENING}).*+)?"
+_CLOSING = r".*;[^\S\n]*+$"
+_STATEMENT = rf"(?dimU)^{_OPENING}.*+(?:\n(?!{_OPENING}|{_CLOSING}).*+)*+(?:\n(?!{_OPENING}).*+)?"
 
 # A table's name up to the first blank, its whole bracketed name, and a column with its type.
 _LOG_NAME = r"(?iU)CREATE\s+TABLE\s+\[?([^\s\]]+)"
@@ -143,9 +145,9 @@ def spec_drift(scripts: DataFrame, migrated_columns: DataFrame) -> DataFrame:
         .groupBy("dataset_id", "table_name", F.expr("replace(one.name, ']]', ']') AS column_name"))
         .agg(F.expr("min_by(one.type, struct(statement_no, at)) AS script_type"))
     )
-    specified = migrated_columns.join(scripts, "dataset_id", "left_semi")
     return (
-        specified.selectExpr(*column, "sql_type AS spec_type")
+        within(migrated_columns, scripts)
+        .selectExpr(*column, "sql_type AS spec_type")
         .join(scripted, column, "full")
         .where("upper(replace(spec_type, ' ')) IS DISTINCT FROM upper(replace(script_type, ' '))")
         .selectExpr(

@@ -46,8 +46,10 @@ def table_rollup(features: DataFrame) -> DataFrame:
 def _used_columns(features: DataFrame, relationships: DataFrame) -> DataFrame:
     """The used stored columns. The first relationship from its name, in any dataset, is its key."""
     name = ["table_name", "column_name"]
-    targets = relationships.groupBy(F.expr("from_table AS table_name"), F.expr("from_column AS column_name")).agg(
-        F.expr("min(struct(relationship_id, to_table, to_column)) AS target")
+    targets = (
+        relationships.groupBy("from_table", "from_column")
+        .agg(F.expr("min(struct(relationship_id, to_table, to_column))"))
+        .toDF(*name, "target")
     )
     columns = features.where("object_type = 'column' AND is_used").selectExpr(
         *TABLE, "object_name AS column_name", "data_type"

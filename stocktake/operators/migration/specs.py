@@ -10,7 +10,15 @@ _RELATIONSHIP = "struct(relationship_id, from_table, from_column, to_table, to_c
 _TABLE_SPEC = """
     struct(
         table_name,
-        columns,
+        transform(columns, one -> struct(
+            one.column_name AS column_name,
+            one.data_type AS original_data_type,
+            one.sql_type AS tsql_data_type,
+            one.is_nullable AS is_nullable,
+            one.is_primary_key AS is_primary_key,
+            one.is_foreign_key AS is_foreign_key,
+            one.referenced_table AS referenced_table,
+            one.referenced_column AS referenced_column)) AS columns,
         coalesce(relationships_from, array()) AS relationships_from,
         coalesce(relationships_to, array()) AS relationships_to,
         struct(table_measure_count AS measures_count,
@@ -22,18 +30,13 @@ def dataset_specs(
     datasets: DataFrame, tables: DataFrame, features: DataFrame, relationships: DataFrame
 ) -> DataFrame:
     """One nested spec per dataset, also an empty one; `tables` is `tables_with_columns`."""
+    ends = "stack(2, from_table, true, to_table, false) AS (table_name, refers)"
     links = (
-        relationships.selectExpr(
-            "*", "posexplode(array(from_table, to_table)) AS (side, table_name)"
-        )
+        relationships.selectExpr("dataset_id", ends, f"{_RELATIONSHIP} AS link")
         .groupBy(*TABLE)
         .agg(
-            *[
-                F.expr(
-                    f"sort_array(collect_list({_RELATIONSHIP}) FILTER (WHERE side = {side}))"
-                ).alias(name)
-                for side, name in enumerate(["relationships_from", "relationships_to"])
-            ]
+            F.expr("sort_array(collect_list(link) FILTER (WHERE refers)) AS relationships_from"),
+            F.expr("sort_array(collect_list(link) FILTER (WHERE NOT refers)) AS relationships_to"),
         )
     )
     contents = (

@@ -28,12 +28,12 @@ def forecast_sales(ledger: DataFrame, cutoff: date, horizon: int = 14) -> DataFr
     """
     series = Window.partitionBy(*SERIES)
     weekday = Window.partitionBy(*SERIES, F.expr("pmod(day, 7)"))
-    plausible = f"sold BETWEEN typical / {OUTLIER_FACTOR} AND typical * {OUTLIER_FACTOR} OR sold = 0"
+    plausible = f"sold BETWEEN typical / {OUTLIER_FACTOR} AND typical * {OUTLIER_FACTOR}"
     days = (
         ledger.selectExpr(*SERIES, "sold", f"datediff(sheet_date, DATE '{cutoff}') AS day")
         .where(f"sold IS NOT NULL AND day > -{HISTORY_DAYS} AND day <= {horizon}")
         .withColumn("typical", F.expr("median(if(day <= 0 AND sold > 0, sold, NULL))").over(series))
-        .withColumn("trusted", F.expr(f"if(day <= 0 AND ({plausible}), sold, NULL)"))
+        .withColumn("trusted", F.expr(f"if(day <= 0 AND (sold = 0 OR {plausible}), sold, NULL)"))
         .withColumn("usual", F.avg("trusted").over(weekday))
         .withColumn("weight", F.expr(f"if(trusted IS NULL, NULL, pow(2, day / {HALF_LIFE_DAYS}))"))
     )

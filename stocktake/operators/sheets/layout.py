@@ -94,8 +94,8 @@ class SheetLayout:
             bounds = self._cut_at_sheet_end(bounds)
         first = f"anchor_row + {self._rule('first_row')}"
         last = f"end_row - 1 - {self._rule('rows_below')}"
-        candidates = bounds.where(f"anchor_row IS NULL OR {first} <= {last}").selectExpr(
-            *self.key, "site", "section_name", f"explode_outer(sequence({first}, {last})) AS row_idx"
+        candidates = bounds.where(f"anchor_row IS NULL OR {first} <= {last}").withColumn(
+            "row_idx", F.expr(f"explode_outer(sequence({first}, {last}))")
         )
         return (
             self._with_label(candidates, "product")

@@ -68,14 +68,20 @@ def _nearest(value: str, condition: str, key: Sequence[str], own_row: bool) -> s
             ROWS BETWEEN UNBOUNDED PRECEDING AND {"CURRENT ROW" if own_row else "1 PRECEDING"})"""
 
 
-def _bounds_if_anchor(section: Section) -> str:
-    """SQL for the bounds that the section would have if this row were its anchor."""
+def _next_closing_row(section: Section, key: Sequence[str]) -> str:
+    """SQL for the row that would close the section if this row were its anchor."""
+    return _nearest("row_idx", section.closing, key, own_row=section.closes_at_anchor)
+
+
+def _next_section(section: Section, key: Sequence[str]) -> str:
+    """SQL for the bounds of the section that starts at the nearest anchor."""
     closed = f"({section.name} <= row_idx + {section.closing_within}) IS TRUE"
-    return f"""
+    bounds = f"""
         named_struct(
             'anchor_row', row_idx,
             'end_row', if({closed}, {section.name}, row_idx + {section.default_length}),
             'default_end', NOT ({closed}))"""
+    return _nearest(bounds, section.anchor, key, own_row=section.follows is None)
 
 
 def _if_near(section: Section) -> str:
@@ -84,7 +90,7 @@ def _if_near(section: Section) -> str:
     return f"if({section.name}.anchor_row <= {limit}, {section.name}, NULL)"
 
 
-def _bounds_if_site(section: Section, key: Sequence[str]) -> str:
+def _section_of_site(section: Section, key: Sequence[str]) -> str:
     """SQL for the bounds that the section would have if this row named a site."""
     earlier = section.follows
     if earlier is None:
@@ -104,24 +110,13 @@ def find_sites(
     """
     reach = max((section.reach for section in sections), default=1)
     rows = _label_rows(_into_bands(_label_cells(cells), key, reach), [*key, "band"])
+    marker_row = _nearest("row_idx", SITE_MARKER, key, own_row=False)
+    rows = rows.selectExpr("*", f"{marker_row} AS marker_row")
 
-    # A section's column holds the nearest closing row first, then the nearest whole section.
-    rows = rows.selectExpr(
-        "*",
-        f"{_nearest('row_idx', SITE_MARKER, key, own_row=False)} AS marker_row",
-        *[
-            f"{_nearest('row_idx', s.closing, key, s.closes_at_anchor)} AS {s.name}" for s in sections
-        ],
-    )
-    carried = [*key, "band", "row_idx", *LABEL_COLUMNS, "marker_row"]
-    rows = rows.selectExpr(
-        *carried,
-        *[
-            f"{_nearest(_bounds_if_anchor(s), s.anchor, key, s.follows is None)} AS {s.name}"
-            for s in sections
-        ],
-    )
-    rows = rows.selectExpr(*carried, *[f"{_bounds_if_site(s, key)} AS {s.name}" for s in sections])
+    # Each pass replaces a section's column by the next step, which builds on it.
+    carried = rows.columns
+    for step in (_next_closing_row, _next_section, _section_of_site):
+        rows = rows.selectExpr(*carried, *[f"{step(one, key)} AS {one.name}" for one in sections])
 
     block = F.struct(F.expr("row_idx AS site_row"), *[section.name for section in sections])
     return (

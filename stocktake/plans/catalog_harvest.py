@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from stocktake.functions.names import safe_column_name
 from stocktake.functions.nested import decode_json, is_json
@@ -42,6 +42,13 @@ _MODEL_LISTINGS = {
 # The calls whose response is kept as it is.
 _DOCUMENTS = ("datasources", "report_objects", "report_layout")
 
+# What a call tells about its records, where these do not say it themselves.
+_IMPLIED = {
+    "workspace_id": "workspace_id",
+    "dataset_id": "item_id",
+    "is_measure": "call_name = 'measures'",
+}
+
 
 def through_client(
     connect: Callable[[], Client], connections: int = 8, pause: float = 0.0
@@ -63,28 +70,22 @@ def _ask(service: Service, calls: DataFrame) -> DataFrame:
 
 
 def _records(answers: DataFrame, table: str, *call_names: str) -> DataFrame:
-    """Unpack listings into the plain columns of a table; the call supplies what they leave out."""
-    implied = {
-        "workspace_id": "workspace_id",
-        "dataset_id": "item_id",
-        "is_measure": "call_name = 'measures'",
-    }
+    """Unpack the listings of these calls into the plain columns of a table."""
+    names = F.transform(F.map_keys("record"), lambda name: safe_column_name(name))
     records = (
         answers.where(F.col("call_name").isin(*call_names) & F.isnull("error_text"))
         .withColumn("record", F.explode(decode_json("response", "array<map<string, string>>")))
-        .withColumn("names", F.transform(F.map_keys("record"), lambda name: safe_column_name(name)))
-    )
-    return records.selectExpr(
-        *[
-            f"""coalesce(
-                    try_cast(get(map_values(record), int(array_position(names, '{column.name}')) - 1)
-                             AS {column.dataType.simpleString()}),
-                    {implied.get(column.name, "NULL")}) AS {column.name}"""
-            for column in StructType.fromDDL(SCHEMAS[table])
-            if not isinstance(column.dataType, ArrayType)
-        ]
+        .withColumns({"names": names, "members": F.map_values("record")})
     )
 
+    def value(column: StructField) -> str:
+        member = f"get(members, int(array_position(names, '{column.name}')) - 1)"
+        typed = f"try_cast({member} AS {column.dataType.simpleString()})"
+        return f"coalesce({typed}, {_IMPLIED.get(column.name, 'NULL')}) AS {column.name}"
+
+    columns = StructType.fromDDL(SCHEMAS[table])
+    return records.selectExpr(*[value(c) for c in columns if not isinstance(c.dataType, ArrayType)])
+
 
 def harvest_catalog(service: Service, output: OutputFolder) -> DataFrame:
     """Land the eight catalog tables in `output`; save and return the log of all calls.

@@ -1,7 +1,7 @@
 """Analyse a BI estate from its catalog listings and report layouts, and save the results."""
 
 from collections.abc import Callable, Sequence
-from functools import cache, cached_property, partial
+from functools import cache, cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,8 +146,8 @@ class Estate:
 
 # The result tables, by the attribute of `Estate` that gives their rows.
 RESULT_TABLES = {
-    "context": "dataset_context",
-    "features": "object_features",
+    "context": "ai_dataset_context",
+    "features": "ai_object_features",
     "relationships": "dataset_relationships",
     "dependencies": "dataset_dependencies",
     "expressions": "dataset_expressions",
@@ -183,20 +183,7 @@ def run_analysis(estate: Estate, output: OutputFolder) -> DataFrame:
         "workspaces": estate.listing("workspaces"),
         "datasets": saved["context"],
         "reports": estate.extracted_reports,
-    } | {f"saved_{result}": rows for result, rows in saved.items()}
-    sums = {
-        metric: sql
-        for kind in ("tables", "columns", "measures")
-        for metric, sql in (
-            (kind, f"total_{kind}"),
-            (f"used_{kind}", f"total_{kind} - unused_{kind}"),
-            (f"unused_{kind}", f"unused_{kind}"),
-        )
+        **{f"saved_{result}": rows for result, rows in saved.items()},
     }
-    totals = saved["context"].agg(
-        *[F.expr(f"coalesce(sum({sql}), 0)").alias(m) for m, sql in sums.items()]
-    )
-    summary = totals.unpivot([], None, "metric", "total")
-    for metric, rows in counted.items():
-        summary = summary.union(rows.agg(F.lit(metric), F.count("*")))
-    return summary
+    counts = [rows.agg(F.lit(metric), F.count("*")) for metric, rows in counted.items()]
+    return reduce(DataFrame.union, counts, scores.object_totals(saved["context"]))

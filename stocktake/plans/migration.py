@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 SPEC_FOLDER = "migration_specs"
 LOAD_SCRIPT_FOLDER = "load_scripts"
+MIGRATION_LOG = "tsql_migration_results"
+TRANSLATION_LOG = "m_to_sql_transformations"
 
 # The columns of the saved analysis tables that the migration relies on.
 _NAMES = "dataset_name string, workspace_id string, workspace_name string"
@@ -68,7 +70,7 @@ def run_migration(
     all_datasets: bool = False,
     describe: ddl.Describer | None = None,
 ) -> DataFrame:
-    """Write a JSON spec and a table script per dataset; save and return `migration_results`.
+    """Write a JSON spec and a table script per dataset; save and return the log of outcomes.
 
     An id that the analysis does not know is logged as failed and affects no other. With
     `describe`, the scripts carry a comment on every table and column.
@@ -95,9 +97,7 @@ def run_migration(
     )
     # The log comes last, so it never claims files that a stopped run did not write.
     requested = prepared if ids is None else ids.join(prepared, "dataset_id", "left")
-    results = output.save(
-        "migration_results", _results(requested).withColumn("timestamp", run_time())
-    )
+    results = output.save(MIGRATION_LOG, _results(requested).withColumn("timestamp", run_time()))
     log_totals(
         results,
         "Migration",
@@ -117,7 +117,7 @@ def _results(requested: DataFrame) -> DataFrame:
         "coalesce(workspace_name, 'Unknown') AS workspace_name",
         "if(tables IS NULL, 'failed', 'success') AS status",
         "bigint(coalesce(array_size(tables), 0)) AS tables_count",
-        "coalesce(aggregate(tables, 0L, (sum, one) -> sum + size(one.columns)), 0) AS columns_count",
+        "bigint(coalesce(array_size(flatten(tables.columns)), 0)) AS columns_count",
         "coalesce(script_text, '') AS create_table_sql",
         "if(tables IS NULL, concat('Dataset ', dataset_id, ' not found'), '') AS error_message",
     )
@@ -130,7 +130,7 @@ def export_load_scripts(
     translator: load_queries.Translator = load_queries.by_rules,
     prefix: str = load_queries.STAGING_PREFIX,
 ) -> DataFrame:
-    """Write a SQL file per translated load query; save and return the `transformation_log`."""
+    """Write a SQL file per translated load query; save and return the log of outcomes."""
     ids, now = id_table(output.spark, dataset_ids), run_time()
     expressions = spread(_saved(analysis, "expressions", None))
     expressions = expressions if ids is None else within(expressions, ids)
@@ -138,4 +138,4 @@ def export_load_scripts(
     files = checkpoint(load_queries.script_files(translations, now))
     written = write_text_files(files, output.path(LOAD_SCRIPT_FOLDER), complete=ids is None)
     log.info("Load scripts: %d files", written)
-    return output.save("transformation_log", translations.withColumn("timestamp", now))
+    return output.save(TRANSLATION_LOG, translations.withColumn("timestamp", now))

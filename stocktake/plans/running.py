@@ -29,7 +29,7 @@ def run_time() -> Column:
 def id_table(
     spark: SparkSession, dataset_ids: Sequence[str] | DataFrame | None
 ) -> DataFrame | None:
-    """The distinct `dataset_id` values of a list or table; None if there is no list or it is empty."""
+    """The distinct `dataset_id` values of a list or table; None for no list or an empty one."""
     if not isinstance(dataset_ids, DataFrame):
         if not dataset_ids:
             return None

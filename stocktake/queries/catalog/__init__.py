@@ -62,9 +62,9 @@ def field_reference_counts(spark: SparkSession, folder: str) -> DataFrame:
     """What refers directly to each column and measure, and the usage score that follows."""
     fields = Estate.from_folder(spark, folder).scanned_listing("model_fields")
     referrers = read_tables(spark, folder, "model_relationships", "model_dependencies")
-    return features.count_mentions(fields, *referrers).select(
-        *features.TABLE, "field_name", *features.MENTION_FIGURES, "referenced_by_list", "usage_score"
-    )
+    figures = [*features.MENTION_FIGURES, "referenced_by_list", "usage_score"]
+    counted = features.count_mentions(fields, *referrers)
+    return counted.select(*features.TABLE, "field_name", *figures)
 
 
 def measure_lineage(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,5 +2,6 @@ SELECT there.dataset_id, there.source AS full_name, min(there.target) AS cycle_n
        count(*) AS cycle_size
 FROM formula_paths there
 JOIN formula_paths back
-  ON back.dataset_id = there.dataset_id AND back.source = there.target AND back.target = there.source
+  ON back.dataset_id = there.dataset_id
+ AND back.source = there.target AND back.target = there.source
 GROUP BY ALL

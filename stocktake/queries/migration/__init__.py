@@ -15,6 +15,8 @@ from stocktake.sources import warehouse
 from stocktake.sources.scratch import checkpoint
 from stocktake.sources.tables import read_table, spread
 
+_LOAD_QUERY = [*TABLE, "expression_type", "object_name", "target_table"]
+
 
 def _analysed(estate: Estate) -> tuple[DataFrame, DataFrame]:
     """The features and relationships of the scanned datasets, without saving them."""
@@ -99,25 +101,16 @@ def expression_step_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 def m_to_sql_translation(spark: SparkSession, folder: str) -> DataFrame:
     """Every load query with the equivalent SELECT over its staging table."""
-    return load_queries.translate(spread(read_table(spark, folder, "model_expressions"))).select(
-        *TABLE, "expression_type", "object_name", "target_table", "m_code", "generated_sql", "status"
-    )
+    translations = load_queries.translate(spread(read_table(spark, folder, "model_expressions")))
+    return translations.select(*_LOAD_QUERY, "m_code", "generated_sql", "status")
 
 
 def transformation_scripts_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write a SQL file for every scanned load query, and return the log."""
     analysis = fresh_output(spark)
     save_results(Estate.from_folder(spark, folder), analysis, ["expressions"])
-    return migration.export_load_scripts(analysis, fresh_output(spark)).select(
-        *TABLE,
-        "expression_type",
-        "object_name",
-        "target_table",
-        "file_name",
-        "m_snippet",
-        "generated_sql",
-        "status",
-    )
+    outcomes = migration.export_load_scripts(analysis, fresh_output(spark))
+    return outcomes.select(*_LOAD_QUERY, "file_name", "m_snippet", "generated_sql", "status")
 
 
 def script_file_scan(spark: SparkSession, folder: str) -> DataFrame:

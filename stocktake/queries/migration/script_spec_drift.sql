@@ -2,7 +2,7 @@ WITH matches AS (
     SELECT dataset_id, table_name, statement_no, unnest(found) AS definition,
            generate_subscripts(found, 1) AS place
     FROM (SELECT *, regexp_extract_all(
-                        statement_text, '\[(?:[^\]\n]|\]\])+\] +[A-Za-z0-9]+(?:\([^)\n]*\))?') AS found
+              statement_text, '\[(?:[^\]\n]|\]\])+\] +[A-Za-z0-9]+(?:\([^)\n]*\))?') AS found
           FROM script_statements)
 ), scripted AS (
     SELECT dataset_id, table_name,
@@ -22,4 +22,5 @@ SELECT dataset_id, table_name, column_name,
 FROM migration_columns
 FULL JOIN scripted USING (dataset_id, table_name, column_name)
 WHERE drift IS NOT NULL
-  AND dataset_id IN (SELECT dataset_id FROM scanned_datasets JOIN script_file_scan USING (dataset_id))
+  AND dataset_id IN (SELECT dataset_id FROM scanned_datasets
+                     JOIN script_file_scan USING (dataset_id))

@@ -7,5 +7,6 @@ FROM (
     SELECT report_id, false,
            unnest([split_part(ref, '.', 1) FOR ref IN projection_refs IF contains(ref, '.')])
     FROM report_visuals)
-WHERE length(table_name) > 1 AND lower(table_name) NOT IN ('subquery', 'temp', 'alias', 'src', 'tgt')
+WHERE length(table_name) > 1
+  AND lower(table_name) NOT IN ('subquery', 'temp', 'alias', 'src', 'tgt')
 GROUP BY ALL

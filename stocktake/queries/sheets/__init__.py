@@ -201,6 +201,6 @@ def sales_quantiles_approx(spark: SparkSession, folder: str, as_of: date = AS_OF
 def sales_forecast(
     spark: SparkSession, folder: str, cutoff: date = date(2025, 10, 17), horizon: int = 14
 ) -> DataFrame:
-    """The sales forecast for the days after the cut-off, next to a baseline and the actual sales."""
+    """The forecast for the days after the cut-off, next to a baseline and the actual sales."""
     sales = _ledger(spark, folder, cutoff + timedelta(days=horizon), "sold")
     return forecast.forecast_sales(sales, cutoff, horizon)

@@ -1,8 +1,10 @@
 WITH figures AS (
     SELECT 'stock' AS measure, city, site, product, col_idx, sheet_date, reading AS amount
     FROM tank_readings
-    UNION ALL SELECT 'delivered', city, site, product, col_idx, sheet_date, load_total FROM fuel_loads
-    UNION ALL SELECT 'sold', city, site, product, col_idx, sheet_date, sales_actual FROM actual_sales
+    UNION ALL
+    SELECT 'delivered', city, site, product, col_idx, sheet_date, load_total FROM fuel_loads
+    UNION ALL
+    SELECT 'sold', city, site, product, col_idx, sheet_date, sales_actual FROM actual_sales
 ), measures AS (
     SELECT measure, city, site, fuel, sheet_date,
            coalesce(max(amount) FILTER (is_total), sum(amount)) AS amount

@@ -1,6 +1,7 @@
 SELECT city, site, product, tank_number, sheet_date AS reading_date, reading, tank_size,
        desired_level, reading / tank_size AS fill_ratio,
-       CASE WHEN desired_level IS NOT NULL THEN greatest(desired_level - reading, 0) END AS shortfall
+       CASE WHEN desired_level IS NOT NULL THEN greatest(desired_level - reading, 0) END
+           AS shortfall
 FROM tank_readings
 LEFT JOIN tank_sizes USING (city, site, product, tank_number)
 LEFT JOIN inventory_settings USING (city, site, product, tank_number)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktake.operators.estate import learning, lineage, scores, usage
+from stocktake.operators.estate import advice, learning, lineage, scores, usage
 from stocktake.plans.estate_analysis import Estate, run_analysis
 from stocktake.queries.defaults import fresh_output
 from stocktake.sources.scratch import checkpoint
@@ -78,4 +78,4 @@ def dataset_score_prediction(spark: SparkSession, folder: str) -> DataFrame:
 def model_improvement_advice(spark: SparkSession, folder: str) -> DataFrame:
     """The changes that would raise each dataset's score most, judged by what its peers attain."""
     estate = Estate.from_folder(spark, folder)
-    return learning.improvement_advice(estate.context, estate.flagged_profiles)
+    return advice.improvement_advice(estate.context, estate.flagged_profiles)

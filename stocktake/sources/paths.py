@@ -1,37 +1,37 @@
 """Paths, handled by the same file systems that Spark reads and writes with."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path object for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def holds_other_files(spark: SparkSession, path: str) -> bool:
     """Tell whether there is anything at the path but a folder of Spark's part and marker files."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return False
-    written_by_spark = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_*,.*.crc}")
-    return len(file_system.listStatus(location)) > len(
-        file_system.listStatus(location, written_by_spark)
-    )
+    own = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_*,.*.crc}")
+    return len(file_system.listStatus(location)) > len(file_system.listStatus(location, own))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it exists."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """Return the full URI of a path, so that it means the same on every machine."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()

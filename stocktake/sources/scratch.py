@@ -1,13 +1,22 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names.
 
-They outlive any executor. The library never deletes them; give the folder a retention rule.
+They outlive any executor. Those of a batch job stay, as a returned DataFrame may still read them;
+give the folder a retention rule.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktake.sources.paths import resolve
+
+# The tables that `materialize` has written within the current `temporary_tables` block.
+_written: ContextVar[list[str]] = ContextVar("written")
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     """Return this application's own subfolder of the shared checkpoint folder."""
@@ -39,4 +48,18 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
+    _written.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that `materialize` itself created within it."""
+    token = _written.set([])
+    try:
+        yield
+    finally:
+        for path in _written.get():
+            file_system, location = resolve(spark, path)
+            file_system.delete(location, True)
+        _written.reset(token)

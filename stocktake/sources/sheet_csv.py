@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.functions.nested import bind
+from stocktake.functions.text import unescape_uri
 
 # Texts that spreadsheets and data-frame tools write for a missing value.
 MISSING_MARKS = (
@@ -26,14 +27,14 @@ def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files `<city>.csv` below a folder as downloads made at their modification time."""
     files = spark.read.text(
         folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
-    )
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS download_id",
-        r"url_decode(replace(regexp_replace(_metadata.file_name, r'\.csv\z', ''), '+', '%2B')) city",
-        "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time),"
-        " TIMESTAMP_NTZ '1970-01-01') AS fetched_at",
-        "200 AS http_status",
-        r"regexp_replace(value, r'\A\ufeff', '') AS csv_text",
+    ).select("value", "_metadata.*")
+    since_1970 = "unix_micros(file_modification_time) * INTERVAL 1 MICROSECOND"
+    return files.select(
+        F.xxhash64("file_path", "file_modification_time").alias("download_id"),
+        unescape_uri(F.regexp_replace("file_name", r"\.csv\z", "")).alias("city"),
+        F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_1970} AS fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.regexp_replace("value", r"\A\x{FEFF}", "").alias("csv_text"),
     )
 
 

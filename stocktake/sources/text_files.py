@@ -15,6 +15,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.functions.text import unescape_uri
 from stocktake.sources.paths import exists, qualified
 
 # The list of all the files that any run has set out to write below a folder.
@@ -30,7 +31,7 @@ def read_text_files(spark: SparkSession, root: str, subfolder: str, name_pattern
     depth = len([part for part in qualified(spark, root).split("/") if part])
     relative = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
     return files.select(
-        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        unescape_uri(relative).alias("file_path"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )
 

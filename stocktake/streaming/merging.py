@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktake.sources.merged_table import MergedTable
-from stocktake.sources.scratch import checkpoint
+from stocktake.sources.scratch import materialize, temporary_tables
 
 
 def merge_stream(
@@ -21,11 +21,16 @@ def merge_stream(
     caught up. Its progress lies next to the table, so a restart goes on where it stopped. A batch
     that is replayed after a crash does no harm, because merging is idempotent.
     """
+
+    def merge_batch(batch: DataFrame, _: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            table.merge(materialize(prepare(batch), "batch"))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}_progress")
-        .foreachBatch(lambda batch, _: table.merge(checkpoint(prepare(batch))))
+        .foreachBatch(merge_batch)
         .trigger(**trigger)
         .start()
     )

@@ -22,7 +22,10 @@ def table(output: OutputFolder) -> MergedTable:
 
 
 def start(
-    downloads: DataFrame, output: OutputFolder, as_of: date | None = None, interval: str | None = None
+    downloads: DataFrame,
+    output: OutputFolder,
+    as_of: date | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Start the stream. Without `as_of`, each batch reads the days up to the day it runs on.
 

@@ -24,8 +24,8 @@ HEADINGS = [
 ]
 TITLES = ["TANK SIZE", "tank size", "SALES (actual)", "Sales", "SALES (projected)", "carrier"]
 FIGURES = [
-    "0", "-5", "+7", "12.", ".5", "4.5e3", " 1,250 ", "\xa09\u3000", "1,,2", "(120)", "12d", "1_000",
-    "inf", "NaN", "1e999", "#REF!", ".", ",", "", "1 2", "٣", "0x1p3", "5\n", None,
+    "0", "-5", "+7", "12.", ".5", "4.5e3", " 1,250 ", "\xa09\u3000", "1,,2", "(120)", "12d",
+    "1_000", "inf", "NaN", "1e999", "#REF!", ".", ",", "", "1 2", "٣", "0x1p3", "5\n", None,
 ]
 HEADERS = [
     "Sep-05-25", "sEP-5-25", "Sep-31-25", "Feb-29-24", "Feb-29-25", "Feb-29-00", "Jan-01-69",
@@ -63,7 +63,7 @@ def _grid(draw: Random, sites: int) -> dict[tuple[int, int], str | None]:
 
 
 def _sheet_cells(draw: Random) -> list[tuple]:
-    """Some sheets start far down, so that their sites straddle the bands that sheets are cut into."""
+    """Some sheets start far down, so that their sites straddle the border between two bands."""
     cells = [("No Sites", 0, 6, "Sep-01-25"), ("Only Nulls", 7, 2, None)]
     for number, offset in enumerate([0, 0, 0, 3950, 4050, 4085, 2**40 - 60]):
         for (row, column), text in _grid(draw, sites=9).items():
@@ -137,6 +137,11 @@ DATA_TYPES = [
     "Int64", " String\xa0", "Double", "NUMERIC", "Numeric", "Large Text", "Point", "timedate",
     "Dated", "float32", "BOOL", "Decimal Number", "Guid", "", None,
 ]
+COLUMN_TYPES = ["Data", "CALCULATED", "Calculated ", None]
+MESSAGE_LINES = [
+    "Boom", "", " Caused by: x\r", "Caused by", "at a.b()", "at ", "Technical Details: y",
+    "see Technical Details:", "at Caused by", "\xa0The cause.\r", "caused by",
+]
 
 
 def _some(draw: Random, **members) -> dict:
@@ -260,12 +265,10 @@ def _estate(draw: Random) -> dict[str, list[tuple]]:
     workspaces = [(f"w{number}", "Team", kind) for number, kind in enumerate(kinds)]
     homes = [*[row[0] for row in workspaces], "w0", "w0", "gone"]
     ids = [f"d{number}" for number in range(30)]
-    filled = [*ids[:20], "unlisted"]
-    message_lines = ["Boom", "", " Caused by: x\r", "Caused by", "at a.b()", "at ", "Technical Details: y",
-                     "see Technical Details:", "at Caused by", "\xa0The cause.\r", "caused by"]
+    filled, copies = [*ids[:20], "unlisted"], ids[20:26]
 
     def message():
-        return "\n".join(draw.choices(message_lines, k=draw.randint(0, 6)))
+        return "\n".join(draw.choices(MESSAGE_LINES, k=draw.randint(0, 6)))
 
     def name():
         full = f"'{draw.choice(TABLES)}'[{draw.choice([*FIELDS, 'Step 0'])}]"
@@ -282,16 +285,23 @@ def _estate(draw: Random) -> dict[str, list[tuple]]:
         ]
         return draw.choice([None, [], [None], entries, entries * 2])
 
+    def home(dataset_id):
+        return "w1" if dataset_id in copies else draw.choice(homes)
+
+    def errors():
+        failed = [("columns", message()) for _ in range(9)]
+        return draw.choice([None, [], [None, ("tables", None)], failed, failed, failed])
+
+    properties = [COLUMN_TYPES, DATA_TYPES, [True, False, None], ["", None, "1 +\n1"]]
     fields = [
-        (one, table, field, draw.random() < 0.3, draw.choice(["Data", "CALCULATED", "Calculated ", None]),
-         draw.choice(DATA_TYPES), draw.choice([True, False, None]), draw.choice(["", None, "1 +\n1"]))
+        (one, table, field, draw.random() < 0.3, *map(draw.choice, properties))
         for one in filled
         for table in draw.sample(TABLES, draw.randint(0, 8))
         for field in draw.sample([*FIELDS, "Step 0", "Step 25", "Spare"], draw.randint(1, 9))
     ]
     original = [row[1:] for row in fields if row[0] == fields[len(fields) // 2][0]]
     fields += [
-        (one, *row) for one, cut in zip(ids[20:26], [0, 0, 0, 1, 2, 6]) for row in original[cut:]
+        (one, *row) for one, cut in zip(copies, [0, 0, 0, 1, 2, 6]) for row in original[cut:]
     ]
     targets = ["Table", "Column", "Column", "Measure", "Measure", "Calc Column", "measure", None]
     dependencies = [
@@ -323,8 +333,7 @@ def _estate(draw: Random) -> dict[str, list[tuple]]:
     return {
         "workspaces": workspaces,
         "datasets": [
-            (one, "Model", draw.choice(homes), _datasource_json(draw),
-             draw.choice([None, [], [None, ("tables", None)], *[[("columns", message()) for _ in range(9)]] * 3]))
+            (one, "Model", home(one), _datasource_json(draw), errors())
             for one in ids
         ],
         "reports": [

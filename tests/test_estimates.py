@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktake.operators.estate import duplication, learning
+from stocktake.operators.estate.advice import improvement_advice
 from stocktake.operators.sheets.forecast import forecast_sales
 from stocktake.plans.estate_analysis import Estate
 from stocktake.queries import sheets
@@ -137,7 +138,7 @@ def test_models_fall_back_when_there_is_nothing_to_learn(estate, features):
 
 
 def test_following_all_advice_gives_a_full_score(estate, features):
-    advice = learning.improvement_advice(estate.context, features).toPandas()
+    advice = improvement_advice(estate.context, features).toPandas()
     regular = estate.context.where("total_tables > 0 AND isolated_tables >= 0").toPandas()
     gains = regular.dataset_id.map(advice.groupby("dataset_id").full_gain.sum()).fillna(0)
     ranked = advice.sort_values("advice_rank").groupby("dataset_id")

@@ -1,5 +1,7 @@
 """Every query that plain SQL can state gives the same rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stocktake.queries.plain_sql import has_sql
@@ -7,10 +9,25 @@ from stocktake.queries.registry import QUERIES
 from tests.support import assert_same_rows, sql_result
 
 
-@pytest.mark.parametrize("tables", ["sample_folder", "odd_folder"])
+@pytest.fixture(scope="module")
+def runs(spark, request, sample_folder, odd_folder):
+    """The results of the selected cases, several at a time, as small queries leave cores idle."""
+    folders = {"sample": sample_folder, "odd": odd_folder}
+
+    def run(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow(), sql_result(name, folders[tables])
+
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    expected = sql_result(name, folder)
+def test_query_matches_its_sql(runs, name, tables):
+    actual, expected = runs[name, tables].result()
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, folder).toArrow(), expected)
+    assert_same_rows(actual, expected)

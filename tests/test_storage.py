@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from stocktake.sources import scratch
+from stocktake.sources.paths import exists
 from stocktake.sources.sinks import OutputFolder
 from stocktake.sources.text_files import path_part, read_text_files, write_text_files
 from tests.support import assert_rows, table
@@ -69,6 +70,13 @@ def test_only_earlier_outputs_are_replaced(spark, tmp_path):
     assert (tmp_path / "notes" / "mine.txt").exists()
 
 
+def test_a_block_removes_only_its_own_scratch_tables(spark):
+    lasting = scratch.materialize(spark.range(1)).inputFiles()
+    with scratch.temporary_tables(spark):
+        passing = scratch.materialize(spark.range(1)).inputFiles()
+    assert exists(spark, lasting[0]) and not exists(spark, passing[0])
+
+
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     """A stand-in for a session on a cluster."""
     folders = [None]
