@@ -41,19 +41,24 @@ def distinct_names(fields: DataFrame) -> DataFrame:
     )
 
 
-def copy_groups(fields: DataFrame) -> DataFrame:
-    """Group the datasets that have exactly the same fields.
+def fingerprints(fields: DataFrame) -> DataFrame:
+    """Per dataset, its `field_count` and a 128-bit hash of its set of distinct fields.
 
-    One row per dataset: its `field_count`, the smallest id in its group as `original_id`, and the
-    group's number of `copies`. Sets are compared by a 128-bit sum of their fields' hashes, which
-    needs neither sorting nor collecting them.
+    The fields' hashes are combined by exclusive or, which needs neither sorting nor collecting.
     """
-    shape = ["field_count", "high", "low"]
-    shapes = fields.groupBy("dataset_id").agg(
-        F.count("*").alias("field_count"),
-        F.bit_xor(F.xxhash64(F.lit(1), *FIELD)).alias("high"),
-        F.bit_xor(F.xxhash64(F.lit(2), *FIELD)).alias("low"),
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *FIELD)) for seed in (1, 2)]
+    return fields.groupBy("dataset_id").agg(
+        F.count("*").alias("field_count"), F.array(*halves).alias("fingerprint")
     )
+
+
+def copy_groups(shapes: DataFrame) -> DataFrame:
+    """Group the datasets with equal `fingerprints`.
+
+    One row per dataset: the smallest id in its group as `original_id`, the group's number of
+    `copies`, and its `field_count`.
+    """
+    shape = ["field_count", "fingerprint"]
     groups = shapes.groupBy(*shape).agg(
         F.min("dataset_id").alias("original_id"), F.count("*").alias("copies")
     )
@@ -62,8 +67,8 @@ def copy_groups(fields: DataFrame) -> DataFrame:
     )
 
 
-def similar_pairs(fields: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """All pairs of datasets whose sets of fields have at least this Jaccard similarity.
+def similar_pairs(groups: DataFrame, fields: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All pairs among the datasets in `copy_groups` whose fields reach this Jaccard similarity.
 
     The search is exact. It runs on one original per group of identical copies, compares only those
     that share one of their rarest fields, and spreads the findings to the copies at the end.
@@ -71,11 +76,11 @@ def similar_pairs(fields: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    members = checkpoint(copy_groups(fields))
+    members = checkpoint(groups)
     originals = members.where("dataset_id = original_id")
     sets = checkpoint(
-        fields.select("dataset_id", *FIELD).join(
-            originals.select("dataset_id", "field_count"), "dataset_id"
+        salted_join(fields, originals, ["dataset_id"], spread_by=FIELD).select(
+            "dataset_id", *FIELD, "field_count"
         )
     )
     alike = _overlaps(_candidates(_rarest_fields(sets, ratio), ratio), sets).where(

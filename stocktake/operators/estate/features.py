@@ -16,11 +16,16 @@ TABLE_FIGURES = [
     "table_is_isolated",
 ]
 MENTION_FIGURES = ["used_by_measures", "used_by_relationships", "used_by_dependencies"]
+_DATASET_FIGURES = {
+    "total_tables": "dataset_total_tables",
+    "relationship_health": "dataset_relationship_health",
+    "usage_efficiency": "dataset_usage_efficiency",
+}
 
 # The weight of each kind of mention, over the weighted count at which a field is fully used.
-_MEASURE_SCORE = "(0.5 * used_by_measures + 0.5 * used_by_dependencies) / 3"
+_MEASURE_SCORE = "(0.5D * used_by_measures + 0.5D * used_by_dependencies) / 3"
 _COLUMN_SCORE = (
-    "(0.4 * used_by_measures + 0.4 * used_by_relationships + 0.2 * used_by_dependencies) / 5"
+    "(0.4D * used_by_measures + 0.4D * used_by_relationships + 0.2D * used_by_dependencies) / 5"
 )
 
 
@@ -60,31 +65,36 @@ def count_mentions(
     ends = """inline(array_distinct(array(
         struct(from_table AS table_name, from_column AS field_name),
         struct(to_table AS table_name, to_column AS field_name))))"""
+    # Keyed by full name like the formulas, so that the fields are shuffled only once. A full name
+    # can be spelt by different tables, which the map keeps apart.
+    name = full_name("table_name", "field_name").alias("full_name")
     by_relationships = (
         relationships.selectExpr("dataset_id", ends)
-        .groupBy(*TABLE, "field_name")
-        .agg(F.count("*").alias("used_by_relationships"))
+        .groupBy(*TABLE, name)
+        .count()
+        .groupBy("dataset_id", "full_name")
+        .agg(F.expr("map_from_entries(collect_list(struct(table_name, count))) AS ends"))
     )
-    score = f"double(round(least(if(is_measure, {_MEASURE_SCORE}, {_COLUMN_SCORE}), 1), 3))"
+    score = f"round(least(if(is_measure, {_MEASURE_SCORE}, {_COLUMN_SCORE}), 1), 3)"
     return (
-        fields.join(by_relationships, [*TABLE, "field_name"], "left")
-        .withColumn("full_name", full_name("table_name", "field_name"))
+        fields.select("*", name)
         .join(by_formulas, ["dataset_id", "full_name"], "left")
+        .join(by_relationships, ["dataset_id", "full_name"], "left")
+        .withColumn("used_by_relationships", F.expr("if(is_measure, 0, ends[table_name])"))
         .fillna(0, MENTION_FIGURES)
-        .withColumns(
-            {
-                "used_by_relationships": F.expr("if(is_measure, 0, used_by_relationships)"),
-                "referenced_by_list": F.expr("coalesce(referenced_by_list, array())"),
-                "usage_score": F.expr(score),
-            }
-        )
+        .withColumn("referenced_by_list", F.expr("coalesce(referenced_by_list, array())"))
+        .withColumn("usage_score", F.expr(score))
+        .drop("ends")
     )
 
 
 def field_profiles(
     tables: DataFrame, fields: DataFrame, relationships: DataFrame, dependencies: DataFrame
 ) -> DataFrame:
-    """All features of a field that the catalog alone tells, before any report is read."""
+    """The features that the catalog alone tells, before any report is read.
+
+    Covers the fields of `tables`, which are rows of `table_context`, and adds all their columns.
+    """
     properties = fields.selectExpr(
         *TABLE,
         "field_name",
@@ -96,12 +106,8 @@ def field_profiles(
         "is_hidden",
         "formula IS DISTINCT FROM '' AS has_dax",
     )
-    return salted_join(
-        count_mentions(properties, relationships, dependencies),
-        table_context(tables, fields, relationships),
-        TABLE,
-        spread_by=["field_name"],
-    )
+    counted = count_mentions(properties, relationships, dependencies)
+    return salted_join(counted, tables, TABLE, spread_by=["field_name"])
 
 
 def flagged_profiles(profiles: DataFrame, closure: DataFrame) -> DataFrame:
@@ -113,15 +119,15 @@ def flagged_profiles(profiles: DataFrame, closure: DataFrame) -> DataFrame:
     )
 
 
-def object_features(flagged: DataFrame, context: DataFrame) -> DataFrame:
-    """The feature table: `flagged_profiles` with the name and scores of each field's dataset."""
-    dataset_figures = {
-        "total_tables": "dataset_total_tables",
-        "relationship_health": "dataset_relationship_health",
-        "usage_efficiency": "dataset_usage_efficiency",
-    }
-    datasets = context.select(*CONTEXT, *dataset_figures).withColumnsRenamed(dataset_figures)
-    return salted_join(flagged, datasets, ["dataset_id"], ["table_name", "object_name"]).selectExpr(
+def with_dataset_figures(tables: DataFrame, context: DataFrame) -> DataFrame:
+    """Add its dataset's names and scores to each table, from where they reach the fields."""
+    datasets = context.select(*CONTEXT, *_DATASET_FIGURES).withColumnsRenamed(_DATASET_FIGURES)
+    return salted_join(tables, datasets, ["dataset_id"], spread_by=["table_name"])
+
+
+def object_features(flagged: DataFrame) -> DataFrame:
+    """The feature table, from the flagged profiles of tables `with_dataset_figures`."""
+    return flagged.selectExpr(
         "workspace_id",
         "workspace_name",
         "dataset_id",
@@ -134,7 +140,7 @@ def object_features(flagged: DataFrame, context: DataFrame) -> DataFrame:
         "object_type <> 'column' AS is_calculated",
         "has_dax",
         *TABLE_FIGURES,
-        *dataset_figures.values(),
+        *_DATASET_FIGURES.values(),
         *MENTION_FIGURES,
         "is_used",
         "usage_score",

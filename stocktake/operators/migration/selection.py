@@ -1,6 +1,6 @@
 """Decide which tables and columns move to the warehouse.
 
-`features` is the feature table of the estate analysis, or any table with the columns named here.
+`features` is the feature table of the estate analysis, or any table with the columns `FEATURES`.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,21 @@ from stocktake.functions.warehouse_types import warehouse_type
 from stocktake.operators.common import salted_join
 from stocktake.operators.estate.features import TABLE, TABLE_FIGURES
 
+FEATURES = {
+    "dataset_id": "string",
+    "table_name": "string",
+    "object_name": "string",
+    "object_type": "string",
+    "data_type": "string",
+    "is_used": "boolean",
+    "usage_score": "double",
+    "used_by_dependencies": "bigint",
+    "table_measure_count": "bigint",
+    "table_column_count": "bigint",
+    "table_relationship_count": "bigint",
+    "table_is_isolated": "boolean",
+}
+
 COLUMN_FACTS = [
     "column_name",
     "data_type",

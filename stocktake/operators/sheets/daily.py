@@ -17,6 +17,9 @@ from stocktake.operators.sheets.sections import FIRST_DAY_COLUMN, Section
 
 STRIP_COLUMNS = 16
 
+# Up to this many product rows, their 8-byte hashes are broadcast as a filter for the cells.
+BROADCAST_ROWS = 2_000_000
+
 
 def rightmost_per_date(dates: DataFrame) -> DataFrame:
     """Where a date heads several columns of a sheet, keep only the rightmost."""
@@ -34,17 +37,20 @@ def _pack(cells: DataFrame, row: Sequence[str], value: str, name: str) -> DataFr
     )
 
 
+def _narrowed(cells: DataFrame, rows: DataFrame, row: Sequence[str]) -> DataFrame:
+    """Spare the parsing of other rows' cells, where that takes no shuffle of single cells."""
+    if rows.count() > BROADCAST_ROWS:
+        return cells
+    row_hash = F.xxhash64(*row).alias("row_hash")
+    wanted = F.broadcast(rows.select(row_hash))
+    return cells.select("*", row_hash).join(wanted, "row_hash", "left_semi")
+
+
 def strips(layout: SheetLayout, sections: Sequence[Section], dates: DataFrame) -> DataFrame:
     """One record per product row and strip, with the `days` and `amounts` of its columns."""
     rows, row = layout.rows(*sections), [*layout.key, "row_idx"]
-    # Cells of other rows are dropped early, by a hash; the last join compares the real keys.
-    row_hash = F.xxhash64(*row).alias("row_hash")
-    figures = (
-        layout.cells.where(f"col_idx >= {FIRST_DAY_COLUMN}")
-        .select("*", row_hash)
-        .join(rows.select(row_hash), "row_hash", "left_semi")
-        .withColumn("amount", cell_number("cell_text"))
-    )
+    cells = _narrowed(layout.cells.where(f"col_idx >= {FIRST_DAY_COLUMN}"), rows, row)
+    figures = cells.withColumn("amount", cell_number("cell_text"))
     days = _pack(dates, layout.key, "sheet_date", "days")
     # Cells compress so well that their file size is no ground for broadcasting them.
     amounts = _pack(figures, row, "amount", "amounts").hint("merge")

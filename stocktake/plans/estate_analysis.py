@@ -93,21 +93,27 @@ class Estate:
             scores.dataset_context(self.datasets, self.flags, relationships, self.reports)
         )
 
+    @property
+    def tables(self) -> DataFrame:
+        """The counts of every table, scanned or not."""
+        names = ("model_tables", "model_fields", "model_relationships")
+        return features.table_context(*map(self.listing, names))
+
     @property
     def profiles(self) -> DataFrame:
-        """The features of every listed field, scanned or not, that do not depend on reports."""
-        names = ("model_tables", "model_fields", "model_relationships", "model_dependencies")
-        return features.field_profiles(*map(self.listing, names))
+        """The features of the scanned fields that do not depend on reports."""
+        return self._profiles_of(self.scanned(self.tables))
 
     @property
     def flagged_profiles(self) -> DataFrame:
-        """The profiles, marked as used or unused."""
+        """The profiles, marked as used or unused: the features short of the datasets' scores."""
         return features.flagged_profiles(self.profiles, self.closure)
 
     @property
     def features(self) -> DataFrame:
         """The feature table of the scanned columns and measures."""
-        return features.object_features(self.flagged_profiles, self.context)
+        profiles = self._profiles_of(features.with_dataset_figures(self.tables, self.context))
+        return features.object_features(features.flagged_profiles(profiles, self.closure))
 
     @property
     def datasources(self) -> DataFrame:
@@ -140,6 +146,10 @@ class Estate:
         )
         return calls.union(reports).toDF("item_kind", "item_id", "item_name", "step", "message")
 
+    def _profiles_of(self, tables: DataFrame) -> DataFrame:
+        names = ("model_fields", "model_relationships", "model_dependencies")
+        return features.field_profiles(tables, *map(self.listing, names))
+
     def _with_context(self, name: str) -> DataFrame:
         return catalog.with_context(self.listing(name), self.datasets)
 
@@ -154,6 +164,12 @@ RESULT_TABLES = {
     "datasources": "dataset_datasources",
 }
 
+# The context tells whether these have rows, which spares running their joins just to find out.
+_HAS_ROWS = {
+    "features": "total_columns + total_measures > 0",
+    "relationships": "total_relationships > 0",
+}
+
 
 def save_results(
     estate: Estate, output: OutputFolder, results: Sequence[str] = tuple(RESULT_TABLES)
@@ -162,11 +178,12 @@ def save_results(
     stamp = run_time()
     make_folder(output.spark, output.root)
 
-    def save(name: str, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("analysis_date", stamp)
-        return rows if output.skips(name, rows.isEmpty()) else output.save(name, rows)
+    def save(result: str, rows: DataFrame) -> DataFrame:
+        name, rows = RESULT_TABLES[result], rows.withColumn("analysis_date", stamp)
+        witness = estate.context.where(_HAS_ROWS[result]) if result in _HAS_ROWS else rows
+        return rows if output.skips(name, witness.isEmpty()) else output.save(name, rows)
 
-    steps = [partial(save, RESULT_TABLES[result], getattr(estate, result)) for result in results]
+    steps = [partial(save, result, getattr(estate, result)) for result in results]
     return dict(zip(results, side_by_side(output.spark, *steps)))
 
 

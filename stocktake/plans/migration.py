@@ -10,7 +10,7 @@ from stocktake.operators.estate.catalog import within
 from stocktake.operators.migration import ddl, load_queries, selection, specs
 from stocktake.operators.migration.scripts import SCRIPT_FOLDER, SCRIPT_SUFFIX
 from stocktake.plans.estate_analysis import RESULT_TABLES
-from stocktake.plans.running import id_table, log_totals, run_time, side_by_side
+from stocktake.plans.running import DatasetIds, id_table, log_totals, run_time, side_by_side
 from stocktake.sources.paths import exists
 from stocktake.sources.scratch import checkpoint
 from stocktake.sources.sinks import OutputFolder
@@ -28,21 +28,20 @@ TRANSLATION_LOG = "m_to_sql_transformations"
 _NAMES = "dataset_name string, workspace_id string, workspace_name string"
 _SAVED = {
     "context": f"dataset_id string, {_NAMES}",
-    "features": """
-        dataset_id string, table_name string, object_name string, object_type string,
-        data_type string, is_used boolean, usage_score double, used_by_dependencies bigint,
-        table_measure_count bigint, table_column_count bigint, table_relationship_count bigint,
-        table_is_isolated boolean""",
+    "features": ", ".join(f"{name} {kind}" for name, kind in selection.FEATURES.items()),
     "relationships": SCHEMAS["model_relationships"],
     "expressions": f"{SCHEMAS['model_expressions']}, {_NAMES}",
 }
 
 
-def _saved(analysis: OutputFolder, result: str, ids: DataFrame | None) -> DataFrame:
+def _saved(analysis: OutputFolder, result: str, only: DatasetIds = None) -> DataFrame:
+    """Read a saved table. A list of ids narrows the scan; a table of ids is joined on later."""
     if not exists(analysis.spark, analysis.root):
         raise FileNotFoundError(f"No estate analysis has been saved in {analysis.root}")
     rows = analysis.read(RESULT_TABLES[result], _SAVED[result])
-    return rows if ids is None else within(rows, ids)
+    if isinstance(only, Sequence) and only:
+        return rows.where(F.col("dataset_id").isin(*only))
+    return rows
 
 
 def write_specs(dataset_specs: DataFrame, output: OutputFolder, complete: bool = True) -> int:
@@ -66,7 +65,7 @@ def write_table_scripts(scripts: DataFrame, output: OutputFolder, complete: bool
 def run_migration(
     analysis: OutputFolder,
     output: OutputFolder,
-    dataset_ids: Sequence[str] | DataFrame | None = None,
+    dataset_ids: DatasetIds = None,
     all_datasets: bool = False,
     describe: ddl.Describer | None = None,
 ) -> DataFrame:
@@ -79,10 +78,12 @@ def run_migration(
     if ids is None and not all_datasets:
         raise ValueError("Name the datasets to migrate, or ask for all of them")
 
-    datasets, features = _saved(analysis, "context", ids), _saved(analysis, "features", ids)
+    features = _saved(analysis, "features", only=None if all_datasets else dataset_ids)
+    datasets = _saved(analysis, "context")
+    datasets = datasets if all_datasets else within(datasets, ids)
     # Keys are looked up across all datasets, so the relationships are never narrowed down.
-    relationships = _saved(analysis, "relationships", None)
-    tables = checkpoint(selection.tables_with_columns(features, relationships))
+    relationships = _saved(analysis, "relationships")
+    tables = checkpoint(within(selection.tables_with_columns(features, relationships), datasets))
     statements = ddl.documented_statements(tables, describe) if describe else ddl.statements(tables)
     prepared = checkpoint(
         specs.dataset_specs(datasets, tables, features, relationships)
@@ -126,13 +127,13 @@ def _results(requested: DataFrame) -> DataFrame:
 def export_load_scripts(
     analysis: OutputFolder,
     output: OutputFolder,
-    dataset_ids: Sequence[str] | DataFrame | None = None,
+    dataset_ids: DatasetIds = None,
     translator: load_queries.Translator = load_queries.by_rules,
     prefix: str = load_queries.STAGING_PREFIX,
 ) -> DataFrame:
     """Write a SQL file per translated load query; save and return the log of outcomes."""
     ids, now = id_table(output.spark, dataset_ids), run_time()
-    expressions = spread(_saved(analysis, "expressions", None))
+    expressions = spread(_saved(analysis, "expressions", only=dataset_ids))
     expressions = expressions if ids is None else within(expressions, ids)
     translations = checkpoint(load_queries.translate(expressions, translator, prefix))
     files = checkpoint(load_queries.script_files(translations, now))

@@ -13,6 +13,9 @@ log = logging.getLogger(__name__)
 
 NAMED_IN_WARNINGS = 10
 
+# The datasets that a job is to cover: a list, or a table with the column `dataset_id`.
+DatasetIds = Sequence[str] | DataFrame | None
+
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
@@ -26,9 +29,7 @@ def run_time() -> Column:
     return F.lit(datetime.now(UTC))
 
 
-def id_table(
-    spark: SparkSession, dataset_ids: Sequence[str] | DataFrame | None
-) -> DataFrame | None:
+def id_table(spark: SparkSession, dataset_ids: DatasetIds) -> DataFrame | None:
     """The distinct `dataset_id` values of a list or table; None for no list or an empty one."""
     if not isinstance(dataset_ids, DataFrame):
         if not dataset_ids:

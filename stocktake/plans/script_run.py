@@ -1,12 +1,12 @@
 """Take the table scripts statement by statement, up to the first error of each, and log it all."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktake.operators.estate.catalog import within
 from stocktake.operators.migration import scripts
-from stocktake.plans.running import id_table, log_totals, side_by_side
+from stocktake.plans.running import DatasetIds, id_table, log_totals, side_by_side
 from stocktake.sources.scratch import checkpoint
 from stocktake.sources.sinks import OutputFolder
 from stocktake.sources.text_files import read_text_files
@@ -23,7 +23,7 @@ def discover_scripts(spark: SparkSession, root: str) -> DataFrame:
 def run_scripts(
     files: DataFrame,
     output: OutputFolder,
-    dataset_ids: Sequence[str] | DataFrame | None = None,
+    dataset_ids: DatasetIds = None,
     execute: Executor = scripts.check_statements,
 ) -> DataFrame:
     """Run the scripts of the given datasets, or all that are found; return `script_results`.

@@ -54,8 +54,8 @@ def datasource_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_context(spark: SparkSession, folder: str) -> DataFrame:
     """The columns, measures and relationships of every table, counted."""
-    listings = read_tables(spark, folder, "model_tables", "model_fields", "model_relationships")
-    return Estate.from_folder(spark, folder).scanned(features.table_context(*listings))
+    estate = Estate.from_folder(spark, folder)
+    return estate.scanned(estate.tables)
 
 
 def field_reference_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,13 +97,18 @@ def workspace_distinct_names_approx(spark: SparkSession, folder: str) -> DataFra
     return duplication.distinct_names(fields)
 
 
+def _copy_groups(estate: Estate) -> DataFrame:
+    shapes = duplication.fingerprints(estate.listing("model_fields"))
+    return duplication.copy_groups(checkpoint(estate.scanned(shapes)))
+
+
 def identical_dataset_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The datasets that have exactly the fields of another, each with its group's original."""
-    fields = Estate.from_folder(spark, folder).scanned_listing("model_fields")
-    return duplication.copy_groups(fields).where("copies > 1")
+    return _copy_groups(Estate.from_folder(spark, folder)).where("copies > 1")
 
 
 def similar_datasets(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """The pairs of datasets with nearly the same fields, which could be migrated as one."""
-    fields = Estate.from_folder(spark, folder).scanned_listing("model_fields")
-    return duplication.similar_pairs(fields, threshold)
+    estate = Estate.from_folder(spark, folder)
+    fields = estate.listing("model_fields")
+    return duplication.similar_pairs(_copy_groups(estate), fields, threshold)

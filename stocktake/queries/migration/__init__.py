@@ -20,7 +20,7 @@ _LOAD_QUERY = [*TABLE, "expression_type", "object_name", "target_table"]
 
 def _analysed(estate: Estate) -> tuple[DataFrame, DataFrame]:
     """The features and relationships of the scanned datasets, without saving them."""
-    features = checkpoint(estate.scanned(estate.flagged_profiles))
+    features = checkpoint(estate.flagged_profiles.select(*selection.FEATURES))
     return features, estate.scanned_listing("model_relationships")
 
 

@@ -130,4 +130,5 @@ def test_similar_pairs_agree_with_comparing_everything(spark, monkeypatch, thres
 
     expected = [row for row in overlaps if row[3] >= threshold]
     assert {threshold, 1} < {row[3] for row in expected}
-    assert_rows(duplication.similar_pairs(fields, threshold), expected)
+    groups = duplication.copy_groups(duplication.fingerprints(fields))
+    assert_rows(duplication.similar_pairs(groups, fields, threshold), expected)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from stocktake.operators.sheets import ledger, sites, tanks
+from stocktake.operators.sheets import daily, ledger, sites, tanks
 from stocktake.operators.sheets.cells import Period
 from stocktake.plans import sheet_exports
 from stocktake.plans.sheet_extraction import run_extraction
@@ -161,8 +161,9 @@ def test_ullage_allowance_is_a_parameter(cells):
     assert_rows(violations(100), [(1, 2, 0, None), (2, 1, 0, None)])
 
 
-def test_bounds_do_not_depend_on_where_bands_are_cut(spark, odd_folder, monkeypatch):
+def test_results_depend_neither_on_bands_nor_on_the_broadcast(spark, odd_folder, monkeypatch):
     monkeypatch.setattr(sites, "BAND_ROWS", 7)
+    monkeypatch.setattr(daily, "BROADCAST_ROWS", 0)
     bounds = sheets.section_bounds(spark, odd_folder)
     assert_same_rows(bounds.toArrow(), sql_result("section_bounds", odd_folder))
     loads = sheets.fuel_loads(spark, odd_folder)
