@@ -52,6 +52,7 @@ _OPTIONS = {
     "--client": {"required": True, "help": "returns a client of the BI service", **_FUNCTION},
     "--model": {"help": "returns a client of a language model", **_FUNCTION},
     "--connect": {"help": "returns a DB-API connection to deploy to", **_FUNCTION},
+    "--keep-going": {"action": "store_true", "help": "an error stops only its own script"},
     "--rehearse": {"action": "store_true", "help": "run on empty in-memory databases"},
     "--source": {"required": True, "help": "an all-text Parquet table"},
     "--steps": {"type": Path, "required": True, "help": "JSON file with the list of steps"},
@@ -205,14 +206,14 @@ def export_load_scripts(spark: SparkSession, options: Options) -> DataFrame:
     return outcomes.groupBy("status").count()
 
 
-@_command("--scripts", "--datasets", "--rehearse", "--connect")
+@_command("--scripts", "--datasets", "--rehearse", "--connect", "--keep-going")
 def run_scripts(spark: SparkSession, options: Options) -> DataFrame:
     """Check the table scripts; rehearse or deploy them if asked to."""
     execute = scripts.check_statements
     if options.rehearse:
         execute = warehouse.rehearse
     elif options.connect:
-        execute = partial(warehouse.deploy, connect=options.connect)
+        execute = partial(warehouse.deploy, connect=options.connect, halt=not options.keep_going)
     files = script_run.discover_scripts(spark, options.scripts)
     return script_run.run_scripts(files, _output(spark, options), options.datasets, execute)
 

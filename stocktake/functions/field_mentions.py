@@ -26,7 +26,10 @@ def _member(node: dict, key: str) -> dict:
 
 
 def _mentions(document: str) -> Iterator[tuple]:
-    pending = [{"": json.loads(document)}]
+    try:
+        pending = [{"": json.loads(document)}]
+    except ValueError:
+        return
     while pending:
         node = pending.pop()
         kind = "Column" if "Column" in node else "Measure"
@@ -51,7 +54,7 @@ def _mentions_per_row(rows: pa.Array) -> pa.Array:
 
 
 def field_mentions(documents: Column) -> Column:
-    """List the `Column` and `Measure` nodes in an array of valid JSON texts.
+    """List the `Column` and `Measure` nodes in an array of JSON texts; other texts have none.
 
     Member objects and the objects directly inside member lists are searched; lists within lists
     are not. Each find has its object_type, the `name` beside it, its `entity` and its `property`.

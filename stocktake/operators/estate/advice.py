@@ -13,7 +13,7 @@ _ACTIONS = {
         scores.CONNECTED_TABLE_POINTS + scores.NOT_ISOLATED_POINTS,
     ),
     "remove_unused_columns": ("unused_columns", "total_columns", scores.USED_COLUMN_POINTS),
-    "remove_unused_tables": ("unused_tables", "total_tables", scores.USED_TABLE_POINTS),
+    "check_unused_tables": ("unused_tables", "total_tables", scores.USED_TABLE_POINTS),
     "remove_unused_measures": ("unused_measures", "total_measures", 0),
 }
 
@@ -24,7 +24,8 @@ def improvement_advice(context: DataFrame, features: DataFrame) -> DataFrame:
     No real model is flawless, so what can be attained is learned from the estate: `peer_share` is
     the share of flawed objects that the best quarter of datasets of similar size stay within.
     `expected_gain` is the points won by getting there, `full_gain` those for fixing everything.
-    `start_with_table` is the table with the most fields that the action concerns.
+    `start_with_table` is the table with the most fields that the action concerns. Unused tables
+    are only to be checked, since a table that nothing names may still have used fields.
     """
     cases = ", ".join(
         f"'{action}', {', '.join(map(str, rule))}" for action, rule in _ACTIONS.items()
@@ -71,7 +72,7 @@ def _worst_tables(features: DataFrame) -> DataFrame:
     tables = features.groupBy("dataset_id", "table_name").agg(
         F.expr("count_if(table_is_isolated) AS connect_isolated_tables"),
         F.expr("count_if(NOT is_used AND object_type <> 'measure') AS remove_unused_columns"),
-        F.expr("if(bool_or(is_used), 0, count(*)) AS remove_unused_tables"),
+        F.expr("if(bool_or(is_used), 0, count(*)) AS check_unused_tables"),
         F.expr("count_if(NOT is_used AND object_type = 'measure') AS remove_unused_measures"),
     )
     return (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Sets aside about a quarter of the datasets, with all their fields.
 HOLDOUT = "right(dataset_id, 1) IN ('0', '1', '2', '3')"
 
-# Nothing here depends on reports, so the models can judge a dataset before any is parsed.
+# No input needs a report layout, so the models can rate a dataset before any is parsed.
 _FIELD_INPUTS = [
     "object_type = 'measure'",
     "object_type = 'calculated_column'",

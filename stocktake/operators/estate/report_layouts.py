@@ -17,7 +17,8 @@ from stocktake.operators.common import with_costly_column
 _LAYOUT = """
     sections array<struct<
         displayName: string, filters: string,
-        visualContainers: array<struct<config: string, filters: string>>>>"""
+        visualContainers: array<struct<config: string, filters: string>>>>,
+    _corrupt_record string"""
 _CONFIG = "name string, singleVisual string"
 _VISUAL = """
     visualType string, projections map<string, array<struct<queryRef: string>>>,
@@ -73,6 +74,7 @@ def decode_layouts(reports: DataFrame) -> DataFrame:
     problem = (
         F.when(F.expr("coalesce(layout_json, '') = ''"), "The report has no layout")
         .when(F.isnull("layout"), "The layout is not a JSON object with members")
+        .when(F.isnotnull("layout._corrupt_record"), "A page or container is of the wrong type")
         .when(F.exists("raw", _is_broken), "A config or filter list is not valid JSON")
     )
     rows = with_costly_column(rows, "layout_problem", problem)

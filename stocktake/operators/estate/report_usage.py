@@ -11,6 +11,7 @@ from stocktake.operators.estate.report_layouts import used_object, used_table
 # The report format for which the service lists the used objects itself.
 LISTED_FORMAT = "PBIR"
 
+_KINDS = ("Table", "Column", "Measure")
 _REPORT = ["report_id", "report_name", "workspace_id", "workspace_name", "dataset_id"]
 
 # In a sorted array, the objects that differ from the one before.
@@ -101,6 +102,16 @@ def object_usage(extracted: DataFrame) -> DataFrame:
     )
 
 
+def object_lists(extracted: DataFrame) -> DataFrame:
+    """Per report, the sorted names of its tables, of its columns and of its measures."""
+    lists = [f"{_of_kind(kind)}.full_reference AS {kind.lower()}_names" for kind in _KINDS]
+    return extracted.selectExpr("report_id", *lists)
+
+
+def _of_kind(kind: str) -> str:
+    return f"filter(objects, object -> object.object_type = '{kind}')"
+
+
 def metadata(extracted: DataFrame) -> DataFrame:
     """Per report: how its objects were extracted and how many there are, or why that failed."""
     return extracted.selectExpr(
@@ -108,10 +119,7 @@ def metadata(extracted: DataFrame) -> DataFrame:
         "report_format",
         "extraction_method",
         "extraction_method <> 'None' AS extraction_success",
-        *[
-            f"bigint(size(filter(objects, o -> o.object_type = '{kind}'))) AS {kind.lower()}_count"
-            for kind in ("Table", "Column", "Measure")
-        ],
+        *[f"bigint(size({_of_kind(kind)})) AS {kind.lower()}_count" for kind in _KINDS],
         "visuals_count",
         "filters_count",
         "error_message",

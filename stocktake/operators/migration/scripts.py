@@ -86,34 +86,37 @@ def check_statements(statements: DataFrame) -> DataFrame:
     )
 
 
-def script_outcomes(dataset_ids: DataFrame, scripts: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Sum up the outcomes of the statements for each of the distinct dataset ids.
+def with_reached(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add whether a run in the order of the ids, halting at the first error, gets to a dataset."""
+    first_failure = outcomes.where("outcome = 'rejected'").agg(F.min("dataset_id")).scalar()
+    return rows.withColumn("reached", F.coalesce(F.col("dataset_id") <= first_failure, F.lit(True)))
 
-    `reached` tells whether a run in the order of the ids, halting at the first error, gets there.
-    """
+
+def script_outcomes(dataset_ids: DataFrame, scripts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Sum up the outcomes of the statements for each of the distinct dataset ids."""
     rejected = "max(struct(statement_no, log_name, snippet)) FILTER (WHERE outcome = 'rejected')"
     per_script = outcomes.groupBy("dataset_id").agg(
         F.expr("count(*) AS total_statements"),
         F.expr("count_if(outcome = 'executed') AS executed"),
         F.expr(f"{rejected} AS rejected"),
     )
-    first_failure = outcomes.where("outcome = 'rejected'").agg(F.min("dataset_id"))
     return (
-        dataset_ids.join(scripts.select("dataset_id", "file_path"), "dataset_id", "left")
+        with_reached(dataset_ids, outcomes)
+        .join(scripts.select("dataset_id", "file_path"), "dataset_id", "left")
         .join(per_script, "dataset_id", "left")
-        .withColumn("first_failure", first_failure.scalar())
         .selectExpr(
             "dataset_id",
             """CASE WHEN file_path IS NULL THEN 'missing'
                     WHEN total_statements IS NULL THEN 'empty'
                     WHEN rejected IS NOT NULL THEN 'failed'
+                    WHEN executed < total_statements THEN 'halted'
                     ELSE 'success' END AS status""",
             "coalesce(total_statements, 0) AS total_statements",
             "coalesce(executed, 0) AS executed",
             "rejected.statement_no AS failed_statement_no",
             "rejected.log_name AS failed_name",
             "rejected.snippet AS failed_snippet",
-            "(dataset_id > first_failure) IS NOT TRUE AS reached",
+            "reached",
         )
     )
 

@@ -12,21 +12,27 @@ from stocktake.operators.sheets.settings import named_settings
 TANK = ["city", "site", "product", "tank_number"]
 
 
-def check_ullage(cells: DataFrame, period: Period, allowance: float = 1.0) -> DataFrame:
-    """Per tank, count the days on which capacity minus reading misses the stated free space."""
-    layout = SheetLayout(cells, [READINGS, ULLAGE, TANK_SIZES])
-    days = (
-        unpack(site_strips(layout, [READINGS, ULLAGE], layout.dates(period)))
-        .groupBy(*TANK, "col_idx", "sheet_date")
+def _tank_days(layout: SheetLayout, period: Period) -> DataFrame:
+    """The reading, ullage and tank_size in each date column, for the tanks that have a size."""
+    sizes = named_settings(layout, TANK_SIZES, "tank_size")
+    packed = strips(layout, [READINGS, ULLAGE], layout.dates(period)).repartition(*TANK)
+    return (
+        unpack(packed.join(sizes, TANK))
+        .groupBy(*TANK, "col_idx", "sheet_date", "tank_size")
         .agg(
             F.expr(f"max(amount) FILTER (WHERE section_name = '{READINGS.name}') AS reading"),
             F.expr(f"max(amount) FILTER (WHERE section_name = '{ULLAGE.name}') AS ullage"),
         )
-        .where("reading IS NOT NULL AND ullage IS NOT NULL")
     )
+
+
+def check_ullage(cells: DataFrame, period: Period, allowance: float = 1.0) -> DataFrame:
+    """Per tank, count the days on which capacity minus reading misses the stated free space."""
+    layout = SheetLayout(cells, [READINGS, ULLAGE, TANK_SIZES])
     gap = F.expr("abs(tank_size - reading - ullage)")
     return (
-        days.join(named_settings(layout, TANK_SIZES, "tank_size"), TANK)
+        _tank_days(layout, period)
+        .where("reading IS NOT NULL AND ullage IS NOT NULL")
         .groupBy(*TANK, "tank_size")
         .agg(
             F.count("*").alias("checked"),
@@ -62,6 +68,22 @@ def reorder_needs(cells: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def impossible_readings(cells: DataFrame, period: Period) -> DataFrame:
+    """The readings below zero or above the tank's capacity, most often a slipped digit.
+
+    `implied_reading` is the capacity minus that day's free space, where that is a possible value.
+    """
+    layout = SheetLayout(cells, [READINGS, ULLAGE, TANK_SIZES])
+    return (
+        _tank_days(layout, period)
+        .where("reading NOT BETWEEN 0 AND tank_size")
+        .selectExpr(
+            "* EXCEPT (ullage)",
+            "if(ullage BETWEEN 0 AND tank_size, tank_size - ullage, NULL) AS implied_reading",
+        )
+    )
+
+
 def reading_gaps(cells: DataFrame, period: Period) -> DataFrame:
     """One row per run of date columns in which a tank has no reading; open ones last to the end."""
     layout = SheetLayout(cells, [READINGS])

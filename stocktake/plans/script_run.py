@@ -32,10 +32,8 @@ def run_scripts(
     script counts as a failure, and the run goes on.
     """
     found, ids = scripts.table_scripts(files), id_table(output.spark, dataset_ids)
-    if ids is None:
-        ids = found.select("dataset_id")
-    else:
-        found = within(found, ids)
+    found = checkpoint(found if ids is None else within(found, ids))
+    ids = found.select("dataset_id") if ids is None else ids
     outcomes = checkpoint(execute(scripts.split_statements(found)))
     results, _ = side_by_side(
         output.spark,

@@ -152,10 +152,20 @@ def ddl_script_run(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_ddl_deploy(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse the deployment of every script on an empty database; one row per statement.
 
-    `warehouse.deploy` does the same on a real warehouse.
+    `reached` marks the scripts that a deployment in order would get to before it halts.
+    `warehouse.deploy` runs the same code on a real warehouse.
     """
     outcomes = warehouse.rehearse(script_statements(spark, folder))
-    return outcomes.select("dataset_id", "statement_no", "table_name", "outcome", "error_message")
+    return scripts.with_reached(outcomes, outcomes).drop("statement_text", "log_name", "snippet")
+
+
+def generated_script_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Write fresh table scripts, find them again as files and rehearse them; one row per script."""
+    output = fresh_output(spark)
+    written = checkpoint(ddl.scripts(ddl.statements(_tables(spark, folder))))
+    migration.write_table_scripts(written, output)
+    files = script_run.discover_scripts(spark, output.root)
+    return script_run.run_scripts(files, output, execute=warehouse.rehearse)
 
 
 def staging_transform(spark: SparkSession, folder: str) -> DataFrame:

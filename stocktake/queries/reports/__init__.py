@@ -48,6 +48,11 @@ def report_object_usage(spark: SparkSession, folder: str) -> DataFrame:
     return Estate.from_folder(spark, folder).report_objects
 
 
+def report_object_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The sorted tables, columns and measures of each analysed report, as three lists."""
+    return report_usage.object_lists(Estate.from_folder(spark, folder).extracted_reports)
+
+
 def report_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """How each analysed report's objects were extracted and how many there are."""
     return report_usage.metadata(Estate.from_folder(spark, folder).extracted_reports)

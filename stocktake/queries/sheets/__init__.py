@@ -163,6 +163,11 @@ def tank_reorder_needs(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
     return tanks.reorder_needs(_cells(spark, folder), Period.until(as_of))
 
 
+def impossible_readings(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The readings that no tank of that size can have, with the value that its ullage implies."""
+    return tanks.impossible_readings(_cells(spark, folder), Period.until(as_of))
+
+
 def reading_gaps(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Every stretch of days in which a tank has no usable reading."""
     return tanks.reading_gaps(_cells(spark, folder), Period.until(as_of))

@@ -76,6 +76,6 @@ def dataset_score_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_improvement_advice(spark: SparkSession, folder: str) -> DataFrame:
-    """The changes that would raise each dataset's score most, judged by what its peers attain."""
+    """The changes that would raise each dataset's score most, going by what its peers attain."""
     estate = Estate.from_folder(spark, folder)
     return advice.improvement_advice(estate.context, estate.flagged_profiles)

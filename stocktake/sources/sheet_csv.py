@@ -39,7 +39,7 @@ def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _text_problem(outline: Column) -> Column:
-    """Judge CSV text in which every quoted part has been replaced by one plain character."""
+    """Check CSV text in which every quoted part has been replaced by one plain character."""
     records = F.filter(F.split(outline, r"[\r\n]+"), lambda line: line.rlike(r"[^ \t]"))
     commas = F.transform(
         records, lambda line: F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
@@ -54,7 +54,7 @@ def _text_problem(outline: Column) -> Column:
 
 
 def download_problem() -> Column:
-    """Why a download cannot be read, judged by `http_status` and `csv_text`; null if it can."""
+    """Why a download cannot be read, going by `http_status` and `csv_text`; null if it can."""
     status = F.col("http_status")
     outline = F.regexp_replace("csv_text", f'{_OPENING_QUOTE}{_IN_QUOTES}"', "q")
     return (

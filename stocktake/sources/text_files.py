@@ -24,7 +24,10 @@ _MAX_NAME_BYTES = 200
 
 
 def read_text_files(spark: SparkSession, root: str, subfolder: str, name_pattern: str) -> DataFrame:
-    """Read matching UTF-8 files whole, as `file_path` (relative to `root`) and `file_text`."""
+    """Read matching UTF-8 files whole, as `file_path` (relative to `root`) and `file_text`.
+
+    A file of zero bytes counts as absent.
+    """
     files = spark.read.load(
         f"{root}/{subfolder}", "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern
     )

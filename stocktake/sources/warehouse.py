@@ -1,6 +1,7 @@
 """Execute table scripts in a warehouse, through any DB-API connection."""
 
 import sqlite3
+import uuid
 from collections.abc import Callable
 from contextlib import closing
 from functools import partial
@@ -28,28 +29,40 @@ def _attempt(connection: Any, *statements: str) -> str | None:
     return None
 
 
-def _execute_once(connection: Any, sql: str, digest: str) -> str | None:
+def _in_journal(connection: Any, condition: str) -> bool:
     cursor = connection.cursor()
-    cursor.execute(f"SELECT 1 FROM {JOURNAL} WHERE digest = '{digest}'")
-    if cursor.fetchall():
-        return None
-    return _attempt(connection, f"INSERT INTO {JOURNAL} VALUES ('{digest}')", sql)
+    cursor.execute(f"SELECT 1 FROM {JOURNAL} WHERE {condition}")
+    return bool(cursor.fetchall())
 
 
-def _run_script(connect: Callable[[], Any], script: pa.Table) -> pa.Table:
-    script, errors = script.sort_by("statement_no"), []
+def _execute(connection: Any, sql: str, digest: str, halt_mark: str) -> tuple[str, str | None]:
+    """The outcome and error of one statement. An entry that starts with the mark halts the run."""
+    if _in_journal(connection, f"digest = '{digest}'"):
+        return "executed", None
+    own_halt = halt_mark + digest[len(halt_mark) :]
+    if halt_mark and _in_journal(
+        connection, f"digest LIKE '{halt_mark}%' AND digest <> '{own_halt}'"
+    ):
+        return "skipped", None
+    error = _attempt(connection, f"INSERT INTO {JOURNAL} VALUES ('{digest}')", sql)
+    if error and halt_mark:
+        _attempt(connection, f"INSERT INTO {JOURNAL} VALUES ('{own_halt}')")
+    return "rejected" if error else "executed", error
+
+
+def _run_script(connect: Callable[[], Any], halt_mark: str, script: pa.Table) -> pa.Table:
+    script, results = script.sort_by("statement_no"), []
     with closing(connect()) as connection:
         _attempt(connection, f"CREATE TABLE {JOURNAL} (digest CHAR(64))")
-        for statement in script.select(["sql", "digest"]).to_pylist():
-            errors.append(_execute_once(connection, **statement))
-            if errors[-1]:
+        for statement in script.to_pylist():
+            results.append(_execute(connection, statement["sql"], statement["digest"], halt_mark))
+            if results[-1][0] != "executed":
                 break
-    skipped = script.num_rows - len(errors)
-    outcomes = ["rejected" if error else "executed" for error in errors] + ["skipped"] * skipped
+    outcomes, errors = zip(*results, *[("skipped", None)] * (script.num_rows - len(results)))
     return (
         script.drop_columns(["sql", "digest"])
         .append_column("outcome", pa.array(outcomes, pa.string()))
-        .append_column("error_message", pa.array(errors + [None] * skipped, pa.string()))
+        .append_column("error_message", pa.array(errors, pa.string()))
     )
 
 
@@ -57,28 +70,30 @@ def deploy(
     statements: DataFrame,
     connect: Callable[[], Any],
     connections: int = 8,
+    halt: bool = True,
     sql: str = "statement_text",
 ) -> DataFrame:
     """Execute each script in order up to its first error; add `outcome` and `error_message`.
 
-    Different scripts run side by side, on at most `connections` connections. A statement and its
-    entry in the journal share a transaction, so a lost task or a second run repeats nothing.
+    Scripts run side by side on at most `connections` connections, each in the order of the dataset
+    ids. With `halt`, an error also stops all other scripts before their next statement. A statement
+    and its journal entry share a transaction, so a lost task or a second run repeats nothing.
     `sql` is the expression for the text to send, for warehouses of another dialect.
     """
+    halt_mark = uuid.uuid4().hex if halt else ""
     added = [StructField(name, StringType()) for name in ("outcome", "error_message")]
+    schema = StructType([*statements.schema, *added])
     digest = "sha2(to_json(struct(dataset_id, statement_no, statement_text)), 256) AS digest"
     return checkpoint(
         statements.selectExpr("*", f"{sql} AS sql", digest)
         .repartition(connections, "dataset_id")
         .groupBy("dataset_id")
-        .applyInArrow(
-            lambda script: _run_script(connect, script), StructType([*statements.schema, *added])
-        )
+        .applyInArrow(lambda script: _run_script(connect, halt_mark, script), schema)
     )
 
 
 def rehearse(statements: DataFrame) -> DataFrame:
-    """Deploy each script to an empty in-memory SQLite database, to see what a parser refuses."""
+    """Deploy each script to its own in-memory SQLite database, to see what a parser refuses."""
     portable = r"regexp_replace(replace(statement_text, ']]', '_'), r'(?i)\(\s*MAX\s*\)', '(8000)')"
     cores = statements.sparkSession.sparkContext.defaultParallelism
-    return deploy(statements, partial(sqlite3.connect, ":memory:"), cores, portable)
+    return deploy(statements, partial(sqlite3.connect, ":memory:"), cores, halt=False, sql=portable)

@@ -1,14 +1,16 @@
 """Estate operators on cases worked out by hand or by brute force. All catalogs are made up."""
 
 import json
+from collections.abc import Iterator
 from itertools import combinations
 from random import Random
 
 import pytest
 
 from stocktake.operators.estate import duplication, report_layouts, scores
+from stocktake.plans.estate_analysis import Estate
 from stocktake.queries import catalog, usage
-from tests.support import assert_rows, land, table
+from tests.support import assert_rows, land, rows_of, table
 
 WORKSPACES = [("w", "Team", None)]
 
@@ -39,6 +41,42 @@ def test_fields_are_found_at_any_depth_but_not_in_nested_lists(spark):
     )
 
 
+def with_wrong_types(value) -> Iterator:
+    """Every variant of a JSON value in which one part is replaced by a value of another type."""
+    yield from [None, 7, True, "text", "", [], [7], [[]], {}, {"x": "y"}]
+    if isinstance(value, dict):
+        for key in value:
+            yield from (value | {key: wrong} for wrong in with_wrong_types(value[key]))
+    elif isinstance(value, list):
+        yield from ([wrong, *value] for wrong in with_wrong_types(value[0]))
+
+
+def test_no_wrongly_typed_member_stops_the_analysis(spark, tmp_path):
+    field, source = column("Sales", "x"), [{"Entity": "Sales"}]
+    condition = {"From": source, "Where": [{"Condition": {"In": {"Expressions": [field]}}}]}
+    filters = [{"name": "f", "expression": field, "filter": condition}]
+    visual = {
+        "projections": {"Y": [{"queryRef": "Sales.x"}]},
+        "prototypeQuery": {"From": source, "Select": [field | {"Name": "Sales.\ud800"}]},
+        "objects": field,
+    }
+    container = {"config": {"name": "v", "singleVisual": visual}, "filters": filters}
+    page = {"displayName": "p", "filters": filters, "visualContainers": [container]}
+    layouts = [json.dumps(one) for one in with_wrong_types({"sections": [page]})]
+    sources = with_wrong_types([{"datasourceType": "Sql", "connectionDetails": {"server": "s"}}])
+    folder = land(
+        tmp_path,
+        workspaces=WORKSPACES,
+        datasets=[(f"d{n}", "D", "w", json.dumps(one)) for n, one in enumerate(sources)],
+        reports=[(text, "R", "PowerBIReport", "w", "d0", None, None, text) for text in layouts],
+    )
+    estate = Estate.from_folder(spark, folder)
+    methods = {row.report_id: row.extraction_method for row in estate.extracted_reports.collect()}
+
+    assert set(methods) == set(layouts) and rows_of(estate.datasources)
+    assert methods[json.dumps({"sections": [7, page]})] == "None"
+
+
 def test_names_count_across_datasets_only_in_the_estate_closure(spark, tmp_path):
     folder = land(
         tmp_path,

@@ -2,6 +2,7 @@
 
 import json
 import sqlite3
+from collections import Counter
 from contextlib import closing
 from functools import partial
 from pathlib import Path
@@ -11,7 +12,11 @@ import pytest
 from stocktake.operators.migration import ddl, scripts
 from stocktake.plans import migration, script_run
 from stocktake.plans.estate_analysis import RESULT_TABLES, Estate, run_analysis
-from stocktake.queries.migration import ddl_documentation, warehouse_ddl_deploy
+from stocktake.queries.migration import (
+    ddl_documentation,
+    generated_script_run,
+    warehouse_ddl_deploy,
+)
 from stocktake.sources import warehouse
 from stocktake.sources.sinks import OutputFolder
 from tests.support import assert_rows, land, rows_of, sql_result, table
@@ -185,7 +190,7 @@ def test_load_scripts_never_overwrite_each_other(analysis, output):
     ]
 
 
-def test_deployment_stops_a_script_at_its_error_and_can_be_repeated(spark, tmp_path):
+def test_deployment_halts_at_an_error_and_can_be_taken_up_again(spark, tmp_path):
     def script(dataset_id, *tables):
         text = "\n".join(f"CREATE TABLE [{name}] (\n[id] INT);" for name in tables)
         return f"sql_scripts/{dataset_id}/{dataset_id}_create_tables.sql", text
@@ -194,16 +199,23 @@ def test_deployment_stops_a_script_at_its_error_and_can_be_repeated(spark, tmp_p
     statements = scripts.split_statements(scripts.table_scripts(files))
     connect = partial(sqlite3.connect, str(tmp_path / "warehouse.db"))
 
-    for _ in range(2):
-        assert_rows(
-            warehouse.deploy(statements, connect, connections=1).select("table_name", "outcome"),
-            [("One", "executed"), ("ONE", "rejected"), ("Two", "skipped"), ("Three", "executed")],
-        )
+    first = [("One", "executed"), ("ONE", "rejected"), ("Two", "skipped")]
+    for halt, second in [(True, "skipped"), (False, "executed"), (True, "executed")]:
+        outcomes = warehouse.deploy(statements, connect, connections=1, halt=halt)
+        assert_rows(outcomes.select("table_name", "outcome"), [*first, ("Three", second)])
     with closing(connect()) as connection:
         created = connection.execute("SELECT name FROM sqlite_master").fetchall()
     assert sorted(created) == [("One",), ("Three",), (warehouse.JOURNAL,)]
 
 
+def test_all_generated_scripts_are_found_again_and_run(spark, sample_folder):
+    written = sql_result("create_table_scripts", sample_folder)["dataset_id"].to_pylist()
+    assert_rows(
+        generated_script_run(spark, sample_folder).select("dataset_id", "status", "executed"),
+        [(dataset_id, "success", count) for dataset_id, count in Counter(written).items()],
+    )
+
+
 def test_rehearsal_gives_every_statement_one_outcome_in_order(spark, odd_folder):
     outcomes = warehouse_ddl_deploy(spark, odd_folder).orderBy("statement_no").toPandas()
     initials = outcomes.outcome.str[0].groupby(outcomes.dataset_id).sum()

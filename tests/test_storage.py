@@ -19,7 +19,7 @@ def test_text_files_round_trip_and_outdated_ones_are_emptied(spark, output):
         )
 
     def assert_stored(files):
-        found = read_text_files(spark, output.root, "tree", "*.sql").where("file_text <> ''")
+        found = read_text_files(spark, output.root, "tree", "*.sql")
         assert_rows(found, [(f"tree/{path}", text) for path, text in files.items()])
 
     first = {"a b/ü+%20.sql": "é\r\n😀", "c/old.sql": "old"}
