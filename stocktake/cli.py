@@ -249,6 +249,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for option in names:
             subparser.add_argument(option, **_OPTIONS[option])
     options = parser.parse_args(arguments)
+    if options.command is migrate and options.all == bool(options.datasets):
+        parser.error("migrate needs either --all or --datasets")
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("stocktake").setLevel(logging.INFO)

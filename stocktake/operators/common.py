@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 8
+COPIES_PER_BLOCK = 100
 
 
 def salted_join(
@@ -40,6 +41,17 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     )
 
 
+def numbered_copies(rows: DataFrame, count: str, name: str) -> DataFrame:
+    """Repeat each row `count` times, numbering from 1; many copies are made by many tasks."""
+    last = f"least(_first + {COPIES_PER_BLOCK - 1}, {count})"
+    return (
+        rows.withColumn("_first", F.expr(f"explode(sequence(1, {count}, {COPIES_PER_BLOCK}))"))
+        .hint("rebalance")
+        .withColumn(name, F.expr(f"explode(sequence(_first, {last}))"))
+        .drop("_first")
+    )
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stocktake.functions.m_steps import m_to_sql
 from stocktake.functions.names import safe_file_part
 from stocktake.functions.text import non_empty, one_line, snippet, strip
-from stocktake.operators.common import salted_join, with_costly_column
+from stocktake.operators.common import numbered_copies, salted_join, with_costly_column
 from stocktake.sources.remote import Client, call_each
 from stocktake.sources.text_files import path_part
 
@@ -113,8 +113,8 @@ def translate(
 def script_files(translations: DataFrame, generated_at: Column) -> DataFrame:
     """The `file_path` and `file_text` for every successful translation.
 
-    Where different translations of a dataset claim one file name, each gets a digest of its content
-    added, so that none overwrites another. Exact repeats share their file.
+    Where several translations of a dataset claim one file name, each gets a digest of its content
+    and a copy number added, so that none overwrites another and every run gives the same names.
     """
     header = {
         "Dataset": F.expr("concat(dataset_name, ' (', dataset_id, ')')"),
@@ -126,22 +126,17 @@ def script_files(translations: DataFrame, generated_at: Column) -> DataFrame:
         "Original M code": F.col("m_snippet"),
     }
     lines = [F.concat(F.lit(f"-- {title}: "), one_line(value)) for title, value in header.items()]
-    files = (
-        translations.where("status = 'success'")
-        .select(
-            "dataset_id",
-            "file_name",
-            F.concat_ws("\n", *lines, F.lit(""), "generated_sql").alias("body"),
-        )
-        .distinct()
-    )
+    body = F.concat_ws("\n", *lines, F.lit(""), "generated_sql").alias("body")
     name = ["dataset_id", "file_name"]
-    contested = files.groupBy(*name).count().where("count > 1")
-    digest = "concat('.', left(sha2(body, 256), 16), '.sql')"
-    unique_name = F.expr(f"if(count IS NULL, file_name, replace(file_name, '.sql', {digest}))")
+    texts = translations.where("status = 'success'").groupBy(*name, body).count()
+    contested = texts.groupBy(*name).agg(F.sum("count").alias("claims")).where("claims > 1")
+    files = numbered_copies(salted_join(texts, contested, name, ["body"], "left"), "count", "copy")
+
+    ending = "concat('.', left(sha2(body, 256), 16), '.', copy, '.sql')"
+    unique_name = F.expr(f"if(claims IS NULL, file_name, replace(file_name, '.sql', {ending}))")
     path = F.concat_ws("/", path_part("dataset_id"), F.lit("m_to_sql"), path_part(unique_name))
     stamp = F.date_format(generated_at, "yyyy-MM-dd HH:mm:ssXXX")
-    return salted_join(files, contested, name, spread_by=["body"], how="left").select(
+    return files.select(
         path.alias("file_path"),
         F.format_string("-- Generated: %s\n%s\n", stamp, "body").alias("file_text"),
     )

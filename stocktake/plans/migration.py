@@ -20,7 +20,6 @@ from stocktake.sources.text_files import path_part, write_text_files
 log = logging.getLogger(__name__)
 
 SPEC_FOLDER = "migration_specs"
-LOAD_SCRIPT_FOLDER = "load_scripts"
 MIGRATION_LOG = "tsql_migration_results"
 TRANSLATION_LOG = "m_to_sql_transformations"
 
@@ -50,7 +49,7 @@ def write_specs(dataset_specs: DataFrame, output: OutputFolder, complete: bool =
         F.concat(path_part("dataset_id"), F.lit(".json")).alias("file_path"),
         specs.as_json(run_time()).alias("file_text"),
     )
-    return write_text_files(files, output.path(SPEC_FOLDER), complete)
+    return write_text_files(files, output.path(SPEC_FOLDER), "specs", complete)
 
 
 def write_table_scripts(scripts: DataFrame, output: OutputFolder, complete: bool = True) -> int:
@@ -59,7 +58,7 @@ def write_table_scripts(scripts: DataFrame, output: OutputFolder, complete: bool
         F.format_string(f"%1$s/%1$s{SCRIPT_SUFFIX}", path_part("dataset_id")).alias("file_path"),
         F.col("script_text").alias("file_text"),
     )
-    return write_text_files(files, output.path(SCRIPT_FOLDER), complete)
+    return write_text_files(files, output.path(SCRIPT_FOLDER), "tables", complete)
 
 
 def run_migration(
@@ -137,6 +136,6 @@ def export_load_scripts(
     expressions = expressions if ids is None else within(expressions, ids)
     translations = checkpoint(load_queries.translate(expressions, translator, prefix))
     files = checkpoint(load_queries.script_files(translations, now))
-    written = write_text_files(files, output.path(LOAD_SCRIPT_FOLDER), complete=ids is None)
+    written = write_text_files(files, output.path(SCRIPT_FOLDER), "loads", complete=ids is None)
     log.info("Load scripts: %d files", written)
     return output.save(TRANSLATION_LOG, translations.withColumn("timestamp", now))

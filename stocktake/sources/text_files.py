@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from stocktake.functions.text import unescape_uri
 from stocktake.sources.paths import exists, qualified
 
-# The list of all the files that any run has set out to write below a folder.
-_MANIFEST = "_manifest"
 _MAX_NAME_BYTES = 200
 
 
@@ -69,14 +67,14 @@ def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch({"written": pa.array([written], pa.int64())})
 
 
-def write_text_files(files: DataFrame, folder: str, complete: bool = True) -> int:
+def write_text_files(files: DataFrame, folder: str, kind: str, complete: bool = True) -> int:
     """Write each `file_text` to its `file_path` below the folder; return the number of files.
 
-    An empty text creates no file, but empties one that exists. If the files are `complete`, those
-    that earlier runs wrote and this one does not are emptied too, so no outdated text stays in
-    force. Nothing is deleted, and files from other hands are left alone.
+    An empty text creates no file, but empties one that exists. A manifest lists all files of this
+    `kind` that any run set out to write. If the files are `complete`, the others in it are emptied
+    too, so no outdated text stays in force. Nothing is deleted, and other files are left alone.
     """
-    spark, manifest = files.sparkSession, f"{folder}/{_MANIFEST}"
+    spark, manifest = files.sparkSession, f"{folder}/_written_{kind}"
     files = files.select("file_path", "file_text")
     unlisted = files.where("file_text <> ''").select("file_path")
     if exists(spark, manifest):

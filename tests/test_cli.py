@@ -48,6 +48,7 @@ def test_a_query_is_saved_under_its_name(odd_folder, output, capsys):
     assert output.has("expression_step_usage") and "Group" in capsys.readouterr().out
 
 
-def test_an_unknown_query_is_refused():
+@pytest.mark.parametrize("arguments", ["query nothing --data x", "migrate --analysis x"])
+def test_wrong_calls_are_refused(arguments):
     with pytest.raises(SystemExit):
-        main(["query", "nothing", "--data", "x", "--output", "y"])
+        main([*arguments.split(), "--output", "y"])

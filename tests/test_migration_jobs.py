@@ -75,7 +75,7 @@ def analysis(spark, tmp_path_factory):
         model_expressions=[
             ("sales", "Days", None, None, LOAD % "Day"),
             ("sales", "Net Sales", None, None, LOAD % "a"),
-            ("sales", "Net Sales", None, None, LOAD % "b"),
+            *[("sales", "Net Sales", None, None, LOAD % "b")] * 201,
             ("sales", "Spare", None, None, "untranslatable"),
         ],
     )
@@ -95,7 +95,7 @@ def test_a_second_analysis_leaves_one_stamped_copy(spark, analysis):
     tables = [spark.read.parquet(analysis.path(name)) for name in RESULT_TABLES.values()]
     stamps = [rows_of(saved.select("analysis_date")) for saved in tables]
 
-    assert list(map(len, stamps)) == [2, 5, 1, 1, 4, 2]
+    assert list(map(len, stamps)) == [2, 5, 1, 1, 204, 2]
     assert len({stamp for rows in stamps for stamp in rows}) == 1
     assert_rows(tables[2].select("qualified_to", "workspace_name"), [("'Days'[Day]", "Team")])
     errors = spark.read.parquet(analysis.path("analysis_errors"))
@@ -168,17 +168,17 @@ def test_documentation_covers_every_migrated_column(spark, odd_folder):
 
 def test_load_scripts_never_overwrite_each_other(analysis, output):
     outcomes = migration.export_load_scripts(analysis, output)
-    files = files_in(output, "load_scripts")
+    files = files_in(output, "sql_scripts")
 
     assert_rows(
         outcomes.select("file_name", "target_table", "status"),
         [
             ("Days_table.sql", "stg_Days", "success"),
-            *[("Net_Sales_table.sql", "stg_Net Sales", "success")] * 2,
+            *[("Net_Sales_table.sql", "stg_Net Sales", "success")] * 202,
             ("Spare_table.sql", "stg_Spare", "failed"),
         ],
     )
-    assert len(files) == 3
+    assert len(files) == 203
     assert files["sales/m_to_sql/Days_table.sql"].splitlines()[1:8] == [
         "-- Dataset: Sales (sales)",
         "-- Workspace: Team",

@@ -15,7 +15,7 @@ from tests.support import assert_rows, table
 def test_text_files_round_trip_and_outdated_ones_are_emptied(spark, output):
     def write(files, **options):
         return write_text_files(
-            table(spark, "script_files", files.items()), output.path("tree"), **options
+            table(spark, "script_files", files.items()), output.path("tree"), "demo", **options
         )
 
     def assert_stored(files):
