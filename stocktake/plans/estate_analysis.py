@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stocktake.operators.estate import catalog, datasources, features, report_usage, scores, usage
 from stocktake.plans.running import run_time, side_by_side, warn_of
-from stocktake.sources.paths import make_folder
+from stocktake.sources.paths import read_note, write_note
 from stocktake.sources.scratch import checkpoint
 from stocktake.sources.sinks import OutputFolder
 from stocktake.sources.tables import read_table, spread
@@ -164,6 +164,8 @@ RESULT_TABLES = {
     "datasources": "dataset_datasources",
 }
 
+_STATE = "_analysis_state"
+
 # The context tells whether these have rows, which spares running their joins just to find out.
 _HAS_ROWS = {
     "features": "total_columns + total_measures > 0",
@@ -176,7 +178,6 @@ def save_results(
 ) -> dict[str, DataFrame]:
     """Replace result tables, stamping their rows with one `analysis_date`; return what is saved."""
     stamp = run_time()
-    make_folder(output.spark, output.root)
 
     def save(result: str, rows: DataFrame) -> DataFrame:
         name, rows = RESULT_TABLES[result], rows.withColumn("analysis_date", stamp)
@@ -184,7 +185,15 @@ def save_results(
         return rows if output.skips(name, witness.isEmpty()) else output.save(name, rows)
 
     steps = [partial(save, result, getattr(estate, result)) for result in results]
-    return dict(zip(results, side_by_side(output.spark, *steps)))
+    write_note(output.spark, output.path(_STATE), "saving")
+    saved = side_by_side(output.spark, *steps)
+    write_note(output.spark, output.path(_STATE), "saved")
+    return dict(zip(results, saved))
+
+
+def is_saved(output: OutputFolder) -> bool:
+    """Tell whether the folder holds the tables of one analysis, not a mix left by a stopped run."""
+    return read_note(output.spark, output.path(_STATE)) == "saved"
 
 
 def run_analysis(estate: Estate, output: OutputFolder) -> DataFrame:

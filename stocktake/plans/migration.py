@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from stocktake.operators.estate.catalog import within
 from stocktake.operators.migration import ddl, load_queries, selection, specs
 from stocktake.operators.migration.scripts import SCRIPT_FOLDER, SCRIPT_SUFFIX
-from stocktake.plans.estate_analysis import RESULT_TABLES
+from stocktake.plans.estate_analysis import RESULT_TABLES, is_saved
 from stocktake.plans.running import DatasetIds, id_table, log_totals, run_time, side_by_side
-from stocktake.sources.paths import exists
 from stocktake.sources.scratch import checkpoint
 from stocktake.sources.sinks import OutputFolder
 from stocktake.sources.tables import SCHEMAS, spread
@@ -35,8 +34,8 @@ _SAVED = {
 
 def _saved(analysis: OutputFolder, result: str, only: DatasetIds = None) -> DataFrame:
     """Read a saved table. A list of ids narrows the scan; a table of ids is joined on later."""
-    if not exists(analysis.spark, analysis.root):
-        raise FileNotFoundError(f"No estate analysis has been saved in {analysis.root}")
+    if not is_saved(analysis):
+        raise FileNotFoundError(f"There is no finished estate analysis in {analysis.root}")
     rows = analysis.read(RESULT_TABLES[result], _SAVED[result])
     if isinstance(only, Sequence) and only:
         return rows.where(F.col("dataset_id").isin(*only))

@@ -1,5 +1,7 @@
 """Paths, handled by the same file systems that Spark reads and writes with."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -25,10 +27,20 @@ def holds_other_files(spark: SparkSession, path: str) -> bool:
     return len(file_system.listStatus(location)) > len(file_system.listStatus(location, own))
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder, unless it exists."""
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a file."""
     file_system, location = resolve(spark, path)
-    file_system.mkdirs(location)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """Read such a text, or None if there is no file."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def qualified(spark: SparkSession, path: str) -> str:

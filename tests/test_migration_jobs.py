@@ -138,6 +138,26 @@ def test_migration_needs_datasets_and_an_analysis(analysis, output):
         migration.run_migration(output, output, all_datasets=True)
 
 
+def test_a_stopped_analysis_is_not_migrated_until_it_is_rerun(spark, output, tmp_path, monkeypatch):
+    estate = Estate.from_folder(
+        spark, land(tmp_path / "landed", workspaces=[("w", "Team")], datasets=[("d", "D", "w")])
+    )
+
+    def crash(*_):
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(OutputFolder, "save", crash)
+        run_analysis(estate, output)
+    with pytest.raises(FileNotFoundError):
+        migration.run_migration(output, output, all_datasets=True)
+
+    run_analysis(estate, output)
+    results = migration.run_migration(output, output, all_datasets=True)
+    assert not output.has(RESULT_TABLES["features"])
+    assert_rows(results.select("dataset_id", "status"), [("d", "success")])
+
+
 def test_a_model_can_only_change_comments(analysis, output):
     def model(prompt):
         if "Column Day" in prompt:
