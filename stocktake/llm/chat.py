@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from stocktake.llm.frames import numbered, stored, with_lookup
+from stocktake.llm.frames import numbered, stored_narrow, with_lookup
 
 Message = dict[str, str]
 Template = Callable[[list[Message]], str]
@@ -111,14 +111,14 @@ def _format_batches(template: Template, result: pa.DataType, batches: Iterator)
 def _in_segments(turns: DataFrame, segment_turns: int, context: int) -> DataFrame:
     """Give each turn its `segment`, and copy a segment's last turns to the next, as `leads_in`."""
     sizes = turns.groupBy("key").agg(F.count("*").alias("n_turns"))
-    long = stored(sizes.where(F.col("n_turns") > segment_turns), "long-conversations")
+    long = stored_narrow(sizes.where(F.col("n_turns") > segment_turns), "long-conversations")
     undivided = {"segment": F.lit(0).cast("long"), "leads_in": F.lit(False)}
     if long.isEmpty():
         return turns.withColumns(undivided)
 
     turns = with_lookup(turns, long, ["key"], "left", spread_by=["turn"])
     ordered = numbered(turns.where("n_turns IS NOT NULL"), ["key", "turn"], "number")
-    firsts = stored(ordered.groupBy("key").agg(F.min("number").alias("first")), "first-turns")
+    firsts = stored_narrow(ordered.groupBy("key").agg(F.min("number").alias("first")), "firsts")
     place = F.col("number") - F.col("first")
     own = F.floor(place / segment_turns)
     last = F.floor(F.least(place + context, F.col("n_turns") - 1) / segment_turns)

@@ -46,6 +46,18 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """For ids, counts or a sample, which are tiny beside the texts that shuffles are sized for."""
+    spark = rows.sparkSession
+    for_texts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(for_texts // 16, spark.sparkContext.defaultParallelism))
+
+
+def stored_narrow(rows: DataFrame, label: str) -> DataFrame:
+    """Like `stored`, in few files."""
+    return stored(in_few_tasks(rows), label)
+
+
 @contextmanager
 def stored_meanwhile(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `stored`, for a large table that is removed again at the end of the block."""

@@ -34,7 +34,7 @@ from stocktake.llm.batches import (
     struct_of,
     text_function,
 )
-from stocktake.llm.frames import stored, uniform
+from stocktake.llm.frames import stored_narrow, uniform
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -114,7 +114,8 @@ def _balanced_sample(docs: DataFrame, rows_per_language: int) -> tuple[list[str]
     rates = F.lit([rows_per_language / count for _, count in counts]).cast("array<double>")
     sample = labelled.select("text", label.alias("label"), uniform(9, "doc_id").alias("draw"))
     is_drawn = F.col("draw") < F.get(rates, F.col("label"))
-    return languages, stored(sample.where(is_drawn & F.col("text").rlike(_LETTER)), "languages")
+    sample = sample.where(is_drawn & F.col("text").rlike(_LETTER))
+    return languages, stored_narrow(sample, "language-sample")
 
 
 def _landmarks(sample: DataFrame, per_language: int, max_grams: int) -> tuple[pd.Index, np.ndarray]:

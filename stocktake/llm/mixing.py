@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.llm.frames import numbered, stored, uniform, with_lookup
+from stocktake.llm.frames import numbered, stored_narrow, uniform, with_lookup
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -28,7 +28,7 @@ def word_count(text: Column | str) -> Column:
 def source_sizes(docs: DataFrame) -> DataFrame:
     """Each `source` with its `source_size` in words."""
     sizes = docs.groupBy("source").agg(F.sum(word_count("text")).alias("source_size"))
-    return stored(sizes, "source-sizes")
+    return stored_narrow(sizes, "source-sizes")
 
 
 def with_cyclic_weights(sources: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:

@@ -31,7 +31,7 @@ from stocktake.llm.batches import (
     struct_of,
     text_function,
 )
-from stocktake.llm.frames import stored
+from stocktake.llm.frames import stored_narrow
 
 THRESHOLD = 0.3
 
@@ -164,7 +164,7 @@ def _labelled_sample(
     marks = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic")).dropna()
     sizes = docs.select("doc_id", F.length("text").alias("chars"))
     sizes = sizes.where(F.col("chars").between(1, max_chars))
-    labelled = stored(sizes.join(marks, "doc_id"), "labelled")
+    labelled = stored_narrow(sizes.join(marks, "doc_id"), "labelled")
     totals = dict(labelled.groupBy("toxic").count().collect())
     drawn = []
     for toxic in (False, True):

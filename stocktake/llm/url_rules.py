@@ -13,7 +13,7 @@ with a null host or verdict are ignored, a null path is empty, and repeated rule
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.llm.frames import stored, with_lookup
+from stocktake.llm.frames import stored_narrow, with_lookup
 
 RULE_SCHEMA = "host string, path string, verdict string"
 
@@ -62,7 +62,7 @@ def index_rules(rules: DataFrame, urls: DataFrame) -> DataFrame:
         regex.alias("regex"),
         _tokens(_WHOLE_TOKEN).alias("token"),
     )
-    choices = stored(choices, "rule-tokens")
+    choices = stored_narrow(choices, "rule-tokens")
     counts = urls.select(_tokens(_TOKEN).alias("token")).groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     index = (
@@ -70,7 +70,7 @@ def index_rules(rules: DataFrame, urls: DataFrame) -> DataFrame:
         .groupBy("rule", "verdict", "regex")
         .agg(F.min_by("token", rarity).alias("token"))
     )
-    return stored(index, "rule-index")
+    return stored_narrow(index, "rule-index")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
