@@ -7,21 +7,27 @@ ledger's existing partitions, so any number of series is fitted in one pass with
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.operators.sheets.ledger import SERIES, THREE_WEEKS
 
-HISTORY_DAYS = 84
-HALF_LIFE_DAYS = 14
+# All days count, but old ones fade: quickly for the level, slowly for the shape of the week.
+LEVEL_HALF_LIFE_DAYS = 14
+WEEK_HALF_LIFE_DAYS = 56
+
 MIN_RECENT_VALUES = 14
 
 # A value this many times above or below the median is taken for a slipped digit.
 OUTLIER_FACTOR = 4
 
 
+def _weight(half_life_days: int) -> Column:
+    return F.expr(f"if(trusted IS NULL, NULL, pow(2, day / {half_life_days}))")
+
+
 def forecast_sales(ledger: DataFrame, cutoff: date, horizon: int = 14) -> DataFrame:
-    """Forecast the `horizon` days after the cut-off from the sales up to it.
+    """Forecast the `horizon` days after the cut-off from all sales up to it.
 
     Covers the series with enough values in the last three weeks, whose mean is the `baseline`.
     Later sales appear as `actual`, to measure the error, and never enter the forecast.
@@ -29,13 +35,14 @@ def forecast_sales(ledger: DataFrame, cutoff: date, horizon: int = 14) -> DataFr
     series = Window.partitionBy(*SERIES)
     weekday = Window.partitionBy(*SERIES, F.expr("pmod(day, 7)"))
     plausible = f"sold BETWEEN typical / {OUTLIER_FACTOR} AND typical * {OUTLIER_FACTOR}"
+    fading_mean = [F.col("trusted") * _weight(WEEK_HALF_LIFE_DAYS), _weight(WEEK_HALF_LIFE_DAYS)]
     days = (
         ledger.selectExpr(*SERIES, "sold", f"datediff(sheet_date, DATE '{cutoff}') AS day")
-        .where(f"sold IS NOT NULL AND day > -{HISTORY_DAYS} AND day <= {horizon}")
+        .where(f"sold IS NOT NULL AND day <= {horizon}")
         .withColumn("typical", F.expr("median(if(day <= 0 AND sold > 0, sold, NULL))").over(series))
         .withColumn("trusted", F.expr(f"if(day <= 0 AND (sold = 0 OR {plausible}), sold, NULL)"))
-        .withColumn("usual", F.avg("trusted").over(weekday))
-        .withColumn("weight", F.expr(f"if(trusted IS NULL, NULL, pow(2, day / {HALF_LIFE_DAYS}))"))
+        .withColumn("usual", F.try_divide(*[F.sum(term).over(weekday) for term in fading_mean]))
+        .withColumn("weight", _weight(LEVEL_HALF_LIFE_DAYS))
     )
     recent = f"FILTER (WHERE day <= 0 AND day > -{THREE_WEEKS})"
     week = ", ".join(f"max(usual) FILTER (WHERE pmod(day, 7) = {day})" for day in range(7))

@@ -76,6 +76,17 @@ def test_forecast_beats_the_baseline(spark, sample_folder):
     ).abs().sum()
 
 
+def test_a_sale_of_any_age_enters_the_forecast(spark):
+    def forecasts(old_sale):
+        sold = {day: 100.0 + day % 7 for day in range(-20, 1)} | {-200: old_sale}
+        ledger = [("Ash", "Oak", "87", CUTOFF + timedelta(day), one) for day, one in sold.items()]
+        return sorted(
+            row.forecast for row in forecast_sales(table(spark, LEDGER, ledger), CUTOFF).collect()
+        )
+
+    assert forecasts(100.0) != forecasts(300.0)
+
+
 def test_forecast_learns_the_week_and_ignores_typos_and_the_future(spark):
     week = [100.0, 0.0, 120.0, 130.0, 140.0, 150.0, 160.0]
     sold = {
