@@ -47,36 +47,34 @@ def measure_lineage(fields: DataFrame, dependencies: DataFrame) -> DataFrame:
 def change_impact(
     fields: DataFrame, dependencies: DataFrame, report_objects: DataFrame
 ) -> DataFrame:
-    """For every column, how many formulas and reports would break if it were dropped."""
+    """For every column, how many formulas and reports would break if it were dropped.
+
+    Reports are nodes of the graph, behind the fields that they show. So the search meets each
+    formula and report once per column, and what it finds is counted at once rather than stored.
+    """
     columns = fields.where("NOT is_measure")
-    backwards = _formula_edges(dependencies).toDF("graph", "target", "source")
-    dependants = checkpoint(_paths(backwards, columns).where("hops > 0").drop("hops"))
-    shown = checkpoint(
-        report_objects.where("object_type <> 'Table' AND dataset_id IS NOT NULL").selectExpr(
-            "dataset_id AS graph", "full_reference AS node", "report_id"
-        )
+    # A leading space sets the names of reports apart, and a second one any field that has one.
+    as_node = "if(startswith({0}, ' '), ' ' || {0}, {0})".format
+    backwards = _formula_edges(dependencies).selectExpr(
+        "graph", *map(as_node, ["target", "source"])
     )
-    column = ["graph", "start"]
-    # Paths can far outnumber the edges from which Spark estimates them, so never broadcast them.
-    reports = (
-        dependants.hint("merge")
-        .join(shown, ["graph", "node"])
-        .unionByName(shown.withColumn("start", F.col("node")))
-        .groupBy(*column, "report_id")
-        .agg(F.expr("bool_or(node = start) AS is_direct"))
-        .groupBy(*column)
-        .agg(
-            F.count("*").alias("report_count"), F.count_if("is_direct").alias("direct_report_count")
-        )
+    shown = report_objects.where("object_type <> 'Table' AND dataset_id IS NOT NULL").selectExpr(
+        "dataset_id", "full_reference", "' report ' || report_id"
     )
-    formulas = dependants.groupBy(*column).agg(F.count("*").alias("dependant_count"))
-    counts = ["dependant_count", "report_count", "direct_report_count"]
+    edges = checkpoint(backwards.union(shown).toDF("graph", "source", "target"))
+    is_report = F.col("node").startswith(" report ")
+    counts = {
+        "dependant_count": ~is_report & (F.col("hops") > 0),
+        "report_count": is_report,
+        "direct_report_count": is_report & (F.col("hops") == 1),
+    }
+    impact = _paths(edges, columns).groupBy("graph", "start")
+    impact = impact.agg(*[F.count_if(counted).alias(name) for name, counted in counts.items()])
     return (
         _field_nodes(columns, "start")
-        .join(formulas, column, "left")
-        .join(reports, column, "left")
+        .join(impact, ["graph", "start"], "left")
         .selectExpr("graph AS dataset_id", "table_name", "field_name", *counts)
-        .fillna(0, counts)
+        .fillna(0, list(counts))
     )
 
 

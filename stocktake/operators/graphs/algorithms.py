@@ -21,6 +21,9 @@ from stocktake.sources.scratch import checkpoint, materialize
 
 TASK_LINKS = 200_000
 
+# Searching from each start may take starts times edges steps. A task gets about so many.
+TASK_STEPS = 2_000_000
+
 _HOPS = "node string, hops int"
 _GROUPS = "node string, group_name string, group_size bigint"
 
@@ -36,16 +39,32 @@ def _large_graphs(links: DataFrame) -> DataFrame:
 
 
 def _solve(
-    links: DataFrame, columns: str, small: in_task.Solver, large: Callable[[DataFrame], DataFrame]
+    links: DataFrame,
+    columns: str,
+    small: in_task.Solver,
+    large: Callable[[DataFrame], DataFrame],
+    run: Callable[[DataFrame, in_task.Solver, str], DataFrame] = in_task.solve,
 ) -> DataFrame:
     links = checkpoint(links.select("graph", "source", "target").distinct())
     if _large_graphs(links).isEmpty():
-        return in_task.solve(links, small, columns)
+        return run(links, small, columns)
     large_graphs = materialize(_large_graphs(links), "large-graphs")
-    in_tasks = in_task.solve(links.join(large_graphs, "graph", "left_anti"), small, columns)
+    in_tasks = run(links.join(large_graphs, "graph", "left_anti"), small, columns)
     return in_tasks.unionByName(large(materialize(links.join(large_graphs, "graph", "left_semi"))))
 
 
+def _solve_in_shares(links: DataFrame, solver: in_task.Solver, columns: str) -> DataFrame:
+    """Deal each graph's starts into shares of `TASK_STEPS`, and give every share all its edges."""
+    steps = "count_if(source IS NULL) * count(source) AS steps"
+    loads = materialize(links.groupBy("graph").agg(F.expr(steps)), "graph-loads")
+    tasks = ceil((loads.agg(F.sum("steps")).first()[0] or 0) / TASK_STEPS)
+    shares = f"greatest(ceil(steps / {TASK_STEPS}), 1)"
+    own = f"if(source IS NULL, array(pmod(hash(target), {shares})), sequence(0, {shares} - 1))"
+    shared = links.join(loads, "graph").withColumn("share", F.explode(F.expr(own)))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    return in_task.solve(shared, solver, columns, max(tasks, cores))
+
+
 def hops_from_any(links: DataFrame) -> DataFrame:
     """Each `node` that the marked nodes reach, with the least `hops` from any of them."""
     return _solve(links, _HOPS, in_task.hops_from_any, by_joins.hops_from_any)
@@ -53,7 +72,8 @@ def hops_from_any(links: DataFrame) -> DataFrame:
 
 def hops_from_each(links: DataFrame) -> DataFrame:
     """For each marked `start`, each `node` that it reaches (itself too) with the least `hops`."""
-    return _solve(links, f"start string, {_HOPS}", in_task.hops_from_each, by_joins.hops_from_each)
+    ways = in_task.hops_from_each, by_joins.hops_from_each
+    return _solve(links, f"start string, {_HOPS}", *ways, run=_solve_in_shares)
 
 
 def islands(links: DataFrame) -> DataFrame:
@@ -91,25 +111,32 @@ def reachable_across(edges: DataFrame, starts: DataFrame) -> DataFrame:
         "string(spark_partition_id()) AS graph", "source", "target"
     )
     if blocks == 1:
-        return reached.union(_follow_within_blocks(edges, _entries(edges, frontier)))
+        return reached.union(_follow_within_blocks(edges, _among(_sources(edges), frontier)))
 
     edges = materialize(edges, "blocks")
+    sources = materialize(_sources(edges), "sources")
     for step in count(1):
-        entries = _entries(edges, frontier)
+        entries = _among(sources, frontier)
         entered = _not_into(edges.join(entries.select("graph").distinct(), "graph"), reached)
         frontier = materialize(_follow_within_blocks(entered, entries).distinct())
         if frontier.isEmpty():
             return reached
         reached = by_joins.extended(reached, frontier, step)
+        # An edge into a reached node is settled. Most are after the first pass, and few later.
+        if step.bit_count() == 1:
+            edges = materialize(_not_into(edges, reached), "blocks")
 
 
 def _not_into(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges.join(nodes.withColumnRenamed("node", "target"), "target", "left_anti")
 
 
-def _entries(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    sources = marks(edges, "graph", "source").distinct()
-    return sources.join(nodes.withColumnRenamed("node", "target"), "target", "left_semi")
+def _sources(edges: DataFrame) -> DataFrame:
+    return marks(edges, "graph", "source").distinct()
+
+
+def _among(marked: DataFrame, nodes: DataFrame) -> DataFrame:
+    return marked.join(nodes.withColumnRenamed("node", "target"), "target", "left_semi")
 
 
 def _follow_within_blocks(edges: DataFrame, entries: DataFrame) -> DataFrame:

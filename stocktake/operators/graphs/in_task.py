@@ -8,6 +8,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -94,9 +95,9 @@ def levels(edges: Edges, nodes: list[str]) -> Iterator[tuple]:
 
 def _solutions(solver: Solver, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     links = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-    for graph, own_links in groupby(links, itemgetter(0)):
+    for (graph, _), own_links in groupby(links, itemgetter(0, 1)):
         edges = defaultdict(list)
-        for _, source, target in own_links:
+        for *_, source, target in own_links:
             edges[source].append(target)
         marked = edges.pop(None, [])
         yield from ((graph, *row) for row in solver(edges, marked))
@@ -108,12 +109,15 @@ def _solve_batches(solver: Solver, schema: pa.Schema, batches: Iterator) -> Iter
         yield pa.record_batch(list(map(list, zip(*chunk))), schema=schema)
 
 
-def solve(links: DataFrame, solver: Solver, columns: str) -> DataFrame:
-    """Run the solver on every graph. A task holds one graph at a time and streams the results."""
-    schema = StructType.fromDDL(f"graph string, {columns}")
-    return (
-        links.select("graph", "source", "target")
-        .repartition("graph")
-        .sortWithinPartitions("graph")
-        .mapInArrow(partial(_solve_batches, solver, to_arrow_schema(schema)), schema)
-    )
+def solve(links: DataFrame, solver: Solver, columns: str, tasks: int | None = None) -> DataFrame:
+    """Run the solver on every graph. A task holds one graph at a time and streams the results.
+
+    Links may have a `share`; each share of a graph is then solved by itself. Give the number of
+    `tasks` where the work is out of proportion to the links, which is all that Spark can see.
+    """
+    schema, unit = StructType.fromDDL(f"graph string, {columns}"), ["graph", "share"]
+    links = links if "share" in links.columns else links.withColumn("share", F.lit(0))
+    links = links.select(*unit, "source", "target")
+    dealt = links.repartition(tasks, *unit) if tasks else links.repartition(*unit)
+    solve_batches = partial(_solve_batches, solver, to_arrow_schema(schema))
+    return dealt.sortWithinPartitions(*unit).mapInArrow(solve_batches, schema)

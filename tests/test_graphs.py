@@ -4,9 +4,11 @@ from itertools import pairwise, product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stocktake.operators.graphs import algorithms
-from tests.support import assert_rows, table
+from stocktake.queries.registry import QUERIES
+from tests.support import assert_rows, assert_same_rows, sql_result, table
 
 LINKS = "graph string, source string, target string"
 
@@ -91,3 +93,20 @@ def test_very_long_chains_need_no_recursion(spark):
 
     assert_rows(levels.selectExpr("max(level)"), [(19_999,)])
     assert_rows(ring.groupBy("group_name", "group_size").count(), [(names[0], 20_000, 20_000)])
+
+
+def test_the_searches_in_one_long_chain_are_shared_out(spark):
+    names = [f"n{step}" for step in range(3001)]
+    links = [*[("g", *pair) for pair in pairwise(names)], *[("g", None, name) for name in names]]
+    found = algorithms.hops_from_each(table(spark, LINKS, links))
+    shares = [count for _, count in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 3001 * 3002 // 2 and max(shares) < 0.7 * sum(shares)
+
+
+@pytest.mark.parametrize("name", ["used_object_closure", "measure_lineage", "column_change_impact"])
+def test_queries_give_the_same_rows_by_the_ways_for_large_graphs(
+    spark, odd_folder, monkeypatch, name
+):
+    monkeypatch.setattr(algorithms, "TASK_LINKS", 100)
+    monkeypatch.setattr(algorithms, "TASK_STEPS", 20)
+    assert_same_rows(QUERIES[name](spark, odd_folder).toArrow(), sql_result(name, odd_folder))
