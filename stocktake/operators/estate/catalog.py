@@ -33,11 +33,6 @@ def scanned(items: DataFrame, workspaces: DataFrame) -> DataFrame:
     return salted_join(items, scanned_workspaces(workspaces), ["workspace_id"], [item_id])
 
 
-def analysed_reports(reports: DataFrame, workspaces: DataFrame) -> DataFrame:
-    """The scanned reports of the type whose use of tables and fields can be extracted."""
-    return scanned(reports.where(f"report_type = '{ANALYSED_REPORT_TYPE}'"), workspaces)
-
-
 def _join_datasets(listing: DataFrame, datasets: DataFrame, how: str) -> DataFrame:
     spread_by = [name for name in _ROW_NAMES if name in listing.columns]
     if not spread_by:
@@ -50,9 +45,9 @@ def within(listing: DataFrame, datasets: DataFrame) -> DataFrame:
     return _join_datasets(listing, datasets.select("dataset_id"), "left_semi")
 
 
-def with_context(listing: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Like `within`, adding the dataset's name and workspace."""
-    return _join_datasets(listing, datasets.select(*CONTEXT), "inner")
+def with_context(listing: DataFrame, datasets: DataFrame, *further: str) -> DataFrame:
+    """Like `within`, adding the dataset's name and workspace, and any further of its columns."""
+    return _join_datasets(listing, datasets.select(*CONTEXT, *further), "inner")
 
 
 def with_end_names(relationships: DataFrame) -> DataFrame:

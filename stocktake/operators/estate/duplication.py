@@ -151,8 +151,9 @@ def _candidates(rarest: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _overlaps(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    fields_of_a = sets.selectExpr("dataset_id AS a", *FIELD).join(candidates, "a", "left_semi")
     return (
-        candidates.join(sets.selectExpr("dataset_id AS a", *FIELD), "a")
+        salted_join(candidates, fields_of_a, ["a"], spread_by=["b"])
         .join(sets.selectExpr("dataset_id AS b", *FIELD), ["b", *FIELD], "left_semi")
         .groupBy("a", "b", "both_sizes")
         .agg(F.count("*").alias("shared_fields"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.nested import flat_map, or_empty
 from stocktake.operators.common import with_costly_column
+from stocktake.operators.estate import catalog
 from stocktake.operators.estate import report_layouts as layouts
 from stocktake.operators.estate.report_layouts import used_object, used_table
 
@@ -72,7 +73,7 @@ def extract_reports(reports: DataFrame) -> DataFrame:
         with_costly_column(rows, "objects", F.sort_array(objects))
         .withColumn("filters", flat_map("containers.filters", layouts.filter_heads))
         .selectExpr(
-            *_REPORT,
+            *[name for name in _REPORT if name in reports.columns],
             "coalesce(report_format, 'Unknown') AS report_format",
             """CASE WHEN is_listed THEN 'object_list'
                     WHEN layout_problem IS NULL THEN 'json_parsing'
@@ -85,6 +86,15 @@ def extract_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def extract_analysed(reports: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """The same for the interactive reports of scanned workspaces.
+
+    Layouts are parsed where they are read. Only the small result is joined to the workspaces.
+    """
+    interactive = reports.where(F.col("report_type") == catalog.ANALYSED_REPORT_TYPE)
+    return catalog.scanned(extract_reports(interactive), workspaces)
+
+
 def object_usage(extracted: DataFrame) -> DataFrame:
     """The long table of which report uses which object."""
     return (

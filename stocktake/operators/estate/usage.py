@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.names import full_name
+from stocktake.operators.common import salted_join
 from stocktake.operators.estate.catalog import FIELD_TYPE, with_end_names
 from stocktake.operators.graphs import algorithms as graphs
 
@@ -89,9 +90,9 @@ def dataset_closure(uses: DataFrame, dependencies: DataFrame) -> DataFrame:
 
 
 def flag_used(objects: DataFrame, closure: DataFrame) -> DataFrame:
-    """Add `is_used` to rows that have an `object_type` and a `full_name`."""
+    """Add `is_used` to rows that have a `dataset_id`, an `object_type` and a `full_name`."""
     used = closure.selectExpr(*NAME, "true AS is_used")
-    return objects.join(used, NAME, "left").selectExpr(
+    return salted_join(objects, used, NAME, ["dataset_id"], "left").selectExpr(
         *objects.columns, "is_used IS TRUE AS is_used"
     )
 
@@ -114,25 +115,29 @@ def usage_flags(tables: DataFrame, fields: DataFrame, closure: DataFrame) -> Dat
 def broken_references(
     report_objects: DataFrame, datasets: DataFrame, tables: DataFrame, fields: DataFrame
 ) -> DataFrame:
-    """The fields that reports use but their own dataset, scanned or not, does not list."""
-    listed = fields.selectExpr(
-        "dataset_id", "table_name", "field_name AS object_name", f"{FIELD_TYPE} AS listed_as"
-    )
-    known_tables = tables.selectExpr("dataset_id", "table_name", "true AS has_table")
-    return (
-        report_objects.where("object_type <> 'Table'")
-        .join(listed, ["dataset_id", "table_name", "object_name"], "left")
-        .where("listed_as IS DISTINCT FROM object_type")
-        .join(known_tables, ["dataset_id", "table_name"], "left")
-        .join(datasets.selectExpr("dataset_id", "true AS has_dataset"), "dataset_id", "left")
-        .selectExpr(
-            "report_id",
-            "object_type",
-            "full_reference",
-            "dataset_id",
-            """CASE WHEN has_dataset IS NULL THEN 'no_dataset'
-                    WHEN listed_as IS NOT NULL THEN 'wrong_kind'
-                    WHEN has_table IS NULL THEN 'no_table'
-                    ELSE 'no_field' END AS reason""",
-        )
+    """The fields that reports use but their own dataset, scanned or not, does not list.
+
+    One dataset may serve a large share of all reports, so the joins are salted. A report without a
+    dataset takes part under a key of its own, which matches nothing, lest all nulls meet.
+    """
+
+    def with_listing(rows: DataFrame, listing: DataFrame, keys: list[str], fact: str) -> DataFrame:
+        lookup = listing.selectExpr("'dataset ' || dataset_id AS owner", *keys, fact)
+        return salted_join(rows, lookup, ["owner", *keys], spread_by=["report_id"], how="left")
+
+    owner = "coalesce('dataset ' || dataset_id, 'report ' || report_id) AS owner"
+    rows = report_objects.where("object_type <> 'Table'").selectExpr("*", owner)
+    fields = fields.withColumnRenamed("field_name", "object_name")
+    rows = with_listing(rows, fields, ["table_name", "object_name"], f"{FIELD_TYPE} AS listed_as")
+    rows = rows.where("listed_as IS DISTINCT FROM object_type")
+    rows = with_listing(rows, tables, ["table_name"], "true AS has_table")
+    return with_listing(rows, datasets, [], "true AS has_dataset").selectExpr(
+        "report_id",
+        "object_type",
+        "full_reference",
+        "dataset_id",
+        """CASE WHEN has_dataset IS NULL THEN 'no_dataset'
+                WHEN listed_as IS NOT NULL THEN 'wrong_kind'
+                WHEN has_table IS NULL THEN 'no_table'
+                ELSE 'no_field' END AS reason""",
     )

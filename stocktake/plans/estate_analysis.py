@@ -6,6 +6,7 @@ from functools import cache, cached_property, partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.operators.common import salted_join
 from stocktake.operators.estate import catalog, datasources, features, report_usage, scores, usage
 from stocktake.plans.running import run_time, side_by_side, warn_of
 from stocktake.sources.paths import read_note, write_note
@@ -41,7 +42,7 @@ class Estate:
         """A semi-join, whose size Spark can tell in advance and so may spare a shuffle."""
         workspaces = catalog.scanned_workspaces(self.listing("workspaces"))
         datasets = self.listing("datasets").select("dataset_id", "workspace_id")
-        return datasets.join(workspaces, "workspace_id", "left_semi")
+        return salted_join(datasets, workspaces, ["workspace_id"], ["dataset_id"], "left_semi")
 
     @cached_property
     def datasets(self) -> DataFrame:
@@ -57,7 +58,7 @@ class Estate:
     def extracted_reports(self) -> DataFrame:
         """The analysed reports, each with the objects that it uses."""
         reports, workspaces = spread(self.listing("reports")), self.listing("workspaces")
-        return report_usage.extract_reports(catalog.analysed_reports(reports, workspaces))
+        return report_usage.extract_analysed(reports, workspaces)
 
     def keep_extracted_reports(self) -> None:
         """Parse the reports now, for a run that needs them for more than the closure."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stocktake.operators.estate import catalog, report_usage
+from stocktake.operators.estate import report_usage
 from stocktake.sources.merged_table import MergedTable
 from stocktake.sources.sinks import OutputFolder
 from stocktake.streaming.merging import merge_stream
@@ -26,7 +26,7 @@ def start(
 
     Each report's objects are made distinct within its own row, so the only state is the counts.
     """
-    analysed = catalog.analysed_reports(reports.where("dataset_id IS NOT NULL"), workspaces)
-    usage = report_usage.object_usage(report_usage.extract_reports(analysed))
+    analysed = report_usage.extract_analysed(reports.where("dataset_id IS NOT NULL"), workspaces)
+    usage = report_usage.object_usage(analysed)
     counts = usage.groupBy(*_OBJECT).agg(F.count("*").alias("report_count"))
     return merge_stream(counts, table(output), interval)

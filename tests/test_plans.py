@@ -66,6 +66,15 @@ def test_reports_are_read_without_a_shuffle_and_with_one_python_step(spark, samp
     assert "Exchange" not in plan and plan.count("EvalPython") == 1
 
 
+def test_no_join_shuffles_a_layout(spark, sample_folder):
+    listings = [read_table(spark, sample_folder, name) for name in ("reports", "workspaces")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = report_usage.extract_analysed(*listings)._jdf.queryExecution()
+        steps = spark._jvm.PythonSQLUtils.explainString(plan, "formatted").split("\n\n")
+    shuffles = [step for step in steps if re.match(r"\s*\(\d+\) Exchange", step)]
+    assert len(shuffles) == 2 and not any("layout_json" in step for step in shuffles)
+
+
 def test_weakest_datasets_are_cut_before_the_shuffle(spark, sample_folder):
     assert re.search(
         "WindowGroupLimit.*Partial", final_plan(usage.weakest_datasets(spark, sample_folder))
