@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.nested import bind
 from stocktake.functions.text import unescape_uri
+from stocktake.sources.text_files import read_whole_files
 
 # Texts that spreadsheets and data-frame tools write for a missing value.
 MISSING_MARKS = (
@@ -24,17 +25,17 @@ _OPENING_QUOTE = r'"(?<![^,\r\n]")'
 
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files `<city>.csv` below a folder as downloads made at their modification time."""
-    files = spark.read.text(
-        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
-    ).select("value", "_metadata.*")
-    since_1970 = "unix_micros(file_modification_time) * INTERVAL 1 MICROSECOND"
-    return files.select(
-        F.xxhash64("file_path", "file_modification_time").alias("download_id"),
-        unescape_uri(F.regexp_replace("file_name", r"\.csv\z", "")).alias("city"),
+    """Read the files `<city>.csv` below a folder as downloads made at their modification time.
+
+    A file of zero bytes is an unreadable download, dated 1970.
+    """
+    since_1970 = "coalesce(unix_micros(modified_at), 0) * INTERVAL 1 MICROSECOND"
+    return read_whole_files(spark, folder, "*.csv").select(
+        F.xxhash64("uri", "modified_at").alias("download_id"),
+        unescape_uri(F.regexp_extract("uri", r"([^/]*)\.csv\z", 1)).alias("city"),
         F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_1970} AS fetched_at"),
         F.lit(200).alias("http_status"),
-        F.regexp_replace("value", r"\A\x{FEFF}", "").alias("csv_text"),
+        F.regexp_replace("text", r"\A\x{FEFF}", "").alias("csv_text"),
     )
 
 

@@ -18,22 +18,43 @@ from pyspark.sql import functions as F
 from stocktake.functions.text import unescape_uri
 from stocktake.sources.paths import exists, qualified
 
+# What an outdated file is overwritten with. Each is valid in its format, and says nothing else.
+WITHDRAWN_SQL = "-- Withdrawn: the latest run no longer produces this file.\n"
+WITHDRAWN_JSON = '{"withdrawn": true}\n'
+
 _MAX_NAME_BYTES = 200
 
 
-def read_text_files(spark: SparkSession, root: str, subfolder: str, name_pattern: str) -> DataFrame:
-    """Read matching UTF-8 files whole, as `file_path` (relative to `root`) and `file_text`.
+def read_whole_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """Read matching UTF-8 files whole, as `uri`, `modified_at` and `text`.
 
-    A file of zero bytes counts as absent.
+    Spark's scans pass over files of zero bytes, so these are added from its listing of the folder.
+    They have an empty text and no time.
     """
     files = spark.read.load(
-        f"{root}/{subfolder}", "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern
+        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern
+    )
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+
+    def uri(spelling: str) -> Column:
+        return F.regexp_replace(spelling, r"\A([^/]+:)///", "$1/").alias("uri")
+
+    read = files.select(
+        uri("_metadata.file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
     )
+    empty = listed.select(uri("uri"), F.lit("").alias("text")).join(read, "uri", "left_anti")
+    return read.unionByName(empty, allowMissingColumns=True)
+
+
+def read_text_files(spark: SparkSession, root: str, subfolder: str, name_pattern: str) -> DataFrame:
+    """The matching files, but for withdrawn ones, as `file_path` below `root` and `file_text`."""
+    files = read_whole_files(spark, f"{root}/{subfolder}", name_pattern)
     depth = len([part for part in qualified(spark, root).split("/") if part])
-    relative = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
-    return files.select(
-        unescape_uri(relative).alias("file_path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+    relative = F.regexp_replace("uri", rf"\A(?:[^/]+/+){{{depth}}}", "")
+    return files.where(~F.col("text").isin(WITHDRAWN_SQL, WITHDRAWN_JSON)).select(
+        unescape_uri(relative).alias("file_path"), F.col("text").alias("file_text")
     )
 
 
@@ -57,11 +78,12 @@ def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             path = posixpath.join(root, file["file_path"])
             if not file["file_text"] and not storage.get_file_info(path).size:
                 continue
+            notice = WITHDRAWN_JSON if path.endswith(".json") else WITHDRAWN_SQL
             folder = posixpath.dirname(path)
             draft = posixpath.join(folder, f".{uuid.uuid4().hex}.tmp")
             storage.create_dir(folder)
             with storage.open_output_stream(draft, compression=None) as stream:
-                stream.write(file["file_text"].encode())
+                stream.write((file["file_text"] or notice).encode())
             storage.move(draft, path)
             written += bool(file["file_text"])
         yield pa.record_batch({"written": pa.array([written], pa.int64())})
@@ -70,9 +92,10 @@ def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def write_text_files(files: DataFrame, folder: str, kind: str, complete: bool = True) -> int:
     """Write each `file_text` to its `file_path` below the folder; return the number of files.
 
-    An empty text creates no file, but empties one that exists. A manifest lists all files of this
-    `kind` that any run set out to write. If the files are `complete`, the others in it are emptied
-    too, so no outdated text stays in force. Nothing is deleted, and other files are left alone.
+    An empty text creates no file, but withdraws one that exists, by overwriting it with a notice.
+    A manifest lists all files of this `kind` that any run set out to write. If the files are
+    `complete`, the others in it are withdrawn too, so no outdated text stays in force. Nothing is
+    deleted, and other files are left alone.
     """
     spark, manifest = files.sparkSession, f"{folder}/_written_{kind}"
     files = files.select("file_path", "file_text")

@@ -12,7 +12,7 @@ from stocktake.sources.text_files import path_part, read_text_files, write_text_
 from tests.support import assert_rows, table
 
 
-def test_text_files_round_trip_and_outdated_ones_are_emptied(spark, output):
+def test_text_files_round_trip_and_outdated_ones_are_withdrawn(spark, output):
     def write(files, **options):
         return write_text_files(
             table(spark, "script_files", files.items()), output.path("tree"), "demo", **options
