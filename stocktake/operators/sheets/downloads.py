@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.operators.common import greatest_per_key, salted_join, with_costly_column
+from stocktake.sources.scratch import materialize
 from stocktake.sources.sheet_csv import download_problem
 
 # Oldest first. Ids do not follow the time of the download; they only break ties.
@@ -11,19 +12,33 @@ AGE = ("fetched_at", "download_id")
 
 
 def assess(downloads: DataFrame) -> DataFrame:
-    """Drop repeated rows and add `problem`, which is null for a readable download."""
-    distinct = downloads.dropDuplicates(["download_id"])
-    return with_costly_column(distinct, "problem", download_problem())
+    """Each download without its text, with its number of `copies` and its `problem`, if any.
+
+    Texts are checked where they are read, so that all choosing is done on narrow rows.
+    """
+    checked = with_costly_column(downloads, "problem", download_problem())
+    facts = checked.groupBy("download_id", "city", "fetched_at", "http_status", "problem")
+    return materialize(facts.agg(F.count("*").alias("copies")), "assessed")
 
 
 def readable(assessed: DataFrame) -> DataFrame:
-    """The downloads that hold a well-formed CSV text."""
-    return assessed.where("problem IS NULL").select("download_id", "city", "fetched_at", "csv_text")
+    """The assessed downloads that hold a well-formed CSV text."""
+    return assessed.where("problem IS NULL")
 
 
 def newest_per_city(assessed: DataFrame) -> DataFrame:
     """Each city's newest readable download."""
-    return greatest_per_key(readable(assessed), ["city"], AGE)
+    return materialize(greatest_per_key(readable(assessed), ["city"], AGE), "newest")
+
+
+def texts_of(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Fetch the texts of these assessed downloads, once each. Only repeated ones are shuffled."""
+
+    def fetched(copies: str) -> DataFrame:
+        texts = downloads.select("download_id", "city", "fetched_at", "csv_text")
+        return texts.join(chosen.where(copies), "download_id", "left_semi")
+
+    return fetched("copies = 1").union(fetched("copies > 1").distinct())
 
 
 def city_status(assessed: DataFrame, sites: DataFrame, dates: DataFrame) -> DataFrame:

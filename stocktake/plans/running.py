@@ -39,7 +39,7 @@ def id_table(spark: SparkSession, dataset_ids: DatasetIds) -> DataFrame | None:
 
 
 def warn_of(findings: DataFrame, what: str) -> None:
-    """Log how many findings there are, if any, and name the first few."""
+    """Log how many findings there are, if any, with a few examples. The caller saves them all."""
     named = findings.orderBy(*findings.columns).take(NAMED_IN_WARNINGS)
     if named:
         total = len(named) if len(named) < NAMED_IN_WARNINGS else findings.count()

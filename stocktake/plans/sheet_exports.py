@@ -21,11 +21,12 @@ PREVIEW_ROWS = 15
 _RECORD = ["city", "site", "product", "col_idx", "sheet_date"]
 
 
-def validate_sheets(cells: DataFrame) -> DataFrame:
-    """Check every site for its essential sections without extracting; warn of siteless sheets."""
+def validate_sheets(cells: DataFrame, output: OutputFolder) -> DataFrame:
+    """Check every site for its essential sections, and save all `sheets_without_sites`."""
     validated = checkpoint(sites.validate_sites(cells))
     completeness = checkpoint(sites.completeness_by_city(cells, validated))
-    warn_of(completeness.where("city_sites = 0").select("city"), "sheets have no site")
+    siteless = completeness.where("city_sites = 0").select("city")
+    warn_of(output.save("sheets_without_sites", siteless), "sheets have no site")
     return sites.with_city_counts(validated, completeness)
 
 

@@ -16,7 +16,7 @@ from stocktake.operators.sheets.layout import SheetLayout
 from stocktake.operators.sheets.settings import tank_settings
 from stocktake.operators.sheets.sites import find_sites
 from stocktake.plans.running import side_by_side, warn_of
-from stocktake.sources.scratch import checkpoint, materialize
+from stocktake.sources.scratch import materialize
 from stocktake.sources.sheet_csv import split_cells
 from stocktake.sources.sinks import OutputFolder
 
@@ -50,15 +50,16 @@ OUTPUTS = (
 )
 
 
-def newest_sheets(assessed: DataFrame) -> SheetLayout:
-    """The layout of each city's newest readable download."""
-    chosen = checkpoint(sheet_downloads.newest_per_city(assessed).select("city", "csv_text"))
-    return SheetLayout(split_cells(chosen), [output.section for output in OUTPUTS])
+def newest_sheets(assessed: DataFrame, downloads: DataFrame) -> SheetLayout:
+    """The layout of each city's newest readable download, whose text is split into cells once."""
+    chosen = sheet_downloads.texts_of(sheet_downloads.newest_per_city(assessed), downloads)
+    cells = materialize(split_cells(chosen.select("city", "csv_text")), "sheet-cells")
+    return SheetLayout(cells, [output.section for output in OUTPUTS])
 
 
 def newest_cells(downloads: DataFrame) -> DataFrame:
     """The same sheets as a table like `sheet_cells`, for the jobs and operators that take one."""
-    return newest_sheets(sheet_downloads.assess(downloads)).cells
+    return newest_sheets(sheet_downloads.assess(downloads), downloads).cells
 
 
 def download_status(assessed: DataFrame, layout: SheetLayout, as_of: date) -> DataFrame:
@@ -72,8 +73,8 @@ def run_extraction(downloads: DataFrame, output: OutputFolder, as_of: date) -> D
 
     A city that is unreadable or has no sites is reported and skipped.
     """
-    assessed = checkpoint(sheet_downloads.assess(downloads))
-    layout = newest_sheets(assessed)
+    assessed = sheet_downloads.assess(downloads)
+    layout = newest_sheets(assessed, downloads)
     records = materialize(_records(layout, Period.until(as_of)), "sheet-records")
 
     def report_cities() -> None:

@@ -5,29 +5,38 @@ from pyspark.sql import functions as F
 
 from stocktake.operators.sheets import history
 from stocktake.operators.sheets.cells import Period
-from stocktake.operators.sheets.downloads import AGE, assess, readable
+from stocktake.operators.sheets.downloads import AGE, assess, readable, texts_of
 from stocktake.plans.running import warn_of
 from stocktake.sources.merged_table import MergedTable
-from stocktake.sources.scratch import checkpoint, materialize
+from stocktake.sources.scratch import materialize
 from stocktake.sources.sinks import OutputFolder
 
 OBSERVATION_SCHEMA = """
     city string, site string, product string, tank_number int, sheet_date date, reading double,
     download_id bigint, fetched_at timestamp_ntz"""
 
+UNREADABLE = "unreadable_downloads"
 
-def readable_downloads(downloads: DataFrame) -> DataFrame:
-    """Report the downloads that cannot be read, and return the others, each once."""
-    assessed = checkpoint(assess(downloads))
+# Bucketing by site spreads a huge city, yet keeps a small download to a few buckets.
+SITE = ("city", "site")
+
+
+def readable_downloads(downloads: DataFrame, output: OutputFolder) -> DataFrame:
+    """Add all downloads that cannot be read to `unreadable_downloads`; return the others once."""
+    assessed = assess(downloads)
     unreadable = assessed.where("problem IS NOT NULL").select("city", "download_id", "problem")
+    listed = output.read(UNREADABLE, "download_id bigint")
+    unlisted = unreadable.join(listed, "download_id", "left_anti")
+    unlisted.write.mode("append").parquet(output.path(UNREADABLE))
     warn_of(unreadable, "downloads are unreadable")
-    return readable(assessed)
+    return texts_of(readable(assessed), downloads)
 
 
 def readings_table(output: OutputFolder) -> MergedTable:
     """The stored table with the last known reading of every tank and day."""
-    keys = ["city", *history.TANK, "sheet_date"]
-    return MergedTable(output.spark, output.path("readings"), OBSERVATION_SCHEMA, keys, AGE)
+    keys, path = ["city", *history.TANK, "sheet_date"], output.path("readings")
+    layout = {"buckets": 8, "bucket_by": SITE, "month_of": "sheet_date"}
+    return MergedTable(output.spark, path, OBSERVATION_SCHEMA, keys, AGE, **layout)
 
 
 def upsert_readings(
@@ -39,8 +48,8 @@ def upsert_readings(
     downloads go in as `batches` equal spans of time, oldest first, and each span is stored on its
     own. Running the job again, also after a stop, adds only what is still missing.
     """
-    table = readings_table(output)
-    observed = materialize(history.observations(readable_downloads(downloads), period), "observed")
+    table, texts = readings_table(output), readable_downloads(downloads, output)
+    observed = materialize(history.observations(texts, period), "observed")
     second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', fetched_at)")
     first, last = observed.agg(F.min(second), F.max(second)).first()
     if first is not None:
@@ -52,4 +61,5 @@ def upsert_readings(
 
 def save_size_history(downloads: DataFrame, output: OutputFolder) -> DataFrame:
     """Save the table `tank_size_history`: from when to when each capacity was stated."""
-    return output.save("tank_size_history", history.size_versions(readable_downloads(downloads)))
+    versions = history.size_versions(readable_downloads(downloads, output))
+    return output.save("tank_size_history", versions)

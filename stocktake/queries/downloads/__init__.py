@@ -22,16 +22,16 @@ def _downloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_csv_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The filled cells of every readable download."""
-    readable = sheet_history.readable_downloads(_downloads(spark, folder))
+    readable = sheet_history.readable_downloads(_downloads(spark, folder), fresh_output(spark))
     return split_cells(readable).select("download_id", "row_idx", "col_idx", "city", "cell_text")
 
 
 def sheet_download_status(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Whether each city's sheet can be extracted and from which download, or why not."""
-    assessed = checkpoint(assess(_downloads(spark, folder)))
-    return sheet_extraction.download_status(
-        assessed, sheet_extraction.newest_sheets(assessed), as_of
-    )
+    downloads = _downloads(spark, folder)
+    assessed = assess(downloads)
+    layout = sheet_extraction.newest_sheets(assessed, downloads)
+    return sheet_extraction.download_status(assessed, layout, as_of)
 
 
 def sheet_fetch_with_retry(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +54,7 @@ def readings_upsert(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Da
 
 def reading_revisions(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The readings that people changed or removed between one download and the next."""
-    readable = sheet_history.readable_downloads(_downloads(spark, folder))
+    readable = sheet_history.readable_downloads(_downloads(spark, folder), fresh_output(spark))
     observed = checkpoint(history.observations(readable, Period.until(as_of)))
     return history.revisions(readable, observed)
 

@@ -60,7 +60,7 @@ def section_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_structure_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each site has its readings, tank sizes and inventory settings."""
-    return sheet_exports.validate_sheets(_cells(spark, folder))
+    return sheet_exports.validate_sheets(_cells(spark, folder), fresh_output(spark))
 
 
 def sheet_completeness(spark: SparkSession, folder: str) -> DataFrame:

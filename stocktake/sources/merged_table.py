@@ -1,15 +1,20 @@
-"""A Parquet table that takes upserts, for rows that carry their own version."""
+"""A partitioned Parquet table that takes upserts, for rows that carry their own version."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.operators.common import greatest_per_key
-from stocktake.sources.paths import exists
+from stocktake.sources.paths import exists, read_note, write_note
 from stocktake.sources.sinks import empty_table
 
+# A partition is rewritten without its superseded rows once so many writes have added to it.
+COMPACT_AFTER = 8
+
+_WRITE_ID = r"regexp_extract(_metadata.file_name, r'part-\d+-([-\p{XDigit}]{36})')"
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -17,7 +22,11 @@ class MergedTable:
 
     A merge only appends the rows that are new or newer, and a read picks the newest per key.
     Taking a maximum does not care about order or repetition. So batches may come late or twice,
-    and a merge that stopped halfway is finished by running it again, all without a commit log.
+    and a merge that stopped halfway is finished by running it again. One job may write at a time.
+
+    Rows are partitioned by a hash of the keys `bucket_by` (by default all), and by the month of the
+    key `month_of` if there is one. A merge reads and compacts only the partitions of its batch.
+    These three settings must stay the same for the life of a table.
     """
 
     spark: SparkSession
@@ -25,14 +34,27 @@ class MergedTable:
     schema: str
     keys: Sequence[str]
     version: Sequence[str]
+    buckets: int = 16
+    bucket_by: Sequence[str] = ()
+    month_of: str | None = None
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return greatest_per_key(self._stored(), self.keys, self.version)
+        stored = self._stored()
+        if self._is_compacting():
+            stored = stored.unionByName(self._stored(self._draft))
+        return greatest_per_key(stored.drop("part"), self.keys, self.version)
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new keys, and update those of which the batch has a newer version."""
-        stored = self._stored()
+        if self._is_compacting():
+            self._finish_compaction()
+        batch = batch.withColumn("part", self._part())
+        # At most one value per bucket and month.
+        touched = [row.part for row in batch.select("part").distinct().collect()]
+        stored = self._stored().where(F.col("part").isin(touched))
+        crowded = self._crowded(stored)
+
         newest = greatest_per_key(batch.select(*stored.columns), self.keys, self.version)
         # Narrowing the table to the batch's keys first spares a small batch from shuffling it.
         affected = stored.join(batch, list(self.keys), "left_semi")
@@ -42,9 +64,48 @@ class MergedTable:
         )
         superseded = F.expr(f"{same_key} AND struct({ours}) >= struct({theirs})")
         changes = newest.alias("batch").join(affected.alias("stored"), superseded, "left_anti")
-        changes.write.mode("append").parquet(self.path)
+        _by_partition(changes).mode("append").parquet(self.path)
+        if crowded:
+            self._compact(crowded)
+
+    def _part(self) -> Column:
+        bucket = F.pmod(F.xxhash64(*(self.bucket_by or self.keys)), F.lit(self.buckets))
+        month = F.date_format(self.month_of, "yyyy-MM") if self.month_of else F.lit("all")
+        return F.concat_ws("_", month, bucket)
 
-    def _stored(self) -> DataFrame:
+    def _stored(self, path: str | None = None) -> DataFrame:
+        path, schema = path or self.path, f"{self.schema}, part string"
+        if not exists(self.spark, path):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _crowded(self, stored: DataFrame) -> list[str]:
+        """The partitions that one more write brings to the limit."""
         if not exists(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+            return []
+        writes = stored.selectExpr("part", _WRITE_ID).distinct().groupBy("part").count()
+        return [row.part for row in writes.where(F.col("count") + 1 >= COMPACT_AFTER).collect()]
+
+    @property
+    def _draft(self) -> str:
+        return f"{self.path}_compacted"
+
+    def _is_compacting(self) -> bool:
+        return read_note(self.spark, f"{self._draft}_state") == "replacing"
+
+    def _compact(self, parts: list[str]) -> None:
+        """Replacing partitions is not atomic, so their rows are first saved as a draft."""
+        rows = self._stored().where(F.col("part").isin(parts))
+        greatest_per_key(rows, self.keys, self.version).write.mode("overwrite").parquet(self._draft)
+        write_note(self.spark, f"{self._draft}_state", "replacing")
+        self._finish_compaction()
+
+    def _finish_compaction(self) -> None:
+        writer = _by_partition(self._stored(self._draft)).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        write_note(self.spark, f"{self._draft}_state", "replaced")
+
+
+def _by_partition(rows: DataFrame) -> DataFrameWriter:
+    """A writer of few files per partition, which still splits a large partition over tasks."""
+    return rows.hint("rebalance", "part").write.partitionBy("part")

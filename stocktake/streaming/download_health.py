@@ -18,7 +18,8 @@ _SCHEMA = """
 def table(output: OutputFolder) -> MergedTable:
     """One row per period. Its `attempts` only ever grow, and so serve as the row's version."""
     path = output.path("download_health")
-    return MergedTable(output.spark, path, _SCHEMA, ["period_start"], ["attempts"])
+    key = "period_start"
+    return MergedTable(output.spark, path, _SCHEMA, [key], ["attempts"], buckets=1, month_of=key)
 
 
 def start(
@@ -27,7 +28,7 @@ def start(
     """Start the stream.
 
     There is deliberately no watermark: a repeat counts once and a late row counts in its own
-    period, however late either comes. The price is one id per download in the state store.
+    period, however late either comes. The price is one id per download in the state store, on disk.
     """
     counts = (
         downloads.select("download_id", "fetched_at", "http_status")

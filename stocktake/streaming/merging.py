@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from stocktake.sources.merged_table import MergedTable
 from stocktake.sources.scratch import materialize, temporary_tables
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def merge_stream(
     stream: DataFrame,
@@ -19,7 +22,8 @@ def merge_stream(
 
     With an `interval` such as "5 minutes" the query keeps running; without, it stops once it has
     caught up. Its progress lies next to the table, so a restart goes on where it stopped. A batch
-    that is replayed after a crash does no harm, because merging is idempotent.
+    that is replayed after a crash does no harm, because merging is idempotent. Without a watermark
+    state only grows, so it is kept in RocksDB rather than on the executors' heap.
     """
 
     def merge_batch(batch: DataFrame, _: int) -> None:
@@ -27,10 +31,17 @@ def merge_stream(
             table.merge(materialize(prepare(batch), "batch"))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}_progress")
         .foreachBatch(merge_batch)
         .trigger(**trigger)
-        .start()
     )
+    # A query copies the session's settings as it starts.
+    settings = stream.sparkSession.conf
+    provider = settings.get(_STATE_STORE)
+    settings.set(_STATE_STORE, _ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        settings.set(_STATE_STORE, provider)

@@ -9,7 +9,7 @@ from stocktake.operators.common import greatest_per_key
 from stocktake.operators.sheets import history
 from stocktake.operators.sheets.cells import Period
 from stocktake.operators.sheets.downloads import AGE
-from stocktake.plans.sheet_history import OBSERVATION_SCHEMA, readable_downloads
+from stocktake.plans.sheet_history import OBSERVATION_SCHEMA, SITE, readable_downloads
 from stocktake.sources.merged_table import MergedTable
 from stocktake.sources.sinks import OutputFolder
 from stocktake.streaming.merging import merge_stream
@@ -18,7 +18,8 @@ from stocktake.streaming.merging import merge_stream
 def table(output: OutputFolder) -> MergedTable:
     """One row per tank: its latest day, as the newest download that has this day states it."""
     keys, version = ["city", *history.TANK], ["sheet_date", *AGE]
-    return MergedTable(output.spark, output.path("tank_levels"), OBSERVATION_SCHEMA, keys, version)
+    path = output.path("tank_levels")
+    return MergedTable(output.spark, path, OBSERVATION_SCHEMA, keys, version, bucket_by=SITE)
 
 
 def start(
@@ -35,7 +36,7 @@ def start(
 
     def latest_in(batch: DataFrame) -> DataFrame:
         period = Period.until(as_of or date.today())
-        observed = history.observations(readable_downloads(batch), period)
+        observed = history.observations(readable_downloads(batch, output), period)
         return greatest_per_key(observed, levels.keys, levels.version)
 
     return merge_stream(downloads, levels, interval, prepare=latest_in)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from stocktake.operators.sheets.cells import Period
 from stocktake.plans.sheet_history import upsert_readings
+from stocktake.sources import merged_table
 from stocktake.sources.merged_table import MergedTable
 from stocktake.sources.tables import read_table, stream_table
 from stocktake.streaming import download_health, object_popularity, tank_levels
@@ -44,6 +45,52 @@ def test_merges_take_only_what_is_new_or_newer(spark, output):
     assert spark.read.parquet(stored.path).count() == 4
 
 
+DATED = "key int, day date, version int"
+
+
+def dated_table(spark, output) -> MergedTable:
+    path = output.path("table")
+    return MergedTable(spark, path, DATED, ["key", "day"], ["version"], buckets=4, month_of="day")
+
+
+def test_a_small_batch_reads_only_its_own_partition(spark, output):
+    stored, own = dated_table(spark, output), (0, date(2025, 1, 1))
+    stored.merge(table(spark, DATED, [(*own, 1)]))
+    (own_folder,) = Path(stored.path).glob("part=*")
+    stored.merge(table(spark, DATED, [(key, date(2025, key % 3 + 1, 2), 1) for key in range(90)]))
+
+    assert len(list(Path(stored.path).glob("part=*"))) == 3 * 4
+    for file in Path(stored.path).glob("part=*/*.parquet"):
+        if file.parent != own_folder:
+            file.write_text("corrupted on purpose, so that reading it fails")
+    stored.merge(table(spark, DATED, [(*own, 2)]))
+    assert_rows(spark.read.parquet(str(own_folder)).where("version = 2"), [(*own, 2)])
+
+
+def test_superseded_rows_are_compacted_away_even_across_a_crash(spark, output, monkeypatch):
+    monkeypatch.setattr(merged_table, "COMPACT_AFTER", 3)
+    stored = dated_table(spark, output)
+
+    def rows(keys, version):
+        return [(key, AS_OF, version) for key in keys]
+
+    def lose_a_partition(self):
+        for file in next(Path(self.path).glob("part=*")).iterdir():
+            file.unlink()
+        raise RuntimeError("made-up crash while replacing partitions")
+
+    stored.merge(table(spark, DATED, rows(range(60), 1)))
+    stored.merge(table(spark, DATED, rows(range(40), 2)))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(MergedTable, "_finish_compaction", lose_a_partition)
+        stored.merge(table(spark, DATED, rows(range(40), 3)))
+    current = rows(range(40), 3) + rows(range(40, 60), 1)
+    assert_rows(stored.read(), current)
+
+    stored.merge(table(spark, DATED, rows(range(40), 3)))
+    assert_rows(spark.read.parquet(stored.path).drop("part"), current)
+
+
 def test_upsert_survives_a_stop_and_late_downloads(spark, odd_folder, output, monkeypatch):
     downloads, period = read_table(spark, odd_folder, "sheet_downloads"), Period.until(AS_OF)
     recent = "fetched_at >= TIMESTAMP_NTZ '2025-10-05 02:20'"

@@ -4,7 +4,7 @@ import os
 from datetime import datetime
 from random import Random
 
-from stocktake.operators.sheets.downloads import assess, readable
+from stocktake.operators.sheets.downloads import assess, readable, texts_of
 from stocktake.sources.sheet_csv import MISSING_MARKS, read_sheet_files, split_cells
 from tests.support import assert_rows, table
 
@@ -46,7 +46,7 @@ def test_cells_agree_with_the_slow_reader(spark):
     )
     parsed = {number: read_slowly(text) for number, text in enumerate(texts)}
 
-    found = readable(assess(downloads))
+    found = texts_of(readable(assess(downloads)), downloads)
     assert_rows(found.select("download_id"), [(number,) for number in parsed if parsed[number]])
     assert_rows(
         split_cells(found.select("download_id", "csv_text")),

@@ -9,9 +9,10 @@ import pytest
 
 from stocktake.operators.sheets import daily, ledger, sites, tanks
 from stocktake.operators.sheets.cells import Period
-from stocktake.plans import sheet_exports
+from stocktake.plans import sheet_exports, sheet_history
 from stocktake.plans.sheet_extraction import run_extraction
 from stocktake.queries import sheets
+from stocktake.sources.sheet_csv import read_sheet_files
 from stocktake.sources.tables import read_table
 from tests import sample_sheet
 from tests.sample_sheet import DAY_1, DAY_2
@@ -133,9 +134,9 @@ def test_capacity_export_keeps_totals_as_tank_zero(cells, output):
     assert summary[1:] == ["Oak Mart,87,Ash,2,20000.0", "Oak Mart,dsl,Ash,1,6000.0"]
 
 
-def test_validation_reports_sheets_without_sites(cells, caplog):
+def test_validation_reports_sheets_without_sites(cells, output, caplog):
     assert_rows(
-        sheet_exports.validate_sheets(cells),
+        sheet_exports.validate_sheets(cells, output),
         [
             ("Ash", "Oak Mart", 1, True, True, True, True, 2, 1),
             ("Ash", "Elm Stop", 21, False, False, True, False, 2, 1),
@@ -144,6 +145,26 @@ def test_validation_reports_sheets_without_sites(cells, caplog):
     assert "1 sheets have no site: Bare" in caplog.text
 
 
+def test_all_findings_are_saved_however_many(spark, output):
+    cities = [f"City {number}" for number in range(25)]
+    failed = table(spark, "sheet_downloads", [(*one, MONDAY, 429) for one in enumerate(cities)])
+    for some in (failed.limit(5), failed):
+        sheet_history.readable_downloads(some, output)
+    sheet_exports.validate_sheets(table(spark, "sheet_cells", [(c, 0, 0) for c in cities]), output)
+
+    assert_rows(output.read("unreadable_downloads", "city string"), zip(cities))
+    assert_rows(output.read("sheets_without_sites", "city string"), zip(cities))
+
+
+def test_an_empty_file_is_an_unreadable_city(spark, output, tmp_path):
+    (tmp_path / "sheets").mkdir()
+    (tmp_path / "sheets" / "Åsh.csv").write_text(sample_sheet.TEXT)
+    (tmp_path / "sheets" / "Port Void.csv").touch()
+    run_extraction(read_sheet_files(spark, str(tmp_path / "sheets")), output, AS_OF)
+    status = output.read("city_status", "city string, attempts bigint, outcome string")
+    assert_rows(status, [("Åsh", 1, "ready"), ("Port Void", 1, "unreadable")])
+
+
 def test_ledger_prefers_totals_and_reveals_missing_fuel(cells):
     days = ledger.daily_ledger(cells, Period.until(AS_OF))
     series = ("Ash", "Oak Mart", "87")
