@@ -3,9 +3,10 @@
 The estate is walked in three waves: workspaces, their datasets and reports, and the details of
 those. Each wave is a table of calls, so the executors make them in parallel.
 
-A service answers calls (`call_name`, `workspace_id`, `item_id`) by adding `response` and
-`error_text`. A listing's response is a JSON list of records, and a long one may come as several
-rows. Member names are matched loosely: "Dataset ID" fills the column `dataset_id`.
+A service answers calls (`call_name`, `workspace_id`, `item_id`) by adding `response`, `failed` and
+`error_text`, which may be null even for a failure. A listing's response is a JSON list of records,
+and a long one may come as several rows. Member names are matched loosely: "Dataset ID" fills the
+column `dataset_id`.
 """
 
 from collections.abc import Callable
@@ -54,7 +55,12 @@ def through_client(
     connect: Callable[[], Client], connections: int = 8, pause: float = 0.0
 ) -> Service:
     """The service that asks `client(call_name, workspace_id, item_id)` on the executors."""
-    return partial(call_each, arguments=CALL, connect=connect, connections=connections, pause=pause)
+
+    def service(calls: DataFrame) -> DataFrame:
+        answers = call_each(calls, CALL, connect, connections, pause)
+        return answers.withColumn("failed", F.isnotnull("error_text"))
+
+    return service
 
 
 def _calls(items: DataFrame, item_id: str, *names: str) -> DataFrame:
@@ -66,14 +72,15 @@ def _ask(service: Service, calls: DataFrame) -> DataFrame:
     is_list = F.col("response").rlike(r"\A\s*\[") & is_json("response")
     garbled = F.expr(f"response IS NOT NULL AND call_name NOT IN {_DOCUMENTS}") & ~is_list
     error = F.coalesce("error_text", F.when(garbled, "The response is not a JSON list"))
-    return materialize(service(calls).withColumn("error_text", error), "responses")
+    outcome = {"failed": F.col("failed") | garbled, "error_text": error}
+    return materialize(service(calls).withColumns(outcome), "responses")
 
 
 def _records(answers: DataFrame, table: str, *call_names: str) -> DataFrame:
     """Unpack the listings of these calls into the plain columns of a table."""
     names = F.transform(F.map_keys("record"), lambda name: safe_column_name(name))
     records = (
-        answers.where(F.col("call_name").isin(*call_names) & F.isnull("error_text"))
+        answers.where(F.col("call_name").isin(*call_names) & ~F.col("failed"))
         .withColumn("record", F.explode(decode_json("response", "array<map<string, string>>")))
         .withColumns({"names": names, "members": F.map_values("record")})
     )
@@ -121,7 +128,7 @@ def harvest_catalog(service: Service, output: OutputFolder) -> DataFrame:
         partial(output.save, "harvest_log", _call_log(estate.union(items).union(details))),
         *[partial(output.save, f"{name}.parquet", rows) for name, rows in tables.items()],
     )
-    warn_of(call_log.where("status = 'failed'").select(*CALL, "brief"), "catalog calls failed")
+    warn_of(call_log.where("failed").select(*CALL, "brief"), "catalog calls failed")
     return call_log
 
 
@@ -133,14 +140,14 @@ def _with_documents(items: DataFrame, table: str, item_id: str, details: DataFra
     )
     listing_type = StructType.fromDDL(SCHEMAS["reports"])["listed_objects"].dataType.simpleString()
     documents = (
-        details.where(f"call_name IN {_DOCUMENTS} OR error_text IS NOT NULL")
+        details.where(f"call_name IN {_DOCUMENTS} OR failed")
         .groupBy(F.col("item_id").alias(item_id))
         .agg(
             datasources.alias("datasource_json"),
             decode_json(objects, listing_type).alias("listed_objects"),
             layout.alias("layout_json"),
             F.expr("""sort_array(collect_set(struct(call_name, error_text))
-                                 FILTER (WHERE error_text IS NOT NULL)) AS scan_errors"""),
+                                 FILTER (WHERE failed)) AS scan_errors"""),
         )
     )
     plain = items.drop("datasource_json", "layout_json")
@@ -152,12 +159,8 @@ def _call_log(answers: DataFrame) -> DataFrame:
         answers.groupBy(*CALL)
         .agg(
             F.expr("coalesce(sum(octet_length(response)), 0) AS response_bytes"),
+            F.bool_or("failed").alias("failed"),
             F.min("error_text").alias("error_text"),
         )
-        .select(
-            *CALL,
-            F.expr("if(error_text IS NULL, 'success', 'failed') AS status"),
-            "response_bytes",
-            error_brief("error_text").alias("brief"),
-        )
+        .withColumn("brief", error_brief("error_text"))
     )

@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktake.operators.estate import catalog, datasources, duplication, features, lineage
+from stocktake.plans.catalog_collection import collect_estate
 from stocktake.plans.estate_analysis import Estate
+from stocktake.queries.defaults import fresh_output
 from stocktake.sources.scratch import checkpoint
 from stocktake.sources.tables import read_table, read_tables
 
 
+def catalog_harvest(spark: SparkSession, folder: str) -> DataFrame:
+    """Collect the listings of the whole estate; return each call with its items or its error."""
+    return collect_estate(Estate.from_folder(spark, folder), fresh_output(spark))
+
+
 def catalog_scope(spark: SparkSession, folder: str) -> DataFrame:
     """The datasets and reports that the analysis covers, each with its workspace."""
     estate = Estate.from_folder(spark, folder)

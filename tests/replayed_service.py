@@ -1,7 +1,7 @@
-"""Input for the harvest job: there is no BI service here, so the landed tables play it.
+"""A stand-in for the BI service, which answers from landed tables.
 
 Each landed row is turned back into the JSON page that the service would have sent, and each entry
-of `scan_errors` into a failed call. The library job does everything from there.
+of `scan_errors` into a failed call.
 """
 
 from functools import reduce
@@ -9,19 +9,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.plans.catalog_harvest import CALL, Service, harvest_catalog
-from stocktake.queries.defaults import fresh_output
+from stocktake.plans.catalog_harvest import CALL, Service
 from stocktake.sources.scratch import materialize
 from stocktake.sources.tables import read_table
 
 _PAGE = "to_json(array(struct(*)))"
 
 
-def replayed_service(spark: SparkSession, sf_dir: str) -> Service:
+def replayed_service(spark: SparkSession, folder: str) -> Service:
     """A service that answers from the landed tables, with one record per page."""
 
     def table(name: str) -> DataFrame:
-        return read_table(spark, sf_dir, name)
+        return read_table(spark, folder, name)
 
     datasets, reports = table("datasets"), table("reports")
     pages = [
@@ -43,11 +42,11 @@ def replayed_service(spark: SparkSession, sf_dir: str) -> Service:
         reports.selectExpr("'report_objects'", "report_id", "to_json(listed_objects)"),
         reports.selectExpr("'report_layout'", "report_id", "layout_json"),
     ]
-    failures = datasets.selectExpr("dataset_id AS subject", "inline(scan_errors)")
+    failures = datasets.selectExpr("dataset_id AS subject", "inline(scan_errors)", "true AS failed")
     recording = materialize(
         reduce(DataFrame.union, pages)
         .toDF("call_name", "subject", "response")
-        .unionByName(failures.fillna({"error_text": ""}), allowMissingColumns=True),
+        .unionByName(failures, allowMissingColumns=True),
         "recording",
     )
 
@@ -55,12 +54,7 @@ def replayed_service(spark: SparkSession, sf_dir: str) -> Service:
         return (
             calls.withColumn("subject", F.coalesce("item_id", "workspace_id", F.lit("")))
             .join(recording.hint("merge"), ["call_name", "subject"], "left")
-            .select(*CALL, "response", "error_text")
+            .selectExpr(*CALL, "response", "failed IS TRUE AS failed", "error_text")
         )
 
     return service
-
-
-def catalog_harvest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Harvest the replayed service into the eight catalog tables; return the log of calls."""
-    return harvest_catalog(replayed_service(spark, sf_dir), fresh_output(spark))

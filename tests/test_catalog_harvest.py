@@ -44,7 +44,7 @@ def test_listings_land_and_failed_calls_are_logged(spark, output):
 
     assert calls.count() == 1 + 2 * 2 + 7 + 2
     assert_rows(
-        calls.where("status = 'failed'").select("call_name", "workspace_id", "brief"),
+        calls.where("failed").select("call_name", "workspace_id", "brief"),
         [
             ("datasets", "x", "No access"),
             ("reports", "x", "No access"),

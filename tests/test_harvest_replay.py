@@ -1,17 +1,14 @@
 """Harvesting the replayed service gives back the tables that it was built from."""
 
-import os
-
-from _checks.catalog.harvest_replay import replayed_service
 from stocktake.plans.catalog_harvest import harvest_catalog
 from stocktake.plans.estate_analysis import Estate
 from stocktake.sources.sinks import OutputFolder
+from tests.replayed_service import replayed_service
 from tests.support import rows_of
 
 
-def test_round_trip(spark, tmp_path):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    harvest_catalog(replayed_service(spark, folder), OutputFolder(spark, str(tmp_path)))
+def test_round_trip(spark, sample_folder, tmp_path):
+    harvest_catalog(replayed_service(spark, sample_folder), OutputFolder(spark, str(tmp_path)))
 
     def contents(estate: Estate) -> list[list[tuple]]:
         listings = ["tables", "fields", "relationships", "dependencies", "expressions"]
@@ -23,5 +20,5 @@ def test_round_trip(spark, tmp_path):
             *[rows_of(estate.scanned_listing(f"model_{name}")) for name in listings],
         ]
 
-    harvested, given = (Estate.from_folder(spark, path) for path in (str(tmp_path), folder))
+    harvested, given = (Estate.from_folder(spark, path) for path in (str(tmp_path), sample_folder))
     assert contents(harvested) == contents(given)
