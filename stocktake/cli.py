@@ -11,9 +11,11 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktake.functions.m_sql import DIALECTS
 from stocktake.operators.migration import ddl, load_queries, scripts
 from stocktake.operators.sheets.cells import Period
 from stocktake.plans import (
+    catalog_collection,
     catalog_harvest,
     estate_analysis,
     migration,
@@ -22,6 +24,7 @@ from stocktake.plans import (
     sheet_extraction,
     sheet_history,
     staging_load,
+    warehouse_load,
 )
 from stocktake.queries.registry import QUERIES
 from stocktake.session import build_session
@@ -53,7 +56,10 @@ _OPTIONS = {
     "--model": {"help": "returns a client of a language model", **_FUNCTION},
     "--connect": {"help": "returns a DB-API connection to deploy to", **_FUNCTION},
     "--keep-going": {"action": "store_true", "help": "an error stops only its own script"},
-    "--rehearse": {"action": "store_true", "help": "run on empty in-memory databases"},
+    "--together": {"action": "store_true", "help": "check all scripts against one warehouse"},
+    "--dialect": {"choices": DIALECTS, "default": "tsql", "help": "the SQL that the rules write"},
+    "--prefix": {"default": load_queries.STAGING_PREFIX, "help": "of the staging tables' names"},
+    "--context": {"default": "", "help": "further instructions for the language model"},
     "--source": {"required": True, "help": "an all-text Parquet table"},
     "--steps": {"type": Path, "required": True, "help": "JSON file with the list of steps"},
     "--table": {"required": True, "help": "name of the table to save"},
@@ -109,8 +115,8 @@ def extract_sheets(spark: SparkSession, options: Options) -> DataFrame:
 @_command("--data", "--csv")
 def validate_sheets(spark: SparkSession, options: Options) -> DataFrame:
     """Check that every site has its essential sections, without extracting."""
-    report = sheet_exports.validate_sheets(_cells(spark, options))
-    return _output(spark, options).save("site_structure", report)
+    cells, output = _cells(spark, options), _output(spark, options)
+    return output.save("site_structure", sheet_exports.validate_sheets(cells, output))
 
 
 @_command("--data", "--csv", "--year", "--month")
@@ -179,7 +185,15 @@ def harvest_catalog(spark: SparkSession, options: Options) -> DataFrame:
     """Collect the listings of the BI service and land them in the output folder."""
     service = catalog_harvest.through_client(options.client)
     calls = catalog_harvest.harvest_catalog(service, OutputFolder(spark, options.output))
-    return calls.groupBy("call_name", "status").count()
+    return calls.groupBy("call_name", "failed").count()
+
+
+@_command("--data")
+def collect_catalog(spark: SparkSession, options: Options) -> DataFrame:
+    """Save the landed listings of the scanned estate, tagged with their context, and a call log."""
+    estate = estate_analysis.Estate.from_folder(spark, options.data)
+    calls = catalog_collection.collect_estate(estate, _output(spark, options))
+    return calls.groupBy("call_name", "failed").count()
 
 
 @_command("--data")
@@ -197,22 +211,41 @@ def migrate(spark: SparkSession, options: Options) -> None:
     migration.run_migration(analysis, output, options.datasets, options.all, describe)
 
 
-@_command("--analysis", "--datasets", "--model")
+@_command("--analysis", "--data", "--datasets", "--dialect", "--prefix", "--model", "--context")
 def export_load_scripts(spark: SparkSession, options: Options) -> DataFrame:
     """Translate the load queries and write a SQL file for each."""
     analysis, output = OutputFolder(spark, options.analysis), _output(spark, options)
-    translator = load_queries.ask_model(options.model) if options.model else load_queries.by_rules
-    outcomes = migration.export_load_scripts(analysis, output, options.datasets, translator)
-    return outcomes.groupBy("status").count()
+    translator = partial(load_queries.by_rules, dialect=DIALECTS[options.dialect])
+    if options.model:
+        translator = load_queries.ask_model(options.model, context=options.context)
+    staged = read_table(spark, options.data, "staging_columns")
+    outcomes = migration.export_load_scripts(
+        analysis, staged, output, options.datasets, translator, options.prefix
+    )
+    return outcomes.groupBy("status", "verdict").count()
+
+
+@_command("--data", "--datasets")
+def run_load_queries(spark: SparkSession, options: Options) -> DataFrame:
+    """Run the load queries over the staged rows and save the results."""
+    estate = estate_analysis.Estate.from_folder(spark, options.data)
+    _, queries = warehouse_load.run_load_queries(estate, _output(spark, options), options.datasets)
+    return queries.groupBy("status").count()
+
+
+@_command("--data", "--datasets")
+def load_warehouse(spark: SparkSession, options: Options) -> DataFrame:
+    """Fill the migrated tables from the load queries, quarantining rows that do not fit."""
+    estate = estate_analysis.Estate.from_folder(spark, options.data)
+    rows = warehouse_load.load_warehouse(estate, _output(spark, options), options.datasets)
+    return rows.groupBy("status").count()
 
 
-@_command("--scripts", "--datasets", "--rehearse", "--connect", "--keep-going")
+@_command("--scripts", "--datasets", "--together", "--connect", "--keep-going")
 def run_scripts(spark: SparkSession, options: Options) -> DataFrame:
-    """Check the table scripts; rehearse or deploy them if asked to."""
-    execute = scripts.check_statements
-    if options.rehearse:
-        execute = warehouse.rehearse
-    elif options.connect:
+    """Check the table scripts, or deploy them if given a connection."""
+    execute = scripts.plan_deployment if options.together else scripts.check_statements
+    if options.connect and not options.together:
         execute = partial(warehouse.deploy, connect=options.connect, halt=not options.keep_going)
     files = script_run.discover_scripts(spark, options.scripts)
     return script_run.run_scripts(files, _output(spark, options), options.datasets, execute)

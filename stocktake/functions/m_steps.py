@@ -1,275 +1,245 @@
-"""Rewrite a load query in the M language as a Spark SQL SELECT over its staging table.
+"""Read a load query in the M language as a list of table steps over its staging table.
 
-A load query is a list of named steps. Each becomes one common table expression, by the rule for
-its function; the step that connects to the source becomes the staging table, into which the data
-is taken to be loaded already. A step or formula without a rule makes the whole result null: no
-translation is better than one that silently leaves something out.
+This is no parser of M. A load query is a list of named steps, and only the calls of a few table
+functions are taken apart. The step that connects to the source stands for the staging table, into
+which the data is taken to be loaded already, with its header promoted. Everything here is a column
+expression, so queries are read in the JVM, without a shuffle.
 
-The rules are column expressions, so queries are translated in the JVM, without a shuffle. The
-staging table's columns are not known, which is why a changed column moves to the end of the row.
+A step is a struct of its `name`, its `function`, the `columns` that it lists, their `settings`, the
+columns that it `adds`, the words of its `formulas`, and the names of its `inputs` and `outputs`.
 """
 
-from collections.abc import Callable
-from functools import reduce
-from inspect import signature
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stocktake.functions.nested import bind
-from stocktake.functions.text import first_match
-
-# M types, aggregations and formula words, with their SQL counterparts.
-TYPES = {
-    "type text": "STRING",
-    "type number": "DOUBLE",
-    "type date": "DATE",
-    "type datetime": "TIMESTAMP_NTZ",
-    "type logical": "BOOLEAN",
-    "Int32.Type": "INT",
-    "Int64.Type": "BIGINT",
-    "Currency.Type": "DECIMAL(19, 4)",
-    "Percentage.Type": "DOUBLE",
-}
-WORDS = {
-    "=": "IS NOT DISTINCT FROM",
-    "<>": "IS DISTINCT FROM",
-    "&": "||",
-    "Text.Upper": "upper",
-    "Text.Lower": "lower",
-    "Text.Trim": "trim",
-    "Text.Length": "length",
-    "Text.Contains": "contains",
-    "Text.StartsWith": "startswith",
-    "Text.EndsWith": "endswith",
-    "Number.Abs": "abs",
-    "List.Sum": "sum",
-    "List.Average": "avg",
-    "List.Min": "min",
-    "List.Max": "max",
-    "Table.RowCount(_)": "count(*)",
-    **{word: word.upper() for word in "and or not null true false < <= > >= + - * / ( ) ,".split()},
-}
+from stocktake.functions.text import first_match, strip
+
 SOURCES = r"(?:Sql|Oracle|PostgreSQL|MySQL)\.Databases?|Csv\.Document|Excel\.Workbook|OData\.Feed"
 
-# A string; anything in brackets of any kind; the text up to a comma outside these.
-_MAX_NESTING = 8
+# The `Table.` functions that are understood, with their least and greatest number of arguments.
+FUNCTIONS = {
+    "PromoteHeaders": (1, 2),
+    "SelectColumns": (2, 2),
+    "RemoveColumns": (2, 2),
+    "RenameColumns": (2, 2),
+    "TransformColumnTypes": (2, 2),
+    "SelectRows": (2, 2),
+    "AddColumn": (3, 4),
+    "ReplaceValue": (5, 5),
+    "Distinct": (1, 2),
+    "Group": (3, 3),
+}
+
+NUMBER = r"[0-9]++(?:\.[0-9]++)?"
+
 _STRING = r'"(?:[^"]++|"")*+"'
-_GROUP = reduce(
-    lambda inner, _: rf'[(\[{{](?:[^"(\[{{}}\])]++|{_STRING}|{inner})*+[}}\])]',
-    range(_MAX_NESTING),
-    "(?!)",
-)
-_ITEM = rf"\s*+((?:\s*+(?:{_STRING}|{_GROUP}|[^,\s]))++)"
 _NAME = rf"#{_STRING}|[\w.]++"
 _FIELD = rf"\[(?:#{_STRING}|(?:[^\[\]]++|\[[^\[\]]*+\])++)\]"
-_NUMBER = r"[0-9]++(?:\.[0-9]++)?"
 _WORD = rf"{_STRING}|{_FIELD}|[\w.]++(?: *\( *_ *\))?|<>|<=|>=|\S"
+_PIECE = rf'(?s)(?:{_STRING}|[^"(\[{{}}\]),]++)++|.'
 
 
-def _join(*parts: Column | str) -> Column:
-    """Concatenate literal texts and columns; null if any column is."""
-    return F.concat(*[F.lit(part) for part in parts])
-
-
-def _whole(text: Column, pattern: str) -> Column:
+def whole(text: Column, pattern: str) -> Column:
     """Group 1 of the pattern, if that matches all of the text."""
     return first_match(text, rf"(?sU)\A\s*+{pattern}\s*+\z")
 
 
-def _lookup(table: dict[str, str], key: Column) -> Column:
-    pairs = ", ".join(f"'{word}', '{sql}'" for word, sql in table.items())
-    return F.try_element_at(F.expr(f"map({pairs})"), key)
-
-
-def _items(text: Column) -> Column:
-    """Split at the commas outside all brackets and strings."""
-    return F.regexp_extract_all(text, F.lit(_ITEM), 1)
-
-
-def _list(text: Column) -> Column:
-    return _items(_whole(text, r"\{(.*)\}"))
-
-
-def _each(items: Column, render: Callable[[Column], Column], separator: str = ", ") -> Column:
-    """Render and join the items; null if there are none, or if one cannot be rendered."""
-    return bind(
-        F.transform(items, lambda item: render(item)),
-        lambda parts: F.when(
-            (F.size(parts) > 0) & ~F.exists(parts, lambda part: part.isNull()),
-            F.array_join(parts, separator),
-        ),
-    )
-
-
-def _text(literal: Column) -> Column:
-    """The content of a string literal; escapes such as `#(tab)` have no rule."""
-    return F.replace(_whole(literal, r'#?"((?:[^"#]++|""|#(?!\())*+)"'), F.lit('""'), F.lit('"'))
-
-
-def _quoted(name: Column) -> Column:
-    return _join("`", F.replace(name, F.lit("`"), F.lit("``")), "`")
-
-
-def _column(literal: Column) -> Column:
-    return _quoted(_text(literal))
-
-
-def _columns(literals: Column) -> Column:
-    return _each(_list(literals), _column)
+def text_of(literal: Column) -> Column:
+    """The content of a string literal; null for anything else, and for escapes such as `#(tab)`."""
+    return F.replace(whole(literal, r'#?"((?:[^"#]++|""|#(?!\())*+)"'), F.lit('""'), F.lit('"'))
 
 
 def _name(name: Column) -> Column:
-    return _quoted(F.coalesce(_text(name), name))
-
-
-def _word(word: Column) -> Column:
-    """Translate a string, a field, a number or one of `WORDS`."""
-    return F.coalesce(
-        _join("'", F.regexp_replace(_text(word), r"['\\]", r"\\$0"), "'"),
-        _name(F.when(word.startswith("["), _whole(word, r"\[(.+)\]"))),
-        _whole(word, f"({_NUMBER})"),
-        _lookup(WORDS, F.replace(word, F.lit(" "))),
-    )
+    return bind(name, lambda written: F.coalesce(text_of(written), written))
 
 
-def _row_formula(text: Column) -> Column:
-    """Translate `each <formula>` word by word."""
-    return _each(F.regexp_extract_all(_whole(text, r"each\b(.*)"), F.lit(_WORD), 0), _word, " ")
+def field_of(word: Column) -> Column:
+    """The column that a word such as `[Net Amount]` names; null for any other word."""
+    return _name(whole(word, r"\[(.+)\]"))
 
 
-def _select(source: Column, *columns: Column | str) -> Column:
-    return _join("SELECT ", *columns, " FROM ", source)
+def place_of(name: Column, names: Column) -> Column:
+    """Where the name first stands among the names, from 0; -1 if it does not."""
+    return F.array_position(names, name).cast("int") - 1
 
 
-def _changing(source: Column, changes: Column, render: Callable[..., Column]) -> Column:
-    """Replace columns as a list of {column, setting} says; of several for one, the last counts."""
+def setting_of(step: Column, column: Column) -> Column:
+    """What a list of {column, setting} says about a column; of several entries the last counts."""
+    return F.get(F.reverse(step["settings"]), place_of(column, F.reverse(step["columns"])))
 
-    def select(pairs: Column) -> Column:
-        columns = F.transform(pairs, lambda pair: _column(F.get(pair, 0)))
-        settings = F.transform(pairs, lambda pair: F.get(pair, 1))
-
-        def changed(column: Column) -> Column:
-            return render(
-                column, F.get(settings, F.array_position(columns, column).cast("int") - 1)
-            )
-
-        names = F.array_distinct(F.reverse(columns))
-        return _select(
-            source, "* EXCEPT (", F.array_join(names, ", "), "), ", _each(names, changed)
-        )
 
-    return bind(F.reverse(F.transform(_list(changes), _list)), select)
+def is_complete(items: Column) -> Column:
+    """Neither the array nor any of its items is null."""
+    return F.coalesce(F.forall(items, lambda item: item.isNotNull()), F.lit(False))
 
 
-def _select_columns(source: Column, columns: Column) -> Column:
-    return _select(source, _columns(columns))
+def _top_level(text: Column) -> Column:
+    """The `items` between the commas outside all brackets, and the `outline` without brackets.
 
+    A running depth keeps track, so brackets may nest to any depth. Null if they do not pair up.
+    """
 
-def _remove_columns(source: Column, columns: Column) -> Column:
-    return _select(source, "* EXCEPT (", _columns(columns), ")")
-
-
-def _select_rows(source: Column, condition: Column) -> Column:
-    return _join(_select(source, "*"), " WHERE ", _row_formula(condition))
-
-
-def _add_column(source: Column, name: Column, formula: Column, _stated_type: Column) -> Column:
-    return _select(source, "*, ", _row_formula(formula), " AS ", _column(name))
+    def state(depth: Column, items: Column, item: Column, outline: Column) -> Column:
+        fields = {"depth": depth, "items": items, "item": item, "outline": outline}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
+    def advance(at: Column, piece: Column) -> Column:
+        change = F.when(piece.isin(*"([{"), 1).when(piece.isin(*")]}"), -1).otherwise(0)
+        is_outside = (at["depth"] == 0) & (change == 0)
+        ends_item = is_outside & (piece == ",")
+        return state(
+            F.nullif(at["depth"] + change, F.lit(-1)),
+            F.when(
+                ends_item, F.array_append(at["items"], strip(at["item"]))
+            ).otherwise(at["items"]),
+            F.when(ends_item, "").otherwise(F.concat(at["item"], piece)),
+            F.when(is_outside, F.concat(at["outline"], piece)).otherwise(at["outline"]),
+        )
 
-def _rename_columns(source: Column, names: Column) -> Column:
-    return _changing(source, names, lambda old, new: _join(old, " AS ", _column(new)))
+    def finish(at: Column) -> Column:
+        items = F.array_append(at["items"], strip(at["item"]))
+        return F.when(at["depth"] == 0, at.withField("items", items))
 
+    start = state(F.lit(0), F.expr("array()").cast("array<string>"), F.lit(""), F.lit(""))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_PIECE), 0), start, advance, finish)
 
-def _convert_columns(source: Column, types: Column) -> Column:
-    def converted(column: Column, m_type: Column) -> Column:
-        return _join("try_cast(", column, " AS ", _lookup(TYPES, m_type), ") AS ", column)
 
-    return _changing(source, types, converted)
+def _list(text: Column) -> Column:
+    return _top_level(whole(text, r"\{(.*)\}"))["items"]
+
+
+def _words(formula: Column) -> Column:
+    return F.regexp_extract_all(whole(formula, r"each\b(\s*+\S.*)"), F.lit(_WORD), 0)
+
+
+def _table_step(name: Column, function: Column, arguments: Column) -> Column:
+    """The parts of a call; `function` is null unless all of them are understood."""
+
+    def only(functions: str, items: Column) -> Column:
+        return F.when(function.isin(functions.split()), items)
+
+    def parts(listed: Column) -> Column:
+        firsts, seconds = (F.transform(listed, lambda entry: F.get(entry, at)) for at in (0, 1))
+        none, second, third = F.array(), F.slice(arguments, 2, 1), F.slice(arguments, 3, 1)
+        columns = only("Group", _list(F.get(arguments, 1))).otherwise(firsts)
+        settings = only("ReplaceValue", F.slice(arguments, 2, 3)).otherwise(seconds)
+        adds = only("Group", firsts).when(function == "AddColumn", second).otherwise(none)
+        formulas = only("Group", seconds).when(function == "AddColumn", third)
+        formulas = formulas.when(function == "SelectRows", second).otherwise(none)
+        return F.struct(
+            name.alias("name"),
+            function.alias("function"),
+            _name(whole(F.get(arguments, 0), f"({_NAME})")).alias("source"),
+            F.transform(columns, text_of).alias("columns"),
+            only(
+                "RenameColumns", F.transform(seconds, text_of)
+            ).otherwise(settings).alias("settings"),
+            F.transform(adds, text_of).alias("adds"),
+            F.transform(formulas, _words).alias("formulas"),
+        )
 
+    def checked(step: Column) -> Column:
+        fits = [
+            F.when(function == one, F.size(arguments).between(*n)) for one, n in FUNCTIONS.items()
+        ]
+        needs_settings = function.isin("RenameColumns", "TransformColumnTypes")
+        is_understood = (
+            F.coalesce(*fits, function == "Source")
+            & is_complete(F.concat(step["columns"], step["adds"], F.flatten(step["formulas"])))
+            & (is_complete(step["settings"]) | ~needs_settings)
+        )
+        return step.withField("function", F.when(is_understood, function))
 
-def _replace_value(
-    source: Column, old: Column, new: Column, how: Column, columns: Column
-) -> Column:
-    def replaced(literal: Column) -> Column:
-        column, before, after = _column(literal), _word(old), _word(new)
-        in_text = _join("replace(", column, ", ", before, ", ", after, ")")
-        as_whole = _join("if(", column, " <=> ", before, ", ", after, ", ", column, ")")
-        value = F.when(how == "Replacer.ReplaceText", in_text)
-        return _join(value.when(how == "Replacer.ReplaceValue", as_whole), " AS ", column)
+    # A list, of names or of pairs, is the last argument of all functions that take one.
+    has_list = ~function.isin("Source", "PromoteHeaders", "SelectRows", "AddColumn")
+    entries = F.transform(
+        _list(F.get(F.reverse(arguments), 0)), lambda item: F.coalesce(_list(item), F.array(item))
+    )
+    listed = F.when(has_list & (F.size(arguments) > 1), entries).otherwise(F.array())
+    return bind(bind(listed, parts), checked)
 
-    return _select(source, "* EXCEPT (", _columns(columns), "), ", _each(_list(columns), replaced))
 
+def _step(definition: Column) -> Column:
+    """Take `name = formula` apart."""
 
-def _distinct(source: Column, keys: Column) -> Column:
-    copy = _join("row_number() OVER (PARTITION BY ", _columns(keys), " ORDER BY struct(*))")
-    numbered = _select(source, "*, ", copy, " AS _copy")
-    by_keys = _join("SELECT * EXCEPT (_copy) FROM (", numbered, ") WHERE _copy = 1")
-    return F.when(keys.isNull(), _select(source, "DISTINCT *")).otherwise(by_keys)
+    def call(formula: Column) -> Column:
+        # Picking a table out of a connection, as in `Source{[Item="Sales"]}[Data]`.
+        picks = rf"(?:{_NAME})\s*+\{{\s*+\["
+        connects = formula.rlike(rf"(?U)\A(?:(?:{SOURCES})\s*+\(|{picks})")
+        loads = connects & whole(_top_level(formula)["outline"], f"({_NAME})").isNotNull()
+        function = F.when(loads, "Source").otherwise(whole(formula, r"Table\.(?!Source)(\w+).*"))
+        arguments = _top_level(whole(formula, r"Table\.\w++\s*+\((.*)\)"))["items"]
+        return F.struct(function.alias("function"), arguments.alias("arguments"))
 
+    name = _name(whole(definition, rf"({_NAME})\s*+=.*"))
+    found = bind(whole(definition, rf"(?:{_NAME})\s*+=\s*+(.*)"), call)
+    return bind(found, lambda one: _table_step(name, one["function"], one["arguments"]))
 
-def _group(source: Column, keys: Column, aggregates: Column) -> Column:
-    def aggregate(pair: Column) -> Column:
-        return _join(_row_formula(F.get(pair, 1)), " AS ", _column(F.get(pair, 0)))
 
-    values = _each(F.transform(_list(aggregates), _list), aggregate)
-    return _join(_select(source, _columns(keys), ", ", values), " GROUP BY ", _columns(keys))
+def without_comments(m_code: Column | str) -> Column:
+    """The code as `chain_of` and `parameter_of` take it."""
+    return F.regexp_replace(m_code, rf"({_STRING}|{_FIELD})|//.*+|(?s:/\*.*?\*/)", "$1")
 
 
-# The rule for each `Table.` function. A call with more arguments than its rule takes has none.
-RULES = {
-    "SelectColumns": _select_columns,
-    "RemoveColumns": _remove_columns,
-    "SelectRows": _select_rows,
-    "AddColumn": _add_column,
-    "RenameColumns": _rename_columns,
-    "TransformColumnTypes": _convert_columns,
-    "ReplaceValue": _replace_value,
-    "Distinct": _distinct,
-    "Group": _group,
-}
+def parameter_of(code: Column) -> Column:
+    """The string or number, as written, if the code is just a parameter."""
+    return whole(_top_level(code)["outline"], rf"({_STRING}|{NUMBER})(?:\s*+meta)?")
 
 
-def _table_step(function: Column, arguments: Column) -> Column:
-    source, cases = _name(_whole(F.get(arguments, 0), f"({_NAME})")), []
-    for name, rule in RULES.items():
-        taken = len(signature(rule).parameters)
-        sql = rule(source, *[F.get(arguments, place) for place in range(1, taken)])
-        cases.append(F.when((function == name) & (F.size(arguments) <= taken), sql))
-    return F.coalesce(*cases)
+def chain_of(code: Column) -> Column:
+    """The steps that lead from the source to the result; null if one of them is not understood."""
 
+    def lead_back(steps: Column) -> Column:
+        def prepend(chain: Column, step: Column) -> Column:
+            result = _name(whole(code, rf"let\s.*\sin\s++({_NAME})"))
+            wanted = F.when(F.size(chain) == 0, result).otherwise(F.get(chain, 0)["source"])
+            return F.when(step["name"] == wanted, F.concat(F.array(step), chain)).otherwise(chain)
 
-def _step(step: Column, staging_table: Column) -> Column:
-    """Turn `name = formula` into `name AS (SELECT ...)`."""
+        return F.aggregate(F.reverse(steps), F.slice(steps, 1, 0), prepend)
 
-    def select(formula: Column) -> Column:
-        function = first_match(formula, r"\ATable\.(\w+)")
-        arguments = _whole(_whole(formula, rf"Table\.\w++\s*+({_GROUP})"), r"\((.*)\)")
-        # Picking a table out of a connection, as in `Source{[Item="Sales"]}[Data]`.
-        picks = rf"(?:{_NAME})(?=\s*+\{{\s*+\[)"
-        loads = formula.rlike(rf"(?U)\A(?:{SOURCES}|{picks})(?:\s*+{_GROUP})++\z")
-        return F.when(loads, _join("SELECT * FROM ", _quoted(staging_table))).otherwise(
-            bind(_items(arguments), lambda items: _table_step(function, items))
+    def if_understood(chain: Column) -> Column:
+        return F.when(
+            (F.get(chain, 0)["function"] == "Source") & is_complete(chain["function"]), chain
         )
 
-    name = _name(_whole(step, rf"({_NAME})\s*+=.*"))
-    return _join(name, " AS (", bind(_whole(step, rf"(?:{_NAME})\s*+=\s*+(.*)"), select), ")")
+    definitions = _top_level(whole(code, rf"let\s(.*)\sin\s++(?:{_NAME})"))["items"]
+    return bind(bind(F.transform(definitions, _step), lead_back), if_understood)
 
 
-def m_to_sql(m_code: Column | str, staging_table: Column) -> Column:
-    """The SELECT for a load query or a parameter, or null if some part of it has no rule."""
+def _outputs(step: Column, inputs: Column) -> Column:
+    function, listed = step["function"], step["columns"]
+    renamed = F.transform(inputs, lambda column: F.coalesce(setting_of(step, column), column))
+    kept = (
+        F.when(function.isin("SelectColumns", "Group"), listed)
+        .when(function == "RemoveColumns", F.array_except(inputs, listed))
+        .when(function == "RenameColumns", renamed)
+        .otherwise(inputs)
+    )
+    return F.concat(kept, step["adds"])
 
-    def translate(code: Column) -> Column:
-        steps = _items(_whole(code, rf"let\s(.*)\sin\s++(?:{_NAME})"))
-        result = _name(_whole(code, rf"let\s.*\sin\s++({_NAME})"))
-        tables = _each(steps, lambda step: _step(step, staging_table), ",\n     ")
-        parameter = _word(_whole(code, rf"({_STRING}|{_NUMBER})(?:\s*+meta\s*+{_GROUP})?"))
-        return F.coalesce(
-            _join("WITH ", tables, "\nSELECT * FROM ", result),
-            _join("SELECT ", parameter, " AS parameter_value"),
-        )
 
+def with_columns(chain: Column, staged_columns: Column) -> Column:
+    """Give each step its `inputs` and `outputs`, starting from the staging table's columns."""
+    stages = F.aggregate(
+        chain,
+        F.array(staged_columns).cast("array<array<string>>"),
+        lambda known, step: F.concat(known, F.array(_outputs(step, F.element_at(known, -1)))),
+    )
     return bind(
-        F.regexp_replace(m_code, rf"({_STRING}|{_FIELD})|//.*+|(?s:/\*.*?\*/)", "$1"), translate
+        stages,
+        lambda known: F.transform(
+            chain,
+            lambda step, at: step.withField("inputs", known[at]).withField(
+                "outputs", known[at + 1]
+            ),
+        ),
     )
+
+
+def columns_fit(step: Column) -> Column:
+    """The step names only columns that it gets, and leaves some, all with different names."""
+    fields = F.array_compact(F.transform(F.flatten(step["formulas"]), field_of))
+    unknown = F.array_except(F.concat(step["columns"], fields), step["inputs"])
+    left = F.size(step["outputs"])
+    return (F.size(unknown) == 0) & (left > 0) & (left == F.size(F.array_distinct(step["outputs"])))

@@ -5,10 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.functions.m_steps import m_to_sql
+from stocktake.functions import m_steps
+from stocktake.functions.m_sql import TSQL, Dialect
 from stocktake.functions.names import safe_file_part
 from stocktake.functions.text import non_empty, one_line, snippet, strip
 from stocktake.operators.common import numbered_copies, salted_join, with_costly_column
+from stocktake.operators.estate.features import TABLE
+from stocktake.operators.migration.scripts import SCRIPT_FOLDER
 from stocktake.sources.remote import Client, call_each
 from stocktake.sources.text_files import path_part
 
@@ -24,12 +27,14 @@ STANDARD_STEPS = (
     "TransformColumnTypes",
 )
 
-# Adds `generated_sql`, null where it fails, to rows that have `m_code` and `target_table`.
+# Adds `generated_sql`, null where it fails, and a `status` that tells why, to rows that have
+# `m_code`, `target_table` and the `staged` columns.
 Translator = Callable[[DataFrame], DataFrame]
 
 _REQUEST = (
-    "The source data of this M query is already loaded into the table [%s]. Answer with nothing "
-    "but one T-SQL SELECT over that table which does the same and keeps the column names.\n\n%s"
+    "The source data of this M query is already loaded into the table [%s], which has the text "
+    "columns: %s. Answer with nothing but one T-SQL SELECT over that table which does the same and "
+    "keeps the column names. %s\n\n%s"
 )
 
 
@@ -68,55 +73,132 @@ def step_usage(expressions: DataFrame) -> DataFrame:
     )
 
 
-def by_rules(queries: DataFrame) -> DataFrame:
-    """The translator that rewrites each step by a fixed rule, giving Spark SQL."""
-    return with_costly_column(queries, "generated_sql", m_to_sql("m_code", F.col("target_table")))
+def with_staging(expressions: DataFrame, staging_columns: DataFrame) -> DataFrame:
+    """Add the `staged` columns of each query's table, in order; of namesakes, the first counts."""
+    tables = (
+        staging_columns.groupBy(*TABLE, "column_name")
+        .agg(F.min("column_no").alias("column_no"))
+        .groupBy(*TABLE)
+        .agg(F.sort_array(F.collect_list(F.struct("column_no", "column_name"))).alias("staged"))
+    )
+    return salted_join(expressions, tables, TABLE, spread_by=["m_code"], how="left")
+
+
+def read_steps(queries: DataFrame) -> DataFrame:
+    """From `m_code` and `staged`, add the `steps` or `parameter`, `status` and `output_columns`.
+
+    The status is "translated", or the first that holds of "no_code", "parameter", "unsupported"
+    (a step has no rule), "not_staged" and "wrong_columns" (a step names a column that is not
+    there, makes one twice or leaves none).
+    """
+    rows = with_costly_column(queries, "code", m_steps.without_comments("m_code"))
+    rows = with_costly_column(rows, "steps", m_steps.chain_of(F.col("code")))
+    steps, parameter = F.col("steps"), F.col("parameter")
+    rows = with_costly_column(
+        rows, "steps", m_steps.with_columns(steps, F.col("staged.column_name"))
+    )
+    rows = rows.withColumn("parameter", F.when(steps.isNull(), m_steps.parameter_of(F.col("code"))))
+    status = (
+        F.when(non_empty(strip("code")).isNull(), "no_code")
+        .when(parameter.isNotNull(), "parameter")
+        .when(steps.isNull(), "unsupported")
+        .when(F.col("staged").isNull(), "not_staged")
+        .when(F.forall(steps, m_steps.columns_fit), "translated")
+        .otherwise("wrong_columns")
+    )
+    outputs = F.expr("if(status = 'translated', element_at(steps, -1).outputs, NULL)")
+    rows = with_costly_column(rows, "status", status)
+    return rows.withColumn("output_columns", outputs).drop("code")
+
+
+def by_rules(queries: DataFrame, dialect: Dialect = TSQL) -> DataFrame:
+    """The translator that rewrites each step by a fixed rule. A parameter becomes a constant."""
+    select = dialect.select(F.col("steps"), F.col("target_table"))
+    value = dialect.literal(F.col("parameter"))
+    constant = F.concat(F.lit("SELECT "), value, F.lit(" AS parameter_value"))
+    sql = F.when(F.col("status") == "translated", select).otherwise(constant)
+    no_rule = "status IN ('translated', 'parameter') AND generated_sql IS NULL"
+    return (
+        with_costly_column(read_steps(queries), "generated_sql", sql)
+        .withColumn("status", F.expr(f"if({no_rule}, 'unsupported', status)"))
+        .drop("steps", "parameter")
+    )
 
 
 def ask_model(
-    connect: Callable[[], Client], connections: int = 4, pause: float = 1.0
+    connect: Callable[[], Client], connections: int = 4, pause: float = 1.0, context: str = ""
 ) -> Translator:
-    """The translator that sends each distinct query once to `client(prompt)`, asking for T-SQL."""
+    """The translator that sends each distinct query once to `client(prompt)`, asking for T-SQL.
+
+    `context` goes into every prompt, for example the naming rules of the warehouse.
+    """
 
     def translator(queries: DataFrame) -> DataFrame:
-        query = ["target_table", "m_code"]
-        prompts = queries.where("m_code <> ''").select(*query).distinct()
-        prompts = prompts.withColumn("prompt", F.format_string(_REQUEST, *query))
+        columns = F.coalesce(F.to_json("staged.column_name"), F.lit("unknown"))
+        prompt = F.format_string(_REQUEST, "target_table", columns, F.lit(context), "m_code")
+        queries = queries.withColumn("prompt", F.when(F.col("m_code") != "", prompt))
+        prompts = queries.select("prompt").dropna().distinct()
         unfenced = strip(F.regexp_replace("response", r"(?m)^```\w*[ \t]*$", ""))
         answers = call_each(prompts, ["prompt"], connect, connections, pause)
-        return queries.join(answers.select(*query, unfenced.alias("generated_sql")), query, "left")
+        answers = answers.select("prompt", unfenced.alias("generated_sql"))
+        status = """CASE WHEN prompt IS NULL THEN 'no_code'
+                         WHEN generated_sql <> '' THEN 'translated'
+                         ELSE 'no_answer' END"""
+        return (
+            queries.join(answers, "prompt", "left")
+            .withColumn("status", F.expr(status))
+            .drop("prompt")
+        )
 
     return translator
 
 
 def translate(
-    expressions: DataFrame, translator: Translator = by_rules, prefix: str = STAGING_PREFIX
+    expressions: DataFrame,
+    staging_columns: DataFrame,
+    translator: Translator = by_rules,
+    prefix: str = STAGING_PREFIX,
 ) -> DataFrame:
     """Give every load query a staging target, a file name and its SQL; failures keep their row."""
-    planned = expressions.fillna({"expression_type": "table"}).withColumn(
-        "target_table", F.concat(F.lit(prefix), "table_name")
-    )
+    planned = with_staging(expressions.fillna({"expression_type": "table"}), staging_columns)
+    planned = planned.withColumn("target_table", F.concat(F.lit(prefix), "table_name"))
     parts = map(safe_file_part, ["table_name", "expression_type", non_empty("object_name")])
     return (
         translator(planned)
+        .drop("staged")
         .fillna({"generated_sql": ""})
-        .withColumns(
-            {
-                "file_name": F.concat(F.concat_ws("_", *parts), F.lit(".sql")),
-                "m_snippet": snippet("m_code"),
-                "status": F.expr("if(generated_sql = '', 'failed', 'success')"),
-            }
-        )
+        .withColumn("file_name", F.concat(F.concat_ws("_", *parts), F.lit(".sql")))
+        .withColumn("m_snippet", snippet("m_code"))
     )
 
 
-def script_files(translations: DataFrame, generated_at: Column) -> DataFrame:
-    """The `file_path` and `file_text` for every successful translation.
+def with_file_paths(translations: DataFrame) -> DataFrame:
+    """Give every translation that has SQL a `file_path` of its own, below the output folder.
 
-    Where several translations of a dataset claim one file name, each gets a digest of its content
-    and a copy number added, so that none overwrites another and every run gives the same names.
+    Where several rows of a dataset claim one file name, ignoring case, each gets a digest of its
+    content and a copy number added. So none overwrites another, and every run gives the same paths.
     """
+    content = F.to_json(F.struct(*translations.columns))
+    rows = translations.groupBy(*translations.columns).count()
+    rows = rows.withColumns({"claim": F.lower("file_name"), "digest": F.sha2(content, 256)})
+    claim = ["dataset_id", "claim"]
+    claims = translations.groupBy("dataset_id", F.lower("file_name")).count().toDF(*claim, "claims")
+    contested = salted_join(rows, claims.where("claims > 1"), claim, ["digest"], "left")
+
+    ending = "concat('.', left(digest, 16), '.', copy, '.sql')"
+    name = F.expr(f"if(claims IS NULL, file_name, replace(file_name, '.sql', {ending}))")
+    path = F.format_string(
+        f"{SCRIPT_FOLDER}/%s/m_to_sql/%s", path_part("dataset_id"), path_part(name)
+    )
+    return numbered_copies(contested, "count", "copy").select(
+        *translations.columns, F.when(F.col("generated_sql") != "", path).alias("file_path")
+    )
+
+
+def script_text(generated_at: Column) -> Column:
+    """The file for a translation: a header that tells where it came from, and its SQL."""
     header = {
+        "Generated": F.date_format(generated_at, "yyyy-MM-dd HH:mm:ssXXX"),
         "Dataset": F.expr("concat(dataset_name, ' (', dataset_id, ')')"),
         "Workspace": F.col("workspace_name"),
         "Table": F.col("table_name"),
@@ -126,17 +208,4 @@ def script_files(translations: DataFrame, generated_at: Column) -> DataFrame:
         "Original M code": F.col("m_snippet"),
     }
     lines = [F.concat(F.lit(f"-- {title}: "), one_line(value)) for title, value in header.items()]
-    body = F.concat_ws("\n", *lines, F.lit(""), "generated_sql").alias("body")
-    name = ["dataset_id", "file_name"]
-    texts = translations.where("status = 'success'").groupBy(*name, body).count()
-    contested = texts.groupBy(*name).agg(F.sum("count").alias("claims")).where("claims > 1")
-    files = numbered_copies(salted_join(texts, contested, name, ["body"], "left"), "count", "copy")
-
-    ending = "concat('.', left(sha2(body, 256), 16), '.', copy, '.sql')"
-    unique_name = F.expr(f"if(claims IS NULL, file_name, replace(file_name, '.sql', {ending}))")
-    path = F.concat_ws("/", path_part("dataset_id"), F.lit("m_to_sql"), path_part(unique_name))
-    stamp = F.date_format(generated_at, "yyyy-MM-dd HH:mm:ssXXX")
-    return files.select(
-        path.alias("file_path"),
-        F.format_string("-- Generated: %s\n%s\n", stamp, "body").alias("file_text"),
-    )
+    return F.concat_ws("\n", *lines, F.lit(""), "generated_sql", F.lit(""))

@@ -4,11 +4,13 @@ Scripts were often written by a language model, so they come with Markdown fence
 by dataset are safe here: all the statements of a dataset come out of one input row.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions.text import first_match, snippet, strip
+from stocktake.operators.common import salted_join
 from stocktake.operators.estate.catalog import within
+from stocktake.sources.scratch import checkpoint
 
 SCRIPT_FOLDER = "sql_scripts"
 SCRIPT_SUFFIX = "_create_tables.sql"
@@ -56,6 +58,11 @@ def split_statements(scripts: DataFrame) -> DataFrame:
     )
 
 
+def _syntax_fault() -> Column:
+    unpaired = "length(replace(statement_text, '(')) <> length(replace(statement_text, ')'))"
+    return F.when(F.expr(unpaired), "Unbalanced parentheses")
+
+
 def check_statements(statements: DataFrame) -> DataFrame:
     """A dry run: add the `outcome` and `error_message` that each statement is bound to have.
 
@@ -63,10 +70,7 @@ def check_statements(statements: DataFrame) -> DataFrame:
     before. Those before it count as "executed", those after it are "skipped".
     """
     same_table = Window.partitionBy("dataset_id", F.lower("table_name")).orderBy("statement_no")
-    unpaired = F.expr(
-        "length(replace(statement_text, '(')) <> length(replace(statement_text, ')'))"
-    )
-    fault = F.when(unpaired, "Unbalanced parentheses").when(
+    fault = _syntax_fault().when(
         F.row_number().over(same_table) > 1, "The script creates this table twice"
     )
     first_fault = F.expr(
@@ -86,6 +90,34 @@ def check_statements(statements: DataFrame) -> DataFrame:
     )
 
 
+def plan_deployment(statements: DataFrame) -> DataFrame:
+    """What becomes of each statement if all scripts go to one warehouse, in the order of their ids.
+
+    A statement has a `fault` if its parentheses do not pair up, or if any sound statement before it
+    creates its table. The first with a fault is "rejected", and all after it are "skipped". These
+    show their own `fault` too, so that all can be mended at once.
+    """
+    place = "struct(dataset_id, statement_no)"
+    rows = statements.withColumns({"table_key": F.lower("table_name"), "fault": _syntax_fault()})
+    creators = rows.where("fault IS NULL").groupBy("table_key").agg(
+        F.expr(f"min({place}) AS creator")
+    )
+    clash = f"if(creator < {place}, 'Dataset ' || creator.dataset_id || ' has this table', NULL)"
+    judged = salted_join(rows, creators, ["table_key"], spread_by=["dataset_id"], how="left")
+    judged = checkpoint(
+        judged.selectExpr(*statements.columns, f"coalesce(fault, {clash}) AS fault")
+    )
+    halt = judged.where("fault IS NOT NULL").selectExpr(f"min({place})").scalar()
+    return judged.withColumn("halt", halt).selectExpr(
+        *statements.columns,
+        f"""CASE WHEN {place} = halt THEN 'rejected'
+                 WHEN {place} > halt THEN 'skipped'
+                 ELSE 'executed' END AS outcome""",
+        f"if({place} = halt, fault, NULL) AS error_message",
+        "fault",
+    )
+
+
 def with_reached(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add whether a run in the order of the ids, halting at the first error, gets to a dataset."""
     first_failure = outcomes.where("outcome = 'rejected'").agg(F.min("dataset_id")).scalar()

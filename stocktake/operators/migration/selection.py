@@ -3,7 +3,7 @@
 `features` is the feature table of the estate analysis, or any table with the columns `FEATURES`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.warehouse_types import warehouse_type
@@ -44,8 +44,8 @@ def typed_columns(fields: DataFrame) -> DataFrame:
     )
 
 
-def table_rollup(features: DataFrame) -> DataFrame:
-    """Roll the usage of fields up to their tables.
+def table_rollup(features: DataFrame, *further: Column) -> DataFrame:
+    """Roll the usage of fields up to their tables, along with any further aggregates.
 
     A table is migrated (`is_used`) if a formula or relationship refers to any of its fields. Being
     shown in a report is not enough here, unlike in the usage flags of the analysis.
@@ -55,6 +55,7 @@ def table_rollup(features: DataFrame) -> DataFrame:
         F.sum("used_by_dependencies").alias("dependencies"),
         *[F.max(figure).alias(figure) for figure in TABLE_FIGURES],
         F.expr("max(usage_score) > 0 AS is_used"),
+        *further,
     )
 
 
@@ -93,14 +94,15 @@ def migrated_columns(features: DataFrame, relationships: DataFrame) -> DataFrame
 
 
 def tables_with_columns(features: DataFrame, relationships: DataFrame) -> DataFrame:
-    """The `table_rollup`, with each table's used stored `columns` in the order of their names."""
+    """The `table_rollup`, with the used stored `columns` by name and a count of the unused."""
+    unused = F.count_if((F.col("object_type") == "column") & ~features["is_used"])
     columns = (
         _used_columns(features, relationships)
         .groupBy(*TABLE)
         .agg(F.sort_array(F.collect_list(F.struct(*COLUMN_FACTS))).alias("columns"))
     )
     return (
-        table_rollup(features)
+        table_rollup(features, unused.alias("unused_columns"))
         .join(columns, TABLE, "left")
         .withColumn("columns", F.expr("coalesce(columns, array())"))
     )

@@ -26,9 +26,7 @@ _TABLE_SPEC = """
                dependencies AS dependencies_count) AS usage_metrics)"""
 
 
-def dataset_specs(
-    datasets: DataFrame, tables: DataFrame, features: DataFrame, relationships: DataFrame
-) -> DataFrame:
+def dataset_specs(datasets: DataFrame, tables: DataFrame, relationships: DataFrame) -> DataFrame:
     """One nested spec per dataset, also an empty one; `tables` is `tables_with_columns`."""
     ends = "stack(2, from_table, true, to_table, false) AS (table_name, refers)"
     links = (
@@ -45,14 +43,14 @@ def dataset_specs(
         .agg(
             F.expr(f"sort_array(collect_list({_TABLE_SPEC}) FILTER (WHERE is_used)) AS tables"),
             F.expr("sort_array(collect_list(table_name) FILTER (WHERE NOT is_used)) AS excluded"),
+            F.sum("unused_columns").alias("unused_columns"),
         )
     )
-    unused = features.where("object_type = 'column' AND NOT is_used")
+    totals = relationships.groupBy("dataset_id").agg(F.count("*").alias("relationships"))
     return (
         datasets.select(*CONTEXT)
         .join(contents, "dataset_id", "left")
-        .join(_count_per_dataset(unused, "unused_columns"), "dataset_id", "left")
-        .join(_count_per_dataset(relationships, "relationships"), "dataset_id", "left")
+        .join(totals, "dataset_id", "left")
         .selectExpr(
             *CONTEXT,
             "coalesce(tables, array()) AS tables",
@@ -64,10 +62,6 @@ def dataset_specs(
     )
 
 
-def _count_per_dataset(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("dataset_id").agg(F.count("*").alias(name))
-
-
 def outline(specs: DataFrame) -> DataFrame:
     """The specs in short form, with columns by name and relationships by id."""
     return specs.selectExpr(

@@ -1,7 +1,7 @@
 """From the saved analysis tables, write migration specs, table scripts and load scripts."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +43,14 @@ def _saved(analysis: OutputFolder, result: str, only: DatasetIds = None) -> Data
 
 
 def write_specs(dataset_specs: DataFrame, output: OutputFolder, complete: bool = True) -> int:
-    """Write `migration_specs/<id>.json` for each dataset; return the number of files."""
+    """Write `migration_specs/<id>.json` for each dataset; return the number of files.
+
+    A row whose `tables` are null has no spec, and withdraws an earlier one.
+    """
+    text = F.when(F.col("tables").isNull(), "").otherwise(specs.as_json(run_time()))
     files = dataset_specs.select(
         F.concat(path_part("dataset_id"), F.lit(".json")).alias("file_path"),
-        specs.as_json(run_time()).alias("file_text"),
+        text.alias("file_text"),
     )
     return write_text_files(files, output.path(SPEC_FOLDER), "specs", complete)
 
@@ -69,8 +73,8 @@ def run_migration(
 ) -> DataFrame:
     """Write a JSON spec and a table script per dataset; save and return the log of outcomes.
 
-    An id that the analysis does not know is logged as failed and affects no other. With
-    `describe`, the scripts carry a comment on every table and column.
+    An id that the analysis does not know is logged as failed, and its earlier files are withdrawn;
+    it affects no other. With `describe`, the scripts carry a comment on every table and column.
     """
     ids = None if all_datasets else id_table(output.spark, dataset_ids)
     if ids is None and not all_datasets:
@@ -83,20 +87,23 @@ def run_migration(
     relationships = _saved(analysis, "relationships")
     tables = checkpoint(within(selection.tables_with_columns(features, relationships), datasets))
     statements = ddl.documented_statements(tables, describe) if describe else ddl.statements(tables)
-    prepared = checkpoint(
-        specs.dataset_specs(datasets, tables, features, relationships)
-        .join(ddl.scripts(statements), "dataset_id", "left")
-        .fillna({"script_text": ""})
-    )
+    documents = specs.dataset_specs(datasets, tables, relationships)
+    documents = documents if all_datasets else ids.join(documents, "dataset_id", "left")
+    texts = (datasets if all_datasets else ids).select("dataset_id")
+    texts = texts.join(ddl.scripts(statements), "dataset_id", "left").fillna({"script_text": ""})
 
-    side_by_side(
+    def written(write: Callable[..., int], rows: DataFrame) -> DataFrame:
+        write(rows := checkpoint(rows), output, complete=all_datasets)
+        return rows
+
+    documents, texts = side_by_side(
         output.spark,
-        lambda: write_specs(prepared, output, complete=all_datasets),
-        lambda: write_table_scripts(prepared, output, complete=all_datasets),
+        lambda: written(write_specs, documents),
+        lambda: written(write_table_scripts, texts),
     )
     # The log comes last, so it never claims files that a stopped run did not write.
-    requested = prepared if ids is None else ids.join(prepared, "dataset_id", "left")
-    results = output.save(MIGRATION_LOG, _results(requested).withColumn("timestamp", run_time()))
+    results = _results(documents, texts).withColumn("timestamp", run_time())
+    results = output.save(MIGRATION_LOG, results)
     log_totals(
         results,
         "Migration",
@@ -109,32 +116,46 @@ def run_migration(
     return results
 
 
-def _results(requested: DataFrame) -> DataFrame:
-    return requested.selectExpr(
+def _results(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    outcomes = documents.selectExpr(
         "dataset_id",
         "coalesce(dataset_name, 'Unknown') AS dataset_name",
         "coalesce(workspace_name, 'Unknown') AS workspace_name",
         "if(tables IS NULL, 'failed', 'success') AS status",
         "bigint(coalesce(array_size(tables), 0)) AS tables_count",
         "bigint(coalesce(array_size(flatten(tables.columns)), 0)) AS columns_count",
-        "coalesce(script_text, '') AS create_table_sql",
         "if(tables IS NULL, concat('Dataset ', dataset_id, ' not found'), '') AS error_message",
     )
+    return outcomes.join(texts, "dataset_id").selectExpr(
+        *outcomes.columns[:-1], "script_text AS create_table_sql", "error_message"
+    )
 
 
 def export_load_scripts(
     analysis: OutputFolder,
+    staging_columns: DataFrame,
     output: OutputFolder,
     dataset_ids: DatasetIds = None,
     translator: load_queries.Translator = load_queries.by_rules,
     prefix: str = load_queries.STAGING_PREFIX,
 ) -> DataFrame:
-    """Write a SQL file per translated load query; save and return the log of outcomes."""
+    """Write a SQL file per translated load query; save and return the log of outcomes.
+
+    The log has the `file_path` of each success, and the translator's `verdict` on every query.
+    """
     ids, now = id_table(output.spark, dataset_ids), run_time()
     expressions = spread(_saved(analysis, "expressions", only=dataset_ids))
     expressions = expressions if ids is None else within(expressions, ids)
-    translations = checkpoint(load_queries.translate(expressions, translator, prefix))
-    files = checkpoint(load_queries.script_files(translations, now))
+    translations = load_queries.translate(expressions, staging_columns, translator, prefix)
+    outcomes = checkpoint(
+        load_queries.with_file_paths(checkpoint(translations))
+        .withColumnRenamed("status", "verdict")
+        .withColumn("status", F.expr("if(file_path IS NULL, 'failed', 'success')"))
+    )
+    files = outcomes.where("status = 'success'").select(
+        F.substr("file_path", F.lit(len(SCRIPT_FOLDER) + 2)).alias("file_path"),
+        load_queries.script_text(now).alias("file_text"),
+    )
     written = write_text_files(files, output.path(SCRIPT_FOLDER), "loads", complete=ids is None)
     log.info("Load scripts: %d files", written)
-    return output.save(TRANSLATION_LOG, translations.withColumn("timestamp", now))
+    return output.save(TRANSLATION_LOG, outcomes.withColumn("timestamp", now))

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktake.operators.estate.catalog import with_context
 from stocktake.operators.estate.features import TABLE, TABLE_FIGURES
-from stocktake.operators.migration import ddl, load_queries, scripts, selection, specs
+from stocktake.operators.migration import ddl, key_checks, load_queries, scripts, selection, specs
 from stocktake.operators.migration.staging import Step, apply_steps
-from stocktake.plans import migration, script_run, staging_load
+from stocktake.plans import migration, script_run, staging_load, warehouse_load
 from stocktake.plans.estate_analysis import Estate, save_results
 from stocktake.queries.defaults import fresh_output
-from stocktake.sources import warehouse
 from stocktake.sources.scratch import checkpoint
-from stocktake.sources.tables import read_table, spread
+from stocktake.sources.tables import read_table, read_tables, spread
 
 _LOAD_QUERY = [*TABLE, "expression_type", "object_name", "target_table"]
 
@@ -56,9 +55,9 @@ def migration_columns(spark: SparkSession, folder: str) -> DataFrame:
 def migration_spec_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the JSON spec of every dataset, and return the specs in short form."""
     estate = Estate.from_folder(spark, folder)
-    analysed = _analysed(estate)
-    tables = selection.tables_with_columns(*analysed)
-    documents = checkpoint(specs.dataset_specs(estate.datasets, tables, *analysed))
+    features, relationships = _analysed(estate)
+    tables = selection.tables_with_columns(features, relationships)
+    documents = checkpoint(specs.dataset_specs(estate.datasets, tables, relationships))
     migration.write_specs(documents, fresh_output(spark))
     return specs.outline(documents)
 
@@ -100,17 +99,37 @@ def expression_step_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def m_to_sql_translation(spark: SparkSession, folder: str) -> DataFrame:
-    """Every load query with the equivalent SELECT over its staging table."""
-    translations = load_queries.translate(spread(read_table(spark, folder, "model_expressions")))
-    return translations.select(*_LOAD_QUERY, "m_code", "generated_sql", "status")
+    """Every load query with the equivalent T-SQL over its staging table, or why it has none."""
+    expressions, staged = read_tables(spark, folder, "model_expressions", "staging_columns")
+    translations = load_queries.translate(spread(expressions), staged)
+    return translations.select(*_LOAD_QUERY, "m_code", "generated_sql", "status", "output_columns")
 
 
 def transformation_scripts_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write a SQL file for every scanned load query, and return the log."""
-    analysis = fresh_output(spark)
+    analysis, staged = fresh_output(spark), read_table(spark, folder, "staging_columns")
     save_results(Estate.from_folder(spark, folder), analysis, ["expressions"])
-    outcomes = migration.export_load_scripts(analysis, fresh_output(spark))
-    return outcomes.select(*_LOAD_QUERY, "file_name", "m_snippet", "generated_sql", "status")
+    return migration.export_load_scripts(analysis, staged, fresh_output(spark)).select(
+        *_LOAD_QUERY, "file_name", "m_snippet", "generated_sql", "status", "file_path"
+    )
+
+
+def load_query_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every load query over its staged rows; save and return the rows that result."""
+    estate = Estate.from_folder(spark, folder)
+    rows, _ = warehouse_load.run_load_queries(estate, fresh_output(spark))
+    return rows
+
+
+def warehouse_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the migrated tables from those rows; each is either loaded or quarantined."""
+    return warehouse_load.load_warehouse(Estate.from_folder(spark, folder), fresh_output(spark))
+
+
+def relationship_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each relationship holds on the staged rows: its orphans and repeated lookup keys."""
+    listings = read_tables(spark, folder, "model_relationships", "staging_columns", "staging_rows")
+    return key_checks.check_keys(*listings)
 
 
 def script_file_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,22 +169,21 @@ def ddl_script_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_ddl_deploy(spark: SparkSession, folder: str) -> DataFrame:
-    """Rehearse the deployment of every script on an empty database; one row per statement.
+    """The outcome of each statement if all scripts go to one warehouse, up to the first error.
 
-    `reached` marks the scripts that a deployment in order would get to before it halts.
-    `warehouse.deploy` runs the same code on a real warehouse.
+    No warehouse is contacted; `sources.warehouse.deploy` executes the statements in this order.
     """
-    outcomes = warehouse.rehearse(script_statements(spark, folder))
-    return scripts.with_reached(outcomes, outcomes).drop("statement_text", "log_name", "snippet")
+    plan = scripts.plan_deployment(script_statements(spark, folder))
+    return plan.drop("statement_text", "log_name", "snippet")
 
 
 def generated_script_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Write fresh table scripts, find them again as files and rehearse them; one row per script."""
+    """Write fresh table scripts, find them again as files and dry-run them; one row per script."""
     output = fresh_output(spark)
     written = checkpoint(ddl.scripts(ddl.statements(_tables(spark, folder))))
     migration.write_table_scripts(written, output)
     files = script_run.discover_scripts(spark, output.root)
-    return script_run.run_scripts(files, output, execute=warehouse.rehearse)
+    return script_run.run_scripts(files, output)
 
 
 def staging_transform(spark: SparkSession, folder: str) -> DataFrame:

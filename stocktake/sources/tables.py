@@ -38,6 +38,8 @@ SCHEMAS = {
         sub_region_2 string, metro_area string, iso_3166_2_code string, census_fips_code string,
         place_id string, report_date string, retail_pct string, grocery_pct string,
         parks_pct string, transit_pct string, workplaces_pct string, residential_pct string""",
+    "staging_columns": "dataset_id string, table_name string, column_no bigint, column_name string",
+    "staging_rows": "row_id bigint, dataset_id string, table_name string, cells array<string>",
 }
 
 

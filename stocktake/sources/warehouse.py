@@ -1,8 +1,6 @@
 """Execute table scripts in a warehouse, through any DB-API connection."""
 
-import sqlite3
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from functools import partial
 from typing import Any
@@ -29,71 +27,51 @@ def _attempt(connection: Any, *statements: str) -> str | None:
     return None
 
 
-def _in_journal(connection: Any, condition: str) -> bool:
+def _in_journal(connection: Any, digest: str) -> bool:
     cursor = connection.cursor()
-    cursor.execute(f"SELECT 1 FROM {JOURNAL} WHERE {condition}")
+    cursor.execute(f"SELECT 1 FROM {JOURNAL} WHERE digest = '{digest}'")
     return bool(cursor.fetchall())
 
 
-def _execute(connection: Any, sql: str, digest: str, halt_mark: str) -> tuple[str, str | None]:
-    """The outcome and error of one statement. An entry that starts with the mark halts the run."""
-    if _in_journal(connection, f"digest = '{digest}'"):
-        return "executed", None
-    own_halt = halt_mark + digest[len(halt_mark) :]
-    if halt_mark and _in_journal(
-        connection, f"digest LIKE '{halt_mark}%' AND digest <> '{own_halt}'"
-    ):
-        return "skipped", None
-    error = _attempt(connection, f"INSERT INTO {JOURNAL} VALUES ('{digest}')", sql)
-    if error and halt_mark:
-        _attempt(connection, f"INSERT INTO {JOURNAL} VALUES ('{own_halt}')")
-    return "rejected" if error else "executed", error
-
-
-def _run_script(connect: Callable[[], Any], halt_mark: str, script: pa.Table) -> pa.Table:
-    script, results = script.sort_by("statement_no"), []
+def _run_in_order(connect: Callable[[], Any], halt: bool, batches: Iterator) -> Iterator:
     with closing(connect()) as connection:
         _attempt(connection, f"CREATE TABLE {JOURNAL} (digest CHAR(64))")
-        for statement in script.to_pylist():
-            results.append(_execute(connection, statement["sql"], statement["digest"], halt_mark))
-            if results[-1][0] != "executed":
-                break
-    outcomes, errors = zip(*results, *[("skipped", None)] * (script.num_rows - len(results)))
-    return (
-        script.drop_columns(["sql", "digest"])
-        .append_column("outcome", pa.array(outcomes, pa.string()))
-        .append_column("error_message", pa.array(errors, pa.string()))
-    )
+        failed_script = None
+        for batch in batches:
+            outcomes, errors = [], []
+            for statement in batch.to_pylist():
+                digest, outcome, error = statement["digest"], "executed", None
+                is_stopped = failed_script and (halt or failed_script == statement["dataset_id"])
+                if not _in_journal(connection, digest):
+                    entry = f"INSERT INTO {JOURNAL} VALUES ('{digest}')"
+                    if is_stopped:
+                        outcome = "skipped"
+                    elif error := _attempt(connection, entry, statement["statement_text"]):
+                        outcome, failed_script = "rejected", statement["dataset_id"]
+                outcomes.append(outcome)
+                errors.append(error)
+            yield (
+                batch.drop_columns(["digest"])
+                .append_column("outcome", pa.array(outcomes, pa.string()))
+                .append_column("error_message", pa.array(errors, pa.string()))
+            )
 
 
 def deploy(
-    statements: DataFrame,
-    connect: Callable[[], Any],
-    connections: int = 8,
-    halt: bool = True,
-    sql: str = "statement_text",
+    statements: DataFrame, connect: Callable[[], Any], connections: int = 8, halt: bool = True
 ) -> DataFrame:
     """Execute each script in order up to its first error; add `outcome` and `error_message`.
 
-    Scripts run side by side on at most `connections` connections, each in the order of the dataset
-    ids. With `halt`, an error also stops all other scripts before their next statement. A statement
-    and its journal entry share a transaction, so a lost task or a second run repeats nothing.
-    `sql` is the expression for the text to send, for warehouses of another dialect.
+    With `halt`, the first error stops everything. That only has a meaning in a fixed order, so the
+    statements then stream through a single connection, by dataset id. Without it, scripts run side
+    by side on `connections` connections. A statement and its journal entry share a transaction, so
+    a lost task or a second run repeats nothing.
     """
-    halt_mark = uuid.uuid4().hex if halt else ""
     added = [StructField(name, StringType()) for name in ("outcome", "error_message")]
-    schema = StructType([*statements.schema, *added])
     digest = "sha2(to_json(struct(dataset_id, statement_no, statement_text)), 256) AS digest"
     return checkpoint(
-        statements.selectExpr("*", f"{sql} AS sql", digest)
-        .repartition(connections, "dataset_id")
-        .groupBy("dataset_id")
-        .applyInArrow(lambda script: _run_script(connect, halt_mark, script), schema)
+        statements.selectExpr("*", digest)
+        .repartition(1 if halt else connections, "dataset_id")
+        .sortWithinPartitions("dataset_id", "statement_no")
+        .mapInArrow(partial(_run_in_order, connect, halt), StructType([*statements.schema, *added]))
     )
-
-
-def rehearse(statements: DataFrame) -> DataFrame:
-    """Deploy each script to its own in-memory SQLite database, to see what a parser refuses."""
-    portable = r"regexp_replace(replace(statement_text, ']]', '_'), r'(?i)\(\s*MAX\s*\)', '(8000)')"
-    cores = statements.sparkSession.sparkContext.defaultParallelism
-    return deploy(statements, partial(sqlite3.connect, ":memory:"), cores, halt=False, sql=portable)

@@ -381,12 +381,28 @@ def _stg_mobility(draw: Random) -> list[tuple]:
     return rows + rows[:9]
 
 
+def _staging(draw: Random) -> dict[str, list[tuple]]:
+    tables = [(f"d{number}", name) for number in range(12) for name in draw.sample(TABLES[:8], 7)]
+    values = ["1", "1", "2", "3", "a", "A", " a", "", None]
+    rows = [
+        (*draw.choice(tables), draw.choice([None, *[draw.choices(values, k=k) for k in range(7)]]))
+        for _ in range(400)
+    ]
+    return {
+        "staging_columns": [
+            (*one, *column) for one in tables for column in enumerate(draw.choices(FIELDS[:3], k=4))
+        ],
+        "staging_rows": [(row_id, *row) for row_id, row in enumerate(rows)],
+    }
+
+
 def all_tables(seed: int) -> dict[str, list[tuple]]:
-    """The rows of all twelve input tables."""
+    """The rows of all fourteen input tables."""
     draw = Random(seed)
     return {
         "sheet_cells": _sheet_cells(draw),
         "sheet_downloads": _sheet_downloads(draw),
         "stg_mobility": _stg_mobility(draw),
         **_estate(draw),
+        **_staging(draw),
     }

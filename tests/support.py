@@ -36,13 +36,18 @@ def land(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
-def sql_result(name: str, folder: str) -> pa.Table:
-    """Run the plain SQL of a query on the tables in the folder."""
+def run_sql(statement: str, folder: str) -> pa.Table:
+    """Run a statement in DuckDB on the tables in the folder."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return pa.table(connection.sql(sql_for(name)))
+        return pa.table(connection.sql(statement))
+
+
+def sql_result(name: str, folder: str) -> pa.Table:
+    """The same for the plain SQL of a query."""
+    return run_sql(sql_for(name), folder)
 
 
 def _frozen(value):
@@ -73,7 +78,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     """The result has exactly these rows, in any order."""
-    assert Counter(rows_of(result)) == Counter(expected)
+    ours, theirs = Counter(rows_of(result)), Counter(expected)
+    assert ours == theirs, f"extra: {list(ours - theirs)[:5]}, missing: {list(theirs - ours)[:5]}"
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

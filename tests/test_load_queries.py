@@ -1,30 +1,37 @@
 """Load queries as M code and as step lists. The queries and the model's answers are made up."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
+from stocktake.functions.m_sql import SPARK_SQL
 from stocktake.operators.migration import load_queries
 from stocktake.operators.migration.staging import apply_steps
 from stocktake.queries import migration
-from tests.support import assert_rows, rows_of, table
+from stocktake.sources.tables import read_table, read_tables
+from tests.support import assert_rows, assert_same_rows, rows_of, sql_result, table
 
 SOURCE = 'Source = Sql.Database("host.example", "db"){[Schema="dbo", Item="T"]}[Data]'
+COLUMNS = ["Name", "Qty [kg]", "Day"]
 STAGED = [("a-x", "1", "2025-01-31"), ("a-x", "2", "soon"), ("", "x", None), (None, "4", None)]
+TO_SPARK = partial(load_queries.by_rules, dialect=SPARK_SQL)
 
 # The steps after the source, with the columns and rows that they must give.
 QUERIES = {
     'R = Table.SelectColumns(Source, {"Qty [kg]"})': (["Qty [kg]"], [(row[1],) for row in STAGED]),
+    "R = Table.PromoteHeaders(Source, [PromoteAllScalars=true])": (COLUMNS, STAGED),
     'R = Table.SelectRows(Source, each [Name] <> "" and not ([Day] = "soon"))': (
-        ["Name", "Qty [kg]", "Day"],
-        [STAGED[0], STAGED[3]],
+        COLUMNS, STAGED[:1]
     ),
+    f'R = Table.SelectRows(Source, each {"(" * 50}[Name] = ""{")" * 50})': (COLUMNS, STAGED[2:]),
     """#"Typed, at last" = Table.TransformColumnTypes(Source,
            {{"Day", type text}, {"Qty [kg]", Int64.Type}, {"Day", type date}}), // in comments
        Kept = Table.SelectRows(#"Typed, at last", each [#"Qty [kg]"] * 2 < 5), /* a, b */
+       Unused = Table.Pivot(Kept, {"a"}, "Name", "Day"),
        R = Table.RenameColumns(Kept, {{"Name", "Day"}, {"Day", "It`s"}})""": (
-        ["Qty [kg]", "Day", "It`s"],
-        [(1, "a-x", date(2025, 1, 31)), (2, "a-x", None)],
+        ["Day", "Qty [kg]", "It`s"],
+        [("a-x", 1, date(2025, 1, 31)), ("a-x", 2, None)],
     ),
     """A = Table.ReplaceValue(Source, "-x", "'s ""\\\\", Replacer.ReplaceText, {"Name"}),
        B = Table.ReplaceValue(A, null, "none", Replacer.ReplaceValue, {"Day"}),
@@ -33,12 +40,15 @@ QUERIES = {
         ["Both"],
         [("A'S \"\\\\// 2025-01-31",), ("A'S \"\\\\// soon",), ("// none",), (None,)],
     ),
+    """A = Table.TransformColumnTypes(Source, {{"Qty [kg]", Int64.Type}}),
+       B = Table.AddColumn(A, "Share", each 1 + 3 / -Number.Abs(2 - 4 / [Qty [kg]]) / 2),
+       R = Table.SelectColumns(B, {"Share"})""": (["Share"], [(0.25,), (None,), (None,), (-0.5,)]),
     """R = Table.Group(Source, {"Name"},
            {{"Rows", each Table.RowCount (_)}, {"Last", each List.Max([Day]), type text}})""": (
         ["Name", "Rows", "Last"],
         [("a-x", 2, "soon"), ("", 1, None), (None, 1, None)],
     ),
-    'R = Table.Distinct(Source, {"Name"})': (["Name", "Qty [kg]", "Day"], [STAGED[0], *STAGED[2:]]),
+    'R = Table.Distinct(Source, {"Name"})': (COLUMNS, [STAGED[0], *STAGED[2:]]),
     """A = Table.SelectColumns(Source, {"Name"}), B = Table.RenameColumns(A, {{"Name", "N"}}),
        R = Table.Distinct(B)""": (["N"], [("a-x",), ("",), (None,)]),
 }
@@ -52,15 +62,23 @@ WITHOUT_RULE = [
     'R = Table.AddColumn(Source, "Tab", each "#(tab)")',
     'R = Table.AddColumn(Source, "Row", each _)',
     'R = Table.SelectColumns(Source, {"Name"}',
+    'R = Csv.Document("a") & Csv.Document("b")',
+]
+WRONG_COLUMNS = [
+    'R = Table.SelectColumns(Source, {"name"})',
+    'A = Table.RemoveColumns(Source, {"Day"}), R = Table.SelectRows(A, each [Day] = "")',
+    'R = Table.RenameColumns(Source, {{"Name", "Day"}})',
+    'R = Table.RemoveColumns(Source, {"Name", "Qty [kg]", "Day"})',
 ]
 
 
-def translated(spark, codes, **options) -> dict[str, str]:
+def translated(spark, codes, columns=COLUMNS, show="generated_sql", **options) -> dict[str, str]:
     expressions = table(
         spark, "model_expressions", [("d", "T", None, None, code) for code in codes]
     )
-    translations = load_queries.translate(expressions, **options)
-    return dict(translations.select("m_code", "generated_sql").collect())
+    staged = table(spark, "staging_columns", [("d", "T", *one) for one in enumerate(columns)])
+    translations = load_queries.translate(expressions, staged, **options)
+    return dict(translations.select("m_code", show).collect())
 
 
 def query(steps: str) -> str:
@@ -68,11 +86,10 @@ def query(steps: str) -> str:
 
 
 def test_translations_compute_what_the_steps_say(spark):
-    table(
-        spark, "Name string, `Qty [kg]` string, Day string", STAGED
-    ).createOrReplaceTempView("stg_T")
+    staged = table(spark, "Name string, `Qty [kg]` string, Day string", STAGED)
+    staged.createOrReplaceTempView("stg_T")
     parameter = '"it\'s" meta [IsParameterQuery=true, Type="Text"]'
-    sql = translated(spark, [*map(query, QUERIES), parameter])
+    sql = translated(spark, [*map(query, QUERIES), parameter], translator=TO_SPARK)
 
     for steps, (columns, rows) in QUERIES.items():
         result = spark.sql(sql[query(steps)])
@@ -81,29 +98,78 @@ def test_translations_compute_what_the_steps_say(spark):
     assert_rows(spark.sql(sql[parameter]), [("it's",)])
 
 
+def test_the_six_standard_steps_in_tsql(spark):
+    code = query("""
+        A = Table.SelectColumns(Source, {"Qty [kg]", "Name"}),
+        B = Table.SelectRows(A, each [Name] <> "it's"),
+        C = Table.ReplaceValue(B, "-x", "", Replacer.ReplaceText, {"Name"}),
+        D = Table.RenameColumns(C, {{"Qty [kg]", "Qty"}}),
+        E = Table.TransformColumnTypes(D, {{"Qty", Int64.Type}}),
+        R = Table.AddColumn(E, "Each", each 10 / [Qty])""")
+    name, quantity = "CAST([Name] AS VARCHAR(MAX))", "CAST([Qty] AS VARCHAR(MAX))"
+    assert [line.strip() for line in translated(spark, [code])[code].splitlines()] == [
+        "WITH step_1 AS (SELECT [Name], [Qty [kg]]], [Day] FROM [stg_T]),",
+        "step_2 AS (SELECT [Qty [kg]]], [Name] FROM step_1),",
+        "step_3 AS (SELECT [Qty [kg]]], [Name] FROM step_2"
+        f" WHERE COALESCE({name}, '') IS DISTINCT FROM N'it''s'),",
+        f"step_4 AS (SELECT [Qty [kg]]], REPLACE({name}, N'-x', N'') AS [Name] FROM step_3),",
+        "step_5 AS (SELECT [Qty [kg]]] AS [Qty], [Name] FROM step_4),",
+        f"step_6 AS (SELECT TRY_CAST(NULLIF(TRIM({quantity}), '') AS BIGINT) AS [Qty], [Name]"
+        " FROM step_5),",
+        "step_7 AS (SELECT [Qty], [Name], 10 * 1E0 / NULLIF( [Qty], 0) AS [Each] FROM step_6)",
+        "SELECT * FROM step_7",
+    ]
+
+
+def test_the_mobility_query_gives_the_typed_table(spark, sample_folder):
+    staged = read_table(spark, sample_folder, "stg_mobility")
+    staged.createOrReplaceTempView("stg_T")
+    integers = ", ".join(f'{{"{name}", Int64.Type}}' for name in staged.columns if "_pct" in name)
+    code = query(f"""
+        Headers = Table.PromoteHeaders(Source, [PromoteAllScalars=true]),
+        Typed = Table.TransformColumnTypes(Headers, {{{integers}, {{"report_date", type date}}}}),
+        Kept = Table.RemoveColumns(Typed, {{"iso_3166_2_code", "census_fips_code", "place_id"}}),
+        R = Table.SelectRows(Kept, each ([sub_region_1] = ""))""")
+    result = spark.sql(translated(spark, [code], staged.columns, translator=TO_SPARK)[code])
+    assert_same_rows(result.toArrow(), sql_result("staging_transform", sample_folder))
+
+
 def test_nothing_is_translated_in_part(spark):
-    codes = [*map(query, WITHOUT_RULE), "", None, "let"]
-    assert translated(spark, codes) == dict.fromkeys(codes, "")
+    expected = dict.fromkeys([*map(query, WITHOUT_RULE), "let"], "unsupported")
+    expected |= dict.fromkeys(map(query, WRONG_COLUMNS), "wrong_columns")
+    expected |= dict.fromkeys(["", None], "no_code")
+    assert translated(spark, expected, show="status") == expected
+    assert translated(spark, expected) == dict.fromkeys(expected, "")
+
+
+def test_a_table_that_is_not_staged_is_flagged(spark):
+    code = query(next(iter(QUERIES)))
+    assert translated(spark, [code], columns=[], show="status") == {code: "not_staged"}
 
 
-def test_all_sample_queries_become_valid_sql(spark, sample_folder):
+def test_all_sample_queries_are_understood_and_become_valid_sql(spark, sample_folder):
     parser = spark._jsparkSession.sessionState().sqlParser()
-    for row in migration.m_to_sql_translation(spark, sample_folder).collect():
-        assert row.status == ("success" if row.m_code else "failed")
-        if row.m_code:
+    listings = read_tables(spark, sample_folder, "model_expressions", "staging_columns")
+    translations = load_queries.translate(*listings, TO_SPARK).collect()
+    for row in translations:
+        assert row.status != "unsupported" and (row.status == "no_code") == (not row.m_code)
+        if row.generated_sql:
             parser.parsePlan(row.generated_sql)
-            assert row.generated_sql.count("` AS (SELECT") == row.m_code.count(" = ")
+            assert row.generated_sql.count(" AS (SELECT") == row.m_code.count(" = ")
+    in_tsql = migration.m_to_sql_translation(spark, sample_folder).select("m_code", "status")
+    assert_rows(in_tsql, [(row.m_code, row.status) for row in translations])
 
 
 def test_a_model_can_replace_the_rules(spark):
     def model(prompt):
         if "hard" in prompt:
             raise RuntimeError("no answer")
-        return f"```sql\nSELECT {int('[raw_T]' in prompt)}\n```"
+        told = sum(part in prompt for part in ("[raw_T]", "Day", "Be brief"))
+        return f"```sql\nSELECT {told}\n```"
 
-    translator = load_queries.ask_model(lambda: model, pause=0)
+    translator = load_queries.ask_model(lambda: model, pause=0, context="Be brief.")
     sql = translated(spark, ["easy", "hard", None], translator=translator, prefix="raw_")
-    assert sql == {"easy": "SELECT 1", "hard": "", None: ""}
+    assert sql == {"easy": "SELECT 3", "hard": "", None: ""}
 
 
 def test_steps_apply_in_any_order(spark):

@@ -1,6 +1,7 @@
 """The chain from analysis to specs, scripts and deployment. All catalogs are made up."""
 
 import json
+import re
 import sqlite3
 from collections import Counter
 from contextlib import closing
@@ -11,7 +12,7 @@ import pytest
 
 from stocktake.operators.migration import ddl, scripts
 from stocktake.plans import migration, script_run
-from stocktake.plans.estate_analysis import RESULT_TABLES, Estate, run_analysis
+from stocktake.plans.estate_analysis import RESULT_TABLES, Estate, run_analysis, save_results
 from stocktake.queries.migration import (
     ddl_documentation,
     generated_script_run,
@@ -19,9 +20,11 @@ from stocktake.queries.migration import (
 )
 from stocktake.sources import warehouse
 from stocktake.sources.sinks import OutputFolder
+from stocktake.sources.text_files import WITHDRAWN_SQL
 from tests.support import assert_rows, land, rows_of, sql_result, table
 
 LOAD = 'let S = Csv.Document("x"), R = Table.SelectColumns(S, {"%s"}) in R'
+LONG_NAME = "é" * 150
 
 SALES_SCRIPT = """\
 -- Table: Days
@@ -73,7 +76,10 @@ def analysis(spark, tmp_path_factory):
         model_relationships=[(7, "sales", "Net Sales", "Due Date", "Days", "Day", True)],
         model_dependencies=[("sales", "Measure", "Total", total, "Column", "Net Sales", size)],
         model_expressions=[
-            ("sales", "Days", None, None, LOAD % "Day"),
+            *[
+                ("sales", name, None, None, LOAD % "Day")
+                for name in ("Days", "DAYS", "Items", LONG_NAME)
+            ],
             ("sales", "Net Sales", None, None, LOAD % "a"),
             *[("sales", "Net Sales", None, None, LOAD % "b")] * 201,
             ("sales", "Spare", None, None, "untranslatable"),
@@ -95,7 +101,7 @@ def test_a_second_analysis_leaves_one_stamped_copy(spark, analysis):
     tables = [spark.read.parquet(analysis.path(name)) for name in RESULT_TABLES.values()]
     stamps = [rows_of(saved.select("analysis_date")) for saved in tables]
 
-    assert list(map(len, stamps)) == [2, 5, 1, 1, 204, 2]
+    assert list(map(len, stamps)) == [2, 5, 1, 1, 207, 2]
     assert len({stamp for rows in stamps for stamp in rows}) == 1
     assert_rows(tables[2].select("qualified_to", "workspace_name"), [("'Days'[Day]", "Team")])
     errors = spark.read.parquet(analysis.path("analysis_errors"))
@@ -124,7 +130,7 @@ def test_migration_writes_specs_and_scripts_that_run(spark, analysis, output):
     assert spec["tables"][0]["relationships_to"][0]["from_column"] == "Due Date"
 
     found = script_run.discover_scripts(spark, output.root)
-    run = script_run.run_scripts(found, output, ["sales", "empty"], warehouse.rehearse)
+    run = script_run.run_scripts(found, output, ["sales", "empty"])
     assert_rows(
         run.select("dataset_id", "status", "executed"),
         [("sales", "success", 2), ("empty", "missing", 0)],
@@ -186,26 +192,33 @@ def test_documentation_covers_every_migrated_column(spark, odd_folder):
         assert row.statement_text.count("-- Column ") == len(row.column_names)
 
 
-def test_load_scripts_never_overwrite_each_other(analysis, output):
-    outcomes = migration.export_load_scripts(analysis, output)
+def test_load_scripts_never_overwrite_each_other(spark, analysis, output):
+    names = ["Days", "DAYS", "Net Sales", LONG_NAME, "Items"]
+    staged = [("sales", name, *one) for name in names for one in enumerate(["Day", "a", "b"])]
+    outcomes = migration.export_load_scripts(
+        analysis, table(spark, "staging_columns", staged), output
+    )
     files = files_in(output, "sql_scripts")
 
     assert_rows(
         outcomes.select("file_name", "target_table", "status"),
         [
-            ("Days_table.sql", "stg_Days", "success"),
+            *[(f"{name}_table.sql", f"stg_{name}", "success") for name in names if " " not in name],
             *[("Net_Sales_table.sql", "stg_Net Sales", "success")] * 202,
             ("Spare_table.sql", "stg_Spare", "failed"),
         ],
     )
-    assert len(files) == 203
-    assert files["sales/m_to_sql/Days_table.sql"].splitlines()[1:8] == [
+    assert len({path.lower() for path in files}) == 206
+    assert_rows(
+        outcomes.select("file_path"), [(None,), *[(f"sql_scripts/{path}",) for path in files]]
+    )
+    assert files["sales/m_to_sql/Items_table.sql"].splitlines()[1:8] == [
         "-- Dataset: Sales (sales)",
         "-- Workspace: Team",
-        "-- Table: Days",
+        "-- Table: Items",
         "-- Expression type: table",
         "-- Object: none",
-        "-- Target table: stg_Days",
+        "-- Target table: stg_Items",
         f"-- Original M code: {LOAD % 'Day'}",
     ]
 
@@ -215,17 +228,21 @@ def test_deployment_halts_at_an_error_and_can_be_taken_up_again(spark, tmp_path)
         text = "\n".join(f"CREATE TABLE [{name}] (\n[id] INT);" for name in tables)
         return f"sql_scripts/{dataset_id}/{dataset_id}_create_tables.sql", text
 
-    files = table(spark, "script_files", [script("a", "One", "ONE", "Two"), script("b", "Three")])
+    later = [script(name, name) for name in "cdefgh"]
+    files = table(spark, "script_files", [script("a", "One"), script("b", "ONE", "Two"), *later])
     statements = scripts.split_statements(scripts.table_scripts(files))
-    connect = partial(sqlite3.connect, str(tmp_path / "warehouse.db"))
+    connect = partial(sqlite3.connect, str(tmp_path / "warehouse.db"), timeout=60)
 
     first = [("One", "executed"), ("ONE", "rejected"), ("Two", "skipped")]
     for halt, second in [(True, "skipped"), (False, "executed"), (True, "executed")]:
-        outcomes = warehouse.deploy(statements, connect, connections=1, halt=halt)
-        assert_rows(outcomes.select("table_name", "outcome"), [*first, ("Three", second)])
+        outcomes = warehouse.deploy(statements, connect, halt=halt)
+        assert_rows(
+            outcomes.select("table_name", "outcome"),
+            [*first, *[(name, second) for name in "cdefgh"]],
+        )
     with closing(connect()) as connection:
         created = connection.execute("SELECT name FROM sqlite_master").fetchall()
-    assert sorted(created) == [("One",), ("Three",), (warehouse.JOURNAL,)]
+    assert set(created) == set(zip(["One", *"cdefgh", warehouse.JOURNAL]))
 
 
 def test_all_generated_scripts_are_found_again_and_run(spark, sample_folder):
@@ -236,10 +253,35 @@ def test_all_generated_scripts_are_found_again_and_run(spark, sample_folder):
     )
 
 
-def test_rehearsal_gives_every_statement_one_outcome_in_order(spark, odd_folder):
-    outcomes = warehouse_ddl_deploy(spark, odd_folder).orderBy("statement_no").toPandas()
-    initials = outcomes.outcome.str[0].groupby(outcomes.dataset_id).sum()
+def test_a_planned_deployment_halts_once(spark, odd_folder):
+    plan = warehouse_ddl_deploy(spark, odd_folder)
+    outcomes = plan.orderBy("dataset_id", "statement_no").toPandas()
 
     assert len(outcomes) == sql_result("script_statements", odd_folder).num_rows
-    assert initials.str.fullmatch("e*(rs*)?").all()
+    assert re.fullmatch("e*rs+", outcomes.outcome.str[0].sum())
     assert (outcomes.error_message.notna() == (outcomes.outcome == "rejected")).all()
+
+
+@pytest.mark.parametrize("ids", [["sales"], None], ids=["listed", "all"])
+def test_a_vanished_dataset_leaves_nothing_to_deploy(spark, analysis, output, tmp_path, ids):
+    migration.run_migration(analysis, output, ids, all_datasets=not ids)
+    Path(output.path("sql_scripts/sales/mine.sql")).write_text("by hand")
+    later = OutputFolder(spark, str(tmp_path / "later"))
+    save_results(Estate.from_folder(spark, land(tmp_path / "nothing")), later, ["expressions"])
+    migration.run_migration(later, output, ids, all_datasets=not ids)
+
+    assert json.loads(files_in(output, "migration_specs")["sales.json"]) == {"withdrawn": True}
+    assert files_in(output, "sql_scripts") == {
+        "sales/sales_create_tables.sql": WITHDRAWN_SQL,
+        "sales/mine.sql": "by hand",
+    }
+    assert script_run.discover_scripts(spark, output.root).isEmpty()
+
+
+def test_an_empty_script_is_not_a_missing_one(spark, output):
+    path = Path(output.path("sql_scripts/blank é/blank é_create_tables.sql"))
+    path.parent.mkdir(parents=True)
+    path.touch()
+    found = script_run.discover_scripts(spark, output.root)
+    run = script_run.run_scripts(found, output, ["blank é", "absent"])
+    assert_rows(run.select("dataset_id", "status"), [("blank é", "empty"), ("absent", "missing")])
