@@ -5,8 +5,9 @@ n-grams). A document is toxic unless all its sentences are harmless, which is a
 that to document labels moves the weight to the sentences that explain them, so the model can point
 to the offending sentences although it never saw one marked.
 
-Weights are sparse and never negative: harmless words do not excuse an insult, and sheer length
-does not add up to one. A null text, or one without words, has no sentence and scores 0.
+Weights are sparse and never negative, so harmless words do not excuse an insult. What the bias
+alone gives a sentence is a leak that absorbs unexplained labels. Scores leave it out, so sheer
+length does not add up to an insult. A null text, or one without words, scores 0.
 """
 
 from collections.abc import Iterator
@@ -70,10 +71,10 @@ class _Sentences:
         sentence, word = self.sentence_words
         return bias + np.bincount(sentence, word_weights[word], len(self.text))
 
-    def noisy_or(self, logits: np.ndarray) -> np.ndarray:
+    def noisy_or(self, probabilities: np.ndarray) -> np.ndarray:
         """Per text, the probability that not every sentence is harmless."""
-        hazards = np.log1p(np.exp(logits.clip(max=50)))
-        return 1 - np.exp(-np.bincount(self.text, hazards, self.n_texts))
+        harmless = np.log1p(-probabilities.clip(max=1 - 1e-16))
+        return 1 - np.exp(np.bincount(self.text, harmless, self.n_texts))
 
     def feature_sums(self, per_sentence: np.ndarray, n_features: int) -> np.ndarray:
         """The transpose of `logits`."""
@@ -139,12 +140,12 @@ class ToxicityModel:
         A sentence offends if its own score reaches the threshold, or if the text's does and no
         sentence scores higher. It spans its words, from `start` up to `end`, in code points from 0.
         """
-        known = pd.Index(self.features)
+        known, leak = pd.Index(self.features), _sigmoid(self.bias)
 
         def compute(texts: pa.Array) -> pa.Array:
             found = _split(texts).restricted(known)
-            logits = found.logits(self.weights, self.bias)
-            scores, own = found.noisy_or(logits), _sigmoid(logits)
+            own = (_sigmoid(found.logits(self.weights, self.bias)) - leak).clip(0) / (1 - leak)
+            scores = found.noisy_or(own)
             worst = np.zeros(len(texts))
             np.maximum.at(worst, found.text, own)
             bar = np.where(scores >= threshold, np.minimum(worst, threshold), np.inf)
@@ -216,9 +217,9 @@ def _train(
     for _ in range(steps):
         gradient = np.append(np.full(len(known), penalty), 0.0)
         for part, found in parts:
-            logits = found.logits(point[:-1], point[-1])
-            by_hazard = importance[part] * (1 - toxic[part] / found.noisy_or(logits).clip(1e-12))
-            by_logit = by_hazard[found.text] * _sigmoid(logits)
+            own = _sigmoid(found.logits(point[:-1], point[-1]))
+            by_text = importance[part] * (1 - toxic[part] / found.noisy_or(own).clip(1e-12))
+            by_logit = by_text[found.text] * own
             gradient[:-1] += found.feature_sums(by_logit, len(known))
             gradient[-1] += by_logit.sum()
         velocity = _MOMENTUM * velocity + gradient
@@ -241,13 +242,13 @@ def fit_toxicity(
     The model is fitted on a sample of whole texts that the two bounds limit, and with it the
     model's size. The sample is weighted back to the true share of each label. Null labels and
     empty texts teach nothing, repeated rows count once, and of contradicting labels 1 wins.
-    Without any toxic example, every text scores next to 0.
+    Without examples of both labels, every text scores 0.
     """
     sample, totals = _labelled_sample(docs, labels, max_rows_per_label, max_chars_per_label)
     toxic = sample["toxic"].to_numpy()
-    if not toxic.any():
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 2 * _MIN_BIAS)
-    clean_share = totals.get(False, 0) / max((~toxic).sum(), 1) * toxic.sum() / totals[True]
+    if toxic.all() or not toxic.any():
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), _MIN_BIAS)
+    clean_share = totals[False] / (~toxic).sum() * toxic.sum() / totals[True]
     importance = np.where(toxic, 1.0, clean_share)
     return _train(sample["text"].combine_chunks(), toxic, importance, steps, penalty)
 
