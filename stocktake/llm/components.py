@@ -7,7 +7,7 @@ component of any size stays spread over the cluster.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.llm.frames import stored
+from stocktake.llm.frames import in_few_tasks, stored_narrow
 from stocktake.operators.common import salted_join
 
 
@@ -32,7 +32,8 @@ def _are_stars(edges: DataFrame) -> bool:
     """True if no node has two roots, or both a root and a child."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (member, has_root)")
     tangled = F.bool_or("has_root") & (F.count("*") > 1)
-    return not ends.groupBy("member").agg(tangled.alias("tangled")).where("tangled").count()
+    members = ends.groupBy("member").agg(tangled.alias("tangled"))
+    return not in_few_tasks(members.where("tangled")).count()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,6 +42,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     These smallest nodes get no row themselves.
     """
     step, next_step = _large_star, _small_star
-    while not _are_stars(edges := stored(edges.distinct(), "stars")):
+    while not _are_stars(edges := stored_narrow(edges.distinct(), "stars")):
         edges, step, next_step = step(edges), next_step, step
     return edges

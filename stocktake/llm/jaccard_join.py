@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stocktake.llm.batches import run_starts, text_function
 from stocktake.llm.components import connected_components
-from stocktake.llm.frames import stored, with_lookup
+from stocktake.llm.frames import in_few_tasks, stored, stored_narrow, with_lookup
 from stocktake.llm.minhash import Banding, similarities
 
 # A block has about so many n-grams, and so many texts, at most.
@@ -45,42 +45,47 @@ def _originals(sketches: DataFrame) -> DataFrame:
         F.count("*").alias("copies"),
         *[F.any_value(name).alias(name) for name in ("size", "buckets")],
     )
-    return stored(originals, "originals")
+    return stored_narrow(originals, "originals")
 
 
 def _candidates(originals: DataFrame) -> DataFrame:
-    """The members of each `bucket` that has several, with the smallest of them as `leader`."""
-    members = originals.select("doc_id", F.explode("buckets").alias("bucket"))
+    """The originals that share some `buckets`, with the smallest id in these as their `leader`."""
+    members = originals.select("doc_id", "size", "copies", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    shared = stored(buckets.where("n > 1").drop("n"), "shared-buckets")
-    return stored(with_lookup(members, shared, ["bucket"], spread_by=["doc_id"]), "candidates")
+    shared = stored_narrow(buckets.where("n > 1").drop("n"), "shared-buckets")
+    candidates = (
+        with_lookup(members, shared, ["bucket"], spread_by=["doc_id"])
+        .groupBy("doc_id", "size", "copies")
+        .agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets"))
+    )
+    return stored_narrow(candidates, "candidates")
 
 
-def _blocks(candidates: DataFrame, originals: DataFrame) -> DataFrame:
-    """The `block` and the `copies` of each candidate."""
-    led = candidates.groupBy("doc_id").agg(F.min("leader").alias("leader"))
-    led = led.join(originals.select("doc_id", "size", "copies"), "doc_id")
+def _in_blocks(candidates: DataFrame) -> DataFrame:
+    """Add a `block`: one per leader, or as many as its crowd needs."""
     load = F.greatest(F.sum("size") / BLOCK_GRAMS, F.count("*") / BLOCK_TEXTS)
-    crowds = led.groupBy("leader").agg(F.ceil(load).alias("parts")).where("parts > 1")
-    placed = with_lookup(led, stored(crowds, "crowds"), ["leader"], "left", spread_by=["doc_id"])
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("block")
-    return stored(placed.select("doc_id", "copies", block), "blocks")
-
-
-def _meetings(candidates: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The rows of `blocks`, each with the `partners`: the blocks in which the text has candidates."""
-    rosters = candidates.join(blocks, "doc_id").groupBy("bucket", "block")
-    rosters = rosters.agg(F.collect_list("doc_id").alias("members"))
-    meetings = (
+    crowds = candidates.groupBy("leader").agg(F.ceil(load).alias("parts")).where("parts > 1")
+    placed = with_lookup(candidates, stored_narrow(crowds, "crowds"), ["leader"], "left", ["doc_id"])
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    return placed.withColumn("block", F.xxhash64("leader", part))
+
+
+def _meetings(candidates: DataFrame) -> DataFrame:
+    """A row for each candidate and each `partner`: a block with which it shares a bucket."""
+    rosters = in_few_tasks(
+        _in_blocks(candidates)
+        .withColumn("bucket", F.explode("buckets"))
+        .groupBy("bucket", "block")
+        .agg(F.collect_list("doc_id").alias("members"))
+    )
+    meetings = in_few_tasks(
         rosters.join(rosters.selectExpr("bucket", "block AS partner"), "bucket")
         .where("block <> partner OR size(members) > 1")
         .groupBy("block", "partner")
         .agg(F.array_distinct(F.flatten(F.collect_list("members"))).alias("members"))
-        .select("partner", F.explode("members").alias("doc_id"))
-        .groupBy("doc_id")
-        .agg(F.collect_list("partner").alias("partners"))
+        .select("block", "partner", F.explode("members").alias("doc_id"))
     )
-    return stored(meetings.join(blocks, "doc_id"), "meetings")
+    return stored_narrow(meetings.join(candidates.select("doc_id", "copies"), "doc_id"), "meetings")
 
 
 def _lowest_linked(linked: np.ndarray, ids: np.ndarray, left: slice, right: slice) -> np.ndarray:
@@ -114,10 +119,10 @@ def _verify(texts: pa.Table, n: int, threshold: float) -> pa.Table:
 
 def _verified(texts: DataFrame, meetings: DataFrame, n: int, threshold: float) -> DataFrame:
     """Per pair of blocks, each linked `node` with its `links` and the `root` that they lead to."""
-    seated = with_lookup(texts, meetings, ["doc_id"]).withColumn("partner", F.explode("partners"))
     pair = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
     verified = (
-        seated.select(*pair, "block", "doc_id", "copies", "text")
+        with_lookup(texts, meetings, ["doc_id"])
+        .select(*pair, "block", "doc_id", "copies", "text")
         .groupBy("low", "high")
         .applyInArrow(lambda rows: _verify(rows, n, threshold), "node long, root long, links long")
     )
@@ -142,8 +147,7 @@ def similarity_classes(
     )
     sketches = _sketches(texts, Banding.for_recall(threshold, recall, max_hashes), n)
     originals = _originals(sketches)
-    candidates = _candidates(originals)
-    links = _verified(texts, _meetings(candidates, _blocks(candidates, originals)), n, threshold)
+    links = _verified(texts, _meetings(_candidates(originals)), n, threshold)
     roots = connected_components(links.where("root < node").select("node", "root"))
 
     classes = (
@@ -153,7 +157,8 @@ def similarity_classes(
         .selectExpr("digest", "nvl(root, node) AS root", "copies - 1 + nvl(links, 0) AS links")
         .where("links > 0")
     )
-    members = with_lookup(sketches, stored(classes, "classes"), ["digest"], "left", ["doc_id"])
+    classes = stored_narrow(classes, "classes")
+    members = with_lookup(sketches, classes, ["digest"], "left", spread_by=["doc_id"])
     return members.selectExpr("doc_id", "nvl(root, doc_id) AS class_id", "nvl(links, 0) AS n_links")
 
 
@@ -165,7 +170,7 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
         .groupBy("doc_id")
         .agg(F.count_if(F.col("doc_id") == F.col("class_id")).alias("firsts"))
     )
-    surplus = stored(per_id.where("firsts <> 1"), "surplus")
+    surplus = stored_narrow(per_id.where("firsts <> 1"), "surplus")
     kept = with_lookup(docs, surplus.select("doc_id"), ["doc_id"], "left_anti")
     repeated = surplus.where("firsts > 1").select("doc_id")
     if not repeated.isEmpty():
