@@ -40,6 +40,7 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 MAX_LANGUAGES = 256
 
+_FAMILIAR = 0.25
 _HASH_BITS = 44
 _SLICE_BYTES = 2**17
 _MATRIX_CELLS = 2**22
@@ -85,19 +86,24 @@ class LanguageModel:
     weights: np.ndarray
 
     def identify(self, text: Column | str) -> Column:
-        """A struct of the best `lang` and its `score`: its share of all positive responses."""
+        """A struct of the best `lang` and its `score`: its share of all positive responses.
+
+        For a familiar text these add up to about 1. If they stay below `_FAMILIAR`, as for an
+        unknown script, the score is the share of that value instead, and so is low.
+        """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         grams = pd.Index(self.grams)
 
         def compute(texts: pa.Array) -> pa.Array:
             responses = _presence_times(texts, grams, self.weights)
-            support = responses.clip(min=1e-9)
+            support = responses.clip(min=0)
+            share = support.max(axis=1) / support.sum(axis=1).clip(min=_FAMILIAR)
             has_letter = pc.match_substring_regex(texts, _LETTER)
             best = pa.array(self.languages).take(responses.argmax(axis=1))
             return struct_of(
                 lang=pc.if_else(has_letter, best, UNDETERMINED),
-                score=pc.if_else(has_letter, support.max(axis=1) / support.sum(axis=1), 0.0),
+                score=pc.if_else(has_letter, share, 0.0),
             )
 
         return text_function(compute, "lang string, score double", _SLICE_BYTES)(text)
@@ -196,7 +202,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn("language", model.identify("text"))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """Keep, unchanged, the rows in which some learned language scores above `min_score`.
 
     A model that learned nothing has no grounds to reject more than the texts without a letter.

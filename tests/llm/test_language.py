@@ -71,6 +71,11 @@ def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     assert_rows(language.keep_identified(docs, model), rows_of(docs.where("doc_id = 1")))
 
 
+def test_an_unknown_script_is_rejected(spark, model):
+    words = ("".join(Random(seed).choices("αβγδεζηθικλμνξοπρστυφχψω", k=6)) for seed in range(60))
+    assert language.keep_identified(documents(spark, [(1, " ".join(words))]), model).isEmpty()
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, [(1, "text"), (2, "")])
     model = language.fit_languages(docs)
