@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, through Parquet in the shared checkpoint folder."""
+    """Apply all stages to the folder's documents, through Parquet in the checkpoint folder."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)

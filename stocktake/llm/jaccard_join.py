@@ -51,7 +51,9 @@ def _originals(sketches: DataFrame) -> DataFrame:
 def _candidates(originals: DataFrame) -> DataFrame:
     """The originals that share some `buckets`, with the smallest id in these as their `leader`."""
     members = originals.select("doc_id", "size", "copies", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    buckets = members.groupBy("bucket").agg(
+        F.min("doc_id").alias("leader"), F.count("*").alias("n")
+    )
     shared = stored_narrow(buckets.where("n > 1").drop("n"), "shared-buckets")
     candidates = (
         with_lookup(members, shared, ["bucket"], spread_by=["doc_id"])
@@ -65,7 +67,8 @@ def _in_blocks(candidates: DataFrame) -> DataFrame:
     """Add a `block`: one per leader, or as many as its crowd needs."""
     load = F.greatest(F.sum("size") / BLOCK_GRAMS, F.count("*") / BLOCK_TEXTS)
     crowds = candidates.groupBy("leader").agg(F.ceil(load).alias("parts")).where("parts > 1")
-    placed = with_lookup(candidates, stored_narrow(crowds, "crowds"), ["leader"], "left", ["doc_id"])
+    crowds = stored_narrow(crowds, "crowds")
+    placed = with_lookup(candidates, crowds, ["leader"], "left", spread_by=["doc_id"])
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     return placed.withColumn("block", F.xxhash64("leader", part))
 
@@ -136,7 +139,7 @@ def similarity_classes(
     recall: float = 0.9999,
     max_hashes: int = 192,
 ) -> DataFrame:
-    """For each row its `doc_id`, its `class_id` and `n_links`, the other rows that it is similar to.
+    """For each row its `doc_id`, its `class_id` and `n_links`, the number of rows similar to it.
 
     Rows are linked if their similarity is `threshold` or more. A class is all that links connect,
     and has the id of its first document. No link is false. One exactly at the threshold is found
@@ -174,6 +177,6 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
     kept = with_lookup(docs, surplus.select("doc_id"), ["doc_id"], "left_anti")
     repeated = surplus.where("firsts > 1").select("doc_id")
     if not repeated.isEmpty():
-        once = with_lookup(docs, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
-        kept = kept.unionByName(once)
+        repeats = with_lookup(docs, repeated, ["doc_id"], "left_semi")
+        kept = kept.unionByName(repeats.dropDuplicates(["doc_id", "text"]))
     return kept.select(*[f"`{name}`" for name in docs.columns])

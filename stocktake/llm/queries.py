@@ -48,16 +48,16 @@ def language_model(docs: DataFrame) -> language.LanguageModel:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's `size` in words, its source's size and target, and the words `taken` of it."""
+    """Each document's `size` in words, its source's size and target, and its words `taken`."""
     docs = read_documents(spark, folder).select("doc_id", "source", "text")
-    drawn = mixing.with_copies(docs.withColumn("size", mixing.word_count("text")), cyclic_rates(docs))
-    return drawn.selectExpr(
+    sized = docs.withColumn("size", mixing.word_count("text")).drop("text")
+    return mixing.with_copies(sized, cyclic_rates(docs)).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity `score`, the label `predicted` by it, and the offending sentences."""
+    """Each document's toxicity `score`, the label `predicted`, and its offending sentences."""
     model = toxicity_model(read_table(spark, folder, "documents"), folder)
     return toxicity.with_toxicity(read_documents(spark, folder), model).select(
         "doc_id",
