@@ -1,8 +1,8 @@
 """Encode texts to SentencePiece ids and decode them, with the `tokenizers` library as the backend.
 
 The model file is read once and travels with the tasks. Where no piece spans two words, a batch is
-cut into words and each distinct word is encoded, or decoded, only once. The backend spreads a batch
-over the cores that Spark gives the task (`spark.task.cpus`), and over two threads at least.
+cut into words and a task encodes, or decodes, each distinct word only once. The backend spreads a
+batch over the cores that Spark gives the task (`spark.task.cpus`), and over two threads at least.
 
 Null stays null, and an empty text has no ids. Strings such as `</s>` in a text are ordinary text.
 Decoding skips control ids, null ids and ids outside the vocabulary. As in SentencePiece itself, a
@@ -12,7 +12,7 @@ literal space marker (U+2581) comes back as a space.
 import os
 from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -40,6 +40,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SLICE_SIZE = 2**23
 # The backend needs some hundred bytes for each byte or id that it is given at once.
 _BACKEND_SLICE_SIZE = 2**19
+_MEMO_BYTES = 2**25
 _IDS = pa.list_(pa.int32())
 
 
@@ -61,9 +62,33 @@ def _cut(
     return parts.dictionary_encode(), np.diff(np.searchsorted(cuts, offsets))
 
 
-def _through(backend: Callable[[list], list], values: pa.Array, result: pa.DataType) -> pa.Array:
-    parts = (values[part].to_pylist() for part in slices(values, _BACKEND_SLICE_SIZE))
-    return pa.concat_arrays([pa.array(rows, result) for rows in chain([[]], map(backend, parts))])
+def _as_python(values: pa.Array) -> list:
+    """Like `to_pylist`, many times faster. Binary values are the bytes of lists of ids."""
+    if values.type != pa.binary():
+        return values.to_numpy(zero_copy_only=False).tolist()
+    data, offsets = raw_bytes(values)
+    ids = data.view(np.int32).tolist()
+    return [ids[start:end] for start, end in pairwise((offsets // 4).tolist())]
+
+
+class _Remembered:
+    """Calls a backend only on values that it has not seen. It starts afresh at `_MEMO_BYTES`."""
+
+    def __init__(self, backend: Callable[[list], list], result_type: pa.DataType):
+        self.backend, self.nothing = backend, pa.array([], result_type)
+        self.seen = self.results = self.nothing
+
+    def __call__(self, values: pa.Array) -> pa.Array:
+        if not len(self.seen) or self.seen.nbytes + self.results.nbytes > _MEMO_BYTES:
+            self.seen, self.results = values[:0], self.nothing
+        rows = pc.index_in(values, self.seen).fill_null(-1).to_numpy().copy()
+        new = values.filter(rows < 0)
+        rows[rows < 0] = len(self.seen) + np.arange(len(new))
+        found = (self.backend(_as_python(new[part])) for part in slices(new, _BACKEND_SLICE_SIZE))
+        found = [pa.array(some, self.nothing.type) for some in found]
+        self.seen = pa.concat_arrays([self.seen, new])
+        self.results = pa.concat_arrays([self.results, *found])
+        return self.results.take(rows)
 
 
 class Codec:
@@ -75,6 +100,11 @@ class Codec:
         self.tokenizer, self.by_words = model.tokenizer(), model.keeps_words_apart
         self.opens_word = np.array([piece.text.startswith(MARKER) for piece in model.pieces])
         self.is_text = np.array([piece.kind != Kind.CONTROL for piece in model.pieces] + [False])
+        self._encode_each = _Remembered(self._encode_batch, _IDS)
+        self._decode_each = _Remembered(self.tokenizer.decode_batch, pa.string())
+        self._verify_each = _Remembered(
+            lambda some: self.original.encode(some, num_threads=1), _IDS
+        )
 
     @cached_property
     def original(self) -> SentencePieceProcessor:
@@ -88,20 +118,18 @@ class Codec:
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids."""
         flat = ids.flatten().fill_null(-1).to_numpy().clip(-1, len(self.opens_word))
+        flat = flat.astype(np.int32, copy=False)
         offsets = offsets_of(pc.list_value_length(ids).to_numpy())
         skipped = np.flatnonzero(~self.is_text[flat])
         flat, offsets = np.delete(flat, skipped), offsets - np.searchsorted(skipped, offsets)
         parts, counts = _cut(flat, offsets, self.opens_word[flat] & self.by_words)
-        data, ends = raw_bytes(parts.dictionary)
-        distinct = lists_of(data.view(flat.dtype), np.diff(ends) // flat.itemsize)
-        words = _through(self.tokenizer.decode_batch, distinct, pa.string())
-        return pc.binary_join(lists_of(words.take(parts.indices), counts), " ")
+        words = self._decode_each(parts.dictionary).take(parts.indices)
+        return pc.binary_join(lists_of(words, counts), " ")
 
     def encode_and_verify(self, texts: pa.Array) -> pa.Array:
         """Each text's `ids`, whether SentencePiece agrees, and whether they decode to the text."""
         words, word, counts = self._words(texts)
-        ours = self._encode_each(words)
-        theirs = _through(lambda some: self.original.encode(some, num_threads=1), words, _IDS)
+        ours, theirs = self._encode_each(words), self._verify_each(words)
         parity = np.ones(len(texts), bool)
         if not ours.equals(theirs):
             differs = np.array([one != other for one, other in zip(ours, theirs)])
@@ -126,12 +154,9 @@ class Codec:
         words = pc.utf8_slice_codeunits(parts.dictionary.view(pa.string()), 1)
         return words, parts.indices.to_numpy(), counts
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        def encode(some: list[str]) -> list[list[int]]:
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            return [encoding.ids for encoding in encodings]
-
-        return _through(encode, texts, _IDS)
+    def _encode_batch(self, texts: list[str]) -> list[list[int]]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
     @staticmethod
     def _joined(word_ids: pa.ListArray, counts: np.ndarray) -> pa.Array:
@@ -147,7 +172,9 @@ def _applied(method: Callable, model: bytes, return_type: str, values: Column |
             empty = pa.scalar([] if pa.types.is_nested(batch.type) else "", batch.type)
             for part in slices(batch, _SLICE_SIZE):
                 result = method(codec, batch[part].fill_null(empty))
-                yield pc.if_else(batch[part].is_null(), None, result) if batch.null_count else result
+                if batch[part].null_count:
+                    result = pc.if_else(batch[part].is_null(), None, result)
+                yield result
 
     return F.arrow_udf(on_slices, return_type)(values)
 
