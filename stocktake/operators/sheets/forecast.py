@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from stocktake.operators.sheets.ledger import SERIES, THREE_WEEKS
 
 # All days count, but old ones fade: quickly for the level, slowly for the shape of the week.
-LEVEL_HALF_LIFE_DAYS = 14
-WEEK_HALF_LIFE_DAYS = 56
+LEVEL_HALF_LIFE_DAYS = 7
+WEEK_HALF_LIFE_DAYS = 364
 
 MIN_RECENT_VALUES = 14
 
