@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from stocktake.functions.names import full_name
 from stocktake.operators.common import salted_join
 from stocktake.operators.estate.catalog import CONTEXT, FIELD_TYPE
-from stocktake.operators.estate.usage import flag_used
 
 TABLE = ["dataset_id", "table_name"]
 TABLE_FIGURES = [
@@ -94,6 +93,7 @@ def field_profiles(
     """The features that the catalog alone tells, before any report is read.
 
     Covers the fields of `tables`, which are rows of `table_context`, and adds all their columns.
+    Fields that are already flagged keep their `is_used`.
     """
     properties = fields.selectExpr(
         *TABLE,
@@ -105,18 +105,15 @@ def field_profiles(
         "if(is_measure, 'Measure', data_type) AS data_type",
         "is_hidden",
         "formula IS DISTINCT FROM '' AS has_dax",
+        *{"is_used"}.intersection(fields.columns),
     )
     counted = count_mentions(properties, relationships, dependencies)
     return salted_join(counted, tables, TABLE, spread_by=["field_name"])
 
 
-def flagged_profiles(profiles: DataFrame, closure: DataFrame) -> DataFrame:
-    """Add `is_used` to `field_profiles`, under the column names of the feature table."""
-    return (
-        flag_used(profiles.withColumn("object_type", F.expr(FIELD_TYPE)), closure)
-        .drop("object_type")
-        .withColumnsRenamed({"field_kind": "object_type", "field_name": "object_name"})
-    )
+def as_objects(profiles: DataFrame) -> DataFrame:
+    """The `field_profiles` under the column names of the feature table."""
+    return profiles.withColumnsRenamed({"field_kind": "object_type", "field_name": "object_name"})
 
 
 def with_dataset_figures(tables: DataFrame, context: DataFrame) -> DataFrame:

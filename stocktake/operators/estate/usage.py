@@ -13,6 +13,7 @@ from stocktake.operators.estate.catalog import FIELD_TYPE, with_end_names
 from stocktake.operators.graphs import algorithms as graphs
 
 NAME = ["object_type", "full_name"]
+FLAGS = ["dataset_id", "object_type", "table_name", "object_name", "full_name", "is_used"]
 
 
 def direct_uses(report_objects: DataFrame, relationships: DataFrame) -> DataFrame:
@@ -89,27 +90,20 @@ def dataset_closure(uses: DataFrame, dependencies: DataFrame) -> DataFrame:
     )
 
 
-def flag_used(objects: DataFrame, closure: DataFrame) -> DataFrame:
-    """Add `is_used` to rows that have a `dataset_id`, an `object_type` and a `full_name`."""
-    used = closure.selectExpr(*NAME, "true AS is_used")
-    return salted_join(objects, used, NAME, ["dataset_id"], "left").selectExpr(
-        *objects.columns, "is_used IS TRUE AS is_used"
-    )
-
+def flag_objects(tables: DataFrame, fields: DataFrame, closure: DataFrame) -> DataFrame:
+    """Every table and field, with the columns of its listing and those of `FLAGS`.
 
-def usage_flags(tables: DataFrame, fields: DataFrame, closure: DataFrame) -> DataFrame:
-    """Mark every table and field. A table is not used merely because one of its fields is."""
+    A table is not used merely because one of its fields is. A name like `Calendar` is in half of
+    all datasets, so the join is salted.
+    """
     tables = tables.selectExpr(
-        "dataset_id",
-        "'Table' AS object_type",
-        "table_name",
-        "table_name AS object_name",
-        "table_name AS full_name",
+        "*", "'Table' AS object_type", "table_name AS object_name", "table_name AS full_name"
     )
-    fields = fields.selectExpr(
-        "dataset_id", f"{FIELD_TYPE} AS object_type", "table_name", "field_name AS object_name"
-    ).withColumn("full_name", full_name("table_name", "object_name"))
-    return flag_used(tables.unionByName(fields), closure)
+    fields = fields.selectExpr("*", f"{FIELD_TYPE} AS object_type", "field_name AS object_name")
+    fields = fields.withColumn("full_name", full_name("table_name", "field_name"))
+    objects = fields.unionByName(tables, allowMissingColumns=True)
+    used = closure.selectExpr(*NAME, "true AS is_used")
+    return salted_join(objects, used, NAME, ["dataset_id"], "left").fillna({"is_used": False})
 
 
 def broken_references(

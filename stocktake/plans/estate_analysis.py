@@ -10,7 +10,7 @@ from stocktake.operators.common import salted_join
 from stocktake.operators.estate import catalog, datasources, features, report_usage, scores, usage
 from stocktake.plans.running import run_time, side_by_side, warn_of
 from stocktake.sources.paths import read_note, write_note
-from stocktake.sources.scratch import checkpoint
+from stocktake.sources.scratch import checkpoint, materialize
 from stocktake.sources.sinks import OutputFolder
 from stocktake.sources.tables import read_table, spread
 
@@ -80,11 +80,20 @@ class Estate:
         direct = checkpoint(usage.seed(self.direct_uses))
         return checkpoint(usage.estate_closure(direct, self.scanned_listing("model_dependencies")))
 
+    @cached_property
+    def _flagged(self) -> DataFrame:
+        """The listings meet the closure once; scores and features are all derived from this."""
+        tables, fields = self.listing("model_tables"), self.listing("model_fields")
+        return materialize(usage.flag_objects(tables, fields, self.closure), "flagged")
+
+    @property
+    def _flagged_fields(self) -> DataFrame:
+        return self._flagged.where("object_type <> 'Table'")
+
     @property
     def flags(self) -> DataFrame:
         """Every listed table and field, scanned or not, marked as used or unused."""
-        tables, fields = self.listing("model_tables"), self.listing("model_fields")
-        return usage.usage_flags(tables, fields, self.closure)
+        return self._flagged.select(*usage.FLAGS)
 
     @cached_property
     def context(self) -> DataFrame:
@@ -103,18 +112,20 @@ class Estate:
     @property
     def profiles(self) -> DataFrame:
         """The features of the scanned fields that do not depend on reports."""
-        return self._profiles_of(self.scanned(self.tables))
+        return self._profiles_of(self.scanned(self.tables), self.listing("model_fields"))
 
     @property
     def flagged_profiles(self) -> DataFrame:
         """The profiles, marked as used or unused: the features short of the datasets' scores."""
-        return features.flagged_profiles(self.profiles, self.closure)
+        profiles = self._profiles_of(self.scanned(self.tables), self._flagged_fields)
+        return features.as_objects(profiles)
 
     @property
     def features(self) -> DataFrame:
         """The feature table of the scanned columns and measures."""
-        profiles = self._profiles_of(features.with_dataset_figures(self.tables, self.context))
-        return features.object_features(features.flagged_profiles(profiles, self.closure))
+        tables = features.with_dataset_figures(self.tables, self.context)
+        profiles = self._profiles_of(tables, self._flagged_fields)
+        return features.object_features(features.as_objects(profiles))
 
     @property
     def datasources(self) -> DataFrame:
@@ -147,9 +158,9 @@ class Estate:
         )
         return calls.union(reports).toDF("item_kind", "item_id", "item_name", "step", "message")
 
-    def _profiles_of(self, tables: DataFrame) -> DataFrame:
-        names = ("model_fields", "model_relationships", "model_dependencies")
-        return features.field_profiles(tables, *map(self.listing, names))
+    def _profiles_of(self, tables: DataFrame, fields: DataFrame) -> DataFrame:
+        names = ("model_relationships", "model_dependencies")
+        return features.field_profiles(tables, fields, *map(self.listing, names))
 
     def _with_context(self, name: str) -> DataFrame:
         return catalog.with_context(self.listing(name), self.datasets)
