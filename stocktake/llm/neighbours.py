@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.llm.batches import lists_of, offsets_of, ranges, slices
-from stocktake.llm.frames import stored
+from stocktake.llm.frames import stored, stored_narrow
 from stocktake.llm.stable_hashing import HashTables, tuned_tables
 
 # The vector components that a task holds of the index, and as many of the queries.
@@ -124,10 +124,10 @@ class VectorIndex:
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """The k nearest found: `query_id`, `rank` from 1, `vec_id` and the distance as `score`."""
         dimension = self.tables.directions.shape[2]
-        queries = stored(_once_each(_usable(queries), dimension), "queries")
-        found = stored(_nearest(queries, self.rows, dimension, k, self.tables), "neighbours")
+        queries = stored_narrow(_once_each(_usable(queries), dimension), "queries")
+        found = stored_narrow(_nearest(queries, self.rows, dimension, k, self.tables), "neighbours")
         served = found.where(F.col("rank") == k).select("query_id")
-        short = stored(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"), "short-queries")
+        short = stored_narrow(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"), "short")
         if short.isEmpty():
             return found
         scanned = _nearest(short, self.rows, dimension, k)
@@ -149,7 +149,8 @@ def build_index(
     usable = _usable(rows)
     dimension = usable.agg(F.mode(F.size("embedding"), True)).first()[0] or 1
     vectors = stored(_once_each(usable, dimension), "vectors")
-    sample = stored(vectors.orderBy(F.hash("vec_id"), "vec_id").limit(tuning_queries), "tuning")
+    drawn = vectors.orderBy(F.hash("vec_id"), "vec_id").limit(tuning_queries)
+    sample = stored(drawn, "tuning")
     pairs = (
         _nearest(sample, vectors, dimension, k)
         .join(sample.toDF("query_id", "query"), "query_id")
