@@ -1,5 +1,7 @@
 """Array helpers for the work that a task does on one batch of texts."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -14,13 +16,19 @@ GOLDEN = 0x9E3779B97F4A7C15
 
 _BYTES_PER_ROW = 64
 
+# M_TRIM_THRESHOLD and M_MMAP_THRESHOLD of the C library's allocator.
+_MALLOC_OPTIONS = {-1: 2**28, -3: 2**25}
+
 
 def reuse_freed_memory() -> None:
-    """Have the C allocator keep freed arrays for the next slice, rather than fault pages in anew.
+    """Have a task's process keep freed arrays for its next slice, rather than fault pages in anew.
 
-    glibc raises its threshold for returning memory to the size of the largest block freed so far.
+    On virtual machines, page faults can otherwise cost as much as the work itself.
     """
-    np.empty(31 * 2**20, np.uint8)
+    if platform.libc_ver()[0] == "glibc":
+        for option, value in _MALLOC_OPTIONS.items():
+            ctypes.CDLL(None).mallopt(option, value)
+        pa.set_memory_pool(pa.system_memory_pool())
 
 
 def slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
@@ -86,36 +94,47 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[run_starts(values)]
 
 
-def _row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """A lexicographic argsort. Sorting values with their place in the low bits is much faster."""
-    order = places = np.arange(len(columns[0]))
-    bits = len(places).bit_length()
-    if any(int(column.max(initial=0)).bit_length() + bits > 63 for column in columns):
-        return np.lexsort(columns[::-1])
+def _digits(columns: Sequence[np.ndarray], bits: int) -> list[np.ndarray]:
+    """Each row as one number, in digits that fill the top bits of a word; the lowest first."""
+    digits, used = [np.zeros(len(columns[0]), np.uint64)], 0
     for column in reversed(columns):
-        keys = column[order].astype(np.int64, copy=False)
-        keys <<= bits
-        keys |= places
-        keys.sort()
-        keys &= (1 << bits) - 1
-        order = order[keys]
-    return order
+        rest, width = column.astype(np.uint64), int(column.max(initial=0)).bit_length()
+        digits[-1] |= rest << (64 - bits + used)
+        while used + width > bits:
+            rest, width, used = rest >> (bits - used), width - (bits - used), 0
+            digits.append(rest << (64 - bits))
+        used += width
+    return digits
 
 
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    """The sorted distinct rows of non-negative integers, and each row's number among them."""
-    order = _row_order(columns)
-    columns = [column[order] for column in columns]
-    starts = run_starts(*columns)
+    """The sorted distinct rows of non-negative integers, and each row's number among them.
+
+    Digit by digit, values are sorted with their place in the low bits: far faster than an argsort.
+    """
+    places, order = np.arange(len(columns[0]), dtype=np.uint64), None
+    place_bits = len(places).bit_length()
+    digits = _digits(columns, 64 - place_bits)
+    for digit in digits:
+        keys = (digit if order is None else digit.take(order)) | places
+        keys.sort()
+        moves = (keys & (2**place_bits - 1)).view(np.int64)
+        order = moves if order is None else order.take(moves)
+    starts = run_starts(keys >> place_bits, *[digit.take(order) for digit in digits[:-1]])
     numbers = np.empty(len(order), np.int64)
     numbers[order] = np.cumsum(starts) - 1
-    firsts = np.flatnonzero(starts)
-    return [column[firsts] for column in columns], numbers
+    firsts = order.take(np.flatnonzero(starts))
+    return [column.take(firsts) for column in columns], numbers
 
 
-def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def in_one_piece(values: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """A table's column as one array."""
+    return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+
+
+def raw_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of consecutive strings, and the offsets of the strings in them."""
-    strings = strings.cast(pa.large_binary())
+    strings = in_one_piece(strings).cast(pa.large_binary())
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, strings.offset * 8)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -161,3 +180,9 @@ def span_hasher(symbols: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.nd
     sums = np.zeros(len(symbols) + 1, np.uint64)
     np.cumsum(powers * symbols + powers, out=sums[1:])
     return lambda starts, ends: scrambled((sums[ends] - sums[starts]) * inverses[starts])
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    data, offsets = raw_bytes(strings)
+    return span_hasher(data)(offsets[:-1], offsets[1:])

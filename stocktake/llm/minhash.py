@@ -14,10 +14,9 @@ from stocktake.llm.batches import (
     offsets_of,
     owners,
     ranges,
-    raw_bytes,
     scrambled,
     sorted_distinct,
-    span_hasher,
+    string_hashes,
     struct_of,
 )
 
@@ -41,14 +40,14 @@ def _grams(words: np.ndarray, lengths: np.ndarray, n: int) -> tuple[list[np.ndar
 
 @dataclass(frozen=True)
 class Banding:
-    """A MinHash signature of `bands` times `rows` values; texts that agree in a band are compared."""
+    """A signature of `bands` times `rows` values; texts that agree in a band are compared."""
 
     bands: int
     rows: int
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, max_hashes: int) -> "Banding":
-        """The banding with the most rows, hence the fewest false candidates, that has this recall."""
+        """Of the bandings with this recall, that with the most rows, for the fewest false hits."""
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("The threshold must be in (0, 1] and the recall in (0, 1)")
         for rows in range(max_hashes, 0, -1):
@@ -62,10 +61,9 @@ class Banding:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     def sketch(self, texts: pa.Array, n: int) -> pa.Array:
-        """Each text's number of n-grams as `size`, and the hash of each of its bands as `buckets`."""
+        """Each text's number of n-grams as `size`, and the hashes of its bands as `buckets`."""
         words, lengths = _words(texts)
-        data, offsets = raw_bytes(words)
-        columns, counts = _grams(span_hasher(data)(offsets[:-1], offsets[1:]), lengths, n)
+        columns, counts = _grams(string_hashes(words), lengths, n)
         grams = columns[0]
         for column in columns[1:]:
             grams = scrambled(grams) + column

@@ -2,27 +2,45 @@
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token, which
 is spelt as the empty word. A block holds about a million tokens and a dictionary of its own, so
-that only its distinct words, never its tokens, are counted in and joined to the vocabulary.
+that only its distinct words, never its tokens, are sent to the parts of the vocabulary. Words
+travel joined by spaces and numbers packed, which spares Spark from handling them one by one.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from stocktake.llm.batches import flat_words, lists_of, reuse_freed_memory, slices
-from stocktake.llm.frames import numbered
+from stocktake.llm.batches import (
+    flat_words,
+    in_one_piece,
+    lists_of,
+    offsets_of,
+    reuse_freed_memory,
+    slices,
+    string_hashes,
+)
+from stocktake.llm.frames import numbered, stored
 from stocktake.llm.ngram_model.packing import pack, unpack
 
 UNKNOWN = 0
 BLOCK_BYTES = 2**23
 
 _DOCUMENTS = "doc_ids array<long>, training array<boolean>, lengths array<long>"
-_ID_BITS = 36
+_BLOCKS_PER_PART = 4
+
+
+def _joined(words: pa.Array, lengths: np.ndarray) -> pa.Array:
+    return pc.binary_join(lists_of(words, lengths), " ")
+
+
+def _parted(joined: pa.Array | pa.ChunkedArray) -> pa.ListArray:
+    return pc.split_pattern(in_one_piece(joined), " ")
 
 
 def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,16 +52,16 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = words.dictionary_encode()
             tokens = np.insert(words.indices.to_numpy() + 1, np.cumsum(counts), 0)
             dictionary = pa.concat_arrays([pa.array([""]), words.dictionary.cast(pa.string())])
-            is_training = np.repeat(training.to_numpy(zero_copy_only=False), counts + 1)
-            lists = {
-                "doc_ids": doc_ids,
-                "training": training,
-                "lengths": counts + 1,
-                "words": dictionary,
-                "counts": np.bincount(tokens[is_training], minlength=len(dictionary)),
-            }
-            row = {name: lists_of(values, [len(values)]) for name, values in lists.items()}
-            yield pa.record_batch(row | {"tokens": pack([tokens])})
+            is_learned = np.repeat(training.to_numpy(zero_copy_only=False), counts + 1)
+            documents = {"doc_ids": doc_ids, "training": training, "lengths": counts + 1}
+            yield pa.record_batch(
+                {
+                    **{name: lists_of(values, [len(texts)]) for name, values in documents.items()},
+                    "words": _joined(dictionary, [len(dictionary)]),
+                    "counts": pack([np.bincount(tokens[is_learned], minlength=len(dictionary))]),
+                    "tokens": pack([tokens]),
+                }
+            )
 
 
 def word_blocks(docs: DataFrame, training: Column) -> DataFrame:
@@ -56,41 +74,79 @@ def word_blocks(docs: DataFrame, training: Column) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(training, F.lit(False)).alias("training"),
     )
-    schema = f"{_DOCUMENTS}, words array<string>, counts array<long>, tokens binary"
+    schema = f"{_DOCUMENTS}, words string, counts binary, tokens binary"
     return rows.mapInArrow(_tokenise, schema).withColumn("block", F.monotonically_increasing_id())
 
 
-def count_words(blocks: DataFrame) -> DataFrame:
-    """Each training `word` with its `count` and its `id`, from 1 for the most frequent."""
-    counts = (
-        blocks.select(F.inline(F.arrays_zip("words", "counts")))
-        .where("counts > 0")
-        .groupBy(F.col("words").alias("word"))
-        .agg(F.sum("counts").alias("count"))
-    )
-    return numbered(counts, [F.desc("count"), "word"], "id").withColumn("id", F.col("id") + 1)
+def _words_by_part(blocks: DataFrame, parts: int) -> GroupedData:
+    """For each block and `part`, its `words` in that part, and their places and counts."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_block(batches):
+            words, (counts,) = _parted(block["words"]).flatten(), unpack(block["counts"])
+            hashes = np.concatenate([string_hashes(words[some]) for some in slices(words, 2**20)])
+            part_of = (hashes % parts).astype(np.min_scalar_type(parts))
+            places, found = np.argsort(part_of, kind="stable"), np.unique_counts(part_of)
+            yield pa.record_batch(
+                {
+                    "block": pa.repeat(block["block"][0], len(found.values)),
+                    "part": found.values.astype(np.int32),
+                    "words": _joined(words.take(places), found.counts),
+                    "numbers": pack([places, counts[places]], offsets_of(found.counts)[:-1]),
+                }
+            )
+
+    schema = "block long, part int, words string, numbers binary"
+    return blocks.select("block", "words", "counts").mapInArrow(deal, schema).groupBy("part")
+
+
+def _count_part(sent: pa.Table) -> pa.Table:
+    words = _parted(sent["words"]).flatten().dictionary_encode()
+    counts = np.bincount(words.indices, unpack(sent["numbers"], 2)[1]).astype(np.int64)
+    part = pa.repeat(sent["part"][0], len(counts))
+    return pa.table({"part": part, "word": words.dictionary, "count": counts}).filter(counts > 0)
 
 
-def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in each_block(batches):
-        (places,) = unpack(block["tokens"])
-        known = block["known"].flatten().to_numpy()
-        ids = np.full(places.max() + 1, UNKNOWN)
-        ids[known >> _ID_BITS] = known & (2**_ID_BITS - 1)
-        yield block.drop_columns(["tokens", "known"]).append_column("tokens", pack([ids[places]]))
+def count_words(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """The vocabulary, and the number of parts that it is dealt into by a hash of the word.
 
+    It has each training `word` with its `part`, `count` and `id`, from 1 for the most frequent.
+    """
+    parts = ceil(blocks.count() / _BLOCKS_PER_PART) or 1
+    dealt = _words_by_part(blocks, parts)
+    counts = stored(dealt.applyInArrow(_count_part, "part int, word string, count long"), "counts")
+    ranked = numbered(counts, [F.desc("count"), "word"], "id")
+    return ranked.withColumn("id", F.col("id") + 1), parts
+
+
+def _identify(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Answer each block with the places of its words and their ids."""
+    words, (places, _) = _parted(asked["words"]), unpack(asked["numbers"], 2)
+    rows = pc.index_in(words.flatten(), in_one_piece(known["word"]))
+    ids = known["id"].take(rows).fill_null(UNKNOWN).to_numpy()
+    return pa.table({"block": asked["block"], "numbers": pack([places, ids], words.offsets[:-1])})
+
+
+def _renumber(block: pa.Table, identified: pa.Table) -> pa.Table:
+    (tokens,), (places, ids) = unpack(block["tokens"]), unpack(identified["numbers"], 2)
+    id_at = np.empty_like(ids)
+    id_at[places] = ids
+    return block.drop_columns("tokens").append_column("tokens", pack([id_at[tokens]]))
 
-def id_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+
+def id_blocks(blocks: DataFrame, vocabulary: DataFrame, parts: int) -> DataFrame:
     """The same blocks without their dictionaries, and with the vocabulary's ids as `tokens`."""
-    place_and_id = F.shiftleft(F.col("place").cast("long"), _ID_BITS) + F.col("id")
-    known = (
-        blocks.select("block", F.posexplode("words").alias("place", "word"))
-        .join(vocabulary, "word")
+    identified = (
+        _words_by_part(blocks, parts)
+        .cogroup(vocabulary.drop("count").groupBy("part"))
+        .applyInArrow(_identify, "block long, numbers binary")
+    )
+    return (
+        blocks.drop("words", "counts")
         .groupBy("block")
-        .agg(F.collect_list(place_and_id).alias("known"))
+        .cogroup(identified.groupBy("block"))
+        .applyInArrow(_renumber, f"{_DOCUMENTS}, block long, tokens binary")
     )
-    joined = blocks.drop("words", "counts").join(known, "block", "left")
-    return joined.mapInArrow(_renumber, f"block long, {_DOCUMENTS}, tokens binary")
 
 
 def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +155,7 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
-def windows(block: pa.RecordBatch, only_training: bool = False) -> list[np.ndarray]:
+def windows(block: pa.RecordBatch) -> list[np.ndarray]:
     """For each token of a block, the ids before it, of itself and after it.
 
     The end token also stands before a document's first token and after its last.
@@ -108,11 +164,13 @@ def windows(block: pa.RecordBatch, only_training: bool = False) -> list[np.ndarr
     lengths = block["lengths"].flatten().to_numpy()
     following = np.roll(tokens, -1)
     following[np.cumsum(lengths) - 1] = tokens[-1]
-    columns = [np.roll(tokens, 1), tokens, following]
-    if not only_training:
-        return columns
-    is_training = np.repeat(block["training"].flatten().to_numpy(zero_copy_only=False), lengths)
-    return [column[is_training] for column in columns]
+    return [np.roll(tokens, 1), tokens, following]
+
+
+def is_training(block: pa.RecordBatch) -> np.ndarray:
+    """For each token of a block, whether it is to be learned from."""
+    flags = block["training"].flatten().to_numpy(zero_copy_only=False)
+    return np.repeat(flags, block["lengths"].flatten().to_numpy())
 
 
 @dataclass(frozen=True)

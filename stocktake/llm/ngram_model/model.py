@@ -8,8 +8,9 @@ and what a context thus saves is its backoff weight:
     P(c)       = (count(c) + 0.1) / (tokens + 0.1 * (words + 1))
 
 The model is a folder: the vocabulary as a table, and masses and backoffs as quantised tries in
-shards of bounded size. No machine ever holds all of it. To score, each block of the corpus sends
-its distinct n-grams to their shards; a task maps one shard and answers with a few bytes for each.
+shards of bounded size. No machine ever holds all of it. Each block of the corpus sends its distinct
+n-grams to their shards. A task maps one shard, having built it first if the n-grams are to be
+learned, and answers with a few bytes for each.
 
 A null text is empty and has just its end token. A repeated row counts, and is scored, every time.
 Without any training text all tokens are unknown, and all scores 0. Only `doc_id` and `text` are
@@ -17,14 +18,14 @@ read.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.llm.batches import (
@@ -36,18 +37,19 @@ from stocktake.llm.batches import (
     run_starts,
     slices,
 )
-from stocktake.llm.frames import releasing_shuffles, stored, stored_meanwhile, write_table
+from stocktake.llm.frames import stored, stored_meanwhile, write_table
 from stocktake.llm.ngram_model import trie
 from stocktake.llm.ngram_model.corpus import (
     WordCounts,
     count_words,
     each_block,
     id_blocks,
+    is_training,
     windows,
     word_blocks,
 )
 from stocktake.llm.ngram_model.packing import unpack
-from stocktake.llm.ngram_model.sharding import Sharding, messages, plan_sharding
+from stocktake.llm.ngram_model.sharding import MESSAGE, Sharding, messages, plan_sharding
 from stocktake.sources.paths import qualified, read_note, write_note
 from stocktake.sources.scratch import scratch_path
 
@@ -57,23 +59,52 @@ SHARD_TOKENS = 1_000_000
 
 Batches = Iterator[pa.RecordBatch]
 
-_MESSAGE = "shard int, size long, packed binary"
-_MESSAGE_BYTES = 2**23
+# The sender of a message that expects no answer.
+_NO_BLOCK = -1
+
+_MESSAGE_BYTES = 2**24
 _PATHS_PER_LOOKUP = 2**15
 _SCORES = """
     doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"""
 
 
-def _summed(batches: Batches, depth: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Merge messages of paths and counts, holding no more than the distinct paths and one slice."""
-    paths, counts = [np.empty(0, np.int32)] * depth, np.empty(0)
-    for batch in batches:
-        for part in slices(batch["packed"], _MESSAGE_BYTES):
-            arrived = unpack(batch["packed"][part], depth + 1)
-            *paths, counts = map(np.concatenate, zip([*paths, counts], arrived))
-            paths, rows = distinct_rows(paths)
-            counts = np.bincount(rows, counts)
-    return paths, counts
+@dataclass(frozen=True)
+class _Mail:
+    """A shard's messages: their distinct paths with total counts, and each row's path."""
+
+    addresses: pa.RecordBatch
+    paths: list[np.ndarray]
+    counts: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def merged(cls, batches: Batches, depth: int) -> "_Mail":
+        """Unpack and merge the messages a slice at a time."""
+        addresses, rows = [], np.empty(0, np.int64)
+        paths, counts = [np.empty(0, np.int32)] * depth, np.empty(0)
+        for batch in batches:
+            addresses.append(batch.drop_columns("packed").take(np.arange(len(batch))))
+            for part in slices(batch["packed"], _MESSAGE_BYTES):
+                arrived, earlier = unpack(batch["packed"][part], depth + 1), len(counts)
+                *paths, counts = map(np.concatenate, zip([*paths, counts], arrived))
+                paths, merged = distinct_rows(paths)
+                counts = np.bincount(merged, counts)
+                rows = np.append(merged[rows], merged[earlier:])
+        return cls(pa.concat_batches(addresses), paths, counts, rows)
+
+    def learned(self) -> list[np.ndarray]:
+        """The columns of the paths that have a count, and then these counts."""
+        counted = np.flatnonzero(self.counts)
+        return [column.take(counted) for column in (*self.paths, self.counts)]
+
+    def answers(self, shard: trie.Trie) -> pa.RecordBatch:
+        """The messages back, with the codes for their rows in place of these."""
+        cuts = range(_PATHS_PER_LOOKUP, len(self.counts), _PATHS_PER_LOOKUP)
+        runs = zip(*[np.split(column, cuts) for column in self.paths])
+        codes = np.concatenate([_look_up(shard, run) for run in runs]).take(self.rows, axis=0)
+        offsets = offsets_of(self.addresses["size"].to_numpy() * codes.shape[1])
+        answers = self.addresses.append_column("packed", binaries_of(codes.ravel(), offsets))
+        return answers.filter(answers["block"].to_numpy() != _NO_BLOCK)
 
 
 def _look_up(shard: trie.Trie, paths: list[np.ndarray]) -> np.ndarray:
@@ -115,13 +146,17 @@ class TrigramModel:
         """
         vocabulary = docs.sparkSession.read.parquet(f"{self.folder}/vocabulary")
         with stored_meanwhile(word_blocks(docs, F.lit(False)), "words") as blocks:
-            blocks = stored(id_blocks(blocks, vocabulary), "tokens")
-        return _score(self, blocks)
+            blocks = stored(id_blocks(blocks, vocabulary, self.sharding.shards[1]), "tokens")
+        tasks = _Tasks.of(self, docs.sparkSession)
+        # If the corpus is many times the model's size, so many tasks answer for each shard.
+        readers = ceil(blocks.count() / (2 * self.sharding.shards[3])) or 1
+        questions = tasks.questions(blocks, 1).union(tasks.questions(blocks, 3))
+        return tasks.scores(blocks, tasks.served(questions, learn=False, readers=readers))
 
 
 @dataclass(frozen=True)
 class _Tasks:
-    """What the tasks do with one block or one shard."""
+    """The steps between the blocks and the shards of a model."""
 
     uri: str
     counts: WordCounts
@@ -134,14 +169,48 @@ class _Tasks:
     def _file(self, depth: int, shard: int) -> str:
         return f"{self.uri}/depth-{depth}/{shard:08}.arrow"
 
-    def count_trigrams(self, batches: Batches) -> Batches:
-        for block in each_block(batches):
-            shards, paths, rows = self.sharding.route(windows(block, only_training=True))
-            yield pa.record_batch(messages(shards, [*paths, np.bincount(rows)]))
-
-    def build_trigram_shard(self, shard: int, batches: Batches) -> Batches:
+    def questions(self, blocks: DataFrame, depth: int) -> DataFrame:
+        """The distinct words or trigrams of each block, the trigrams with their training counts."""
+
+        def ask(batches: Batches) -> Batches:
+            for block in each_block(batches):
+                shards, paths, rows = self.sharding.route(windows(block)[:depth])
+                counts = np.bincount(rows[is_training(block) & (depth == 3)], minlength=len(shards))
+                yield messages(depth, block["block"][0].as_py(), shards, [*paths, counts])
+
+        return blocks.mapInArrow(ask, MESSAGE)
+
+    def served(self, sent: DataFrame, learn: bool, readers: int = 1) -> DataFrame:
+        """Bring the messages to their shards, and store what comes back."""
+
+        def serve(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+            reuse_freed_memory()
+            depth, shard, _ = (value.as_py() for value in key)
+            mail = _Mail.merged(batches, depth)
+            if learn and depth == 3:
+                yield self._build_trigram_shard(shard, *mail.learned())
+            elif learn:
+                self._build_word_shard(shard, *mail.learned())
+            yield mail.answers(trie.Trie(trie.mapped(self._file(depth, shard))))
+
+        reader = F.pmod(F.hash("block"), F.lit(readers))
+        replies = sent.groupBy("depth", "shard", reader).applyInArrow(serve, MESSAGE)
+        return stored(replies, "replies")
+
+    def learned_from(self, sent: DataFrame, depth: int) -> DataFrame:
+        """Like `served`, building the shards. An empty message to each gets every one its file."""
+        shards = sent.sparkSession.range(self.sharding.shards[depth], numPartitions=1)
+        empty = shards.selectExpr(f"{depth}L", "int(id)", f"{_NO_BLOCK}L", "0L", "x''")
+        return self.served(sent.union(empty), learn=True)
+
+    def scores(self, blocks: DataFrame, answers: DataFrame) -> DataFrame:
+        """Bring the answers to their blocks, and add them up for each document."""
+        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        return answered.applyInArrow(lambda block, own: self._add_up(block, own), _SCORES)
+
+    def _build_trigram_shard(self, shard: int, *learned: np.ndarray) -> pa.RecordBatch:
         """Write the shard, and tell the word shards how many followers each word has in it."""
-        (first, second, third), counts = _summed(batches, 3)
+        first, second, third, counts = learned
         opens = run_starts(first, second)
         context, word = np.cumsum(opens) - 1, first[opens]
         totals, followers = np.bincount(context, counts), np.bincount(context)
@@ -158,40 +227,17 @@ class _Tasks:
         if shard == 0:
             word = np.append(word, self.sharding.hot.index.to_numpy(np.int64) >> 32)
         shards, paths, rows = self.sharding.route([word])
-        yield pa.record_batch(messages(shards, [*paths, np.bincount(rows)]))
+        return messages(1, _NO_BLOCK, shards, [*paths, np.bincount(rows)])
 
-    def build_word_shard(self, shard: int, batches: Batches) -> Batches:
-        (words,), followers = _summed(batches, 1)
+    def _build_word_shard(self, shard: int, words: np.ndarray, followers: np.ndarray) -> None:
         backoffs = trie.quantised(DISCOUNT * followers / self.counts[words])
         trie.save(trie.build([words], [[backoffs]]), self._file(1, shard))
-        yield pa.record_batch({"words": [len(words)]})
-
-    def ask(self, batches: Batches) -> Batches:
-        for block in each_block(batches):
-            columns = windows(block)
-            for depth in (1, 3):
-                asked = pa.record_batch(messages(*self.sharding.route(columns[:depth])[:2]))
-                asked = asked.append_column("depth", pa.repeat(depth, len(asked)))
-                yield asked.append_column("block", pa.repeat(block["block"][0], len(asked)))
-
-    def answer(self, depth: int, number: int, _reader: int, batches: Batches) -> Batches:
-        shard = trie.Trie(trie.mapped(self._file(depth, number)))
-        for batch in batches:
-            for part in slices(batch["packed"], _MESSAGE_BYTES):
-                asked = batch[part]
-                paths, rows = distinct_rows(unpack(asked["packed"], depth))
-                cuts = range(_PATHS_PER_LOOKUP, len(paths[0]), _PATHS_PER_LOOKUP)
-                runs = zip(*[np.split(column, cuts) for column in paths])
-                codes = np.concatenate([_look_up(shard, run) for run in runs]).take(rows, axis=0)
-                offsets = offsets_of(asked["size"].to_numpy() * codes.shape[1])
-                address = asked.select(["block", "depth", "shard"])
-                yield address.append_column("codes", binaries_of(codes.ravel(), offsets))
-
-    def add_up(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
+
+    def _add_up(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
         """Score a block. Routing it once more tells which of the answers belongs to which token."""
         (block,) = each_block(blocks.to_batches())
         answers = answers.sort_by([("depth", "ascending"), ("shard", "ascending")])
-        codes, _ = raw_bytes(answers["codes"].combine_chunks())
+        codes, _ = raw_bytes(answers["packed"])
         columns, lengths = windows(block), block["lengths"].flatten().to_numpy()
         firsts = offsets_of(lengths)[:-1]
 
@@ -219,63 +265,32 @@ class _Tasks:
         )
 
 
-def _streamed(groups: GroupedData, work: Callable[..., Batches], schema: str) -> DataFrame:
-    """Call `work` with the values of each group's key and a stream of its batches."""
-
-    def on_group(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        reuse_freed_memory()
-        return work(*[value.as_py() for value in key], batches)
-
-    return groups.applyInArrow(on_group, schema)
-
-
-def _by_shard(sent: DataFrame, shards: int) -> GroupedData:
-    """Group messages by shard. An empty one for each sees to it that every shard gets its file."""
-    empty = sent.sparkSession.range(shards, numPartitions=1).selectExpr("int(id)", "0L", "x''")
-    return sent.union(empty).groupBy("shard")
-
-
-def _fit(
+def _fit_and_score(
     docs: DataFrame, training: Column, folder: str, shard_tokens: int
 ) -> tuple[TrigramModel, DataFrame]:
     spark = docs.sparkSession
     with stored_meanwhile(word_blocks(docs, training), "words") as blocks:
-        vocabulary = write_table(count_words(blocks), f"{folder}/vocabulary")
-        blocks = stored(id_blocks(blocks, vocabulary), "tokens")
+        vocabulary, parts = count_words(blocks)
+        vocabulary = write_table(vocabulary, f"{folder}/vocabulary")
+        blocks = stored(id_blocks(blocks, vocabulary, parts), "tokens")
     counts = WordCounts.of(vocabulary)
-    sharding = plan_sharding(blocks, counts, shard_tokens)
+    sharding = plan_sharding(blocks, counts, parts, shard_tokens)
     model = TrigramModel(folder, counts, sharding)
 
     tasks = _Tasks.of(model, spark)
-    trigrams = _by_shard(blocks.mapInArrow(tasks.count_trigrams, _MESSAGE), sharding.shards[3])
-    followers = _streamed(trigrams, tasks.build_trigram_shard, _MESSAGE)
-    built = _streamed(_by_shard(followers, sharding.shards[1]), tasks.build_word_shard, "words long")
-    with releasing_shuffles(spark):
-        built.write.format("noop").mode("append").save()
+    of_trigrams = tasks.learned_from(tasks.questions(blocks, 3), 3)
+    followers = of_trigrams.where("depth = 1")
+    of_words = tasks.learned_from(tasks.questions(blocks, 1).union(followers), 1)
     note = json.dumps([list(sharding.shards.items()), sharding.hot.to_dict("split")])
     write_note(spark, f"{folder}/sharding.json", note)
-    return model, blocks
-
-
-def _score(model: TrigramModel, blocks: DataFrame) -> DataFrame:
-    tasks = _Tasks.of(model, blocks.sparkSession)
-    # If the corpus is many times the model's size, so many tasks answer for each shard.
-    readers = ceil(blocks.count() / (4 * model.sharding.shards[3])) or 1
-    questions = (
-        blocks.mapInArrow(tasks.ask, f"{_MESSAGE}, depth long, block long")
-        .withColumn("reader", F.pmod(F.hash("block"), F.lit(readers)))
-        .groupBy("depth", "shard", "reader")
-    )
-    answers = _streamed(questions, tasks.answer, "block long, depth long, shard int, codes binary")
-    answered = blocks.groupBy("block").cogroup(stored(answers, "answers").groupBy("block"))
-    return answered.applyInArrow(lambda block, own: tasks.add_up(block, own), _SCORES)
+    return model, tasks.scores(blocks, of_words.union(of_trigrams.where("depth = 3")))
 
 
 def fit(docs: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS) -> TrigramModel:
     """Learn from all texts, into a new folder that both Spark and pyarrow reach from every task."""
-    return _fit(docs, F.lit(True), folder, shard_tokens)[0]
+    return _fit_and_score(docs, F.lit(True), folder, shard_tokens)[0]
 
 
 def fit_and_score(docs: DataFrame, training: Column, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
-    """Learn from the rows where `training` is true and score all rows, reading the texts once."""
-    return _score(*_fit(docs, training, scratch_path(docs.sparkSession, "trigrams"), shard_tokens))
+    """Learn from the rows where `training` is true and score all rows, in one exchange."""
+    return _fit_and_score(docs, training, scratch_path(docs.sparkSession, "model"), shard_tokens)[1]

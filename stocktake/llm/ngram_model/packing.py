@@ -5,6 +5,7 @@ frequent words have the smallest ids, an id takes about two bytes.
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,16 @@ def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _decode(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    values, longer = data[ends].astype(np.int64), np.arange(len(ends))
-    while len(ends):
-        ends = ends - 1
-        digits = data[ends]
-        goes_on = np.flatnonzero(digits > 127)
-        longer, ends = longer[goes_on], ends[goes_on]
-        values[longer] = values[longer] << 7 | digits[goes_on] & 127
-    return values
+    """The numbers whose last bytes are at these places, read backwards from there."""
+    values, goes_on = data.take(ends).astype(np.int32), True
+    for back in count(1):
+        digits = data.take(ends - back, mode="wrap")
+        goes_on &= digits > 127
+        if not goes_on.any():
+            return values
+        values = values.astype(np.int64) if back == 4 else values
+        values <<= goes_on * np.uint8(7)
+        values |= goes_on * (digits & 127)
 
 
 def _strides(values: np.ndarray) -> list[np.ndarray]:
@@ -52,9 +55,8 @@ def pack(columns: Sequence[np.ndarray], firsts: Sequence[int] = (0,)) -> pa.Arra
     return binaries_of(data, offsets_of(lengths))
 
 
-def unpack(packed: pa.Array, width: int = 1) -> list[np.ndarray]:
+def unpack(packed: pa.Array | pa.ChunkedArray, width: int = 1) -> list[np.ndarray]:
     """The columns of all rows in these values, in their order."""
     data, _ = raw_bytes(packed)
     values = np.concatenate([_decode(data, ends) for ends in _strides(np.flatnonzero(data < 128))])
-    narrowest = np.int32 if values.max(initial=0) < 2**31 else np.int64
-    return [column.astype(narrowest) for column in values.reshape(-1, width).T]
+    return [np.ascontiguousarray(column) for column in values.reshape(-1, width).T]

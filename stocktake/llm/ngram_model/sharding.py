@@ -2,7 +2,8 @@
 
 A trigram lies in the shard of its first two words, its context, so that a shard can smooth its
 counts by itself. The trigrams of a hot context are spread over all shards by their third word
-instead, and its totals are counted beforehand. Single words have shards of their own.
+instead, and its totals are counted beforehand. Single words have shards of their own, as many as
+the vocabulary has parts.
 """
 
 from collections.abc import Iterator
@@ -17,12 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.llm.batches import GOLDEN, distinct_rows, run_starts
-from stocktake.llm.ngram_model.corpus import WordCounts, each_block, windows
+from stocktake.llm.ngram_model.corpus import WordCounts, each_block, is_training, windows
 from stocktake.llm.ngram_model.packing import pack
 
 # A hot context has more than this share of all tokens, so there are fewer than 100,000.
 HOT_SHARE = 1e-5
 
+# What passes between a block and a shard, in either direction.
+MESSAGE = "depth long, shard int, block long, size long, packed binary"
+
 
 def _context_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first.astype(np.int64) << 32 | second
@@ -51,30 +55,40 @@ class Sharding:
         return shards, distinct, rows
 
 
-def messages(shards: np.ndarray, columns: list[np.ndarray]) -> dict[str, np.ndarray | pa.Array]:
-    """For rows sorted by shard, one message per `shard`: its `size` in rows, and them `packed`."""
+def messages(
+    depth: int, block: int, shards: np.ndarray, columns: list[np.ndarray]
+) -> pa.RecordBatch:
+    """For rows sorted by shard, one `MESSAGE` per shard: its `size` in rows, and them `packed`."""
     firsts = np.flatnonzero(run_starts(shards))
-    sizes = np.diff(firsts, append=len(shards))
-    return {"shard": shards[firsts], "size": sizes, "packed": pack(columns, firsts)}
+    return pa.record_batch(
+        {
+            "depth": np.full(len(firsts), depth),
+            "shard": shards[firsts],
+            "block": np.full(len(firsts), block),
+            "size": np.diff(firsts, append=len(shards)),
+            "packed": pack(columns, firsts),
+        }
+    )
 
 
 def _count_contexts(last_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in each_block(batches):
-        first, second, _ = windows(block, only_training=True)
-        frequent = np.flatnonzero(np.maximum(first, second) <= last_id)
+        first, second, _ = windows(block)
+        frequent = np.flatnonzero((np.maximum(first, second) <= last_id) & is_training(block))
         found = np.unique_counts(_context_keys(first[frequent], second[frequent]))
         yield pa.record_batch({"context": found.values, "total": found.counts})
 
 
 def _list_followers(hot: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in each_block(batches):
-        first, second, third = windows(block, only_training=True)
+        first, second, third = windows(block)
         places = hot.get_indexer(_context_keys(first, second))
-        (places, third), _ = distinct_rows([places[places >= 0], third[places >= 0]])
+        found = np.flatnonzero((places >= 0) & is_training(block))
+        (places, third), _ = distinct_rows([places[found], third[found]])
         yield pa.record_batch({"context": hot.to_numpy()[places], "word": third.astype(np.int64)})
 
 
-def plan_sharding(blocks: DataFrame, counts: WordCounts, shard_tokens: int) -> Sharding:
+def plan_sharding(blocks: DataFrame, counts: WordCounts, parts: int, shard_tokens: int) -> Sharding:
     """Choose the numbers of shards, and find the contexts that would fill over half of one."""
     limit = max(shard_tokens / 2, HOT_SHARE * counts.n_tokens)
     # A context is no more frequent than either of its words.
@@ -86,5 +100,4 @@ def plan_sharding(blocks: DataFrame, counts: WordCounts, shard_tokens: int) -> S
     if len(hot):
         pairs = blocks.mapInArrow(partial(_list_followers, hot.index), "context long, word long")
         hot["followers"] = pd.Series(dict(pairs.distinct().groupBy("context").count().collect()))
-    sizes = {1: counts.n_tokens / 4, 3: counts.n_tokens}
-    return Sharding({depth: ceil(size / shard_tokens) or 1 for depth, size in sizes.items()}, hot)
+    return Sharding({1: parts, 3: ceil(counts.n_tokens / shard_tokens) or 1}, hot)
