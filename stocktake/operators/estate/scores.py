@@ -46,7 +46,7 @@ def _scores() -> list[str]:
 def dataset_context(
     datasets: DataFrame, flags: DataFrame, relationships: DataFrame, reports: DataFrame
 ) -> DataFrame:
-    """One row per dataset with its counts and four scores; `flags` is `usage.usage_flags`.
+    """One row per dataset with its counts and four scores; `flags` is `usage.flag_objects`.
 
     Relationships may name tables that are not listed, so `isolated_tables` can be negative.
     """
