@@ -7,8 +7,6 @@ base. Every node also carries some probabilities, quantised to a byte each.
 """
 
 import posixpath
-import shutil
-import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -70,13 +68,11 @@ def save(levels: pa.Table, uri: str) -> None:
 
 
 def mapped(uri: str) -> pa.Table:
-    """Map a saved file into memory. One in a remote store is first fetched to an unnamed file."""
+    """Map a saved file into memory. One in a store that is not mounted has to be read instead."""
     storage, path = _storage(uri)
-    if isinstance(storage, fs.LocalFileSystem):
-        return pa.ipc.open_file(pa.memory_map(path)).read_all()
-    with storage.open_input_stream(path) as source, tempfile.TemporaryFile() as copy:
-        shutil.copyfileobj(source, copy)
-        return pa.ipc.open_file(pa.py_buffer(np.memmap(copy, mode="r"))).read_all()
+    is_mounted = isinstance(storage, fs.LocalFileSystem)
+    source = pa.memory_map(path) if is_mounted else storage.open_input_file(path)
+    return pa.ipc.open_file(source).read_all()
 
 
 class Trie:

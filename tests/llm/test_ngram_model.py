@@ -57,7 +57,7 @@ def test_the_trie_finds_exactly_its_prefixes(paths, others):
         assert nodes.tolist() == [known.get(path[:depth], -1) for path in asked]
 
 
-def test_a_trie_in_a_remote_store_is_fetched_and_mapped(tmp_path, monkeypatch):
+def test_a_trie_in_a_remote_store_is_read(tmp_path, monkeypatch):
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     monkeypatch.setattr(trie, "_storage", lambda uri: (store, uri))
     levels = trie.build([np.array([3, 8])], [[trie.quantised(np.array([1, 0.01]))]])
