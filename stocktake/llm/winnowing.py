@@ -93,9 +93,19 @@ def likeness(one: Column, other: Column) -> Column:
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
+def _holds(ordered: Column, value: Column) -> Column:
+    """Whether a sorted array has the value, by binary search."""
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, at + step) <= value, at + step).otherwise(at)
+
+    steps = F.lit([2**power for power in reversed(range(30))])
+    return F.get(ordered, F.aggregate(steps, F.lit(0), advance)) == value
+
+
 def matching_positions(one: Column, other: Column) -> Column:
     """The positions, in the first fingerprint's text, of the hashes that the other has too."""
     return bind(
-        F.array_intersect(one["hash"], other["hash"]),
-        lambda shared: F.filter(one, lambda kept: F.array_contains(shared, kept["hash"])),
+        F.sort_array(other["hash"]),
+        lambda theirs: F.filter(one, lambda kept: _holds(theirs, kept["hash"])),
     )["position"]
