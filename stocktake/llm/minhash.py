@@ -24,7 +24,9 @@ _MATRIX_CELLS = 2**22
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return flat_words(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
+    # After trailing white space, Arrow decodes whatever follows the text, and may then not split.
+    trimmed = pc.utf8_trim_whitespace(pc.utf8_lower(texts))
+    return flat_words(pc.utf8_split_whitespace(trimmed))
 
 
 def _grams(words: np.ndarray, lengths: np.ndarray, n: int) -> tuple[list[np.ndarray], np.ndarray]:
