@@ -31,6 +31,14 @@ def reuse_freed_memory() -> None:
         pa.set_memory_pool(pa.system_memory_pool())
 
 
+def release_freed_memory() -> None:
+    """Give it back at the end of a task: an idle worker's memory counts against its executor."""
+    if "mimalloc" in pa.supported_memory_backends():
+        pa.mimalloc_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Deal whole strings or lists into runs of about `max_bytes`, to bound temporary arrays."""
     length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
@@ -49,6 +57,7 @@ def text_function(
         for texts in batches:
             for part in slices(texts, max_bytes):
                 yield compute(texts[part].fill_null(""))
+        release_freed_memory()
 
     return F.arrow_udf(on_slices, return_type)
 

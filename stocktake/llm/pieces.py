@@ -11,7 +11,7 @@ literal space marker (U+2581) comes back as a space.
 
 import os
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from stocktake.llm.batches import (
     binaries_of,
@@ -29,6 +30,7 @@ from stocktake.llm.batches import (
     offsets_of,
     owners,
     raw_bytes,
+    release_freed_memory,
     reuse_freed_memory,
     slices,
     struct_of,
@@ -37,9 +39,9 @@ from stocktake.llm.piece_model import MARKER, Kind, PieceModel
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_SLICE_SIZE = 2**23
+_SLICE_SIZE = 2**22
 # The backend needs some hundred bytes for each byte or id that it is given at once.
-_BACKEND_SLICE_SIZE = 2**19
+_BACKEND_SLICE_SIZE = 2**18
 _MEMO_BYTES = 2**25
 _IDS = pa.list_(pa.int32())
 
@@ -91,24 +93,22 @@ class _Remembered:
         return self.results.take(rows)
 
 
+def _encode_batch(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 class Codec:
     """The backend as one task uses it, on Arrow arrays without nulls."""
 
     def __init__(self, serialized: bytes):
-        self.serialized = serialized
+        self.original = SentencePieceProcessor(model_proto=serialized)
         model = PieceModel.parse(serialized)
         self.tokenizer, self.by_words = model.tokenizer(), model.keeps_words_apart
         self.opens_word = np.array([piece.text.startswith(MARKER) for piece in model.pieces])
         self.is_text = np.array([piece.kind != Kind.CONTROL for piece in model.pieces] + [False])
-        self._encode_each = _Remembered(self._encode_batch, _IDS)
+        self._encode_each = _Remembered(partial(_encode_batch, self.tokenizer), _IDS)
         self._decode_each = _Remembered(self.tokenizer.decode_batch, pa.string())
-        self._verify_each = _Remembered(
-            lambda some: self.original.encode(some, num_threads=1), _IDS
-        )
-
-    @cached_property
-    def original(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.serialized)
+        self._verify_each = _Remembered(partial(self.original.encode, num_threads=1), _IDS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
@@ -154,10 +154,6 @@ class Codec:
         words = pc.utf8_slice_codeunits(parts.dictionary.view(pa.string()), 1)
         return words, parts.indices.to_numpy(), counts
 
-    def _encode_batch(self, texts: list[str]) -> list[list[int]]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
     @staticmethod
     def _joined(word_ids: pa.ListArray, counts: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(word_ids.offsets.take(offsets_of(counts)), word_ids.values)
@@ -175,6 +171,8 @@ def _applied(method: Callable, model: bytes, return_type: str, values: Column |
                 if batch[part].null_count:
                     result = pc.if_else(batch[part].is_null(), None, result)
                 yield result
+        del codec
+        release_freed_memory()
 
     return F.arrow_udf(on_slices, return_type)(values)
 

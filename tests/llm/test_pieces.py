@@ -73,7 +73,7 @@ def test_extra_spaces_are_squeezed_if_the_model_says_so():
 
 def test_a_disagreement_is_pinned_on_its_text():
     codec = pieces.Codec(unigram_model(extra=[("tt", -1.0, Kind.NORMAL)]))
-    codec.serialized = unigram_model(extra=[("tt", -99.0, Kind.NORMAL)])
+    codec.original.load(model_proto=unigram_model(extra=[("tt", -99.0, Kind.NORMAL)]))
     checked = codec.encode_and_verify(pa.array(["a b", "a tt b", "a▁b"]))
     assert checked.field("parity").to_pylist() == [True, False, True]
     assert checked.field("round_trip").to_pylist() == [True, True, False]
