@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.llm.batches import (
@@ -120,8 +120,9 @@ def _balanced_sample(docs: DataFrame, rows_per_language: int) -> tuple[list[str]
     rates = F.lit([rows_per_language / count for _, count in counts]).cast("array<double>")
     sample = labelled.select("text", label.alias("label"), uniform(9, "doc_id").alias("draw"))
     is_drawn = F.col("draw") < F.get(rates, F.col("label"))
-    sample = sample.where(is_drawn & F.col("text").rlike(_LETTER))
-    return languages, stored_narrow(sample, "language-sample")
+    drawn = sample.where(is_drawn & F.col("text").rlike(_LETTER))
+    once_each = drawn.repartition(_FITTING_TASKS, "draw").groupBy("draw", "label")
+    return languages, stored_narrow(once_each.agg(F.min("text").alias("text")), "language-sample")
 
 
 def _landmarks(sample: DataFrame, per_language: int, max_grams: int) -> tuple[pd.Index, np.ndarray]:
@@ -132,11 +133,12 @@ def _landmarks(sample: DataFrame, per_language: int, max_grams: int) -> tuple[pd
         kept = np.minimum(sizes, max_grams)
         return lists_of(hashes[ranges(offsets_of(sizes)[:-1], kept)], kept)
 
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
-    chosen = sample.withColumn("rank", rank).where(F.col("rank") <= per_language)
+    last_draw = F.array_max(F.slice(F.sort_array(F.collect_list("draw")), 1, per_language))
+    labels, last_draws = map(list, zip(*sample.groupBy("label").agg(last_draw).collect()))
+    own_last_draw = F.map_from_arrays(F.lit(labels), F.lit(last_draws))[F.col("label")]
     spectrum = text_function(smallest_hashes, "array<long>", _SLICE_BYTES)("text")
-    found = chosen.select("label", "rank", spectrum.alias("grams")).toArrow()
-    spectra = found.sort_by([("label", "ascending"), ("rank", "ascending")])["grams"]
+    chosen = sample.where(F.col("draw") <= own_last_draw).select("draw", spectrum.alias("grams"))
+    spectra = chosen.toArrow().sort_by("draw")["grams"]
     gram, grams = pd.factorize(pc.list_flatten(spectra).to_numpy())
     presence = np.zeros((len(grams), len(spectra)), bool)
     presence[gram, owners(pc.list_value_length(spectra).to_numpy())] = True
@@ -183,7 +185,7 @@ def fit_languages(
 
     The sample has about `rows_per_language` whole texts of each language. The landmarks are drawn
     evenly from it and thinned by hash to `grams_per_landmark`, which bounds the size of the model.
-    Texts without a letter teach nothing; repeated rows count every time.
+    Texts without a letter teach nothing; repeated rows count once.
     """
     languages, sample = _balanced_sample(docs, rows_per_language)
     if sample.isEmpty():
