@@ -88,11 +88,10 @@ def _top_level(text: Column) -> Column:
         change = F.when(piece.isin(*"([{"), 1).when(piece.isin(*")]}"), -1).otherwise(0)
         is_outside = (at["depth"] == 0) & (change == 0)
         ends_item = is_outside & (piece == ",")
+        with_item = F.array_append(at["items"], strip(at["item"]))
         return state(
             F.nullif(at["depth"] + change, F.lit(-1)),
-            F.when(
-                ends_item, F.array_append(at["items"], strip(at["item"]))
-            ).otherwise(at["items"]),
+            F.when(ends_item, with_item).otherwise(at["items"]),
             F.when(ends_item, "").otherwise(F.concat(at["item"], piece)),
             F.when(is_outside, F.concat(at["outline"], piece)).otherwise(at["outline"]),
         )
@@ -124,6 +123,7 @@ def _table_step(name: Column, function: Column, arguments: Column) -> Column:
         none, second, third = F.array(), F.slice(arguments, 2, 1), F.slice(arguments, 3, 1)
         columns = only("Group", _list(F.get(arguments, 1))).otherwise(firsts)
         settings = only("ReplaceValue", F.slice(arguments, 2, 3)).otherwise(seconds)
+        settings = only("RenameColumns", F.transform(seconds, text_of)).otherwise(settings)
         adds = only("Group", firsts).when(function == "AddColumn", second).otherwise(none)
         formulas = only("Group", seconds).when(function == "AddColumn", third)
         formulas = formulas.when(function == "SelectRows", second).otherwise(none)
@@ -132,9 +132,7 @@ def _table_step(name: Column, function: Column, arguments: Column) -> Column:
             function.alias("function"),
             _name(whole(F.get(arguments, 0), f"({_NAME})")).alias("source"),
             F.transform(columns, text_of).alias("columns"),
-            only(
-                "RenameColumns", F.transform(seconds, text_of)
-            ).otherwise(settings).alias("settings"),
+            settings.alias("settings"),
             F.transform(adds, text_of).alias("adds"),
             F.transform(formulas, _words).alias("formulas"),
         )
