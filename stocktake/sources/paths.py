@@ -3,6 +3,7 @@
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -47,3 +48,8 @@ def qualified(spark: SparkSession, path: str) -> str:
     """Return the full URI of a path, so that it means the same on every machine."""
     file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def open_storage(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path through which Python on an executor reaches a `qualified` URI."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
