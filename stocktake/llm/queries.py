@@ -1,9 +1,13 @@
 """The operators with their production parameters, as functions of a session and a corpus folder."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.llm import jaccard_join, language, mixing, neighbours, pieces, toxicity, url_rules
+from stocktake.llm.collocations.mining import mine_collocations
+from stocktake.llm.decontamination import with_contamination
 from stocktake.llm.ngram_model.model import fit_and_score
 from stocktake.llm.tables import held_out, read_documents, read_table
 
@@ -31,6 +35,11 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
 
+def sql_for(name: str) -> str:
+    """The statement in the file `<name>.sql` beside this module."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def cyclic_rates(docs: DataFrame) -> DataFrame:
     """The rates that weigh the sources 1, 2, 3 in turn and keep the size of the corpus."""
     return mixing.source_rates(mixing.with_cyclic_weights(mixing.source_sizes(docs)))
@@ -109,3 +118,27 @@ def trigram_scores(spark: SparkSession, folder: str) -> DataFrame:
     is_held_out = held_out(folds=10, fold=0)
     scores = fit_and_score(read_documents(spark, folder), ~is_held_out)
     return scores.select("doc_id", is_held_out.alias("held_out"), *scores.columns[1:])
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of 2 to 5 words that occur at least 100 times."""
+    return mine_collocations(read_documents(spark, folder))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words of each document lie in ten-word windows of which benchmark items."""
+    docs, benchmark = read_documents(spark, folder), read_table(spark, folder, "benchmark")
+    return (
+        with_contamination(docs, benchmark)
+        .select("doc_id", "contamination.*")
+        .selectExpr(
+            "doc_id",
+            "n_words",
+            "n_hit",
+            "bigint(size(item_ids)) AS n_items",
+            "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+            "n_hit > 0 AS contaminated",
+            "longest_match",
+            "spans",
+        )
+    )
