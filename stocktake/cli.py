@@ -31,7 +31,7 @@ from stocktake.session import build_session
 from stocktake.sources import sheet_fetch, warehouse
 from stocktake.sources.sheet_csv import read_sheet_files
 from stocktake.sources.sinks import OutputFolder
-from stocktake.sources.tables import read_table, stream_table
+from stocktake.sources.tables import read_table, stream_table, with_origin
 from stocktake.streaming import download_health, object_popularity, tank_levels
 
 Options = argparse.Namespace
@@ -85,7 +85,7 @@ def _output(spark: SparkSession, options: Options) -> OutputFolder:
 def _downloads(spark: SparkSession, options: Options) -> DataFrame:
     if options.csv:
         return read_sheet_files(spark, options.data)
-    return read_table(spark, options.data, "sheet_downloads")
+    return with_origin(read_table(spark, options.data, "sheet_downloads"))
 
 
 def _cells(spark: SparkSession, options: Options) -> DataFrame:
@@ -161,7 +161,8 @@ def size_history(spark: SparkSession, options: Options) -> DataFrame:
 @_command("--data", "--as-of", "--interval")
 def stream_tank_levels(spark: SparkSession, options: Options) -> None:
     """Keep the latest reading of every tank current as downloads land."""
-    stream, output = stream_table(spark, options.data, "sheet_downloads"), _output(spark, options)
+    stream = with_origin(stream_table(spark, options.data, "sheet_downloads"))
+    output = _output(spark, options)
     tank_levels.start(stream, output, options.as_of, options.interval).awaitTermination()
 
 

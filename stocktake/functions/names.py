@@ -43,3 +43,8 @@ def safe_file_part(name: Column | str) -> Column:
 def bracketed(name: Column | str) -> Column:
     """Quote an identifier for T-SQL."""
     return F.concat(F.lit("["), F.replace(name, F.lit("]"), F.lit("]]")), F.lit("]"))
+
+
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -18,6 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.functions.names import column_named
 from stocktake.functions.parsing import decimal_number, iso_date, whole_number
 
 Step = Mapping[str, Any]
@@ -31,10 +32,9 @@ CONVERSIONS = {
 
 
 def _column(rows: DataFrame, name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
     if name not in rows.columns:
         raise ValueError(f"No column {name!r} at this step; there are: {', '.join(rows.columns)}")
-    return F.col("`" + name.replace("`", "``") + "`")
+    return column_named(name)
 
 
 def _select(rows: DataFrame, columns: list[str]) -> DataFrame:

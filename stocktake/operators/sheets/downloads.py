@@ -4,21 +4,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.operators.common import greatest_per_key, salted_join, with_costly_column
+from stocktake.operators.key_filters import KeySet
 from stocktake.sources.scratch import materialize
 from stocktake.sources.sheet_csv import download_problem
+from stocktake.sources.tables import spread
 
 # Oldest first. Ids do not follow the time of the download; they only break ties.
 AGE = ("fetched_at", "download_id")
 
 
 def assess(downloads: DataFrame) -> DataFrame:
-    """Each download without its text, with its number of `copies` and its `problem`, if any.
+    """Each download once and without its text, with its `problem`, if any, and least `origin`.
 
     Texts are checked where they are read, so that all choosing is done on narrow rows.
     """
     checked = with_costly_column(downloads, "problem", download_problem())
     facts = checked.groupBy("download_id", "city", "fetched_at", "http_status", "problem")
-    return materialize(facts.agg(F.count("*").alias("copies")), "assessed")
+    origin = F.min("origin" if "origin" in downloads.columns else F.lit(0))
+    return materialize(facts.agg(origin.alias("origin")), "assessed")
 
 
 def readable(assessed: DataFrame) -> DataFrame:
@@ -32,13 +35,17 @@ def newest_per_city(assessed: DataFrame) -> DataFrame:
 
 
 def texts_of(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Fetch the texts of these assessed downloads, once each. Only repeated ones are shuffled."""
+    """Fetch the texts of these assessed downloads, once each, by a filter within one scan.
 
-    def fetched(copies: str) -> DataFrame:
-        texts = downloads.select("download_id", "city", "fetched_at", "csv_text")
-        return texts.join(chosen.where(copies), "download_id", "left_semi")
-
-    return fetched("copies = 1").union(fetched("copies > 1").distinct())
+    Downloads that were read `with_origin` need no shuffle at all, as the filter lets only one copy
+    through. Of other downloads, the chosen ones are shuffled to drop their copies.
+    """
+    columns = ["download_id", "city", "fetched_at"]
+    if "origin" not in downloads.columns:
+        texts = KeySet(chosen.select("download_id")).keep(downloads.select(*columns, "csv_text"))
+        return texts.dropDuplicates(columns)
+    texts = KeySet(chosen.select("download_id", "origin")).keep(downloads)
+    return spread(texts.select(*columns, "csv_text"), "download_id", scan=downloads)
 
 
 def city_status(assessed: DataFrame, sites: DataFrame, dates: DataFrame) -> DataFrame:

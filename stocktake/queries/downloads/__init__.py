@@ -12,12 +12,12 @@ from stocktake.queries.defaults import AS_OF, fresh_output
 from stocktake.sources import sheet_fetch
 from stocktake.sources.scratch import checkpoint
 from stocktake.sources.sheet_csv import split_cells
-from stocktake.sources.tables import read_table, spread, stream_table
+from stocktake.sources.tables import read_table, stream_table, with_origin
 from stocktake.streaming import download_health, tank_levels
 
 
 def _downloads(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "sheet_downloads"), "download_id")
+    return with_origin(read_table(spark, folder, "sheet_downloads"))
 
 
 def sheet_csv_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def tank_size_history(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_tank_levels(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The latest reading of every tank, once the stream of downloads has caught up."""
     output, stream = fresh_output(spark), stream_table(spark, folder, "sheet_downloads")
-    tank_levels.start(stream, output, as_of).awaitTermination()
+    tank_levels.start(with_origin(stream), output, as_of).awaitTermination()
     return tank_levels.table(output).read().drop("fetched_at")
 
 

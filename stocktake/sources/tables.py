@@ -1,6 +1,7 @@
 """The landed input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocktake.sources.paths import exists
 
@@ -68,11 +69,20 @@ def stream_table(
     )
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan whose rows are costly to parse.
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add the `origin` of each row of a Parquet scan: a number that tells equal rows apart.
+
+    It stands for the row's file and its place there, and so is the same in every reading.
+    """
+    return scan.withColumn("origin", F.expr("xxhash64(_metadata.file_path) ^ _metadata.row_index"))
+
+
+def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a scan, or of some rows of a `scan`, that are costly to parse.
 
     Compressed documents pack much work into few file splits. A scan that already has a split per
-    core is returned as it is, so large inputs pay for no shuffle.
+    core is left as it is, so large inputs pay for no shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, *keys) if splits < cores else rows

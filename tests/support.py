@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -36,6 +37,19 @@ def land(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB on the tables in the folder."""
     with duckdb.connect() as connection:

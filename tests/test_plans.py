@@ -1,7 +1,6 @@
 """Properties of the physical plans that matter on a cluster but not in small results."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from stocktake.operators.common import salted_join
 from stocktake.operators.estate import report_usage
 from stocktake.queries import migration, sheets, usage
 from stocktake.sources.tables import read_table
+from tests.support import settings
 
 
 def final_plan(result: DataFrame) -> str:
@@ -18,18 +18,6 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def test_a_hot_key_is_split_beyond_its_salts(spark):
     facts = spark.range(300_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id % 5000) AS key", "id"
