@@ -19,6 +19,7 @@ UNREADABLE = "unreadable_downloads"
 
 # Bucketing by site spreads a huge city, yet keeps a small download to a few buckets.
 SITE = ("city", "site")
+BUCKETS = 8
 
 
 def readable_downloads(downloads: DataFrame, output: OutputFolder) -> DataFrame:
@@ -32,23 +33,28 @@ def readable_downloads(downloads: DataFrame, output: OutputFolder) -> DataFrame:
     return texts_of(readable(assessed), downloads)
 
 
-def readings_table(output: OutputFolder) -> MergedTable:
+def readings_table(output: OutputFolder, buckets: int = BUCKETS) -> MergedTable:
     """The stored table with the last known reading of every tank and day."""
     keys, path = ["city", *history.TANK, "sheet_date"], output.path("readings")
-    layout = {"buckets": 8, "bucket_by": SITE, "month_of": "sheet_date"}
+    layout = {"buckets": buckets, "bucket_by": SITE, "month_of": "sheet_date"}
     return MergedTable(output.spark, path, OBSERVATION_SCHEMA, keys, AGE, **layout)
 
 
 def upsert_readings(
-    downloads: DataFrame, output: OutputFolder, period: Period, batches: int = 3
+    downloads: DataFrame,
+    output: OutputFolder,
+    period: Period,
+    batches: int = 3,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge downloads into the stored readings and return the table as it then stands.
 
     Corrections replace old values, while cleared cells and dropped columns keep theirs. The
     downloads go in as `batches` equal spans of time, oldest first, and each span is stored on its
-    own. Running the job again, also after a stop, adds only what is still missing.
+    own. Running the job again, also after a stop, doubles nothing. Each month is stored, and
+    compacted, in so many `buckets`.
     """
-    table, texts = readings_table(output), readable_downloads(downloads, output)
+    table, texts = readings_table(output, buckets), readable_downloads(downloads, output)
     observed = materialize(history.observations(texts, period), "observed")
     second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', fetched_at)")
     first, last = observed.agg(F.min(second), F.max(second)).first()

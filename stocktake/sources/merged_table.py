@@ -1,5 +1,7 @@
 """A partitioned Parquet table that takes upserts, for rows that carry their own version."""
 
+import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,20 +15,18 @@ from stocktake.sources.sinks import empty_table
 # A partition is rewritten without its superseded rows once so many writes have added to it.
 COMPACT_AFTER = 8
 
-_WRITE_ID = r"regexp_extract(_metadata.file_name, r'part-\d+-([-\p{XDigit}]{36})')"
-
 
 @dataclass(frozen=True)
 class MergedTable:
     """For each value of `keys`, the row with the greatest `version` columns ever merged.
 
-    A merge only appends the rows that are new or newer, and a read picks the newest per key.
+    A merge appends its batch without reading the table, and a read picks the newest row per key.
     Taking a maximum does not care about order or repetition. So batches may come late or twice,
     and a merge that stopped halfway is finished by running it again. One job may write at a time.
 
     Rows are partitioned by a hash of the keys `bucket_by` (by default all), and by the month of the
-    key `month_of` if there is one. A merge reads and compacts only the partitions of its batch.
-    These three settings must stay the same for the life of a table.
+    key `month_of` if there is one. Partitions are compacted one by one. If these three settings
+    change, reads stay right, but a key's last row in its former partition is never cleared away.
     """
 
     spark: SparkSession
@@ -52,19 +52,14 @@ class MergedTable:
         batch = batch.withColumn("part", self._part())
         # At most one value per bucket and month.
         touched = [row.part for row in batch.select("part").distinct().collect()]
-        stored = self._stored().where(F.col("part").isin(touched))
-        crowded = self._crowded(stored)
-
-        newest = greatest_per_key(batch.select(*stored.columns), self.keys, self.version)
-        # Narrowing the table to the batch's keys first spares a small batch from shuffling it.
-        affected = stored.join(batch, list(self.keys), "left_semi")
-        same_key = " AND ".join(f"stored.{key} = batch.{key}" for key in self.keys)
-        ours, theirs = (
-            ", ".join(f"{side}.{name}" for name in self.version) for side in ("stored", "batch")
-        )
-        superseded = F.expr(f"{same_key} AND struct({ours}) >= struct({theirs})")
-        changes = newest.alias("batch").join(affected.alias("stored"), superseded, "left_anti")
-        _by_partition(changes).mode("append").parquet(self.path)
+        columns = empty_table(self.spark, self.schema).columns
+        newest = greatest_per_key(batch.select(*columns, "part"), self.keys, self.version)
+        _by_partition(newest).mode("append").parquet(self.path)
+
+        writes = self._writes() + Counter(touched)
+        crowded = [part for part in touched if writes[part] >= COMPACT_AFTER]
+        tally = [f"{part} {1 if part in crowded else count}\n" for part, count in writes.items()]
+        write_note(self.spark, f"{self.path}_writes", "".join(tally))
         if crowded:
             self._compact(crowded)
 
@@ -79,12 +74,10 @@ class MergedTable:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(path)
 
-    def _crowded(self, stored: DataFrame) -> list[str]:
-        """The partitions that one more write brings to the limit."""
-        if not exists(self.spark, self.path):
-            return []
-        writes = stored.selectExpr("part", _WRITE_ID).distinct().groupBy("part").count()
-        return [row.part for row in writes.where(F.col("count") + 1 >= COMPACT_AFTER).collect()]
+    def _writes(self) -> Counter:
+        """The writes that each partition has had. Losing a count only delays a compaction."""
+        tally = re.findall(r"(\S+) (\d+)\n", read_note(self.spark, f"{self.path}_writes") or "")
+        return Counter({part: int(count) for part, count in tally})
 
     @property
     def _draft(self) -> str:

@@ -31,17 +31,18 @@ def crash_after_next_merge(monkeypatch):
     monkeypatch.setattr(MergedTable, "merge", merge_and_crash)
 
 
-def test_merges_take_only_what_is_new_or_newer(spark, output):
+def test_merges_take_only_what_is_new_or_newer(spark, output, monkeypatch):
+    monkeypatch.setattr(merged_table, "COMPACT_AFTER", 3)
     schema = "key string, version int, value string"
     stored = MergedTable(spark, output.path("table"), schema, ["key"], ["version"])
     batch = table(spark, schema, [("a", 1, "late"), ("b", 3, "new"), ("b", 2, "x"), ("c", 1, "c")])
 
     assert stored.read().isEmpty()
     stored.merge(table(spark, schema, [("a", 2, "kept"), ("b", 1, "old")]))
-    stored.merge(batch)
-    stored.merge(batch)
-
-    assert_rows(stored.read(), [("a", 2, "kept"), ("b", 3, "new"), ("c", 1, "c")])
+    for _ in range(2):
+        stored.merge(batch)
+        assert_rows(stored.read(), [("a", 2, "kept"), ("b", 3, "new"), ("c", 1, "c")])
+    # The partitions of a and b have had their third write, and that of c its second.
     assert spark.read.parquet(stored.path).count() == 4
 
 
@@ -53,7 +54,7 @@ def dated_table(spark, output) -> MergedTable:
     return MergedTable(spark, path, DATED, ["key", "day"], ["version"], buckets=4, month_of="day")
 
 
-def test_a_small_batch_reads_only_its_own_partition(spark, output):
+def test_a_merge_reads_no_rows_and_a_compaction_only_its_own(spark, output, monkeypatch):
     stored, own = dated_table(spark, output), (0, date(2025, 1, 1))
     stored.merge(table(spark, DATED, [(*own, 1)]))
     (own_folder,) = Path(stored.path).glob("part=*")
@@ -63,8 +64,10 @@ def test_a_small_batch_reads_only_its_own_partition(spark, output):
     for file in Path(stored.path).glob("part=*/*.parquet"):
         if file.parent != own_folder:
             file.write_text("corrupted on purpose, so that reading it fails")
+    stored.merge(table(spark, DATED, [(key, date(2025, key % 3 + 1, 2), 1) for key in range(90)]))
+    monkeypatch.setattr(merged_table, "COMPACT_AFTER", 4)
     stored.merge(table(spark, DATED, [(*own, 2)]))
-    assert_rows(spark.read.parquet(str(own_folder)).where("version = 2"), [(*own, 2)])
+    assert_rows(spark.read.parquet(str(own_folder)).where("day = '2025-01-01'"), [(*own, 2)])
 
 
 def test_superseded_rows_are_compacted_away_even_across_a_crash(spark, output, monkeypatch):
