@@ -44,13 +44,14 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder for the outputs"},
     "--database": {"help": "also register saved tables in this catalog database"},
     "--as-of": {"type": date.fromisoformat, "help": "last day to read (default: today)"},
+    "--buckets": {"type": int, "default": sheet_history.BUCKETS, "help": "partitions per month"},
     "--year": {"type": int, "required": True},
     "--month": {"type": int, "required": True},
     "--locations": {"required": True, "help": "CSV file with the header city,url"},
     "--interval": {"help": 'keep running, e.g. every "5 minutes" (default: catch up and stop)'},
     "--analysis": {"required": True, "help": "output folder of analyse-estate"},
     "--scripts": {"required": True, "help": "folder that holds sql_scripts"},
-    "--datasets": {"nargs": "+", "metavar": "ID", "help": "only these datasets"},
+    "--datasets": {"nargs": "+", "metavar": "ID", "help": "only these; @FILE lists them"},
     "--all": {"action": "store_true", "help": "all analysed datasets"},
     "--client": {"required": True, "help": "returns a client of the BI service", **_FUNCTION},
     "--model": {"help": "returns a client of a language model", **_FUNCTION},
@@ -145,11 +146,12 @@ def export_levels(spark: SparkSession, options: Options) -> DataFrame:
     return sheet_exports.export_desired_levels(_cells(spark, options), _output(spark, options))
 
 
-@_command("--data", "--csv", "--as-of")
+@_command("--data", "--csv", "--as-of", "--buckets")
 def upsert_readings(spark: SparkSession, options: Options) -> None:
     """Merge sheet downloads into the lasting table of readings."""
     period = Period.until(options.as_of or date.today())
-    sheet_history.upsert_readings(_downloads(spark, options), _output(spark, options), period)
+    downloads, output = _downloads(spark, options), _output(spark, options)
+    sheet_history.upsert_readings(downloads, output, period, buckets=options.buckets)
 
 
 @_command("--data", "--csv")
@@ -248,10 +250,18 @@ def run_scripts(spark: SparkSession, options: Options) -> DataFrame:
     execute = scripts.plan_deployment if options.together else scripts.check_statements
     if options.connect and not options.together:
         execute = partial(warehouse.deploy, connect=options.connect, halt=not options.keep_going)
-    files = script_run.discover_scripts(spark, options.scripts)
+    files = script_run.discover_scripts(spark, options.scripts, options.datasets)
     return script_run.run_scripts(files, _output(spark, options), options.datasets, execute)
 
 
+@_command("--scripts", "--data")
+def audit_scripts(spark: SparkSession, options: Options) -> DataFrame:
+    """Find the datasets without a table script, and leftover folders and files."""
+    datasets = read_table(spark, options.data, "datasets")
+    audit = script_run.audit_scripts(options.scripts, datasets, _output(spark, options))
+    return audit.groupBy("is_listed", "table_script").count()
+
+
 @_command("--data")
 def load_mobility(spark: SparkSession, options: Options) -> DataFrame:
     """Save the typed mobility table of countries and metro areas."""
@@ -274,7 +284,7 @@ def query(spark: SparkSession, options: Options) -> DataFrame:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name, and show the start of its result."""
-    parser = argparse.ArgumentParser(prog="stocktake", description=__doc__)
+    parser = argparse.ArgumentParser("stocktake", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, names in _COMMANDS.items():
         name, purpose = command.__name__.replace("_", "-"), command.__doc__

@@ -32,11 +32,6 @@ def one_line(text: Column | str) -> Column:
     return F.regexp_replace(text, r"\v+", " ")
 
 
-def unescape_uri(path: Column | str) -> Column:
-    """Decode the percent escapes of a path, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
 def snippet(text: Column | str) -> Column:
     """Shorten a text for a log, marking the cut with three dots."""
     dots = F.when(F.length(text) > SNIPPET_LENGTH, "...").otherwise("")

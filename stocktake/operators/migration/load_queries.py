@@ -11,7 +11,7 @@ from stocktake.functions.names import safe_file_part
 from stocktake.functions.text import non_empty, one_line, snippet, strip
 from stocktake.operators.common import numbered_copies, salted_join, with_costly_column
 from stocktake.operators.estate.features import TABLE
-from stocktake.operators.migration.scripts import SCRIPT_FOLDER
+from stocktake.operators.migration.scripts import LOAD_FOLDER, SCRIPT_FOLDER
 from stocktake.sources.remote import Client, call_each
 from stocktake.sources.text_files import path_part
 
@@ -188,7 +188,7 @@ def with_file_paths(translations: DataFrame) -> DataFrame:
     ending = "concat('.', left(digest, 16), '.', copy, '.sql')"
     name = F.expr(f"if(claims IS NULL, file_name, replace(file_name, '.sql', {ending}))")
     path = F.format_string(
-        f"{SCRIPT_FOLDER}/%s/m_to_sql/%s", path_part("dataset_id"), path_part(name)
+        f"{SCRIPT_FOLDER}/%s/{LOAD_FOLDER}/%s", path_part("dataset_id"), path_part(name)
     )
     return numbered_copies(contested, "count", "copy").select(
         *translations.columns, F.when(F.col("generated_sql") != "", path).alias("file_path")

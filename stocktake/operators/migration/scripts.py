@@ -14,6 +14,7 @@ from stocktake.sources.scratch import checkpoint
 
 SCRIPT_FOLDER = "sql_scripts"
 SCRIPT_SUFFIX = "_create_tables.sql"
+LOAD_FOLDER = "m_to_sql"
 
 # A statement takes the lines after its opening line, through the first that ends with a semicolon.
 _OPENING = r"[^\S\n]*+CREATE[^\S\n]++TABLE"
@@ -26,6 +27,45 @@ _TABLE_NAME = r"(?iU)\ACREATE\s+TABLE\s*\[([^\]]+)\]"
 _COLUMN = r"\[((?:[^\]\n]++|\]\])++)\] +([A-Za-z0-9]+(?:\([^)\n]*\))?)"
 
 
+def table_script_path(folder: Column | str) -> Column:
+    """Where the table script in a dataset's folder lies."""
+    return F.format_string(f"{SCRIPT_FOLDER}/%1$s/%1$s{SCRIPT_SUFFIX}", folder)
+
+
+def folder_audit(files: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Hold a listing of `file_path` and `size` against the datasets; one row per folder or dataset.
+
+    Its `table_script` is "present", "empty" or "missing". `other_files` are neither that nor load
+    scripts, and so are never run. A folder that `is_listed` by no dataset is a leftover.
+    """
+    in_folder = rf"\A{SCRIPT_FOLDER}/([^/]+)/"
+    is_table = F.col("file_path") == table_script_path("dataset_id")
+    is_load = F.col("file_path").rlike(rf"{in_folder}{LOAD_FOLDER}/[^/]+\.sql\z")
+    folders = (
+        files.withColumn("dataset_id", first_match("file_path", in_folder))
+        .where("dataset_id IS NOT NULL")
+        .groupBy("dataset_id")
+        .agg(
+            F.max(F.when(is_table, F.col("size"))).alias("script_size"),
+            F.count_if(is_load).alias("load_scripts"),
+            F.count_if(~is_table & ~is_load).alias("other_files"),
+            F.sum("size").alias("total_bytes"),
+        )
+    )
+    return (
+        folders.join(datasets.selectExpr("dataset_id", "true AS is_listed"), "dataset_id", "full")
+        .selectExpr(
+            "dataset_id",
+            "is_listed IS TRUE AS is_listed",
+            """CASE WHEN script_size > 0 THEN 'present'
+                    WHEN script_size = 0 THEN 'empty'
+                    ELSE 'missing' END AS table_script""",
+            *folders.columns[2:],
+        )
+        .fillna(0)
+    )
+
+
 def table_scripts(files: DataFrame) -> DataFrame:
     """Pick each dataset's script from (`file_path`, `file_text`) and strip its Markdown fences."""
     text = F.regexp_replace("file_text", r"\r\n?", "\n")

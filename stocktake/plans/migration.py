@@ -1,7 +1,7 @@
 """From the saved analysis tables, write migration specs, table scripts and load scripts."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from stocktake.operators.estate.catalog import within
 from stocktake.operators.migration import ddl, load_queries, selection, specs
 from stocktake.operators.migration.scripts import SCRIPT_FOLDER, SCRIPT_SUFFIX
+from stocktake.plans.dataset_selection import DatasetIds, Selection
 from stocktake.plans.estate_analysis import RESULT_TABLES, is_saved
-from stocktake.plans.running import DatasetIds, id_table, log_totals, run_time, side_by_side
+from stocktake.plans.running import log_totals, run_time, side_by_side
 from stocktake.sources.scratch import checkpoint
 from stocktake.sources.sinks import OutputFolder
 from stocktake.sources.tables import SCHEMAS, spread
@@ -32,14 +33,10 @@ _SAVED = {
 }
 
 
-def _saved(analysis: OutputFolder, result: str, only: DatasetIds = None) -> DataFrame:
-    """Read a saved table. A list of ids narrows the scan; a table of ids is joined on later."""
+def _saved(analysis: OutputFolder, result: str) -> DataFrame:
     if not is_saved(analysis):
         raise FileNotFoundError(f"There is no finished estate analysis in {analysis.root}")
-    rows = analysis.read(RESULT_TABLES[result], _SAVED[result])
-    if isinstance(only, Sequence) and only:
-        return rows.where(F.col("dataset_id").isin(*only))
-    return rows
+    return analysis.read(RESULT_TABLES[result], _SAVED[result])
 
 
 def write_specs(dataset_specs: DataFrame, output: OutputFolder, complete: bool = True) -> int:
@@ -76,20 +73,18 @@ def run_migration(
     An id that the analysis does not know is logged as failed, and its earlier files are withdrawn;
     it affects no other. With `describe`, the scripts carry a comment on every table and column.
     """
-    ids = None if all_datasets else id_table(output.spark, dataset_ids)
-    if ids is None and not all_datasets:
-        raise ValueError("Name the datasets to migrate, or ask for all of them")
+    if all_datasets != (dataset_ids is None):
+        raise ValueError("Either name the datasets to migrate, or ask for all of them")
+    chosen = Selection.of(output.spark, dataset_ids)
 
-    features = _saved(analysis, "features", only=None if all_datasets else dataset_ids)
-    datasets = _saved(analysis, "context")
-    datasets = datasets if all_datasets else within(datasets, ids)
+    features, datasets = (chosen.narrow(_saved(analysis, one)) for one in ("features", "context"))
     # Keys are looked up across all datasets, so the relationships are never narrowed down.
     relationships = _saved(analysis, "relationships")
     tables = checkpoint(within(selection.tables_with_columns(features, relationships), datasets))
     statements = ddl.documented_statements(tables, describe) if describe else ddl.statements(tables)
     documents = specs.dataset_specs(datasets, tables, relationships)
-    documents = documents if all_datasets else ids.join(documents, "dataset_id", "left")
-    texts = (datasets if all_datasets else ids).select("dataset_id")
+    documents = documents if all_datasets else chosen.ids.join(documents, "dataset_id", "left")
+    texts = chosen.covered(datasets)
     texts = texts.join(ddl.scripts(statements), "dataset_id", "left").fillna({"script_text": ""})
 
     def written(write: Callable[..., int], rows: DataFrame) -> DataFrame:
@@ -142,10 +137,13 @@ def export_load_scripts(
     """Write a SQL file per translated load query; save and return the log of outcomes.
 
     The log has the `file_path` of each success, and the translator's `verdict` on every query.
+    Earlier scripts of these datasets that the run no longer produces are withdrawn, also where a
+    dataset has vanished. The scripts of other datasets stay as they are.
     """
-    ids, now = id_table(output.spark, dataset_ids), run_time()
-    expressions = spread(_saved(analysis, "expressions", only=dataset_ids))
-    expressions = expressions if ids is None else within(expressions, ids)
+    chosen, now = Selection.of(output.spark, dataset_ids), run_time()
+    saved, staging_columns = _saved(analysis, "expressions"), chosen.narrow(staging_columns)
+    expressions = spread(chosen.narrow(saved), scan=saved)
+    chosen.warn_of_absent(expressions, "load query")
     translations = load_queries.translate(expressions, staging_columns, translator, prefix)
     outcomes = checkpoint(
         load_queries.with_file_paths(checkpoint(translations))
@@ -156,6 +154,7 @@ def export_load_scripts(
         F.substr("file_path", F.lit(len(SCRIPT_FOLDER) + 2)).alias("file_path"),
         load_queries.script_text(now).alias("file_text"),
     )
-    written = write_text_files(files, output.path(SCRIPT_FOLDER), "loads", complete=ids is None)
+    complete = True if chosen.is_all else chosen.ids
+    written = write_text_files(files, output.path(SCRIPT_FOLDER), "loads", complete)
     log.info("Load scripts: %d files", written)
     return output.save(TRANSLATION_LOG, outcomes.withColumn("timestamp", now))

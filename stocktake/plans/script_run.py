@@ -3,21 +3,43 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stocktake.operators.estate.catalog import within
 from stocktake.operators.migration import scripts
-from stocktake.plans.running import DatasetIds, id_table, log_totals, side_by_side
+from stocktake.plans.dataset_selection import DatasetIds, Selection
+from stocktake.plans.running import log_totals, side_by_side, warn_of
+from stocktake.sources.file_tree import FileTree
 from stocktake.sources.scratch import checkpoint
 from stocktake.sources.sinks import OutputFolder
-from stocktake.sources.text_files import read_text_files
+from stocktake.sources.text_files import list_in_force, path_part, read_in_force
 
 # Adds `outcome` and `error_message` to statements: a dry run, or `sources.warehouse.deploy`.
 Executor = Callable[[DataFrame], DataFrame]
 
 
-def discover_scripts(spark: SparkSession, root: str) -> DataFrame:
-    """Read the files that could be table scripts from the folder `sql_scripts` below `root`."""
-    return read_text_files(spark, root, scripts.SCRIPT_FOLDER, f"*{scripts.SCRIPT_SUFFIX}")
+def discover_scripts(spark: SparkSession, root: str, dataset_ids: DatasetIds = None) -> DataFrame:
+    """Read the table scripts in `sql_scripts` below `root`, as `file_path` and `file_text`.
+
+    The executors look into each dataset's folder for the one name that its script must have. If
+    the datasets are given, nothing is listed at all.
+    """
+    tree, selection = FileTree(spark, root), Selection.of(spark, dataset_ids)
+    if selection.is_all:
+        folders = tree.entries(scripts.SCRIPT_FOLDER).where("is_folder")
+        paths = folders.select(scripts.table_script_path(F.substring_index("file_path", "/", -1)))
+    else:
+        paths = selection.ids.select(scripts.table_script_path(path_part("dataset_id")))
+    return read_in_force(tree, paths.toDF("file_path"))
+
+
+def audit_scripts(root: str, datasets: DataFrame, output: OutputFolder) -> DataFrame:
+    """Save and return `script_folders`: what the tree below `root` holds for each dataset."""
+    files = list_in_force(FileTree(output.spark, root), scripts.SCRIPT_FOLDER)
+    audit = output.save("script_folders", scripts.folder_audit(files, datasets))
+    lacking = audit.where("is_listed AND table_script <> 'present'")
+    warn_of(lacking.select("dataset_id", "table_script"), "datasets have no table script to run")
+    warn_of(audit.where("NOT is_listed").select("dataset_id"), "folders belong to no dataset")
+    return audit
 
 
 def run_scripts(
@@ -31,14 +53,14 @@ def run_scripts(
     The table `statement_plan` lists every statement in order with its outcome. A dataset without a
     script counts as a failure, and the run goes on.
     """
-    found, ids = scripts.table_scripts(files), id_table(output.spark, dataset_ids)
-    found = checkpoint(found if ids is None else within(found, ids))
-    ids = found.select("dataset_id") if ids is None else ids
+    selection = Selection.of(output.spark, dataset_ids)
+    found = checkpoint(selection.narrow(scripts.table_scripts(files)))
+    ids = selection.covered(found)
     outcomes = checkpoint(execute(scripts.split_statements(found)))
     results, _ = side_by_side(
         output.spark,
         lambda: output.save("script_results", scripts.script_outcomes(ids, found, outcomes)),
-        lambda: output.save("statement_plan", outcomes.orderBy("dataset_id", "statement_no")),
+        lambda: output.save("statement_plan", outcomes, ["dataset_id"], ["statement_no"]),
     )
     log_totals(
         results,

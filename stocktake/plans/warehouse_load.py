@@ -1,24 +1,26 @@
 """Move the staged rows through their load queries and into the migrated tables.
 
-Each output holds the rows of all datasets, sorted by dataset and table, so that a filter on these
-reads only a few row groups. A rerun replaces the outputs.
+Each output holds the rows of all datasets, grouped by dataset and table, so that a filter on these
+skips most row groups. A rerun replaces the outputs.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.operators.estate.catalog import within
 from stocktake.operators.estate.features import TABLE
 from stocktake.operators.migration import selection, staged_loads
 from stocktake.operators.migration.staged_loads import ROW
+from stocktake.plans.dataset_selection import DatasetIds, Selection
 from stocktake.plans.estate_analysis import Estate
-from stocktake.plans.running import DatasetIds, id_table, log_totals, side_by_side
+from stocktake.plans.running import log_totals, side_by_side
 from stocktake.sources.scratch import checkpoint, materialize
 from stocktake.sources.sinks import OutputFolder
 
 QUERY_LOG, QUERY_ROWS = "load_query_log", "load_query_rows"
 LOADED, QUARANTINED, LOAD_REPORT = "loaded_rows", "quarantined_rows", "table_load_report"
 
+_LAYOUT = {"found_by": TABLE, "order": ["query_no", "row_id"]}
+
 
 def run_load_queries(
     estate: Estate, output: OutputFolder, dataset_ids: DatasetIds = None
@@ -27,12 +29,17 @@ def run_load_queries(
 
     The log has every distinct query, with its column names or with the reason why it was not run.
     """
-    expressions, ids = estate.listing("model_expressions"), id_table(output.spark, dataset_ids)
-    expressions = expressions if ids is None else within(expressions, ids)
-    plans = staged_loads.plan_queries(expressions, estate.listing("staging_columns"))
-    plans = materialize(plans, "load-plans")
-    rows = staged_loads.run_queries(plans, estate.listing("staging_rows"))
-    rows = output.save(QUERY_ROWS, rows.orderBy(*ROW))
+    return _run(estate, output, Selection.of(output.spark, dataset_ids))
+
+
+def _run(estate: Estate, output: OutputFolder, chosen: Selection) -> tuple[DataFrame, DataFrame]:
+    expressions, columns, staged_rows = (
+        chosen.narrow(estate.listing(name))
+        for name in ("model_expressions", "staging_columns", "staging_rows")
+    )
+    plans = materialize(staged_loads.plan_queries(expressions, columns), "load-plans")
+    chosen.warn_of_absent(plans, "load query")
+    rows = output.save(QUERY_ROWS, staged_loads.run_queries(plans, staged_rows), **_LAYOUT)
     queries = output.save(QUERY_LOG, plans.drop("column_nos", "actions"))
     log_totals(
         queries, "Load queries", run="count_if(status = 'run')", not_run="count_if(status <> 'run')"
@@ -44,10 +51,11 @@ def load_warehouse(
     estate: Estate, output: OutputFolder, dataset_ids: DatasetIds = None
 ) -> DataFrame:
     """Fill the migrated tables, quarantining rows that do not fit; return each row's outcome."""
+    chosen = Selection.of(output.spark, dataset_ids)
     features, results = side_by_side(
         output.spark,
-        lambda: checkpoint(estate.flagged_profiles.select(*selection.FEATURES)),
-        lambda: run_load_queries(estate, output, dataset_ids),
+        lambda: checkpoint(chosen.narrow(estate.flagged_profiles).select(*selection.FEATURES)),
+        lambda: _run(estate, output, chosen),
     )
     columns = selection.migrated_columns(features, estate.scanned_listing("model_relationships"))
     rows = materialize(staged_loads.fit_to_tables(*results, columns), "fitted-rows")
@@ -60,8 +68,8 @@ def load_warehouse(
     )
     side_by_side(
         output.spark,
-        lambda: output.save(LOADED, loaded.orderBy(*ROW)),
-        lambda: output.save(QUARANTINED, quarantined.orderBy(*ROW)),
+        lambda: output.save(LOADED, loaded, **_LAYOUT),
+        lambda: output.save(QUARANTINED, quarantined, **_LAYOUT),
     )
     totals = {"tables": "count(*)", "loaded": "sum(loaded)", "quarantined": "sum(quarantined)"}
     log_totals(output.save(LOAD_REPORT, per_table), "Warehouse", **totals)

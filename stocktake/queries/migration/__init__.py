@@ -137,6 +137,13 @@ def script_file_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scripts.table_scripts(read_table(spark, folder, "script_files"))
 
 
+def script_folder_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What the script folder of each dataset holds, and which folders belong to no dataset."""
+    files, datasets = read_tables(spark, folder, "script_files", "datasets")
+    listing = files.selectExpr("file_path", "octet_length(file_text) AS size")
+    return scripts.folder_audit(listing, datasets)
+
+
 def script_statements(spark: SparkSession, folder: str) -> DataFrame:
     """The single CREATE TABLE statements of the scripts, with their table names."""
     return scripts.split_statements(script_file_scan(spark, folder))

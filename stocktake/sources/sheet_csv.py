@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.functions.nested import bind
-from stocktake.functions.text import unescape_uri
-from stocktake.sources.text_files import read_whole_files
+from stocktake.sources.file_tree import FileTree
+from stocktake.sources.paths import exists
 
 # Texts that spreadsheets and data-frame tools write for a missing value.
 MISSING_MARKS = (
@@ -27,15 +27,18 @@ _OPENING_QUOTE = r'"(?<![^,\r\n]")'
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files `<city>.csv` below a folder as downloads made at their modification time.
 
-    A file of zero bytes is an unreadable download, dated 1970.
+    A file of zero bytes is an unreadable download.
     """
-    since_1970 = "coalesce(unix_micros(modified_at), 0) * INTERVAL 1 MICROSECOND"
-    return read_whole_files(spark, folder, "*.csv").select(
-        F.xxhash64("uri", "modified_at").alias("download_id"),
-        unescape_uri(F.regexp_extract("uri", r"([^/]*)\.csv\z", 1)).alias("city"),
-        F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_1970} AS fetched_at"),
+    if not exists(spark, folder):
+        raise FileNotFoundError(folder)
+    tree = FileTree(spark, folder)
+    return tree.read(tree.files().where("endswith(file_path, '.csv')")).select(
+        F.xxhash64("file_path", "modified_micros").alias("download_id"),
+        F.regexp_extract("file_path", r"([^/]*)\.csv\z", 1).alias("city"),
+        F.expr("timestampadd(MICROSECOND, modified_micros, TIMESTAMP_NTZ '1970') AS fetched_at"),
         F.lit(200).alias("http_status"),
-        F.regexp_replace("text", r"\A\x{FEFF}", "").alias("csv_text"),
+        F.regexp_replace("file_text", r"\A\x{FEFF}", "").alias("csv_text"),
+        F.xxhash64("file_path").alias("origin"),
     )
 
 

@@ -38,8 +38,17 @@ class OutputFolder:
             log.warning("%s is empty and was not written", name)
         return skipped
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a Parquet table and return a reader of what was written."""
+    def save(
+        self, name: str, rows: DataFrame, found_by: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace a Parquet table and return a reader of what was written.
+
+        Rows that agree in `found_by` are stored together, in their `order`, so that a filter on
+        these columns skips most row groups. Unlike a global sort this samples nothing, and a group
+        that is too large for one task is split.
+        """
+        if found_by:
+            rows = rows.hint("rebalance", *found_by).sortWithinPartitions(*found_by, *order)
         writer = rows.write.mode("overwrite").format("parquet").option("path", self._target(name))
         if self.database:
             writer.saveAsTable(f"{self.database}.{name}")

@@ -5,6 +5,7 @@ here the executors write the files themselves. Each file appears through a renam
 whole or absent, and a task that runs twice just writes the same files again.
 """
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -12,11 +13,14 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.functions.text import unescape_uri
-from stocktake.sources.paths import exists, qualified
+from stocktake.operators.key_filters import KeySet
+from stocktake.sources.file_tree import FileTree
+from stocktake.sources.paths import exists, open_storage, qualified
+
+log = logging.getLogger(__name__)
 
 # What an outdated file is overwritten with. Each is valid in its format, and says nothing else.
 WITHDRAWN_SQL = "-- Withdrawn: the latest run no longer produces this file.\n"
@@ -25,37 +29,17 @@ WITHDRAWN_JSON = '{"withdrawn": true}\n'
 _MAX_NAME_BYTES = 200
 
 
-def read_whole_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """Read matching UTF-8 files whole, as `uri`, `modified_at` and `text`.
-
-    Spark's scans pass over files of zero bytes, so these are added from its listing of the folder.
-    They have an empty text and no time.
-    """
-    files = spark.read.load(
-        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern
-    )
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-
-    def uri(spelling: str) -> Column:
-        return F.regexp_replace(spelling, r"\A([^/]+:)///", "$1/").alias("uri")
-
-    read = files.select(
-        uri("_metadata.file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
-    )
-    empty = listed.select(uri("uri"), F.lit("").alias("text")).join(read, "uri", "left_anti")
-    return read.unionByName(empty, allowMissingColumns=True)
+def read_in_force(tree: FileTree, files: DataFrame) -> DataFrame:
+    """`FileTree.read`, but for the files that are withdrawn."""
+    return tree.read(files).where(~F.col("file_text").isin(WITHDRAWN_SQL, WITHDRAWN_JSON))
 
 
-def read_text_files(spark: SparkSession, root: str, subfolder: str, name_pattern: str) -> DataFrame:
-    """The matching files, but for withdrawn ones, as `file_path` below `root` and `file_text`."""
-    files = read_whole_files(spark, f"{root}/{subfolder}", name_pattern)
-    depth = len([part for part in qualified(spark, root).split("/") if part])
-    relative = F.regexp_replace("uri", rf"\A(?:[^/]+/+){{{depth}}}", "")
-    return files.where(~F.col("text").isin(WITHDRAWN_SQL, WITHDRAWN_JSON)).select(
-        unescape_uri(relative).alias("file_path"), F.col("text").alias("file_text")
-    )
+def list_in_force(tree: FileTree, folder: str) -> DataFrame:
+    """`FileTree.files`, but for the withdrawn ones. Only files as long as a notice are opened."""
+    files = tree.files(folder)
+    is_suspect = F.col("size").isin(len(WITHDRAWN_SQL), len(WITHDRAWN_JSON))
+    cleared = read_in_force(tree, files.where(is_suspect)).drop("file_text")
+    return files.where(~is_suspect).union(cleared)
 
 
 def path_part(name: Column | str) -> Column:
@@ -70,32 +54,62 @@ def path_part(name: Column | str) -> Column:
     return F.coalesce(F.when(unusable | (F.octet_length(name) > _MAX_NAME_BYTES), substitute), name)
 
 
+def _replace(storage: fs.FileSystem, path: str, text: str) -> None:
+    folder = posixpath.dirname(path)
+    draft = posixpath.join(folder, f".{uuid.uuid4().hex}.tmp")
+    storage.create_dir(folder)
+    with storage.open_output_stream(draft, compression=None) as stream:
+        stream.write(text.encode())
+    storage.move(draft, path)
+
+
+def _withdraw(storage: fs.FileSystem, path: str) -> bool:
+    """Overwrite a file with the notice, and tell whether it was still in force."""
+    if not storage.get_file_info(path).size:
+        return False
+    notice = WITHDRAWN_JSON if path.endswith(".json") else WITHDRAWN_SQL
+    with storage.open_input_stream(path, compression=None) as stream:
+        is_in_force = stream.read(len(notice) + 1) != notice.encode()
+    if is_in_force:
+        _replace(storage, path, notice)
+    return is_in_force
+
+
 def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    storage, root = open_storage(uri)
     for batch in batches:
-        written = 0
+        written = withdrawn = 0
         for file in batch.to_pylist():
             path = posixpath.join(root, file["file_path"])
-            if not file["file_text"] and not storage.get_file_info(path).size:
-                continue
-            notice = WITHDRAWN_JSON if path.endswith(".json") else WITHDRAWN_SQL
-            folder = posixpath.dirname(path)
-            draft = posixpath.join(folder, f".{uuid.uuid4().hex}.tmp")
-            storage.create_dir(folder)
-            with storage.open_output_stream(draft, compression=None) as stream:
-                stream.write((file["file_text"] or notice).encode())
-            storage.move(draft, path)
-            written += bool(file["file_text"])
-        yield pa.record_batch({"written": pa.array([written], pa.int64())})
-
-
-def write_text_files(files: DataFrame, folder: str, kind: str, complete: bool = True) -> int:
+            if file["file_text"]:
+                _replace(storage, path, file["file_text"])
+                written += 1
+            else:
+                withdrawn += _withdraw(storage, path)
+        yield pa.record_batch({"written": [written], "withdrawn": [withdrawn]})
+
+
+def _outdated(listed: DataFrame, files: DataFrame, complete: bool | DataFrame) -> DataFrame:
+    """The listed files that this run answers for, but does not produce."""
+    if isinstance(complete, DataFrame):
+        subfolders = complete.select(path_part(complete.columns[0]).alias("subfolder"))
+        listed = listed.withColumn("subfolder", F.substring_index("file_path", "/", 1))
+        listed = KeySet(subfolders).keep(listed).drop("subfolder")
+    elif not complete:
+        return listed.limit(0)
+    return listed.join(files, "file_path", "left_anti").distinct()
+
+
+def write_text_files(
+    files: DataFrame, folder: str, kind: str, complete: bool | DataFrame = True
+) -> int:
     """Write each `file_text` to its `file_path` below the folder; return the number of files.
 
     An empty text creates no file, but withdraws one that exists, by overwriting it with a notice.
     A manifest lists all files of this `kind` that any run set out to write. If the files are
-    `complete`, the others in it are withdrawn too, so no outdated text stays in force. Nothing is
-    deleted, and other files are left alone.
+    `complete`, the others in it are withdrawn too, so no outdated text stays in force. `complete`
+    may also be a table of names, such as dataset ids: the files are then complete only within the
+    subfolders of these names. Nothing is deleted, and other files are left alone.
     """
     spark, manifest = files.sparkSession, f"{folder}/_written_{kind}"
     files = files.select("file_path", "file_text")
@@ -103,9 +117,11 @@ def write_text_files(files: DataFrame, folder: str, kind: str, complete: bool =
     if exists(spark, manifest):
         listed = spark.read.schema("file_path string").parquet(manifest)
         unlisted = unlisted.join(listed, "file_path", "left_anti")
-        if complete:
-            outdated = listed.join(files, "file_path", "left_anti").distinct()
-            files = files.unionByName(outdated.withColumn("file_text", F.lit("")))
+        files = files.union(_outdated(listed, files, complete).withColumn("file_text", F.lit("")))
     unlisted.write.mode("append").parquet(manifest)
-    counts = files.mapInArrow(partial(_write_batches, qualified(spark, folder)), "written bigint")
-    return counts.agg(F.sum("written")).first()[0] or 0
+    write = partial(_write_batches, qualified(spark, folder))
+    counts = files.mapInArrow(write, "written bigint, withdrawn bigint")
+    written, withdrawn = counts.groupBy().sum().first()
+    if withdrawn:
+        log.warning("%d outdated files in %s were withdrawn", withdrawn, folder)
+    return written or 0

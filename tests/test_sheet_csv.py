@@ -67,6 +67,6 @@ def test_files_are_read_as_downloads(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("ignored")
 
     assert_rows(
-        read_sheet_files(spark, str(tmp_path)).drop("download_id"),
+        read_sheet_files(spark, str(tmp_path)).drop("download_id", "origin"),
         [("São Tomé + 5%", datetime(1970, 1, 2), 200, 'a,"b\r\nc"\r\n')],
     )

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from stocktake.sources import scratch
+from stocktake.sources.file_tree import FileTree
 from stocktake.sources.paths import exists
 from stocktake.sources.sinks import OutputFolder
-from stocktake.sources.text_files import path_part, read_text_files, write_text_files
+from stocktake.sources.text_files import path_part, read_in_force, write_text_files
 from tests.support import assert_rows, table
 
 
@@ -19,7 +20,8 @@ def test_text_files_round_trip_and_outdated_ones_are_withdrawn(spark, output):
         )
 
     def assert_stored(files):
-        found = read_text_files(spark, output.root, "tree", "*.sql")
+        tree = FileTree(spark, output.root)
+        found = read_in_force(tree, tree.files("tree").select("file_path"))
         assert_rows(found, [(f"tree/{path}", text) for path, text in files.items()])
 
     first = {"a b/ü+%20.sql": "é\r\n😀", "c/old.sql": "old"}
