@@ -27,6 +27,11 @@ MAX_TRIE_BYTES = 128 * 2**20
 # What a phrase usually takes in a trie besides its text.
 _BYTES_PER_PHRASE = 64
 
+# A task sends its counts in strips of so many phrases, rather than in a row per phrase.
+_STRIP = 4096
+
+Batches = Iterator[pa.RecordBatch]
+
 
 class _Counter(NamedTuple):
     """A trie whose paths are a language and words, the `alphabet` of these, and each path's id."""
@@ -59,21 +64,38 @@ def _bounded_counters(phrases: pa.Table) -> Iterator[_Counter]:
         yield from _bounded_counters(phrases[len(phrases) // 2 :])
 
 
-def _count(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(shared: Broadcast, batches: Batches) -> Batches:
     *arrays, alphabet, ids = shared.value
     trie, counts = DoubleArray(*arrays), np.zeros(len(ids), np.int64)
     for block in unpacked(batches):
         symbols = renumbered(block.numbers, block.words, alphabet)
         trie.count_into(counts, alphabet.index(block.lang).as_py(), symbols)
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch({"phrase_id": ids[seen], "count": counts[seen]})
+    for first in range(0, len(counts), _STRIP):
+        strip = counts[first : first + _STRIP]
+        if strip.any():
+            packed = strip.astype(np.min_scalar_type(strip.max()))
+            yield pa.record_batch({"first": [first], "counts": [packed.tobytes()]})
+
+
+def _sum_strip(shared: Broadcast, first: int, batches: Batches) -> pa.RecordBatch:
+    ids = shared.value[-1][first : first + _STRIP]
+    counts = np.zeros(len(ids), np.int64)
+    for batch in batches:
+        for packed in batch["counts"].to_pylist():
+            counts += np.frombuffer(packed, f"u{len(packed) // len(ids)}").astype(np.int64)
+    return pa.record_batch({"phrase_id": ids[counts > 0], "count": counts[counts > 0]})
 
 
 def _one_pass(blocks: DataFrame, counter: _Counter) -> DataFrame:
     # Plain arrays, so that the executors can unpickle them without this package.
     shared = blocks.sparkSession.sparkContext.broadcast((*counter.trie, *counter[1:]))
-    per_task = blocks.mapInArrow(partial(_count, shared), "phrase_id long, count long")
-    summed = stored_narrow(per_task.groupBy("phrase_id").agg(F.sum("count").alias("count")), "sums")
+
+    def sum_strip(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        yield _sum_strip(shared, key[0].as_py(), batches)
+
+    strips = blocks.mapInArrow(partial(_count, shared), "first long, counts binary")
+    summed = strips.groupBy("first").applyInArrow(sum_strip, "phrase_id long, count long")
+    summed = stored_narrow(summed, "sums")
     shared.destroy()
     return summed
 

@@ -60,6 +60,7 @@ def test_small_tries_and_a_crowded_sieve_lose_nothing(spark, monkeypatch):
     monkeypatch.setattr(candidates, "MAX_SIEVE_BITS", 64)
     monkeypatch.setattr(counting, "MAX_TRIE_BYTES", 3000)
     monkeypatch.setattr(counting, "_BYTES_PER_PHRASE", 16)
+    monkeypatch.setattr(counting, "_STRIP", 16)
     passes, one_pass = [], counting._one_pass
     monkeypatch.setattr(counting, "_one_pass", lambda *a: passes.append(a[1]) or one_pass(*a))
 
