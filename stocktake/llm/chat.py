@@ -6,13 +6,14 @@ that turn's span; within it, the content lies where two renderings with other co
 template whose output for a prefix does not begin with its output for the one before rewrites
 history, so that no span can be trusted. That is reported instead.
 
-A long conversation is cut into segments, which different tasks format and which, joined in order,
-are its whole text. Each is rendered after the `context` turns before it, so the template must not
-look back further. The work is thus linear, and no task holds more than a segment.
+A template sees every true prefix, so one task renders a whole conversation, at a cost that grows
+with the square of its turns. A template may declare how far it `looks_back`. A long conversation
+is then cut into segments, which different tasks render after just so many earlier turns, and which,
+joined in order, are its whole text.
 
 A null role or text is empty. Rows are ordered by `turn`, null last, then by role and text; a
 repeated row is a further turn. Rows with a null `conv_id` are one conversation. No other column
-is read.
+is read. A very long text must fit in a task's memory, and an empty table gives no rows.
 """
 
 import re
@@ -62,6 +63,20 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
+def looks_back(turns: int) -> Callable[[Template], Template]:
+    """Declare that what a template adds for a turn depends on at most so many turns before it.
+
+    A template that tells the first turn from the others looks back one turn at least.
+    """
+
+    def declared(template: Template) -> Template:
+        template.look_back = turns
+        return template
+
+    return declared
+
+
+@looks_back(0)
 def marked_turns(messages: list[Message]) -> str:
     """The default template. No role or content can forge one of its marks."""
     return "".join(
@@ -108,38 +123,36 @@ def _format_batches(template: Template, result: pa.DataType, batches: Iterator)
             yield segments.select(["conv_id", "segment"]).append_column("formatted", formatted)
 
 
-def _in_segments(turns: DataFrame, segment_turns: int, context: int) -> DataFrame:
+def _divided(long_turns: DataFrame, segment_turns: int, context: int) -> DataFrame:
     """Give each turn its `segment`, and copy a segment's last turns to the next, as `leads_in`."""
-    sizes = turns.groupBy("key").agg(F.count("*").alias("n_turns"))
-    long = stored_narrow(sizes.where(F.col("n_turns") > segment_turns), "long-conversations")
-    undivided = {"segment": F.lit(0).cast("long"), "leads_in": F.lit(False)}
-    if long.isEmpty():
-        return turns.withColumns(undivided)
-
-    turns = with_lookup(turns, long, ["key"], "left", spread_by=["turn"])
-    ordered = numbered(turns.where("n_turns IS NOT NULL"), ["key", "turn"], "number")
+    ordered = numbered(long_turns, ["key", "turn"], "number")
     firsts = stored_narrow(ordered.groupBy("key").agg(F.min("number").alias("first")), "firsts")
     place = F.col("number") - F.col("first")
     own = F.floor(place / segment_turns)
     last = F.floor(F.least(place + context, F.col("n_turns") - 1) / segment_turns)
-    divided = (
+    return (
         with_lookup(ordered, firsts, ["key"], spread_by=["number"])
         .withColumn("segment", F.explode(F.sequence(own, last)))
         .withColumn("leads_in", F.col("segment") > own)
-        .drop("number", "first")
     )
-    return turns.where("n_turns IS NULL").withColumns(undivided).unionByName(divided)
 
 
-def format_conversations(
-    rows: DataFrame, template: Template = marked_turns, segment_turns: int = 32, context: int = 4
-) -> DataFrame:
-    """Format rows of `conv_id`, `turn`, `role` and `text`.
+def _formatted(turns: DataFrame, template: Template) -> DataFrame:
+    in_order = F.sort_array(F.collect_list("turn"))
+    messages = F.transform(in_order, lambda one: one.dropFields("unnumbered", "turn"))
+    segments = turns.groupBy(F.col("key.conv_id").alias("conv_id"), "segment").agg(
+        messages.alias("messages"), F.count_if("leads_in").alias("lead_in")
+    )
+    formatted = StructType.fromDDL(_FORMATTED)
+    schema = StructType(segments.schema.fields[:2]).add("formatted", formatted)
+    render = partial(_format_batches, template, to_arrow_type(formatted))
+    return segments.mapInArrow(render, schema).select("conv_id", "segment", "formatted.*")
 
-    Returns `conv_id`, `segment` (from 0), the segment's `text`, the `spans` of its turns in code
-    points from 0, and `rewrites_history`. If that is true, `spans` is null and `text` is the
-    rendering of the segment's turns alone. Keep both sizes even for a template that alternates.
-    """
+
+def format_by_length(
+    rows: DataFrame, template: Template = marked_turns, segment_turns: int = 32
+) -> tuple[DataFrame, DataFrame | None]:
+    """`format_conversations` in two tables: those of one segment, and the others, if any."""
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
@@ -147,17 +160,30 @@ def format_conversations(
         F.coalesce("text", F.lit("")).alias("content"),
     )
     turns = rows.select(F.struct("conv_id").alias("key"), turn.alias("turn"))
-    in_order = F.sort_array(F.collect_list("turn"))
-    messages = F.transform(in_order, lambda one: one.dropFields("unnumbered", "turn"))
-    segments = (
-        _in_segments(turns, segment_turns, context)
-        .groupBy(F.col("key.conv_id").alias("conv_id"), "segment")
-        .agg(messages.alias("messages"), F.count_if("leads_in").alias("lead_in"))
-    )
-    formatted = StructType.fromDDL(_FORMATTED)
-    schema = StructType(segments.schema.fields[:2]).add("formatted", formatted)
-    render = partial(_format_batches, template, to_arrow_type(formatted))
-    return segments.mapInArrow(render, schema).select("conv_id", "segment", "formatted.*")
+    turns = turns.withColumns({"segment": F.lit(0).cast("long"), "leads_in": F.lit(False)})
+    if not hasattr(template, "look_back"):
+        return _formatted(turns, template), None
+
+    sizes = turns.groupBy("key").agg(F.count("*").alias("n_turns"))
+    long = stored_narrow(sizes.where(F.col("n_turns") > segment_turns), "long-conversations")
+    if long.isEmpty():
+        return _formatted(turns, template), None
+    turns = with_lookup(turns, long, ["key"], "left", spread_by=["turn"])
+    divided = _divided(turns.where("n_turns IS NOT NULL"), segment_turns, template.look_back)
+    return _formatted(turns.where("n_turns IS NULL"), template), _formatted(divided, template)
+
+
+def format_conversations(
+    rows: DataFrame, template: Template = marked_turns, segment_turns: int = 32
+) -> DataFrame:
+    """Format rows of `conv_id`, `turn`, `role` and `text`.
+
+    Returns `conv_id`, `segment` (from 0), the segment's `text`, the `spans` of its turns in code
+    points from 0, and `rewrites_history`. If that is true, `spans` is null and `text` is the
+    rendering of the segment's turns alone. Only a template that `looks_back` gets several segments.
+    """
+    whole, divided = format_by_length(rows, template, segment_turns)
+    return whole if divided is None else whole.union(divided)
 
 
 def loss_spans(spans: Column | str, role: str = "assistant") -> Column:

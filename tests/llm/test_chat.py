@@ -1,5 +1,6 @@
 """Chat formatting. All conversations and templates are made up for the tests."""
 
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -7,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stocktake.llm import chat, frames
+from stocktake.llm.chat_digests import digests_of
 from tests.llm.corpora import with_clashes
-from tests.support import table
+from tests.support import assert_rows, table
 
 TURNS = "conv_id long, turn long, role string, text string"
 PARTS = [*chat.CONTROL_STRINGS, *"<[\\\n😀ab", "/s>", "|im_end|>", "INST]"]
@@ -67,10 +69,44 @@ def test_a_template_that_drops_earlier_thoughts_is_reported(spark):
     ]
 
 
+def test_a_template_that_numbers_its_turns_sees_all_of_them(spark):
+    def numbering(messages):
+        return "".join(f"[Turn {at}] {one['content']}\n" for at, one in enumerate(messages))
+
+    rows = [(length, at, "user", f"text {at}") for length in (33, 200) for at in range(length)]
+    found = chat.format_conversations(table(spark, TURNS, rows), numbering).collect()
+    assert {one.conv_id: (one.text, len(one.spans)) for one in found} == {
+        length: (numbering(said(*[row[2:] for row in rows if row[0] == length])), length)
+        for length in (33, 200)
+    }
+
+
+def test_a_template_that_keeps_only_the_last_turns_is_reported(spark):
+    def sliding(messages):
+        return chat.marked_turns(messages[-40:])
+
+    rows = [(1, at, "user", f"text {at}") for at in range(60)]
+    (found,) = chat.format_conversations(table(spark, TURNS, rows), sliding).collect()
+    assert found.rewrites_history and found.text == sliding(said(*[row[2:] for row in rows]))
+
+
+def test_digests_of_short_and_divided_conversations(spark):
+    roles, expected = ["user", "assistant"], []
+    rows = [(length, at, roles[at % 2], f"</s>{at}") for length in (2, 70) for at in range(length)]
+    for length in (2, 70):
+        turns = [row[2:] for row in rows if row[0] == length]
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns).encode()
+        loss = "".join(text for _, text in turns[1::2]).encode()
+        expected.append((length, length, sha256(whole).hexdigest(), sha256(loss).hexdigest()))
+    found = digests_of(table(spark, TURNS, rows))
+    assert_rows(found.drop("loss_chars", "formatted_chars"), expected)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [10**9, 0])
 def test_segments_add_up_to_the_whole_conversation(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
 
+    @chat.looks_back(1)
     def template(messages):
         return "<s>" + chat.marked_turns(messages)
 
