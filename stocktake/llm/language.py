@@ -13,7 +13,7 @@ nothing to learn from. Of equally likely languages the first by code point wins.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
+from math import ceil, prod
 
 import numpy as np
 import pandas as pd
@@ -38,7 +38,6 @@ from stocktake.llm.frames import stored_narrow, uniform
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-MAX_LANGUAGES = 256
 
 _FAMILIAR = 0.25
 _HASH_BITS = 44
@@ -62,17 +61,51 @@ def _spectra(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys & (2**_HASH_BITS - 1), np.bincount(keys >> _HASH_BITS, minlength=len(texts))
 
 
-def _presence_times(texts: pa.Array, grams: pd.Index, matrix: np.ndarray) -> np.ndarray:
-    """The texts' presence vectors, scaled to length 1, times a matrix with a row per n-gram."""
+class _Landmarks:
+    """The whole spectra of the landmarks, as a sparse matrix with a row for each n-gram."""
+
+    def __init__(self, spectra: pa.ChunkedArray):
+        sizes = pc.list_value_length(spectra).to_numpy()
+        gram, grams = pd.factorize(pc.list_flatten(spectra).to_numpy())
+        self.grams, self.norms = pd.Index(grams), np.sqrt(sizes)
+        self.shape = len(grams), len(sizes)
+        self._holders = owners(sizes)[np.argsort(gram)].astype(np.int32)
+        self._offsets = offsets_of(np.bincount(gram))
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        counts = self._offsets[rows + 1] - self._offsets[rows]
+        dense = np.zeros((len(rows), self.shape[1]), np.float32)
+        dense[owners(counts), self._holders[ranges(self._offsets[rows], counts)]] = 1
+        return dense
+
+    def unit_strips(self) -> Iterator[np.ndarray]:
+        """All rows, some at a time, with each landmark scaled to length 1."""
+        strips = np.array_split(np.arange(self.shape[0]), ceil(prod(self.shape) / _MATRIX_CELLS))
+        return (self[rows] / self.norms for rows in strips)
+
+
+def _presence_times(
+    texts: pa.Array, grams: pd.Index, matrix: np.ndarray | _Landmarks
+) -> np.ndarray:
+    """The texts' presence vectors, scaled to length 1, times a matrix with a row per n-gram.
+
+    Only the rows of n-grams that are in these texts take part, however large the matrix is.
+    """
     hashes, sizes = _spectra(texts)
-    text, gram = owners(sizes), grams.get_indexer(hashes)
+    gram = grams.get_indexer(hashes)
+    is_present = np.zeros(len(grams) + 1, bool)
+    is_present[gram] = True
+    rows, columns = np.flatnonzero(is_present[:-1]), np.full(len(is_present), -1)
+    columns[rows] = np.arange(len(rows))
+    text, column = owners(sizes), columns[gram]
+
     product = np.zeros((len(texts), matrix.shape[1]))
     step = _MATRIX_CELLS // max(product.shape)
-    for first in range(0, len(matrix), step):
-        factor = matrix[first : first + step].astype(np.float32, copy=False)
-        inside = np.flatnonzero((gram >= first) & (gram < first + step))
+    for first in range(0, len(rows), step):
+        factor = matrix[rows[first : first + step]]
+        inside = np.flatnonzero((column >= first) & (column < first + step))
         presence = np.zeros((len(texts), len(factor)), np.float32)
-        presence[text[inside], gram[inside] - first] = 1
+        presence[text[inside], column[inside] - first] = 1
         product += presence @ factor
     return product / np.sqrt(sizes)[:, None]
 
@@ -112,9 +145,7 @@ class LanguageModel:
 def _balanced_sample(docs: DataFrame, rows_per_language: int) -> tuple[list[str], DataFrame]:
     """The languages, and about so many texts of each with its number as `label` and a `draw`."""
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
-    counts = sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
+    counts = sorted(labelled.groupBy("lang").count().collect())
     languages = [lang for lang, _ in counts]
     label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
     rates = F.lit([rows_per_language / count for _, count in counts]).cast("array<double>")
@@ -125,31 +156,21 @@ def _balanced_sample(docs: DataFrame, rows_per_language: int) -> tuple[list[str]
     return languages, stored_narrow(once_each.agg(F.min("text").alias("text")), "language-sample")
 
 
-def _landmarks(sample: DataFrame, per_language: int, max_grams: int) -> tuple[pd.Index, np.ndarray]:
-    """The n-grams of the landmarks, and a matrix that tells which landmark has which."""
-
-    def smallest_hashes(texts: pa.Array) -> pa.Array:
-        hashes, sizes = _spectra(texts)
-        kept = np.minimum(sizes, max_grams)
-        return lists_of(hashes[ranges(offsets_of(sizes)[:-1], kept)], kept)
-
+def _landmarks(sample: DataFrame, per_language: int) -> _Landmarks:
+    """So many texts of each language, those with the lowest draws."""
     last_draw = F.array_max(F.slice(F.sort_array(F.collect_list("draw")), 1, per_language))
     labels, last_draws = map(list, zip(*sample.groupBy("label").agg(last_draw).collect()))
     own_last_draw = F.map_from_arrays(F.lit(labels), F.lit(last_draws))[F.col("label")]
-    spectrum = text_function(smallest_hashes, "array<long>", _SLICE_BYTES)("text")
-    chosen = sample.where(F.col("draw") <= own_last_draw).select("draw", spectrum.alias("grams"))
-    spectra = chosen.toArrow().sort_by("draw")["grams"]
-    gram, grams = pd.factorize(pc.list_flatten(spectra).to_numpy())
-    presence = np.zeros((len(grams), len(spectra)), bool)
-    presence[gram, owners(pc.list_value_length(spectra).to_numpy())] = True
-    return pd.Index(grams), presence
+    spectrum = text_function(lambda texts: lists_of(*_spectra(texts)), "array<long>", _SLICE_BYTES)
+    chosen = sample.where(F.col("draw") <= own_last_draw).withColumn("grams", spectrum("text"))
+    return _Landmarks(chosen.select("draw", "grams").toArrow().sort_by("draw")["grams"])
 
 
 def _normal_equations(
-    grams: pd.Index, landmarks: np.ndarray, n_languages: int, batches: Iterator[pa.RecordBatch]
+    landmarks: _Landmarks, n_languages: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One task's share of K'[K Y], for the kernels K with the landmarks and one-hot labels Y."""
-    norms = np.sqrt(landmarks.sum(axis=0))
+    grams, norms = landmarks.grams, landmarks.norms
     sums = np.zeros((len(norms), len(norms) + n_languages))
     for batch in batches:
         for part in slices(batch["text"], 8 * _SLICE_BYTES):
@@ -159,16 +180,15 @@ def _normal_equations(
     yield pa.record_batch({"sums": [sums.tobytes()]})
 
 
-def _ridge_weights(landmarks: np.ndarray, sums: np.ndarray, ridge: float) -> np.ndarray:
+def _ridge_weights(landmarks: _Landmarks, sums: np.ndarray, ridge: float) -> np.ndarray:
     """Solve the regressions in the Nyström basis and express them as weights of n-grams."""
-    size, norms = landmarks.shape[1], np.sqrt(landmarks.sum(axis=0))
-    strips = np.array_split(landmarks, ceil(landmarks.size / _MATRIX_CELLS))
-    values, vectors = np.linalg.eigh(sum((unit := strip / norms).T @ unit for strip in strips))
+    size = landmarks.shape[1]
+    values, vectors = np.linalg.eigh(sum(unit.T @ unit for unit in landmarks.unit_strips()))
     spanned = values > 1e-8
     basis = vectors[:, spanned] / np.sqrt(values[spanned])
     system = basis.T @ sums[:, :size] @ basis + ridge * np.eye(spanned.sum())
     duals = basis @ np.linalg.solve(system, basis.T @ sums[:, size:])
-    weights = np.concatenate([(strip / norms) @ duals for strip in strips])
+    weights = np.concatenate([unit @ duals for unit in landmarks.unit_strips()])
     # On this grid, sums in single precision are exact, so a score does not depend on its batch.
     grid = 2.0 ** (np.ceil(np.log2(np.abs(weights).sum(axis=0).max())) - 23)
     return (np.round(weights / grid) * grid).astype(np.float32)
@@ -178,25 +198,24 @@ def fit_languages(
     docs: DataFrame,
     rows_per_language: int = 2_000,
     n_landmarks: int = 256,
-    grams_per_landmark: int = 2_048,
     ridge: float = 0.01,
 ) -> LanguageModel:
     """Learn from `text` and the non-null `lang`, on a sample that a hash of `doc_id` draws.
 
     The sample has about `rows_per_language` whole texts of each language. The landmarks are drawn
-    evenly from it and thinned by hash to `grams_per_landmark`, which bounds the size of the model.
+    evenly from it, one per language at least, and the model has a weight for each of their n-grams.
     Texts without a letter teach nothing; repeated rows count once.
     """
     languages, sample = _balanced_sample(docs, rows_per_language)
     if sample.isEmpty():
         return LanguageModel((), np.empty(0, np.int64), np.empty((0, 0), np.float32))
-    grams, landmarks = _landmarks(sample, ceil(n_landmarks / len(languages)), grams_per_landmark)
+    landmarks = _landmarks(sample, ceil(n_landmarks / len(languages)))
     shares = sample.coalesce(_FITTING_TASKS).mapInArrow(
-        partial(_normal_equations, grams, landmarks, len(languages)), "sums binary"
+        partial(_normal_equations, landmarks, len(languages)), "sums binary"
     )
     sums = sum(np.frombuffer(share.sums) for share in shares.collect())
     weights = _ridge_weights(landmarks, sums.reshape(landmarks.shape[1], -1), ridge)
-    return LanguageModel(tuple(languages), grams.to_numpy(), weights)
+    return LanguageModel(tuple(languages), landmarks.grams.to_numpy(), weights)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

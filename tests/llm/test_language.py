@@ -51,10 +51,36 @@ def test_with_every_text_a_landmark_it_is_plain_kernel_ridge_regression(spark, m
 
 def test_few_landmarks_and_a_small_sample_suffice(spark):
     rows = [(doc_id, *row) for doc_id, row in enumerate(TRAINING * 4)]
-    small = language.fit_languages(documents(spark, rows), 20, n_landmarks=9, grams_per_landmark=50)
+    small = language.fit_languages(documents(spark, rows), 20, n_landmarks=9)
     texts = [prose(Random(5), 12, lang) for lang in SYLLABLES]
     assert [one.lang for one in identified(spark, small, texts)] == list(SYLLABLES)
-    assert len(small.grams) <= 9 * 50
+    assert len(small.grams) <= 9 * max(len(spectrum(text)) for text, _ in TRAINING)
+
+
+def test_long_landmarks_keep_their_whole_spectra(spark):
+    draw, alphabets = Random(7), {"x": "abcdefghijklmnop ", "y": "ijklmnopqrstuvwx "}
+    labels = [*alphabets] * 3
+    texts = ["".join(draw.choices(alphabets[lang], k=6000)) for lang in labels]
+    assert min(len(spectrum(text)) for text in texts) > 8000
+    model = language.fit_languages(documents(spark, zip(range(6), texts, labels)))
+
+    duals = np.linalg.solve(kernel(texts, texts) + 0.01 * np.eye(6), np.eye(2)[[0, 1] * 3])
+    mixed = [texts[0][:cut] + texts[1][cut:] for cut in (1000, 2500, 5000)]
+    support = (kernel(mixed, texts) @ duals).clip(0)
+    scores = [one.score for one in identified(spark, model, mixed)]
+    assert scores == pytest.approx(support.max(1) / support.sum(1), abs=1e-3)
+
+
+def test_hundreds_of_languages(spark):
+    scripts = {f"l{at}": [chr(0x4E00 + 5 * at + sign) for sign in range(5)] for at in range(300)}
+    texts = ["".join(Random(8).choices(signs, k=60)) for signs in scripts.values()]
+    model = language.fit_languages(documents(spark, zip(range(300), texts, scripts)))
+    assert [one.lang for one in identified(spark, model, [t[::-1] for t in texts])] == [*scripts]
+
+
+def test_equal_responses_go_to_the_first_language(spark, model):
+    twins = language.LanguageModel(("a", "b"), model.grams, model.weights[:, [0, 0]])
+    assert identified(spark, twins, [TRAINING[0][0]]) == [("a", 0.5)]
 
 
 def test_a_very_long_text_is_read_to_its_end(spark, model):
