@@ -1,80 +1,98 @@
 """Approximate nearest neighbours by Euclidean distance, with multiprobe p-stable hashing.
 
-The index holds every vector with its bucket in each hash table. It is sharded by id, not by
-bucket, so a crowded bucket spreads evenly and needs no cap. Queries meet the shards in blocks.
-There each query visits its buckets, merges what the tables hold, and reranks that by the exact
-distance. Only the best k of each shard travel on. A query that finds fewer than k is answered by
-an exact scan.
+The index holds every vector with its bucket in each hash table, and a directory of the buckets.
+Buckets are dealt into cells of bounded size; a crowded one is split over as many as it needs. A
+query works out its probes once, looks them up in the directory, and goes only to the cells of the
+buckets that exist. There it reranks their vectors by the exact distance, and the best k of all its
+cells are merged. A query that finds fewer than k is answered by an exact scan.
 
 Rows are `vec_id` and `embedding`; no other column is read. A row takes no part if its id is null,
-or its vector is null, zero, not of the most common length, or holds a null or non-finite number.
-Rows that repeat an id are one vector. Ties go to the smaller id, and no query finds its own id.
+or its vector is null, zero, or holds a null or non-finite number. A vector is compared with those
+of its own length. Rows that repeat an id are one vector. Ties go to the smaller id, and no query
+finds its own id. An empty index, like an empty table of queries, gives no rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from stocktake.llm.batches import lists_of, offsets_of, ranges, slices
-from stocktake.llm.frames import stored, stored_narrow
-from stocktake.llm.stable_hashing import HashTables, tuned_tables
+from stocktake.llm.batches import lists_of, offsets_of, ranges
+from stocktake.llm.frames import in_few_tasks, stored, stored_narrow, with_lookup
+from stocktake.llm.stable_hashing import HashFamily, HashTables, tuned_family
 
 # The vector components that a task holds of the index, and as many of the queries.
 NUMBERS_PER_TASK = 2**22
 
+_VECTORS_PER_SLICE = 512
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_WEIGHT = "greatest(size(embedding), 32)"
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    """Single precision is kept for the journey; distances are worked out in double precision."""
+    is_single = rows.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
     usable = rows.where(is_finite & F.exists(vector, lambda x: x != 0)).dropna(subset="vec_id")
-    return usable.select(F.col("vec_id").cast("long"), vector.alias("embedding"))
+    return usable.groupBy(F.expr("bigint(vec_id) AS vec_id")).agg(F.min(vector).alias("embedding"))
 
 
-def _once_each(vectors: DataFrame, dimension: int) -> DataFrame:
-    fitting = vectors.where(F.size("embedding") == dimension)
-    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)
+def _hashed(family: HashFamily, method: Callable) -> Column:
+    """The buckets that a method of `HashTables` gives for `embedding`, as an array."""
 
+    def of_slice(vectors: pa.Array) -> pa.Array:
+        lengths, parts = pc.list_value_length(vectors).to_numpy(), []
+        for length in np.unique(lengths):
+            keys = method(family.tables(int(length)), _matrix(vectors.filter(lengths == length)))
+            parts.append(lists_of(keys.ravel(), np.full(len(keys), keys[0].size)))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(lengths, kind="stable")))
 
-def _candidates(tables: HashTables, keys: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
-    """For each query, the rows that lie in any bucket that it visits."""
-    bucket, known = pd.factorize(keys.ravel())
-    directory, members = pd.Index(known), np.argsort(bucket) // keys.shape[1]
+    @F.arrow_udf("array<long>")
+    def buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for first in range(0, len(batch), _VECTORS_PER_SLICE):
+                yield of_slice(batch.slice(first, _VECTORS_PER_SLICE))
+
+    return buckets("embedding")
+
+
+def _candidates(queries: pa.Table, cell: pa.Table) -> Iterator[np.ndarray]:
+    """For each query, the cell's vectors that lie in any of its `buckets`, once each."""
+    bucket, known = pd.factorize(cell["bucket"].to_numpy())
+    _, firsts, vector = np.unique(cell["vec_id"].to_numpy(), return_index=True, return_inverse=True)
+    directory, members = pd.Index(known), firsts[vector[np.argsort(bucket, kind="stable")]]
     sizes = np.bincount(bucket)
     starts = offsets_of(sizes)
-    for query in queries:
-        visited = directory.get_indexer(tables.probes(query[None]).ravel())
+    for probes in queries["buckets"]:
+        visited = directory.get_indexer(probes.values.to_numpy())
         visited = visited[visited >= 0]
         yield pd.unique(members[ranges(starts[visited], sizes[visited])])
 
 
-def _best_in_shard(
-    tables: HashTables | None, k: int, queries: pa.Table, shard: pa.Table
-) -> pa.Table:
-    """The k nearest candidates of each query; without tables, every row is a candidate."""
-    if not len(queries) or not len(shard):
+def _best_in_cell(k: int, queries: pa.Table, cell: pa.Table) -> pa.Table:
+    """The k nearest candidates of each query; without `buckets`, every row is a candidate."""
+    if not len(queries) or not len(cell):
         return _FOUND.empty_table()
-    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"])
-    points = _matrix(queries["embedding"])
-    candidates = [np.arange(len(ids))] * len(points)
-    if tables:
-        candidates = _candidates(tables, _matrix(shard["keys"]), points)
-    found = []
+    ids, vectors = cell["vec_id"].to_numpy(), _matrix(cell["embedding"])
+    is_probing = "buckets" in queries.column_names
+    candidates = _candidates(queries, cell) if is_probing else repeat(np.arange(len(ids)))
+    found, points = [], _matrix(queries["embedding"])
     for query_id, point, rows in zip(queries["vec_id"].to_numpy(), points, candidates):
         rows = rows[ids[rows] != query_id]
-        gaps = vectors[rows]
+        gaps = vectors.take(rows, axis=0)
         gaps -= point
         distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
         if len(rows) > k:
@@ -85,87 +103,127 @@ def _best_in_shard(
     return pa.table([np.concatenate(column) for column in zip(*found)], _FOUND)
 
 
-def _nearest(
-    queries: DataFrame, rows: DataFrame, dimension: int, k: int, tables: HashTables | None = None
-) -> DataFrame:
-    """Let each block of the stored queries meet each shard of the stored rows, and rank."""
-    per_task = NUMBERS_PER_TASK / max(dimension, 32)
-    shards = max(ceil(rows.count() / per_task), rows.sparkSession.sparkContext.defaultParallelism)
-    blocks = max(ceil(queries.count() / per_task), 1)
+def _nearest(queries: DataFrame, rows: DataFrame, tiles: int, k: int) -> DataFrame:
+    """Let the queries and rows of each `cell`, `block` and length meet, and merge the finds."""
 
-    def dealt(vectors: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        placed = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        tiles = copied.withColumn("tile", F.col("block").cast("long") * shards + F.col("shard"))
+    def grouped(side: DataFrame) -> GroupedData:
+        tile = F.struct("cell", "block", F.size("embedding")).cast("string")
         # A fixed number, lest Spark merge tiles that are small in bytes but long in the making.
-        tiles = tiles.repartition(min(4 * shards * blocks, 2**20), "tile")
-        return tiles.select(*[F.col(name).alias(name) for name in (*vectors.columns, "tile")])
-
-    found = (
-        dealt(queries, "block", blocks, "shard", shards)
-        .groupBy("tile")
-        .cogroup(dealt(rows, "shard", shards, "block", blocks).groupBy("tile"))
-        .applyInArrow(
-            lambda block, shard: _best_in_shard(tables, k, block, shard),
-            "query_id long, vec_id long, score double",
-        )
+        dealt = side.withColumn("tile", tile).repartition(min(4 * tiles, 2**20), "tile")
+        return dealt.select(*[F.col(name).alias(name) for name in dealt.columns]).groupBy("tile")
+
+    found = grouped(queries).cogroup(grouped(rows)).applyInArrow(
+        lambda block, cell: _best_in_cell(k, block, cell), from_arrow_schema(_FOUND)
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k).distinct()
+
+
+def _tasks_for(vectors: DataFrame, copies: int = 1) -> int:
+    return ceil(copies * (vectors.selectExpr(f"sum({_WEIGHT})").first()[0] or 1) / NUMBERS_PER_TASK)
+
+
+def _one_of(shares: Column | int, seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(shares))
+
+
+def _each_of(shares: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(shares) - 1))
+
+
+def _scan(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """The exact answer for a few stored queries: each block of them meets all stored rows."""
+    cells = max(_tasks_for(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    blocks = _tasks_for(queries)
+    queries = queries.select("*", _one_of(blocks, 0).alias("block"), _each_of(cells).alias("cell"))
+    rows = rows.select("*", _one_of(cells, 1).alias("cell"), _each_of(blocks).alias("block"))
+    return _nearest(queries, rows.drop("keys"), cells * blocks, k)
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The hash tables, and the stored `vec_id`, `embedding` and bucket `keys` of every vector."""
+    """The stored `rows` of `vec_id`, `embedding` and bucket `keys`, and their `directory`.
+
+    That has the `size` of each `bucket`, and the number of `parts` into which it is split. These
+    lie in consecutive ones of so many `cells`.
+    """
 
-    tables: HashTables
+    family: HashFamily
     rows: DataFrame
+    directory: DataFrame
+    cells: int
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """The k nearest found: `query_id`, `rank` from 1, `vec_id` and the distance as `score`."""
-        dimension = self.tables.directions.shape[2]
-        queries = stored_narrow(_once_each(_usable(queries), dimension), "queries")
-        found = stored_narrow(_nearest(queries, self.rows, dimension, k, self.tables), "neighbours")
+        queries = stored_narrow(_usable(queries), "queries")
+        found = stored(self._probe(queries, k), "neighbours")
         served = found.where(F.col("rank") == k).select("query_id")
         short = stored_narrow(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"), "short")
         if short.isEmpty():
             return found
-        scanned = _nearest(short, self.rows, dimension, k)
-        return found.join(served, "query_id", "left_semi").unionByName(scanned)
+        return found.join(served, "query_id", "left_semi").unionByName(_scan(short, self.rows, k))
+
+    def visits(self, queries: DataFrame) -> DataFrame:
+        """Each `cell` that a query goes to, its `buckets` there, and about their `candidates`."""
+        bucket = F.explode(_hashed(self.family, HashTables.probes)).alias("bucket")
+        probes = queries.select("vec_id", F.expr(f"{_WEIGHT} AS weight"), bucket)
+        return (
+            with_lookup(probes, self.directory, ["bucket"], spread_by=["vec_id"])
+            .withColumn("part", _each_of(F.col("parts")))
+            .groupBy("vec_id", "weight", self._cell(F.col("part")).alias("cell"))
+            .agg(F.collect_list("bucket").alias("buckets"), F.expr("sum(size / parts) candidates"))
+        )
+
+    def _cell(self, part: Column) -> Column:
+        return (F.pmod(F.xxhash64("bucket"), F.lit(self.cells)) + part) % self.cells
+
+    def _probe(self, queries: DataFrame, k: int) -> DataFrame:
+        """A cell with more visitors than a task can hold meets them in several `blocks`."""
+        visits = stored_narrow(self.visits(queries), "visits")
+        blocks = F.ceil(F.sum(F.col("weight") + F.size("buckets")) / NUMBERS_PER_TASK)
+        visited = stored_narrow(visits.groupBy("cell").agg(blocks.alias("blocks")), "visited")
+        visitors = with_lookup(visits, visited, ["cell"], spread_by=["vec_id"])
+        visitors = visitors.join(queries, "vec_id").withColumn("block", _one_of(F.col("blocks"), 0))
+
+        entries = self.rows.select("vec_id", "embedding", F.explode("keys").alias("bucket"))
+        crowded = self.directory.where("parts > 1").drop("size")
+        entries = with_lookup(entries, crowded, ["bucket"], "left", spread_by=["vec_id"])
+        entries = entries.withColumn("cell", self._cell(_one_of(F.expr("nvl(parts, 1)"), 1)))
+        hosts = with_lookup(entries, visited, ["cell"], spread_by=["vec_id"])
+        tiles = visited.agg(F.sum("blocks")).first()[0] or 1
+        return _nearest(visitors, hosts.withColumn("block", _each_of(F.col("blocks"))), tiles, k)
 
 
 def build_index(
     rows: DataFrame,
     k: int = 10,
     recall: float = 0.98,
-    n_tables: int = 16,
-    n_probes: int = 128,
+    n_tables: int = 4,
+    n_probes: int = 512,
     tuning_queries: int = 200,
 ) -> VectorIndex:
     """Index every vector, in tables tuned to find the share `recall` of the k nearest neighbours.
 
     For the tuning, `tuning_queries` vectors are drawn by hash and searched exactly among all rows.
+    A search moves each vector once per table, so few tables with many probes are cheapest.
     """
-    usable = _usable(rows)
-    dimension = usable.agg(F.mode(F.size("embedding"), True)).first()[0] or 1
-    vectors = stored(_once_each(usable, dimension), "vectors")
-    drawn = vectors.orderBy(F.hash("vec_id"), "vec_id").limit(tuning_queries)
-    sample = stored(drawn, "tuning")
+    vectors = stored(_usable(rows), "vectors")
+    sample = stored(vectors.orderBy(F.hash("vec_id"), "vec_id").limit(tuning_queries), "tuning")
     pairs = (
-        _nearest(sample, vectors, dimension, k)
+        _scan(sample, vectors, k)
         .join(sample.toDF("query_id", "query"), "query_id")
         .hint("broadcast")
         .join(vectors, "vec_id")
-        .toArrow()
+        .select("query", "embedding")
     )
-    ends = (_matrix(pairs[end], dimension) for end in ("query", "embedding"))
-    tables = tuned_tables(*ends, recall, n_tables, n_probes)
-
-    @F.arrow_udf("array<long>")
-    def keys_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch, 2**18):
-                keys = tables.keys(_matrix(batch[part]))
-                yield lists_of(keys.ravel(), np.full(len(keys), n_tables))
-
-    return VectorIndex(tables, stored(vectors.withColumn("keys", keys_of("embedding")), "index"))
+    family = tuned_family(in_few_tasks(pairs).collect(), recall, n_tables, n_probes)
+    indexed = stored(vectors.withColumn("keys", _hashed(family, HashTables.keys)), "index")
+
+    cells = max(_tasks_for(indexed, n_tables), rows.sparkSession.sparkContext.defaultParallelism)
+    largest_part = max(indexed.count() * n_tables / cells / 4, 1)
+    directory = indexed.select(F.explode("keys").alias("bucket")).groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.least(F.ceil(F.count("*") / largest_part), F.lit(cells)).alias("parts"),
+    )
+    return VectorIndex(family, indexed, stored_narrow(directory, "buckets"), cells)

@@ -1,8 +1,9 @@
 """p-stable hash tables (Datar et al., 2004) and their probing sequences (Lv et al., 2007)."""
 
 import heapq
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import astuple, dataclass
 from itertools import islice
 
 import numpy as np
@@ -75,29 +76,47 @@ class HashTables:
         steps = np.concatenate([-self.multipliers, self.multipliers], axis=1)[None]
         return keys[..., None] + np.take_along_axis(steps, nearest_first, 2) @ self.crossings
 
-    def recall(self, queries: np.ndarray, neighbours: np.ndarray) -> float:
-        """The share of these pairs in which the query visits a bucket of the neighbour."""
-        found = sum(
+    def finds(self, queries: np.ndarray, neighbours: np.ndarray) -> int:
+        """The number of these pairs in which the query visits a bucket of the neighbour."""
+        return sum(
             (self.probes(queries[part]) == self.keys(neighbours[part])[..., None]).any((1, 2)).sum()
             for part in np.array_split(np.arange(len(queries)), 16)
         )
-        return found / len(queries)
 
 
-def tuned_tables(
-    queries: np.ndarray, neighbours: np.ndarray, recall: float, tables: int, probes: int
-) -> HashTables:
-    """The tables with the smallest buckets that still find this share of the true neighbours.
+@dataclass(frozen=True)
+class HashFamily:
+    """The settings from which the same tables are drawn anywhere, for vectors of any length."""
+
+    n_tables: int
+    projections: int
+    width: float
+    probes: int
+
+    def tables(self, dimension: int) -> HashTables:
+        """The tables for the vectors of one length."""
+        return HashTables.draw(dimension, *astuple(self), seed=dimension)
+
+
+def tuned_family(
+    pairs: Iterable[tuple[list, list]], recall: float, tables: int, probes: int
+) -> HashFamily:
+    """The family with the smallest buckets that finds this share of the queries' true neighbours.
 
     Pairs of equal vectors are always found, and would only flatter the measure.
     """
-    distances = np.linalg.norm(queries - neighbours, axis=1)
-    apart = distances > 0
-    if not apart.any():
-        return HashTables.draw(queries.shape[1], tables, 1, 1.0, probes)
-    width = _WIDTH_IN_DISTANCES * np.quantile(distances[apart], 0.9)
+    by_length = defaultdict(list)
+    for query, neighbour in pairs:
+        if query != neighbour:
+            by_length[len(query)].append((query, neighbour))
+    if not by_length:
+        return HashFamily(tables, 1, 1.0, probes)
+    groups = {length: np.array(own).swapaxes(0, 1) for length, own in by_length.items()}
+    distances = np.concatenate([np.linalg.norm(a - b, axis=1) for a, b in groups.values()])
+    width = _WIDTH_IN_DISTANCES * np.quantile(distances, 0.9) or 1.0
     for projections in range(_MAX_PROJECTIONS, 0, -1):
-        drawn = HashTables.draw(queries.shape[1], tables, projections, width, probes)
-        if drawn.recall(queries[apart], neighbours[apart]) >= recall:
+        family = HashFamily(tables, projections, width, probes)
+        found = sum(family.tables(length).finds(*group) for length, group in groups.items())
+        if found >= recall * len(distances):
             break
-    return drawn
+    return family

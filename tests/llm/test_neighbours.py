@@ -58,10 +58,34 @@ def test_clustered_vectors_with_a_crowded_bucket(spark, monkeypatch):
     found = rows_of(index.search(rows.where("vec_id % 50 = 0")))
 
     assert recall(found, dict(enumerate(points)), list(range(0, 3000, 50))) >= 0.95
-    visited = np.isin(index.tables.keys(points), index.tables.probes(points[-1:])).any(axis=1)
+    tables = index.family.tables(16)
+    visited = np.isin(tables.keys(points), tables.probes(points[-1:])).any(axis=1)
     assert visited.mean() < 0.05
 
 
+def test_work_per_query_stays_level_as_clusters_are_added(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "NUMBERS_PER_TASK", 32 * 100)
+    random, work = np.random.default_rng(2), []
+    for clusters in (60, 600):
+        points = random.standard_normal((clusters, 16)).repeat(30, 0)
+        points += 0.1 * random.standard_normal(points.shape)
+        rows = table(spark, VECTORS, enumerate(points.tolist()))
+        visits = neighbours.build_index(rows).visits(rows.where("vec_id % 100 = 0"))
+        cells, candidates = visits.selectExpr("count(*)", "sum(candidates)").first()
+        work.append(np.array([cells, candidates]) / (len(points) / 100))
+    assert (work[1] < 2 * work[0]).all() and work[1][1] < 200
+
+
+def test_each_length_is_searched_by_itself(spark):
+    random = np.random.default_rng(3)
+    common = dict(enumerate(random.standard_normal((300, 8))))
+    rare = dict(enumerate(random.standard_normal((40, 5)), 300))
+    rows = table(spark, VECTORS, [(i, v.tolist()) for i, v in (common | rare).items()])
+    found = rows_of(neighbours.build_index(rows).search(rows.where("vec_id % 10 = 0")))
+    for vectors in (common, rare):
+        assert recall(found, vectors, list(vectors)[::10]) >= 0.9
+
+
 def test_recall_on_the_sample(spark, large_sample_folder):
     rows = pq.read_table(f"{large_sample_folder}/embeddings.parquet").to_pylist()
     vectors = {row["vec_id"]: np.array(row["embedding"]) for row in rows}
