@@ -1,72 +1,32 @@
 """Apply the steps of a load query, as `m_steps` reads them, to rows that are arrays of texts.
 
-The steps are data here, so one expression serves the rows of all tables at once. An action is a
-step with its columns as `places` in the row and its arguments as `texts`.
+The steps are data here, so one expression serves the rows of all tables at once. An action is what
+a step does to a row: its `function`, its `programs`, and the `places` of its result or of its key.
+Values of any kind travel as texts, and take their type only while a rule works on them.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stocktake.functions.m_steps import field_of, is_complete, place_of, setting_of, text_of
-from stocktake.functions.parsing import iso_date, whole_number
-
-# The steps that need the rows of a key together, and so are left to a shuffle.
-GROUPINGS = ("Distinct", "Group")
-
-_CONVERSIONS = {"Int64.Type": whole_number, "type date": iso_date}
-
+from stocktake.functions.m_formulas import place_of
+from stocktake.functions.m_rules import CONSTANTS, KINDS, RULES, Rule, filled
+from stocktake.functions.m_steps import GROUPINGS, keys_of
+from stocktake.functions.nested import record
 
-def _shape(words: Column) -> Column:
-    """A formula in short, with F for each field and T for each text."""
+_NAMES_ONLY = ("Source", "PromoteHeaders", "RenameColumns")
 
-    def letter(word: Column) -> Column:
-        plain = F.when(text_of(word).isNotNull(), "T").otherwise(F.replace(word, F.lit(" ")))
-        return F.when(field_of(word).isNotNull(), "F").when(~word.isin("F", "T"), plain)
 
-    return F.array_join(F.transform(words, letter), " ", "?")
+def actions_of(steps: Column) -> Column:
+    """The actions of those steps that change rows."""
 
+    def action(step: Column) -> Column:
+        key = F.transform(keys_of(step), lambda name: place_of(name, step["inputs"]))
+        places = F.when(step["function"].isin(*GROUPINGS), key).otherwise(step["places"])
+        return record(function=step["function"], places=places, programs=step["programs"])
 
-def action_of(step: Column) -> Column:
-    """The action for a step; null if its formula or type goes beyond what actions can do.
-
-    They can compare a column with a text, concatenate, replace within texts, convert to integers
-    and dates, and count the rows of a group.
-    """
-    function, settings, words = step["function"], step["settings"], F.flatten(step["formulas"])
-    replaced = F.transform(F.slice(settings, 1, 2), text_of)
-    is_possible = (
-        F.when(function == "SelectRows", _shape(words).isin("F = T", "F <> T"))
-        .when(function == "AddColumn", _shape(words).rlike(r"\A[FT](?: & [FT])*+\z"))
-        .when(function == "Group", _shape(words) == "Table.RowCount(_)")
-        .when(
-            function == "ReplaceValue",
-            is_complete(replaced) & (F.get(settings, 2) == "Replacer.ReplaceText"),
-        )
-        .when(
-            function == "TransformColumnTypes",
-            F.forall(settings, lambda m_type: m_type.isin("type text", *_CONVERSIONS)),
-        )
-        .otherwise(True)
-    )
-    names = (
-        F.when(function.isin("SelectRows", "AddColumn"), F.transform(words, field_of))
-        .when((function == "RemoveColumns") | (F.size(step["columns"]) == 0), step["outputs"])
-        .otherwise(step["columns"])
-    )
-    # In a concatenation, each & adds an empty text.
-    parts = F.transform(words, lambda word: F.when(word == "&", "").otherwise(text_of(word)))
-    texts = (
-        F.when(function == "ReplaceValue", replaced)
-        .when(function == "SelectRows", F.array(F.get(words, 1), text_of(F.get(words, 2))))
-        .when(function == "AddColumn", parts)
-        .when(
-            function == "TransformColumnTypes",
-            F.transform(step["inputs"], lambda column: setting_of(step, column)),
-        )
-    )
-    places = F.transform(names, lambda name: place_of(name, step["inputs"]))
-    action = F.struct(function.alias("function"), places.alias("places"), texts.alias("texts"))
-    return F.when(is_possible, action)
+    return F.transform(F.filter(steps, lambda step: ~step["function"].isin(*_NAMES_ONLY)), action)
 
 
 def picked(cells: Column | str, places: Column | str) -> Column:
@@ -74,34 +34,46 @@ def picked(cells: Column | str, places: Column | str) -> Column:
     return F.transform(places, lambda place: F.get(cells, place.try_cast("int")))
 
 
-def _converted(cell: Column, m_type: Column) -> Column:
-    result = F.when(m_type.isNull(), cell)
-    for name, convert in _CONVERSIONS.items():
-        result = result.when(m_type == name, convert(cell).cast("string"))
-    return result.otherwise(cell)
+def _on_texts(rule: Rule, texts: Iterable[str]) -> str:
+    """SQL for the rule's result as a text, where its operands are texts too. 14.0 is written 14."""
+    types = [KINDS[CONSTANTS.get(kind, kind)][0] for kind in rule.takes]
+    value = filled(rule.spark, [f"CAST({text} AS {to})" for text, to in zip(texts, types)])
+    if rule.gives != "number":
+        return f"string({value})"
+    as_text = "if(n = rint(n) AND abs(n) < 1e15, string(bigint(n)), string(n))"
+    return f"transform(array({value}), n -> {as_text})[0]"
 
 
-def _apply(cells: Column, action: Column) -> Column:
-    function, places, texts = action["function"], action["places"], action["texts"]
-    first, second = F.get(texts, 0), F.get(texts, 1)
+def _value(program: str, rules: Iterable[int]) -> str:
+    """SQL for the value of a program on `row`. The newest value is first on the stack."""
+    cases = ["WHEN term.rule IS NULL THEN coalesce(term.text, get(row, term.place))"]
+    for number in rules:
+        operands = [f"stack[{depth}]" for depth in reversed(range(len(RULES[number].takes)))]
+        cases.append(f"WHEN term.rule = {number} THEN {_on_texts(RULES[number], operands)}")
+    pushed = f"concat(array(CASE {' '.join(cases)} END), slice(stack, term.arity + 1, size(stack)))"
+    return f"aggregate({program}, CAST(array() AS array<string>), (stack, term) -> {pushed})[0]"
 
-    def replaced(cell: Column, at: Column) -> Column:
-        return F.when(F.array_contains(places, at), F.replace(cell, first, second)).otherwise(cell)
 
-    is_equal = F.coalesce(F.get(cells, F.get(places, 0)), F.lit("")) == second
-    parts = F.zip_with(texts, picked(cells, places), lambda text, cell: F.coalesce(text, cell))
-    joined = F.aggregate(parts, F.lit(""), lambda text, part: F.concat(text, part))
-    return (
-        F.when(cells.isNull(), None)
-        .when(function.isin("SelectColumns", "RemoveColumns"), picked(cells, places))
-        .when(function == "SelectRows", F.when(is_equal == (first == "="), cells))
-        .when(function == "AddColumn", F.array_append(cells, joined))
-        .when(function == "ReplaceValue", F.transform(cells, replaced))
-        .when(function == "TransformColumnTypes", F.zip_with(cells, texts, _converted))
-        .otherwise(cells)
-    )
+def after(actions: str, cells: str, rules: Iterable[int]) -> Column:
+    """The cells after these actions, none of them a grouping; null if a filter drops the row.
 
-
-def after(actions: Column | str, cells: Column | str) -> Column:
-    """The cells after these actions, none of them a grouping; null if a filter drops the row."""
-    return F.aggregate(actions, cells, _apply)
+    `rules` are the numbers of all rules that occur. The others stay out of the expression.
+    """
+    rules = [number for number in rules if not RULES[number].of_group]
+    computed = _value("action.programs[place - size(row)]", rules)
+    return F.expr(f"""
+        aggregate({actions}, {cells}, (row, action) -> CASE
+            WHEN row IS NULL THEN NULL
+            WHEN action.function <> 'SelectRows' THEN
+                transform(action.places, place -> if(place < size(row), row[place], {computed}))
+            WHEN {_value("action.programs[0]", rules)} = 'true' THEN row END)""")
+
+
+def aggregate_at(slot: int, aggregates: str, operands: str, rules: Iterable[int]) -> Column:
+    """A group's value for one of its `aggregates`, which are rule numbers and part of the key."""
+    cases = []
+    for number in (number for number in rules if RULES[number].of_group):
+        is_meant = f"get({aggregates}, {slot}) = {number}"
+        value = _on_texts(RULES[number], [f"if({is_meant}, get({operands}, {slot}), NULL)"])
+        cases.append(f"WHEN {is_meant} THEN {value}")
+    return F.expr(f"CASE {' '.join(cases)} END")

@@ -1,61 +1,39 @@
 """Write the steps of a load query, as `m_steps` reads them, as one SELECT in T-SQL or Spark SQL.
 
-Each step becomes a common table expression that spells out its columns, so that they keep their
-order. A word or type that the dialect has no rule for makes the whole result null: no translation
-is better than one that silently leaves something out.
+Each step becomes a common table expression under a comment that explains it. The load order of the
+staging table is carried through all of them, since it decides which row `Table.Distinct` keeps.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from operator import attrgetter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stocktake.functions.m_steps import NUMBER, field_of, is_complete, setting_of, text_of, whole
+from stocktake.functions.m_formulas import NUMBER, kind_of, place_of, text_of, whole
+from stocktake.functions.m_rules import KINDS, RULES, Rule, filled
+from stocktake.functions.m_steps import keys_of
 from stocktake.functions.names import bracketed
-from stocktake.functions.nested import bind
-
-# M types, with their counterparts in T-SQL and in Spark SQL.
-_TYPES = {
-    "type text": ("VARCHAR(MAX)", "STRING"),
-    "type number": ("FLOAT", "DOUBLE"),
-    "type date": ("DATE", "DATE"),
-    "type datetime": ("DATETIME2(6)", "TIMESTAMP_NTZ"),
-    "type logical": ("BIT", "BOOLEAN"),
-    "Int32.Type": ("INT", "INT"),
-    "Int64.Type": ("BIGINT", "BIGINT"),
-    "Currency.Type": ("DECIMAL(19, 4)", "DECIMAL(19, 4)"),
-    "Percentage.Type": ("FLOAT", "DOUBLE"),
-}
-
-# The words of M formulas that give a value, and those that give a truth, as both dialects say them.
-_FUNCTIONS = {
-    "Text.Upper": "UPPER",
-    "Text.Lower": "LOWER",
-    "Text.Trim": "TRIM",
-    "Number.Abs": "ABS",
-    "List.Sum": "SUM",
-    "List.Min": "MIN",
-    "List.Max": "MAX",
-}
-_SPARK_FUNCTIONS = {
-    "Text.Length": "LENGTH",
-    "Text.Contains": "CONTAINS",
-    "Text.StartsWith": "STARTSWITH",
-    "Text.EndsWith": "ENDSWITH",
-    "List.Average": "AVG",
-}
-_VALUES = {
-    **_FUNCTIONS,
-    "Table.RowCount(_)": "COUNT(*)",
-    "&": "||",
-    "/": "* 1E0 / NULLIF(",
-    **{word: word.upper() for word in "null + - * ( ) ,".split()},
-}
-_TRUTHS = {
-    "=": "IS NOT DISTINCT FROM",
-    "<>": "IS DISTINCT FROM",
-    **{word: word.upper() for word in "and or not < <= > >=".split()},
+from stocktake.functions.nested import bind, lookup, record
+from stocktake.functions.text import one_line, snippet
+
+# The column of a staging table that numbers its rows in load order.
+LOAD_ORDER = "row_id"
+
+_EXPLANATIONS = {
+    "Source": "read the staging table in place of the source",
+    "PromoteHeaders": "change nothing, since the staging table has its header already",
+    "SelectColumns": "keep only the listed columns",
+    "RemoveColumns": "leave out the listed columns",
+    "RenameColumns": "give columns new names",
+    "TransformColumnTypes": "convert columns; a value that does not convert becomes NULL",
+    "SelectRows": "keep the rows that meet the condition",
+    "AddColumn": "compute a further column",
+    "ReplaceValue": "replace within the listed columns",
+    "Distinct": "keep the first loaded row of each key",
+    "Group": "sum up the rows of each key",
 }
 
 
@@ -64,153 +42,179 @@ def _join(*parts: Column | str) -> Column:
     return F.concat(*[F.lit(part) for part in parts])
 
 
-def _lookup(table: dict[str, str], key: Column) -> Column:
-    pairs = ", ".join(f"'{word}', '{sql}'" for word, sql in table.items())
-    return F.try_element_at(F.expr(f"map({pairs})"), key)
-
-
-def _listed(parts: Column, separator: str = ", ") -> Column:
-    """Join the parts; null if one of them is."""
-    return bind(parts, lambda all_: F.when(is_complete(all_), F.array_join(all_, separator)))
-
-
-def _divisor_ends(words: Column) -> Column:
-    """The place of the last word of each divisor."""
-
-    def end_from(slash: Column) -> Column:
-        def advance(at: Column, word: Column) -> Column:
-            depth = at["depth"] + (word == "(").cast("int") - (word == ")").cast("int")
-            goes_on = (depth > 0) | word.isin("+", "-", *_FUNCTIONS, *_SPARK_FUNCTIONS)
-            ahead = F.struct(
-                (at["place"] + 1).alias("place"), F.when(goes_on, depth).alias("depth")
-            )
-            return F.when(at["depth"].isNull(), at).otherwise(ahead)
+def _by_kind(forms: Mapping[str, str], kind: Column, sql: Column) -> Column:
+    return F.printf(F.coalesce(lookup(forms, kind), F.lit("%s")), sql) if forms else sql
 
-        start = F.struct(slash.alias("place"), F.lit(0).alias("depth"))
-        return F.aggregate(F.slice(words, slash + 2, F.size(words)), start, advance)["place"]
 
-    return F.transform(words, lambda word, at: F.when(word == "/", end_from(at)).otherwise(-1))
+def _unused(name: str, taken: Column) -> Column:
+    """The name, with as many underscores after it as set it apart from those taken."""
+    rivals = F.filter(taken, lambda one: one.rlike(rf"(?i)\A{name}_*+ *+\z"))
+    longest = F.array_max(F.transform(rivals, lambda one: F.length(one)))
+    return F.rpad(F.lit(name), F.coalesce(longest + 1, F.lit(len(name))), "_")
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a SQL dialect quotes names and texts, and what it has for the types and words of M."""
+    """How a SQL dialect quotes names and texts, and which types and templates are its own.
+
+    Some kinds of value need a special form when they are `read` from a column into a formula,
+    `stored` from a formula in a column, or `grouped` by.
+    """
 
     name: Callable[[Column], Column]
     text: Callable[[Column], Column]
-    types: dict[str, str]
-    value_words: dict[str, str]
+    template: Callable[[Rule], str]
+    types: Mapping[str, str]
+    read: Mapping[str, str]
+    stored: Mapping[str, str]
+    grouped: Mapping[str, str]
 
     def literal(self, word: Column) -> Column:
-        """The SQL for a string, a number or null."""
-        return F.coalesce(self.text(text_of(word)), F.upper(whole(word, f"({NUMBER}|null)")))
+        """The SQL for a string or a number."""
+        return F.coalesce(self.text(text_of(word)), whole(word, f"({NUMBER})"))
 
     def select(self, steps: Column, staging_table: Column) -> Column:
-        """The whole query, for steps that have their inputs and outputs."""
+        """The whole query, for steps that are resolved and fit their columns."""
+        table, taken = self.name(staging_table), F.flatten(steps["outputs"])
+
+        def query(helpers: Column) -> Column:
+            def expression(step: Column, at: Column) -> Column:
+                source = F.when(at == 0, table).otherwise(_join("step_", at))
+                return F.format_string(
+                    "-- %s: %s\n--   M: %s\nstep_%s AS (%s)",
+                    one_line(step["name"]),
+                    lookup(_EXPLANATIONS, step["function"]),
+                    one_line(snippet(step["written"])),
+                    at + 1,
+                    self._step(step, source, helpers["order"], helpers["copy"]),
+                )
 
-        def expression(step: Column, at: Column) -> Column:
-            source = F.when(at == 0, self.name(staging_table)).otherwise(_join("step_", at))
-            return _join("step_", at + 1, " AS (", self._step(step, source), ")")
+            return F.format_string(
+                "-- Prerequisite: the source %s\n"
+                "--   is loaded into %s as text columns, with the load order in %s.\n"
+                "WITH\n%s\nSELECT %s FROM step_%s",
+                one_line(snippet(F.get(steps, 0)["written"])),
+                one_line(table),
+                helpers["order"],
+                F.array_join(F.transform(steps, expression), ",\n"),
+                self._names(F.element_at(steps, -1)["outputs"]),
+                F.size(steps),
+            )
 
-        expressions = _listed(F.transform(steps, expression), ",\n     ")
-        return _join("WITH ", expressions, "\nSELECT * FROM step_", F.size(steps))
+        order, copy = (self.name(_unused(name, taken)) for name in (LOAD_ORDER, "copy_no"))
+        return bind(record(order=order, copy=copy), query)
 
     def _names(self, names: Column) -> Column:
         return F.array_join(F.transform(names, lambda name: self.name(name)), ", ")
 
-    def _as_text(self, value: Column) -> Column:
-        return _join("CAST(", value, f" AS {self.types['type text']})")
-
-    def _formula(self, words: Column, is_condition: Column) -> Column:
-        """Translate word by word. A column that is compared with a text is text, null being ""."""
-
-        def translated(word: Column, at: Column) -> Column:
-            field, key = self.name(field_of(word)), F.replace(word, F.lit(" "))
-            compares = F.get(words, at + 1).isin("=", "<>") & F.get(words, at + 2).startswith('"')
-            return F.coalesce(
-                F.when(
-                    compares, _join("COALESCE(", self._as_text(field), ", '')")
-                ).otherwise(field),
-                self.literal(word),
-                _lookup(self.value_words, key),
-                F.when(is_condition, _lookup(_TRUTHS, key)),
-            )
+    def _cast(self, sql: Column, kind: Column) -> Column:
+        cast = F.format_string("CAST(%s AS %s)", sql, lookup(self.types, kind))
+        return _by_kind(self.read, kind, cast)
+
+    def _as(self, value: Column, kind: Column) -> Column:
+        """The `sql` of a value, where one of this kind is wanted."""
+        has, sql = value["kind"], value["sql"]
+        is_fit = (has == kind) | (has == "quoted") | ((has == "digits") & (kind == "integer"))
+        return F.when(is_fit, sql).otherwise(self._cast(sql, kind))
+
+    def _formula(self, program: Column, inputs: Column) -> Column:
+        """The SQL for a program, built on a stack that has the newest operand first."""
+        slots = ["%1$s", "%2$s", "%3$s"]
+        forms = [
+            {"form": filled(self.template(rule).replace("%", "%%"), slots), "takes": rule.takes}
+            for rule in RULES
+        ]
+        schema = "array<struct<form: string, takes: array<string>>>"
+        rules = F.from_json(F.lit(json.dumps(forms)), schema)
+
+        def advance(stack: Column, term: Column) -> Column:
+            def applied(rule: Column) -> Column:
+                given = F.reverse(F.slice(stack, 1, term["arity"]))
+                operands = F.zip_with(given, rule["takes"], lambda one, to: self._as(one, to))
+                return bind(
+                    operands,
+                    lambda sql: F.printf(rule["form"], *[F.get(sql, at) for at in range(3)]),
+                )
 
-        def with_divisors_closed(ends: Column) -> Column:
-            def closed(word: Column, at: Column) -> Column:
-                closing = F.when(F.array_contains(ends, at), ", 0)").otherwise("")
-                return F.concat(translated(word, at), closing)
-
-            return _listed(F.transform(words, closed), " ")
-
-        return bind(_divisor_ends(words), with_divisors_closed)
-
-    def _changed(self, step: Column, name: Column) -> Column:
-        """The value that a step gives one of the columns that it lists."""
-        function, column = step["function"], self.name(name)
-        old, new = (self.literal(F.get(step["settings"], at)) for at in (0, 1))
-        in_text = _join("REPLACE(", self._as_text(column), ", ", old, ", ", new, ")")
-        is_old = _join(column, " IS NOT DISTINCT FROM ", old)
-        as_whole = _join("CASE WHEN ", is_old, " THEN ", new, " ELSE ", column, " END")
-        how, m_type = F.get(step["settings"], 2), setting_of(step, name)
-        filled = _join("NULLIF(TRIM(", self._as_text(column), "), '')")
-        converted = _join("TRY_CAST(", filled, " AS ", _lookup(self.types, m_type), ")")
-        return (
-            F.when(
-                function == "ReplaceValue",
-                F.when(how == "Replacer.ReplaceText", in_text).when(
-                    how == "Replacer.ReplaceValue", as_whole
-                ),
+            kind, text = term["kind"], term["text"]
+            column = _by_kind(self.read, kind, self.name(F.get(inputs, term["place"])))
+            sql = (
+                F.when(term["rule"].isNotNull(), bind(F.get(rules, term["rule"]), applied))
+                .when(term["place"].isNotNull(), column)
+                .when(kind == "quoted", self.text(text))
+                .when(kind == "logical", self._cast(self.text(text), kind))
+                .when(kind == "number", _join(text, "E0"))
+                .otherwise(F.coalesce(text, F.lit("NULL")))
             )
-            .when(function == "RenameColumns", column)
-            .when(m_type == "type text", self._as_text(column))
-            .otherwise(converted)
+            rest = F.slice(stack, term["arity"] + 1, F.size(stack))
+            return F.concat(F.array(record(sql=sql, kind=kind)), rest)
+
+        start = F.array().cast("array<struct<sql: string, kind: string>>")
+        return F.aggregate(
+            program, start, advance, lambda stack: self._as(F.get(stack, 0), kind_of(program))
         )
 
-    def _step(self, step: Column, source: Column) -> Column:
-        function, listed, outputs = step["function"], step["columns"], step["outputs"]
-        changes = function.isin("RenameColumns", "TransformColumnTypes", "ReplaceValue")
-        first_added = F.size(outputs) - F.size(step["adds"])
+    def _keys(self, step: Column) -> Column:
+        def key(name: Column) -> Column:
+            kind = F.get(step["kinds"], place_of(name, step["outputs"]))
+            return _by_kind(self.grouped, kind, self.name(name))
 
-        def statement(formulas: Column) -> Column:
-            def selected(output: Column, at: Column) -> Column:
-                given, alias = F.get(step["inputs"], at), _join(" AS ", self.name(output))
-                is_changed = changes & F.array_contains(listed, given)
-                return (
-                    F.when(at >= first_added, _join(F.get(formulas, at - first_added), alias))
-                    .when(is_changed, _join(self._changed(step, given), alias))
-                    .otherwise(self.name(output))
-                )
+        return F.array_join(F.transform(keys_of(step), key), ", ")
+
+    def _step(self, step: Column, source: Column, order: Column, copy: Column) -> Column:
+        function, inputs = step["function"], step["inputs"]
 
-            keys = self._names(F.when(F.size(listed) > 0, listed).otherwise(outputs))
-            copy = _join(
-                "ROW_NUMBER() OVER (PARTITION BY ", keys, " ORDER BY ", self._names(outputs)
+        def statement(formulas: Column) -> Column:
+            def selected(place: Column, at: Column) -> Column:
+                output, given = F.get(step["outputs"], at), F.get(inputs, place)
+                value = F.coalesce(self.name(given), F.get(formulas, place - F.size(inputs)))
+                stored = _by_kind(self.stored, F.get(step["kinds"], at), value)
+                is_new = given.isNull() | (function == "Source")
+                sql = F.when(is_new, stored).otherwise(self.name(given))
+                return F.concat_ws(" AS ", F.array_distinct(F.array(sql, self.name(output))))
+
+            firsts = F.format_string(
+                "(SELECT *, ROW_NUMBER() OVER (PARTITION BY %1$s ORDER BY %2$s) AS %3$s "
+                "FROM %4$s) AS numbered WHERE %3$s = 1",
+                self._keys(step),
+                order,
+                copy,
+                source,
             )
-            numbered = _join("(SELECT *, ", copy, ") AS _copy FROM ", source, ") AS numbered")
             rows = (
                 F.when(function == "SelectRows", _join(source, " WHERE ", F.get(formulas, 0)))
-                .when(function == "Group", _join(source, " GROUP BY ", keys))
-                .when(function == "Distinct", _join(numbered, " WHERE _copy = 1"))
+                .when(function == "Group", _join(source, " GROUP BY ", self._keys(step)))
+                .when(function == "Distinct", firsts)
                 .otherwise(source)
             )
-            return _join("SELECT ", _listed(F.transform(outputs, selected)), " FROM ", rows)
+            earliest = F.when(function == "Group", _join("MIN(", order, ") AS ", order))
+            columns = F.array_join(F.transform(step["places"], selected), ", ")
+            return _join("SELECT ", earliest.otherwise(order), ", ", columns, " FROM ", rows)
 
-        is_filter = function == "SelectRows"
-        return bind(
-            F.transform(step["formulas"], lambda one: self._formula(one, is_filter)), statement
-        )
+        formulas = F.transform(step["programs"], lambda one: self._formula(one, inputs))
+        return bind(formulas, statement)
 
 
+# T-SQL has conditions but no truth values, and by default ignores case and trailing spaces.
 TSQL = Dialect(
     name=bracketed,
     text=lambda text: _join("N'", F.replace(text, F.lit("'"), F.lit("''")), "'"),
-    types={m_type: sql for m_type, (sql, _) in _TYPES.items()},
-    value_words=_VALUES | {"true": "1", "false": "0"},
+    template=attrgetter("tsql"),
+    types={kind: tsql for kind, (_, tsql) in KINDS.items()},
+    read={"logical": "(%s = 1)"},
+    stored={
+        "text": "CAST(%s AS NVARCHAR(MAX)) COLLATE Latin1_General_100_BIN2",
+        "logical": "CAST(CASE WHEN %1$s THEN 1 WHEN NOT %1$s THEN 0 END AS BIT)",
+    },
+    grouped={"text": "%1$s, DATALENGTH(%1$s)"},
 )
 SPARK_SQL = Dialect(
     name=lambda name: _join("`", F.replace(name, F.lit("`"), F.lit("``")), "`"),
-    text=lambda text: _join("'", F.regexp_replace(text, r"['\\]", r"\\$0"), "'"),
-    types={m_type: sql for m_type, (_, sql) in _TYPES.items()},
-    value_words=_VALUES | _SPARK_FUNCTIONS | _TRUTHS | {"true": "TRUE", "false": "FALSE"},
+    text=lambda text: _join("'", F.regexp_replace(text, r"['\\]|(?<=\$)\{", r"\\$0"), "'"),
+    template=attrgetter("spark"),
+    types={kind: spark for kind, (spark, _) in KINDS.items()},
+    read={},
+    stored={},
+    grouped={},
 )
 DIALECTS = {"tsql": TSQL, "spark": SPARK_SQL}

@@ -5,15 +5,18 @@ functions are taken apart. The step that connects to the source stands for the s
 which the data is taken to be loaded already, with its header promoted. Everything here is a column
 expression, so queries are read in the JVM, without a shuffle.
 
-A step is a struct of its `name`, its `function`, the `columns` that it lists, their `settings`, the
-columns that it `adds`, the words of its `formulas`, and the names of its `inputs` and `outputs`.
+As read, a step is a struct of its `name`, its `function`, the `columns` that it lists, their
+`settings`, the columns that it `adds`, its `formulas`, and how it is `written`. `resolved` then
+follows the columns of a staging table through the steps.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stocktake.functions.nested import bind
-from stocktake.functions.text import first_match, strip
+from stocktake.functions import m_formulas
+from stocktake.functions.m_formulas import NUMBER, name_of, place_of, text_of, whole
+from stocktake.functions.nested import bind, record
+from stocktake.functions.text import strip
 
 SOURCES = r"(?:Sql|Oracle|PostgreSQL|MySQL)\.Databases?|Csv\.Document|Excel\.Workbook|OData\.Feed"
 
@@ -31,7 +34,9 @@ FUNCTIONS = {
     "Group": (3, 3),
 }
 
-NUMBER = r"[0-9]++(?:\.[0-9]++)?"
+# The steps that need the rows of a key together.
+GROUPINGS = ("Distinct", "Group")
+_LISTING_PAIRS = ("RenameColumns", "TransformColumnTypes", "Group")
 
 _STRING = r'"(?:[^"]++|"")*+"'
 _NAME = rf"#{_STRING}|[\w.]++"
@@ -40,31 +45,7 @@ _WORD = rf"{_STRING}|{_FIELD}|[\w.]++(?: *\( *_ *\))?|<>|<=|>=|\S"
 _PIECE = rf'(?s)(?:{_STRING}|[^"(\[{{}}\]),]++)++|.'
 
 
-def whole(text: Column, pattern: str) -> Column:
-    """Group 1 of the pattern, if that matches all of the text."""
-    return first_match(text, rf"(?sU)\A\s*+{pattern}\s*+\z")
-
-
-def text_of(literal: Column) -> Column:
-    """The content of a string literal; null for anything else, and for escapes such as `#(tab)`."""
-    return F.replace(whole(literal, r'#?"((?:[^"#]++|""|#(?!\())*+)"'), F.lit('""'), F.lit('"'))
-
-
-def _name(name: Column) -> Column:
-    return bind(name, lambda written: F.coalesce(text_of(written), written))
-
-
-def field_of(word: Column) -> Column:
-    """The column that a word such as `[Net Amount]` names; null for any other word."""
-    return _name(whole(word, r"\[(.+)\]"))
-
-
-def place_of(name: Column, names: Column) -> Column:
-    """Where the name first stands among the names, from 0; -1 if it does not."""
-    return F.array_position(names, name).cast("int") - 1
-
-
-def setting_of(step: Column, column: Column) -> Column:
+def _setting_of(step: Column, column: Column) -> Column:
     """What a list of {column, setting} says about a column; of several entries the last counts."""
     return F.get(F.reverse(step["settings"]), place_of(column, F.reverse(step["columns"])))
 
@@ -81,8 +62,7 @@ def _top_level(text: Column) -> Column:
     """
 
     def state(depth: Column, items: Column, item: Column, outline: Column) -> Column:
-        fields = {"depth": depth, "items": items, "item": item, "outline": outline}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
+        return record(depth=depth, items=items, item=item, outline=outline)
 
     def advance(at: Column, piece: Column) -> Column:
         change = F.when(piece.isin(*"([{"), 1).when(piece.isin(*")]}"), -1).otherwise(0)
@@ -108,8 +88,15 @@ def _list(text: Column) -> Column:
     return _top_level(whole(text, r"\{(.*)\}"))["items"]
 
 
-def _words(formula: Column) -> Column:
-    return F.regexp_extract_all(whole(formula, r"each\b(\s*+\S.*)"), F.lit(_WORD), 0)
+def _formula(text: Column) -> Column:
+    words = F.regexp_extract_all(whole(text, r"each\b(\s*+\S.*)"), F.lit(_WORD), 0)
+    return m_formulas.in_postfix(words)
+
+
+def _braced(text: Column, of_pairs: Column | bool) -> Column:
+    """M lets a lone name or a lone pair stand for a list of one."""
+    is_list = F.when(F.lit(of_pairs), text.rlike(r"\A\{\s*+\{")).otherwise(text.startswith("{"))
+    return F.when(is_list, text).otherwise(F.format_string("{%s}", text))
 
 
 def _table_step(name: Column, function: Column, arguments: Column) -> Column:
@@ -121,7 +108,8 @@ def _table_step(name: Column, function: Column, arguments: Column) -> Column:
     def parts(listed: Column) -> Column:
         firsts, seconds = (F.transform(listed, lambda entry: F.get(entry, at)) for at in (0, 1))
         none, second, third = F.array(), F.slice(arguments, 2, 1), F.slice(arguments, 3, 1)
-        columns = only("Group", _list(F.get(arguments, 1))).otherwise(firsts)
+        keys = _list(_braced(F.get(arguments, 1), of_pairs=False))
+        columns = only("Group", keys).otherwise(firsts)
         settings = only("ReplaceValue", F.slice(arguments, 2, 3)).otherwise(seconds)
         settings = only("RenameColumns", F.transform(seconds, text_of)).otherwise(settings)
         adds = only("Group", firsts).when(function == "AddColumn", second).otherwise(none)
@@ -130,11 +118,11 @@ def _table_step(name: Column, function: Column, arguments: Column) -> Column:
         return F.struct(
             name.alias("name"),
             function.alias("function"),
-            _name(whole(F.get(arguments, 0), f"({_NAME})")).alias("source"),
+            name_of(whole(F.get(arguments, 0), f"({_NAME})")).alias("source"),
             F.transform(columns, text_of).alias("columns"),
             settings.alias("settings"),
             F.transform(adds, text_of).alias("adds"),
-            F.transform(formulas, _words).alias("formulas"),
+            F.transform(formulas, _formula).alias("formulas"),
         )
 
     def checked(step: Column) -> Column:
@@ -151,9 +139,8 @@ def _table_step(name: Column, function: Column, arguments: Column) -> Column:
 
     # A list, of names or of pairs, is the last argument of all functions that take one.
     has_list = ~function.isin("Source", "PromoteHeaders", "SelectRows", "AddColumn")
-    entries = F.transform(
-        _list(F.get(F.reverse(arguments), 0)), lambda item: F.coalesce(_list(item), F.array(item))
-    )
+    items = _list(_braced(F.get(F.reverse(arguments), 0), function.isin(*_LISTING_PAIRS)))
+    entries = F.transform(items, lambda item: F.coalesce(_list(item), F.array(item)))
     listed = F.when(has_list & (F.size(arguments) > 1), entries).otherwise(F.array())
     return bind(bind(listed, parts), checked)
 
@@ -168,11 +155,14 @@ def _step(definition: Column) -> Column:
         loads = connects & whole(_top_level(formula)["outline"], f"({_NAME})").isNotNull()
         function = F.when(loads, "Source").otherwise(whole(formula, r"Table\.(?!Source)(\w+).*"))
         arguments = _top_level(whole(formula, r"Table\.\w++\s*+\((.*)\)"))["items"]
-        return F.struct(function.alias("function"), arguments.alias("arguments"))
+        return record(function=function, arguments=arguments, written=formula)
+
+    def step(found: Column) -> Column:
+        name = name_of(whole(definition, rf"({_NAME})\s*+=.*"))
+        parts = _table_step(name, found["function"], found["arguments"])
+        return bind(parts, lambda one: one.withField("written", found["written"]))
 
-    name = _name(whole(definition, rf"({_NAME})\s*+=.*"))
-    found = bind(whole(definition, rf"(?:{_NAME})\s*+=\s*+(.*)"), call)
-    return bind(found, lambda one: _table_step(name, one["function"], one["arguments"]))
+    return bind(bind(whole(definition, rf"(?:{_NAME})\s*+=\s*+(.*)"), call), step)
 
 
 def without_comments(m_code: Column | str) -> Column:
@@ -180,6 +170,11 @@ def without_comments(m_code: Column | str) -> Column:
     return F.regexp_replace(m_code, rf"({_STRING}|{_FIELD})|//.*+|(?s:/\*.*?\*/)", "$1")
 
 
+def is_query(code: Column) -> Column:
+    """The code is a `let` expression; false for null."""
+    return whole(code, r"(let)\b.*\bin\b\s*+\S.*").isNotNull()
+
+
 def parameter_of(code: Column) -> Column:
     """The string or number, as written, if the code is just a parameter."""
     return whole(_top_level(code)["outline"], rf"({_STRING}|{NUMBER})(?:\s*+meta)?")
@@ -190,7 +185,7 @@ def chain_of(code: Column) -> Column:
 
     def lead_back(steps: Column) -> Column:
         def prepend(chain: Column, step: Column) -> Column:
-            result = _name(whole(code, rf"let\s.*\sin\s++({_NAME})"))
+            result = name_of(whole(code, rf"let\s.*\sin\s++({_NAME})"))
             wanted = F.when(F.size(chain) == 0, result).otherwise(F.get(chain, 0)["source"])
             return F.when(step["name"] == wanted, F.concat(F.array(step), chain)).otherwise(chain)
 
@@ -205,39 +200,98 @@ def chain_of(code: Column) -> Column:
     return bind(bind(F.transform(definitions, _step), lead_back), if_understood)
 
 
-def _outputs(step: Column, inputs: Column) -> Column:
-    function, listed = step["function"], step["columns"]
-    renamed = F.transform(inputs, lambda column: F.coalesce(setting_of(step, column), column))
+def _changes(step: Column, before: Column) -> Column:
+    """The `name` and `formula` of each column whose values the step converts or replaces."""
+    function = step["function"]
+
+    def formula(name: Column) -> Column:
+        types = F.filter(step["settings"], lambda _, at: F.get(step["columns"], at) == name)
+        is_text = F.get(before["kinds"], place_of(name, before["outputs"])) == "text"
+        stays_text = is_text & F.forall(types, lambda m_type: m_type == "type text")
+        words = F.when(function == "ReplaceValue", step["settings"])
+        words = words.when((function == "TransformColumnTypes") & ~stays_text, types)
+        return record(name=name, formula=F.concat(F.array(m_formulas.field_word(name)), words))
+
+    columns = F.transform(F.array_distinct(step["columns"]), formula)
+    return F.filter(columns, lambda column: column["formula"].isNotNull())
+
+
+def _resolved(step: Column, before: Column, changes: Column) -> Column:
+    function, listed, inputs = step["function"], step["columns"], before["outputs"]
     kept = (
         F.when(function.isin("SelectColumns", "Group"), listed)
         .when(function == "RemoveColumns", F.array_except(inputs, listed))
-        .when(function == "RenameColumns", renamed)
         .otherwise(inputs)
     )
-    return F.concat(kept, step["adds"])
+
+    def renamed(name: Column) -> Column:
+        return F.coalesce(F.when(function == "RenameColumns", _setting_of(step, name)), name)
+
+    def place(name: Column) -> Column:
+        change = place_of(name, changes["name"])
+        return F.when(change >= 0, F.size(inputs) + change).otherwise(place_of(name, inputs))
+
+    def program(formula: Column) -> Column:
+        return m_formulas.program_of(formula, inputs, before["kinds"], function == "Group")
+
+    def with_kinds(found: Column) -> Column:
+        kinds = F.concat(before["kinds"], F.transform(found["programs"], m_formulas.kind_of))
+        return record(
+            **{name: step[name] for name in ("name", "function", "written", "columns")},
+            inputs=inputs,
+            outputs=F.concat(F.transform(kept, renamed), step["adds"]),
+            kinds=F.transform(found["places"], lambda at: F.get(kinds, at)),
+            places=found["places"],
+            programs=found["programs"],
+        )
+
+    added = F.transform(step["adds"], lambda _, at: F.size(inputs) + at)
+    places = F.concat(F.transform(kept, place), added)
+    programs = F.transform(F.concat(step["formulas"], changes["formula"]), program)
+    return bind(record(places=places, programs=programs), with_kinds)
 
 
-def with_columns(chain: Column, staged_columns: Column) -> Column:
-    """Give each step its `inputs` and `outputs`, starting from the staging table's columns."""
-    stages = F.aggregate(
-        chain,
-        F.array(staged_columns).cast("array<array<string>>"),
-        lambda known, step: F.concat(known, F.array(_outputs(step, F.element_at(known, -1)))),
+def resolved(chain: Column, staged_columns: Column) -> Column:
+    """Follow the staging table's columns, all of them text, through the steps.
+
+    Each step then has its `inputs`, its `programs`, and its `outputs` with their `kinds`. The
+    `places` tell where each output comes from, counting through the inputs and then the programs.
+    """
+
+    def advance(known: Column, step: Column) -> Column:
+        before = F.element_at(known, -1)
+        following = bind(_changes(step, before), lambda changes: _resolved(step, before, changes))
+        return F.concat(known, F.array(following))
+
+    names = ", ".join(f"{name} array<string>" for name in ("columns", "inputs", "outputs", "kinds"))
+    fields = f"name string, function string, written string, {names}, places array<int>"
+    texts = F.array_repeat(F.lit("text"), F.size(staged_columns))
+    # The casts allow for the nulls that later steps may hold.
+    staging = (
+        F.from_json(F.lit("{}"), f"{fields}, programs array<array<{m_formulas.TERM}>>")
+        .withField("outputs", staged_columns.cast("array<string>"))
+        .withField("kinds", texts.cast("array<string>"))
     )
-    return bind(
-        stages,
-        lambda known: F.transform(
-            chain,
-            lambda step, at: step.withField("inputs", known[at]).withField(
-                "outputs", known[at + 1]
-            ),
-        ),
+    return F.aggregate(
+        chain, F.array(staging), advance, lambda known: F.slice(known, 2, F.size(known))
     )
 
 
+def keys_of(step: Column) -> Column:
+    """The columns by which a resolved grouping tells rows apart: those listed, or else all."""
+    return F.when(F.size(step["columns"]) > 0, step["columns"]).otherwise(step["inputs"])
+
+
+def has_rules(step: Column) -> Column:
+    """Every formula of a resolved step has a program, and that of a filter gives a truth."""
+    is_condition = m_formulas.kind_of(F.get(step["programs"], 0)) == "logical"
+    return is_complete(step["programs"]) & ((step["function"] != "SelectRows") | is_condition)
+
+
 def columns_fit(step: Column) -> Column:
-    """The step names only columns that it gets, and leaves some, all with different names."""
-    fields = F.array_compact(F.transform(F.flatten(step["formulas"]), field_of))
-    unknown = F.array_except(F.concat(step["columns"], fields), step["inputs"])
+    """A resolved step names only columns that it gets, and leaves some, all of different names."""
+    unknown = F.array_except(step["columns"], step["inputs"])
+    reads_unknown = F.exists(F.flatten(step["programs"]), lambda term: term["place"].eqNullSafe(-1))
     left = F.size(step["outputs"])
-    return (F.size(unknown) == 0) & (left > 0) & (left == F.size(F.array_distinct(step["outputs"])))
+    is_distinct = left == F.size(F.array_distinct(step["outputs"]))
+    return (F.size(unknown) == 0) & ~reads_unknown & (left > 0) & is_distinct

@@ -1,6 +1,7 @@
 """Helpers for JSON text and for arrays in which any level may be absent."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,3 +43,13 @@ def flat_map(items: Column | str, expand: Callable[[Column], Column]) -> Column:
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `use` mentions it."""
     return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+
+
+def record(**fields: Column | int | bool) -> Column:
+    """A struct of named columns and constants."""
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+
+def lookup(table: Mapping[str, object], key: Column) -> Column:
+    """What a small fixed table has for the key, as text; null if nothing."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string, string>"), key)

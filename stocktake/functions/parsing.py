@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.text import first_match
 
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+WHOLE_NUMBER = r"[+-]?[0-9]++"
+ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def _finite(number: Column) -> Column:
@@ -19,7 +22,7 @@ def _finite(number: Column) -> Column:
 
 def cell_number(text: Column | str) -> Column:
     """Read a hand-typed figure such as " 1,250 " or "4.5e3" as a finite double."""
-    digits = first_match(F.replace(text, F.lit(",")), rf"(?U)\A\s*+({_DECIMAL})\s*+\z")
+    digits = first_match(F.replace(text, F.lit(",")), rf"(?U)\A\s*+({DECIMAL})\s*+\z")
     return _finite(digits.cast("double"))
 
 
@@ -33,14 +36,14 @@ def header_date(text: Column | str) -> Column:
 
 def iso_date(text: Column | str) -> Column:
     """Read a calendar date of the years 1 to 9999, written exactly as yyyy-mm-dd."""
-    return first_match(text, r"\A *+((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}) *+\z").try_cast("date")
+    return first_match(text, rf"\A *+({ISO_DATE}) *+\z").try_cast("date")
 
 
 def whole_number(text: Column | str) -> Column:
     """Read an optional sign and ASCII digits as a 64-bit integer."""
-    return first_match(text, r"\A *+([+-]?[0-9]++) *+\z").try_cast("bigint")
+    return first_match(text, rf"\A *+({WHOLE_NUMBER}) *+\z").try_cast("bigint")
 
 
 def decimal_number(text: Column | str) -> Column:
     """Read a plain decimal or scientific number as a finite double."""
-    return _finite(first_match(text, rf"\A *+({_DECIMAL}) *+\z").cast("double"))
+    return _finite(first_match(text, rf"\A *+({DECIMAL}) *+\z").cast("double"))

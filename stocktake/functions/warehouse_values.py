@@ -5,11 +5,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stocktake.functions.parsing import cell_number, iso_date, whole_number
+from stocktake.functions.parsing import CLOCK, cell_number, iso_date, whole_number
 from stocktake.functions.text import first_match, non_empty, strip
 from stocktake.functions.warehouse_types import EXACT_TYPES, GUESSED_TYPES
 
-_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _GUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 
 
@@ -37,9 +36,9 @@ def _typed(text: Column, sql_type: str) -> Column:
         case ("DATE",):
             return iso_date(text)
         case "TIME", *_:
-            return first_match(text, rf"\A({_CLOCK})\z")
+            return first_match(text, rf"\A({CLOCK})\z")
         case "DATETIME2", *_:
-            day = iso_date(first_match(text, rf"\A(\S{{10}})(?: {_CLOCK})?\z"))
+            day = iso_date(first_match(text, rf"\A(\S{{10}})(?: {CLOCK})?\z"))
             return F.when(day.isNotNull(), text.try_cast("timestamp_ntz"))
         case ("BIT",):
             return first_match(text, r"(?i)\A(0|1|true|false)\z").cast("boolean")
@@ -53,6 +52,11 @@ def stated_value(text: Column, sql_type: Column) -> Column:
     return F.when(sql_type.startswith("VAR"), text).otherwise(non_empty(F.trim(text)))
 
 
+def fits(text: Column, sql_type: str) -> Column:
+    """A text that is not blank converts to this one type."""
+    return _typed(stated_value(text, F.lit(sql_type)), sql_type).isNotNull()
+
+
 def warehouse_value(stated: Column, sql_type: Column) -> Column:
     """The `stated_value` in the type, as a variant; null if it does not fit."""
     value = F.when(stated.isNull(), None)

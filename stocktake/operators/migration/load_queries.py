@@ -87,28 +87,26 @@ def with_staging(expressions: DataFrame, staging_columns: DataFrame) -> DataFram
 def read_steps(queries: DataFrame) -> DataFrame:
     """From `m_code` and `staged`, add the `steps` or `parameter`, `status` and `output_columns`.
 
-    The status is "translated", or the first that holds of "no_code", "parameter", "unsupported"
-    (a step has no rule), "not_staged" and "wrong_columns" (a step names a column that is not
-    there, makes one twice or leaves none).
+    The status is the first that holds of "no_query" (no `let` expression, as in a parameter),
+    "not_staged", "unsupported" (a step or formula has no rule), "bad_column" (a step names a column
+    that is not there, makes one twice or leaves none) and "translated". Every translated query can
+    be both written as SQL and run.
     """
+    code, steps = F.col("code"), F.col("steps")
     rows = with_costly_column(queries, "code", m_steps.without_comments("m_code"))
-    rows = with_costly_column(rows, "steps", m_steps.chain_of(F.col("code")))
-    steps, parameter = F.col("steps"), F.col("parameter")
-    rows = with_costly_column(
-        rows, "steps", m_steps.with_columns(steps, F.col("staged.column_name"))
-    )
-    rows = rows.withColumn("parameter", F.when(steps.isNull(), m_steps.parameter_of(F.col("code"))))
+    rows = with_costly_column(rows, "steps", m_steps.chain_of(code))
+    rows = with_costly_column(rows, "steps", m_steps.resolved(steps, F.col("staged.column_name")))
     status = (
-        F.when(non_empty(strip("code")).isNull(), "no_code")
-        .when(parameter.isNotNull(), "parameter")
-        .when(steps.isNull(), "unsupported")
+        F.when(~m_steps.is_query(code), "no_query")
         .when(F.col("staged").isNull(), "not_staged")
+        .when(steps.isNull() | ~F.forall(steps, m_steps.has_rules), "unsupported")
         .when(F.forall(steps, m_steps.columns_fit), "translated")
-        .otherwise("wrong_columns")
+        .otherwise("bad_column")
     )
     outputs = F.expr("if(status = 'translated', element_at(steps, -1).outputs, NULL)")
+    parameter = F.when(F.col("status") == "no_query", m_steps.parameter_of(code))
     rows = with_costly_column(rows, "status", status)
-    return rows.withColumn("output_columns", outputs).drop("code")
+    return rows.withColumns({"output_columns": outputs, "parameter": parameter}).drop("code")
 
 
 def by_rules(queries: DataFrame, dialect: Dialect = TSQL) -> DataFrame:
@@ -117,12 +115,7 @@ def by_rules(queries: DataFrame, dialect: Dialect = TSQL) -> DataFrame:
     value = dialect.literal(F.col("parameter"))
     constant = F.concat(F.lit("SELECT "), value, F.lit(" AS parameter_value"))
     sql = F.when(F.col("status") == "translated", select).otherwise(constant)
-    no_rule = "status IN ('translated', 'parameter') AND generated_sql IS NULL"
-    return (
-        with_costly_column(read_steps(queries), "generated_sql", sql)
-        .withColumn("status", F.expr(f"if({no_rule}, 'unsupported', status)"))
-        .drop("steps", "parameter")
-    )
+    return with_costly_column(read_steps(queries), "generated_sql", sql).drop("steps", "parameter")
 
 
 def ask_model(
@@ -141,7 +134,7 @@ def ask_model(
         unfenced = strip(F.regexp_replace("response", r"(?m)^```\w*[ \t]*$", ""))
         answers = call_each(prompts, ["prompt"], connect, connections, pause)
         answers = answers.select("prompt", unfenced.alias("generated_sql"))
-        status = """CASE WHEN prompt IS NULL THEN 'no_code'
+        status = """CASE WHEN prompt IS NULL THEN 'no_query'
                          WHEN generated_sql <> '' THEN 'translated'
                          ELSE 'no_answer' END"""
         return (

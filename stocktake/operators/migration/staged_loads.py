@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions import m_rows
-from stocktake.functions.m_steps import is_complete, place_of
+from stocktake.functions.m_formulas import place_of
+from stocktake.functions.m_steps import GROUPINGS
 from stocktake.functions.nested import bind
 from stocktake.functions.warehouse_values import stated_value, warehouse_value
 from stocktake.operators.common import salted_join, with_costly_column
@@ -26,30 +27,27 @@ ROW = [*QUERY, "row_id"]
 def plan_queries(expressions: DataFrame, staging_columns: DataFrame) -> DataFrame:
     """Each distinct load query with its `status`, `query_no`, `output_columns` and `actions`.
 
-    The translated queries of a table are numbered from 1 in the order of their code. They get the
-    status "run", or "needs_sql" if a formula goes beyond `m_rows`. The others keep the status that
-    `read_steps` gives them.
+    The translated queries of a table are numbered from 1 in the order of their code, and get the
+    status "run". The others keep the status that `read_steps` gives them.
     """
     distinct = expressions.select(*TABLE, "m_code").distinct()
     read = read_steps(with_staging(distinct, staging_columns))
-    is_translated = F.col("status") == "translated"
-    actions = F.when(is_translated, F.transform("steps", m_rows.action_of))
-    in_order = Window.partitionBy(*TABLE, "status").orderBy("m_code")
-    outcome = F.when(is_complete(F.col("actions")), "run").when(is_translated, "needs_sql")
-    return with_costly_column(read, "actions", actions).select(
+    is_run = F.col("status") == "run"
+    plans = read.select(
         *TABLE,
-        F.when(is_translated, F.row_number().over(in_order)).alias("query_no"),
         "m_code",
-        outcome.otherwise(F.col("status")).alias("status"),
+        F.expr("if(status = 'translated', 'run', status) AS status"),
         "output_columns",
         F.col("staged.column_no").alias("column_nos"),
-        "actions",
+        F.when(F.col("status") == "translated", m_rows.actions_of(F.col("steps"))).alias("actions"),
     )
+    query_no = F.row_number().over(Window.partitionBy(*TABLE, "status").orderBy("m_code"))
+    return plans.select(*TABLE, F.when(is_run, query_no).alias("query_no"), *plans.columns[2:])
 
 
 def _waves(runnable: DataFrame) -> DataFrame:
     """Per query and `wave`: the `actions` within the row, and the `grouping` that follows them."""
-    groupings = f"transform(actions, (one, at) -> if(one.function IN {m_rows.GROUPINGS}, at, NULL))"
+    groupings = f"transform(actions, (one, at) -> if(one.function IN {GROUPINGS}, at, NULL))"
     return (
         runnable.withColumn(
             "ends", F.expr(f"array_append(array_compact({groupings}), size(actions))")
@@ -66,29 +64,52 @@ def _waves(runnable: DataFrame) -> DataFrame:
     )
 
 
-def _grouped(rows: DataFrame) -> DataFrame:
-    """Keep the first row of each key, or count the key's rows."""
-    key = m_rows.picked("cells", "grouping.places").alias("key")
-    groups = rows.groupBy(*QUERY, F.col("grouping.function").alias("function"), key).agg(
-        F.min(F.struct("row_id", "cells")).alias("first"), F.count("*").alias("n")
+def _demands(runnable: DataFrame) -> tuple[int, int, list[int]]:
+    """The most groupings of a query, the most aggregates of a grouping, and the rules in use."""
+    each = runnable.selectExpr(
+        f"size(filter(actions, one -> one.function IN {GROUPINGS})) AS groupings",
+        "array_max(transform(actions, one -> if(one.function = 'Group', size(one.programs), 0)))"
+        " AS aggregates",
+        "explode_outer(array_distinct(flatten(flatten(actions.programs)).rule)) AS rule",
     )
-    cells = "if(function = 'Group', array_append(key, string(n)), first.cells) AS cells"
+    overall = each.selectExpr("max(groupings)", "max(aggregates)", "collect_set(rule)")
+    groupings, aggregates, rules = overall.first()
+    return groupings or 0, aggregates or 0, sorted(rules)
+
+
+def _grouped(rows: DataFrame, slots: int, rules: list[int]) -> DataFrame:
+    """Keep the first row of each key, or sum up the key's rows in at most `slots` aggregates."""
+    keyed = rows.select(
+        *ROW,
+        m_rows.picked("cells", "grouping.places").alias("key"),
+        F.expr("if(grouping.function = 'Distinct', cells, NULL) AS whole"),
+        F.expr("transform(grouping.programs, one -> element_at(one, -1).rule) AS aggregates"),
+        F.expr("transform(grouping.programs, one -> get(cells, one[0].place)) AS operands"),
+    )
+    values = [m_rows.aggregate_at(slot, "aggregates", "operands", rules) for slot in range(slots)]
+    groups = keyed.groupBy(*QUERY, "key", "aggregates").agg(
+        F.min(F.struct("row_id", "whole")).alias("first"), F.array(*values).alias("summary")
+    )
+    cells = "coalesce(first.whole, concat(key, slice(summary, 1, size(aggregates)))) AS cells"
     return groups.selectExpr(*QUERY, "first.row_id", cells)
 
 
 def run_queries(plans: DataFrame, staging_rows: DataFrame) -> DataFrame:
     """The `cell_values` of every row that the planned queries give, with its lowest `row_id`."""
-    waves = _waves(plans.where("status = 'run'"))
-    last_wave = waves.agg(F.max("wave")).first()[0] or 0
+    runnable = plans.where("status = 'run'")
+    waves, (last_wave, slots, rules) = _waves(runnable), _demands(runnable)
     rows, keys, cells = staging_rows, TABLE, m_rows.picked("cells", "column_nos")
     finished = []
     for wave in range(last_wave + 1):
         joined = salted_join(rows, waves.where(F.col("wave") == wave), keys, spread_by=["row_id"])
-        applied = with_costly_column(joined, "result", m_rows.after("actions", cells))
+        result = m_rows.after("actions", "cells", rules)
+        applied = with_costly_column(joined.withColumn("cells", cells), "result", result)
         kept = applied.where("result IS NOT NULL").selectExpr(*ROW, "result AS cells", "grouping")
-        kept = kept if wave == last_wave else materialize(kept, "wave")
+        if wave < last_wave:
+            kept = materialize(kept, "wave")
+            rows = _grouped(kept.where("grouping IS NOT NULL"), slots, rules)
+            keys, cells = QUERY, F.col("cells")
         finished.append(kept.where("grouping IS NULL").selectExpr(*ROW, "cells AS cell_values"))
-        rows, keys, cells = _grouped(kept.where("grouping IS NOT NULL")), QUERY, F.col("cells")
     return reduce(DataFrame.union, finished)
 
 

@@ -4,11 +4,13 @@ from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from stocktake.functions.m_sql import SPARK_SQL
-from stocktake.operators.migration import load_queries
+from stocktake.operators.migration import load_queries, staged_loads
 from stocktake.operators.migration.staging import apply_steps
 from stocktake.queries import migration
+from stocktake.sources.scratch import materialize
 from stocktake.sources.tables import read_table, read_tables
 from tests.support import assert_rows, assert_same_rows, rows_of, sql_result, table
 
@@ -63,21 +65,34 @@ WITHOUT_RULE = [
     'R = Table.AddColumn(Source, "Row", each _)',
     'R = Table.SelectColumns(Source, {"Name"}',
     'R = Csv.Document("a") & Csv.Document("b")',
+    "R = Table.SelectRows(Source, each [Name] > 1)",
+    "R = Table.SelectRows(Source, each [Name])",
+    'R = Table.SelectRows(Source, each [Name] = "a" "b")',
+    'R = Table.SelectRows(Source, each [Name] = "a" and)',
+    'R = Table.AddColumn(Source, "Big", each Text.Upper([Name], "tr-TR"))',
+    'R = Table.AddColumn(Source, "Most", each List.Max([Name]))',
+    'R = Table.Group(Source, {"Name"}, {{"Days", each [Day]}})',
 ]
 WRONG_COLUMNS = [
     'R = Table.SelectColumns(Source, {"name"})',
     'A = Table.RemoveColumns(Source, {"Day"}), R = Table.SelectRows(A, each [Day] = "")',
     'R = Table.RenameColumns(Source, {{"Name", "Day"}})',
     'R = Table.RemoveColumns(Source, {"Name", "Qty [kg]", "Day"})',
+    'R = Table.SelectColumns(Source, {"Name", "Name"})',
+    'R = Table.Group(Source, {"Name"}, {{"Name", each Table.RowCount(_)}})',
+    'R = Table.TransformColumnTypes(Source, {{"Gone", type text}})',
 ]
 
 
-def translated(spark, codes, columns=COLUMNS, show="generated_sql", **options) -> dict[str, str]:
-    expressions = table(
-        spark, "model_expressions", [("d", "T", None, None, code) for code in codes]
+def listings_of(spark, codes, columns) -> tuple:
+    return (
+        table(spark, "model_expressions", [("d", "T", None, None, code) for code in codes]),
+        table(spark, "staging_columns", [("d", "T", *one) for one in enumerate(columns)]),
     )
-    staged = table(spark, "staging_columns", [("d", "T", *one) for one in enumerate(columns)])
-    translations = load_queries.translate(expressions, staged, **options)
+
+
+def translated(spark, codes, columns=COLUMNS, show="generated_sql", **options) -> dict[str, str]:
+    translations = load_queries.translate(*listings_of(spark, codes, columns), **options)
     return dict(translations.select("m_code", show).collect())
 
 
@@ -86,7 +101,8 @@ def query(steps: str) -> str:
 
 
 def test_translations_compute_what_the_steps_say(spark):
-    staged = table(spark, "Name string, `Qty [kg]` string, Day string", STAGED)
+    numbered = [(row_id, *row) for row_id, row in enumerate(STAGED)]
+    staged = table(spark, "row_id bigint, Name string, `Qty [kg]` string, Day string", numbered)
     staged.createOrReplaceTempView("stg_T")
     parameter = '"it\'s" meta [IsParameterQuery=true, Type="Text"]'
     sql = translated(spark, [*map(query, QUERIES), parameter], translator=TO_SPARK)
@@ -106,24 +122,37 @@ def test_the_six_standard_steps_in_tsql(spark):
         D = Table.RenameColumns(C, {{"Qty [kg]", "Qty"}}),
         E = Table.TransformColumnTypes(D, {{"Qty", Int64.Type}}),
         R = Table.AddColumn(E, "Each", each 10 / [Qty])""")
-    name, quantity = "CAST([Name] AS VARCHAR(MAX))", "CAST([Qty] AS VARCHAR(MAX))"
-    assert [line.strip() for line in translated(spark, [code])[code].splitlines()] == [
-        "WITH step_1 AS (SELECT [Name], [Qty [kg]]], [Day] FROM [stg_T]),",
-        "step_2 AS (SELECT [Qty [kg]]], [Name] FROM step_1),",
-        "step_3 AS (SELECT [Qty [kg]]], [Name] FROM step_2"
-        f" WHERE COALESCE({name}, '') IS DISTINCT FROM N'it''s'),",
-        f"step_4 AS (SELECT [Qty [kg]]], REPLACE({name}, N'-x', N'') AS [Name] FROM step_3),",
-        "step_5 AS (SELECT [Qty [kg]]] AS [Qty], [Name] FROM step_4),",
-        f"step_6 AS (SELECT TRY_CAST(NULLIF(TRIM({quantity}), '') AS BIGINT) AS [Qty], [Name]"
-        " FROM step_5),",
-        "step_7 AS (SELECT [Qty], [Name], 10 * 1E0 / NULLIF( [Qty], 0) AS [Each] FROM step_6)",
-        "SELECT * FROM step_7",
+    exact = "CAST({} AS NVARCHAR(MAX)) COLLATE Latin1_General_100_BIN2 AS {}".format
+    staged = ", ".join(exact(name, name) for name in ("[Name]", "[Qty [kg]]]", "[Day]"))
+    lines = translated(spark, [code])[code].splitlines()
+    assert [line for line in lines if not line.startswith("--")] == [
+        "WITH",
+        f"step_1 AS (SELECT [row_id], {staged} FROM [stg_T]),",
+        "step_2 AS (SELECT [row_id], [Qty [kg]]], [Name] FROM step_1),",
+        "step_3 AS (SELECT [row_id], [Qty [kg]]], [Name] FROM step_2"
+        " WHERE (COALESCE([Name], N'') + N'|' <> N'it''s' + N'|')),",
+        "step_4 AS (SELECT [row_id], [Qty [kg]]], "
+        + exact("REPLACE([Name], N'-x', N'')", "[Name]")
+        + " FROM step_3),",
+        "step_5 AS (SELECT [row_id], [Qty [kg]]] AS [Qty], [Name] FROM step_4),",
+        "step_6 AS (SELECT [row_id], CASE WHEN TRIM([Qty]) LIKE N'[-+0-9]%'"
+        " AND TRIM([Qty]) LIKE N'%[0-9]' AND TRIM([Qty]) NOT LIKE N'_%[^0-9]%'"
+        " THEN TRY_CAST(LEFT(TRIM([Qty]), 4000) AS BIGINT) END AS [Qty], [Name] FROM step_5),",
+        "step_7 AS (SELECT [row_id], [Qty], [Name],"
+        " (CAST(10 AS FLOAT) / NULLIF(CAST([Qty] AS FLOAT), 0)) AS [Each] FROM step_6)",
+        "SELECT [Qty], [Name], [Each] FROM step_7",
+    ]
+    assert lines[0] == f"-- Prerequisite: the source {SOURCE.removeprefix('Source = ')}"
+    assert lines[9:11] == [
+        "-- B: keep the rows that meet the condition",
+        """--   M: Table.SelectRows(A, each [Name] <> "it's")""",
     ]
 
 
 def test_the_mobility_query_gives_the_typed_table(spark, sample_folder):
     staged = read_table(spark, sample_folder, "stg_mobility")
-    staged.createOrReplaceTempView("stg_T")
+    numbered = staged.withColumn("row_id", F.monotonically_increasing_id())
+    numbered.createOrReplaceTempView("stg_T")
     integers = ", ".join(f'{{"{name}", Int64.Type}}' for name in staged.columns if "_pct" in name)
     code = query(f"""
         Headers = Table.PromoteHeaders(Source, [PromoteAllScalars=true]),
@@ -133,18 +162,34 @@ def test_the_mobility_query_gives_the_typed_table(spark, sample_folder):
     result = spark.sql(translated(spark, [code], staged.columns, translator=TO_SPARK)[code])
     assert_same_rows(result.toArrow(), sql_result("staging_transform", sample_folder))
 
+    plans = materialize(staged_loads.plan_queries(*listings_of(spark, [code], staged.columns)))
+    cells = f"array({', '.join(staged.columns)}) AS cells"
+    rows = numbered.selectExpr("row_id", "'d' AS dataset_id", "'T' AS table_name", cells)
+    as_texts = result.select(F.array(*[F.col(name).cast("string") for name in result.columns]))
+    assert_rows(staged_loads.run_queries(plans, rows).select("cell_values"), rows_of(as_texts))
+
 
 def test_nothing_is_translated_in_part(spark):
-    expected = dict.fromkeys([*map(query, WITHOUT_RULE), "let"], "unsupported")
-    expected |= dict.fromkeys(map(query, WRONG_COLUMNS), "wrong_columns")
-    expected |= dict.fromkeys(["", None], "no_code")
+    expected = dict.fromkeys(map(query, WITHOUT_RULE), "unsupported")
+    expected |= dict.fromkeys(map(query, WRONG_COLUMNS), "bad_column")
+    expected |= dict.fromkeys(["", None, "let", "letter in box"], "no_query")
     assert translated(spark, expected, show="status") == expected
     assert translated(spark, expected) == dict.fromkeys(expected, "")
 
 
 def test_a_table_that_is_not_staged_is_flagged(spark):
-    code = query(next(iter(QUERIES)))
-    assert translated(spark, [code], columns=[], show="status") == {code: "not_staged"}
+    expected = dict.fromkeys(map(query, [next(iter(QUERIES)), WITHOUT_RULE[0]]), "not_staged")
+    expected[None] = "no_query"
+    assert translated(spark, expected, columns=[], show="status") == expected
+
+
+def test_the_load_order_gives_way_to_a_column_of_its_name(spark):
+    rows = [(2, "a", "late"), (1, "a", "soon")]
+    schema = "row_id_ bigint, ROW_ID string, copy_no string"
+    table(spark, schema, rows).createOrReplaceTempView("stg_T")
+    code = query('R = Table.Distinct(Source, "ROW_ID")')
+    sql = translated(spark, [code], ["ROW_ID", "copy_no"], translator=TO_SPARK)[code]
+    assert_rows(spark.sql(sql), [("a", "soon")])
 
 
 def test_all_sample_queries_are_understood_and_become_valid_sql(spark, sample_folder):
@@ -152,7 +197,8 @@ def test_all_sample_queries_are_understood_and_become_valid_sql(spark, sample_fo
     listings = read_tables(spark, sample_folder, "model_expressions", "staging_columns")
     translations = load_queries.translate(*listings, TO_SPARK).collect()
     for row in translations:
-        assert row.status != "unsupported" and (row.status == "no_code") == (not row.m_code)
+        is_let = (row.m_code or "").startswith("let")
+        assert row.status != "unsupported" and (row.status != "no_query") == is_let
         if row.generated_sql:
             parser.parsePlan(row.generated_sql)
             assert row.generated_sql.count(" AS (SELECT") == row.m_code.count(" = ")

@@ -56,8 +56,16 @@ RUNS = {
         'Group(_, {"Id"}, {{"N", each Table.RowCount( _ )}})',
         'Group(_, {"N"}, {{"M", each Table.RowCount( _ )}})',
     ): {1: ("2", "1"), 3: ("1", "2")},
+    ('SelectRows(_, each (("" = [Name]) and [Id] <> "x" or [Name] = "A"))', 'Distinct(_, "Day")'): {
+        2: ("7", "", "2025-02-30"),
+        4: ("3000000000", "A", None),
+    },
+    ('TransformColumnTypes(_, {"Id", Int64.Type})', "SelectRows(_, each [Id] > 7)"): {
+        4: ("3000000000", "A", None)
+    },
 }
-NEEDS_SQL = ("SelectRows(_, each [Id] > 1)",)
+# In M, comparing a text with a number is an error.
+UNSUPPORTED = ("SelectRows(_, each [Id] > 1)",)
 
 
 def code(*steps: str) -> str:
@@ -67,7 +75,7 @@ def code(*steps: str) -> str:
 
 @pytest.fixture
 def estate(spark, tmp_path):
-    not_run = [None, '"p" meta [a=1]', code('SelectColumns(_, {"id"})'), code(*NEEDS_SQL)]
+    not_run = [None, '"p" meta [a=1]', code('SelectColumns(_, {"id"})'), code(*UNSUPPORTED)]
     folder = land(
         tmp_path / "landed",
         workspaces=[("w", "Team")],
@@ -98,15 +106,12 @@ def estate(spark, tmp_path):
 def test_every_step_on_rows_worked_out_by_hand(estate, output):
     rows, log = warehouse_load.run_load_queries(estate, output, ["d"])
 
-    in_order = [RUNS.get(run, {}) for run in sorted([*RUNS, NEEDS_SQL], key=lambda run: code(*run))]
+    in_order = [RUNS[run] for run in sorted(RUNS, key=lambda run: code(*run))]
     numbered = enumerate(in_order, 1)
     assert_rows(rows, [("d", "T", no, *row) for no, own in numbered for row in own.items()])
     assert_rows(
         log.groupBy("status").count(),
-        [
-            ("run", 5),
-            *[(why, 1) for why in "no_code parameter wrong_columns needs_sql not_staged".split()],
-        ],
+        [("run", 7), ("no_query", 2), ("bad_column", 1), ("unsupported", 1), ("not_staged", 1)],
     )
     assert (("N", "M"),) in rows_of(log.select("output_columns"))
 
@@ -176,18 +181,18 @@ def test_sample_results_equal_those_of_the_translated_sql(spark, sample_folder,
     estate = Estate.from_folder(spark, sample_folder)
     rows, log = warehouse_load.run_load_queries(estate, output)
     results, staged = rows_of(rows), estate.listing("staging_columns")
-    # SQL has no order of rows, so it may keep another row of each key than the first.
-    queries = log.where("status = 'run' AND NOT contains(m_code, 'Distinct')")
+    queries = log.where("status = 'run'")
     to_spark = partial(load_queries.by_rules, dialect=SPARK_SQL)
     queries = load_queries.with_staging(queries, staged).withColumn("target_table", F.lit("staged"))
     longest = to_spark(queries).orderBy(F.desc(F.length("m_code"))).take(15)
+    assert any("Distinct" in one.m_code for one in longest)
 
     for one in longest:
         own = estate.listing("staging_rows").where(
             (F.col("dataset_id") == one.dataset_id) & (F.col("table_name") == one.table_name)
         )
         columns = [F.get("cells", column_no).alias(name) for column_no, name in one.staged]
-        own.select(*columns).createOrReplaceTempView("staged")
+        own.select("row_id", *columns).createOrReplaceTempView("staged")
         by_sql = spark.sql(one.generated_sql).collect()
         assert Counter(
             tuple(None if v is None else str(v) for v in row) for row in by_sql
