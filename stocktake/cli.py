@@ -19,6 +19,7 @@ from stocktake.plans import (
     catalog_harvest,
     estate_analysis,
     migration,
+    readiness,
     script_run,
     sheet_exports,
     sheet_extraction,
@@ -146,6 +147,13 @@ def export_levels(spark: SparkSession, options: Options) -> DataFrame:
     return sheet_exports.export_desired_levels(_cells(spark, options), _output(spark, options))
 
 
+@_command("--data", "--csv", "--as-of")
+def review_projections(spark: SparkSession, options: Options) -> DataFrame:
+    """Extract the projected sales and score them against the actual ones."""
+    period = Period.until(options.as_of or date.today())
+    return sheet_exports.review_projections(_cells(spark, options), _output(spark, options), period)
+
+
 @_command("--data", "--csv", "--as-of", "--buckets")
 def upsert_readings(spark: SparkSession, options: Options) -> None:
     """Merge sheet downloads into the lasting table of readings."""
@@ -228,6 +236,22 @@ def export_load_scripts(spark: SparkSession, options: Options) -> DataFrame:
     return outcomes.groupBy("status", "verdict").count()
 
 
+@_command("--data")
+def check_cutover(spark: SparkSession, options: Options) -> DataFrame:
+    """Find the reports that need a column which the migration leaves behind."""
+    estate = estate_analysis.Estate.from_folder(spark, options.data)
+    verdicts, _ = readiness.check_cutover(estate, _output(spark, options))
+    return verdicts.groupBy("status").count()
+
+
+@_command("--data", "--datasets")
+def profile_staging(spark: SparkSession, options: Options) -> DataFrame:
+    """Profile every staged column and find a type that takes all its values."""
+    estate = estate_analysis.Estate.from_folder(spark, options.data)
+    profile = readiness.profile_staging(estate, _output(spark, options), options.datasets)
+    return profile.groupBy("fitting_type").count()
+
+
 @_command("--data", "--datasets")
 def run_load_queries(spark: SparkSession, options: Options) -> DataFrame:
     """Run the load queries over the staged rows and save the results."""

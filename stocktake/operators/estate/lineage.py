@@ -9,7 +9,7 @@ from stocktake.operators.graphs import algorithms as graphs
 from stocktake.sources.scratch import checkpoint
 
 
-def _formula_edges(dependencies: DataFrame) -> DataFrame:
+def formula_edges(dependencies: DataFrame) -> DataFrame:
     """Edges from each object to the fields that it is computed from."""
     return (
         dependencies.where(f"referenced_object_type IN {FIELD_TYPES}")
@@ -37,7 +37,7 @@ def _paths(edges: DataFrame, fields: DataFrame) -> DataFrame:
 def measure_lineage(fields: DataFrame, dependencies: DataFrame) -> DataFrame:
     """Every column that a measure is computed from, with the length of the shortest chain."""
     return (
-        _paths(_formula_edges(dependencies), fields.where("is_measure"))
+        _paths(formula_edges(dependencies), fields.where("is_measure"))
         .where("hops > 0")
         .join(_field_nodes(fields.where("NOT is_measure"), "node"), ["graph", "node"], "left_semi")
         .selectExpr("graph AS dataset_id", "start AS measure_name", "node AS column_name", "hops")
@@ -55,7 +55,7 @@ def change_impact(
     columns = fields.where("NOT is_measure")
     # A leading space sets the names of reports apart, and a second one any field that has one.
     as_node = "if(startswith({0}, ' '), ' ' || {0}, {0})".format
-    backwards = _formula_edges(dependencies).selectExpr(
+    backwards = formula_edges(dependencies).selectExpr(
         "graph", *map(as_node, ["target", "source"])
     )
     shown = report_objects.where("object_type <> 'Table' AND dataset_id IS NOT NULL").selectExpr(
@@ -80,7 +80,7 @@ def change_impact(
 
 def dependency_cycles(dependencies: DataFrame) -> DataFrame:
     """The formulas that depend on themselves, grouped with those on the same circles."""
-    return graphs.cycles(_formula_edges(dependencies)).selectExpr(
+    return graphs.cycles(formula_edges(dependencies)).selectExpr(
         "graph AS dataset_id",
         "node AS full_name",
         "group_name AS cycle_name",

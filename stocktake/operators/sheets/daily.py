@@ -48,7 +48,12 @@ def _narrowed(cells: DataFrame, rows: DataFrame, row: Sequence[str]) -> DataFram
 
 def strips(layout: SheetLayout, sections: Sequence[Section], dates: DataFrame) -> DataFrame:
     """One record per product row and strip, with the `days` and `amounts` of its columns."""
-    rows, row = layout.rows(*sections), [*layout.key, "row_idx"]
+    return strips_of(layout, layout.rows(*sections), dates)
+
+
+def strips_of(layout: SheetLayout, rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """The same for any rows of the layout's sheets, given by their key and `row_idx`."""
+    row = [*layout.key, "row_idx"]
     cells = _narrowed(layout.cells.where(f"col_idx >= {FIRST_DAY_COLUMN}"), rows, row)
     figures = cells.withColumn("amount", cell_number("cell_text"))
     days = _pack(dates, layout.key, "sheet_date", "days")

@@ -11,7 +11,7 @@ from stocktake.functions import products
 from stocktake.operators.sheets.cells import Period
 from stocktake.operators.sheets.daily import rightmost_per_date, site_strips, unpack
 from stocktake.operators.sheets.layout import SheetLayout
-from stocktake.operators.sheets.sections import ACTUAL_SALES, LOADS, READINGS, Section
+from stocktake.operators.sheets.sections import ACTUAL_SALES, LOADS, READINGS
 
 SERIES = ["city", "site", "fuel"]
 MEASURES = {"stock": READINGS, "delivered": LOADS, "sold": ACTUAL_SALES}
@@ -23,9 +23,9 @@ TWO_MONTHS = 60
 QUANTILE_ACCURACY = 2000
 
 
-def _stated_or_summed(section: Section) -> Column:
+def _stated_or_summed(section_name: str) -> Column:
     """A stated total wins over the sum of the tanks, and is never added to it."""
-    rows = f"section_name = '{section.name}'"
+    rows = f"section_name = '{section_name}'"
     return F.expr(f"""coalesce(max(amount) FILTER (WHERE {rows} AND is_total),
                                sum(amount) FILTER (WHERE {rows} AND NOT is_total))""")
 
@@ -38,6 +38,11 @@ def daily_ledger(cells: DataFrame, period: Period, *measures: str) -> DataFrame:
     wanted = {name: MEASURES[name] for name in measures or MEASURES}
     layout = SheetLayout(cells, list(wanted.values()))
     packed = site_strips(layout, layout.sections, rightmost_per_date(layout.dates(period)))
+    return daily_measures(packed, {name: section.name for name, section in wanted.items()})
+
+
+def daily_measures(packed: DataFrame, wanted: dict[str, str]) -> DataFrame:
+    """From strips, one row per series and day, with a measure for each of these section names."""
     return (
         unpack(packed.withColumn("fuel", products.fuel_of(F.col("product"))))
         .where("amount IS NOT NULL")

@@ -156,6 +156,10 @@ ACTUAL_SALES = Section(
     keeps="tank_number = tank_count",
 )
 
+# Projected sales have no fixed reach: they lie between these rows, anywhere in the site's block.
+PROJECTION_OPENS = f"{mentions('setting', 'PROJECTED')} OR {mentions('heading', 'PROJECTED')}"
+PROJECTION_CLOSES = f"{mentions('setting', 'ACTUAL')} OR {mentions('heading', 'ACTUAL')}"
+
 ALL_SECTIONS = (
     READINGS,
     ULLAGE,

@@ -47,6 +47,11 @@ def _label_rows(labels: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def label_rows(cells: DataFrame, key: Sequence[str] = CITY) -> DataFrame:
+    """One row per sheet row that has a label, with a column for each of `LABEL_COLUMNS`."""
+    return _label_rows(_label_cells(cells), key)
+
+
 def _into_bands(rows: DataFrame, key: Sequence[str], reach: int) -> DataFrame:
     """Send each row to its own band, and to those that end at most `reach` rows above it."""
     bands = f"explode(sequence((row_idx - {reach}) div {BAND_ROWS}, row_idx div {BAND_ROWS}))"

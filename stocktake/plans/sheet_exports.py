@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.operators.sheets import sections, sites
+from stocktake.operators.sheets import projections, sections, sites
 from stocktake.operators.sheets.cells import Period
 from stocktake.operators.sheets.daily import padded_amounts, tank_columns, wide_figures
 from stocktake.operators.sheets.layout import SheetLayout
@@ -30,6 +30,12 @@ def validate_sheets(cells: DataFrame, output: OutputFolder) -> DataFrame:
     return sites.with_city_counts(validated, completeness)
 
 
+def review_projections(cells: DataFrame, output: OutputFolder, period: Period) -> DataFrame:
+    """Save all `daily_projections` with their sales; save and return the `projection_review`."""
+    days = output.save("daily_projections", projections.daily_projections(cells, period))
+    return output.save("projection_review", projections.review(days))
+
+
 def save_wide_readings(cells: DataFrame, output: OutputFolder, period: Period) -> DataFrame:
     """Save the table `tank_readings_wide`; return it with its tank columns as `readings`."""
     records, tanks = _wide(SheetLayout(cells, [sections.READINGS]), period)

@@ -8,7 +8,7 @@ from stocktake.operators.estate.catalog import with_context
 from stocktake.operators.estate.features import TABLE, TABLE_FIGURES
 from stocktake.operators.migration import ddl, key_checks, load_queries, scripts, selection, specs
 from stocktake.operators.migration.staging import Step, apply_steps
-from stocktake.plans import migration, script_run, staging_load, warehouse_load
+from stocktake.plans import migration, readiness, script_run, staging_load, warehouse_load
 from stocktake.plans.estate_analysis import Estate, save_results
 from stocktake.queries.defaults import fresh_output
 from stocktake.sources.scratch import checkpoint
@@ -102,7 +102,8 @@ def m_to_sql_translation(spark: SparkSession, folder: str) -> DataFrame:
     """Every load query with the equivalent T-SQL over its staging table, or why it has none."""
     expressions, staged = read_tables(spark, folder, "model_expressions", "staging_columns")
     translations = load_queries.translate(spread(expressions), staged)
-    return translations.select(*_LOAD_QUERY, "m_code", "generated_sql", "status", "output_columns")
+    sql = "if(status = 'translated', generated_sql, NULL) AS generated_sql"
+    return translations.selectExpr(*TABLE, "m_code", "status", "output_columns", sql)
 
 
 def transformation_scripts_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,6 +133,23 @@ def relationship_key_check(spark: SparkSession, folder: str) -> DataFrame:
     return key_checks.check_keys(*listings)
 
 
+def staging_profile_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Save and return the blanks, distinct values, top value and type of every staged column."""
+    return readiness.profile_staging(Estate.from_folder(spark, folder), fresh_output(spark))
+
+
+def report_cutover_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the migration keeps all columns that each report needs, and which it leaves out."""
+    verdicts, _ = readiness.check_cutover(Estate.from_folder(spark, folder), fresh_output(spark))
+    return verdicts
+
+
+def cutover_blockers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each column left out, how many reports it blocks and how many its move would free."""
+    _, blockers = readiness.check_cutover(Estate.from_folder(spark, folder), fresh_output(spark))
+    return blockers
+
+
 def script_file_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The table script of every dataset, without its Markdown fences."""
     return scripts.table_scripts(read_table(spark, folder, "script_files"))

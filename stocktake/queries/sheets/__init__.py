@@ -203,6 +203,12 @@ def sales_quantiles_approx(spark: SparkSession, folder: str, as_of: date = AS_OF
     return ledger.sales_quantiles(_ledger(spark, folder, as_of, "sold"))
 
 
+def sales_projection_review(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """How close the sales that people projected came to the actual ones, per site and fuel."""
+    period = Period.until(as_of)
+    return sheet_exports.review_projections(_cells(spark, folder), fresh_output(spark), period)
+
+
 def sales_forecast(
     spark: SparkSession, folder: str, cutoff: date = date(2025, 10, 17), horizon: int = 14
 ) -> DataFrame:
