@@ -2,19 +2,27 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from math import ceil
+from threading import Lock
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.operators.common import salted_join
+from stocktake.operators.key_filters import KeySet
 from stocktake.sources.paths import resolve
 from stocktake.sources.scratch import scratch_path
 
 BROADCAST_BYTES = 16 * 2**20
+TASK_BYTES = 16 * 2**20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session with open `releasing_shuffles` blocks: their number, and the setting before the first.
+_releasing: dict[SparkSession, tuple[int, str]] = {}
+_releasing_lock = Lock()
+
 # Some tables have rows of several megabytes. Small row groups bound what a reader holds at once.
 _PARQUET = {
     "compression": "zstd",
@@ -25,13 +33,24 @@ _PARQUET = {
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block as soon as it has ended."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Have Spark free the shuffle files of each action in the block as soon as it has ended.
+
+    Spark offers this only per session. Blocks may overlap in several threads; the last to end
+    restores the setting. Another job that runs meanwhile may have to recompute a shuffle.
+    """
+    with _releasing_lock:
+        blocks, before = _releasing.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _releasing[spark] = blocks + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _releasing_lock:
+            blocks, before = _releasing.pop(spark)
+            if blocks > 1:
+                _releasing[spark] = blocks - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -46,16 +65,20 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """For ids, counts or a sample, which are tiny beside the texts that shuffles are sized for."""
+def in_few_tasks(rows: DataFrame, n_bytes: int = 0) -> DataFrame:
+    """For ids, counts or a sample, which are tiny beside the texts that shuffles are sized for.
+
+    Where the `n_bytes` that these tasks will read are known, each gets at most about `TASK_BYTES`.
+    """
     spark = rows.sparkSession
     for_texts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(for_texts // 16, spark.sparkContext.defaultParallelism))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.coalesce(max(for_texts // 16, cores, ceil(n_bytes / TASK_BYTES)))
 
 
-def stored_narrow(rows: DataFrame, label: str) -> DataFrame:
+def stored_narrow(rows: DataFrame, label: str, n_bytes: int = 0) -> DataFrame:
     """Like `stored`, in few files."""
-    return stored(in_few_tasks(rows), label)
+    return stored(in_few_tasks(rows, n_bytes), label)
 
 
 @contextmanager
@@ -78,11 +101,14 @@ def with_lookup(
 ) -> DataFrame:
     """Join facts to a stored lookup, which is measured and broadcast only up to `BROADCAST_BYTES`.
 
-    A larger one is shuffled. Where a key can be hot, name the columns to `spread_by` its facts.
+    A larger one is shuffled, and an inner join then filters the facts by its keys before they
+    move. Where a key can be hot, name the columns to `spread_by` its facts.
     """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(keys), how)
+    if how == "inner":
+        facts = KeySet(lookup.select(*keys)).thin(facts)
     if spread_by:
         return salted_join(facts, lookup, keys, spread_by, how)
     return facts.join(lookup, list(keys), how)

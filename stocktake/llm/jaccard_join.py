@@ -12,7 +12,8 @@ So no bucket is capped: a huge one becomes many pairs of blocks, which share its
 
 Words are lower-cased and lie between white space. A text of fewer than n words is one n-gram. Null
 counts as empty, so all texts without words are copies of each other. A repeated row is a copy like
-any other. Only `doc_id` and `text` are read; a row with a null `doc_id` takes no part.
+any other. Only `doc_id` and `text` are read; a row with a null `doc_id` takes no part. An empty
+table gives no rows. A very long text is compared whole, and must fit in a task's memory.
 """
 
 from functools import partial
@@ -26,11 +27,16 @@ from stocktake.llm.batches import run_starts, text_function
 from stocktake.llm.components import connected_components
 from stocktake.llm.frames import in_few_tasks, stored, stored_narrow, with_lookup
 from stocktake.llm.minhash import Banding, similarities
+from stocktake.operators.common import salted_join
+from stocktake.operators.key_filters import KeySet
 
 # A block has about so many n-grams, and so many texts, at most.
 BLOCK_GRAMS = 400_000
 BLOCK_TEXTS = 1_500
 
+# The size of a shuffled row for one band of one text.
+_BAND_BYTES = 24
+
 
 def _sketches(texts: DataFrame, banding: Banding, n: int) -> DataFrame:
     sketch = text_function(partial(banding.sketch, n=n), "size long, buckets array<long>", 2**18)
@@ -39,28 +45,28 @@ def _sketches(texts: DataFrame, banding: Banding, n: int) -> DataFrame:
     return stored(sketched.select("doc_id", "digest", "sketch.*"), "sketches")
 
 
-def _originals(sketches: DataFrame) -> DataFrame:
+def _originals(sketches: DataFrame, band_bytes: int) -> DataFrame:
     originals = sketches.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
         *[F.any_value(name).alias(name) for name in ("size", "buckets")],
     )
-    return stored_narrow(originals, "originals")
+    return stored_narrow(originals, "originals", band_bytes)
 
 
-def _candidates(originals: DataFrame) -> DataFrame:
+def _candidates(originals: DataFrame, band_bytes: int) -> DataFrame:
     """The originals that share some `buckets`, with the smallest id in these as their `leader`."""
     members = originals.select("doc_id", "size", "copies", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.min("doc_id").alias("leader"), F.count("*").alias("n")
     )
-    shared = stored_narrow(buckets.where("n > 1").drop("n"), "shared-buckets")
+    shared = stored_narrow(buckets.where("n > 1").drop("n"), "shared-buckets", band_bytes)
     candidates = (
         with_lookup(members, shared, ["bucket"], spread_by=["doc_id"])
         .groupBy("doc_id", "size", "copies")
         .agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets"))
     )
-    return stored_narrow(candidates, "candidates")
+    return stored_narrow(candidates, "candidates", band_bytes)
 
 
 def _in_blocks(candidates: DataFrame) -> DataFrame:
@@ -73,22 +79,34 @@ def _in_blocks(candidates: DataFrame) -> DataFrame:
     return placed.withColumn("block", F.xxhash64("leader", part))
 
 
-def _meetings(candidates: DataFrame) -> DataFrame:
-    """A row for each candidate and each `partner`: a block with which it shares a bucket."""
-    rosters = in_few_tasks(
-        _in_blocks(candidates)
-        .withColumn("bucket", F.explode("buckets"))
+def _partners(seats: DataFrame, band_bytes: int) -> DataFrame:
+    """For each `bucket` and `block` in it, the `partners`: the blocks of the other texts there.
+
+    Only block ids are paired, and the blocks of a crowded bucket are salted over several tasks.
+    """
+    rosters = in_few_tasks(seats.groupBy("bucket", "block").count(), band_bytes)
+    others = rosters.selectExpr("bucket", "block AS partner")
+    partners = (
+        in_few_tasks(salted_join(rosters, others, ["bucket"], spread_by=["block"]), band_bytes)
+        .where("block <> partner OR count > 1")
         .groupBy("bucket", "block")
-        .agg(F.collect_list("doc_id").alias("members"))
+        .agg(F.sort_array(F.collect_list("partner")).alias("partners"))
+    )
+    return in_few_tasks(partners, band_bytes)
+
+
+def _meetings(candidates: DataFrame, band_bytes: int) -> DataFrame:
+    """A row for each candidate and each `partner`: a block with which it shares a bucket."""
+    seats = _in_blocks(candidates).select(
+        "doc_id", "copies", "block", F.explode("buckets").alias("bucket")
     )
-    meetings = in_few_tasks(
-        rosters.join(rosters.selectExpr("bucket", "block AS partner"), "bucket")
-        .where("block <> partner OR size(members) > 1")
-        .groupBy("block", "partner")
-        .agg(F.array_distinct(F.flatten(F.collect_list("members"))).alias("members"))
-        .select("block", "partner", F.explode("members").alias("doc_id"))
+    meetings = (
+        in_few_tasks(seats.join(_partners(seats, band_bytes), ["bucket", "block"]), band_bytes)
+        .groupBy("doc_id", "copies", "block")
+        .agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
+        .select("doc_id", "copies", "block", F.explode("partners").alias("partner"))
     )
-    return stored_narrow(meetings.join(candidates.select("doc_id", "copies"), "doc_id"), "meetings")
+    return stored_narrow(meetings, "meetings", band_bytes)
 
 
 def _lowest_linked(linked: np.ndarray, ids: np.ndarray, left: slice, right: slice) -> np.ndarray:
@@ -148,9 +166,11 @@ def similarity_classes(
     texts = docs.dropna(subset="doc_id").select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
     )
-    sketches = _sketches(texts, Banding.for_recall(threshold, recall, max_hashes), n)
-    originals = _originals(sketches)
-    links = _verified(texts, _meetings(_candidates(originals)), n, threshold)
+    banding = Banding.for_recall(threshold, recall, max_hashes)
+    sketches, per_text = _sketches(texts, banding, n), banding.bands * _BAND_BYTES
+    originals = _originals(sketches, band_bytes := per_text * sketches.count())
+    candidates = _candidates(originals, band_bytes)
+    links = _verified(texts, _meetings(candidates, per_text * candidates.count()), n, threshold)
     roots = connected_components(links.where("root < node").select("node", "root"))
 
     classes = (
@@ -166,7 +186,10 @@ def similarity_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep, unchanged, one row of each class: that with the smallest `doc_id`."""
+    """Keep, unchanged, one row of each class: that with the smallest `doc_id`.
+
+    The others are filtered out in the scan, so the texts that stay are not shuffled.
+    """
     per_id = (
         similarity_classes(docs, n, threshold)
         .where("n_links > 0")
@@ -174,9 +197,10 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
         .agg(F.count_if(F.col("doc_id") == F.col("class_id")).alias("firsts"))
     )
     surplus = stored_narrow(per_id.where("firsts <> 1"), "surplus")
-    kept = with_lookup(docs, surplus.select("doc_id"), ["doc_id"], "left_anti")
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("doc"))
+    kept = KeySet(surplus.select("doc_id")).drop(rows).select("doc.*")
     repeated = surplus.where("firsts > 1").select("doc_id")
-    if not repeated.isEmpty():
-        repeats = with_lookup(docs, repeated, ["doc_id"], "left_semi")
-        kept = kept.unionByName(repeats.dropDuplicates(["doc_id", "text"]))
-    return kept.select(*[f"`{name}`" for name in docs.columns])
+    if repeated.isEmpty():
+        return kept
+    repeats = KeySet(repeated).keep(rows).withColumn("text", F.col("doc.text"))
+    return kept.union(repeats.dropDuplicates(["doc_id", "text"]).select("doc.*"))

@@ -12,8 +12,9 @@ from stocktake.llm import frames, jaccard_join
 from stocktake.llm.components import connected_components
 from stocktake.llm.minhash import Banding
 from stocktake.llm.queries import near_duplicate_classes
+from stocktake.operators import key_filters
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import assert_rows, rows_of, table
+from tests.support import assert_rows, rows_of, settings, table
 
 
 def grams(text: str | None) -> set[tuple]:
@@ -76,6 +77,7 @@ def test_agrees_with_brute_force(spark, monkeypatch, is_large):
     if is_large:
         monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 7)
         monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(key_filters, "BROADCAST_BYTES", 0)
     docs = with_clashes(documents(spark, [*corpus(), (None, "a b")]))
     assert_rows(jaccard_join.similarity_classes(docs), brute_force(corpus()))
 
@@ -86,9 +88,28 @@ def test_the_sample_agrees_with_brute_force(spark, sample_folder):
     assert_rows(near_duplicate_classes(spark, sample_folder), expected)
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_beyond_the_broadcast_only_candidates_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(key_filters, "BROADCAST_BYTES", 0)
+    texts = spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text")
+    meetings = frames.stored(spark.range(0, 20_000, 200).toDF("doc_id"), "meetings")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, plain):
+        joined = frames.with_lookup(texts, meetings, ["doc_id"])
+        assert len(joined.collect()) == 100
+    node = joined._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    assert "text" in node.schema().fieldNames()
+    assert 100 <= node.metrics().apply("shuffleRecordsWritten").value() < 300
+
+
+@pytest.mark.parametrize("broadcast_bytes", [key_filters.BROADCAST_BYTES, 0])
+def test_one_row_of_each_class_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(key_filters, "BROADCAST_BYTES", broadcast_bytes)
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (3, None), (4, ""), (5, "c"), (None, "c")]
     docs = with_clashes(documents(spark, rows)).select("text", "doc_id", "class_id", "digest")
+    docs = docs.selectExpr("*", "1 AS `odd``na.me`", "2 AS _member")
     expected = docs.where("doc_id IS NULL OR doc_id IN (1, 3, 5)").distinct()
     assert_rows(jaccard_join.drop_near_duplicates(docs), rows_of(expected))
 
