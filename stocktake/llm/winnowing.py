@@ -1,15 +1,17 @@
 """Document fingerprints by winnowing (Schleimer, Wilkerson and Aiken, 2003), in SQL functions.
 
-A text is read as lower-cased tokens: runs of letters and digits, or single characters of scripts
-that are written without spaces. Every k tokens in a row get a Karp-Rabin hash. Of each window of
+A text is read as lower-cased tokens: runs of letters and digits, single pictographs, and single
+characters of scripts that are written without spaces. If it has none of these, each character
+other than white space is a token. Every k tokens in a row get a Karp-Rabin hash. Of each window of
 hashes the smallest is kept, the rightmost among equals, together with its position in tokens.
 
 Two texts that share `k + window - 1` tokens in a row are sure to share a hash, whose positions lie
 in that passage. Shared runs of under k tokens go unnoticed.
 
 Everything happens within a row, without a shuffle. A text of fewer than k tokens is one k-gram, and
-fewer hashes than a window are one window. A null text, or one without tokens, has an empty
-fingerprint. Equal texts have equal fingerprints.
+fewer hashes than a window are one window. Only a null or blank text has an empty fingerprint.
+Equal texts have equal fingerprints, and an empty table gives no rows. A very long text is read
+whole, and must fit in a task's memory with its tokens.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,12 +28,16 @@ BASE = 2**14 - 3
 
 # Thai and Lao, kana, and the common Han characters.
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-_TOKEN = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]++"
+_TOKEN = rf"[{_UNSPACED}\p{{So}}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]++"
 
 
 def token_hashes(text: Column | str) -> Column:
     """A hash below `MODULUS` for each token of the text."""
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
+    words, marks = (
+        F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
+        for pattern in (_TOKEN, r"(?U)\S")
+    )
+    tokens = bind(words, lambda found: F.when(F.size(found) > 0, found).otherwise(marks))
     return F.transform(tokens, lambda token: F.pmod(F.xxhash64(F.lower(token)), F.lit(MODULUS)))
 
 
@@ -93,19 +99,23 @@ def likeness(one: Column, other: Column) -> Column:
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
-def _holds(ordered: Column, value: Column) -> Column:
-    """Whether a sorted array has the value, by binary search."""
+def last_up_to(ordered: Column, value: Column) -> Column:
+    """The last place in a sorted array that holds at most the value, or 0; by binary search."""
 
     def advance(at: Column, step: Column) -> Column:
         return F.when(F.get(ordered, at + step) <= value, at + step).otherwise(at)
 
-    steps = F.lit([2**power for power in reversed(range(30))])
-    return F.get(ordered, F.aggregate(steps, F.lit(0), advance)) == value
+    count = F.log2(F.size(ordered) + 1).cast("int") + 1
+    steps = F.slice(F.lit([2**power for power in reversed(range(31))]), -count, count)
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def matching_positions(one: Column, other: Column) -> Column:
     """The positions, in the first fingerprint's text, of the hashes that the other has too."""
-    return bind(
-        F.sort_array(other["hash"]),
-        lambda theirs: F.filter(one, lambda kept: _holds(theirs, kept["hash"])),
-    )["position"]
+
+    def among(theirs: Column) -> Column:
+        return F.filter(
+            one, lambda kept: F.get(theirs, last_up_to(theirs, kept["hash"])) == kept["hash"]
+        )
+
+    return bind(F.sort_array(other["hash"]), among)["position"]

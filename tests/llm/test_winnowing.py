@@ -3,14 +3,23 @@
 from random import Random
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from stocktake.llm import winnowing
+from stocktake.llm import versions, winnowing
 from stocktake.llm.winnowing import BASE, MODULUS, fingerprint
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.plain_hashes import spark_hash
 from tests.support import assert_rows, table
 
 
+def hashed_tokens(text: str | None) -> list[int]:
+    word = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{So}]|[\p{Latin}\p{M}\p{N}]+"
+    tokens = regex.findall(word, text or "") or "".join((text or "").split())
+    signed = ((spark_hash(token.lower()) + 2**63) % 2**64 - 2**63 for token in tokens)
+    return [value % MODULUS for value in signed]
+
+
 def rolled(tokens: list[int], k: int) -> list[int]:
     tokens, value, hashes = tokens and tokens + [0] * (k - len(tokens)), 0, []
     for at, token in enumerate(tokens):
@@ -40,8 +49,8 @@ def test_agrees_with_a_plain_loop(spark, k, window):
     rows = winnowing.with_fingerprints(docs, k, window)
 
     assert rows.columns == docs.columns and winnowing.with_fingerprints(docs.limit(0)).isEmpty()
-    for tokens, chosen in rows.select(winnowing.token_hashes("text"), "fingerprint").collect():
-        assert list(map(tuple, chosen)) == winnowed(rolled(tokens, k), window)
+    for text, chosen in rows.select("text", "fingerprint").collect():
+        assert list(map(tuple, chosen)) == winnowed(rolled(hashed_tokens(text), k), window)
 
 
 def test_a_passage_of_the_guaranteed_length_is_found_where_it_is(spark):
@@ -67,6 +76,38 @@ def test_likeness(spark):
     assert rows.where(found == F.col("expected")).count() == len(pairs)
 
 
+def test_texts_without_words_are_told_apart(spark):
+    texts = ["", "!!! ??? +++ ### $$$", "--- *** ---", "😀 🎉 🚀", "🐍 🌵 🍋", "ok 😀", "ok 🐍"]
+    prints = winnowing.with_fingerprints(documents(spark, enumerate(texts))).select("fingerprint")
+    assert prints.distinct().count() == len(texts)
+
+
+def test_versions_agree_with_a_plain_loop(spark):
+    def plain(text):
+        return winnowed(rolled(hashed_tokens(text), winnowing.K), winnowing.WINDOW)
+
+    def jaccard(one, other):
+        either = len(dict(one) | dict(other))
+        return len(dict(one).keys() & dict(other).keys()) / either if either else 1.0
+
+    draw = Random(4)
+    texts = [*ODD_TEXTS, "?!", *[prose(draw, 3**power) for power in range(9)], "x", "x"]
+    rows = [(7 * at - 20, text) for at, text in enumerate(texts[:-1])]
+    docs = with_clashes(documents(spark, [*rows, rows[-1], (None, "no id")]))
+    edited = versions.with_successors(docs).withColumn("edited_text", F.substr("text", F.lit(30)))
+    compared = versions.compare_versions(edited)
+
+    expected = []
+    for (doc_id, text), following in zip([*rows, rows[-1]], [*texts[1:], texts[0]]):
+        own, left = plain(text), plain((text or "")[29:])
+        hashes = dict(left)
+        kept = tuple(position for value, position in own if value in hashes)
+        expected.append((doc_id, jaccard(own, left), jaccard(own, plain(following)), kept))
+    assert_rows(compared.select("doc_id", "near_edited", "near_next", "kept_positions"), expected)
+    assert "Python" not in compared._jdf.queryExecution().executedPlan().toString()
+    assert versions.with_successors(docs.limit(0)).isEmpty()
+
+
 def test_unspaced_scripts_are_read_by_character(spark):
     tokens = spark.range(1).select(F.size(winnowing.token_hashes(F.lit("abc日本語のx1"))))
     assert_rows(tokens, [(6,)])
