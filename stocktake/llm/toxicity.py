@@ -7,11 +7,13 @@ to the offending sentences although it never saw one marked.
 
 Weights are sparse and never negative, so harmless words do not excuse an insult. What the bias
 alone gives a sentence is a leak that absorbs unexplained labels. Scores leave it out, so sheer
-length does not add up to an insult. A null text, or one without words, scores 0.
+length does not add up to an insult. A null text, or one without words, scores 0. A very long text
+is read whole, equally bad sentences are all reported, and an empty table gives no rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -36,10 +38,13 @@ from stocktake.llm.frames import stored_narrow
 
 THRESHOLD = 0.3
 
+# The settings among which `tune_toxicity` chooses.
+PENALTIES = (1.0, 0.3, 0.1)
+MIN_LIFTS = (6.0, 3.0, 1.5)
+
 _GRAM_SIZES = (4, 5, 6, 7)
 _START_BIAS = -7.0
 _MIN_BIAS = -14.0
-_MIN_LIFT = 3
 _MOMENTUM = 0.9
 _SLICE_BYTES = 2**17
 
@@ -134,17 +139,20 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def sentence_scores(self, texts: pa.Array) -> tuple[_Sentences, np.ndarray]:
+        """The sentences of some texts, and the score of each."""
+        found, leak = _split(texts).restricted(pd.Index(self.features)), _sigmoid(self.bias)
+        return found, (_sigmoid(found.logits(self.weights, self.bias)) - leak).clip(0) / (1 - leak)
+
     def assess(self, text: Column | str, threshold: float = THRESHOLD) -> Column:
         """A struct of the text's `score` and its offending `sentences`.
 
         A sentence offends if its own score reaches the threshold, or if the text's does and no
         sentence scores higher. It spans its words, from `start` up to `end`, in code points from 0.
         """
-        known, leak = pd.Index(self.features), _sigmoid(self.bias)
 
         def compute(texts: pa.Array) -> pa.Array:
-            found = _split(texts).restricted(known)
-            own = (_sigmoid(found.logits(self.weights, self.bias)) - leak).clip(0) / (1 - leak)
+            found, own = self.sentence_scores(texts)
             scores = found.noisy_or(own)
             worst = np.zeros(len(texts))
             np.maximum.at(worst, found.text, own)
@@ -160,8 +168,11 @@ class ToxicityModel:
 
 def _labelled_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int
-) -> tuple[pa.Table, dict[bool, int]]:
-    """Whole texts of each label, drawn by hash up to both bounds, and each label's full count."""
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Whole texts of each label, drawn by hash up to both bounds, their labels and their weights.
+
+    The weights restore the share that each label has among all documents.
+    """
     marks = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic")).dropna()
     sizes = docs.select("doc_id", F.length("text").alias("chars"))
     sizes = sizes.where(F.col("chars").between(1, max_chars))
@@ -175,15 +186,18 @@ def _labelled_sample(
     chosen = docs.sparkSession.createDataFrame(pa.concat_tables(drawn))
     sample = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen.distinct()), "doc_id")
     once = sample.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    return once.toArrow().sort_by("doc_id"), totals
+    rows = once.toArrow().sort_by("doc_id")
+    toxic = rows["toxic"].to_numpy().astype(bool)
+    stands_for = {label: totals.get(label, 1) / max((toxic == label).sum(), 1) for label in (0, 1)}
+    return rows["text"].combine_chunks(), toxic, np.where(toxic, 1.0, stands_for[0] / stands_for[1])
 
 
 def _split_in_slices(texts: pa.Array) -> Iterator[tuple[slice, _Sentences]]:
     return ((part, _split(texts[part])) for part in slices(texts, _SLICE_BYTES))
 
 
-def _telling_features(texts: pa.Array, toxic: np.ndarray) -> pd.Index:
-    """The features that recur in the toxic texts, `_MIN_LIFT` times as densely as in the others."""
+def _telling_features(texts: pa.Array, toxic: np.ndarray, min_lift: float) -> pd.Index:
+    """The features that recur in the toxic texts, `min_lift` times as densely as in the others."""
     counts, n_toxic, n_clean = [], 1, 1
     for _, found in _split_in_slices(texts.filter(toxic)):
         word, hashes = found.word_features
@@ -198,18 +212,25 @@ def _telling_features(texts: pa.Array, toxic: np.ndarray) -> pd.Index:
         each = np.ones(len(found.text))
         in_clean += found.restricted(in_toxic.index).feature_sums(each, len(in_clean))
         n_clean += len(each)
-    return in_toxic.index[in_toxic / n_toxic > _MIN_LIFT * in_clean / n_clean]
+    return in_toxic.index[in_toxic / n_toxic > min_lift * in_clean / n_clean]
 
 
 def _train(
-    texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, steps: int, penalty: float
+    texts: pa.Array,
+    toxic: np.ndarray,
+    importance: np.ndarray,
+    steps: int,
+    penalty: float,
+    min_lift: float,
 ) -> ToxicityModel:
     """Minimise the noisy-or's log loss plus an L1 penalty, by projected descent with momentum.
 
     All weights share one step size, so that a feature which explains many toxic texts outgrows
     those that happen to be in a few.
     """
-    known = _telling_features(texts, toxic)
+    if toxic.all() or not toxic.any():
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), _MIN_BIAS)
+    known = _telling_features(texts, toxic, min_lift)
     parts = [(part, found.restricted(known)) for part, found in _split_in_slices(texts)]
     # The weights, followed by the bias.
     point, floor = (np.append(np.zeros(len(known)), bias) for bias in (_START_BIAS, _MIN_BIAS))
@@ -235,22 +256,61 @@ def fit_toxicity(
     max_rows_per_label: int = 5_000,
     max_chars_per_label: int = 4_000_000,
     steps: int = 150,
-    penalty: float = 0.3,
+    penalty: float = 0.1,
+    min_lift: float = 6.0,
 ) -> ToxicityModel:
     """Learn from the documents (`doc_id`, `text`) that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
     The model is fitted on a sample of whole texts that the two bounds limit, and with it the
     model's size. The sample is weighted back to the true share of each label. Null labels and
     empty texts teach nothing, repeated rows count once, and of contradicting labels 1 wins.
-    Without examples of both labels, every text scores 0.
+    Without examples of both labels, every text scores 0. `tune_toxicity` finds the last two
+    settings for a corpus.
     """
-    sample, totals = _labelled_sample(docs, labels, max_rows_per_label, max_chars_per_label)
-    toxic = sample["toxic"].to_numpy()
-    if toxic.all() or not toxic.any():
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), _MIN_BIAS)
-    clean_share = totals[False] / (~toxic).sum() * toxic.sum() / totals[True]
-    importance = np.where(toxic, 1.0, clean_share)
-    return _train(sample["text"].combine_chunks(), toxic, importance, steps, penalty)
+    sample = _labelled_sample(docs, labels, max_rows_per_label, max_chars_per_label)
+    return _train(*sample, steps, penalty, min_lift)
+
+
+def tune_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows_per_label: int = 5_000,
+    max_chars_per_label: int = 4_000_000,
+    steps: int = 150,
+    penalties: Sequence[float] = PENALTIES,
+    min_lifts: Sequence[float] = MIN_LIFTS,
+    folds: int = 4,
+) -> DataFrame:
+    """Each `penalty` and `min_lift` with its cross-validated Brier score as `loss`, the best first.
+
+    The folds are cut from the sample that `fit_toxicity` would learn from, so labels that are kept
+    for testing take no part in the choice. Each setting and fold is fitted by a task of its own.
+    """
+    spark, trials = docs.sparkSession, list(product(penalties, min_lifts, range(folds)))
+    sample = _labelled_sample(docs, labels, max_rows_per_label, max_chars_per_label)
+    shared = spark.sparkContext.broadcast(sample)
+
+    def validate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic, importance = shared.value
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            penalty, min_lift, fold = trials[number]
+            learns = np.arange(len(toxic)) % folds != fold
+            learned = texts.filter(learns), toxic[learns], importance[learns]
+            model, scores = _train(*learned, steps, penalty, min_lift), np.zeros(len(toxic))
+            for part in slices(texts, _SLICE_BYTES):
+                found, own = model.sentence_scores(texts[part])
+                scores[part] = found.noisy_or(own)
+            loss = (importance / importance.sum() * (scores - toxic) ** 2)[~learns].sum()
+            row = {"penalty": penalty, "min_lift": min_lift, "loss": loss}
+            yield pa.record_batch({name: [float(value)] for name, value in row.items()})
+
+    return (
+        spark.range(len(trials), numPartitions=len(trials))
+        .mapInArrow(validate, "penalty double, min_lift double, loss double")
+        .groupBy("penalty", "min_lift")
+        .agg(F.sum("loss").alias("loss"))
+        .orderBy("loss", F.desc("penalty"), F.desc("min_lift"))
+    )
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

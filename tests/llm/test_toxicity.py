@@ -1,11 +1,14 @@
 """Toxicity on held-out documents. The texts and insults are made up."""
 
-from math import prod
+import re
+from math import exp, prod
 from random import Random
 
+import numpy as np
 import pytest
 
 from stocktake.llm import toxicity
+from stocktake.llm.batches import GOLDEN, scrambled
 from stocktake.llm.queries import toxicity_scores
 from stocktake.llm.tables import read_table
 from tests.llm.corpora import INSULTS, ODD_TEXTS, documents, prose, with_clashes
@@ -15,7 +18,7 @@ LABELS = "doc_id long, toxic int"
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def labelled(spark):
     draw, rows, labels = Random(2), [], []
     for doc_id in range(100, 400):
         insult = draw.choice(INSULTS) if doc_id % 5 == 0 else ""
@@ -24,7 +27,30 @@ def model(spark):
     odd_rows = [*enumerate(ODD_TEXTS), (None, "no id"), *rows[:3]]
     odd_labels = [(0, 1), (1, 1), (2, 1), (3, None), (None, 1), (100, 0), (999, 1), *labels[:3]]
     docs = with_clashes(documents(spark, rows + odd_rows))
-    return toxicity.fit_toxicity(docs, table(spark, LABELS, labels + odd_labels))
+    return docs, table(spark, LABELS, labels + odd_labels)
+
+
+@pytest.fixture(scope="module")
+def model(labelled):
+    return toxicity.fit_toxicity(*labelled)
+
+
+def plain_score(model: toxicity.ToxicityModel, text: str) -> float:
+    """The noisy-or, sentence by sentence, word by word and n-gram by n-gram."""
+    weights = dict(zip(model.features.tolist(), model.weights))
+
+    def weight(gram: str) -> float:
+        value = sum((ord(one) + 1) * GOLDEN**at for at, one in enumerate(gram)) % 2**64
+        return weights.get(scrambled(np.array([value], np.uint64)).item(), 0)
+
+    def harmless(sentence: str) -> float:
+        words = {f"\0{word}\0" for word in re.findall(r"[^\W_]+", sentence.lower())}
+        spans = [(word, at, n) for word in words for n in range(4, 8) for at in range(len(word))]
+        grams = [word[at : at + n] for word, at, n in spans if at + n <= len(word) > n]
+        logit = model.bias + sum(map(weight, [*words, *grams]))
+        return (1 + exp(model.bias)) / (1 + exp(logit))
+
+    return 1 - prod(map(harmless, re.split(r"[.!?]\s|[\n\r。！？]", text)))
 
 
 def assessed(spark, model, texts, **options):
@@ -45,6 +71,31 @@ def test_the_score_is_the_noisy_or_of_the_sentences(spark, model):
     assert found.score == pytest.approx(1 - prod(1 - one.score for one in found.sentences))
 
 
+def test_scores_agree_with_plain_python(spark, model):
+    draw, hints = Random(6), ["nitw", "Numbs", "dunder", "head", "skull", "twit.x", "wit!", "\n"]
+    texts = [
+        " ".join(f"{prose(draw, draw.randint(0, 9))} {hint}" for hint in draw.choices(hints, k=3))
+        for _ in range(60)
+    ]
+    expected = [plain_score(model, text) for text in texts]
+    assert len({round(score, 9) for score in expected}) > 10
+    assert [one.score for one in assessed(spark, model, texts)] == pytest.approx(expected)
+
+
+def test_equally_bad_sentences_are_all_reported(spark, model):
+    text = "Nitwi ka. Kako ti. Nitwi ka"
+    one, both = (plain_score(model, part) for part in (text[:8], text))
+    (found,) = assessed(spark, model, [text], threshold=(one + both) / 2)
+    assert [(sentence.start, sentence.end) for sentence in found.sentences] == [(0, 8), (19, 27)]
+
+
+def test_tuning_prefers_the_settings_that_predict_other_folds(labelled):
+    best, worst = toxicity.tune_toxicity(*labelled, penalties=[1e6, 0.3], min_lifts=[3]).collect()
+    # The huge penalty leaves no weight, so all toxic texts, a fifth, are missed.
+    assert best.penalty == 0.3 and best.loss < 0.01
+    assert worst.loss == pytest.approx(0.2, abs=0.01)
+
+
 def test_a_very_long_text_is_read_to_its_end(spark, model):
     long = prose(Random(3), 20_000)
     clean, toxic = assessed(spark, model, [long, f"{long * 10} numbskull"])
