@@ -3,6 +3,7 @@
 import ctypes
 import platform
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -16,19 +17,33 @@ GOLDEN = 0x9E3779B97F4A7C15
 
 _BYTES_PER_ROW = 64
 
-# M_TRIM_THRESHOLD and M_MMAP_THRESHOLD of the C library's allocator.
-_MALLOC_OPTIONS = {-1: 2**28, -3: 2**25}
+# M_TRIM_THRESHOLD and M_MMAP_THRESHOLD of glibc: during a task's work, and afterwards. They cannot
+# be read, so afterwards they get the values at which glibc itself settles under large arrays.
+_WHILE_WORKING = {-1: 2**28, -3: 2**25}
+_AT_REST = {-1: 2**26, -3: 2**25}
 
 
-def reuse_freed_memory() -> None:
-    """Have a task's process keep freed arrays for its next slice, rather than fault pages in anew.
-
-    On virtual machines, page faults can otherwise cost as much as the work itself.
-    """
+def _tune_allocator(options: dict[int, int]) -> None:
     if platform.libc_ver()[0] == "glibc":
-        for option, value in _MALLOC_OPTIONS.items():
+        for option, value in options.items():
             ctypes.CDLL(None).mallopt(option, value)
-        pa.set_memory_pool(pa.system_memory_pool())
+
+
+@contextmanager
+def reusing_freed_memory() -> Iterator[None]:
+    """Within the block, keep freed arrays for the next slice, rather than fault pages in anew.
+
+    On virtual machines, page faults can otherwise cost as much as the work itself. A reused worker
+    gets its own Arrow pool back, also if the block fails.
+    """
+    pool = pa.default_memory_pool().backend_name
+    _tune_allocator(_WHILE_WORKING)
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(getattr(pa, f"{pool}_memory_pool")())
+        _tune_allocator(_AT_REST)
 
 
 def release_freed_memory() -> None:
@@ -53,10 +68,10 @@ def text_function(
     """Make a column function of `compute`, which gets whole texts in slices, null as empty."""
 
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reuse_freed_memory()
-        for texts in batches:
-            for part in slices(texts, max_bytes):
-                yield compute(texts[part].fill_null(""))
+        with reusing_freed_memory():
+            for texts in batches:
+                for part in slices(texts, max_bytes):
+                    yield compute(texts[part].fill_null(""))
         release_freed_memory()
 
     return F.arrow_udf(on_slices, return_type)

@@ -8,6 +8,7 @@ table of rates is small enough to broadcast.
 A null text has no words, and a null source is a source like any other. A source without words, or
 without a positive weight, gets the target 0 and is left out. A repeated row counts every time and
 draws the same number of copies. Other columns pass through; added ones replace their namesakes.
+A very long text is counted whole, and an empty table gives no rows.
 """
 
 from collections.abc import Sequence

@@ -21,7 +21,7 @@ from stocktake.llm.batches import (
     in_one_piece,
     lists_of,
     offsets_of,
-    reuse_freed_memory,
+    reusing_freed_memory,
     slices,
     string_hashes,
 )
@@ -43,25 +43,29 @@ def _parted(joined: pa.Array | pa.ChunkedArray) -> pa.ListArray:
     return pc.split_pattern(in_one_piece(joined), " ")
 
 
+def _block_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+    doc_ids, texts, training = batch.columns
+    words, counts = flat_words(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
+    words = words.dictionary_encode()
+    tokens = np.insert(words.indices.to_numpy() + 1, np.cumsum(counts), 0)
+    dictionary = pa.concat_arrays([pa.array([""]), words.dictionary.cast(pa.string())])
+    is_learned = np.repeat(training.to_numpy(zero_copy_only=False), counts + 1)
+    documents = {"doc_ids": doc_ids, "training": training, "lengths": counts + 1}
+    return pa.record_batch(
+        {
+            **{name: lists_of(values, [len(texts)]) for name, values in documents.items()},
+            "words": _joined(dictionary, [len(dictionary)]),
+            "counts": pack([np.bincount(tokens[is_learned], minlength=len(dictionary))]),
+            "tokens": pack([tokens]),
+        }
+    )
+
+
 def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    reuse_freed_memory()
-    for batch in batches:
-        for part in slices(batch["text"], BLOCK_BYTES):
-            doc_ids, texts, training = batch[part].columns
-            words, counts = flat_words(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
-            words = words.dictionary_encode()
-            tokens = np.insert(words.indices.to_numpy() + 1, np.cumsum(counts), 0)
-            dictionary = pa.concat_arrays([pa.array([""]), words.dictionary.cast(pa.string())])
-            is_learned = np.repeat(training.to_numpy(zero_copy_only=False), counts + 1)
-            documents = {"doc_ids": doc_ids, "training": training, "lengths": counts + 1}
-            yield pa.record_batch(
-                {
-                    **{name: lists_of(values, [len(texts)]) for name, values in documents.items()},
-                    "words": _joined(dictionary, [len(dictionary)]),
-                    "counts": pack([np.bincount(tokens[is_learned], minlength=len(dictionary))]),
-                    "tokens": pack([tokens]),
-                }
-            )
+    with reusing_freed_memory():
+        for batch in batches:
+            for part in slices(batch["text"], BLOCK_BYTES):
+                yield _block_of(batch[part])
 
 
 def word_blocks(docs: DataFrame, training: Column) -> DataFrame:
@@ -151,8 +155,8 @@ def id_blocks(blocks: DataFrame, vocabulary: DataFrame, parts: int) -> DataFrame
 
 def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of these batches, one at a time."""
-    reuse_freed_memory()
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    with reusing_freed_memory():
+        yield from (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
 def windows(block: pa.RecordBatch) -> list[np.ndarray]:

@@ -33,7 +33,7 @@ from stocktake.llm.batches import (
     distinct_rows,
     offsets_of,
     raw_bytes,
-    reuse_freed_memory,
+    reusing_freed_memory,
     run_starts,
     slices,
 )
@@ -184,14 +184,14 @@ class _Tasks:
         """Bring the messages to their shards, and store what comes back."""
 
         def serve(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-            reuse_freed_memory()
-            depth, shard, _ = (value.as_py() for value in key)
-            mail = _Mail.merged(batches, depth)
-            if learn and depth == 3:
-                yield self._build_trigram_shard(shard, *mail.learned())
-            elif learn:
-                self._build_word_shard(shard, *mail.learned())
-            yield mail.answers(trie.Trie(trie.mapped(self._file(depth, shard))))
+            with reusing_freed_memory():
+                depth, shard, _ = (value.as_py() for value in key)
+                mail = _Mail.merged(batches, depth)
+                if learn and depth == 3:
+                    yield self._build_trigram_shard(shard, *mail.learned())
+                elif learn:
+                    self._build_word_shard(shard, *mail.learned())
+                yield mail.answers(trie.Trie(trie.mapped(self._file(depth, shard))))
 
         reader = F.pmod(F.hash("block"), F.lit(readers))
         replies = sent.groupBy("depth", "shard", reader).applyInArrow(serve, MESSAGE)

@@ -6,7 +6,8 @@ batch over the cores that Spark gives the task (`spark.task.cpus`), and over two
 
 Null stays null, and an empty text has no ids. Strings such as `</s>` in a text are ordinary text.
 Decoding skips control ids, null ids and ids outside the vocabulary. As in SentencePiece itself, a
-literal space marker (U+2581) comes back as a space.
+literal space marker (U+2581) comes back as a space. A repeated row is encoded each time, and an
+empty table gives no rows. A very long text is encoded whole, and must fit in a task's memory.
 """
 
 import os
@@ -31,7 +32,7 @@ from stocktake.llm.batches import (
     owners,
     raw_bytes,
     release_freed_memory,
-    reuse_freed_memory,
+    reusing_freed_memory,
     slices,
     struct_of,
 )
@@ -162,15 +163,15 @@ class Codec:
 def _applied(method: Callable, model: bytes, return_type: str, values: Column | str) -> Column:
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.setdefault("RAYON_NUM_THREADS", str(max(TaskContext.get().cpus(), 2)))
-        reuse_freed_memory()
-        codec = Codec(model)
-        for batch in batches:
-            empty = pa.scalar([] if pa.types.is_nested(batch.type) else "", batch.type)
-            for part in slices(batch, _SLICE_SIZE):
-                result = method(codec, batch[part].fill_null(empty))
-                if batch[part].null_count:
-                    result = pc.if_else(batch[part].is_null(), None, result)
-                yield result
+        with reusing_freed_memory():
+            codec = Codec(model)
+            for batch in batches:
+                empty = pa.scalar([] if pa.types.is_nested(batch.type) else "", batch.type)
+                for part in slices(batch, _SLICE_SIZE):
+                    result = method(codec, batch[part].fill_null(empty))
+                    if batch[part].null_count:
+                        result = pc.if_else(batch[part].is_null(), None, result)
+                    yield result
         del codec
         release_freed_memory()
 
@@ -198,3 +199,9 @@ def encode_verified(docs: DataFrame, model: bytes) -> DataFrame:
     return docs.select("doc_id", encoded).select(
         "doc_id", "encoded.*", F.array_size("encoded.ids").alias("n_tokens")
     )
+
+
+def failure_counts(encoded: DataFrame) -> dict[str, int]:
+    """How many rows of `encode_verified` fail each of its two checks; a null text fails neither."""
+    checks = [F.count_if(~F.col(check)).alias(check) for check in ("parity", "round_trip")]
+    return encoded.agg(*checks).first().asDict()

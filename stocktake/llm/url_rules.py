@@ -8,6 +8,7 @@ A rule without such a token is indexed by the empty token, which every URL has.
 
 The longest fitting rule wins; among equally long ones a block, then the last by code point. Rules
 with a null host or verdict are ignored, a null path is empty, and repeated rules count once.
+An empty table of pages gives no rows.
 """
 
 from pyspark.sql import Column, DataFrame

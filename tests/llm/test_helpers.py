@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -48,3 +49,21 @@ def test_a_passing_table_is_removed(spark):
         files = rows.inputFiles()
         assert rows.count() == 3
     assert not exists(spark, files[0])
+
+
+def test_a_worker_gets_its_memory_pool_back():
+    before = pa.default_memory_pool().backend_name
+    with pytest.raises(ZeroDivisionError), batches.reusing_freed_memory():
+        assert pa.default_memory_pool().backend_name == "system"
+        raise ZeroDivisionError
+    assert pa.default_memory_pool().backend_name == before
+
+
+def test_overlapping_writes_restore_the_session(spark):
+    before = spark.conf.get(frames._SHUFFLE_CLEANUP)
+    first, second = frames.releasing_shuffles(spark), frames.releasing_shuffles(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(frames._SHUFFLE_CLEANUP) == "true"
+    assert spark.conf.get(frames._SHUFFLE_CLEANUP) == before

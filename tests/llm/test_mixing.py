@@ -1,17 +1,52 @@
-"""Mixing, against targets worked out by hand."""
+"""Mixing, against targets worked out by hand and against plain Python."""
 
 from collections import Counter
+from fractions import Fraction
+from random import Random
 
 import pytest
 
 from stocktake.llm import frames, mixing
 from stocktake.llm.queries import cyclic_rates, source_mix
-from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.plain_hashes import spark_hash
 from tests.support import assert_rows, rows_of, table
 
 SOURCES = "source string, source_size long, weight double"
 
 
+def plain_mix(rows: list[tuple]) -> list[tuple]:
+    """Each id with its source's size and its copies, in exact fractions."""
+    sizes = Counter()
+    for _, text, _, source in rows:
+        sizes[source] += len((text or "").encode().split())
+    in_order = sorted(sizes, key=lambda source: (source is None, source))
+    weights = {source: at % 3 + 1 for at, source in enumerate(in_order)}
+    rates, left = {}, sizes.total()
+    while weights:
+        level = Fraction(left, sum(weights.values()))
+        full = [source for source in weights if level * weights[source] > 3 * sizes[source]]
+        for source in full or list(weights):
+            target = min(level * weights.pop(source), 3 * sizes[source])
+            rates[source], left = Fraction(target, sizes[source] or 1), left - target
+
+    def copies(doc_id: int, rate: Fraction) -> int:
+        draw = Fraction(spark_hash(bytes(4), doc_id.to_bytes(8, "little")) >> 11, 2**53)
+        return rate // 1 + (draw < rate % 1)
+
+    return [(row[0], sizes[row[3]], copies(row[0], rates[row[3]])) for row in rows]
+
+
+def test_agrees_with_plain_python(spark):
+    draw, sources = Random(5), ["hot"] * 20 + ["a", "a", "a", "B", "é", None, None]
+    texts = [*ODD_TEXTS, *[prose(draw, draw.randint(1, 900)) for _ in range(400)]]
+    rows = [(at, text, None, draw.choice(sources)) for at, text in enumerate(texts)]
+    rows += [*rows[:12], (998, "", None, "blank"), (999, "long text " * 200_000, None, "hot")]
+    docs = documents(spark, rows)
+    drawn = mixing.with_copies(docs, cyclic_rates(docs))
+    assert_rows(drawn.select("doc_id", "source_size", "copies"), plain_mix(rows))
+
+
 def test_words_lie_between_ascii_white_space(spark):
     sizes = documents(spark, enumerate(ODD_TEXTS)).select("doc_id", mixing.word_count("text"))
     assert_rows(sizes, enumerate([0, 0, 0, 1, 3, 2, 6, 40, 1]))

@@ -1,6 +1,8 @@
 """The whole pipeline on a made-up corpus with planted junk, insults and copies."""
 
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
@@ -21,9 +23,13 @@ def land(folder, rows, labels) -> str:
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     draw = Random(13)
     texts = dict(enumerate((prose(draw, 120, lang), lang) for lang in [*SYLLABLES] * 50))
+    long = prose(draw, 60_000)
+    texts[190] = long, "aa"
     clean = set(texts)
+    texts[290] = f"{prose(draw, 60_000)} {INSULTS[0]}", "aa"
     texts |= {200 + at: (f"{prose(draw, 60)} {INSULTS[at % 3]}", "aa") for at in range(45)}
     copies = {300 + at: (texts[at % 3][0] + " ka" * (at % 2), None) for at in range(12)}
+    copies[390] = f"{long} ka", None
     junk = {400: (None, "aa"), 401: ("", None), 402: ("12 34", "bb")}
     texts |= copies | junk
     rows = [(i, text, lang, ["a", "b", None][i // 7 % 3]) for i, (text, lang) in texts.items()]
@@ -42,6 +48,22 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert set(kept[3]) < clean and len(set(kept[3])) < len(kept[3]) and kept[4] == kept[3]
     original = SentencePieceProcessor(model_proto=read_model())
     assert all(original.decode(row.ids) == texts[row.doc_id][0] for row in docs.collect())
+    encoded = corpus_pipeline.encode(spark, documents(spark, [(190, long)]), folder)
+    assert encoded.first().ids == original.encode(long)
+
+
+def test_failed_checks_are_reported_and_stage_tables_released(spark, tmp_path, caplog):
+    def stage_tables():
+        shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+        return {path for name, _ in corpus_pipeline.STAGES for path in shared.glob(f"{name}-*")}
+
+    stored(spark.range(1), "first-use")
+    before = stage_tables()
+    # SentencePiece decodes its own space marker as a space.
+    encoded = corpus_pipeline.run(spark, land(tmp_path, [(1, "ka\u2581to"), (2, "mi mu")], []))
+    assert dict(encoded.select("doc_id", "round_trip").collect()) == {1: False, 2: True}
+    assert caplog.messages == ["1 rows fail the round_trip check of their ids"]
+    assert [path.name.split("-")[0] for path in stage_tables() - before] == ["sentencepiece"]
 
 
 def test_an_empty_corpus(spark, tmp_path):
