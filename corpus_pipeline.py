@@ -4,15 +4,17 @@
 
 Each stage takes the session, all that the stage before it kept, and the corpus folder. All but the
 last return their input's columns unchanged, extra ones included, and an empty table stays empty.
+Every stage reads a very long text whole.
 """
 
 import argparse
 import logging
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktake.llm import jaccard_join, language, mixing, pieces, queries, toxicity
-from stocktake.llm.frames import stored
+from stocktake.llm.frames import stored, stored_meanwhile
 from stocktake.llm.tables import read_documents
 from stocktake.session import build_session
 
@@ -56,14 +58,32 @@ STAGES = [
 ]
 
 
+def _logged(name: str, docs: DataFrame) -> DataFrame:
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s: %d rows", name, docs.count())
+    return docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, through Parquet in the checkpoint folder."""
+    """Apply all stages to the folder's documents, through Parquet in the checkpoint folder.
+
+    A stage's table is removed as soon as the next is stored, so at most two exist at a time. Rows
+    whose ids fail a check stay in the result, flagged, and are counted in a warning.
+    """
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-        if log.isEnabledFor(logging.INFO):
-            log.info("%s: %d rows", name, docs.count())
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with ExitStack() as input_table:
+        for name, stage in earlier:
+            with ExitStack() as output_table:
+                table = stored_meanwhile(stage(spark, docs, sf_dir), name)
+                docs = _logged(name, output_table.enter_context(table))
+                input_table.close()
+                input_table.push(output_table.pop_all())
+        encoded = _logged(last_name, stored(last_stage(spark, docs, sf_dir), last_name))
+    for check, failures in pieces.failure_counts(encoded).items():
+        if failures:
+            log.warning("%d rows fail the %s check of their ids", failures, check)
+    return encoded
 
 
 def main() -> None:
