@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stocktake.llm.batches import lists_of, slices
 from stocktake.llm.words import STOP, encode_words
@@ -26,6 +27,7 @@ class Block(NamedTuple):
     lang: str
     words: pa.Array
     numbers: np.ndarray
+    row: pa.RecordBatch
 
 
 def _packed(lang: str, texts: pa.Array) -> pa.RecordBatch:
@@ -48,8 +50,12 @@ def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def in_blocks(texts: DataFrame) -> DataFrame:
-    """Pack rows of `lang`, which is never null, and `text` into blocks, without a shuffle."""
-    return texts.mapInArrow(partial(_pack, BLOCK_BYTES), _SCHEMA).where("n_words > 0")
+    """Pack rows of `lang`, which is never null, and `text` into blocks, without a shuffle.
+
+    Store the result, so that each block keeps its `block_id`.
+    """
+    blocks = texts.mapInArrow(partial(_pack, BLOCK_BYTES), _SCHEMA).where("n_words > 0")
+    return blocks.withColumn("block_id", F.monotonically_increasing_id())
 
 
 def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -58,4 +64,4 @@ def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         for row in range(len(batch)):
             words = pc.split_pattern(batch["words"][row : row + 1], " ").flatten()
             numbers = np.frombuffer(batch["numbers"][row].as_buffer(), np.int32)
-            yield Block(batch["lang"][row].as_py(), words, numbers)
+            yield Block(batch["lang"][row].as_py(), words, numbers, batch[row : row + 1])

@@ -7,9 +7,13 @@ lost. Unlike a join of the frequent parts, this never pairs up all the neighbour
 
 The heavy buckets reach the tasks as a bit table of bounded size, the sieve. If it is crowded, more
 positions get through and more numbers are shuffled, but the candidates stay complete.
+
+A frequent phrase is in most blocks, but only one of them, its bucket's witness, spells it out. The
+exact counts then tell whether that was all: a bucket with enough occurrences left over to hide
+another frequent phrase is spelled out by every block.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import islice
 
@@ -24,13 +28,14 @@ from stocktake.llm.batches import (
     GOLDEN,
     binaries_of,
     distinct_rows,
+    owners,
     raw_bytes,
     run_starts,
     scrambled,
     string_hashes,
 )
 from stocktake.llm.collocations.blocks import Block, unpacked
-from stocktake.llm.frames import in_few_tasks, stored
+from stocktake.llm.frames import in_few_tasks, stored, stored_narrow, with_lookup
 from stocktake.llm.words import STOP
 
 # The words of the corpus per task that adds up buckets, and the largest sieve of one length.
@@ -39,6 +44,9 @@ MAX_SIEVE_BITS = 2**27
 
 _SIEVE_BITS_PER_BUCKET = 64
 
+# A bucket is named by its shard, above 32 bits of which so many tell it apart within the shard.
+_BUCKET_BITS = 32
+
 
 def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     entries = sieve.take((hashes >> 3).view(np.int64) & (len(sieve) - 1))
@@ -59,18 +67,13 @@ def _by_length(block: Block, sieves: list[Broadcast]) -> Iterator[tuple[np.ndarr
     yield starts, hashes
 
 
-def _buckets(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard, of a power of two, above 32 bits that name the bucket within it."""
-    return hashes.view(np.int64) & ((shards << 32) - 1)
-
-
 def _tally(
-    sieves: list[Broadcast], shards: int, batches: Iterator[pa.RecordBatch]
+    sieves: list[Broadcast], mask: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Count each block's buckets for the next length, and pack them into a row per shard."""
     for block in unpacked(batches):
         *_, (_, hashes) = _by_length(block, sieves)
-        buckets = np.sort(_buckets(hashes, shards))
+        buckets = np.sort(hashes.view(np.int64) & mask)
         firsts = np.flatnonzero(run_starts(buckets))
         buckets, counts = buckets[firsts], np.diff(firsts, append=len(hashes))
         cuts = np.flatnonzero(run_starts(buckets >> 32))
@@ -78,6 +81,7 @@ def _tally(
         yield pa.record_batch(
             {
                 "shard": buckets[cuts] >> 32,
+                "block_id": pa.repeat(block.row["block_id"][0], len(cuts)),
                 "buckets": binaries_of(buckets.astype(np.uint32), offsets),
                 "counts": binaries_of(counts.astype(np.uint32), offsets),
             }
@@ -85,12 +89,24 @@ def _tally(
 
 
 def _heavy_in_shard(rows: pa.Table, min_count: int) -> pa.Table:
+    """Each heavy `bucket` with its `total`, and as its witness a block that has most of that."""
     buckets, counts = (raw_bytes(rows[name])[0].view(np.uint32) for name in ("buckets", "counts"))
-    tallies = np.sort(buckets.astype(np.uint64) << 32 | counts)
-    firsts = np.flatnonzero(run_starts(tallies >> 32))
-    is_heavy = np.add.reduceat(tallies & (2**32 - 1), firsts) >= min_count
-    within = (tallies[firsts[is_heavy]] >> 32).view(np.int64)
-    return pa.table({"bucket": rows["shard"][0].as_py() << 32 | within})
+    given = buckets.astype(np.uint64) << 32 | counts
+    tallies = np.sort(given)
+    starts = run_starts(tallies >> 32)
+    totals = np.add.reduceat(tallies & (2**32 - 1), np.flatnonzero(starts)).view(np.int64)
+    greatest = tallies[np.roll(starts, -1)][totals >= min_count]
+    senders = owners(pc.binary_length(rows["buckets"]).to_numpy() // 4)
+    which = pc.index_in(pa.array(given), pa.array(greatest))
+    witnesses = np.empty(len(greatest), np.int64)
+    witnesses[which.drop_null().to_numpy()] = senders[np.asarray(which.is_valid())]
+    return pa.table(
+        {
+            "bucket": rows["shard"][0].as_py() << 32 | (greatest >> 32).view(np.int64),
+            "total": totals[totals >= min_count],
+            "block_id": rows["block_id"].take(witnesses),
+        }
+    )
 
 
 def _sieve_of(heavy: DataFrame, n_heavy: int) -> np.ndarray:
@@ -104,49 +120,86 @@ def _sieve_of(heavy: DataFrame, n_heavy: int) -> np.ndarray:
 
 
 def _spell_out(
-    sieves: list[Broadcast], shards: int, batches: Iterator[pa.RecordBatch]
+    sieves: list[Broadcast],
+    mask: int,
+    is_wanted: Callable[[Block, np.ndarray], np.ndarray],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """The distinct phrases of each block, of two words or more, that pass their sieves."""
+    """Each block's distinct phrases, of two words or more, that lie in wanted heavy buckets."""
     for block in unpacked(batches):
         passing = islice(_by_length(block, sieves), 1, len(sieves))
         for length, (starts, hashes) in enumerate(passing, 2):
-            columns, phrase = distinct_rows([block.numbers[starts + at] for at in range(length)])
+            own = hashes.view(np.int64) & mask
+            wanted = np.flatnonzero(is_wanted(block, own))
+            words = [block.numbers[starts[wanted] + at] for at in range(length)]
+            columns, phrase = distinct_rows(words)
             buckets = np.empty(len(columns[0]), np.int64)
-            buckets[phrase] = _buckets(hashes, shards)
+            buckets[phrase] = own[wanted]
             yield pa.record_batch(
                 {
                     "lang": pa.repeat(block.lang, len(buckets)),
                     "phrase": pc.binary_join_element_wise(*map(block.words.take, columns), " "),
+                    "length": np.full(len(buckets), length),
                     "bucket": buckets,
                 }
             )
 
 
-def nominate(blocks: DataFrame, max_words: int, min_count: int) -> DataFrame:
-    """`lang` and `phrase`, once each, of all phrases of 2 to `max_words` words that occur so often.
+class Census:
+    """The heavy buckets of stored blocks: those of 2 to `max_words` words that occur so often.
 
-    A few rarer phrases come along, since they share a bucket with others.
+    Its candidates are distinct rows of `lang`, `phrase`, `length` and `bucket`. A few rarer phrases
+    come along, since they share a bucket with others.
     """
-    context = blocks.sparkSession.sparkContext
-    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    shards = 1 << max(n_words // WORDS_PER_SHARD, context.defaultParallelism).bit_length()
-    sieves, heavy = [], []
-    while len(sieves) < max_words:
-        tally = partial(_tally, sieves.copy(), shards)
-        summed = (
-            blocks.mapInArrow(tally, "shard long, buckets binary, counts binary")
-            .groupBy("shard")
-            .applyInArrow(lambda rows: _heavy_in_shard(rows, min_count), "bucket long")
-        )
-        heavy.append(stored(summed.coalesce(shards), "heavy-buckets"))
-        if not (n_heavy := heavy[-1].count()):
-            break
-        sieves.append(context.broadcast(_sieve_of(heavy[-1], n_heavy)))
-
-    spell_out = partial(_spell_out, sieves, shards)
-    return (
-        blocks.mapInArrow(spell_out, "lang string, phrase string, bucket long")
-        .distinct()
-        .join(reduce(DataFrame.union, heavy), "bucket", "left_semi")
-        .drop("bucket")
-    )
+
+    def __init__(self, blocks: DataFrame, max_words: int, min_count: int):
+        context = blocks.sparkSession.sparkContext
+        n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+        shards = 1 << max(n_words // WORDS_PER_SHARD, context.defaultParallelism).bit_length()
+        self._blocks, self._min_count, self._sieves, levels = blocks, min_count, [], []
+        self._mask = (shards - 1) << 32 | (2**_BUCKET_BITS - 1)
+        for length in range(1, max_words + 1):
+            tally = partial(_tally, self._sieves.copy(), self._mask)
+            summed = (
+                blocks.mapInArrow(tally, "shard long, block_id long, buckets binary, counts binary")
+                .groupBy("shard")
+                .applyInArrow(
+                    lambda rows: _heavy_in_shard(rows, min_count),
+                    "bucket long, total long, block_id long",
+                )
+            )
+            heavy = stored(summed.coalesce(shards), "heavy-buckets")
+            levels.append(heavy.withColumn("length", F.lit(length).cast("long")))
+            if not (n_heavy := heavy.count()):
+                break
+            self._sieves.append(context.broadcast(_sieve_of(heavy, n_heavy)))
+        self._heavy = reduce(DataFrame.union, levels).where("length > 1")
+
+    def witnessed(self) -> DataFrame:
+        """The candidates that the witness of each heavy bucket has in it."""
+
+        def is_wanted(block: Block, buckets: np.ndarray) -> np.ndarray:
+            return np.asarray(pc.is_in(pa.array(buckets), block.row["duties"].flatten()))
+
+        duties = self._heavy.groupBy("block_id").agg(F.collect_list("bucket").alias("duties"))
+        witnesses = with_lookup(self._blocks, stored_narrow(duties, "duties"), ["block_id"])
+        return self._spelled(witnesses, is_wanted)
+
+    def overlooked(self, counted: DataFrame) -> DataFrame | None:
+        """Given those with their exact `count`, all candidates of the buckets that may hide more.
+
+        None if there is no such bucket, which is the usual case.
+        """
+        explained = counted.selectExpr("length", "bucket", "-count")
+        balance = self._heavy.select("length", "bucket", "total").union(explained)
+        left_over = balance.groupBy("length", "bucket").agg(F.sum("total").alias("rest"))
+        suspects = stored_narrow(left_over.where(F.col("rest") >= self._min_count), "suspects")
+        if not (n_suspects := suspects.count()):
+            return None
+        sieve = suspects.sparkSession.sparkContext.broadcast(_sieve_of(suspects, n_suspects))
+        return self._spelled(self._blocks, lambda _, buckets: _passes(sieve.value, buckets))
+
+    def _spelled(self, blocks: DataFrame, is_wanted: Callable) -> DataFrame:
+        spell_out = partial(_spell_out, self._sieves, self._mask, is_wanted)
+        found = blocks.mapInArrow(spell_out, "lang string, phrase string, length long, bucket long")
+        return stored_narrow(found.distinct(), "candidates")

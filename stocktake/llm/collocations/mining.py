@@ -15,23 +15,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.llm.collocations.blocks import in_blocks
-from stocktake.llm.collocations.candidates import nominate
+from stocktake.llm.collocations.candidates import Census
 from stocktake.llm.collocations.counting import count_phrases
-from stocktake.llm.frames import stored_meanwhile, stored_narrow, with_lookup
+from stocktake.llm.frames import in_few_tasks, stored_meanwhile, stored_narrow, with_lookup
 
 # Products of two counts can pass 64 bits.
 _SCORE = "(decimal_a * n * 1000) DIV (CAST(l AS DECIMAL(19, 0)) * r)"
 
 
+def _counted(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
+    with_words = F.explode(F.array_append(F.split("phrase", " "), F.col("phrase")))
+    phrases = candidates.select("lang", with_words.alias("phrase")).distinct()
+    return stored_narrow(count_phrases(blocks, phrases), "phrase-counts")
+
+
 def phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
     """The frequent phrases and their words as `lang`, `phrase`, `count`; and all words as `n`."""
     texts = docs.selectExpr("coalesce(string(lang), 'und') AS lang", "string(text) AS text")
     with stored_meanwhile(in_blocks(texts), "word-blocks") as blocks:
         totals = stored_narrow(blocks.groupBy("lang").agg(F.sum("n_words").alias("n")), "totals")
-        with_words = F.explode(F.array_append(F.split("phrase", " "), F.col("phrase")))
-        candidates = nominate(blocks, max_words, min_count).withColumn("phrase", with_words)
-        counts = count_phrases(blocks, candidates.distinct())
-    return stored_narrow(counts.where(F.col("count") >= min_count), "phrase-counts"), totals
+        census = Census(blocks, max_words, min_count)
+        counts = _counted(blocks, witnessed := census.witnessed())
+        overlooked = census.overlooked(in_few_tasks(witnessed.join(counts, ["lang", "phrase"])))
+        if overlooked is not None:
+            both = counts.union(_counted(blocks, overlooked))
+            counts = stored_narrow(both.distinct(), "phrase-counts")
+    return counts.where(F.col("count") >= min_count), totals
 
 
 def score_phrases(counts: DataFrame, totals: DataFrame, subsumed_percent: int = 100) -> DataFrame:

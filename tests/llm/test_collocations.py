@@ -12,6 +12,7 @@ from stocktake.llm import queries
 from stocktake.llm.collocations import blocks, candidates, counting
 from stocktake.llm.collocations.double_array import NONE, DoubleArray
 from stocktake.llm.collocations.mining import mine_collocations, score_phrases
+from stocktake.llm.frames import stored
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, assert_same_rows, run_sql, table
 
@@ -69,6 +70,22 @@ def test_small_tries_and_a_crowded_sieve_lose_nothing(spark, monkeypatch):
     assert len(passes) > 1 and all(sum(part.nbytes for part in one) <= 3000 for one in passes)
 
 
+def test_phrases_that_their_witness_lacks_are_still_found(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(candidates, "MAX_SIEVE_BITS", 64)
+    monkeypatch.setattr(candidates, "_BUCKET_BITS", 6)
+    found = mine_collocations(documents(spark, corpus()), min_count=7)
+    assert_rows(found, brute_force(corpus(), 7, 100, 2000))
+
+
+def test_each_candidate_is_spelled_out_by_one_block(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(type(spark.range(0)), "distinct", lambda rows: rows)
+    texts = table(spark, "lang string, text string", [("aa", "one two three")] * 40)
+    census = candidates.Census(stored(blocks.in_blocks(texts), "blocks"), 2, 40)
+    assert_rows(census.witnessed().select("phrase"), [("one two",), ("two three",)])
+
+
 def test_an_empty_table_has_no_collocations(spark):
     assert mine_collocations(documents(spark, [])).isEmpty()
 
