@@ -16,7 +16,7 @@ SHEET = {
     0: ",,,,,,Oct-01-25,Oct-02-25,Oct-01-25,Oct-03-25",
     1: ",Oak,,PROJECTED,87,,,999,,",
     2: ",INV. SETTING,,,87,,,999,,",
-    3: ",sales (projected),,actual to follow,87,,999,10,20,999",
+    3: ",projected,,actual to follow,87,,999,10,20,999",
     4: ",,,,87,,,5,#REF!,",
     5: ",,,,87 Total,,,,70,",
     6: ",,,,DSL ,,,8,,",
