@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stocktake.llm import chat
+from stocktake.llm.chat import format_by_length, loss_spans, parse_marked_turns, unescape
 
 _DIGESTS = pa.schema(
     {
@@ -34,11 +34,11 @@ def _read_back(conv_id: int, segments: Iterable[dict]) -> dict:
     for segment in segments:
         text = segment["text"]
         formatted_chars += len(text)
-        for message in chat.parse_marked_turns(text):
+        for message in parse_marked_turns(text):
             n_turns += 1
             turns.update(f"{message['role']}\n{message['content']}\n".encode())
         for span in segment["mask"]:
-            learned = chat.unescape(text[span["start"] : span["end"]])
+            learned = unescape(text[span["start"] : span["end"]])
             loss_chars += len(learned)
             loss.update(learned.encode())
     values = conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
@@ -52,7 +52,7 @@ def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _digests(segments_in_order: DataFrame) -> DataFrame:
-    masked = segments_in_order.select("conv_id", "text", chat.loss_spans("spans").alias("mask"))
+    masked = segments_in_order.select("conv_id", "text", loss_spans("spans").alias("mask"))
     return masked.mapInArrow(_digest_batches, from_arrow_schema(_DIGESTS))
 
 
@@ -61,7 +61,7 @@ def digests_of(conversations: DataFrame) -> DataFrame:
 
     Only conversations of several segments are shuffled again after they are formatted.
     """
-    whole, divided = chat.format_by_length(conversations)
+    whole, divided = format_by_length(conversations)
     if divided is None:
         return _digests(whole)
     in_order = divided.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
