@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.operators.common import salted_join
-from stocktake.operators.key_filters import KeySet
 from stocktake.sources.paths import resolve
 from stocktake.sources.scratch import scratch_path
 
@@ -19,10 +18,6 @@ TASK_BYTES = 16 * 2**20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Per session with open `releasing_shuffles` blocks: their number, and the setting before the first.
-_releasing: dict[SparkSession, tuple[int, str]] = {}
-_releasing_lock = Lock()
-
 # Some tables have rows of several megabytes. Small row groups bound what a reader holds at once.
 _PARQUET = {
     "compression": "zstd",
@@ -31,6 +26,20 @@ _PARQUET = {
 }
 
 
+class _OpenBlocks(dict):
+    """Per session: its number of open `releasing_shuffles` blocks, and the setting before them."""
+
+    def __init__(self) -> None:
+        self.lock = Lock()
+
+    def __reduce__(self) -> tuple:
+        """Code travels to the tasks with all that it refers to; this state stays on the driver."""
+        return dict, ()
+
+
+_releasing = _OpenBlocks()
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block as soon as it has ended.
@@ -38,14 +47,14 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     Spark offers this only per session. Blocks may overlap in several threads; the last to end
     restores the setting. Another job that runs meanwhile may have to recompute a shuffle.
     """
-    with _releasing_lock:
+    with _releasing.lock:
         blocks, before = _releasing.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
         _releasing[spark] = blocks + 1, before
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        with _releasing_lock:
+        with _releasing.lock:
             blocks, before = _releasing.pop(spark)
             if blocks > 1:
                 _releasing[spark] = blocks - 1, before
@@ -92,6 +101,12 @@ def stored_meanwhile(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a stored table against `BROADCAST_BYTES`."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= BROADCAST_BYTES
+
+
 def with_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -101,14 +116,10 @@ def with_lookup(
 ) -> DataFrame:
     """Join facts to a stored lookup, which is measured and broadcast only up to `BROADCAST_BYTES`.
 
-    A larger one is shuffled, and an inner join then filters the facts by its keys before they
-    move. Where a key can be hot, name the columns to `spread_by` its facts.
+    A larger one is shuffled. Where a key can be hot, name the columns to `spread_by` its facts.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    if how == "inner":
-        facts = KeySet(lookup.select(*keys)).thin(facts)
     if spread_by:
         return salted_join(facts, lookup, keys, spread_by, how)
     return facts.join(lookup, list(keys), how)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stocktake.llm.batches import run_starts, text_function
 from stocktake.llm.components import connected_components
-from stocktake.llm.frames import in_few_tasks, stored, stored_narrow, with_lookup
+from stocktake.llm.frames import fits_broadcast, in_few_tasks, stored, stored_narrow, with_lookup
 from stocktake.llm.minhash import Banding, similarities
 from stocktake.operators.common import salted_join
 from stocktake.operators.key_filters import KeySet
@@ -138,11 +138,18 @@ def _verify(texts: pa.Table, n: int, threshold: float) -> pa.Table:
     return pa.table({"node": ids, "root": _lowest_linked(linked, ids, left, right), "links": links})
 
 
+def _with_texts(meetings: DataFrame, texts: DataFrame) -> DataFrame:
+    """Where the meetings are too many to broadcast, their ids still filter the scan of texts."""
+    if fits_broadcast(meetings):
+        return texts.join(F.broadcast(meetings), "doc_id")
+    return KeySet(meetings.select("doc_id")).thin(texts).join(meetings, "doc_id")
+
+
 def _verified(texts: DataFrame, meetings: DataFrame, n: int, threshold: float) -> DataFrame:
     """Per pair of blocks, each linked `node` with its `links` and the `root` that they lead to."""
     pair = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
     verified = (
-        with_lookup(texts, meetings, ["doc_id"])
+        _with_texts(meetings, texts)
         .select(*pair, "block", "doc_id", "copies", "text")
         .groupBy("low", "high")
         .applyInArrow(lambda rows: _verify(rows, n, threshold), "node long, root long, links long")

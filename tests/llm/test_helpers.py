@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from stocktake.llm import batches, frames
@@ -67,3 +68,8 @@ def test_overlapping_writes_restore_the_session(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(frames._SHUFFLE_CLEANUP) == "true"
     assert spark.conf.get(frames._SHUFFLE_CLEANUP) == before
+
+
+def test_the_helpers_can_travel_with_a_task(spark):
+    with frames.releasing_shuffles(spark):
+        assert cloudpickle.dumps([frames.stored, frames.with_lookup])

@@ -95,7 +95,7 @@ def test_beyond_the_broadcast_only_candidates_are_shuffled(spark, monkeypatch):
     meetings = frames.stored(spark.range(0, 20_000, 200).toDF("doc_id"), "meetings")
     plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, plain):
-        joined = frames.with_lookup(texts, meetings, ["doc_id"])
+        joined = jaccard_join._with_texts(meetings, texts)
         assert len(joined.collect()) == 100
     node = joined._jdf.queryExecution().executedPlan()
     while node.nodeName() != "Exchange":
