@@ -58,10 +58,11 @@ class MergedTable:
 
         writes = self._writes() + Counter(touched)
         crowded = [part for part in touched if writes[part] >= COMPACT_AFTER]
-        tally = [f"{part} {1 if part in crowded else count}\n" for part, count in writes.items()]
-        write_note(self.spark, f"{self.path}_writes", "".join(tally))
         if crowded:
             self._compact(crowded)
+        # The counts come last, so that the rerun of a stopped merge compacts what it appends again.
+        tally = [f"{part} {1 if part in crowded else count}\n" for part, count in writes.items()]
+        write_note(self.spark, f"{self.path}_writes", "".join(tally))
 
     def _part(self) -> Column:
         bucket = F.pmod(F.xxhash64(*(self.bucket_by or self.keys)), F.lit(self.buckets))
