@@ -2,8 +2,6 @@
 
 from pathlib import Path
 
-import pytest
-
 from stocktake.plans import migration, script_run
 from stocktake.plans.estate_analysis import Estate, save_results
 from stocktake.sources import file_tree
