@@ -53,7 +53,7 @@ def _unused(name: str, taken: Column) -> Column:
     return F.rpad(F.lit(name), F.coalesce(longest + 1, F.lit(len(name))), "_")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Dialect:
     """How a SQL dialect quotes names and texts, and which types and templates are its own.
 

@@ -1,13 +1,15 @@
 """Take stock of the load queries of the datasets, and translate them to SQL over staging tables."""
 
 from collections.abc import Callable
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.functions import m_steps
-from stocktake.functions.m_sql import TSQL, Dialect
+from stocktake.functions.m_sql import DIALECTS, TSQL, Dialect
 from stocktake.functions.names import safe_file_part
+from stocktake.functions.nested import bind
 from stocktake.functions.text import non_empty, one_line, snippet, strip
 from stocktake.operators.common import numbered_copies, salted_join, with_costly_column
 from stocktake.operators.estate.features import TABLE
@@ -84,18 +86,13 @@ def with_staging(expressions: DataFrame, staging_columns: DataFrame) -> DataFram
     return salted_join(expressions, tables, TABLE, spread_by=["m_code"], how="left")
 
 
-def read_steps(queries: DataFrame) -> DataFrame:
-    """From `m_code` and `staged`, add the `steps` or `parameter`, `status` and `output_columns`.
+@lru_cache(maxsize=1)
+def _reading(session: SparkSession) -> tuple[tuple[str, Column], ...]:
+    """The columns that `read_steps` adds, in order.
 
-    The status is the first that holds of "no_query" (no `let` expression, as in a parameter),
-    "not_staged", "unsupported" (a step or formula has no rule), "bad_column" (a step names a column
-    that is not there, makes one twice or leaves none) and "translated". Every translated query can
-    be both written as SQL and run.
+    They depend on no data and take thousands of calls into the JVM, so a session builds them once.
     """
     code, steps = F.col("code"), F.col("steps")
-    rows = with_costly_column(queries, "code", m_steps.without_comments("m_code"))
-    rows = with_costly_column(rows, "steps", m_steps.chain_of(code))
-    rows = with_costly_column(rows, "steps", m_steps.resolved(steps, F.col("staged.column_name")))
     status = (
         F.when(~m_steps.is_query(code), "no_query")
         .when(F.col("staged").isNull(), "not_staged")
@@ -103,19 +100,42 @@ def read_steps(queries: DataFrame) -> DataFrame:
         .when(F.forall(steps, m_steps.columns_fit), "translated")
         .otherwise("bad_column")
     )
+    return (
+        ("code", m_steps.without_comments("m_code")),
+        ("steps", m_steps.chain_of(code)),
+        ("steps", m_steps.resolved(steps, F.col("staged.column_name"))),
+        ("status", status),
+    )
+
+
+@lru_cache(maxsize=len(DIALECTS))
+def _writing(session: SparkSession, dialect: Dialect) -> Column:
+    """The SQL for a row of `read_steps`; like `_reading`, built once per session."""
+    select = dialect.select(F.col("steps"), F.col("target_table"))
+    value = bind(m_steps.parameter_of(F.col("code")), lambda word: dialect.literal(word))
+    constant = F.concat(F.lit("SELECT "), value, F.lit(" AS parameter_value"))
+    status = F.col("status")
+    return F.when(status == "translated", select).when(status == "no_query", constant)
+
+
+def read_steps(queries: DataFrame) -> DataFrame:
+    """From `m_code` and `staged`, add the bare `code`, its `steps`, `status` and `output_columns`.
+
+    The status is the first that holds of "no_query" (no `let` expression, as in a parameter),
+    "not_staged", "unsupported" (a step or formula has no rule), "bad_column" (a step names a column
+    that is not there, makes one twice or leaves none) and "translated". Every translated query can
+    be both written as SQL and run.
+    """
+    for name, value in _reading(queries.sparkSession):
+        queries = with_costly_column(queries, name, value)
     outputs = F.expr("if(status = 'translated', element_at(steps, -1).outputs, NULL)")
-    parameter = F.when(F.col("status") == "no_query", m_steps.parameter_of(code))
-    rows = with_costly_column(rows, "status", status)
-    return rows.withColumns({"output_columns": outputs, "parameter": parameter}).drop("code")
+    return queries.withColumn("output_columns", outputs)
 
 
 def by_rules(queries: DataFrame, dialect: Dialect = TSQL) -> DataFrame:
     """The translator that rewrites each step by a fixed rule. A parameter becomes a constant."""
-    select = dialect.select(F.col("steps"), F.col("target_table"))
-    value = dialect.literal(F.col("parameter"))
-    constant = F.concat(F.lit("SELECT "), value, F.lit(" AS parameter_value"))
-    sql = F.when(F.col("status") == "translated", select).otherwise(constant)
-    return with_costly_column(read_steps(queries), "generated_sql", sql).drop("steps", "parameter")
+    sql = _writing(queries.sparkSession, dialect)
+    return with_costly_column(read_steps(queries), "generated_sql", sql).drop("code", "steps")
 
 
 def ask_model(
