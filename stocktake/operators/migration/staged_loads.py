@@ -94,23 +94,34 @@ def _grouped(rows: DataFrame, slots: int, rules: list[int]) -> DataFrame:
     return groups.selectExpr(*QUERY, "first.row_id", cells)
 
 
+def _with_actions(rows: DataFrame, waves: DataFrame, wave: int) -> DataFrame:
+    """Join rows to this wave of their queries. The first wave takes staged rows."""
+    keys, cells = (QUERY, F.col("cells")) if wave else (TABLE, m_rows.picked("cells", "column_nos"))
+    joined = salted_join(rows, waves.where(F.col("wave") == wave), keys, spread_by=["row_id"])
+    return joined.select(*ROW, cells.alias("cells"), "actions", "grouping")
+
+
+def _applied(rows: DataFrame, rules: list[int]) -> DataFrame:
+    """The rows that their `actions` leave, with their new `cells`."""
+    applied = with_costly_column(rows, "result", m_rows.after("actions", "cells", rules))
+    return applied.where("result IS NOT NULL").selectExpr(*ROW, "result AS cells", "grouping")
+
+
 def run_queries(plans: DataFrame, staging_rows: DataFrame) -> DataFrame:
-    """The `cell_values` of every row that the planned queries give, with its lowest `row_id`."""
+    """The `cell_values` of every row that the planned queries give, with its lowest `row_id`.
+
+    Only what a grouping leaves is stored between waves. The rows of queries that never group go
+    from the staging table straight to the result.
+    """
     runnable = plans.where("status = 'run'")
     waves, (last_wave, slots, rules) = _waves(runnable), _demands(runnable)
-    rows, keys, cells = staging_rows, TABLE, m_rows.picked("cells", "column_nos")
-    finished = []
-    for wave in range(last_wave + 1):
-        joined = salted_join(rows, waves.where(F.col("wave") == wave), keys, spread_by=["row_id"])
-        result = m_rows.after("actions", "cells", rules)
-        applied = with_costly_column(joined.withColumn("cells", cells), "result", result)
-        kept = applied.where("result IS NOT NULL").selectExpr(*ROW, "result AS cells", "grouping")
-        if wave < last_wave:
-            kept = materialize(kept, "wave")
-            rows = _grouped(kept.where("grouping IS NOT NULL"), slots, rules)
-            keys, cells = QUERY, F.col("cells")
-        finished.append(kept.where("grouping IS NULL").selectExpr(*ROW, "cells AS cell_values"))
-    return reduce(DataFrame.union, finished)
+    ending, going_on = waves.where("grouping IS NULL"), waves.where("grouping IS NOT NULL")
+    inputs = [staging_rows]
+    for wave in range(last_wave):
+        kept = _applied(_with_actions(inputs[wave], going_on, wave), rules)
+        inputs.append(materialize(_grouped(kept, slots, rules), "wave"))
+    last = [_with_actions(rows, ending, wave) for wave, rows in enumerate(inputs)]
+    return _applied(reduce(DataFrame.union, last), rules).selectExpr(*ROW, "cells AS cell_values")
 
 
 def fit_to_tables(results: DataFrame, queries: DataFrame, migrated_columns: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from stocktake.plans.estate_analysis import Estate
 from stocktake.plans.running import log_totals, side_by_side
 from stocktake.sources.scratch import checkpoint, materialize
 from stocktake.sources.sinks import OutputFolder
+from stocktake.sources.tables import spread
 
 QUERY_LOG, QUERY_ROWS = "load_query_log", "load_query_rows"
 LOADED, QUARANTINED, LOAD_REPORT = "loaded_rows", "quarantined_rows", "table_load_report"
@@ -33,10 +34,13 @@ def run_load_queries(
 
 
 def _run(estate: Estate, output: OutputFolder, chosen: Selection) -> tuple[DataFrame, DataFrame]:
-    expressions, columns, staged_rows = (
-        chosen.narrow(estate.listing(name))
-        for name in ("model_expressions", "staging_columns", "staging_rows")
-    )
+    def on_all_cores(name: str, *keys: str) -> DataFrame:
+        listing = estate.listing(name)
+        return spread(chosen.narrow(listing), *keys, scan=listing)
+
+    expressions = on_all_cores("model_expressions", *TABLE)
+    staged_rows = on_all_cores("staging_rows", "row_id")
+    columns = chosen.narrow(estate.listing("staging_columns"))
     plans = materialize(staged_loads.plan_queries(expressions, columns), "load-plans")
     chosen.warn_of_absent(plans, "load query")
     rows = output.save(QUERY_ROWS, staged_loads.run_queries(plans, staged_rows), **_LAYOUT)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.m_sql import SPARK_SQL
 from stocktake.functions.warehouse_values import stated_value, warehouse_value
-from stocktake.operators.migration import load_queries
+from stocktake.operators.migration import load_queries, staged_loads
 from stocktake.plans import warehouse_load
 from stocktake.plans.estate_analysis import Estate
 from stocktake.queries.migration import relationship_key_check
@@ -201,6 +201,25 @@ def test_sample_results_equal_those_of_the_translated_sql(spark, sample_folder,
         )
 
 
+def test_only_grouped_rows_are_stored_between_waves(spark, monkeypatch):
+    stored, materialize = [], staged_loads.materialize
+
+    def recorded(rows, label):
+        stored.append(materialize(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(staged_loads, "materialize", recorded)
+    queries = [("d", "T", None, None, code(step)) for step in ("Distinct(_)", "PromoteHeaders(_)")]
+    plans = staged_loads.plan_queries(
+        table(spark, "model_expressions", queries),
+        table(spark, "staging_columns", [("d", "T", 0, "Id")]),
+    )
+    rows = table(spark, "staging_rows", [(at, "d", "T", [str(at % 3)]) for at in range(300)])
+    results = staged_loads.run_queries(materialize(plans), rows)
+    assert_rows(results.groupBy("query_no").count(), [(1, 3), (2, 300)])
+    assert [wave.count() for wave in stored] == [3]
+
+
 def test_key_check(spark, tmp_path):
     facts = [["a", "ignored"], ["a"], ["A"], ["A"], ["a "], [""], [None], [], None]
     folder = land(
