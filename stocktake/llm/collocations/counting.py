@@ -1,12 +1,14 @@
 """Count given phrases exactly, by running the blocks of the corpus through broadcast tries.
 
 A trie is measured before it is broadcast. Phrases that do not fit into one are shared among
-several, each of which takes a pass over the blocks.
+several, each of which takes a pass. A trie holds a range of the sorted phrases. So its pass works
+only on the blocks of its own languages, and drops at the first step every position whose word
+begins the phrases of another trie.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from math import ceil
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.llm.batches import in_one_piece, owners, ranges
+from stocktake.llm.batches import in_one_piece, owners, ranges, run_starts
 from stocktake.llm.collocations.blocks import unpacked
 from stocktake.llm.collocations.double_array import NONE, DoubleArray
-from stocktake.llm.frames import stored_narrow
+from stocktake.llm.frames import in_few_tasks, stored_narrow
 from stocktake.llm.words import renumbered
 
 MAX_TRIE_BYTES = 128 * 2**20
@@ -100,16 +102,33 @@ def _one_pass(blocks: DataFrame, counter: _Counter) -> DataFrame:
     return summed
 
 
+def _shares(phrases: DataFrame) -> Iterator[pa.Table]:
+    """Fetch, one at a time, the runs of ids whose phrases are expected to fill a trie."""
+    size = F.octet_length("lang") + F.octet_length("phrase") + _BYTES_PER_PHRASE
+    strips = phrases.groupBy(F.expr(f"phrase_id DIV {_STRIP}")).agg(
+        F.min("phrase_id").alias("first"), F.sum(size).alias("size")
+    )
+    strips = in_few_tasks(strips).toArrow().sort_by("first")
+    opens = run_starts(np.cumsum(strips["size"].to_numpy()) // MAX_TRIE_BYTES)
+    cuts = strips["first"].to_numpy()[opens][1:].tolist()
+    for first, end in pairwise([0, *cuts, 2**63]):
+        yield phrases.where(F.col("phrase_id").between(first, end - 1)).toArrow()
+
+
+def _blocks_for(share: pa.Table, blocks: DataFrame) -> DataFrame:
+    languages = pc.min_max(share["lang"]).as_py()
+    return blocks.where(F.col("lang").between(languages["min"], languages["max"]))
+
+
 def count_phrases(blocks: DataFrame, phrases: DataFrame) -> DataFrame:
     """Add the `count` to distinct rows of `lang` and `phrase`, keeping those that occur."""
-    phrases = phrases.select("lang", "phrase", F.monotonically_increasing_id().alias("phrase_id"))
-    phrases = stored_narrow(phrases, "phrases")
-    size = F.octet_length("lang") + F.octet_length("phrase") + _BYTES_PER_PHRASE
-    shares = ceil((phrases.agg(F.sum(size)).first()[0] or 1) / MAX_TRIE_BYTES)
-    share_of = F.pmod(F.xxhash64("phrase_id"), F.lit(shares))
+    order = ["lang", "phrase"]
+    ordered = phrases.repartitionByRange(*order).sortWithinPartitions(*order)
+    phrase_id = F.monotonically_increasing_id().alias("phrase_id")
+    phrases = stored_narrow(ordered.select(*order, phrase_id), "phrases")
     counts = [
-        _one_pass(blocks, counter)
-        for share in range(shares)
-        for counter in _bounded_counters(phrases.where(share_of == share).toArrow())
+        _one_pass(_blocks_for(share, blocks), counter)
+        for share in _shares(phrases)
+        for counter in _bounded_counters(share)
     ]
     return phrases.join(reduce(DataFrame.union, counts), "phrase_id").drop("phrase_id")

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -70,6 +71,22 @@ def test_small_tries_and_a_crowded_sieve_lose_nothing(spark, monkeypatch):
     assert len(passes) > 1 and all(sum(part.nbytes for part in one) <= 3000 for one in passes)
 
 
+def test_a_trie_holds_a_range_and_meets_only_its_own_languages(spark, monkeypatch):
+    monkeypatch.setattr(counting, "MAX_TRIE_BYTES", 3000)
+    monkeypatch.setattr(counting, "_STRIP", 4)
+    met, one_pass = [], counting._one_pass
+    monkeypatch.setattr(counting, "_one_pass", lambda *a: met.append(a[0].count()) or one_pass(*a))
+    languages, words = ["", "aa", "é", "😀"], [f"w{at}" for at in range(50)]
+    texts = table(spark, "lang string, text string", [(one, " ".join(words)) for one in languages])
+    pairs = [(one, " ".join(pair)) for pair in pairwise(words) for one in languages]
+
+    packed = stored(blocks.in_blocks(texts), "blocks")
+    counts = counting.count_phrases(packed, table(spark, "lang string, phrase string", pairs))
+    assert_rows(counts, [(*pair, 1) for pair in pairs])
+    # Only a language in which one trie ends and the next begins is read twice.
+    assert len(met) > 3 and sum(met) < len(languages) + len(met)
+
+
 def test_phrases_that_their_witness_lacks_are_still_found(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 2000)
     monkeypatch.setattr(candidates, "MAX_SIEVE_BITS", 64)
