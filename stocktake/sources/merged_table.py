@@ -15,6 +15,9 @@ from stocktake.sources.sinks import empty_table
 # A partition is rewritten without its superseded rows once so many writes have added to it.
 COMPACT_AFTER = 8
 
+# Up to so many rows, a batch spends its time on opening files rather than on filling them.
+SMALL_BATCH_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -51,12 +54,13 @@ class MergedTable:
             self._finish_compaction()
         batch = batch.withColumn("part", self._part())
         # At most one value per bucket and month.
-        touched = [row.part for row in batch.select("part").distinct().collect()]
+        touched = dict(batch.groupBy("part").count().collect())
         columns = empty_table(self.spark, self.schema).columns
         newest = greatest_per_key(batch.select(*columns, "part"), self.keys, self.version)
-        _by_partition(newest).mode("append").parquet(self.path)
+        is_small = sum(touched.values()) <= SMALL_BATCH_ROWS
+        _by_partition(newest, is_small).mode("append").parquet(self.path)
 
-        writes = self._writes() + Counter(touched)
+        writes = self._writes() + Counter(touched.keys())
         crowded = [part for part in touched if writes[part] >= COMPACT_AFTER]
         if crowded:
             self._compact(crowded)
@@ -100,6 +104,11 @@ class MergedTable:
         write_note(self.spark, f"{self._draft}_state", "replaced")
 
 
-def _by_partition(rows: DataFrame) -> DataFrameWriter:
-    """A writer of few files per partition, which still splits a large partition over tasks."""
-    return rows.hint("rebalance", "part").write.partitionBy("part")
+def _by_partition(rows: DataFrame, is_small: bool = False) -> DataFrameWriter:
+    """A writer of few files per partition, which still splits a large partition over tasks.
+
+    Rebalancing goes by bytes, and would leave all the files of a small batch to a single task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.repartition(cores, "part") if is_small else rows.hint("rebalance", "part")
+    return dealt.write.partitionBy("part")

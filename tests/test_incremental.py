@@ -54,6 +54,20 @@ def dated_table(spark, output) -> MergedTable:
     return MergedTable(spark, path, DATED, ["key", "day"], ["version"], buckets=4, month_of="day")
 
 
+@pytest.mark.parametrize("is_small", [True, False])
+def test_a_merge_adds_one_file_per_partition(spark, output, monkeypatch, is_small):
+    monkeypatch.setattr(merged_table, "SMALL_BATCH_ROWS", 90 if is_small else 89)
+    stored = dated_table(spark, output)
+    rows = [(key, date(2025, key % 3 + 1, 2), 1) for key in range(90)]
+    stored.merge(table(spark, DATED, rows))
+
+    assert_rows(stored.read(), rows)
+    writers = [file.name.split("-")[1] for file in Path(stored.path).glob("part=*/*.parquet")]
+    assert len(writers) == 3 * 4
+    if is_small:
+        assert len(set(writers)) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_a_merge_reads_no_rows_and_a_compaction_only_its_own(spark, output, monkeypatch):
     stored, own = dated_table(spark, output), (0, date(2025, 1, 1))
     stored.merge(table(spark, DATED, [(*own, 1)]))
