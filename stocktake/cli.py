@@ -18,6 +18,7 @@ from stocktake.plans import (
     catalog_collection,
     catalog_harvest,
     estate_analysis,
+    load_review,
     migration,
     readiness,
     script_run,
@@ -260,6 +261,22 @@ def run_load_queries(spark: SparkSession, options: Options) -> DataFrame:
     return queries.groupBy("status").count()
 
 
+@_command("--data", "--datasets")
+def audit_loads(spark: SparkSession, options: Options) -> DataFrame:
+    """Count the rows at every step of the load queries, and list the values that they lose."""
+    estate = estate_analysis.Estate.from_folder(spark, options.data)
+    counts, _ = load_review.audit_loads(estate, _output(spark, options), options.datasets)
+    return counts.groupBy("function").sum("rows_in", "rows_out", "values_lost")
+
+
+@_command("--data", "--datasets")
+def trace_loads(spark: SparkSession, options: Options) -> DataFrame:
+    """Trace the loaded columns back to the staged ones, and find those that no query needs."""
+    estate = estate_analysis.Estate.from_folder(spark, options.data)
+    _, usage = load_review.trace_loads(estate, _output(spark, options), options.datasets)
+    return usage.groupBy("usage").count()
+
+
 @_command("--data", "--datasets")
 def load_warehouse(spark: SparkSession, options: Options) -> DataFrame:
     """Fill the migrated tables from the load queries, quarantining rows that do not fit."""

@@ -18,6 +18,11 @@ from stocktake.functions.nested import record
 _NAMES_ONLY = ("Source", "PromoteHeaders", "RenameColumns")
 
 
+def changes_rows(function: Column) -> Column:
+    """A step of this function has an action; the others only name columns."""
+    return ~function.isin(*_NAMES_ONLY)
+
+
 def actions_of(steps: Column) -> Column:
     """The actions of those steps that change rows."""
 
@@ -26,7 +31,7 @@ def actions_of(steps: Column) -> Column:
         places = F.when(step["function"].isin(*GROUPINGS), key).otherwise(step["places"])
         return record(function=step["function"], places=places, programs=step["programs"])
 
-    return F.transform(F.filter(steps, lambda step: ~step["function"].isin(*_NAMES_ONLY)), action)
+    return F.transform(F.filter(steps, lambda step: changes_rows(step["function"])), action)
 
 
 def picked(cells: Column | str, places: Column | str) -> Column:
@@ -54,19 +59,30 @@ def _value(program: str, rules: Iterable[int]) -> str:
     return f"aggregate({program}, CAST(array() AS array<string>), (stack, term) -> {pushed})[0]"
 
 
+def _after_action(rules: Iterable[int]) -> str:
+    """SQL for what one `action` makes of `row`."""
+    rules = [number for number in rules if not RULES[number].of_group]
+    computed = _value("action.programs[place - size(row)]", rules)
+    return f"""CASE
+        WHEN row IS NULL THEN NULL
+        WHEN action.function <> 'SelectRows' THEN
+            transform(action.places, place -> if(place < size(row), row[place], {computed}))
+        WHEN {_value("action.programs[0]", rules)} = 'true' THEN row END"""
+
+
 def after(actions: str, cells: str, rules: Iterable[int]) -> Column:
     """The cells after these actions, none of them a grouping; null if a filter drops the row.
 
     `rules` are the numbers of all rules that occur. The others stay out of the expression.
     """
-    rules = [number for number in rules if not RULES[number].of_group]
-    computed = _value("action.programs[place - size(row)]", rules)
-    return F.expr(f"""
-        aggregate({actions}, {cells}, (row, action) -> CASE
-            WHEN row IS NULL THEN NULL
-            WHEN action.function <> 'SelectRows' THEN
-                transform(action.places, place -> if(place < size(row), row[place], {computed}))
-            WHEN {_value("action.programs[0]", rules)} = 'true' THEN row END)""")
+    return F.expr(f"aggregate({actions}, {cells}, (row, action) -> {_after_action(rules)})")
+
+
+def states(actions: str, cells: str, rules: Iterable[int]) -> Column:
+    """Like `after`, but an array of the cells before the first action and after each one."""
+    first = f"CAST(array({cells}) AS array<array<string>>)"
+    following = f"transform(slice(seen, -1, 1), row -> {_after_action(rules)})"
+    return F.expr(f"aggregate({actions}, {first}, (seen, action) -> concat(seen, {following}))")
 
 
 def aggregate_at(slot: int, aggregates: str, operands: str, rules: Iterable[int]) -> Column:

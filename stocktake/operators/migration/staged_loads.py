@@ -24,22 +24,26 @@ QUERY = [*TABLE, "query_no"]
 ROW = [*QUERY, "row_id"]
 
 
-def plan_queries(expressions: DataFrame, staging_columns: DataFrame) -> DataFrame:
+def plan_queries(
+    expressions: DataFrame, staging_columns: DataFrame, **details: Column
+) -> DataFrame:
     """Each distinct load query with its `status`, `query_no`, `output_columns` and `actions`.
 
     The translated queries of a table are numbered from 1 in the order of their code, and get the
-    status "run". The others keep the status that `read_steps` gives them.
+    status "run". The others keep the status that `read_steps` gives them. `details` are further
+    columns for the queries that run, worked out from their `steps` and `staged` columns.
     """
     distinct = expressions.select(*TABLE, "m_code").distinct()
     read = read_steps(with_staging(distinct, staging_columns))
-    is_run = F.col("status") == "run"
+    is_run, is_translated = F.col("status") == "run", F.col("status") == "translated"
+    details = {"actions": m_rows.actions_of(F.col("steps")), **details}
     plans = read.select(
         *TABLE,
         "m_code",
         F.expr("if(status = 'translated', 'run', status) AS status"),
         "output_columns",
         F.col("staged.column_no").alias("column_nos"),
-        F.when(F.col("status") == "translated", m_rows.actions_of(F.col("steps"))).alias("actions"),
+        *[F.when(is_translated, value).alias(name) for name, value in details.items()],
     )
     query_no = F.row_number().over(Window.partitionBy(*TABLE, "status").orderBy("m_code"))
     return plans.select(*TABLE, F.when(is_run, query_no).alias("query_no"), *plans.columns[2:])
@@ -57,6 +61,7 @@ def _waves(runnable: DataFrame) -> DataFrame:
         .selectExpr(
             *QUERY,
             "wave",
+            "start",
             "column_nos",
             "slice(actions, start + 1, stop - start) AS actions",
             "get(actions, stop) AS grouping",
@@ -98,7 +103,7 @@ def _with_actions(rows: DataFrame, waves: DataFrame, wave: int) -> DataFrame:
     """Join rows to this wave of their queries. The first wave takes staged rows."""
     keys, cells = (QUERY, F.col("cells")) if wave else (TABLE, m_rows.picked("cells", "column_nos"))
     joined = salted_join(rows, waves.where(F.col("wave") == wave), keys, spread_by=["row_id"])
-    return joined.select(*ROW, cells.alias("cells"), "actions", "grouping")
+    return joined.select(*ROW, cells.alias("cells"), "start", "actions", "grouping")
 
 
 def _applied(rows: DataFrame, rules: list[int]) -> DataFrame:
@@ -107,23 +112,43 @@ def _applied(rows: DataFrame, rules: list[int]) -> DataFrame:
     return applied.where("result IS NOT NULL").selectExpr(*ROW, "result AS cells", "grouping")
 
 
+def _run_groupings(
+    plans: DataFrame, staging_rows: DataFrame
+) -> tuple[DataFrame, list[DataFrame], list[int]]:
+    """The waves of the queries, the rows that enter each wave, and the rules in use."""
+    runnable = plans.where("status = 'run'")
+    waves, (last_wave, slots, rules) = _waves(runnable), _demands(runnable)
+    going_on, inputs = waves.where("grouping IS NOT NULL"), [staging_rows]
+    for wave in range(last_wave):
+        kept = _applied(_with_actions(inputs[wave], going_on, wave), rules)
+        inputs.append(materialize(_grouped(kept, slots, rules), "wave"))
+    return waves, inputs, rules
+
+
 def run_queries(plans: DataFrame, staging_rows: DataFrame) -> DataFrame:
     """The `cell_values` of every row that the planned queries give, with its lowest `row_id`.
 
     Only what a grouping leaves is stored between waves. The rows of queries that never group go
     from the staging table straight to the result.
     """
-    runnable = plans.where("status = 'run'")
-    waves, (last_wave, slots, rules) = _waves(runnable), _demands(runnable)
-    ending, going_on = waves.where("grouping IS NULL"), waves.where("grouping IS NOT NULL")
-    inputs = [staging_rows]
-    for wave in range(last_wave):
-        kept = _applied(_with_actions(inputs[wave], going_on, wave), rules)
-        inputs.append(materialize(_grouped(kept, slots, rules), "wave"))
+    waves, inputs, rules = _run_groupings(plans, staging_rows)
+    ending = waves.where("grouping IS NULL")
     last = [_with_actions(rows, ending, wave) for wave, rows in enumerate(inputs)]
     return _applied(reduce(DataFrame.union, last), rules).selectExpr(*ROW, "cells AS cell_values")
 
 
+def trace_queries(plans: DataFrame, staging_rows: DataFrame) -> DataFrame:
+    """Every row that enters a wave, with the wave's `actions` and the row's `states` around them.
+
+    `start` counts the actions of the query, groupings included, that lie before the wave.
+    """
+    waves, inputs, rules = _run_groupings(plans, staging_rows)
+    entering = [_with_actions(rows, waves, wave) for wave, rows in enumerate(inputs)]
+    states = m_rows.states("actions", "cells", rules)
+    traced = with_costly_column(reduce(DataFrame.union, entering), "states", states)
+    return traced.select(*ROW, "start", "actions", "states")
+
+
 def fit_to_tables(results: DataFrame, queries: DataFrame, migrated_columns: DataFrame) -> DataFrame:
     """Convert the results for the tables that are migrated, matching columns by name.
 

@@ -4,7 +4,7 @@ Each output holds the rows of all datasets, grouped by dataset and table, so tha
 skips most row groups. A rerun replaces the outputs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.operators.estate.features import TABLE
@@ -23,6 +23,25 @@ LOADED, QUARANTINED, LOAD_REPORT = "loaded_rows", "quarantined_rows", "table_loa
 _LAYOUT = {"found_by": TABLE, "order": ["query_no", "row_id"]}
 
 
+def _on_all_cores(estate: Estate, chosen: Selection, name: str, *keys: str) -> DataFrame:
+    listing = estate.listing(name)
+    return spread(chosen.narrow(listing), *keys, scan=listing)
+
+
+def staged_rows(estate: Estate, chosen: Selection) -> DataFrame:
+    """The staged rows of the chosen datasets."""
+    return _on_all_cores(estate, chosen, "staging_rows", "row_id")
+
+
+def planned_queries(estate: Estate, chosen: Selection, **details: Column) -> DataFrame:
+    """The stored result of `staged_loads.plan_queries` for the chosen datasets."""
+    expressions = _on_all_cores(estate, chosen, "model_expressions", *TABLE)
+    columns = chosen.narrow(estate.listing("staging_columns"))
+    plans = materialize(staged_loads.plan_queries(expressions, columns, **details), "load-plans")
+    chosen.warn_of_absent(plans, "load query")
+    return plans
+
+
 def run_load_queries(
     estate: Estate, output: OutputFolder, dataset_ids: DatasetIds = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -34,16 +53,9 @@ def run_load_queries(
 
 
 def _run(estate: Estate, output: OutputFolder, chosen: Selection) -> tuple[DataFrame, DataFrame]:
-    def on_all_cores(name: str, *keys: str) -> DataFrame:
-        listing = estate.listing(name)
-        return spread(chosen.narrow(listing), *keys, scan=listing)
-
-    expressions = on_all_cores("model_expressions", *TABLE)
-    staged_rows = on_all_cores("staging_rows", "row_id")
-    columns = chosen.narrow(estate.listing("staging_columns"))
-    plans = materialize(staged_loads.plan_queries(expressions, columns), "load-plans")
-    chosen.warn_of_absent(plans, "load query")
-    rows = output.save(QUERY_ROWS, staged_loads.run_queries(plans, staged_rows), **_LAYOUT)
+    plans = planned_queries(estate, chosen)
+    rows = staged_loads.run_queries(plans, staged_rows(estate, chosen))
+    rows = output.save(QUERY_ROWS, rows, **_LAYOUT)
     queries = output.save(QUERY_LOG, plans.drop("column_nos", "actions"))
     log_totals(
         queries, "Load queries", run="count_if(status = 'run')", not_run="count_if(status <> 'run')"

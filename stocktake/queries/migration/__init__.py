@@ -8,7 +8,14 @@ from stocktake.operators.estate.catalog import with_context
 from stocktake.operators.estate.features import TABLE, TABLE_FIGURES
 from stocktake.operators.migration import ddl, key_checks, load_queries, scripts, selection, specs
 from stocktake.operators.migration.staging import Step, apply_steps
-from stocktake.plans import migration, readiness, script_run, staging_load, warehouse_load
+from stocktake.plans import (
+    load_review,
+    migration,
+    readiness,
+    script_run,
+    staging_load,
+    warehouse_load,
+)
 from stocktake.plans.estate_analysis import Estate, save_results
 from stocktake.queries.defaults import fresh_output
 from stocktake.sources.scratch import checkpoint
@@ -127,6 +134,30 @@ def warehouse_table_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_load.load_warehouse(Estate.from_folder(spark, folder), fresh_output(spark))
 
 
+def load_step_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that enter and leave each step of every load query, and the values that it loses."""
+    counts, _ = load_review.audit_loads(Estate.from_folder(spark, folder), fresh_output(spark))
+    return counts
+
+
+def load_lost_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that a conversion in a load query turns into null, with its row and column."""
+    _, lost = load_review.audit_loads(Estate.from_folder(spark, folder), fresh_output(spark))
+    return lost
+
+
+def load_column_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged columns behind the values, and behind the rows, of each column that is loaded."""
+    lineage, _ = load_review.trace_loads(Estate.from_folder(spark, folder), fresh_output(spark))
+    return lineage
+
+
+def staged_column_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each staged column is loaded, only decides which rows are, or is not needed."""
+    _, usage = load_review.trace_loads(Estate.from_folder(spark, folder), fresh_output(spark))
+    return usage
+
+
 def relationship_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each relationship holds on the staged rows: its orphans and repeated lookup keys."""
     listings = read_tables(spark, folder, "model_relationships", "staging_columns", "staging_rows")

@@ -67,18 +67,23 @@ class Formula:
 
 
 class RandomQuery:
-    """A query of random steps, with its `code`, the `kinds` of its columns and its `rows`."""
+    """A query of random steps, with its `code`, the `kinds` of its columns and its `rows`.
+
+    `sizes` counts the rows after each step, and `lost` lists the values that did not convert.
+    """
 
     def __init__(self, seed: int, staged: dict[int, list]):
         self.random = Random(seed)
         self.kinds = dict.fromkeys(VALUES, "text")
         self.rows = {row_id: dict(zip(VALUES, staged[row_id])) for row_id in sorted(staged)}
+        self.sizes, self.lost = [len(self.rows)], []
         kinds_of_step = [self.convert, self.filter, self.add, self.add, self.replace]
         kinds_of_step += [self.rename, self.select, self.distinct, self.group]
         lines = ['S0 = Csv.Document("made-up.csv")']
         for at, step in enumerate([self.convert, *self.random.choices(kinds_of_step, k=4)], 1):
             self.new_name = f"New {at}"
             function, arguments = step()
+            self.sizes.append(len(self.rows))
             lines.append(f"S{at} = Table.{function}(S{at - 1}, {arguments})")
         self.code = f"let {', '.join(lines)} in S{len(lines) - 1}"
 
@@ -180,6 +185,9 @@ class RandomQuery:
                 "Qty [kg]": ("Int64.Type", "integer", _integer),
                 "Day": ("type date", "date", _date),
             }.get(name, ("type text", "text", str))
+            for row_id, row in self.rows.items():
+                if (text := as_text(row[name]) or "").strip(" ") and parse(text) is None:
+                    self.lost.append((row_id, len(self.sizes) + 1, name, text))
             self._set(name, kind, lambda row: _unless_null(parse)(as_text(row[name])))
             pairs.append(f"{{{_quoted(name)}, {m_type}}}")
         return ("TransformColumnTypes", f"{{{', '.join(pairs)}}}") if pairs else self.add()
