@@ -81,3 +81,21 @@ def with_rank(rows: DataFrame, index: DataFrame) -> DataFrame:
         .join(index.hint("shuffle_hash"), ["group", "container"], "left")
         .selectExpr(*rows.columns, f"if({is_known}, before[{word}] + {below}, NULL) AS rank")
     )
+
+
+def members(index: DataFrame) -> DataFrame:
+    """The `group`, `id` and `rank` of each id in the index, read off its bits with no shuffle."""
+
+    def set_bits(word: str) -> str:
+        return f"posexplode(filter(sequence(0, 63), bit -> bit_get({word}, bit) = 1))"
+
+    return (
+        index.selectExpr("*", f"{set_bits('mask')} AS (at, slot)")
+        .selectExpr(
+            "group",
+            "shiftleft(container, 12) + 64 * slot AS first",
+            "before[at] AS below",
+            f"{set_bits('words[at]')} AS (place, bit)",
+        )
+        .selectExpr("group", "first + bit AS id", "below + place AS rank")
+    )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stocktake.llm.frames import in_few_tasks, numbered, stored_meanwhile, write_table
 from stocktake.llm.manifest import tiles
-from stocktake.llm.manifest.bitmaps import rank_index, with_rank
+from stocktake.llm.manifest.bitmaps import members, rank_index, with_rank
 from stocktake.operators.common import with_costly_column
 from stocktake.sources.paths import read_note, write_note
 from stocktake.sources.scratch import scratch_path
@@ -56,6 +56,11 @@ def _leaves(docs: DataFrame, fields: Sequence[str], group_by: str) -> DataFrame:
     return docs.select(group, F.expr("bigint(doc_id) AS id"), leaf_of(fields).alias("digest"))
 
 
+def _leaf_at(rank: Column) -> Column:
+    """The leaf of this rank, in a row with its tile's `levels`."""
+    return F.get(F.get("levels", 0), (rank % 2**tiles.TILE_LEVELS).cast("int"))
+
+
 @dataclass(frozen=True)
 class Manifest:
     """The `root` of a corpus, and the `folder` with the tables from which proofs are drawn."""
@@ -79,7 +84,7 @@ class Manifest:
         Returns `doc_id`, the `leaf` and `subroot` on record for its id and group, the `root`, and
         the `proof` that leads from that leaf to the root. `folded_root` is where the proof leads
         from the row as it is now, and `verified` tells whether that is the root. A row that is
-        not on record has only its id, the root and false.
+        not on record has only its id, the root and false. Rows that were lost show in `missing`.
         """
         read = docs.sparkSession.read.parquet
         placed = with_rank(_leaves(docs, self.fields, self.group_by), read(f"{self.folder}/index"))
@@ -90,8 +95,7 @@ class Manifest:
         joined = placed.withColumn("tile", tile).join(
             read(f"{self.folder}/tiles").hint("shuffle_hash"), ["group", "tile"], "left"
         )
-        leaf = F.get(F.get("levels", 0), (rank % 2**tiles.TILE_LEVELS).cast("int"))
-        on_record = F.struct(leaf.alias("leaf"), tiles.path_from(rank).alias("proof"))
+        on_record = F.struct(_leaf_at(rank).alias("leaf"), tiles.path_from(rank).alias("proof"))
         return (
             with_costly_column(joined, "record", on_record)
             .withColumn("folded_root", tiles.fold("digest", "record.proof"))
@@ -106,6 +110,51 @@ class Manifest:
             )
         )
 
+    def missing(self, docs: DataFrame) -> DataFrame:
+        """The `group` and `doc_id` of each row on record that these rows lack; no text is read."""
+        recorded = members(docs.sparkSession.read.parquet(f"{self.folder}/index"))
+        present = _leaves(docs, self.fields, self.group_by).select("group", "id").distinct()
+        lost = recorded.join(present, ["group", "id"], "left_anti")
+        return lost.selectExpr("group.value AS group", "id AS doc_id")
+
+    def changes_since(self, spark: SparkSession, earlier: "Manifest") -> DataFrame:
+        """The rows that differ between two versions of a corpus, from their manifests alone.
+
+        Returns `group`, `doc_id`, the `change` ("added", "removed" or "changed"), `old_leaf` and
+        `new_leaf`. A row that moved to another group is removed from one and added to the other.
+        Tiles with the same top in both trees are skipped, provided that the leaves cover the id.
+        """
+        if (list(self.fields), self.group_by) != (list(earlier.fields), earlier.group_by):
+            raise ValueError("Only manifests of the same fields and groups can be compared")
+        old = earlier._leaves_unlike(spark, self).withColumnRenamed("leaf", "old_leaf")
+        new = self._leaves_unlike(spark, earlier).withColumnRenamed("leaf", "new_leaf")
+        return (
+            old.join(new, ["group", "id"], "full")
+            .where("old_leaf IS DISTINCT FROM new_leaf")
+            .selectExpr(
+                "group.value AS group",
+                "id AS doc_id",
+                """CASE WHEN old_leaf IS NULL THEN 'added'
+                        WHEN new_leaf IS NULL THEN 'removed'
+                        ELSE 'changed' END AS change""",
+                "old_leaf",
+                "new_leaf",
+            )
+        )
+
+    def _leaves_unlike(self, spark: SparkSession, other: "Manifest") -> DataFrame:
+        """The `group`, `id` and `leaf` of the rows in the tiles that the other tree lacks."""
+        own = spark.read.parquet(f"{self.folder}/tiles")
+        if "doc_id" in self.fields:
+            theirs = spark.read.parquet(f"{other.folder}/tiles")
+            own = own.join(theirs, ["group", "tile", "top"], "left_anti")
+        return (
+            members(spark.read.parquet(f"{self.folder}/index"))
+            .withColumn("tile", F.shiftright("rank", tiles.TILE_LEVELS))
+            .join(own.hint("shuffle_hash"), ["group", "tile"])
+            .select("group", "id", _leaf_at(F.col("rank")).alias("leaf"))
+        )
+
 
 def _crown(subroots: DataFrame) -> tuple[str | None, DataFrame]:
     """The root above rows of `group` and `subroot`, and these rows with their `path` to it."""

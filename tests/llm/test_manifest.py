@@ -1,5 +1,6 @@
 """The Merkle manifest, against trees built by sorting. All documents are made up."""
 
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -62,9 +63,40 @@ def test_a_saved_manifest_exposes_changed_and_unknown_rows(spark, tmp_path):
     )
 
 
+def test_two_manifests_tell_what_changed_and_what_was_lost(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_LEVELS", 4)
+    ids = [-(2**63), *range(-70, 70), *range(4000, 4400, 3), 2**63 - 1]
+    old = [(one, f"text {one}", [None, "en", "de"][one % 3], "web", 1) for one in ids]
+    new = [row for row in old[1:-1] if row[0] not in (6, 9, 4396)]
+    new += [(6, "edited", None, "web", 1), (9, "text 9", "fr", "web", 1), new[0]]
+    new += [(10**12, None, "en", None, None)]
+    before, after = (
+        {(row[2], row[0]): plain_merkle.leaf(*row) for row in rows} for rows in (old, new)
+    )
+    kinds = {(True, True): "changed", (True, False): "removed", (False, True): "added"}
+    earlier, later = (build_manifest(documents(spark, rows)) for rows in (old, new))
+
+    assert_rows(
+        later.changes_since(spark, Manifest.read(spark, earlier.folder)),
+        [
+            (*key, kinds[key in before, key in after], before.get(key), after.get(key))
+            for key in before | after
+            if before.get(key) != after.get(key)
+        ],
+    )
+    assert_rows(earlier.missing(with_clashes(documents(spark, new))), before.keys() - after.keys())
+    assert_rows(earlier.missing(documents(spark, [(None, "no id", "en")])), before.keys())
+    assert later.changes_since(spark, later).isEmpty()
+    with pytest.raises(ValueError, match="same fields"):
+        later.changes_since(spark, replace(earlier, group_by="source"))
+
+
 def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark, tmp_path):
     lone = documents(spark, [(5, None, None)])
-    assert_rows(build_manifest(lone).verify(lone), verified([(5, None, None)]))
-    assert_rows(build_manifest(lone.limit(0)).verify(lone), [(5, *[None] * 5, False)])
+    of_one, of_none = build_manifest(lone), build_manifest(lone.limit(0))
+    assert_rows(of_one.verify(lone), verified([(5, None, None)]))
+    assert_rows(of_none.verify(lone), [(5, *[None] * 5, False)])
+    assert_rows(of_one.changes_since(spark, of_none), [(None, 5, "added", None, of_one.root)])
+    assert of_none.missing(lone).isEmpty()
     with pytest.raises(FileNotFoundError):
         Manifest.read(spark, str(tmp_path))
