@@ -45,6 +45,7 @@ SHARD_BYTES = 4 * 2**20
 BLOCK_BYTES = 8 * 2**20
 
 _BLANKS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_ITEM_ID = "coalesce(string(item_id), '') AS item_id"
 _FINDINGS = """
     n_words long, n_hit long, spans array<struct<start: long, end: long>>, longest_match long,
     item_ids array<string>"""
@@ -82,7 +83,7 @@ def _source_of(benchmark: DataFrame) -> _Source:
     """One block is broadcast. A larger benchmark is streamed by the tasks from a stored table."""
     spark = benchmark.sparkSession
     items = benchmark.where("text <> ''").selectExpr(
-        "coalesce(string(item_id), '') AS item_id", "xxhash64(text) AS text_hash", "text"
+        _ITEM_ID, "xxhash64(text) AS text_hash", "text"
     )
     size = items.selectExpr("sum(octet_length(item_id) + octet_length(text) + 16)").first()[0]
     if (size or 0) <= BLOCK_BYTES:
@@ -189,6 +190,21 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     return docs.where(contamination("text", benchmark, window)["n_hit"] == 0)
 
 
+def item_exposure(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """For each `item_id`, the `n_docs` that hold one of its windows, and the `first_doc_id`.
+
+    For a corpus that is already trained on: the items without a document are still a fair test.
+    """
+    leaked = F.explode(contamination("text", benchmark, window)["item_ids"])
+    exposed = (
+        docs.select("doc_id", leaked.alias("item_id"))
+        .groupBy("item_id")
+        .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc_id"))
+    )
+    items = benchmark.selectExpr(_ITEM_ID).distinct()
+    return items.join(exposed, "item_id", "left").fillna(0, "n_docs")
+
+
 def _longest_in_shard(
     docs: pa.RecordBatch, blocks: Iterable[_Items], min_words: int
 ) -> Iterator[pa.RecordBatch]:

@@ -91,6 +91,22 @@ def test_findings_and_longest_matches_equal_brute_force(spark, monkeypatch, limi
     assert_rows(drop_contaminated(docs, benchmark, WINDOW), clean)
 
 
+def test_every_item_is_reported_with_its_documents_after_one_search(spark):
+    rows, items = corpus()
+    holders = {"" if item_id is None else str(item_id): [] for item_id, _ in items}
+    for doc_id, text in rows:
+        for item_id in findings(text, items)[-1]:
+            holders[item_id].append(doc_id)
+
+    docs, benchmark = with_clashes(documents(spark, rows)), table(spark, BENCHMARK, items)
+    exposure = decontamination.item_exposure(docs, benchmark, WINDOW)
+    assert exposure._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert_rows(
+        exposure,
+        [(item, len(ids), min(set(ids) - {None}, default=None)) for item, ids in holders.items()],
+    )
+
+
 def test_a_very_long_item_is_found_at_the_end_of_a_very_long_text(spark):
     item = " ".join(f"w{at}" for at in range(20_000))
     docs = documents(spark, [(at, "la " * 300_000 + item) for at in (4, 9)])
