@@ -303,6 +303,15 @@ def audit_scripts(spark: SparkSession, options: Options) -> DataFrame:
     return audit.groupBy("is_listed", "table_script").count()
 
 
+@_command("--scripts", "--analysis", "--datasets")
+def patch_schemas(spark: SparkSession, options: Options) -> DataFrame:
+    """Write the statements that bring the tables of earlier scripts up to the present spec."""
+    analysis, output = OutputFolder(spark, options.analysis), _output(spark, options)
+    files = script_run.discover_scripts(spark, options.scripts, options.datasets)
+    statements = migration.patch_schemas(analysis, files, output, options.datasets)
+    return statements.groupBy("action", "is_safe").count()
+
+
 @_command("--data")
 def load_mobility(spark: SparkSession, options: Options) -> DataFrame:
     """Save the typed mobility table of countries and metro areas."""

@@ -1,4 +1,4 @@
-"""From the saved analysis tables, write migration specs, table scripts and load scripts."""
+"""From the saved analysis tables, write specs, table scripts, patches and load scripts."""
 
 import logging
 from collections.abc import Callable
@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.operators.estate.catalog import within
-from stocktake.operators.migration import ddl, load_queries, selection, specs
-from stocktake.operators.migration.scripts import SCRIPT_FOLDER, SCRIPT_SUFFIX
+from stocktake.operators.migration import ddl, load_queries, patches, selection, specs
+from stocktake.operators.migration.scripts import SCRIPT_FOLDER, SCRIPT_SUFFIX, table_scripts
 from stocktake.plans.dataset_selection import DatasetIds, Selection
 from stocktake.plans.estate_analysis import RESULT_TABLES, is_saved
 from stocktake.plans.running import log_totals, run_time, side_by_side
-from stocktake.sources.scratch import checkpoint
+from stocktake.sources.scratch import checkpoint, materialize
 from stocktake.sources.sinks import OutputFolder
 from stocktake.sources.tables import SCHEMAS, spread
 from stocktake.sources.text_files import path_part, write_text_files
@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 SPEC_FOLDER = "migration_specs"
 MIGRATION_LOG = "tsql_migration_results"
 TRANSLATION_LOG = "m_to_sql_transformations"
+PATCH_FOLDER, PATCH_LOG = "schema_patches", "patch_statements"
 
 # The columns of the saved analysis tables that the migration relies on.
 _NAMES = "dataset_name string, workspace_id string, workspace_name string"
@@ -126,6 +127,37 @@ def _results(documents: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def write_patches(
+    scripts: DataFrame, migrated_columns: DataFrame, output: OutputFolder, chosen: Selection
+) -> DataFrame:
+    """Write `schema_patches/<id>.sql` where a script differs from the spec; return the statements.
+
+    The earlier patch of a chosen dataset that now needs none is withdrawn. Others stay as they are.
+    """
+    scripts = materialize(chosen.narrow(scripts), "table-scripts")
+    statements = materialize(patches.patch_statements(scripts, migrated_columns), "patches")
+    texts = chosen.covered(scripts).join(patches.patch_scripts(statements), "dataset_id", "left")
+    files = texts.select(
+        F.concat(path_part("dataset_id"), F.lit(".sql")).alias("file_path"),
+        F.coalesce("script_text", F.lit("")).alias("file_text"),
+    )
+    write_text_files(checkpoint(files), output.path(PATCH_FOLDER), "patches", chosen.is_all)
+    saved = output.save(PATCH_LOG, statements, ["dataset_id"], ["statement_no"])
+    log_totals(saved, "Patches", safe="count_if(is_safe)", to_review="count_if(NOT is_safe)")
+    return saved
+
+
+def patch_schemas(
+    analysis: OutputFolder, files: DataFrame, output: OutputFolder, dataset_ids: DatasetIds = None
+) -> DataFrame:
+    """`write_patches` for the analysed datasets that have a table script among these files."""
+    chosen = Selection.of(output.spark, dataset_ids)
+    features = chosen.narrow(_saved(analysis, "features"))
+    columns = selection.migrated_columns(features, _saved(analysis, "relationships"))
+    scripts = within(table_scripts(files), _saved(analysis, "context"))
+    return write_patches(scripts, columns, output, chosen)
+
+
 def export_load_scripts(
     analysis: OutputFolder,
     staging_columns: DataFrame,

@@ -205,6 +205,14 @@ def script_spec_drift(spark: SparkSession, folder: str) -> DataFrame:
     return scripts.spec_drift(scanned, selection.migrated_columns(*_analysed(estate)))
 
 
+def schema_patch_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the patches that take the stored scripts' tables to the spec; one row per statement."""
+    analysis, files = fresh_output(spark), read_table(spark, folder, "script_files")
+    estate = Estate.from_folder(spark, folder)
+    save_results(estate, analysis, ["context", "features", "relationships"])
+    return migration.patch_schemas(analysis, files, fresh_output(spark))
+
+
 def warehouse_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """The table names that the scripts of several datasets would all create."""
     return scripts.name_collisions(script_statements(spark, folder))

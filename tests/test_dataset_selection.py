@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from stocktake.cli import main
-from stocktake.plans import dataset_selection, migration, script_run, warehouse_load
+from stocktake.plans import dataset_selection, load_review, migration, script_run, warehouse_load
 from stocktake.plans.dataset_selection import Selection
 from stocktake.plans.estate_analysis import Estate
 from tests.support import assert_rows, land, table
@@ -23,6 +23,11 @@ JOBS = {
     ),
     "run queries": warehouse_load.run_load_queries,
     "load": warehouse_load.load_warehouse,
+    "audit loads": load_review.audit_loads,
+    "trace loads": load_review.trace_loads,
+    "patch": lambda estate, output, ids: migration.patch_schemas(
+        output, estate.listing("script_files"), output, ids
+    ),
 }
 
 

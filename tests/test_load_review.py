@@ -1,13 +1,15 @@
 """Row counts, lost values and lineage of load queries. All tables and queries are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from stocktake.cli import main
-from stocktake.plans import load_review
+from stocktake.operators.migration.staged_loads import QUERY
+from stocktake.plans import load_review, warehouse_load
 from stocktake.plans.estate_analysis import Estate
 from stocktake.sources.sinks import OutputFolder
 from tests.plain_loads import VALUES, RandomQuery, staged_rows
-from tests.support import assert_rows, land, settings
+from tests.support import assert_rows, land, rows_of, settings
 
 STAGED = staged_rows(80)
 SEEDS = {RandomQuery(seed, STAGED).code: seed for seed in range(66)}
@@ -108,6 +110,16 @@ def test_random_queries_are_audited_as_in_plain_python(saved):
     assert_rows(saved(load_review.LOST_VALUES, "random").drop(*unchecked), lost)
 
 
+def test_the_last_step_counts_the_rows_that_are_loaded(spark, sample_folder, output):
+    estate = Estate.from_folder(spark, sample_folder)
+    counts, lost = load_review.audit_loads(estate, output)
+    rows, _ = warehouse_load.run_load_queries(estate, output)
+
+    last = counts.groupBy(*QUERY).agg(F.max_by("rows_out", "step_no").alias("count"))
+    assert_rows(last.where("count > 0"), rows_of(rows.groupBy(*QUERY).count()))
+    assert counts.agg(F.sum("values_lost")).first()[0] == lost.count() > 0
+
+
 def test_columns_are_traced_through_renames_and_groups(saved):
     assert_rows(
         saved(load_review.LINEAGE, "shop").drop("query_no"),
