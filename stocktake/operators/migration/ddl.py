@@ -15,7 +15,8 @@ from stocktake.operators.estate.features import TABLE
 from stocktake.sources.remote import Client, call_each
 
 # SQL has no tables without columns.
-PLACEHOLDER_COLUMN = "[PlaceholderColumn] VARCHAR(1)"
+PLACEHOLDER_NAME = "PlaceholderColumn"
+PLACEHOLDER_COLUMN = f"[{PLACEHOLDER_NAME}] VARCHAR(1)"
 
 # Adds a `description` to rows that state the `facts` of a table or column.
 Describer = Callable[[DataFrame], DataFrame]

@@ -5,7 +5,8 @@ missing tables, adds the missing columns and widens types instead. Whatever coul
 safe, and goes into the patch only as a comment for a person to decide on.
 
 Names are compared exactly, as under a case-sensitive collation. A migrated table without columns is
-not created. The statements of one dataset meet in one task, as they make up one file.
+not created, and the placeholder column of such a table is never dropped. The statements of one
+dataset meet in one task, as they make up one file.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from stocktake.functions.names import bracketed
 from stocktake.functions.nested import lookup, record
 from stocktake.functions.text import one_line
 from stocktake.operators.estate.features import TABLE
+from stocktake.operators.migration.ddl import PLACEHOLDER_NAME
 from stocktake.operators.migration.scripts import spec_drift, split_statements
 
 # The integer types of T-SQL, with the digits of their largest values.
@@ -93,6 +95,7 @@ def patch_statements(scripts: DataFrame, migrated_columns: DataFrame) -> DataFra
     in_order = Window.partitionBy("dataset_id").orderBy("table_name", "column_name")
     return (
         spec_drift(scripts, migrated_columns)
+        .where(f"drift <> 'extra' OR column_name <> '{PLACEHOLDER_NAME}'")
         .groupBy(*TABLE)
         .agg(F.sort_array(F.collect_list(differences)).alias("columns"))
         .join(created, "dataset_id", "left")

@@ -26,6 +26,7 @@ WITH types AS (
     FROM script_spec_drift d
     LEFT JOIN capacities a ON a.sql_type = script_type
     LEFT JOIN capacities b ON b.sql_type = spec_type
+    WHERE drift <> 'extra' OR column_name <> 'PlaceholderColumn'
 ), steps AS (
     SELECT dataset_id, table_name, column_name,
            CASE drift WHEN 'missing' THEN 'add_column'

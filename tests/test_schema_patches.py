@@ -4,7 +4,7 @@ import sqlite3
 from contextlib import closing
 from pathlib import Path
 
-from stocktake.operators.migration import patches
+from stocktake.operators.migration import ddl, patches
 from stocktake.plans.dataset_selection import Selection
 from stocktake.plans.migration import PATCH_FOLDER, write_patches
 from stocktake.sources.text_files import WITHDRAWN_SQL
@@ -49,6 +49,11 @@ def test_odd_names_stay_quoted_and_cannot_leave_a_comment(spark):
     )
 
 
+def test_a_table_with_only_its_placeholder_needs_no_patch(spark):
+    scripts = table(spark, SCRIPTS, [("a", f"CREATE TABLE [T] (\n{ddl.PLACEHOLDER_COLUMN}\n);")])
+    assert patches.patch_statements(scripts, table(spark, COLUMNS, [])).isEmpty()
+
+
 def test_a_patch_keeps_the_rows_and_a_rerun_withdraws_only_its_own(spark, output):
     def run(stored, dataset_ids):
         columns = table(spark, COLUMNS, [(one, *column) for one in "ab" for column in SPEC])
