@@ -6,6 +6,7 @@ record stays small however wide a sheet is. Strips are unpacked as the last step
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ STRIP_COLUMNS = 16
 # Up to this many product rows, their 8-byte hashes are broadcast as a filter for the cells.
 BROADCAST_ROWS = 2_000_000
 
+# A task that groups or sorts unpacked figures gets about so many.
+FIGURES_PER_TASK = 500_000
+
 
 def rightmost_per_date(dates: DataFrame) -> DataFrame:
     """Where a date heads several columns of a sheet, keep only the rightmost."""
@@ -89,6 +93,20 @@ def site_strips(layout: SheetLayout, sections: Sequence[Section], dates: DataFra
     return strips(layout, sections, dates).repartition(*layout.key, "site")
 
 
+def site_strips_of(layout: SheetLayout, rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """The same for any rows of the layout's sheets that name their `site`.
+
+    Spark would size the tasks by the compressed strips, which take many times the memory once they
+    are unpacked. So the number of tasks follows the number of figures.
+    """
+    heights = rows.groupBy(*layout.key).agg(F.count("*").alias("height"))
+    widths = dates.groupBy(*layout.key).agg(F.count("*").alias("width"))
+    figures = heights.join(widths, list(layout.key)).selectExpr("sum(height * width)").first()[0]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil((figures or 0) / FIGURES_PER_TASK), cores)
+    return strips_of(layout, rows, dates).repartition(tasks, *layout.key, "site")
+
+
 def wide_figures(layout: SheetLayout, sections: Sequence[Section], dates: DataFrame) -> DataFrame:
     """One row per section, product and date column; `amounts` lists its `tank_count` tanks."""
     products = (

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.operators.sheets.cells import Period
-from stocktake.operators.sheets.daily import site_strips, strips, unpack
+from stocktake.operators.sheets.daily import site_strips, site_strips_of, strips, unpack
 from stocktake.operators.sheets.layout import SheetLayout
 from stocktake.operators.sheets.sections import DESIRED_LEVELS, READINGS, TANK_SIZES, ULLAGE
 from stocktake.operators.sheets.settings import named_settings
+from stocktake.sources.scratch import materialize
 
 TANK = ["city", "site", "product", "tank_number"]
 
@@ -15,9 +16,9 @@ TANK = ["city", "site", "product", "tank_number"]
 def _tank_days(layout: SheetLayout, period: Period) -> DataFrame:
     """The reading, ullage and tank_size in each date column, for the tanks that have a size."""
     sizes = named_settings(layout, TANK_SIZES, "tank_size")
-    packed = strips(layout, [READINGS, ULLAGE], layout.dates(period)).repartition(*TANK)
+    rows = materialize(layout.rows(READINGS, ULLAGE).join(sizes, TANK), "sized-tanks")
     return (
-        unpack(packed.join(sizes, TANK))
+        unpack(site_strips_of(layout, rows, layout.dates(period)))
         .groupBy(*TANK, "col_idx", "sheet_date", "tank_size")
         .agg(
             F.expr(f"max(amount) FILTER (WHERE section_name = '{READINGS.name}') AS reading"),
