@@ -90,7 +90,7 @@ def site_strips(layout: SheetLayout, sections: Sequence[Section], dates: DataFra
 
     A site cannot grow hot, since the rules bound the rows of each of its sections.
     """
-    return strips(layout, sections, dates).repartition(*layout.key, "site")
+    return site_strips_of(layout, layout.rows(*sections), dates)
 
 
 def site_strips_of(layout: SheetLayout, rows: DataFrame, dates: DataFrame) -> DataFrame:

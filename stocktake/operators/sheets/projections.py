@@ -11,7 +11,7 @@ from stocktake.functions import products
 from stocktake.functions.text import strip
 from stocktake.operators.sheets import ledger, sites
 from stocktake.operators.sheets.cells import Period
-from stocktake.operators.sheets.daily import rightmost_per_date, strips_of
+from stocktake.operators.sheets.daily import rightmost_per_date, site_strips_of
 from stocktake.operators.sheets.layout import SheetLayout
 from stocktake.operators.sheets.sections import (
     ACTUAL_SALES,
@@ -84,9 +84,9 @@ def daily_projections(cells: DataFrame, period: Period) -> DataFrame:
     layout = SheetLayout(cells, [ACTUAL_SALES])
     projected = materialize(projected_rows(layout.frame), "projected-rows")
     rows = projected.union(layout.rows(ACTUAL_SALES).select(*_ROW))
-    packed = strips_of(layout, rows, rightmost_per_date(layout.dates(period)))
+    packed = site_strips_of(layout, rows, rightmost_per_date(layout.dates(period)))
     measures = {"projected": _SECTION, "sold": ACTUAL_SALES.name}
-    days = ledger.daily_measures(packed.repartition("city", "site"), measures)
+    days = ledger.daily_measures(packed, measures)
     return days.where("projected IS NOT NULL")
 
 
