@@ -30,6 +30,20 @@ def salted_join(
     return shares.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def splittable_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join facts to a lookup that is too large to copy (inner, left or semi), moving each row once.
+
+    All rows get the same salt, which just gives both sides a shuffle of their own, so that adaptive
+    execution can split a hot key. The lookup is never broadcast: names compress so well that their
+    file size says little about the memory they take.
+    """
+    salt = F.pmod(F.hash(*keys), F.lit(1))  # A literal would be optimized away.
+    facts, lookup = (side.withColumn("_salt", salt) for side in (facts, lookup))
+    return facts.join(lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row that comes last in `order` for each key, reducing before the shuffle."""
     others = [name for name in rows.columns if name not in (*keys, *order)]

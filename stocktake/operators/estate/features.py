@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.names import full_name
-from stocktake.operators.common import salted_join
+from stocktake.operators.common import salted_join, splittable_join
 from stocktake.operators.estate.catalog import CONTEXT, FIELD_TYPE
 
 TABLE = ["dataset_id", "table_name"]
@@ -108,7 +108,7 @@ def field_profiles(
         *{"is_used"}.intersection(fields.columns),
     )
     counted = count_mentions(properties, relationships, dependencies)
-    return salted_join(counted, tables, TABLE, spread_by=["field_name"])
+    return splittable_join(counted, tables, TABLE)
 
 
 def as_objects(profiles: DataFrame) -> DataFrame:

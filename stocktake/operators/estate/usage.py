@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.names import full_name
-from stocktake.operators.common import salted_join
+from stocktake.operators.common import salted_join, splittable_join
 from stocktake.operators.estate.catalog import FIELD_TYPE, with_end_names
 from stocktake.operators.graphs import algorithms as graphs
 
@@ -94,7 +94,7 @@ def flag_objects(tables: DataFrame, fields: DataFrame, closure: DataFrame) -> Da
     """Every table and field, with the columns of its listing and those of `FLAGS`.
 
     A table is not used merely because one of its fields is. A name like `Calendar` is in half of
-    all datasets, so the join is salted.
+    all datasets, so the join must be splittable.
     """
     tables = tables.selectExpr(
         "*", "'Table' AS object_type", "table_name AS object_name", "table_name AS full_name"
@@ -103,7 +103,7 @@ def flag_objects(tables: DataFrame, fields: DataFrame, closure: DataFrame) -> Da
     fields = fields.withColumn("full_name", full_name("table_name", "field_name"))
     objects = fields.unionByName(tables, allowMissingColumns=True)
     used = closure.selectExpr(*NAME, "true AS is_used")
-    return salted_join(objects, used, NAME, ["dataset_id"], "left").fillna({"is_used": False})
+    return splittable_join(objects, used, NAME, "left").fillna({"is_used": False})
 
 
 def broken_references(

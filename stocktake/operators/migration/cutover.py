@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.names import full_name
-from stocktake.operators.common import salted_join
+from stocktake.operators.common import salted_join, splittable_join
 from stocktake.operators.estate.lineage import formula_edges
 from stocktake.operators.graphs import algorithms as graphs
 
@@ -47,9 +47,9 @@ def needed_columns(reports: DataFrame, dependencies: DataFrame, columns: DataFra
     reached = shown.withColumn("column_name", F.col("full_reference")).union(
         paths.where("hops > 0").select("graph", "start", "node")
     )
-    needs = salted_join(reached, columns, _NAME, spread_by=["full_reference"])
+    needs = splittable_join(reached, columns, _NAME)
     return (
-        salted_join(uses, needs, _SHOWN, spread_by=["report_id"])
+        splittable_join(uses, needs, _SHOWN)
         .groupBy("report_id", *_NAME, "keeps")
         .agg(F.expr("max(column_name = full_reference) AS is_direct"))
     )
