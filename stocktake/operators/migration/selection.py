@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.warehouse_types import warehouse_type
-from stocktake.operators.common import salted_join
+from stocktake.operators.common import splittable_join
 from stocktake.operators.estate.features import TABLE, TABLE_FIGURES
 
 FEATURES = {
@@ -71,7 +71,7 @@ def _used_columns(features: DataFrame, relationships: DataFrame) -> DataFrame:
         *TABLE, "object_name AS column_name", "data_type"
     )
     return (
-        salted_join(columns, targets, name, spread_by=["dataset_id"], how="left")
+        splittable_join(columns, targets, name, "left")
         .withColumn("sql_type", warehouse_type("data_type"))
         .selectExpr(
             *TABLE,
@@ -90,7 +90,7 @@ def _used_columns(features: DataFrame, relationships: DataFrame) -> DataFrame:
 def migrated_columns(features: DataFrame, relationships: DataFrame) -> DataFrame:
     """The used, stored columns of migrated tables, with their types and what they refer to."""
     tables = table_rollup(features).where("is_used").select(*TABLE)
-    return salted_join(_used_columns(features, relationships), tables, TABLE, ["column_name"])
+    return splittable_join(_used_columns(features, relationships), tables, TABLE)
 
 
 def tables_with_columns(features: DataFrame, relationships: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from stocktake.operators import common
 from stocktake.operators.estate import features, usage
-from stocktake.operators.migration import cutover
+from stocktake.operators.migration import cutover, selection
 from tests.support import settings, table
 
 ROWS = 200
@@ -71,3 +71,13 @@ def test_the_columns_that_reports_need_are_shuffled_once(spark):
     columns = numbered(spark, "'c' AS column_name", "true AS keeps")
     needed = cutover.needed_columns(reports, table(spark, "model_dependencies", []), columns)
     assert largest_shuffle(needed) == ROWS
+
+
+def test_migrated_tables_and_key_targets_are_shuffled_once(spark):
+    schema = ", ".join(f"{name} {kind}" for name, kind in selection.FEATURES.items())
+    columns = [("d", f"T{no}", "c", "column", "Int64", True, 1.0) for no in range(ROWS)]
+    links = [(no, "d", f"T{no}", "c", "Lookup", "c") for no in range(ROWS)]
+    migrated = selection.migrated_columns(
+        table(spark, schema, columns), table(spark, "model_relationships", links)
+    )
+    assert largest_shuffle(migrated.where("referenced_table = 'Lookup'")) == ROWS
