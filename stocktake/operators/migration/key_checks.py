@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.operators.common import salted_join
+from stocktake.operators.common import salted_join, splittable_join
 from stocktake.operators.estate.features import TABLE
 from stocktake.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ def _located(relationships: DataFrame, staging_columns: DataFrame) -> DataFrame:
     for end in ("from", "to"):
         name = ["dataset_id", f"{end}_table", f"{end}_column"]
         places = columns.toDF(*name, f"{end}_no")
-        relationships = salted_join(relationships, places, name, ["relationship_id"], "left")
+        relationships = splittable_join(relationships, places, name, "left")
     return relationships
 
 
@@ -51,7 +51,7 @@ def check_keys(
 
     is_orphan = "value IS NOT NULL AND holders IS NULL"
     referring = (
-        salted_join(values.toDF(*_FROM, "value", "n"), pairs, _FROM, spread_by=["value"])
+        splittable_join(values.toDF(*_FROM, "value", "n"), pairs, _FROM)
         .join(keys, [*_TO, "value"], "left")
         .groupBy(*_ENDS)
         .agg(

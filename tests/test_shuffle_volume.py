@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from stocktake.operators import common
 from stocktake.operators.estate import features, usage
-from stocktake.operators.migration import cutover, selection
+from stocktake.operators.migration import cutover, key_checks, selection
 from tests.support import settings, table
 
 ROWS = 200
@@ -81,3 +81,13 @@ def test_migrated_tables_and_key_targets_are_shuffled_once(spark):
         table(spark, schema, columns), table(spark, "model_relationships", links)
     )
     assert largest_shuffle(migrated.where("referenced_table = 'Lookup'")) == ROWS
+
+
+def test_the_key_check_does_not_copy_the_staged_columns(spark, monkeypatch):
+    monkeypatch.setattr(key_checks, "materialize", lambda rows, label: rows)
+    checked = key_checks.check_keys(
+        table(spark, "model_relationships", [(1, "d", "T", "c0", "T", "c1")]),
+        table(spark, "staging_columns", [("d", "T", no, f"c{no}") for no in range(ROWS)]),
+        table(spark, "staging_rows", [(1, "d", "T", ["7", "7"])]),
+    )
+    assert largest_shuffle(checked.where("status = 'sound'"), expected_rows=1) == ROWS
