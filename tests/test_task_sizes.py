@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, land
 DAILY_QUERIES = [
     "impossible_readings",
     "stock_reconciliation",
+    "ullage_identity_check",
 ]
 
 
