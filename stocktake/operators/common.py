@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 8
+HOT_KEYS = 100
 COPIES_PER_BLOCK = 100
 
 
@@ -15,6 +16,7 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    is_hot: Column | None = None,
 ) -> DataFrame:
     """Join many facts to a much smaller lookup (inner, left or semi), splitting hot keys.
 
@@ -22,14 +24,25 @@ def salted_join(
     meets its own copy of the lookup. The salt also gives both sides a shuffle of their own. That
     lets adaptive execution split a share further, which it cannot do where the lookup is an
     aggregate on the join key.
+
+    With `is_hot`, a condition on the keys, all other keys have one share and are not copied.
     """
-    shares = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    share_count = F.lit(SALTS) if is_hot is None else F.when(is_hot, SALTS).otherwise(1)
+    shares = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), share_count))
     # Unlike `explode`, `unpivot` counts towards the size by which Spark decides on a broadcast.
     salts = [F.expr(f"{salt} AS salt_{salt}") for salt in range(SALTS)]
     copies = lookup.unpivot(lookup.columns, salts, "_name", "_salt").drop("_name")
+    copies = copies if is_hot is None else copies.where(F.col("_salt") < share_count)
     return shares.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def among_most_frequent(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """The condition that a key is one of the `HOT_KEYS` keys with the most facts."""
+    counts = facts.groupBy(F.xxhash64(*keys).alias("key")).count()
+    most = counts.orderBy(F.desc("count"), "key").take(HOT_KEYS)
+    return F.xxhash64(*keys).isin([row.key for row in most])
+
+
 def splittable_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

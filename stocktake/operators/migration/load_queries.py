@@ -11,7 +11,12 @@ from stocktake.functions.m_sql import DIALECTS, TSQL, Dialect
 from stocktake.functions.names import safe_file_part
 from stocktake.functions.nested import bind
 from stocktake.functions.text import non_empty, one_line, snippet, strip
-from stocktake.operators.common import numbered_copies, salted_join, with_costly_column
+from stocktake.operators.common import (
+    among_most_frequent,
+    numbered_copies,
+    salted_join,
+    with_costly_column,
+)
 from stocktake.operators.estate.features import TABLE
 from stocktake.operators.migration.scripts import LOAD_FOLDER, SCRIPT_FOLDER
 from stocktake.sources.remote import Client, call_each
@@ -83,7 +88,8 @@ def with_staging(expressions: DataFrame, staging_columns: DataFrame) -> DataFram
         .groupBy(*TABLE)
         .agg(F.sort_array(F.collect_list(F.struct("column_no", "column_name"))).alias("staged"))
     )
-    return salted_join(expressions, tables, TABLE, spread_by=["m_code"], how="left")
+    is_hot = among_most_frequent(expressions, TABLE)
+    return salted_join(expressions, tables, TABLE, spread_by=["m_code"], how="left", is_hot=is_hot)
 
 
 @lru_cache(maxsize=1)

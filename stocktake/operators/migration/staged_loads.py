@@ -2,7 +2,7 @@
 
 Thousands of different queries run as one job: each row is joined to its query's steps. Most steps
 work within the row. A step that groups rows ends a wave, and one shuffle serves that wave of all
-queries. Joins are salted and groups pre-aggregated, as one fact table may dwarf all others.
+queries. The largest tables are salted and groups pre-aggregated, as one table may dwarf all others.
 """
 
 from functools import reduce
@@ -15,7 +15,7 @@ from stocktake.functions.m_formulas import place_of
 from stocktake.functions.m_steps import GROUPINGS
 from stocktake.functions.nested import bind
 from stocktake.functions.warehouse_values import stated_value, warehouse_value
-from stocktake.operators.common import salted_join, with_costly_column
+from stocktake.operators.common import among_most_frequent, salted_join, with_costly_column
 from stocktake.operators.estate.features import TABLE
 from stocktake.operators.migration.load_queries import read_steps, with_staging
 from stocktake.sources.scratch import materialize
@@ -99,10 +99,10 @@ def _grouped(rows: DataFrame, slots: int, rules: list[int]) -> DataFrame:
     return groups.selectExpr(*QUERY, "first.row_id", cells)
 
 
-def _with_actions(rows: DataFrame, waves: DataFrame, wave: int) -> DataFrame:
+def _with_actions(rows: DataFrame, waves: DataFrame, wave: int, is_hot: Column) -> DataFrame:
     """Join rows to this wave of their queries. The first wave takes staged rows."""
     keys, cells = (QUERY, F.col("cells")) if wave else (TABLE, m_rows.picked("cells", "column_nos"))
-    joined = salted_join(rows, waves.where(F.col("wave") == wave), keys, spread_by=["row_id"])
+    joined = salted_join(rows, waves.where(F.col("wave") == wave), keys, ["row_id"], is_hot=is_hot)
     return joined.select(*ROW, cells.alias("cells"), "start", "actions", "grouping")
 
 
@@ -113,14 +113,14 @@ def _applied(rows: DataFrame, rules: list[int]) -> DataFrame:
 
 
 def _run_groupings(
-    plans: DataFrame, staging_rows: DataFrame
+    plans: DataFrame, staging_rows: DataFrame, is_hot: Column
 ) -> tuple[DataFrame, list[DataFrame], list[int]]:
     """The waves of the queries, the rows that enter each wave, and the rules in use."""
     runnable = plans.where("status = 'run'")
     waves, (last_wave, slots, rules) = _waves(runnable), _demands(runnable)
     going_on, inputs = waves.where("grouping IS NOT NULL"), [staging_rows]
     for wave in range(last_wave):
-        kept = _applied(_with_actions(inputs[wave], going_on, wave), rules)
+        kept = _applied(_with_actions(inputs[wave], going_on, wave, is_hot), rules)
         inputs.append(materialize(_grouped(kept, slots, rules), "wave"))
     return waves, inputs, rules
 
@@ -131,9 +131,10 @@ def run_queries(plans: DataFrame, staging_rows: DataFrame) -> DataFrame:
     Only what a grouping leaves is stored between waves. The rows of queries that never group go
     from the staging table straight to the result.
     """
-    waves, inputs, rules = _run_groupings(plans, staging_rows)
+    is_hot = among_most_frequent(staging_rows, TABLE)
+    waves, inputs, rules = _run_groupings(plans, staging_rows, is_hot)
     ending = waves.where("grouping IS NULL")
-    last = [_with_actions(rows, ending, wave) for wave, rows in enumerate(inputs)]
+    last = [_with_actions(rows, ending, wave, is_hot) for wave, rows in enumerate(inputs)]
     return _applied(reduce(DataFrame.union, last), rules).selectExpr(*ROW, "cells AS cell_values")
 
 
@@ -142,8 +143,9 @@ def trace_queries(plans: DataFrame, staging_rows: DataFrame) -> DataFrame:
 
     `start` counts the actions of the query, groupings included, that lie before the wave.
     """
-    waves, inputs, rules = _run_groupings(plans, staging_rows)
-    entering = [_with_actions(rows, waves, wave) for wave, rows in enumerate(inputs)]
+    is_hot = among_most_frequent(staging_rows, TABLE)
+    waves, inputs, rules = _run_groupings(plans, staging_rows, is_hot)
+    entering = [_with_actions(rows, waves, wave, is_hot) for wave, rows in enumerate(inputs)]
     states = m_rows.states("actions", "cells", rules)
     traced = with_costly_column(reduce(DataFrame.union, entering), "states", states)
     return traced.select(*ROW, "start", "actions", "states")
@@ -175,7 +177,8 @@ def fit_to_tables(results: DataFrame, queries: DataFrame, migrated_columns: Data
             ),
         )
 
-    rows = salted_join(results, targets, QUERY, spread_by=["row_id"])
+    is_hot = among_most_frequent(results, TABLE)
+    rows = salted_join(results, targets, QUERY, spread_by=["row_id"], is_hot=is_hot)
     fields = F.zip_with("targets", m_rows.picked("cell_values", "targets.place"), fitted)
     return (
         with_costly_column(rows, "fields", fields)

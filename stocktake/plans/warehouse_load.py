@@ -13,7 +13,7 @@ from stocktake.operators.migration.staged_loads import ROW
 from stocktake.plans.dataset_selection import DatasetIds, Selection
 from stocktake.plans.estate_analysis import Estate
 from stocktake.plans.running import log_totals, side_by_side
-from stocktake.sources.scratch import checkpoint, materialize
+from stocktake.sources.scratch import materialize
 from stocktake.sources.sinks import OutputFolder
 from stocktake.sources.tables import spread
 
@@ -70,7 +70,7 @@ def load_warehouse(
     chosen = Selection.of(output.spark, dataset_ids)
     features, results = side_by_side(
         output.spark,
-        lambda: checkpoint(chosen.narrow(estate.flagged_profiles).select(*selection.FEATURES)),
+        lambda: materialize(chosen.narrow(estate.flagged_profiles).select(*selection.FEATURES)),
         lambda: _run(estate, output, chosen),
     )
     columns = selection.migrated_columns(features, estate.scanned_listing("model_relationships"))

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 
 from stocktake.operators import common
 from stocktake.operators.estate import features, usage
-from stocktake.operators.migration import cutover, key_checks, selection
-from tests.support import settings, table
+from stocktake.operators.migration import cutover, key_checks, selection, staged_loads
+from stocktake.sources.scratch import materialize
+from tests.support import rows_of, settings, table
 
 ROWS = 200
 
@@ -91,3 +92,35 @@ def test_the_key_check_does_not_copy_the_staged_columns(spark, monkeypatch):
         table(spark, "staging_rows", [(1, "d", "T", ["7", "7"])]),
     )
     assert largest_shuffle(checked.where("status = 'sound'"), expected_rows=1) == ROWS
+
+
+def test_load_plans_are_copied_for_the_largest_tables_only(spark, monkeypatch):
+    monkeypatch.setattr(common, "HOT_KEYS", 1)
+    with_copies, name = ROWS + common.SALTS - 1, "'T' AS table_name"
+    code = 'let Source = Sql.Database("s", "d"), Kept = Table.SelectColumns(Source, {"c"}) in Kept'
+    plans = staged_loads.plan_queries(
+        materialize(numbered(spark, name, f"'{code}' AS m_code")),
+        numbered(spark, name, "0L AS column_no", "'c' AS column_name"),
+    )
+    assert largest_shuffle(plans) == with_copies
+
+    plans = materialize(plans)
+    staged = numbered(spark, name, "id AS row_id", "array('7') AS cells")
+    results = staged_loads.run_queries(plans, staged)
+    assert largest_shuffle(results) == with_copies
+
+    columns = numbered(spark, name, "'c' AS column_name", "'BIGINT' AS sql_type")
+    fitted = staged_loads.fit_to_tables(materialize(results), plans, columns)
+    assert largest_shuffle(fitted.where("status = 'loaded'").select("row_id")) == with_copies
+
+
+def test_salting_only_the_hot_keys_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(common, "HOT_KEYS", 1)
+    keys = ["hot"] * 50 + ["rare"] * 9 + ["unknown", None]
+    facts = table(spark, "id bigint, key string", enumerate(keys))
+    lookup = table(spark, "key string, value int", [("hot", 1), ("rare", 2), (None, 3)])
+    is_hot = common.among_most_frequent(facts, ["key"])
+    joined = common.salted_join(facts, lookup, ["key"], ["id"], "left", is_hot)
+
+    assert [row.key for row in lookup.where(is_hot).collect()] == ["hot"]
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"))
