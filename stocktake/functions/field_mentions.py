@@ -15,6 +15,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 _PARTS = ("object_type", "name", "entity", "property")
 _MENTIONS = pa.list_(pa.struct([(part, pa.string()) for part in _PARTS]))
 
+# So many rows of a batch are held as Python objects at a time.
+_ROWS_PER_SLICE = 100
+
 
 def _text(value: object) -> str | None:
     """Strings only; JSON escapes can spell halves of surrogate pairs, which UTF-8 cannot hold."""
@@ -44,8 +47,7 @@ def _mentions(document: str) -> Iterator[tuple]:
                 pending.extend(item for item in value if isinstance(item, dict))
 
 
-@F.arrow_udf(from_arrow_type(_MENTIONS))
-def _mentions_per_row(rows: pa.Array) -> pa.Array:
+def _mentions_in_slice(rows: pa.Array) -> pa.Array:
     found = [
         [mention for document in documents or () for mention in _mentions(document)]
         for documents in rows.to_pylist()
@@ -53,6 +55,12 @@ def _mentions_per_row(rows: pa.Array) -> pa.Array:
     return pa.array(found, _MENTIONS)
 
 
+@F.arrow_udf(from_arrow_type(_MENTIONS))
+def _mentions_per_row(rows: pa.Array) -> pa.Array:
+    starts = range(0, max(len(rows), 1), _ROWS_PER_SLICE)
+    return pa.concat_arrays([_mentions_in_slice(rows.slice(at, _ROWS_PER_SLICE)) for at in starts])
+
+
 def field_mentions(documents: Column) -> Column:
     """List the `Column` and `Measure` nodes in an array of JSON texts; other texts have none.
 

@@ -8,12 +8,13 @@ whole or absent, and a task that runs twice just writes the same files again.
 import logging
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import partial
+from operator import add
 
-import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stocktake.operators.key_filters import KeySet
@@ -75,18 +76,15 @@ def _withdraw(storage: fs.FileSystem, path: str) -> bool:
     return is_in_force
 
 
-def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_each(uri: str, files: Iterable[Row]) -> Iterator[str]:
     storage, root = open_storage(uri)
-    for batch in batches:
-        written = withdrawn = 0
-        for file in batch.to_pylist():
-            path = posixpath.join(root, file["file_path"])
-            if file["file_text"]:
-                _replace(storage, path, file["file_text"])
-                written += 1
-            else:
-                withdrawn += _withdraw(storage, path)
-        yield pa.record_batch({"written": [written], "withdrawn": [withdrawn]})
+    for file_path, text in files:
+        path = posixpath.join(root, file_path)
+        if text:
+            _replace(storage, path, text)
+            yield "written"
+        elif _withdraw(storage, path):
+            yield "withdrawn"
 
 
 def _outdated(listed: DataFrame, files: DataFrame, complete: bool | DataFrame) -> DataFrame:
@@ -119,9 +117,9 @@ def write_text_files(
         unlisted = unlisted.join(listed, "file_path", "left_anti")
         files = files.union(_outdated(listed, files, complete).withColumn("file_text", F.lit("")))
     unlisted.write.mode("append").parquet(manifest)
-    write = partial(_write_batches, qualified(spark, folder))
-    counts = files.mapInArrow(write, "written bigint, withdrawn bigint")
-    written, withdrawn = counts.groupBy().sum().first()
-    if withdrawn:
-        log.warning("%d outdated files in %s were withdrawn", withdrawn, folder)
-    return written or 0
+    # An RDD streams its rows to Python. An Arrow batch would hold thousands of whole files.
+    outcomes = files.rdd.mapPartitions(partial(_write_each, qualified(spark, folder)))
+    counts = outcomes.mapPartitions(lambda some: [Counter(some)]).fold(Counter(), add)
+    if counts["withdrawn"]:
+        log.warning("%d outdated files in %s were withdrawn", counts["withdrawn"], folder)
+    return counts["written"]

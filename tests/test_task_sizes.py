@@ -1,9 +1,14 @@
 """More input makes more tasks or batches, not larger ones."""
 
+import os
+import tracemalloc
+
 import pytest
 
+from stocktake.functions.field_mentions import field_mentions
 from stocktake.operators.sheets import daily
 from stocktake.queries.registry import QUERIES
+from stocktake.sources import text_files
 from tests import sample_sheet
 from tests.support import assert_same_rows, land
 
@@ -34,3 +39,30 @@ def test_tasks_follow_the_number_of_daily_figures(spark, month_folder, monkeypat
     assert result.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
     assert expected.num_rows > 0
     assert_same_rows(result.toArrow(), expected)
+
+
+def test_python_holds_only_a_few_files_of_its_task(spark, tmp_path, monkeypatch):
+    write, peak = text_files._write_each, spark.sparkContext.accumulator(0)
+
+    def traced(uri, files):
+        tracemalloc.start()
+        yield from write(uri, files)
+        peak.add(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+
+    monkeypatch.setattr(text_files, "_write_each", traced)
+    files = spark.range(400, numPartitions=1).selectExpr(
+        "id || '.txt' AS file_path", "rpad(id, 100000, 'x') AS file_text"
+    )
+
+    assert text_files.write_text_files(files, str(tmp_path), "texts") == 400
+    assert sum(map(os.path.getsize, tmp_path.glob("*.txt"))) == 40_000_000
+    assert 0 < peak.value < 10_000_000
+
+
+def test_mentions_stay_with_their_rows_across_slices(spark):
+    documents = spark.range(250, numPartitions=1).selectExpr(
+        """array('{"Column": {"Property": "' || id || '"}}') AS documents"""
+    )
+    found = documents.select(field_mentions(documents.documents)["property"]).collect()
+    assert [row[0] for row in found] == [[str(no)] for no in range(250)]
