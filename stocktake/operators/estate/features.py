@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.names import full_name
-from stocktake.operators.common import salted_join, splittable_join
+from stocktake.operators.common import splittable_join
 from stocktake.operators.estate.catalog import CONTEXT, FIELD_TYPE
 
 TABLE = ["dataset_id", "table_name"]
@@ -119,7 +119,7 @@ def as_objects(profiles: DataFrame) -> DataFrame:
 def with_dataset_figures(tables: DataFrame, context: DataFrame) -> DataFrame:
     """Add its dataset's names and scores to each table, from where they reach the fields."""
     datasets = context.select(*CONTEXT, *_DATASET_FIGURES).withColumnsRenamed(_DATASET_FIGURES)
-    return salted_join(tables, datasets, ["dataset_id"], spread_by=["table_name"])
+    return splittable_join(tables, datasets, ["dataset_id"])
 
 
 def object_features(flagged: DataFrame) -> DataFrame:

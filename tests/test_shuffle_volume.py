@@ -124,3 +124,10 @@ def test_salting_only_the_hot_keys_loses_no_row(spark, monkeypatch):
 
     assert [row.key for row in lookup.where(is_hot).collect()] == ["hot"]
     assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"))
+
+
+def test_dataset_figures_are_shuffled_once(spark):
+    names = [f"'x' AS {name}" for name in ("dataset_name", "workspace_id", "workspace_name")]
+    figures = ["1 AS total_tables", "1D AS relationship_health", "1D AS usage_efficiency"]
+    tables, context = numbered(spark, "'T' AS table_name"), numbered(spark, *names, *figures)
+    assert largest_shuffle(features.with_dataset_figures(tables, context)) == ROWS
