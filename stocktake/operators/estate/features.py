@@ -87,6 +87,13 @@ def count_mentions(
     )
 
 
+def without_formulas(fields: DataFrame) -> DataFrame:
+    """Replace each `formula` by `has_dax`, which is all that the features need of it."""
+    if "formula" not in fields.columns:
+        return fields
+    return fields.withColumn("has_dax", F.expr("formula IS DISTINCT FROM ''")).drop("formula")
+
+
 def field_profiles(
     tables: DataFrame, fields: DataFrame, relationships: DataFrame, dependencies: DataFrame
 ) -> DataFrame:
@@ -95,7 +102,7 @@ def field_profiles(
     Covers the fields of `tables`, which are rows of `table_context`, and adds all their columns.
     Fields that are already flagged keep their `is_used`.
     """
-    properties = fields.selectExpr(
+    properties = without_formulas(fields).selectExpr(
         *TABLE,
         "field_name",
         "is_measure",
@@ -104,7 +111,7 @@ def field_profiles(
                 ELSE 'column' END AS field_kind""",
         "if(is_measure, 'Measure', data_type) AS data_type",
         "is_hidden",
-        "formula IS DISTINCT FROM '' AS has_dax",
+        "has_dax",
         *{"is_used"}.intersection(fields.columns),
     )
     counted = count_mentions(properties, relationships, dependencies)

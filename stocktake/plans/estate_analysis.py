@@ -84,7 +84,8 @@ class Estate:
     def _flagged(self) -> DataFrame:
         """The listings meet the closure once; scores and features are all derived from this."""
         tables, fields = self.listing("model_tables"), self.listing("model_fields")
-        return materialize(usage.flag_objects(tables, fields, self.closure), "flagged")
+        flagged = usage.flag_objects(tables, features.without_formulas(fields), self.closure)
+        return materialize(flagged, "flagged")
 
     @property
     def _flagged_fields(self) -> DataFrame:

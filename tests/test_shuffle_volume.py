@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from stocktake.operators import common
 from stocktake.operators.estate import features, usage
 from stocktake.operators.migration import cutover, key_checks, selection, staged_loads
+from stocktake.plans.estate_analysis import Estate
 from stocktake.sources.scratch import materialize
-from tests.support import rows_of, settings, table
+from tests.support import land, rows_of, settings, table
 
 ROWS = 200
 
@@ -131,3 +132,14 @@ def test_dataset_figures_are_shuffled_once(spark):
     figures = ["1 AS total_tables", "1D AS relationship_health", "1D AS usage_efficiency"]
     tables, context = numbered(spark, "'T' AS table_name"), numbered(spark, *names, *figures)
     assert largest_shuffle(features.with_dataset_figures(tables, context)) == ROWS
+
+
+def test_formulas_do_not_travel_with_the_flags(spark, tmp_path):
+    formulas = {"empty": "", "null": None, "sum": "1 + 1"}
+    fields = [("d", "T", name, True, None, None, False, text) for name, text in formulas.items()]
+    scope = {"workspaces": [("w", "W")], "datasets": [("d", "D", "w")]}
+    estate = Estate.from_folder(spark, land(tmp_path, model_fields=fields, **scope))
+
+    assert "formula" not in spark.read.parquet(*estate.flags.inputFiles()).columns
+    has_dax = estate.flagged_profiles.select("object_name", "has_dax")
+    assert rows_of(has_dax) == [("empty", False), ("null", True), ("sum", True)]
