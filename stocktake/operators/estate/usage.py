@@ -11,6 +11,7 @@ from stocktake.functions.names import full_name
 from stocktake.operators.common import salted_join, splittable_join
 from stocktake.operators.estate.catalog import FIELD_TYPE, with_end_names
 from stocktake.operators.graphs import algorithms as graphs
+from stocktake.sources.scratch import materialize
 
 NAME = ["object_type", "full_name"]
 FLAGS = ["dataset_id", "object_type", "table_name", "object_name", "full_name", "is_used"]
@@ -59,7 +60,7 @@ def estate_closure(direct: DataFrame, dependencies: DataFrame) -> DataFrame:
     Names count across datasets: a name used in one is used in all. That errs on the side of
     keeping objects, as suits copied models and reports that were pointed at another dataset.
     """
-    needs, is_field = _needs(dependencies), "object_type <> 'Table'"
+    needs, is_field = materialize(_needs(dependencies), "needs"), "object_type <> 'Table'"
     used_fields = graphs.reachable_across(
         needs.where(is_field), direct.where(is_field).selectExpr("full_name AS node")
     )

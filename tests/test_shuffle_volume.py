@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stocktake.operators import common
 from stocktake.operators.estate import features, usage
@@ -143,3 +144,15 @@ def test_formulas_do_not_travel_with_the_flags(spark, tmp_path):
     assert "formula" not in spark.read.parquet(*estate.flags.inputFiles()).columns
     has_dax = estate.flagged_profiles.select("object_name", "has_dax")
     assert rows_of(has_dax) == [("empty", False), ("null", True), ("sum", True)]
+
+
+def test_the_closure_works_out_its_dependencies_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    edge = ("d", "Measure", "m", "'T'[m]", "Column", "T", "'T'[c]")
+    dependencies = table(spark, "model_dependencies", [edge]).where(counted())
+    direct = table(spark, "object_type string, full_name string", [("Measure", "'T'[m]")])
+
+    closure = usage.estate_closure(direct, dependencies)
+    assert rows_of(closure) == [("Column", "'T'[c]", False), ("Measure", "'T'[m]", True)]
+    assert reads.value == 1
