@@ -18,7 +18,7 @@ from stocktake.plans import (
 )
 from stocktake.plans.estate_analysis import Estate, save_results
 from stocktake.queries.defaults import fresh_output
-from stocktake.sources.scratch import checkpoint
+from stocktake.sources.scratch import checkpoint, materialize
 from stocktake.sources.tables import read_table, read_tables, spread
 
 _LOAD_QUERY = [*TABLE, "expression_type", "object_name", "target_table"]
@@ -26,7 +26,7 @@ _LOAD_QUERY = [*TABLE, "expression_type", "object_name", "target_table"]
 
 def _analysed(estate: Estate) -> tuple[DataFrame, DataFrame]:
     """The features and relationships of the scanned datasets, without saving them."""
-    features = checkpoint(estate.flagged_profiles.select(*selection.FEATURES))
+    features = materialize(estate.flagged_profiles.select(*selection.FEATURES), "features")
     return features, estate.scanned_listing("model_relationships")
 
 

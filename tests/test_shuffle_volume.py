@@ -5,14 +5,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.operators import common
-from stocktake.operators.estate import features, usage
+from stocktake.operators.estate import catalog, features, usage
 from stocktake.operators.migration import cutover, key_checks, selection, staged_loads
 from stocktake.plans.estate_analysis import Estate
+from stocktake.queries.registry import QUERIES
 from stocktake.sources.scratch import materialize
 from tests.support import land, rows_of, settings, table
 
 ROWS = 200
 
+ESTATE_QUERIES = [
+    "ddl_documentation",
+]
+
 
 @pytest.fixture(autouse=True)
 def without_broadcasts(spark):
@@ -156,3 +161,17 @@ def test_the_closure_works_out_its_dependencies_once(spark):
     closure = usage.estate_closure(direct, dependencies)
     assert rows_of(closure) == [("Column", "'T'[c]", False), ("Measure", "'T'[m]", True)]
     assert reads.value == 1
+
+
+@pytest.mark.parametrize("name", ESTATE_QUERIES)
+def test_only_datasets_and_workspaces_are_copied_for_a_salt(spark, tmp_path, monkeypatch, name):
+    frame, copied = type(spark.range(0)), set()
+    unpivot = frame.unpivot
+
+    def recorded(lookup, *arguments):
+        copied.update(lookup.columns)
+        return unpivot(lookup, *arguments)
+
+    monkeypatch.setattr(frame, "unpivot", recorded)
+    QUERIES[name](spark, land(tmp_path))
+    assert copied and copied <= set(catalog.CONTEXT)
