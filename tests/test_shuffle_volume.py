@@ -17,6 +17,7 @@ ROWS = 200
 ESTATE_QUERIES = [
     "ddl_documentation",
     "script_spec_drift",
+    "migration_columns",
 ]
 
 
