@@ -18,6 +18,7 @@ ESTATE_QUERIES = [
     "ddl_documentation",
     "script_spec_drift",
     "migration_columns",
+    "generated_script_run",
 ]
 
 
