@@ -19,6 +19,7 @@ ESTATE_QUERIES = [
     "script_spec_drift",
     "migration_columns",
     "generated_script_run",
+    "create_table_scripts",
 ]
 
 
