@@ -16,6 +16,7 @@ DAILY_QUERIES = [
     "impossible_readings",
     "stock_reconciliation",
     "ullage_identity_check",
+    "days_of_supply",
 ]
 
 
