@@ -17,6 +17,7 @@ DAILY_QUERIES = [
     "stock_reconciliation",
     "ullage_identity_check",
     "days_of_supply",
+    "sales_forecast",
 ]
 
 
