@@ -20,6 +20,7 @@ ESTATE_QUERIES = [
     "migration_columns",
     "generated_script_run",
     "create_table_scripts",
+    "object_features",
 ]
 
 
