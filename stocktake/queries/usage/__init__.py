@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktake.operators.estate import advice, learning, lineage, scores, usage
 from stocktake.plans.estate_analysis import Estate, run_analysis
 from stocktake.queries.defaults import fresh_output
-from stocktake.sources.scratch import checkpoint
+from stocktake.sources.scratch import checkpoint, materialize
 
 
 def usage_seed(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def estate_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def unused_field_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """The learned probability that each column and measure is unused."""
-    return learning.predict_unused_fields(checkpoint(object_features(spark, folder)))
+    return learning.predict_unused_fields(materialize(object_features(spark, folder), "features"))
 
 
 def dataset_score_prediction(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ ESTATE_QUERIES = [
     "generated_script_run",
     "create_table_scripts",
     "object_features",
+    "unused_field_prediction",
 ]
 
 
@@ -141,7 +142,7 @@ def test_salting_only_the_hot_keys_loses_no_row(spark, monkeypatch):
 def test_dataset_figures_are_shuffled_once(spark):
     names = [f"'x' AS {name}" for name in ("dataset_name", "workspace_id", "workspace_name")]
     figures = ["1 AS total_tables", "1D AS relationship_health", "1D AS usage_efficiency"]
-    tables, context = numbered(spark, "'T' AS table_name"), numbered(spark, *names, *figures)
+    tables, context = numbered(spark, "string(id) AS table_name"), numbered(spark, *names, *figures)
     assert largest_shuffle(features.with_dataset_figures(tables, context)) == ROWS
 
 
