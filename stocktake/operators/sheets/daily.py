@@ -24,6 +24,9 @@ BROADCAST_ROWS = 2_000_000
 # A task that groups or sorts unpacked figures gets about so many.
 FIGURES_PER_TASK = 500_000
 
+# A task that joins packed strips gets at most about so many.
+STRIPS_PER_TASK = 150_000
+
 
 def rightmost_per_date(dates: DataFrame) -> DataFrame:
     """Where a date heads several columns of a sheet, keep only the rightmost."""
@@ -41,10 +44,17 @@ def _pack(cells: DataFrame, row: Sequence[str], value: str, name: str) -> DataFr
     )
 
 
+def _extent(layout: SheetLayout, rows: DataFrame, dates: DataFrame) -> tuple[int, int]:
+    """How many rows there are, and how many figures they can have on these dates."""
+    heights = rows.groupBy(*layout.key).agg(F.count("*").alias("height"))
+    widths = dates.groupBy(*layout.key).agg(F.count("*").alias("width"))
+    sheets = heights.join(widths, list(layout.key), "left")
+    row_count, figure_count = sheets.selectExpr("sum(height)", "sum(height * width)").first()
+    return row_count or 0, figure_count or 0
+
+
 def _narrowed(cells: DataFrame, rows: DataFrame, row: Sequence[str]) -> DataFrame:
-    """Spare the parsing of other rows' cells, where that takes no shuffle of single cells."""
-    if rows.count() > BROADCAST_ROWS:
-        return cells
+    """Spare the parsing of other rows' cells, without a shuffle of single cells."""
     row_hash = F.xxhash64(*row).alias("row_hash")
     wanted = F.broadcast(rows.select(row_hash))
     return cells.select("*", row_hash).join(wanted, "row_hash", "left_semi")
@@ -57,13 +67,36 @@ def strips(layout: SheetLayout, sections: Sequence[Section], dates: DataFrame) -
 
 def strips_of(layout: SheetLayout, rows: DataFrame, dates: DataFrame) -> DataFrame:
     """The same for any rows of the layout's sheets, given by their key and `row_idx`."""
+    return _strips(layout, rows, dates, *_extent(layout, rows, dates))
+
+
+def _strips(
+    layout: SheetLayout, rows: DataFrame, dates: DataFrame, row_count: int, figure_count: int
+) -> DataFrame:
     row = [*layout.key, "row_idx"]
-    cells = _narrowed(layout.cells.where(f"col_idx >= {FIRST_DAY_COLUMN}"), rows, row)
+    cells = layout.cells.where(f"col_idx >= {FIRST_DAY_COLUMN}")
+    if row_count <= BROADCAST_ROWS:
+        cells = _narrowed(cells, rows, row)
     figures = cells.withColumn("amount", cell_number("cell_text"))
     days = _pack(dates, layout.key, "sheet_date", "days")
+    strip = [*row, "strip"]
+    dated = _dealt(salted_join(rows, days, layout.key, ["row_idx"]), strip, figure_count)
+    amounts = _dealt(_pack(figures, row, "amount", "amounts"), strip, figure_count)
     # Cells compress so well that their file size is no ground for broadcasting them.
-    amounts = _pack(figures, row, "amount", "amounts").hint("merge")
-    return salted_join(rows, days, layout.key, ["row_idx"]).join(amounts, [*row, "strip"], "left")
+    return dated.join(amounts.hint("merge"), strip, "left")
+
+
+def _dealt(packed: DataFrame, keys: Sequence[str], figure_count: int) -> DataFrame:
+    """Keep Spark from merging many strips into few tasks because they are small when compressed.
+
+    As long as the session's shuffle partitions suffice, this adds no shuffle to that of a join.
+    """
+    spark = packed.sparkSession
+    tasks = ceil(figure_count / (STRIP_COLUMNS * STRIPS_PER_TASK))
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return packed
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return packed.repartition(max(tasks, partitions), *keys)
 
 
 def _by_day(packed: DataFrame, figure: str, *packed_columns: str) -> DataFrame:
@@ -99,12 +132,11 @@ def site_strips_of(layout: SheetLayout, rows: DataFrame, dates: DataFrame) -> Da
     Spark would size the tasks by the compressed strips, which take many times the memory once they
     are unpacked. So the number of tasks follows the number of figures.
     """
-    heights = rows.groupBy(*layout.key).agg(F.count("*").alias("height"))
-    widths = dates.groupBy(*layout.key).agg(F.count("*").alias("width"))
-    figures = heights.join(widths, list(layout.key)).selectExpr("sum(height * width)").first()[0]
+    row_count, figure_count = _extent(layout, rows, dates)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(ceil((figures or 0) / FIGURES_PER_TASK), cores)
-    return strips_of(layout, rows, dates).repartition(tasks, *layout.key, "site")
+    tasks = max(ceil(figure_count / FIGURES_PER_TASK), cores)
+    packed = _strips(layout, rows, dates, row_count, figure_count)
+    return packed.repartition(tasks, *layout.key, "site")
 
 
 def wide_figures(layout: SheetLayout, sections: Sequence[Section], dates: DataFrame) -> DataFrame:

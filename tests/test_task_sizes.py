@@ -4,11 +4,15 @@ import os
 import tracemalloc
 
 import pytest
+from pyspark.sql import functions as F
 
 from stocktake.functions.field_mentions import field_mentions
 from stocktake.operators.sheets import daily
+from stocktake.operators.sheets.cells import Period
+from stocktake.operators.sheets.layout import SheetLayout
 from stocktake.queries.registry import QUERIES
 from stocktake.sources import text_files
+from stocktake.sources.tables import read_table
 from tests import sample_sheet
 from tests.support import assert_same_rows, land
 
@@ -43,6 +47,19 @@ def test_tasks_follow_the_number_of_daily_figures(spark, month_folder, monkeypat
     assert_same_rows(result.toArrow(), expected)
 
 
+def test_the_join_of_strips_has_tasks_for_their_number(spark, month_folder, monkeypatch):
+    layout = SheetLayout(read_table(spark, month_folder, "sheet_cells"), [])
+    rows = layout.cells.select("city", "row_idx").distinct()
+    dates = layout.dates(Period.month(2025, 10))
+    expected = daily.strips_of(layout, rows, dates).toArrow()
+    monkeypatch.setattr(daily, "STRIPS_PER_TASK", 8)
+    strips = daily.strips_of(layout, rows, dates)
+
+    shares = [count for _, count in strips.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(shares) <= 4 * daily.STRIPS_PER_TASK < sum(shares)
+    assert_same_rows(strips.toArrow(), expected)
+
+
 def test_python_holds_only_a_few_files_of_its_task(spark, tmp_path, monkeypatch):
     write, peak = text_files._write_each, spark.sparkContext.accumulator(0)
 
