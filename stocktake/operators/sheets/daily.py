@@ -78,11 +78,11 @@ def _strips(
     if row_count <= BROADCAST_ROWS:
         cells = _narrowed(cells, rows, row)
     figures = cells.withColumn("amount", cell_number("cell_text"))
-    days = _pack(dates, layout.key, "sheet_date", "days")
+    # Rows and cells compress so well that their file size is no ground for broadcasting them.
+    days = _pack(dates, layout.key, "sheet_date", "days").hint("merge")
     strip = [*row, "strip"]
     dated = _dealt(salted_join(rows, days, layout.key, ["row_idx"]), strip, figure_count)
     amounts = _dealt(_pack(figures, row, "amount", "amounts"), strip, figure_count)
-    # Cells compress so well that their file size is no ground for broadcasting them.
     return dated.join(amounts.hint("merge"), strip, "left")
 
 

@@ -104,7 +104,8 @@ class SheetLayout:
         )
 
     def _with_label(self, rows: DataFrame, name: str) -> DataFrame:
-        labels = self.frame.where(f"col_idx = {LABEL_COLUMNS[name]}")
+        """Labels repeat, so they take far more memory than their compressed size suggests."""
+        labels = self.frame.where(f"col_idx = {LABEL_COLUMNS[name]}").hint("merge")
         row = [*self.key, "row_idx"]
         return rows.join(labels.selectExpr(*row, f"cell_text AS {name}"), row, "left")
 

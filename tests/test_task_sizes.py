@@ -10,6 +10,7 @@ from stocktake.functions.field_mentions import field_mentions
 from stocktake.operators.sheets import daily
 from stocktake.operators.sheets.cells import Period
 from stocktake.operators.sheets.layout import SheetLayout
+from stocktake.operators.sheets.sections import READINGS, TANK_SIZES
 from stocktake.queries.registry import QUERIES
 from stocktake.sources import text_files
 from stocktake.sources.tables import read_table
@@ -60,6 +61,15 @@ def test_the_join_of_strips_has_tasks_for_their_number(spark, month_folder, monk
     assert_same_rows(strips.toArrow(), expected)
 
 
+def test_no_task_holds_all_product_rows_or_labels(spark, month_folder):
+    layout = SheetLayout(read_table(spark, month_folder, "sheet_cells"), [READINGS, TANK_SIZES])
+    strips = daily.strips(layout, [READINGS], layout.dates(Period.month(2025, 10)))
+    for result in (strips, layout.rows_with_setting(TANK_SIZES)):
+        assert result.collect()
+        steps = result._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert all("row_hash" in step for step in steps if "BroadcastHashJoin" in step)
+
+
 def test_python_holds_only_a_few_files_of_its_task(spark, tmp_path, monkeypatch):
     write, peak = text_files._write_each, spark.sparkContext.accumulator(0)
 
