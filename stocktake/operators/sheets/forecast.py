@@ -7,7 +7,7 @@ ledger's existing partitions, so any number of series is fitted in one pass with
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stocktake.operators.sheets.ledger import SERIES, THREE_WEEKS
@@ -26,6 +26,16 @@ def _weight(half_life_days: int) -> Column:
     return F.expr(f"if(trusted IS NULL, NULL, pow(2, day / {half_life_days}))")
 
 
+def _usual_on_weekday(series: WindowSpec) -> Column:
+    """The fading mean of the row's weekday. A window per weekday would sort all days again."""
+
+    def total(term: str, weekday: int) -> Column:
+        return F.expr(f"sum(if(pmod(day, 7) = {weekday}, {term}, NULL))").over(series)
+
+    week = [F.try_divide(total("trusted * fade", day), total("fade", day)) for day in range(7)]
+    return F.array(week)[F.expr("pmod(day, 7)")]
+
+
 def forecast_sales(ledger: DataFrame, cutoff: date, horizon: int = 14) -> DataFrame:
     """Forecast the `horizon` days after the cut-off from all sales up to it.
 
@@ -33,15 +43,14 @@ def forecast_sales(ledger: DataFrame, cutoff: date, horizon: int = 14) -> DataFr
     Later sales appear as `actual`, to measure the error, and never enter the forecast.
     """
     series = Window.partitionBy(*SERIES)
-    weekday = Window.partitionBy(*SERIES, F.expr("pmod(day, 7)"))
     plausible = f"sold BETWEEN typical / {OUTLIER_FACTOR} AND typical * {OUTLIER_FACTOR}"
-    fading_mean = [F.col("trusted") * _weight(WEEK_HALF_LIFE_DAYS), _weight(WEEK_HALF_LIFE_DAYS)]
     days = (
         ledger.selectExpr(*SERIES, "sold", f"datediff(sheet_date, DATE '{cutoff}') AS day")
         .where(f"sold IS NOT NULL AND day <= {horizon}")
         .withColumn("typical", F.expr("median(if(day <= 0 AND sold > 0, sold, NULL))").over(series))
         .withColumn("trusted", F.expr(f"if(day <= 0 AND (sold = 0 OR {plausible}), sold, NULL)"))
-        .withColumn("usual", F.try_divide(*[F.sum(term).over(weekday) for term in fading_mean]))
+        .withColumn("fade", _weight(WEEK_HALF_LIFE_DAYS))
+        .withColumn("usual", _usual_on_weekday(series))
         .withColumn("weight", _weight(LEVEL_HALF_LIFE_DAYS))
     )
     recent = f"FILTER (WHERE day <= 0 AND day > -{THREE_WEEKS})"

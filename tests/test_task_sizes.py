@@ -2,12 +2,13 @@
 
 import os
 import tracemalloc
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from stocktake.functions.field_mentions import field_mentions
-from stocktake.operators.sheets import daily
+from stocktake.operators.sheets import daily, forecast
 from stocktake.operators.sheets.cells import Period
 from stocktake.operators.sheets.layout import SheetLayout
 from stocktake.operators.sheets.sections import READINGS, TANK_SIZES
@@ -70,6 +71,19 @@ def test_no_task_holds_all_product_rows_or_labels(spark, month_folder):
         assert all("row_hash" in step for step in steps if "BroadcastHashJoin" in step)
 
 
+def test_the_forecast_sorts_its_days_once(spark):
+    cutoff = date(2025, 10, 17)
+    names = [f"string(id div 28) AS {name}" for name in ("city", "site", "fuel")]
+    ledger = spark.range(28).selectExpr(
+        *names, f"DATE '{cutoff}' - int(id) AS sheet_date", "100D + 10 * pmod(-id, 7) AS sold"
+    )
+    week = forecast.forecast_sales(ledger, cutoff, horizon=7)
+
+    assert [row.forecast for row in week.collect()] == [110, 120, 130, 140, 150, 160, 100]
+    plan = week._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 def test_python_holds_only_a_few_files_of_its_task(spark, tmp_path, monkeypatch):
     write, peak = text_files._write_each, spark.sparkContext.accumulator(0)
 
