@@ -24,6 +24,9 @@ TASK_LINKS = 200_000
 # Searching from each start may take starts times edges steps. A task gets about so many.
 TASK_STEPS = 2_000_000
 
+# Settled edges are filtered out on reading; the rest is stored anew after this many passes.
+_PASSES_PER_TABLE = 8
+
 _HOPS = "node string, hops int"
 _GROUPS = "node string, group_name string, group_size bigint"
 
@@ -103,40 +106,41 @@ def reachable_across(edges: DataFrame, starts: DataFrame) -> DataFrame:
     That makes one huge graph, but most paths still stay inside the graph they began in, and among
     similar names. So the edges are cut, in that order, into blocks of about `TASK_LINKS`. Each pass
     follows the paths to their ends within every block, and passes exchange the new names.
+
+    The edges are read more than once, so they should be a stored table.
     """
     reached = frontier = starts.select("node")
-    edges = checkpoint(_not_into(edges.select("graph", "source", "target").distinct(), reached))
+    edges = edges.select("graph", "source", "target")
     blocks = max(ceil(edges.count() / TASK_LINKS), 1)
-    edges = edges.repartitionByRange(blocks, "graph", "source", "target").selectExpr(
-        "string(spark_partition_id()) AS graph", "source", "target"
-    )
+    edges = edges.repartitionByRange(blocks, *edges.columns).distinct()
+    edges = edges.withColumn("graph", F.expr("string(spark_partition_id())"))
+    # An edge into a reached node is settled. Without those, each pass finds a new node.
+    edges = materialize(_not_into(edges, reached), "blocks")
     if blocks == 1:
-        return reached.union(_follow_within_blocks(edges, _among(_sources(edges), frontier)))
+        return reached.union(_follow_within_blocks(edges, _entries(edges, frontier)))
 
-    edges = materialize(edges, "blocks")
-    sources = materialize(_sources(edges), "sources")
     for step in count(1):
-        entries = _among(sources, frontier)
-        entered = _not_into(edges.join(entries.select("graph").distinct(), "graph"), reached)
-        frontier = materialize(_follow_within_blocks(entered, entries).distinct())
-        if frontier.isEmpty():
+        entries = materialize(_entries(edges, frontier), "entries")
+        if entries.isEmpty():
             return reached
+        entered = edges.join(F.broadcast(entries.select("graph").distinct()), "graph")
+        frontier = materialize(_follow_within_blocks(entered, entries).distinct())
         reached = by_joins.extended(reached, frontier, step)
-        # An edge into a reached node is settled. Most are after the first pass, and few later.
-        if step.bit_count() == 1:
-            edges = materialize(_not_into(edges, reached), "blocks")
+        # Later passes find few nodes. These go to the edges, and only entered blocks are shuffled.
+        is_small = frontier.count() <= TASK_LINKS
+        frontier = F.broadcast(frontier) if is_small else frontier
+        edges = _not_into(edges, frontier)
+        if not is_small or step % _PASSES_PER_TABLE == 0:
+            edges = materialize(edges, "blocks")
 
 
 def _not_into(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges.join(nodes.withColumnRenamed("node", "target"), "target", "left_anti")
 
 
-def _sources(edges: DataFrame) -> DataFrame:
-    return marks(edges, "graph", "source").distinct()
-
-
-def _among(marked: DataFrame, nodes: DataFrame) -> DataFrame:
-    return marked.join(nodes.withColumnRenamed("node", "target"), "target", "left_semi")
+def _entries(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    leaving = edges.join(nodes.withColumnRenamed("node", "source"), "source", "left_semi")
+    return marks(leaving, "graph", "source").distinct()
 
 
 def _follow_within_blocks(edges: DataFrame, entries: DataFrame) -> DataFrame:

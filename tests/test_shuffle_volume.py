@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from stocktake.operators import common
 from stocktake.operators.estate import catalog, features, usage
+from stocktake.operators.graphs import algorithms
 from stocktake.operators.migration import cutover, key_checks, selection, staged_loads
 from stocktake.plans.estate_analysis import Estate
 from stocktake.queries.registry import QUERIES
@@ -169,6 +170,25 @@ def test_the_closure_works_out_its_dependencies_once(spark):
     assert reads.value == 1
 
 
+def test_passes_do_not_shuffle_the_blocks_that_they_do_not_enter(spark, monkeypatch):
+    largest = []
+
+    def measured(rows, *label):
+        largest.append(largest_shuffle(rows, rows.count()))
+        return materialize(rows, *label)
+
+    monkeypatch.setattr(algorithms, "TASK_LINKS", 20)
+    monkeypatch.setattr(algorithms, "materialize", measured)
+    zigzag = [("az"[step % 2], f"n{step}", f"n{step + 1}") for step in range(3)]
+    idle = [("m", f"from {no}", f"to {no}") for no in range(ROWS)]
+    edges = table(spark, "graph string, source string, target string", zigzag + idle)
+
+    reached = algorithms.reachable_across(edges, table(spark, "node string", [("n0",)]))
+    assert rows_of(reached) == [(f"n{step}",) for step in range(4)]
+    # The first two tables are the blocks and the entries from the starts.
+    assert len(largest) > 4 and max(largest[2:]) < ROWS / 4
+
+
 @pytest.mark.parametrize("name", ESTATE_QUERIES)
 def test_only_datasets_and_workspaces_are_copied_for_a_salt(spark, tmp_path, monkeypatch, name):
     frame, copied = type(spark.range(0)), set()
