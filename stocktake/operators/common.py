@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.operators.key_filters import KeySet
+
 SALTS = 8
 HOT_KEYS = 100
 COPIES_PER_BLOCK = 100
@@ -57,6 +59,18 @@ def splittable_join(
     return facts.join(lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def sparse_left_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `splittable_join` for facts of which most have no match.
+
+    Those that a Bloom filter rules out are not shuffled. They also keep their order, in which they
+    compress far better in later steps. Both sides are read repeatedly and should be stored tables.
+    """
+    marked = KeySet(lookup.select(*keys)).bloom_filter().mark(facts, "_may_match")
+    joined = splittable_join(marked.where("_may_match").drop("_may_match"), lookup, keys, "left")
+    unmatched = marked.where("NOT _may_match").drop("_may_match")
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row that comes last in `order` for each key, reducing before the shuffle."""
     others = [name for name in rows.columns if name not in (*keys, *order)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.names import full_name
-from stocktake.operators.common import salted_join, splittable_join
+from stocktake.operators.common import salted_join, sparse_left_join
 from stocktake.operators.estate.catalog import FIELD_TYPE, with_end_names
 from stocktake.operators.graphs import algorithms as graphs
 from stocktake.sources.scratch import materialize
@@ -104,7 +104,7 @@ def flag_objects(tables: DataFrame, fields: DataFrame, closure: DataFrame) -> Da
     fields = fields.withColumn("full_name", full_name("table_name", "field_name"))
     objects = fields.unionByName(tables, allowMissingColumns=True)
     used = closure.selectExpr(*NAME, "true AS is_used")
-    return splittable_join(objects, used, NAME, "left").fillna({"is_used": False})
+    return sparse_left_join(objects, used, NAME).fillna({"is_used": False})
 
 
 def broken_references(

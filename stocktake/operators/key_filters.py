@@ -108,12 +108,16 @@ class KeySet:
     def _pages(self) -> int:
         return ceil(self._size[0] / (_KEYS_PER_WORD * _PAGE_WORDS))
 
+    def bloom_filter(self) -> BloomFilter:
+        """A filter of all the keys; past `MAX_FILTER_BYTES` it lets more strangers through."""
+        pages = min(self._pages, MAX_FILTER_BYTES // _PAGE_BYTES)
+        return BloomFilter.of(self.keys, max(pages, 1))
+
     def thin(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and perhaps some more; for use before a join."""
         if self._is_small:
             return self._semi_join(rows, F.broadcast(self.keys))
-        pages = min(self._pages, MAX_FILTER_BYTES // _PAGE_BYTES)
-        return BloomFilter.of(self.keys, pages).thin(rows)
+        return self.bloom_filter().thin(rows)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys, with their columns unchanged."""

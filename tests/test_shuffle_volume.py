@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.operators import common
+from stocktake.operators import common, key_filters
 from stocktake.operators.estate import catalog, features, usage
 from stocktake.operators.graphs import algorithms
 from stocktake.operators.migration import cutover, key_checks, selection, staged_loads
@@ -74,6 +74,25 @@ def test_used_names_are_shuffled_once(spark):
     assert largest_shuffle(flags.where("is_used")) == ROWS
 
 
+def test_unused_fields_are_not_shuffled_for_their_flags(spark):
+    fields = table(spark, "model_fields", [("d", "T", f"c{no}", False) for no in range(ROWS)])
+    closure = table(spark, "object_type string, full_name string", [("Column", "'T'[c7]")])
+    flags = usage.flag_objects(table(spark, "model_tables", []), fields, closure)
+
+    assert largest_shuffle(flags) == 1
+    assert rows_of(flags.groupBy("is_used").count()) == [(False, ROWS - 1), (True, 1)]
+    assert rows_of(flags.where("is_used").select("object_name")) == [("c7",)]
+
+
+@pytest.mark.parametrize("known", [0, 3000], ids=["no keys", "crowded filter"])
+def test_a_sparse_join_gives_the_rows_of_a_left_join(spark, monkeypatch, known):
+    monkeypatch.setattr(key_filters, "MAX_FILTER_BYTES", 512)
+    facts = spark.range(6000).selectExpr("id", "nullif(id % 5000, 9) AS key")
+    lookup = spark.range(known).selectExpr("nullif(id % 2000, 9) AS key", "id AS value")
+    joined = common.sparse_left_join(facts, lookup, ["key"])
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"))
+
+
 def test_table_figures_are_shuffled_once(spark):
     fields = table(spark, "model_fields", [(str(no), "T", "c", False) for no in range(ROWS)])
     mentions = [table(spark, name, []) for name in ("model_relationships", "model_dependencies")]
