@@ -46,17 +46,22 @@ def among_most_frequent(facts: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def splittable_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    may_broadcast: bool = False,
 ) -> DataFrame:
     """Join facts to a lookup that is too large to copy (inner, left or semi), moving each row once.
 
     All rows get the same salt, which just gives both sides a shuffle of their own, so that adaptive
-    execution can split a hot key. The lookup is never broadcast: names compress so well that their
-    file size says little about the memory they take.
+    execution can split a hot key. The lookup is not broadcast unless it `may_broadcast`: names
+    compress so well that their file size says little about the memory they take.
     """
     salt = F.pmod(F.hash(*keys), F.lit(1))  # A literal would be optimized away.
     facts, lookup = (side.withColumn("_salt", salt) for side in (facts, lookup))
-    return facts.join(lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    lookup = lookup if may_broadcast else lookup.hint("merge")
+    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
 def sparse_left_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

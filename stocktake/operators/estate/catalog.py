@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions import names
 from stocktake.functions.text import error_brief
-from stocktake.operators.common import salted_join
+from stocktake.operators.common import salted_join, splittable_join
 
 # The service's own monitoring workspaces are left out, and only interactive reports have a layout.
 SKIPPED_WORKSPACE_TYPE = "AdminInsights"
@@ -33,21 +33,19 @@ def scanned(items: DataFrame, workspaces: DataFrame) -> DataFrame:
     return salted_join(items, scanned_workspaces(workspaces), ["workspace_id"], [item_id])
 
 
-def _join_datasets(listing: DataFrame, datasets: DataFrame, how: str) -> DataFrame:
-    spread_by = [name for name in _ROW_NAMES if name in listing.columns]
-    if not spread_by:
-        return listing.join(datasets, "dataset_id", how)
-    return salted_join(listing, datasets, ["dataset_id"], spread_by, how)
-
-
 def within(listing: DataFrame, datasets: DataFrame) -> DataFrame:
     """Keep the rows of a listing that belong to the given datasets."""
-    return _join_datasets(listing, datasets.select("dataset_id"), "left_semi")
+    ids = datasets.select("dataset_id")
+    return splittable_join(listing, ids, ["dataset_id"], "left_semi", may_broadcast=True)
 
 
 def with_context(listing: DataFrame, datasets: DataFrame, *further: str) -> DataFrame:
     """Like `within`, adding the dataset's name and workspace, and any further of its columns."""
-    return _join_datasets(listing, datasets.select(*CONTEXT, *further), "inner")
+    context = datasets.select(*CONTEXT, *further)
+    spread_by = [name for name in _ROW_NAMES if name in listing.columns]
+    if not spread_by:
+        return listing.join(context, "dataset_id")
+    return salted_join(listing, context, ["dataset_id"], spread_by)
 
 
 def with_end_names(relationships: DataFrame) -> DataFrame:

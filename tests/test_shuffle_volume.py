@@ -159,6 +159,11 @@ def test_salting_only_the_hot_keys_loses_no_row(spark, monkeypatch):
     assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"))
 
 
+def test_narrowing_a_listing_does_not_copy_the_datasets(spark):
+    listing, datasets = numbered(spark, "string(id) AS table_name"), numbered(spark)
+    assert largest_shuffle(catalog.within(listing, datasets)) == ROWS
+
+
 def test_dataset_figures_are_shuffled_once(spark):
     names = [f"'x' AS {name}" for name in ("dataset_name", "workspace_id", "workspace_name")]
     figures = ["1 AS total_tables", "1D AS relationship_health", "1D AS usage_efficiency"]
