@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.warehouse_types import warehouse_type
-from stocktake.operators.common import splittable_join
+from stocktake.operators.common import sparse_left_join, splittable_join
 from stocktake.operators.estate.features import TABLE, TABLE_FIGURES
+from stocktake.sources.scratch import materialize
 
 FEATURES = {
     "dataset_id": "string",
@@ -71,7 +72,7 @@ def _used_columns(features: DataFrame, relationships: DataFrame) -> DataFrame:
         *TABLE, "object_name AS column_name", "data_type"
     )
     return (
-        splittable_join(columns, targets, name, "left")
+        sparse_left_join(columns, materialize(targets, "key-targets"), name)
         .withColumn("sql_type", warehouse_type("data_type"))
         .selectExpr(
             *TABLE,

@@ -117,6 +117,19 @@ def test_migrated_tables_and_key_targets_are_shuffled_once(spark):
     assert largest_shuffle(migrated.where("referenced_table = 'Lookup'")) == ROWS
 
 
+def test_only_possible_foreign_keys_are_shuffled_by_name(spark):
+    schema = ", ".join(f"{name} {kind}" for name, kind in selection.FEATURES.items())
+    columns = [("d", "T", f"c{no}", "column", "Int64", True, 1.0) for no in range(ROWS)]
+    tables = selection.tables_with_columns(
+        materialize(table(spark, schema, columns).coalesce(1)),
+        table(spark, "model_relationships", [(1, "d", "T", "c7", "Lookup", "c")]),
+    )
+    assert largest_shuffle(tables, expected_rows=1) < ROWS / 10
+
+    targets = {column.column_name: column.referenced_table for column in tables.first().columns}
+    assert targets == {f"c{no}": None for no in range(ROWS)} | {"c7": "Lookup"}
+
+
 def test_the_key_check_does_not_copy_the_staged_columns(spark, monkeypatch):
     monkeypatch.setattr(key_checks, "materialize", lambda rows, label: rows)
     checked = key_checks.check_keys(
