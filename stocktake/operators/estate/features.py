@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stocktake.functions.names import full_name
 from stocktake.operators.common import splittable_join
 from stocktake.operators.estate.catalog import CONTEXT, FIELD_TYPE
+from stocktake.operators.key_filters import KeySet
 
 TABLE = ["dataset_id", "table_name"]
 TABLE_FIGURES = [
@@ -53,10 +54,14 @@ def table_context(tables: DataFrame, fields: DataFrame, relationships: DataFrame
 def count_mentions(
     fields: DataFrame, relationships: DataFrame, dependencies: DataFrame
 ) -> DataFrame:
-    """Add to each field its `full_name`, what refers to it directly, and its `usage_score`."""
-    by_formulas = dependencies.groupBy(
-        "dataset_id", F.expr("referenced_full_object_name AS full_name")
-    ).agg(
+    """Add to each field its `full_name`, what refers to it directly, and its `usage_score`.
+
+    Most fields are never mentioned. Those that a Bloom filter rules out are not shuffled and keep
+    their order. All inputs are read repeatedly and should be cheap to read again.
+    """
+    key = ["dataset_id", "full_name"]
+    references = dependencies.withColumn("full_name", F.col("referenced_full_object_name"))
+    by_formulas = references.groupBy(*key).agg(
         F.expr("count_if(object_type = 'Measure') AS used_by_measures"),
         F.expr("count(*) AS used_by_dependencies"),
         F.expr("sort_array(collect_set(object_name)) AS referenced_by_list"),
@@ -67,23 +72,26 @@ def count_mentions(
     # Keyed by full name like the formulas, so that the fields are shuffled only once. A full name
     # can be spelt by different tables, which the map keeps apart.
     name = full_name("table_name", "field_name").alias("full_name")
+    linked = relationships.selectExpr("dataset_id", ends).select(*TABLE, name)
     by_relationships = (
-        relationships.selectExpr("dataset_id", ends)
-        .groupBy(*TABLE, name)
+        linked.groupBy(*TABLE, "full_name")
         .count()
-        .groupBy("dataset_id", "full_name")
+        .groupBy(*key)
         .agg(F.expr("map_from_entries(collect_list(struct(table_name, count))) AS ends"))
     )
+    mentioned = KeySet(references.select(*key).union(linked.select(*key))).bloom_filter()
+    marked = mentioned.mark(fields.select("*", name), "_may_match")
     score = f"round(least(if(is_measure, {_MEASURE_SCORE}, {_COLUMN_SCORE}), 1), 3)"
     return (
-        fields.select("*", name)
-        .join(by_formulas, ["dataset_id", "full_name"], "left")
-        .join(by_relationships, ["dataset_id", "full_name"], "left")
+        marked.where("_may_match")
+        .join(by_formulas, key, "left")
+        .join(by_relationships, key, "left")
+        .unionByName(marked.where("NOT _may_match"), allowMissingColumns=True)
         .withColumn("used_by_relationships", F.expr("if(is_measure, 0, ends[table_name])"))
         .fillna(0, MENTION_FIGURES)
         .withColumn("referenced_by_list", F.expr("coalesce(referenced_by_list, array())"))
         .withColumn("usage_score", F.expr(score))
-        .drop("ends")
+        .drop("ends", "_may_match")
     )
 
 

@@ -93,6 +93,21 @@ def test_a_sparse_join_gives_the_rows_of_a_left_join(spark, monkeypatch, known):
     assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"))
 
 
+def test_unmentioned_fields_are_not_shuffled_for_their_counts(spark):
+    formula = ("d", "Measure", "m", "'T'[m]", "Column", "T", "'T'[c7]")
+    counted = features.count_mentions(
+        table(spark, "model_fields", [("d", "T", f"c{no}", False) for no in range(ROWS)]),
+        table(spark, "model_relationships", [(1, "d", "T", "c8", "T", "c9")]),
+        table(spark, "model_dependencies", [formula]),
+    )
+    assert largest_shuffle(counted) < ROWS / 10
+
+    figures = counted.select("field_name", *features.MENTION_FIGURES, "referenced_by_list")
+    mentioned = {"c7": (1, 0, 1, ["m"]), "c8": (0, 1, 0, []), "c9": (0, 1, 0, [])}
+    unmentioned = {f"c{no}": (0, 0, 0, []) for no in range(ROWS)}
+    assert {row[0]: row[1:] for row in figures.collect()} == unmentioned | mentioned
+
+
 def test_table_figures_are_shuffled_once(spark):
     fields = table(spark, "model_fields", [(str(no), "T", "c", False) for no in range(ROWS)])
     mentions = [table(spark, name, []) for name in ("model_relationships", "model_dependencies")]
