Drop unread staged rows before the joins of load_query_run

Symptom: load_query_run shuffled 405 MB to process 15 MB of input.
Evidence: All 542,787 staged rows were shuffled to meet the queries that group and again to meet those that do not, although about a tenth belong to a table with a grouping query and many have no runnable query at all.
Fix: Each of the two joins first drops the rows of other tables in the scan, by a Bloom filter of its queries' tables that never exceeds 8 MB; the exact, salted join still decides. warehouse_table_load and the load audit share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 822 -> 851 s, shuffle 2.41 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.66 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 287 -> 143 MB; at 6 GB of input CPU 3042 -> 3033 s, shuffle 13.86 -> 8.71 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.79 GB, longest task 85 -> 88 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 731 -> 654 s, shuffle 2.06 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.55 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 252 -> 101 MB.

@@ -25,6 +25,7 @@ from stocktake.sources.scratch import materialize
 
 BROADCAST_BYTES = 16 * 2**20
 MAX_FILTER_BYTES = 256 * 2**20
+MAX_PREFILTER_BYTES = 8 * 2**20
 
 # A key sets five bits within one word. At four keys per word, one stranger in 200 gets through.
 _BITS_PER_KEY = 5
@@ -119,6 +120,17 @@ class KeySet:
             return self._semi_join(rows, F.broadcast(self.keys))
         return self.bloom_filter().thin(rows)
 
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """Like `thin`, but never broadcasting keys, only a filter of at most `MAX_PREFILTER_BYTES`.
+
+        This is a semi-join, which Spark moves below a repartitioning of the rows.
+        """
+        n_pages = max(min(self._pages, MAX_PREFILTER_BYTES // _PAGE_BYTES), 1)
+        pages = BloomFilter.of(self.keys, n_pages).pages
+        page, word, bits = _probe(self.keys.columns, 0, n_pages)
+        is_held = (page == F.col("_page")) & (F.get("_words", word).bitwiseAND(bits) == bits)
+        return rows.join(F.broadcast(pages), is_held, "left_semi")
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys, with their columns unchanged."""
         if self._is_small:

@@ -17,6 +17,7 @@ from stocktake.functions.nested import bind
 from stocktake.functions.warehouse_values import stated_value, warehouse_value
 from stocktake.operators.common import among_most_frequent, salted_join, with_costly_column
 from stocktake.operators.estate.features import TABLE
+from stocktake.operators.key_filters import KeySet
 from stocktake.operators.migration.load_queries import read_steps, with_staging
 from stocktake.sources.scratch import materialize
 
@@ -100,9 +101,14 @@ def _grouped(rows: DataFrame, slots: int, rules: list[int]) -> DataFrame:
 
 
 def _with_actions(rows: DataFrame, waves: DataFrame, wave: int, is_hot: Column) -> DataFrame:
-    """Join rows to this wave of their queries. The first wave takes staged rows."""
+    """Join rows to this wave of their queries.
+
+    The first wave takes staged rows. Those of tables without such a query are dropped in the scan.
+    """
     keys, cells = (QUERY, F.col("cells")) if wave else (TABLE, m_rows.picked("cells", "column_nos"))
-    joined = salted_join(rows, waves.where(F.col("wave") == wave), keys, ["row_id"], is_hot=is_hot)
+    queries = waves.where(F.col("wave") == wave)
+    rows = rows if wave else KeySet(queries.select(*TABLE)).prefilter(rows)
+    joined = salted_join(rows, queries, keys, ["row_id"], is_hot=is_hot)
     return joined.select(*ROW, cells.alias("cells"), "start", "actions", "grouping")
 
 

@@ -11,7 +11,7 @@ from stocktake.operators.migration import cutover, key_checks, selection, staged
 from stocktake.plans.estate_analysis import Estate
 from stocktake.queries.registry import QUERIES
 from stocktake.sources.scratch import materialize
-from tests.support import land, rows_of, settings, table
+from tests.support import assert_rows, land, rows_of, settings, table
 
 ROWS = 200
 
@@ -175,6 +175,68 @@ def test_load_plans_are_copied_for_the_largest_tables_only(spark, monkeypatch):
     assert largest_shuffle(fitted.where("status = 'loaded'").select("row_id")) == with_copies
 
 
+def load_plans(spark, *steps: tuple[str | None, str]) -> DataFrame:
+    """The plans of made-up queries, given as table and step. Each table has the one column `c`."""
+    code = 'let Source = Sql.Database("s", "d"), Last = Table.{} in Last'
+    expressions = [("d", name, None, None, code.format(step)) for name, step in steps]
+    plans = staged_loads.plan_queries(
+        table(spark, "model_expressions", expressions),
+        table(spark, "staging_columns", [("d", name, 0, "c") for name, _ in steps]),
+    )
+    return materialize(plans)
+
+
+def test_staged_rows_are_shuffled_only_for_the_queries_that_read_them(spark, monkeypatch):
+    grouping_shuffles = []
+
+    def measured(rows, label):
+        grouping_shuffles.append(largest_shuffle(rows, expected_rows=1))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(staged_loads, "materialize", measured)
+    plans = load_plans(
+        spark,
+        ("Plain", "PromoteHeaders(Source)"),
+        ("Grouped", "Distinct(Source)"),
+        ("Not run", 'SelectColumns(Source, {"missing"})'),
+    )
+    names = ["Plain", "Grouped"] * 3 + ["Not run", "No query"] * ROWS
+    staged = table(spark, "staging_rows", [(no, "d", name, ["7"]) for no, name in enumerate(names)])
+    results = staged_loads.run_queries(plans, staged.repartition(4, "row_id"))
+
+    assert largest_shuffle(results, expected_rows=4) < ROWS / 10
+    assert len(grouping_shuffles) == 1 and grouping_shuffles[0] < ROWS / 10
+
+
+def test_odd_staged_rows_reach_their_queries(spark):
+    plain, distinct = "PromoteHeaders(Source)", "Distinct(Source)"
+    plans = load_plans(spark, ("T", distinct), ("T", plain), (None, plain))
+    staged = [
+        *[(1, "d", "T", ["7"])] * 2,
+        *[(2, "d", "T", None), (3, "d", "T", []), (None, "d", "T", [""])],
+        *[(4, "d", None, ["8"]), (5, None, "T", ["8"]), (6, "d", "t", ["8"])],
+    ]
+    results = staged_loads.run_queries(plans, table(spark, "staging_rows", staged))
+    assert_rows(
+        results.select("query_no", "row_id", "cell_values"),
+        [
+            *[(1, 1, ("7",)), (1, 2, (None,)), (1, None, ("",))],
+            *[(2, 1, ("7",)), (2, 1, ("7",)), (2, 2, (None,)), (2, 3, (None,)), (2, None, ("",))],
+        ],
+    )
+
+
+@pytest.mark.parametrize("known", [0, 3000], ids=["no keys", "crowded filter"])
+def test_a_prefilter_keeps_its_size_and_loses_no_match(spark, monkeypatch, known):
+    monkeypatch.setattr(key_filters, "MAX_PREFILTER_BYTES", 512)
+    facts = spark.range(6000).selectExpr("id", "nullif(id % 5000, 9) AS key")
+    keys = spark.range(known).selectExpr("nullif(id % 2000, 9) AS key")
+    kept = key_filters.KeySet(keys).prefilter(facts)
+
+    assert rows_of(kept.join(keys, "key")) == rows_of(facts.join(keys, "key"))
+    assert spark.read.parquet(*kept.inputFiles()).count() <= 1
+
+
 def test_salting_only_the_hot_keys_loses_no_row(spark, monkeypatch):
     monkeypatch.setattr(common, "HOT_KEYS", 1)
     keys = ["hot"] * 50 + ["rare"] * 9 + ["unknown", None]
