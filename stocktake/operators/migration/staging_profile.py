Profile each small table within one task in staging_profile_run

Symptom: staging_profile_run shuffled 231 MB to process 14 MB of input.
Evidence: Counting by value scattered every column over the tasks (4.0 million rows, 91 MB), and bringing the columns together again took 1.6 million partial profiles (102 MB) for 217,742 results.
Fix: Tables of up to 1,000 rows move once, as rows, to a task that does both groupings, and the number of these tasks follows the cells. Larger tables are still folded and spread by value; a filter of at most 1 MB tells them apart.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 770 -> 862 s, shuffle 4.20 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.30 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 738 -> 210 MB; at 6 GB of input CPU 3358 -> 3147 s, shuffle 31.45 -> 7.54 GB, spill 3.41 -> 0.00 GB, read 0.92 -> 1.75 GB, longest task 55 -> 18 s, peak JVM execution memory of a task 1845 -> 638 MB; with hot keys, at 1 GB of input CPU 874 -> 830 s, shuffle 4.74 -> 1.45 GB, spill 0.54 -> 0.00 GB, read 0.17 -> 0.33 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 906 -> 201 MB.

@@ -2,13 +2,20 @@
 
 Cells are first reduced to a count per column and value. That spreads a huge table over all tasks,
 folds a frequent value before the shuffle, and tests each value's types only once.
+
+A small table has little to fold, and its scattered values would take a second shuffle to meet
+again. Its rows therefore go to one task, which counts the values and profiles the columns.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.warehouse_values import fits
 from stocktake.operators.estate.features import TABLE
+from stocktake.operators.key_filters import BloomFilter
+from stocktake.sources.scratch import materialize
 
 # The warehouse types to choose from, the most telling first. The last takes any value.
 CANDIDATE_TYPES = (
@@ -24,6 +31,14 @@ CANDIDATE_TYPES = (
     "VARCHAR(MAX)",
 )
 
+# A table of at most so many rows is small. A task gets about so many cells of small tables.
+SMALL_TABLE_ROWS = 1_000
+CELLS_PER_TASK = 250_000
+
+# The filter of the large tables takes at most a megabyte. A small table that it mistakes for one of
+# them is merely spread over the tasks, too.
+_FILTER_PAGES = 2_048
+
 _COLUMN = [*TABLE, "column_no"]
 
 
@@ -48,6 +63,21 @@ def _value_profiles(staging_rows: DataFrame) -> DataFrame:
     )
 
 
+def _small_and_large(
+    staging_columns: DataFrame, staging_rows: DataFrame, sizes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the small tables, partitioned by table, and those of all others as they lie."""
+    is_small = F.col("row_count") <= SMALL_TABLE_ROWS
+    small_columns = sizes.where(is_small).join(staging_columns.hint("merge"), TABLE, "left")
+    cell_count = small_columns.agg(F.sum("row_count")).first()[0] or 0
+    cores = staging_rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(cell_count / CELLS_PER_TASK), cores)
+
+    large_tables = BloomFilter.of(sizes.where(~is_small).select(*TABLE), _FILTER_PAGES)
+    marked = large_tables.mark(staging_rows, "_is_large")
+    return marked.where("NOT _is_large").repartition(tasks, *TABLE), marked.where("_is_large")
+
+
 def profile_columns(staging_columns: DataFrame, staging_rows: DataFrame) -> DataFrame:
     """Per staged column: its rows, blanks, distinct values, longest and top value, and its type.
 
@@ -56,11 +86,12 @@ def profile_columns(staging_columns: DataFrame, staging_rows: DataFrame) -> Data
     `CANDIDATE_TYPES` under which the warehouse load would quarantine none of them. Without such
     values, the length, the top value and the type are null.
     """
-    sizes = staging_rows.groupBy(*TABLE).agg(F.count("*").alias("row_count"))
+    sizes = materialize(staging_rows.groupBy(*TABLE).agg(F.count("*").alias("row_count")), "sizes")
+    small, large = _small_and_large(staging_columns, staging_rows, sizes)
     lowest_bit = F.expr("bit_count((types & -types) - 1)")
     return (
-        staging_columns.join(sizes, TABLE, "left")
-        .join(_value_profiles(staging_rows), _COLUMN, "left")
+        staging_columns.join(sizes.hint("merge"), TABLE, "left")
+        .join(_value_profiles(small).union(_value_profiles(large)), _COLUMN, "left")
         .fillna(0, ["row_count", "filled_count", "distinct_count"])
         .withColumn("fitting_type", F.get(F.lit(list(CANDIDATE_TYPES)), lowest_bit))
         .selectExpr(

@@ -1,8 +1,11 @@
 """The checks before a warehouse load, on made-up tables with results worked out by hand."""
 
+import pytest
+
+from stocktake.operators.migration import staging_profile
 from stocktake.plans import readiness
 from stocktake.plans.estate_analysis import Estate
-from tests.support import assert_rows, assert_same_rows, land, sql_result
+from tests.support import assert_rows, assert_same_rows, land, sql_result, table
 
 GUID = "0123abcd-0123-ABCD-0123-0123456789ab"
 
@@ -54,6 +57,35 @@ def test_profiles(spark, tmp_path, output):
     assert_rows(readiness.profile_staging(estate, output, ["e"]), [short])
 
 
+@pytest.mark.parametrize("small_rows", [0, 2, 100], ids=["all large", "mixed", "all small"])
+def test_odd_rows_are_profiled_alike_in_small_and_large_tables(spark, monkeypatch, small_rows):
+    monkeypatch.setattr(staging_profile, "SMALL_TABLE_ROWS", small_rows)
+    columns = [
+        *[("d", "T", 0, "Twice")] * 2,
+        *[("d", "T", 1, None), ("d", "T", None, "Nowhere"), ("d", "U", 0, "A")],
+        *[("d", None, 0, "A"), (None, "T", 0, "A")],
+    ]
+    rows = [
+        *[(1, "d", "T", ["7", " "])] * 2,
+        *[(2, "d", "T", None), (3, "d", "T", []), (None, "d", "T", [None, "x", "unlisted"])],
+        *[(4, "d", "U", ["8"]), (5, "d", None, ["8"]), *[(6, None, "T", ["8"])] * 3],
+    ]
+    columns, blank = table(spark, "staging_columns", columns), (0, None, None, 0, None)
+    assert_rows(
+        staging_profile.profile_columns(columns, table(spark, "staging_rows", rows)),
+        [
+            *[("d", "T", 0, "Twice", 5, 3, 1, 1, "7", 2, "BIGINT")] * 2,
+            ("d", "T", 1, None, 5, 4, 1, 1, "x", 1, "VARCHAR(255)"),
+            ("d", "T", None, "Nowhere", 5, 5, *blank),
+            ("d", "U", 0, "A", 1, 0, 1, 1, "8", 1, "BIGINT"),
+            ("d", None, 0, "A", 0, 0, *blank),
+            (None, "T", 0, "A", 0, 0, *blank),
+        ],
+    )
+    without_rows = staging_profile.profile_columns(columns, table(spark, "staging_rows", []))
+    assert_rows(without_rows, [(*column, 0, 0, *blank) for column in columns.collect()])
+
+
 def test_cutover(spark, tmp_path, output):
     def report(report_id, dataset_id, *shown, kind="PowerBIReport"):
         listed = [dict(zip(["table_name", "object_name", "object_type"], one)) for one in shown]

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from stocktake.operators import common, key_filters
 from stocktake.operators.estate import catalog, features, usage
 from stocktake.operators.graphs import algorithms
-from stocktake.operators.migration import cutover, key_checks, selection, staged_loads
+from stocktake.operators.migration import (
+    cutover,
+    key_checks,
+    selection,
+    staged_loads,
+    staging_profile,
+)
 from stocktake.plans.estate_analysis import Estate
 from stocktake.queries.registry import QUERIES
 from stocktake.sources.scratch import materialize
@@ -237,6 +243,30 @@ def test_a_prefilter_keeps_its_size_and_loses_no_match(spark, monkeypatch, known
     assert spark.read.parquet(*kept.inputFiles()).count() <= 1
 
 
+def profile_of(spark, rows: list[list[str]]) -> DataFrame:
+    """The profile of one staging table that has these rows."""
+    return staging_profile.profile_columns(
+        table(spark, "staging_columns", [("d", "T", no, f"c{no}") for no in range(len(rows[0]))]),
+        table(spark, "staging_rows", [(no, "d", "T", cells) for no, cells in enumerate(rows)]),
+    )
+
+
+def test_the_values_of_a_small_table_are_not_shuffled_one_by_one(spark):
+    profile = profile_of(spark, [[str(no)] * 10 for no in range(ROWS)])
+    assert largest_shuffle(profile, expected_rows=10) == ROWS
+
+
+def test_the_values_of_a_large_table_are_folded_before_the_shuffle(spark):
+    count = staging_profile.SMALL_TABLE_ROWS + 1
+    assert largest_shuffle(profile_of(spark, [["7"]] * count), expected_rows=1) < count / 2
+
+
+def test_the_tasks_for_small_tables_follow_their_cells(spark, monkeypatch):
+    monkeypatch.setattr(staging_profile, "CELLS_PER_TASK", 2)
+    plan = profile_of(spark, [["7"] * 10] * ROWS)._jdf.queryExecution().executedPlan()
+    assert f", {5 * ROWS}), REPARTITION_BY_NUM" in plan.toString()
+
+
 def test_salting_only_the_hot_keys_loses_no_row(spark, monkeypatch):
     monkeypatch.setattr(common, "HOT_KEYS", 1)
     keys = ["hot"] * 50 + ["rare"] * 9 + ["unknown", None]
