Salt only the most used keys in broken_report_references

Symptom: broken_report_references shuffled 218 MB to process 16 MB of input.
Evidence: Every field, table and dataset was copied eight times for the salt; 885,227 fields became 7.1 million shuffled rows (175 MB) to meet 80,036 references.
Fix: The references are parsed and stored once, and each join salts only their 100 most used keys, so all other listed rows move once. The listings are never broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 644 -> 399 s, shuffle 3.61 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.19 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 235 -> 71 MB; at 6 GB of input CPU 2569 -> 1060 s, shuffle 22.07 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.14 GB, longest task 45 -> 41 s, peak JVM execution memory of a task 404 -> 185 MB; with hot keys, at 1 GB of input CPU 626 -> 402 s, shuffle 3.61 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.19 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 235 -> 71 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.names import full_name
-from stocktake.operators.common import salted_join, sparse_left_join
+from stocktake.operators.common import among_most_frequent, salted_join, sparse_left_join
 from stocktake.operators.estate.catalog import FIELD_TYPE, with_end_names
 from stocktake.operators.graphs import algorithms as graphs
 from stocktake.sources.scratch import materialize
@@ -112,25 +112,27 @@ def broken_references(
 ) -> DataFrame:
     """The fields that reports use but their own dataset, scanned or not, does not list.
 
-    One dataset may serve a large share of all reports, so the joins are salted. A report without a
-    dataset takes part under a key of its own, which matches nothing, lest all nulls meet.
+    One dataset may serve a large share of all reports, so the most used keys are salted, and only
+    their listings are copied. A report without a dataset takes part under a key of its own, which
+    matches nothing, lest all nulls meet. The listings grow with the estate and are not broadcast.
     """
+    result = ["report_id", "object_type", "full_reference", "dataset_id"]
+    owner = "coalesce('dataset ' || dataset_id, 'report ' || report_id) AS owner"
+    used = report_objects.where("object_type <> 'Table'")
+    used = materialize(used.selectExpr(*result, owner, "table_name", "object_name"), "used-fields")
 
     def with_listing(rows: DataFrame, listing: DataFrame, keys: list[str], fact: str) -> DataFrame:
         lookup = listing.selectExpr("'dataset ' || dataset_id AS owner", *keys, fact)
-        return salted_join(rows, lookup, ["owner", *keys], spread_by=["report_id"], how="left")
+        keys = ["owner", *keys]
+        is_hot = among_most_frequent(used, keys)
+        return salted_join(rows, lookup.hint("merge"), keys, ["report_id"], "left", is_hot)
 
-    owner = "coalesce('dataset ' || dataset_id, 'report ' || report_id) AS owner"
-    rows = report_objects.where("object_type <> 'Table'").selectExpr("*", owner)
     fields = fields.withColumnRenamed("field_name", "object_name")
-    rows = with_listing(rows, fields, ["table_name", "object_name"], f"{FIELD_TYPE} AS listed_as")
+    rows = with_listing(used, fields, ["table_name", "object_name"], f"{FIELD_TYPE} AS listed_as")
     rows = rows.where("listed_as IS DISTINCT FROM object_type")
     rows = with_listing(rows, tables, ["table_name"], "true AS has_table")
     return with_listing(rows, datasets, [], "true AS has_dataset").selectExpr(
-        "report_id",
-        "object_type",
-        "full_reference",
-        "dataset_id",
+        *result,
         """CASE WHEN has_dataset IS NULL THEN 'no_dataset'
                 WHEN listed_as IS NOT NULL THEN 'wrong_kind'
                 WHEN has_table IS NULL THEN 'no_table'

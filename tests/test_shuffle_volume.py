@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.functions.names import full_name
 from stocktake.operators import common, key_filters
 from stocktake.operators.estate import catalog, features, usage
 from stocktake.operators.graphs import algorithms
@@ -267,6 +268,52 @@ def test_the_tasks_for_small_tables_follow_their_cells(spark, monkeypatch):
     assert f", {5 * ROWS}), REPARTITION_BY_NUM" in plan.toString()
 
 
+def references(spark, rows: list[tuple]) -> DataFrame:
+    """The objects of reports, given as report, dataset, kind, table and name."""
+    names = ("report_id", "dataset_id", "object_type", "table_name", "object_name")
+    used = table(spark, ", ".join(f"{name} string" for name in names), rows)
+    return used.withColumn("full_reference", full_name("table_name", "object_name"))
+
+
+def test_listings_are_copied_for_the_most_used_references_only(spark, monkeypatch):
+    monkeypatch.setattr(common, "HOT_KEYS", 1)
+    used = [(f"r{no}", str(no), "Measure", "T", "c") for no in range(ROWS)]
+    fields = numbered(spark, "'T' AS table_name", "'c' AS field_name", "false AS is_measure")
+    broken = usage.broken_references(
+        references(spark, used), numbered(spark), numbered(spark, "'T' AS table_name"), fields
+    )
+    assert largest_shuffle(broken.where("reason = 'wrong_kind'")) == ROWS + common.SALTS - 1
+
+
+@pytest.mark.parametrize("hot_keys", [1, 100], ids=["one key salted", "all keys salted"])
+def test_odd_references_keep_their_reasons(spark, monkeypatch, hot_keys):
+    monkeypatch.setattr(common, "HOT_KEYS", hot_keys)
+    fields = [("d", "T", "c", None), *[("d", "T", "m", True)] * 2, ("d", None, "c", False)]
+    listings = (
+        table(spark, "datasets", [("d",), ("twice",), ("twice",), (None,)]),
+        table(spark, "model_tables", [("d", "T"), ("d", None)]),
+        table(spark, "model_fields", [*fields, ("d", "T", None, False), (None, "T", "c", False)]),
+    )
+    used = [
+        *[(f"sound {no}", "d", "Column", "T", "c") for no in range(30)],
+        *[("r1", "d", "Column", "T", "m"), ("r1", "d", "Table", None, "Lost")],
+        *[("r2", "d", "Column", None, "c"), ("r2", "d", "Column", "T", None)],
+        *[("r3", "d", "Column", "T", "")] * 2,
+        *[("r4", "twice", "Column", "T", "c"), (None, None, "Column", "T", "c")],
+    ]
+    assert_rows(
+        usage.broken_references(references(spark, used), *listings),
+        [
+            *[("r1", "Column", "'T'[m]", "d", "wrong_kind")] * 2,
+            *[("r2", "Column", "''[c]", "d", "no_table"), ("r2", "Column", None, "d", "no_field")],
+            *[("r3", "Column", "'T'[]", "d", "no_field")] * 2,
+            *[("r4", "Column", "'T'[c]", "twice", "no_table")] * 2,
+            (None, "Column", "'T'[c]", None, "no_dataset"),
+        ],
+    )
+    assert_rows(usage.broken_references(references(spark, []), *listings), [])
+
+
 def test_salting_only_the_hot_keys_loses_no_row(spark, monkeypatch):
     monkeypatch.setattr(common, "HOT_KEYS", 1)
     keys = ["hot"] * 50 + ["rare"] * 9 + ["unknown", None]
