Leave unused fields in the scan in broken_report_references

Symptom: Half of what broken_report_references still shuffled was the listing of fields.
Evidence: All 885,227 fields were shuffled and sorted (30 of 63 MB), although the reports hold only 80,036 references.
Fix: A Bloom filter of the references, never over 8 MB, drops the other fields where they are read. The exact join still decides every reference.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 644 -> 399 s, shuffle 3.61 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.19 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 235 -> 71 MB; at 6 GB of input CPU 2569 -> 1060 s, shuffle 22.07 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.14 GB, longest task 45 -> 41 s, peak JVM execution memory of a task 404 -> 185 MB; with hot keys, at 1 GB of input CPU 626 -> 402 s, shuffle 3.61 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.19 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 235 -> 71 MB.

@@ -11,6 +11,7 @@ from stocktake.functions.names import full_name
 from stocktake.operators.common import among_most_frequent, salted_join, sparse_left_join
 from stocktake.operators.estate.catalog import FIELD_TYPE, with_end_names
 from stocktake.operators.graphs import algorithms as graphs
+from stocktake.operators.key_filters import KeySet
 from stocktake.sources.scratch import materialize
 
 NAME = ["object_type", "full_name"]
@@ -128,6 +129,7 @@ def broken_references(
         return salted_join(rows, lookup.hint("merge"), keys, ["report_id"], "left", is_hot)
 
     fields = fields.withColumnRenamed("field_name", "object_name")
+    fields = KeySet(used.select("dataset_id", "table_name", "object_name")).prefilter(fields)
     rows = with_listing(used, fields, ["table_name", "object_name"], f"{FIELD_TYPE} AS listed_as")
     rows = rows.where("listed_as IS DISTINCT FROM object_type")
     rows = with_listing(rows, tables, ["table_name"], "true AS has_table")

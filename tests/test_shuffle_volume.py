@@ -285,6 +285,16 @@ def test_listings_are_copied_for_the_most_used_references_only(spark, monkeypatc
     assert largest_shuffle(broken.where("reason = 'wrong_kind'")) == ROWS + common.SALTS - 1
 
 
+def test_fields_that_no_report_uses_are_not_shuffled(spark):
+    broken = usage.broken_references(
+        references(spark, [("r", "d", "Column", "T", name) for name in ("c7", "gone")]),
+        table(spark, "datasets", [("d",)]),
+        table(spark, "model_tables", [("d", "T")]),
+        table(spark, "model_fields", [("d", "T", f"c{no}", False) for no in range(ROWS)]),
+    )
+    assert largest_shuffle(broken, expected_rows=1) < ROWS / 10
+
+
 @pytest.mark.parametrize("hot_keys", [1, 100], ids=["one key salted", "all keys salted"])
 def test_odd_references_keep_their_reasons(spark, monkeypatch, hot_keys):
     monkeypatch.setattr(common, "HOT_KEYS", hot_keys)
